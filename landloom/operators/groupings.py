@@ -1,0 +1,179 @@
+"""Groupings learned from the data: natural breaks on a line and k-means zones on the sphere.
+
+Both search on a small summary that Spark aggregates, and then measure on all the rows.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landloom.functions.sphere import direction, unit_vector
+from landloom.kernels.ragged import first_per_group, ranges
+from landloom.operators.blocks import squared_distances
+from landloom.operators.lineage import measured_checkpoint
+
+_AXES = ["x", "y", "z"]
+_HISTOGRAM_BINS = 8192
+_SUMMARY_CELLS = 20_000
+_SUMMARY_SCALES = {f"cells{bits}": 2.0**bits for bits in (4, 6, 8, 10, 12, 16, 20, 24, 32, 40, 60)}
+
+
+def _best_cuts(weight, mean, classes):
+    """(least squared error, first bin of each class) for sorted bins, by dynamic programming.
+
+    The best start of the last class never falls as its end rises, so ends are solved by halving.
+    """
+    centred = mean - np.average(mean, weights=weight)
+    sums = np.array([np.append(0, np.cumsum(weight * centred**power)) for power in range(3)])
+    size, starts = len(weight), []
+    cost = np.append(0, np.full(size, np.inf))
+    for _ in range(classes):
+        best, start = np.full(size + 1, np.inf), np.zeros(size + 1, np.int64)
+        low, high, first, last = (np.array([value]) for value in (1, size, 0, size - 1))
+        while len(low):
+            end = (low + high) // 2
+            task, at = ranges(first, np.minimum(last, end - 1) + 1)
+            n, total, squares = sums[:, end[task]] - sums[:, at]
+            trial = cost[at] + squares - total * total / n
+            winner = first_per_group(task, trial)
+            best[end], start[end] = trial[winner], at[winner]
+            lower, upper = [low, end - 1, first, start[end]], [end + 1, high, start[end], last]
+            halves = np.hstack([lower, upper])
+            low, high, first, last = halves[:, halves[0] <= halves[1]]
+        cost = best
+        starts.append(start)
+    cuts = [size]
+    for start in reversed(starts):
+        cuts.append(start[cuts[-1]])
+    return max(cost[size], 0.0), cuts[:0:-1]
+
+
+def _histogram(counts: DataFrame, value: str, width: float):
+    """The occupied bins of log10(value) in order, with the squared error inside each."""
+    n, log = F.col("count"), F.log10(value)
+    offset = log - F.floor(log / width) * width
+    bins = counts.groupBy(F.floor(log / width)).agg(
+        F.min(value).alias("low"),
+        (F.min(value) < F.max(value)).alias("mixed"),
+        F.sum(n).alias("weight"),
+        (F.sum(n * log) / F.sum(n)).alias("mean"),
+        (F.sum(n * offset * offset) - F.sum(n * offset) ** 2 / F.sum(n)).alias("spread"),
+    )
+    return bins.toArrow().sort_by("low")
+
+
+def natural_classes(rows: DataFrame, value: str, classes: int, slack: float = 0.01) -> DataFrame:
+    """Classes of consecutive positive values with nearly the least squared error of their log10.
+
+    Returns ``class_index``, ``low``, ``high``, ``count`` and ``sse``. The best division of a
+    histogram is found exactly, and its bins are narrowed until the error hidden inside them
+    proves that no division of the values is better by more than ``slack``.
+    """
+    n, log = F.col("count"), F.log10(value)
+    counts, found = measured_checkpoint(rows.groupBy(value).count(), span=F.max(log) - F.min(log))
+    width, floors, means = (found["span"] or 1.0) / _HISTOGRAM_BINS, [], [0.0]
+    while found["span"] is not None:
+        bins = _histogram(counts, value, width)
+        weight, mean, mixed = (bins[name].to_numpy() for name in ("weight", "mean", "mixed"))
+        error, cuts = _best_cuts(weight, mean, min(classes, len(bins)))
+        floors = bins["low"].take(cuts).to_pylist()[1:]
+        means = (np.add.reduceat(weight * mean, cuts) / np.add.reduceat(weight, cuts)).tolist()
+        hidden = max(bins["spread"].to_numpy()[mixed].sum(), 0.0)
+        proven = error + hidden <= (1 + slack) * max(math.sqrt(error) - math.sqrt(hidden), 0) ** 2
+        if not mixed.any() or (proven and len(bins) >= classes) or width < 1e-15:
+            break
+        width /= 8
+    index = sum(((F.col(value) >= floor).cast("int") for floor in floors), F.lit(0))
+    deviation = log - F.lit(means)[F.col("class_index")]
+    sse = F.when(F.min(value) < F.max(value), F.sum(n * deviation * deviation)).otherwise(0.0)
+    classed = counts.withColumn("class_index", index).groupBy("class_index")
+    measured = classed.agg(F.min(value), F.max(value), F.sum(n), sse)
+    return measured.toDF("class_index", "low", "high", "count", "sse")
+
+
+def _unit(vectors, fallback):
+    length = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.where(length > 1e-9, vectors / np.maximum(length, 1e-9), fallback)
+
+
+def _settle(points, weight, k, random):
+    """(cost, centres) from one start: k-means++ with a generator, or else farthest first."""
+    picked, gap = [], np.full(len(points), 4.0)
+    while len(picked) < k and gap.any():
+        odds = gap * weight / (gap @ weight)
+        picked.append(gap.argmax() if random is None else random.choice(len(gap), p=odds))
+        gap = np.minimum(gap, squared_distances(points[picked[-1:]], points)[0])
+    centres, cost = points[picked], np.inf
+    while True:
+        gaps = squared_distances(centres, points)
+        zone, before, cost = gaps.argmin(axis=0), cost, gaps.min(axis=0) @ weight
+        if cost >= before * 0.999:
+            return cost, centres
+        sums = [np.bincount(zone, weight * values, len(centres)) for values in points.T]
+        centres = _unit(np.column_stack(sums), centres)
+
+
+def _cell(scale: float) -> Column:
+    return F.xxhash64(*(F.floor(F.col(axis) * scale) for axis in _AXES))
+
+
+def _starting_centres(vectors: DataFrame, cells: dict, k: int, restarts: int):
+    """The best centres for a summary: the mean vectors on the finest grid with few enough cells."""
+    fitting = [scale for name, scale in _SUMMARY_SCALES.items() if cells[name] <= _SUMMARY_CELLS]
+    means = (F.avg(axis).alias(axis) for axis in _AXES)
+    grouped = vectors.groupBy(_cell(max(fitting)))
+    summary = grouped.agg(F.min("id").alias("id"), F.count("*").alias("n"), *means)
+    summary = summary.toArrow().sort_by("id")
+    points, weight = np.column_stack([summary[axis] for axis in _AXES]), summary["n"].to_numpy()
+    starts = [None, *map(np.random.default_rng, range(restarts))]
+    trials = (_settle(_unit(points, points), weight, k, start) for start in starts)
+    return min(trials, key=lambda trial: trial[0])[1]
+
+
+def _served(vectors: DataFrame, centres) -> DataFrame:
+    """Add the number of the nearest ``centre`` and the squared distance to it, its ``cost``."""
+    steps = ([f"({axis} - ({at!r}d))" for axis, at in zip(_AXES, c)] for c in centres.tolist())
+    costs = ", ".join(" + ".join(f"{step} * {step}" for step in three) for three in steps)
+    return vectors.selectExpr("*", f"array({costs}) AS costs").selectExpr(
+        "*", "array_min(costs) AS cost", "int(array_position(costs, cost) - 1) AS centre"
+    )
+
+
+def _settled_centres(vectors: DataFrame, centres, k: int, settled: float):
+    """Run Lloyd passes over all vectors, and return the centres in order of their lowest id."""
+    while True:
+        zones = _served(vectors, centres).groupBy("centre")
+        zones = zones.agg(
+            F.min("id").alias("id"),
+            F.sum("cost").alias("cost"),
+            F.array(*map(F.sum, _AXES)).alias("sum"),
+            F.max(F.struct("cost", *_AXES)).alias("worst"),
+        )
+        zones = sorted(zones.collect(), key=lambda zone: zone.id)
+        centres, sums = centres[[zone.centre for zone in zones]], np.array([z.sum for z in zones])
+        moved, worst = _unit(sums, centres), max(zone.worst for zone in zones)
+        gain = np.linalg.norm(sums, axis=1) @ ((moved - centres) ** 2).sum(axis=1)
+        if worst.cost < 1e-24 or (len(zones) == k and gain <= settled * sum(z.cost for z in zones)):
+            return centres
+        centres = moved if len(zones) == k else np.vstack([moved, worst[1:]])
+
+
+def kmeans_zones(points: DataFrame, k: int, settled: float = 0.005, restarts: int = 6) -> DataFrame:
+    """``id``, ``zone``, ``centre_lon`` and ``centre_lat`` for rows of (id, lon, lat).
+
+    Passes over all points go on until moving the centres would gain less than the share
+    ``settled`` of the cost. A zone that falls empty restarts at the worst-served point. Zones are
+    numbered in order of their lowest id.
+    """
+    vectors = points.select("id", *(value.alias(axis) for value, axis in zip(unit_vector(), _AXES)))
+    sketches = {name: F.approx_count_distinct(_cell(s), 0.1) for name, s in _SUMMARY_SCALES.items()}
+    vectors, cells = measured_checkpoint(vectors, **sketches)
+    centres = np.array([[1.0, 0.0, 0.0]])
+    if any(cells.values()):
+        starting = _starting_centres(vectors, cells, k, restarts)
+        centres = _settled_centres(vectors, starting, k, settled)
+    lon, lat = direction(*(F.lit(values)[F.col("centre")] for values in centres.T.tolist()))
+    zoned = _served(vectors, centres).select("id", "centre", lon, lat)
+    return zoned.toDF("id", "zone", "centre_lon", "centre_lat")
