@@ -70,6 +70,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"Another job has just written {location}.")
 
 
+def set_modified(spark: SparkSession, location: str, seconds: float) -> None:
+    """Date a file, on the file systems that allow it."""
+    system, path = _locate(spark, location)
+    system.setTimes(path, int(seconds * 1000), -1)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

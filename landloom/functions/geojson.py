@@ -17,15 +17,12 @@ from landloom.kernels.shapes import (
     LINE,
     MULTIPOINT,
     POINT,
-    POLYGON,
     fold,
-    read_shapes,
     to_structs,
-    wkb_container,
-    wkb_leaf,
 )
+from landloom.kernels.wkb import read_shapes, wkb_container, wkb_leaf
 
-# Spark puts quotes round these numbers when it hands a JSON member on as text.
+# Spark quotes these numbers when it hands a JSON member on as text.
 _QUOTED_NUMBER = re.compile(r'"(NaN|-?Infinity)"')
 
 
@@ -35,26 +32,34 @@ def _listed(value) -> list:
     return value
 
 
+def _ring_bytes(ring) -> bytes:
+    return array("d", [value for at in _listed(ring) for value in (at[0], at[1])]).tobytes()
+
+
 def _coordinates_wkb(kind: int, coordinates) -> bytes:
+    rings = _listed(coordinates)
     if kind >= MULTIPOINT:
-        member = kind - MULTIPOINT + POINT
-        return wkb_container(kind, [_coordinates_wkb(member, c) for c in _listed(coordinates)])
-    rings = _listed(coordinates) and {POINT: [[coordinates]], LINE: [coordinates]}.get(kind, coordinates)
-    flat = ([value for x, y, *_ in _listed(ring) for value in (x, y)] for ring in rings)
-    return wkb_leaf(kind, [array("d", values).tobytes() for values in flat])
+        member_kind = kind - MULTIPOINT + POINT
+        return wkb_container(kind, [_coordinates_wkb(member_kind, member) for member in rings])
+    if rings and kind == POINT:
+        rings = [[coordinates]]
+    elif rings and kind == LINE:
+        rings = [coordinates]
+    return wkb_leaf(kind, [_ring_bytes(ring) for ring in rings])
 
 
 def _geometry_wkb(geometry: dict) -> bytes:
     kind = KIND_NAMES.index(geometry["type"], POINT)
     if kind == COLLECTION:
-        return wkb_container(kind, [_geometry_wkb(m) for m in _listed(geometry["geometries"])])
+        members = _listed(geometry["geometries"])
+        return wkb_container(kind, [_geometry_wkb(member) for member in members])
     return _coordinates_wkb(kind, geometry["coordinates"])
 
 
 def _text_wkb(text: str | None) -> bytes | None:
     try:
         return _geometry_wkb(json.loads(_QUOTED_NUMBER.sub(r"\1", text)))
-    except (ValueError, TypeError, KeyError, OverflowError, RecursionError):
+    except (ValueError, TypeError, LookupError, OverflowError, RecursionError):
         return None
 
 
@@ -63,7 +68,11 @@ def _parse(texts: pa.Array) -> pa.Array:
 
 
 def _leaf(kind: int, rings: list) -> dict:
-    coordinates = rings if kind == POLYGON or not rings else rings[0] if kind == LINE else rings[0][0]
+    coordinates = rings
+    if rings and kind == POINT:
+        coordinates = rings[0][0]
+    elif rings and kind == LINE:
+        coordinates = rings[0]
     return {"type": KIND_NAMES[kind], "coordinates": coordinates}
 
 
@@ -76,10 +85,10 @@ def _container(kind: int, members: list) -> dict:
 def _print(column: pa.Array) -> pa.Array:
     shapes = read_shapes(column)
     xy, starts = shapes.xy.tolist(), offsets(shapes.position_counts).tolist()
-    objects = fold(shapes, [xy[a:b] for a, b in zip(starts, starts[1:])], _leaf, _container)
+    rings = [xy[start:stop] for start, stop in zip(starts, starts[1:])]
     texts = (
         json.dumps(shape, separators=(",", ":")) if shape and finite else None
-        for shape, finite in zip(objects, shapes.finite)
+        for shape, finite in zip(fold(shapes, rings, _leaf, _container), shapes.finite)
     )
     return pa.array(texts, pa.string())
 

@@ -4,6 +4,8 @@ A decoded shape is ``struct<kind, parts, nesting>``. ``kind`` is the GeoJSON typ
 is a point, line or polygon (``dim`` 0, 1 or 2) with ``rings`` of positions; a polygon's first
 ring is its shell. ``nesting`` records how a collection groups its parts. Null means missing or
 unreadable, and a shape without positions is empty.
+
+The expressions take the name of the column, which is ``geometry`` unless given.
 """
 
 from collections.abc import Callable
@@ -13,20 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from landloom.functions.points import is_finite
-from landloom.kernels.shapes import read_shapes, to_structs, to_wkb
+from landloom.kernels.shapes import to_structs
+from landloom.kernels.wkb import read_shapes, to_wkb
 
-GEOMETRY_TYPE = """struct<
+POSITIONS_TYPE = "array<struct<x: double, y: double>>"
+GEOMETRY_TYPE = f"""struct<
     kind: string,
-    parts: array<struct<dim: tinyint, rings: array<array<struct<x: double, y: double>>>>>,
+    parts: array<struct<dim: tinyint, rings: array<{POSITIONS_TYPE}>>>,
     nesting: array<int>>"""
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def _decode(column: pa.Array) -> pa.Array:
     return to_structs(read_shapes(column))
 
@@ -45,29 +44,40 @@ def as_wkb(geometry: Column | str = "geometry") -> Column:
     return F.arrow_udf(_encode, BinaryType())(geometry)
 
 
-def with_geometry(layer: DataFrame, geometry: Column) -> DataFrame:
-    """Set the ``geometry`` column to a costly expression, keeping its place and its CRS label.
+def once(value: Column) -> Column:
+    """A costly value as a generator of one row.
 
-    The value comes out of a generator, which stops Spark from evaluating it again for each
-    filter that it pushes down.
+    Spark copies an ordinary expression into every filter that it pushes down past it, and so
+    computes it again. It cannot push a filter past a generator.
     """
-    present = "geometry" in layer.columns
-    metadata = layer.schema["geometry"].metadata if present else {}
-    computed = layer.select("*", F.explode(F.array(geometry)).alias("_geometry"))
-    labelled = computed.withColumn("geometry", F.col("_geometry")).drop("_geometry")
-    return labelled.withMetadata("geometry", metadata) if metadata else labelled
+    return F.explode(F.array(value))
+
+
+def fields_of(value: Column) -> Column:
+    """The fields of a costly struct as columns, computed ``once``."""
+    return F.inline(F.array(value))
+
+
+def with_geometry(layer: DataFrame, geometry: Column) -> DataFrame:
+    """Replace the ``geometry`` column by a costly expression, keeping its place and CRS label."""
+    label = layer.schema["geometry"].metadata
+    replaced = layer.withColumn("geometry", once(geometry))
+    return replaced.withMetadata("geometry", label) if label else replaced
+
+
+def is_encoded(layer: DataFrame) -> bool:
+    """Whether the layer's ``geometry`` is WKB."""
+    return isinstance(layer.schema["geometry"].dataType, BinaryType)
 
 
 def decoded(layer: DataFrame) -> DataFrame:
     """The layer with its ``geometry`` decoded, whichever form it came in."""
-    if isinstance(layer.schema["geometry"].dataType, BinaryType):
-        return with_geometry(layer, from_wkb("geometry"))
-    return layer
+    return with_geometry(layer, from_wkb("geometry")) if is_encoded(layer) else layer
 
 
-def polygon_part(rings: Column) -> Column:
-    """One polygon of a shape, from its closed rings."""
-    return F.struct(F.lit(2).cast("byte").alias("dim"), rings.alias("rings"))
+def part_of(dim: int, rings: Column) -> Column:
+    """One point (0), line (1) or polygon (2) of a shape."""
+    return F.struct(F.lit(dim).cast("byte").alias("dim"), rings.alias("rings"))
 
 
 def shape_of(kind: Column, parts: Column) -> Column:
@@ -78,68 +88,73 @@ def shape_of(kind: Column, parts: Column) -> Column:
 
 def polygon(ring: Column) -> Column:
     """A decoded polygon without holes."""
-    return shape_of(F.lit("Polygon"), F.array(polygon_part(F.array(ring))))
+    return shape_of(F.lit("Polygon"), F.array(part_of(2, F.array(ring))))
 
 
 def rectangle() -> Column:
     """The polygon that the columns ``xmin``, ``ymin``, ``xmax`` and ``ymax`` bound."""
     xs, ys = ("xmin", "xmax", "xmax", "xmin", "xmin"), ("ymin", "ymin", "ymax", "ymax", "ymin")
-    corners = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in zip(xs, ys))
-    return polygon(F.array(*corners))
+    corners = ", ".join(f"struct({x} AS x, {y} AS y)" for x, y in zip(xs, ys))
+    return polygon(F.expr(f"array({corners})"))
 
 
-def paths(geometry: Column | str = "geometry") -> Column:
-    """Every ring, line and point of a shape, each as an array of positions."""
-    return F.flatten(_column(geometry)["parts"]["rings"])
+def _paths_sql(geometry: str) -> str:
+    return f"flatten({geometry}.parts.rings)"
+
 
+def _parts_sql(geometry: str, dim: int) -> str:
+    return f"filter({geometry}.parts, part -> part.dim = {dim} AND size(part.rings) > 0)"
 
-def positions(geometry: Column | str = "geometry") -> Column:
-    """Every position of a shape, closing ones included."""
-    return F.flatten(paths(geometry))
 
+def paths(geometry: str = "geometry") -> Column:
+    """Every ring, line and point of a shape, each as an array of positions."""
+    return F.expr(_paths_sql(geometry))
 
-def parts_of_dimension(dim: int, geometry: Column | str = "geometry") -> Column:
+
+def parts_of_dimension(dim: int, geometry: str = "geometry") -> Column:
     """The non-empty points (0), lines (1) or polygons (2) of a shape."""
-    parts = _column(geometry)["parts"]
-    return F.filter(parts, lambda part: (part["dim"] == dim) & (F.size(part["rings"]) > 0))
+    return F.expr(_parts_sql(geometry, dim))
 
 
-def position_count(geometry: Column | str = "geometry") -> Column:
-    return F.array_size(positions(geometry))
+def position_count(geometry: str = "geometry") -> Column:
+    """The number of positions, closing and repeated ones included."""
+    return F.expr(f"aggregate({_paths_sql(geometry)}, 0, (n, path) -> n + size(path))")
 
 
-def ring_count(geometry: Column | str = "geometry") -> Column:
+def ring_count(geometry: str = "geometry") -> Column:
     """The number of shells and holes."""
-    return F.array_size(F.flatten(parts_of_dimension(2, geometry)["rings"]))
+    return F.expr(f"aggregate({_parts_sql(geometry, 2)}, 0, (n, part) -> n + size(part.rings))")
 
 
-def is_empty(geometry: Column | str = "geometry") -> Column:
+def is_empty(geometry: str = "geometry") -> Column:
     """True for a readable shape without positions; false for all others, missing ones too."""
-    return position_count(geometry).eqNullSafe(0)
+    return F.expr(f"forall({geometry}.parts, part -> size(part.rings) = 0) IS TRUE")
+
 
+def bounds(geometry: str = "geometry") -> Column:
+    """``struct<xmin, ymin, xmax, ymax>`` of a usable shape, and null for any other.
 
-def _extremes(geometry: Column | str) -> list[Column]:
-    return [pick(positions(geometry)[axis]) for pick in (F.array_min, F.array_max) for axis in "xy"]
+    NaN sorts above every number, so a shape is finite if its box is.
+    """
+    box = f"""transform(array(flatten({_paths_sql(geometry)})), at -> named_struct(
+        'xmin', array_min(at.x), 'ymin', array_min(at.y),
+        'xmax', array_max(at.x), 'ymax', array_max(at.y)))"""
+    finite = "greatest(-box.xmin, -box.ymin, box.xmax, box.ymax) < double('Infinity')"
+    return F.expr(f"get(filter({box}, box -> {finite}), 0)")
 
 
-def is_usable(geometry: Column | str = "geometry") -> Column:
+def is_usable(geometry: str = "geometry") -> Column:
     """True for a shape that is readable, not empty and finite. It may still be invalid."""
-    return is_finite(F.greatest(*map(F.abs, _extremes(geometry)))).eqNullSafe(True)
+    return bounds(geometry).isNotNull()
 
 
-def finite_or_null(geometry: Column | str = "geometry") -> Column:
+def finite_or_null(geometry: str = "geometry") -> Column:
     """The shape, or null if one of its coordinates is NaN or infinite."""
-    return F.when(is_usable(geometry) | is_empty(geometry), _column(geometry))
-
-
-def bounds(geometry: Column | str = "geometry") -> Column:
-    """``struct<xmin, ymin, xmax, ymax>`` of a usable shape, and null for any other."""
-    corners = (value.alias(name) for value, name in zip(_extremes(geometry), BOUNDS))
-    return F.when(is_usable(geometry), F.struct(*corners))
+    return F.when(is_usable(geometry) | is_empty(geometry), F.col(geometry))
 
 
 def map_positions(
-    move: Callable[[Column, Column], tuple[Column, Column]], geometry: Column | str = "geometry"
+    move: Callable[[Column, Column], tuple[Column, Column]], geometry: str = "geometry"
 ) -> Column:
     """The same shape with ``move(x, y)`` applied to every position."""
 
@@ -151,43 +166,34 @@ def map_positions(
         rings = F.transform(part["rings"], lambda ring: F.transform(ring, moved))
         return part.withField("rings", rings)
 
-    shape = _column(geometry)
+    shape = F.col(geometry)
     return shape.withField("parts", F.transform(shape["parts"], moved_part))
 
 
-def flipped(geometry: Column | str = "geometry") -> Column:
+def flipped(geometry: str = "geometry") -> Column:
     """The shape with x and y swapped."""
     return map_positions(lambda x, y: (y, x), geometry)
 
 
-def _total(values: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
-
-
-def _edge_total(path: Column, term: Callable[[Column, Column], Column]) -> Column:
-    steps = F.sequence(F.lit(1), F.size(path) - 1)
-    return F.when(F.size(path) > 1, _total(steps, lambda i: term(path[i - 1], path[i]))).otherwise(0)
+def _edge_sum_sql(term: str) -> str:
+    """SQL that adds up a term over the edges of ``path``, each from position i - 1 to i."""
+    total = f"aggregate(sequence(1, size(path) - 1), 0d, (so_far, i) -> so_far + {term})"
+    return f"if(size(path) > 1, {total}, 0d)"
 
 
-def planar_length(geometry: Column | str = "geometry") -> Column:
+def planar_length(geometry: str = "geometry") -> Column:
     """The summed length of all rings and lines, in the units of the coordinates."""
+    length = _edge_sum_sql("hypot(path[i].x - path[i - 1].x, path[i].y - path[i - 1].y)")
+    return F.expr(f"aggregate({_paths_sql(geometry)}, 0d, (total, path) -> total + {length})")
 
-    def step(a, b):
-        return F.hypot(b["x"] - a["x"], b["y"] - a["y"])
 
-    return _total(paths(geometry), lambda path: _edge_total(path, step))
+def planar_area(geometry: str = "geometry") -> Column:
+    """Shells minus holes, in square units of the coordinates. For a valid shape, its fill.
 
-
-def planar_area(geometry: Column | str = "geometry") -> Column:
-    """Shells minus holes, in square units of the coordinates. For a valid shape, its fill."""
-
-    def ring_area(ring, index):
-        def trapezium(a, b):
-            return (a["x"] - b["x"]) * ((a["y"] - ring[0]["y"]) + (b["y"] - ring[0]["y"])) / 2
-
-        return F.abs(_edge_total(ring, trapezium)) * F.when(index == 0, 1).otherwise(-1)
-
-    def polygon_area(part):
-        return _total(F.transform(part["rings"], ring_area), lambda area: area)
-
-    return _total(parts_of_dimension(2, geometry), polygon_area)
+    Heights are taken from each ring's first position, which keeps small rings precise.
+    """
+    heights = "(path[i - 1].y - path[0].y) + (path[i].y - path[0].y)"
+    enclosed = _edge_sum_sql(f"(path[i - 1].x - path[i].x) * ({heights}) / 2")
+    signed = f"transform(part.rings, (path, ring) -> if(ring = 0, 1, -1) * abs({enclosed}))"
+    areas = f"flatten(transform({_parts_sql(geometry, 2)}, part -> {signed}))"
+    return F.expr(f"aggregate({areas}, 0d, (total, area) -> total + area)")

@@ -2,10 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
+from landloom.functions.geometry import is_encoded, part_of, shape_of
+
+# The first five bytes of a WKB point in each byte order. Two doubles follow, at bytes 6 and 14.
 _LITTLE_ENDIAN_POINT = "X'0101000000'"
 _BIG_ENDIAN_POINT = "X'0000000001'"
+_COORDINATE_STARTS = {"_x": 6, "_y": 14}
 
 
 def is_finite(value: Column | str) -> Column:
@@ -13,64 +16,59 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_located(lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
+def is_located(lon: str = "lon", lat: str = "lat") -> Column:
     """True for a position on the globe, limits included; not true for anything else."""
-    return (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+    return F.expr(f"abs({lon}) <= 180 AND abs({lat}) <= 90")
 
 
-def _reverse_bytes(word: str) -> str:
+def _reversed_bytes_sql(word: str) -> str:
     moved = (f"shiftleft(shiftright({word}, {at}) & 255, {56 - at})" for at in range(0, 64, 8))
     return " | ".join(moved)
 
 
-def _ieee_double(bits: str) -> str:
+def _finite_double_sql(bits: str) -> str:
+    """SQL for the IEEE 754 double with these 64 bits, or null if it is NaN or infinite."""
     exponent, fraction = f"(shiftright({bits}, 52) & 2047)", f"({bits} & {2**52 - 1})"
     return f"""if({bits} < 0, -1d, 1d) * CASE {exponent}
-        WHEN 2047 THEN if({fraction} = 0, double('Infinity'), double('NaN'))
+        WHEN 2047 THEN NULL
         WHEN 0 THEN {fraction} * pow(2d, -1074d)
         ELSE ({fraction} + {2**52}) * pow(2d, {exponent} - 1075) END"""
 
 
-def _with_point(layer: DataFrame, geometry: str) -> DataFrame:
-    """Add ``_x`` and ``_y``: the coordinates as stored, null unless the shape is a point."""
-    name = f"`{geometry}`"
-    if not isinstance(layer.schema[geometry].dataType, BinaryType):
-        position = f"if({name}.kind = 'Point', get(get(get({name}.parts, 0).rings, 0), 0), NULL)"
-        return layer.selectExpr("*", f"{position}.x AS _x", f"{position}.y AS _y")
-    header = f"substring({name}, 1, 5)"
-    is_point = f"length({name}) = 21 AND {header} IN ({_LITTLE_ENDIAN_POINT}, {_BIG_ENDIAN_POINT})"
-    words = {
-        axis: F.expr(f"if({is_point}, bigint(conv(hex(substring({name}, {at}, 8)), 16, -10)), NULL)")
-        for axis, at in (("_x", 6), ("_y", 14))
-    }
-    bits = {
-        axis: F.expr(f"if({header} = {_LITTLE_ENDIAN_POINT}, {_reverse_bytes(axis)}, {axis})")
-        for axis in words
-    }
-    values = {axis: F.expr(_ieee_double(axis)) for axis in words}
+def _with_wkb_coordinates(layer: DataFrame) -> DataFrame:
+    header = "substring(geometry, 1, 5)"
+    headers = f"{_LITTLE_ENDIAN_POINT}, {_BIG_ENDIAN_POINT}"
+    is_point = f"length(geometry) = 21 AND {header} IN ({headers})"
+    words, bits, values = {}, {}, {}
+    for axis, start in _COORDINATE_STARTS.items():
+        word = f"bigint(conv(hex(substring(geometry, {start}, 8)), 16, -10))"
+        swapped = _reversed_bytes_sql(axis)
+        words[axis] = F.expr(f"if({is_point}, {word}, NULL)")
+        bits[axis] = F.expr(f"if({header} = {_LITTLE_ENDIAN_POINT}, {swapped}, {axis})")
+        values[axis] = F.expr(_finite_double_sql(axis))
     return layer.withColumns(words).withColumns(bits).withColumns(values)
 
 
-def with_lonlat(layer: DataFrame, geometry: str = "geometry") -> DataFrame:
+def _with_decoded_coordinates(layer: DataFrame) -> DataFrame:
+    position = "if(geometry.kind = 'Point', get(get(get(geometry.parts, 0).rings, 0), 0), NULL)"
+    return layer.selectExpr("*", f"{position}.x AS _x", f"{position}.y AS _y")
+
+
+def with_lonlat(layer: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat``, both null unless the geometry is a point with finite coordinates.
 
     The geometry may be WKB or decoded. The columns come out of a generator so that later
     filters use the decoded values instead of being rewritten into more copies of the decoder.
     """
-    finite = is_finite("_x") & is_finite("_y")
-    lon, lat = F.when(finite, F.col("_x")), F.when(finite, F.col("_y"))
-    position = F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat"))))
-    return _with_point(layer.drop("lon", "lat"), geometry).select("*", position).drop("_x", "_y")
-
-
-def point_geometry(x: Column | str, y: Column | str) -> Column:
-    """A decoded point, or null if a coordinate is null or not finite."""
-    x, y = (F.col(value) if isinstance(value, str) else value for value in (x, y))
-    position = F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
-    part = F.struct(F.lit(0).cast("byte").alias("dim"), F.array(F.array(position)).alias("rings"))
-    point = F.struct(
-        F.lit("Point").alias("kind"),
-        F.array(part).alias("parts"),
-        F.lit(None).cast("array<int>").alias("nesting"),
-    )
+    with_coordinates = _with_wkb_coordinates if is_encoded(layer) else _with_decoded_coordinates
+    finite = "abs(_x) < double('Infinity') AND abs(_y) < double('Infinity')"
+    position = f"struct(if({finite}, _x, NULL) AS lon, if({finite}, _y, NULL) AS lat)"
+    coordinates = with_coordinates(layer.drop("lon", "lat"))
+    return coordinates.selectExpr("* EXCEPT (_x, _y)", f"inline(array({position}))")
+
+
+def point_geometry(x: str, y: str) -> Column:
+    """A decoded point from two columns, or null if either is null or not finite."""
+    position = F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    point = shape_of(F.lit("Point"), F.array(part_of(0, F.array(F.array(position)))))
     return F.when(is_finite(x) & is_finite(y), point)

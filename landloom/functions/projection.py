@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 LONLAT = "EPSG:4326"
 MERCATOR = "EPSG:3857"
+# The whole globe in degrees, as (xmin, ymin, xmax, ymax).
+WORLD = (-180.0, -90.0, 180.0, 90.0)
 
 # The sphere of Web Mercator, and the latitude at which its map becomes square.
 MERCATOR_RADIUS_M = 6378137.0
 MERCATOR_MAX_LATITUDE = 85.0511287798
 
 
-def _stretched(lat: Column, limit: float) -> Column:
-    return F.signum(lat) * F.asinh(F.tan(F.radians(F.least(F.abs(lat), F.lit(limit)))))
-
-
 def to_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
     """Degrees to metres. Latitude is clamped, since the poles are infinitely far away."""
-    y = MERCATOR_RADIUS_M * _stretched(lat, MERCATOR_MAX_LATITUDE)
+    clamped = F.least(F.abs(lat), F.lit(MERCATOR_MAX_LATITUDE))
+    y = MERCATOR_RADIUS_M * F.signum(lat) * F.asinh(F.tan(F.radians(clamped)))
     return MERCATOR_RADIUS_M * F.radians(lon), F.when(F.abs(lat) < math.inf, y).otherwise(lat)
 
 
@@ -29,13 +28,13 @@ def from_mercator(x: Column, y: Column) -> tuple[Column, Column]:
     return F.degrees(x / MERCATOR_RADIUS_M), F.when(F.abs(y) < math.inf, lat).otherwise(y)
 
 
-def tile_at(zoom: int, lon: str = "lon", lat: str = "lat") -> dict[str, Column]:
-    """``tile_x`` and ``tile_y`` of a located point. Polar points fall in the first or last row."""
-    across = (F.col(lon) + 180) / 360
-    down = (1 - _stretched(F.col(lat), 89.0) / math.pi) / 2
+def tile_at(zoom: int) -> dict[str, Column]:
+    """``tile_x`` and ``tile_y`` of a located (lon, lat). The poles fall in the outermost rows."""
+    stretched = "sign(lat) * asinh(tan(radians(least(abs(lat), 89))))"
+    shares = {"tile_x": "(lon + 180) / 360", "tile_y": f"(1 - {stretched} / pi()) / 2"}
     return {
-        name: F.least(F.greatest(F.floor(share * 2**zoom), F.lit(0)), F.lit(2**zoom - 1)).cast("int")
-        for name, share in (("tile_x", across), ("tile_y", down))
+        name: F.expr(f"int(least(greatest(floor({share} * {2**zoom}), 0), {2**zoom - 1}))")
+        for name, share in shares.items()
     }
 
 
@@ -45,8 +44,8 @@ def z_order(x: str = "lon", y: str = "lat") -> Column:
     The binary digits of each axis are read as base-4 digits, which interleaves them.
     """
 
-    def digits(value):
-        cell = F.floor((F.least(F.greatest(F.col(value), F.lit(-256)), F.lit(255)) + 256) * 2**22)
-        return F.conv(F.bin(cell), 4, 10).cast("long")
+    def digits(degrees):
+        cell = f"floor((least(greatest({degrees}, -256), 255) + 256) * {2**22})"
+        return f"bigint(conv(bin({cell}), 4, 10))"
 
-    return digits(x) * 2 + digits(y)
+    return F.expr(f"{digits(x)} * 2 + {digits(y)}")

@@ -2,15 +2,21 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6371008.8
+VECTOR = ["x", "y", "z"]
 
 
-def unit_vector(lon: Column | str = "lon", lat: Column | str = "lat") -> list[Column]:
-    lon, lat = F.radians(lon), F.radians(lat)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+def with_unit_vector(points: DataFrame) -> DataFrame:
+    """Add ``x``, ``y`` and ``z``: the direction of (lon, lat) from the centre of the Earth."""
+    return points.selectExpr(
+        "*",
+        "cos(radians(lat)) * cos(radians(lon)) AS x",
+        "cos(radians(lat)) * sin(radians(lon)) AS y",
+        "sin(radians(lat)) AS z",
+    )
 
 
 def direction(x: Column, y: Column, z: Column) -> tuple[Column, Column]:

@@ -25,9 +25,19 @@ NAME_SEPARATORS = " -/"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Any text as SQL. Written in hexadecimal, none of its characters needs escaping."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def trimmed(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ from landloom.kernels.segments import (
     boxes,
     close_pairs,
     in_fill,
+    lengths,
     ray_crossings,
     segment_distance,
 )
@@ -32,13 +33,16 @@ class Mesh:
 
     Edge i runs from vertex ``tail[i]`` to vertex ``head[i]`` and is a piece of input segment
     ``source[i]``. ``xy`` and ``group`` describe the vertices.
+
+    Splitting bends an edge very slightly, which can cause new contacts. So the edges that a pass
+    changed are examined again, with a growing tolerance if they do not settle.
     """
 
     def __init__(self, group, segments):
         self.xy, self.group = segments.reshape(-1, 2) + 0.0, np.repeat(group, 2)
         self.source = np.arange(len(segments))
         self.tail, self.head = 2 * self.source, 2 * self.source + 1
-        extent = group_max(group, np.abs(segments).max(axis=1), group.max(initial=-1) + 1)
+        extent = group_max(self.group, np.maximum(*np.abs(self.xy).T), group.max(initial=-1) + 1)
         contact = CONTACT * np.maximum(extent / 256, 1)
         fresh = np.ones(len(segments), bool)
         for attempt in range(MAX_NODING_PASSES):
@@ -49,142 +53,155 @@ class Mesh:
         raise ArithmeticError("segments still cross after being split repeatedly")
 
     def segments(self, tail, head):
-        return np.hstack([self.xy[tail], self.xy[head]])
+        return self.xy.take(np.column_stack([tail, head]), axis=0).reshape(-1, 4)
 
     def edge_keys(self):
         """One number for each undirected edge, shared by its copies."""
         return np.minimum(self.tail, self.head) * len(self.xy) + np.maximum(self.tail, self.head)
 
+    def faces(self, edges):
+        """The bounded faces between some edges: (group, a probe into each, polygons)."""
+        tail, head = self.tail[edges], self.head[edges]
+        tail, head = np.append(tail, head), np.append(head, tail)
+        first, ring, steps_left = self._rings(tail, head)
+        segments, group = self.segments(tail, head), self.group[tail]
+        area = signed_areas(ring, segments, len(first))
+        shell = _shells(first, ring, area, group, segments)
+
+        order = np.lexsort((-steps_left, ring, area[ring] < 0, shell[ring]))
+        order = order[shell[ring[order]] >= 0]
+        starts = np.flatnonzero(run_starts(ring[order]))
+        n_edges = np.diff(starts, append=len(order))
+        path = np.insert(tail[order], starts + n_edges, tail[order[starts]])
+        ring_counts = np.bincount(shell[shell >= 0], minlength=len(first))[area > 0]
+        probe, polygons = first[area > 0], single_parts(2, ring_counts, n_edges + 1, self.xy[path])
+        return group[probe], segments[probe], polygons
+
+    def fill(self):
+        """(group, polygons) for the ground that the edges enclose an odd number of times."""
+        edges = odd_rows(self.edge_keys())
+        group, probes, faces = self.faces(edges)
+        tail, head = self.tail[edges], self.head[edges]
+        inside = in_fill(group, probes, self.group[tail], self.segments(tail, head))
+        return group[inside], faces.take(np.flatnonzero(inside))
+
     def _merge_equal_vertices(self):
+        """Give equal positions one number, and return which edges still have two ends."""
         vertex, first = factorize(self.group, *self.xy.T)
-        self.xy, self.group = self.xy[first], self.group[first]
+        self.xy, self.group = self.xy.take(first, axis=0), self.group[first]
         tail, head = vertex[self.tail], vertex[self.head]
         kept = tail != head
         self.tail, self.head, self.source = tail[kept], head[kept], self.source[kept]
         return kept
 
     def _split(self, fresh, contact):
-        """Resolve the contacts of the fresh edges once, and return which edges are fresh now."""
-        keys, edge = np.unique(self.edge_keys(), return_inverse=True)
-        ends = np.column_stack(np.divmod(keys, max(len(self.xy), 1)))
-        lines, group = self.segments(*ends.T), self.group[ends[:, 0]]
-        changed, reach = np.bincount(edge, fresh) > 0, contact[group]
-        live = np.flatnonzero(np.isin(group, group[changed]))
-        low, high = boxes(lines[live])
-        pad = 4 * reach[live, None]
-        i, j = (live[side] for side in close_pairs(group[live], low - pad, high + pad))
-        wanted = changed[i] | changed[j]
-        i, j = np.minimum(i, j)[wanted], np.maximum(i, j)[wanted]
-
-        target, vertex = np.concatenate([i, i, j, j]), np.concatenate([*ends[j].T, *ends[i].T])
-        step = lines[:, 2:] - lines[:, :2]
-        dx, dy = step.T / np.hypot(*step.T)
-        x, y = self.xy.T
-        aside = dx[target] * (y[vertex] - lines[target, 1])
-        aside -= dy[target] * (x[vertex] - lines[target, 0])
-        own = (vertex == ends[target, 0]) | (vertex == ends[target, 1])
-        touch = np.flatnonzero(~own & (np.abs(aside) <= reach[target]))
-        gap = segment_distance(self.xy[vertex[touch]], lines[target[touch]])
-        touch = touch[gap <= reach[target[touch]]]
-        aside[own] = aside[touch] = 0
-        target, vertex = target[touch], vertex[touch]
-
-        gaps = np.hypot(*(self.xy[ends[target]] - self.xy[vertex, None]).T).T
-        row, end = np.nonzero(gaps <= 4 * reach[target, None])
-        root = component_roots(len(self.xy), vertex[row], ends[target[row], end])
-        moved = root != np.arange(len(root))
-        fresh = moved[self.tail] | moved[self.head]
-
-        aside = aside.reshape(4, -1)
+        """Resolve the contacts of the fresh edges once, and return which edges are fresh now.
+
+        Copies of an edge count as one *line*, so that they are all split alike.
+        """
+        keys, line_of_edge = np.unique(self.edge_keys(), return_inverse=True)
+        ends = np.array(np.divmod(keys, max(len(self.xy), 1)))
+        lines, group = self.segments(*ends), self.group[ends[0]]
+        reach = contact[group]
+        i, j = _pairs_to_examine(lines, group, np.bincount(line_of_edge, fresh) > 0, 4 * reach)
+        aside, touched, vertex = self._sides(lines, ends, reach, i, j)
+
+        # A vertex that touches a line close to one of its ends is merged with that end.
+        gaps = np.linalg.norm(self.xy[ends[:, touched]] - self.xy[vertex], axis=2)
+        end, row = np.nonzero(gaps <= 4 * reach[touched])
+        merged = component_roots(len(self.xy), vertex[row], ends[end, touched[row]])
+        moved = merged != np.arange(len(merged))
+
         cross = np.flatnonzero((aside[0] * aside[1] < 0) & (aside[2] * aside[3] < 0))
         i, j = i[cross], j[cross]
         share = aside[2, cross] / (aside[2, cross] - aside[3, cross])
-        points = np.clip(lines[i, :2] + share[:, None] * step[i], *boxes(lines[j]))
-        added = len(self.xy) + np.arange(len(points))
-        self.xy, self.group = np.vstack([self.xy[root], points]), np.append(self.group, group[i])
-        stops = np.concatenate([target, i, j]), np.concatenate([vertex, added, added])
-        return self._insert(edge, *stops, fresh)
-
-    def _insert(self, edge, target, vertex, fresh):
-        """Route every copy of undirected edge ``target[k]`` through ``vertex[k]``."""
-        order = np.argsort(target)
-        bounds = offsets(np.bincount(target, minlength=len(edge)))
-        piece, slot = ranges(bounds[edge], bounds[edge + 1])
-        vertex, start = vertex[order[slot]], self.xy[self.tail[piece]]
-        along = ((self.xy[vertex] - start) * (self.xy[self.head[piece]] - start)).sum(axis=1)
-        vertex = vertex[np.lexsort((along, piece))]
-        self.tail = np.insert(self.tail, piece + 1, vertex)
-        self.head = np.insert(self.head, piece, vertex)
-        pieces = np.bincount(piece, minlength=len(edge)) + 1
+        crossings = lines[i, :2] + share[:, None] * (lines[i, 2:] - lines[i, :2])
+        added = len(self.xy) + np.arange(len(cross))
+        self.xy = np.vstack([self.xy.take(merged, axis=0), np.clip(crossings, *boxes(lines[j]))])
+        self.group = np.append(self.group, group[i])
+        stops = np.concatenate([touched, i, j]), np.concatenate([vertex, added, added])
+        return self._insert(line_of_edge, *stops, moved[self.tail] | moved[self.head])
+
+    def _sides(self, lines, ends, reach, i, j):
+        """How far each end of line j is to the left of line i, and the other way; 0 if it touches.
+
+        Also returns (line, vertex) for each touch other than a shared end.
+        """
+        line, vertex = np.concatenate([i, i, j, j]), np.concatenate([*ends[:, j], *ends[:, i]])
+        (x1, y1, x2, y2), (x, y), length = lines.T, self.xy.T, lengths(lines)
+        dx, dy = (x2 - x1) / length, (y2 - y1) / length
+        aside = dx[line] * (y[vertex] - y1[line]) - dy[line] * (x[vertex] - x1[line])
+        shared = (vertex == ends[0][line]) | (vertex == ends[1][line])
+        touch = np.flatnonzero(~shared & (np.abs(aside) <= reach[line]))
+        gap = segment_distance(self.xy[vertex[touch]], lines[line[touch]])
+        touch = touch[gap <= reach[line[touch]]]
+        aside[shared] = aside[touch] = 0
+        return aside.reshape(4, -1), line[touch], vertex[touch]
+
+    def _insert(self, line_of_edge, line, vertex, fresh):
+        """Route every edge along ``line[k]`` through ``vertex[k]``."""
+        order = np.argsort(line)
+        bounds = offsets(np.bincount(line, minlength=len(line_of_edge)))
+        edge, slot = ranges(bounds[line_of_edge], bounds[line_of_edge + 1])
+        vertex, start = vertex[order[slot]], self.xy[self.tail[edge]]
+        along = ((self.xy[vertex] - start) * (self.xy[self.head[edge]] - start)).sum(axis=1)
+        vertex = vertex[np.lexsort((along, edge))]
+        self.tail = np.insert(self.tail, edge + 1, vertex)
+        self.head = np.insert(self.head, edge, vertex)
+        pieces = np.bincount(edge, minlength=len(line_of_edge)) + 1
         self.source = np.repeat(self.source, pieces)
         return np.repeat(fresh | (pieces > 1), pieces)
 
-    def cycles(self, tail, head):
-        """Number the walks that keep one face on their left; also give each edge's successor."""
-        return self._walk(tail, head, tail, head, turn=-1)
-
-    def _walk(self, tail, head, leaves, arrives, turn):
-        step = self.xy[head] - self.xy[tail]
-        dx, dy = np.vstack([step, 0.0 - step]).T
-        node = np.concatenate([leaves, arrives])
-        order = np.lexsort((np.arctan2(dy, dx), node))
-        opens = run_starts(node[order])
-        fan = np.cumsum(opens) - 1
-        first, size = np.flatnonzero(opens)[fan], np.bincount(fan)[fan]
-        beside = np.empty_like(order)
-        beside[order] = order[first + (np.arange(len(order)) - first + turn) % size]
-        successor = jump = beside[len(tail) :]
-        lowest = np.arange(len(tail))
-        while not np.array_equal(lower := np.minimum(lowest, lowest[jump]), lowest):
-            lowest, jump = lower, jump[jump]
-        return lowest, successor
-
-    def polygons(self, tail, head):
-        """The bounded faces left of the directed edges: (group, one edge of each, polygons).
-
-        A walk round a face passes a vertex twice where a hole touches the shell. Turning the
-        other way at such vertices separates the walk into simple rings.
+    def _rings(self, tail, head):
+        """Rings with a face on their left: (first edge of each, ring and steps left per edge).
+
+        Always turning as far left as possible walks around one face. Such a walk passes a vertex
+        twice where a hole touches the shell; turning right there instead separates the rings.
         """
-        walk = self.cycles(tail, head)[0] * len(self.xy)
-        lowest, successor = self._walk(tail, head, walk + tail, walk + head, turn=1)
-        first, ring = np.unique(lowest, return_inverse=True)
-        segments, group = self.segments(tail, head), self.group[tail]
-        area = signed_areas(ring, segments, len(first))
+        x1, y1, x2, y2 = self.segments(tail, head).T
+        bearing = np.arctan2(np.append(y2 - y1, y1 - y2), np.append(x2 - x1, x1 - x2))
+        junction = np.append(tail, head)
+        walk = _lowest_in_cycle(_successors(junction, bearing, turn=-1))
+        successor = _successors(np.tile(walk, 2) * len(self.xy) + junction, bearing, turn=1)
+        lowest = _lowest_in_cycle(successor)
+        return *np.unique(lowest, return_inverse=True), _steps_to_close(lowest, successor)
 
-        shell = np.where(area > 0, np.arange(len(first)), -1)
-        holes, walls = np.flatnonzero(area < 0), np.flatnonzero(area[ring] > 0)
-        probes = first[holes]
-        hole, wall = ray_crossings(group[probes], segments[probes], group[walls], segments[walls])
-        enclosed = odd_rows(hole, ring[walls[wall]])
-        hole, around = hole[enclosed], ring[walls[wall[enclosed]]]
-        tightest = first_per_group(hole, area[around])
-        shell[holes[hole[tightest]]] = around[tightest]
 
-        order = np.lexsort((-_steps_to_close(lowest, successor), ring, area[ring] < 0, shell[ring]))
-        order = order[shell[ring[order]] >= 0]
-        starts = np.flatnonzero(run_starts(ring[order]))
-        lengths = np.diff(np.append(starts, len(order)))
-        path = np.insert(tail[order], starts + lengths, tail[order[starts]])
-        ring_counts = np.bincount(shell[shell >= 0], minlength=len(first))[area > 0]
-        sample = first[area > 0]
-        faces = single_parts(2, ring_counts, lengths + 1, self.xy[path])
-        return group[sample], segments[sample], faces
+def _pairs_to_examine(lines, group, changed, margin):
+    """Pairs i < j of lines that come within the margin, at least one of them changed."""
+    live = np.flatnonzero(np.isin(group, group[changed]))
+    (low, high), pad = boxes(lines.take(live, axis=0)), margin[live, None]
+    i, j = (live[side] for side in close_pairs(group[live], low - pad, high + pad))
+    wanted = changed[i] | changed[j]
+    return np.minimum(i, j)[wanted], np.maximum(i, j)[wanted]
 
-    def faces(self, edges):
-        """All bounded faces between the given edges, as ``polygons`` returns them."""
-        tail, head = self.tail[edges], self.head[edges]
-        return self.polygons(np.concatenate([tail, head]), np.concatenate([head, tail]))
 
-    def fill(self):
-        """(group, polygons) for the ground that the edges enclose an odd number of times."""
-        edges = odd_rows(self.edge_keys())
-        group, probes, faces = self.faces(edges)
-        tail, head = self.tail[edges], self.head[edges]
-        inside = in_fill(group, probes, self.group[tail], self.segments(tail, head))
-        return group[inside], faces.take(np.flatnonzero(inside))
+def _successors(junction, bearing, turn):
+    """The edge that leaves next to where each one arrives.
+
+    The arrays describe first the start of every edge and then the end of every edge. Where an
+    edge and its reverse share a bearing, the arriving one sorts first, or walks would turn back.
+    """
+    leaves = np.arange(len(junction)) < len(junction) // 2
+    order = np.lexsort((leaves, bearing, junction))
+    opens = run_starts(junction[order])
+    fan = np.cumsum(opens) - 1
+    first, size = np.flatnonzero(opens)[fan], np.bincount(fan)[fan]
+    beside = np.empty_like(order)
+    beside[order] = order[first + (np.arange(len(order)) - first + turn) % size]
+    return beside[~leaves]
+
+
+def _lowest_in_cycle(successor):
+    """The lowest edge on each edge's cycle, found by doubling the stride."""
+    lowest, jump = np.arange(len(successor)), successor
+    while not np.array_equal(lower := np.minimum(lowest, lowest[jump]), lowest):
+        lowest, jump = lower, jump[jump]
+    return lowest
 
 
 def _steps_to_close(lowest, successor):
+    """How many edges follow each one before its cycle is back at the lowest."""
     last = successor == lowest
     steps, jump = (~last).astype(np.int64), np.where(last, np.arange(len(last)), successor)
     while (more := steps[jump]).any():
@@ -192,6 +209,19 @@ def _steps_to_close(lowest, successor):
     return steps
 
 
+def _shells(first, ring, area, group, segments):
+    """For a shell itself, for a hole the smallest shell around it, and -1 for an outer rim."""
+    shell = np.where(area > 0, np.arange(len(first)), -1)
+    holes, walls = np.flatnonzero(area < 0), np.flatnonzero(area[ring] > 0)
+    probes = first[holes]
+    hole, wall = ray_crossings(group[probes], segments[probes], group[walls], segments[walls])
+    enclosed = odd_rows(hole, ring[walls[wall]])
+    hole, around = hole[enclosed], ring[walls[wall[enclosed]]]
+    tightest = first_per_group(hole, area[around])
+    shell[holes[hole[tightest]]] = around[tightest]
+    return shell
+
+
 def even_odd_polygons(group, segments, size):
     """The even-odd fill of each of ``size`` groups, as a valid Polygon or MultiPolygon."""
     return gather(size, Mesh(group, segments).fill())

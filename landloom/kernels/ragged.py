@@ -28,6 +28,12 @@ def run_starts(*keys):
     return changed
 
 
+def places_in_runs(key):
+    """Each row's position, from 0, in its run of equal keys."""
+    opens = run_starts(key)
+    return np.arange(len(key)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
+
+
 def factorize(*keys):
     """Number the distinct key tuples in ascending order: (number per row, first row per number)."""
     order = np.lexsort(keys[::-1])

@@ -8,19 +8,30 @@ from fractions import Fraction
 
 import numpy as np
 
-from landloom.kernels.ragged import group_max, group_min, offsets, ranges, run_starts
+from landloom.kernels.ragged import (
+    group_max,
+    group_min,
+    offsets,
+    places_in_runs,
+    ranges,
+    run_starts,
+)
 
 SEGMENT_FIELDS = ("x1", "y1", "x2", "y2")
 PAIRS_PER_STEP = 1 << 20
 
 
 def orientation(a, b, c):
-    """The exact side of line a-b that c is on: 1 for left, -1 for right and 0 for on it."""
+    """The exact side of line a-b that c is on: 1 for left, -1 for right and 0 for on it.
+
+    Doubles decide unless their rounding error could; those few rows are redone in fractions.
+    """
     left = (b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1])
     right = (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])
     side = (left > right).astype(np.int8) - (left < right)
-    unsure = np.flatnonzero(~(np.abs(left - right) >= 2.0**-51 * (np.abs(left) + np.abs(right))))
-    for row in unsure[(b[unsure] != c[unsure]).any(axis=1)]:
+    sure = np.abs(left - right) >= 2.0**-51 * (np.abs(left) + np.abs(right))
+    at_end = (b[:, 0] == c[:, 0]) & (b[:, 1] == c[:, 1])
+    for row in np.flatnonzero(~sure & ~at_end):
         ax, ay, bx, by, cx, cy = map(Fraction, (*a[row], *b[row], *c[row]))
         exact = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
         side[row] = (exact > 0) - (exact < 0)
@@ -29,15 +40,28 @@ def orientation(a, b, c):
 
 def boxes(segments):
     """The lower-left and upper-right corner of each segment's bounding box."""
-    ends = segments[:, :2], segments[:, 2:]
-    return np.minimum(*ends), np.maximum(*ends)
+    x1, y1, x2, y2 = segments.T
+    return tuple(np.column_stack([pick(x1, x2), pick(y1, y2)]) for pick in (np.minimum, np.maximum))
+
+
+def group_boxes(group, low, high, size):
+    """The lower-left and upper-right corner of the box around each group's boxes."""
+    return (
+        np.column_stack([group_min(group, values, size) for values in low.T]),
+        np.column_stack([group_max(group, values, size) for values in high.T]),
+    )
+
+
+def lengths(segments):
+    x1, y1, x2, y2 = segments.T
+    return np.hypot(x2 - x1, y2 - y1)
 
 
 def ascending(segments, axis):
     """The segments turned to ascend along ``axis``, or along the other axis when level."""
-    step = segments[:, 2:] - segments[:, :2]
-    backward = (step[:, axis] < 0) | ((step[:, axis] == 0) & (step[:, 1 - axis] < 0))
-    return np.where(backward[:, None], segments[:, [2, 3, 0, 1]], segments)
+    start, stop = segments[:, axis], segments[:, 2 + axis]
+    backward = (stop < start) | ((stop == start) & (segments[:, 3 - axis] < segments[:, 1 - axis]))
+    return np.where(backward[:, None], np.roll(segments, 2, axis=1), segments)
 
 
 def segment_distance(points, segments):
@@ -60,15 +84,20 @@ def _filtered_ranges(first, stop, select):
 
 
 def close_pairs(group, low, high):
-    """Each pair of boxes of one group that meet, found by sweeping horizontal strips."""
-    size = group.max(initial=-1) + 1
-    count = np.bincount(group)[group]
-    left, bottom = (group_min(group, low[:, axis], size)[group] for axis in (0, 1))
-    right, top = (group_max(group, high[:, axis], size)[group] for axis in (0, 1))
+    """Each pair of boxes of one group that meet or very nearly do.
+
+    Every group is cut into horizontal strips about four boxes high. Within a strip the boxes are
+    sorted by their west side, so those that a box can meet follow it directly. A pair is reported
+    in the first strip that holds both.
+    """
+    sizes = np.bincount(group)
+    corners = group_boxes(group, low, high, len(sizes))
+    (left, bottom), (right, top) = (corner.take(group, axis=0).T for corner in corners)
     rise = np.bincount(group, high[:, 1] - low[:, 1])[group]
-    height = np.maximum(np.maximum(4 * rise, top - bottom) / count, 1e-300)
-    base = offsets(np.bincount(group) + 2)[group]
+    height = np.maximum(np.maximum(4 * rise, top - bottom) / sizes[group], 1e-300)
+    base = offsets(sizes + 2)[group]
     first, last = (base + ((y - bottom) / height).astype(np.int64) for y in (low[:, 1], high[:, 1]))
+    # As 30-bit integers, the sides fit into one sort key together with the strip.
     scale = 2.0**30 / np.maximum(right - left, 1e-290)
     west, east = (((x - left) * scale).astype(np.int64) for x in (low[:, 0], high[:, 0]))
 
@@ -76,7 +105,7 @@ def close_pairs(group, low, high):
     order = np.argsort((strip << 31) + west[box])
     box, strip = box[order], strip[order]
     stop = np.searchsorted((strip << 31) + west[box], (strip << 31) + east[box], "right")
-    opens, south, north = strip == first[box], low[box, 1], high[box, 1]
+    opens, south, north = strip == first[box], low[:, 1][box], high[:, 1][box]
 
     def meeting(i, j):
         meets = (opens[i] | opens[j]) & (south[i] <= north[j]) & (south[j] <= north[i])
@@ -86,9 +115,9 @@ def close_pairs(group, low, high):
 
 
 def _probe_heights(probes):
-    step = probes[:, 2:] - probes[:, :2]
-    sinks = (step[:, 1] < 0) | ((step[:, 1] == 0) & (step[:, 0] < 0))
-    return np.where(sinks, np.nextafter(probes[:, 1], -np.inf), probes[:, 1])
+    x1, y1, x2, y2 = probes.T
+    sinks = (y2 < y1) | ((y2 == y1) & (x2 < x1))
+    return np.where(sinks, np.nextafter(y1, -np.inf), y1)
 
 
 def ray_crossings(probe_group, probes, group, segments):
@@ -98,6 +127,7 @@ def ray_crossings(probe_group, probes, group, segments):
     just to its left, which no segment passes through, so the answer is exact even where the
     probe starts on a boundary. A probe without length stands for its position.
     """
+    # Complex numbers sort by their real part first, which here is the group.
     keys = probe_group + 1j * _probe_heights(probes)
     order = np.argsort(keys)
     rising = ascending(segments, 1)
@@ -105,12 +135,12 @@ def ray_crossings(probe_group, probes, group, segments):
 
     def crossed(segment, slot):
         probe = order[slot]
-        a, b, start = rising[segment, :2], rising[segment, 2:], probes[probe, :2]
+        a, b = np.hsplit(rising.take(segment, axis=0), 2)
+        start, toward = np.hsplit(probes.take(probe, axis=0), 2)
         side = orientation(a, b, start)
         tie = np.flatnonzero(side == 0)
-        toward = probes[probe[tie], 2:]
-        ahead = orientation(a[tie], b[tie], toward)
-        side[tie] = np.where(ahead == 0, toward[:, 1] > start[tie, 1], ahead)
+        ahead = orientation(a[tie], b[tie], toward[tie])
+        side[tie] = np.where(ahead == 0, toward[tie, 1] > start[tie, 1], ahead)
         return probe[side > 0], segment[side > 0]
 
     return _filtered_ranges(first, stop, crossed)
@@ -126,27 +156,32 @@ def outline_distance(group, segments, run=8):
     """A function of (group, points) that gives the distance to the group's nearest segment.
 
     Segments must be sorted by group. Consecutive ones are boxed in runs, and runs of runs, so a
-    point is compared only with the stretches of a long outline that could be nearest.
+    point is compared only with the stretches of a long outline that could be nearest: those
+    whose box is no farther than the nearest first vertex of any run.
     """
     low, high = boxes(segments)
-    sample, levels = segments[:, :2], []
-    while not (opens := run_starts(group)).all():
-        place = np.arange(len(group)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-        starts = np.flatnonzero(place % run == 0)
-        levels.append((np.append(starts, len(group)), low, high, sample))
+    vertex, levels = segments[:, :2], []
+    while not run_starts(group).all():
+        starts = np.flatnonzero(places_in_runs(group) % run == 0)
+        levels.append((np.append(starts, len(group)), np.hstack([low, high, vertex]).T.copy()))
         low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-        sample, group = sample[starts], group[starts]
+        vertex, group = vertex[starts], group[starts]
+
+    def could_be_nearest(point, at, runs):
+        (x, y), (west, south, east, north, vertex_x, vertex_y) = at.T, runs
+        reach = group_min(point, (x - vertex_x) ** 2 + (y - vertex_y) ** 2, len(point))
+        gap = (x - np.clip(x, west, east)) ** 2 + (y - np.clip(y, south, north)) ** 2
+        return gap <= reach[point]
 
     def measure(point_group, points):
         point, node = np.arange(len(points)), np.searchsorted(group, point_group)
-        for depth, (bounds, low, high, sample) in reversed(list(enumerate(levels))):
+        for depth, (bounds, runs) in reversed(list(enumerate(levels))):
             parent, node = ranges(bounds[node], bounds[node + 1])
             point = point[parent]
             if depth:
-                at = points[point]
-                reach = group_min(point, np.hypot(*(at - sample[node]).T), len(points))
-                near = np.hypot(*(at - np.clip(at, low[node], high[node])).T) <= reach[point]
+                near = could_be_nearest(point, points.take(point, axis=0), runs.take(node, axis=1))
                 point, node = point[near], node[near]
-        return group_min(point, segment_distance(points[point], segments[node]), len(points))
+        distance = segment_distance(points.take(point, axis=0), segments.take(node, axis=0))
+        return group_min(point, distance, len(points))
 
     return measure

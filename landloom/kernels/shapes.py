@@ -1,6 +1,5 @@
-"""A batch of geometries as flat arrays, and its two column forms: WKB and the decoded struct."""
+"""A batch of geometries as flat arrays, and its Arrow form as the decoded struct column."""
 
-import struct
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -32,7 +31,6 @@ KIND_NAMES = (
     "GeometryCollection",
 )
 MISSING, POINT, LINE, POLYGON, MULTIPOINT, MULTILINE, MULTIPOLYGON, COLLECTION = range(8)
-EMPTY_POINT = struct.pack("<BIdd", 1, POINT, np.nan, np.nan)
 
 
 @dataclass
@@ -42,6 +40,8 @@ class Shapes:
     A part is one point, line or polygon (``dim`` 0, 1 or 2); points and lines have one "ring".
     ``nesting`` maps the row of each collection to the type code and member count of all its
     members, depth first, so that nested collections can be written back as they came.
+
+    A property named ``a_b`` gives, for each a, the b that it belongs to.
     """
 
     kind: np.ndarray
@@ -89,15 +89,19 @@ class Shapes:
 
     @cached_property
     def finite(self):
-        broken = self.position_shape[~np.isfinite(self.xy).all(axis=1)]
-        return np.bincount(broken, minlength=len(self)) == 0
+        x, y = np.isfinite(self.xy).T
+        return np.bincount(self.position_shape[~(x & y)], minlength=len(self)) == 0
+
+    @cached_property
+    def usable(self):
+        return self.finite & (self.n_positions > 0)
 
     def edges(self):
         """(ring, segment) for each two distinct consecutive positions of the finite shapes."""
-        ring, xy = self.position_ring, self.xy
-        moves = (ring[1:] == ring[:-1]) & (xy[1:] != xy[:-1]).any(axis=1)
+        ring, (x, y) = self.position_ring, self.xy.T
+        moves = (ring[1:] == ring[:-1]) & ((x[1:] != x[:-1]) | (y[1:] != y[:-1]))
         at = np.flatnonzero(moves & self.finite[self.position_shape[1:]])
-        return ring[at], np.hstack([xy[at], xy[at + 1]])
+        return ring[at], np.column_stack([x[at], y[at], x[at + 1], y[at + 1]])
 
     def ring_edges(self):
         """(shape, segment) for the edges of polygons only."""
@@ -129,9 +133,11 @@ class Shapes:
 
     def take(self, rows):
         """The shapes in the given rows."""
-        _, parts = _members(self.part_counts, rows)
-        nesting = {at: self.nesting[row] for at, row in enumerate(rows) if row in self.nesting}
-        return Shapes(self.kind[rows], self.part_counts[rows], *self._parts(parts), nesting)
+        kind = self.kind[rows]
+        collections = (at for at in np.flatnonzero(kind == COLLECTION) if rows[at] in self.nesting)
+        nesting = {at: self.nesting[rows[at]] for at in collections}
+        parts = self._parts(_members(self.part_counts, rows))
+        return Shapes(kind, self.part_counts[rows], *parts, nesting)
 
     def put(self, rows, others):
         """These shapes with the given rows replaced by ``others``."""
@@ -145,23 +151,25 @@ class Shapes:
         return replace(self, position_counts=counts, xy=self.xy[kept])
 
     def _parts(self, parts):
-        _, rings = _members(self.ring_counts, parts)
-        _, positions = _members(self.position_counts, rings)
-        counts = self.ring_counts[parts], self.position_counts[rings]
-        return self.dim[parts], *counts, self.xy[positions]
+        rings = _members(self.ring_counts, parts)
+        xy = self.xy.take(_members(self.position_counts, rings), axis=0)
+        return self.dim[parts], self.ring_counts[parts], self.position_counts[rings], xy
 
 
 def _members(counts, rows):
     starts = offsets(counts)
-    return ranges(starts[rows], starts[rows + 1])
+    return ranges(starts[rows], starts[rows + 1])[1]
 
 
 def stack(batches):
     """Several batches as one."""
     names = ("kind", "part_counts", "dim", "ring_counts", "position_counts", "xy")
     arrays = (np.concatenate([getattr(batch, name) for batch in batches]) for name in names)
-    starts = offsets([len(batch) for batch in batches])
-    nesting = {at + row: codes for at, b in zip(starts, batches) for row, codes in b.nesting.items()}
+    nesting = {
+        start + row: codes
+        for start, batch in zip(offsets([len(batch) for batch in batches]), batches)
+        for row, codes in batch.nesting.items()
+    }
     return Shapes(*arrays, nesting)
 
 
@@ -179,10 +187,16 @@ def single_parts(dim, ring_counts, position_counts, xy):
     return Shapes(ones * (dim + 1), ones, ones * dim, ring_counts, position_counts, xy)
 
 
+def points(xy):
+    """One Point for each position."""
+    ones = np.ones(len(xy), np.int64)
+    return single_parts(0, ones, ones, xy)
+
+
 def gather(size, *pieces):
-    """Put (target row, single-part shapes) pieces together as ``size`` shapes of the plainest type.
+    """Put (target rows, single-part shapes) pieces together as ``size`` shapes.
 
-    A row without pieces becomes an empty polygon.
+    Each gets the plainest type that holds its pieces. A row without any is an empty polygon.
     """
     row = np.concatenate([rows for rows, _ in pieces])
     pool = stack([shapes for _, shapes in pieces])
@@ -195,115 +209,6 @@ def gather(size, *pieces):
     return Shapes(kind, counts, *pool._parts(np.argsort(row, kind="stable")))
 
 
-def read_shapes(column):
-    """Shapes from an Arrow column of WKB or of decoded structs."""
-    return _from_structs(column) if pa.types.is_struct(column.type) else _from_wkb(column)
-
-
-def _from_structs(column):
-    kinds, parts, nesting = column.flatten()
-    kind = pc.index_in(kinds, pa.array(KIND_NAMES)).fill_null(MISSING).to_numpy().astype(np.int64)
-    rings = parts.flatten().field("rings")
-    positions = rings.flatten()
-    return Shapes(
-        kind,
-        list_lengths(parts),
-        field_values(parts.flatten(), "dim").astype(np.int64),
-        list_lengths(rings),
-        list_lengths(positions),
-        field_matrix(positions.flatten(), "xy"),
-        {row: nesting[row].as_py() for row in np.flatnonzero(list_lengths(nesting))},
-    )
-
-
-def to_structs(shapes):
-    """The decoded struct column."""
-    positions = pack_lists(shapes.position_counts, pack_structs(shapes.xy, "xy"))
-    rings = pack_lists(shapes.ring_counts, positions)
-    parts = pa.StructArray.from_arrays([shapes.dim.astype(np.int8), rings], ["dim", "rings"])
-    nesting = pa.array(map(shapes.nesting.get, range(len(shapes))), pa.list_(pa.int32()))
-    return pa.StructArray.from_arrays(
-        [pa.array(KIND_NAMES).take(shapes.kind), pack_lists(shapes.part_counts, parts), nesting],
-        ["kind", "parts", "nesting"],
-        mask=pa.array(shapes.kind == MISSING),
-    )
-
-
-def _scan_positions(blob, at, count, order):
-    end = at + 16 * count
-    if end > len(blob):
-        raise ValueError("cut short")
-    chunk = blob[at:end]
-    return (chunk if order == "<" else np.frombuffer(chunk, "u8").byteswap().tobytes()), end
-
-
-def _is_closed(ring):
-    return ring[:16] == ring[-16:] or (
-        struct.unpack("<dd", ring[:16]) == struct.unpack("<dd", ring[-16:])
-    )
-
-
-def _scan(blob, at, parts, nesting, expected=None):
-    """Read one WKB geometry into ``parts`` and ``nesting``, and return where it ends."""
-    order = "><"[blob[at]]
-    kind, count = struct.unpack_from(order + "II", blob, at + 1)
-    if not POINT <= kind <= COLLECTION or expected not in (None, kind):
-        raise ValueError("unexpected type")
-    nesting += kind, count if kind > POLYGON else 0
-    at += 9
-    if kind == POINT:
-        position, at = _scan_positions(blob, at - 4, 1, order)
-        x, y = struct.unpack("<dd", position)
-        parts.append((0, [] if x != x and y != y else [position]))
-    elif kind == LINE:
-        if count == 1:
-            raise ValueError("line of one position")
-        line, at = _scan_positions(blob, at, count, order)
-        parts.append((1, [line] if count else []))
-    elif kind == POLYGON:
-        rings = []
-        for _ in range(count):
-            (length,) = struct.unpack_from(order + "I", blob, at)
-            ring, at = _scan_positions(blob, at + 4, length, order)
-            if length < 4 or not _is_closed(ring):
-                raise ValueError("ring open or too short")
-            rings.append(ring)
-        parts.append((2, rings))
-    else:
-        member = None if kind == COLLECTION else kind - MULTIPOINT + POINT
-        for _ in range(count):
-            at = _scan(blob, at, parts, nesting, member)
-    return at
-
-
-def _from_wkb(column):
-    kind, part_counts = np.zeros((2, len(column)), np.int64)
-    all_parts, nestings = [], {}
-    for row, blob in enumerate(column.to_numpy(zero_copy_only=False)):
-        parts, nesting = [], []
-        try:
-            if blob is None or _scan(blob, 0, parts, nesting) != len(blob):
-                continue
-        except (ValueError, IndexError, RecursionError, struct.error):
-            continue
-        kind[row] = nesting[0]
-        if nesting[0] == COLLECTION:
-            nestings[row] = nesting
-        if nesting[0] > POLYGON or parts[0][1]:
-            part_counts[row] = len(parts)
-            all_parts += parts
-    rings = [ring for _, part in all_parts for ring in part]
-    return Shapes(
-        kind,
-        part_counts,
-        np.array([dim for dim, _ in all_parts], np.int64),
-        np.array([len(part) for _, part in all_parts], np.int64),
-        np.array([len(ring) // 16 for ring in rings], np.int64),
-        np.frombuffer(b"".join(rings), "<f8").reshape(-1, 2),
-        nestings,
-    )
-
-
 def fold(shapes, rings, leaf, container):
     """Rebuild each shape bottom up from one value per ring; None for a missing shape.
 
@@ -334,24 +239,31 @@ def fold(shapes, rings, leaf, container):
             yield container(kind, members)
 
 
-def wkb_leaf(kind, rings):
-    """The WKB of a point, line or polygon, from the little-endian bytes of its rings."""
-    if kind == POINT:
-        return EMPTY_POINT[:5] + rings[0] if rings else EMPTY_POINT
-    body = b"".join(struct.pack("<I", len(ring) // 16) + ring for ring in rings)
-    if kind == LINE and rings:
-        return struct.pack("<BI", 1, kind) + body
-    return struct.pack("<BII", 1, kind, len(rings)) + body
-
-
-def wkb_container(kind, members):
-    """The WKB of a multi-part shape or collection, from the WKB of its members."""
-    return struct.pack("<BII", 1, kind, len(members)) + b"".join(members)
+def from_structs(column):
+    """Shapes from an Arrow column of decoded structs."""
+    kinds, parts, nesting = column.flatten()
+    kind = pc.index_in(kinds, pa.array(KIND_NAMES)).fill_null(MISSING).to_numpy().astype(np.int64)
+    rings = parts.flatten().field("rings")
+    positions = rings.flatten()
+    return Shapes(
+        kind,
+        list_lengths(parts),
+        field_values(parts.flatten(), "dim").astype(np.int64),
+        list_lengths(rings),
+        list_lengths(positions),
+        field_matrix(positions.flatten(), "xy"),
+        {row: nesting[row].as_py() for row in np.flatnonzero(list_lengths(nesting))},
+    )
 
 
-def to_wkb(shapes):
-    """The little-endian 2D WKB column."""
-    data = shapes.xy.astype("<f8").tobytes()
-    bounds = (16 * offsets(shapes.position_counts)).tolist()
-    rings = [data[start:stop] for start, stop in zip(bounds, bounds[1:])]
-    return pa.array(fold(shapes, rings, wkb_leaf, wkb_container), pa.binary())
+def to_structs(shapes):
+    """The Arrow column of decoded structs."""
+    positions = pack_lists(shapes.position_counts, pack_structs(shapes.xy, "xy"))
+    rings = pack_lists(shapes.ring_counts, positions)
+    parts = pa.StructArray.from_arrays([shapes.dim.astype(np.int8), rings], ["dim", "rings"])
+    nesting = pa.array(map(shapes.nesting.get, range(len(shapes))), pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays(
+        [pa.array(KIND_NAMES).take(shapes.kind), pack_lists(shapes.part_counts, parts), nesting],
+        ["kind", "parts", "nesting"],
+        mask=pa.array(shapes.kind == MISSING),
+    )

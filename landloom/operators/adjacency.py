@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from landloom.functions.projection import z_order
 from landloom.functions.sphere import great_circle_m
 from landloom.kernels.segments import SEGMENT_FIELDS
-from landloom.operators.graph import BlockGraph, both_ways, connected_components
+from landloom.operators.districts import DistrictGraph
+from landloom.operators.graph import both_ways, connected_components
 from landloom.operators.ordering import in_order, row_number
 from landloom.operators.outlines import Outlines
 
@@ -24,73 +25,88 @@ class Adjacency:
         self.id, self._shapes, self._members = id_column, outlines.shapes, outlines.members
         self._edges = outlines.shapes.select("shape_id", "copies", F.inline("edges")).hint("merge")
 
-    def _borders(self) -> DataFrame:
-        """Outlines a <= b with common edges. One that has copies borders itself."""
-        left, right = self._edges.toDF("a", "copies", *_EDGE), self._edges.toDF("b", "_", *_EDGE)
-        a, b = F.col("a"), F.col("b")
-        common = left.join(right, _EDGE).filter((a < b) | ((a == b) & (F.col("copies") * F.col("_") > 1)))
-        length = great_circle_m(*map(F.col, _EDGE))
-        return common.groupBy("a", "b").agg(F.count("*").alias("n_edges"), F.sum(length).alias("border_m"))
-
-    def _links(self) -> DataFrame:
-        return both_ways(self._borders().filter(F.col("a") != F.col("b")))
-
-    def _graph(self, **tuning) -> BlockGraph:
-        corner = self._shapes.select(F.col("shape_id").alias("node"), "copies", F.get("edges", 0).alias("e"))
-        nodes = corner.select("node", "copies", z_order("e.x1", "e.y1").alias("place"))
-        return BlockGraph(nodes, self._links(), **tuning)
-
-    def _per_member(self, by_node: DataFrame, members: DataFrame | None = None) -> DataFrame:
-        members = self._members if members is None else members
-        return members.join(by_node.withColumnRenamed("node", "shape_id"), "shape_id", "left")
-
     def pairs(self) -> DataFrame:
-        """Each two neighbours once: attribute structs ``a`` and ``b``, ``n_edges``, ``border_m``."""
-        attributes = F.struct(self.id, *self._members.drop(self.id, "shape_id", "copies").columns)
-        members = self._members.select("shape_id", attributes)
-        joined = self._borders().join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
-        once = joined.filter((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
-        ends = F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")
-        return once.select(*ends, "n_edges", "border_m")
+        """Each two neighbours once: their attributes ``a`` and ``b``, ``n_edges``, ``border_m``."""
+        others = self._members.drop(self.id, "shape_id", "copies").columns
+        members = self._members.select("shape_id", F.struct(self.id, *others))
+        return (
+            self._borders()
+            .join(members.toDF("a", "one"), "a")
+            .join(members.toDF("b", "other"), "b")
+            .filter("a != b OR one < other")
+            .selectExpr("least(one, other) a", "greatest(one, other) b", "n_edges", "border_m")
+        )
 
     def components(self, **tuning) -> DataFrame:
-        """Adds ``component``: the lowest id that can be reached over borders."""
-        lowest = self._edges.groupBy(*_EDGE).agg(F.min("shape_id").alias("a"), F.count("*").alias("n"))
-        stars = self._edges.join(lowest.filter(F.col("n") > 1), _EDGE).select("a", F.col("shape_id").alias("b"))
-        found = connected_components(stars.filter(F.col("a") != F.col("b")).distinct(), **tuning)
-        members = self._per_member(found.drop("size"))
-        return members.withColumn("component", F.coalesce("component", "shape_id")).drop("shape_id", "copies")
+        """Adds ``component``: the lowest id that can be reached over borders.
+
+        Linking each user of an edge to its lowest user connects the same shapes as all pairs do.
+        """
+        users = self._edges.groupBy(*_EDGE).agg(F.min("shape_id").alias("a"), F.expr("count(*) n"))
+        stars = self._edges.join(users.filter("n > 1"), _EDGE).selectExpr("a", "shape_id AS b")
+        found = connected_components(stars.filter("a != b").distinct(), **tuning)
+        return self._per_member(self._members, found, component="coalesce(component, shape_id)")
 
     def hops_from(self, sources: DataFrame, **tuning) -> DataFrame:
-        """Adds ``hops`` to the nearest of the source ids and the lowest such ``origin``, or nulls."""
+        """Adds ``hops`` to the nearest of the source ids and the lowest such ``origin``, or nulls.
+
+        The copy of a source, unless it is a source itself, is one hop from it.
+        """
         starts = self._members.join(sources, self.id, "left_semi").select("shape_id", self.id)
         reached = self._graph(**tuning).hops_from(starts.toDF("node", "origin"))
-        marked = sources.select(self.id, F.lit(True).alias("_source")).distinct()
-        members = self._per_member(reached).join(marked, self.id, "left")
-        hops = F.when(F.col("_source"), 0).when(F.col("hops") == 0, 1).otherwise(F.col("hops"))
-        origin = F.when(F.col("_source"), F.col(self.id)).otherwise(F.col("origin"))
-        return members.withColumns({"hops": hops, "origin": origin}).drop("shape_id", "copies", "_source")
+        marks = sources.selectExpr(self.id, "true AS _source").distinct()
+        return self._per_member(
+            self._members.join(marks, self.id, "left"),
+            reached,
+            hops="CASE WHEN _source THEN 0 WHEN hops = 0 THEN 1 ELSE hops END",
+            origin=f"if(_source, {self.id}, origin)",
+        ).drop("_source")
 
     def neighbourhood_sums(self, values: DataFrame, value: str) -> DataFrame:
-        """Adds ``value`` (0 if absent), and ``k`` and ``local_sum`` over a shape and its neighbours."""
+        """Adds ``value`` (0 if absent), and ``k`` and ``local_sum`` of each neighbourhood."""
         members = self._members.join(values, self.id, "left").fillna(0, [value])
-        own = members.groupBy(F.col("shape_id").alias("b")).agg(F.count("*").alias("k"), F.sum(value).alias("local_sum"))
+        sums = F.sum("k").alias("k"), F.sum("local_sum").alias("local_sum")
+        units = members.selectExpr("shape_id AS b", "1 AS k", f"{value} AS local_sum")
+        own = units.groupBy("b").agg(*sums)
         around = self._links().join(own, "b").unionByName(own.withColumn("a", F.col("b")))
-        sums = around.groupBy(F.col("a").alias("node")).agg(*(F.sum(c).alias(c) for c in ("k", "local_sum")))
-        return self._per_member(sums, members).drop("shape_id", "copies")
+        return self._per_member(members, around.groupBy(F.col("a").alias("node")).agg(*sums))
 
     def colours(self, **tuning) -> DataFrame:
-        """Adds ``n_neighbours`` and ``colour``, the lowest that no neighbour chose earlier."""
+        """Adds ``n_neighbours`` and ``colour``, the lowest that no neighbour chose earlier.
+
+        Copies border each other, so the nth copy of an outline takes the nth of its colours.
+        """
         graph = self._graph(**tuning)
-        sizes = graph.nodes.select(F.col("node").alias("b"), "copies")
-        others = graph.links.join(sizes, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("_others"))
-        numbered = in_order(self._members, [self.id], ["shape_id"], _turn=row_number())
-        members = self._per_member(graph.greedy_colours().join(others, "node", "left"), numbered)
-        colour = """aggregate(colours, named_struct('colour', _turn - 1, 'seen', 0L), (at, span) ->
-            named_struct('colour', at.colour + if(at.colour >= at.seen, span[0] - at.seen, 0),
-                         'seen', span[1])).colour"""
-        found = {
-            "n_neighbours": F.coalesce("_others", F.lit(0)) + F.col("copies") - 1,
-            "colour": F.expr(colour).cast("int"),
-        }
-        return members.withColumns(found).drop("shape_id", "copies", "_others", "_turn", "colours")
+        neighbours = graph.links.join(graph.nodes.selectExpr("node AS b", "copies"), "b")
+        degrees = neighbours.groupBy("a").agg(F.sum("copies")).toDF("node", "n_neighbours")
+        nth_colour = """aggregate(colours, struct(_copy - 1 AS colour, 0L AS seen), (at, span) ->
+            struct(at.colour + if(at.colour >= at.seen, span[0] - at.seen, 0) AS colour,
+                   span[1] AS seen)).colour"""
+        return self._per_member(
+            in_order(self._members, [self.id], ["shape_id"], _copy=row_number()),
+            graph.greedy_colours().join(degrees, "node", "left"),
+            n_neighbours="coalesce(n_neighbours, 0) + copies - 1",
+            colour=f"int({nth_colour})",
+        ).drop("_copy", "colours")
+
+    def _borders(self) -> DataFrame:
+        """Outlines a <= b with common edges. One that has copies borders itself."""
+        left, right = (self._edges.toDF(end, f"{end}_copies", *_EDGE) for end in "ab")
+        common = left.join(right, _EDGE).filter("a < b OR (a = b AND a_copies * b_copies > 1)")
+        length = F.sum(great_circle_m(*map(F.col, _EDGE))).alias("border_m")
+        return common.groupBy("a", "b").agg(F.count("*").alias("n_edges"), length)
+
+    def _links(self) -> DataFrame:
+        return both_ways(self._borders().filter("a != b"))
+
+    def _graph(self, **tuning) -> DistrictGraph:
+        place = z_order("get(edges, 0).x1", "get(edges, 0).y1").alias("place")
+        nodes = self._shapes.select(F.col("shape_id").alias("node"), "copies", place)
+        return DistrictGraph(nodes, self._links(), **tuning)
+
+    @staticmethod
+    def _per_member(members: DataFrame, by_node: DataFrame, **finish: str) -> DataFrame:
+        """Hand each outline's results to its copies, and compute some SQL expressions on them."""
+        joined = members.join(by_node.withColumnRenamed("node", "shape_id"), "shape_id", "left")
+        finished = joined.withColumns({name: F.expr(sql) for name, sql in finish.items()})
+        return finished.drop("shape_id", "copies")

@@ -1,6 +1,6 @@
 """Run array code over the rows of a DataFrame, one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landloom.kernels.ragged import pack_lists, run_starts
-from landloom.kernels.shapes import read_shapes
+from landloom.kernels.wkb import read_shapes
 
 # Working arrays are some tens of times larger than their input, so batches are cut to this size.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -28,13 +28,24 @@ def _as_arrow(values, field: pa.Field) -> pa.Array:
     return (values if isinstance(values, pa.Array) else pa.array(values)).cast(field.type)
 
 
+def map_in_arrow(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for any column names. By itself it takes a dot in a name for a field."""
+    names = rows.columns
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
+
+    def with_names(batches):
+        return run(batch.rename_columns(names) for batch in batches)
+
+    return numbered.mapInArrow(with_names, schema)
+
+
 def map_batches(rows: DataFrame, compute: Callable, adds: str, keep: list[str]) -> DataFrame:
     """Derive any number of rows from each input row, without a shuffle.
 
     ``compute(batch)`` returns the input row that each output row comes from, followed by one
     array for each column declared in ``adds``. The ``keep`` columns are carried along.
     """
-    added = StructType.fromDDL(adds)
+    added = StructType.fromDDL(f"struct<{adds}>")
     fields = to_arrow_schema(added)
 
     def run(batches):
@@ -46,7 +57,7 @@ def map_batches(rows: DataFrame, compute: Callable, adds: str, keep: list[str])
                 yield pa.record_batch(columns, keep + fields.names)
 
     schema = StructType([*(rows.schema[name] for name in keep), *added])
-    return rows.mapInArrow(run, schema)
+    return map_in_arrow(rows, run, schema)
 
 
 def map_shapes(layer: DataFrame, compute: Callable, adds: str, keep_geometry=False) -> DataFrame:
@@ -62,6 +73,24 @@ def map_shapes(layer: DataFrame, compute: Callable, adds: str, keep_geometry=Fal
     return result
 
 
+def in_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables of about ``rows`` rows, for work that gains from size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def as_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """Some columns without nulls, as the rows of a matrix."""
+    return np.array([table[name].to_numpy() for name in names])
+
+
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Bring equal keys next to each other, letting Spark split a very common key over tasks."""
     return rows.hint("rebalance", key).sortWithinPartitions(key)

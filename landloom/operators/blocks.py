@@ -1,180 +1,79 @@
-"""The join behind the distance and window searches: bounded blocks of near items.
+"""Points divided into blocks of bounded size, for searches by distance or by window."""
 
-A grid join compares all points of a cell with each other, which fails where points crowd and
-finds nothing where they are sparse. Here items are range-partitioned along a space-filling curve
-and packed into blocks of a fixed size, whatever their density. Each block has a summary with its
-box and totals, and summaries are packed in turn until few remain. Queries travel in bundles and
-are joined level by level to only those blocks that can matter. A block that lies wholly inside
-a query is answered from its summary, so no pairs are listed for it.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from landloom.kernels.ragged import pack_lists
-from landloom.operators.batches import map_batches
-from landloom.operators.lineage import BROADCAST_BYTES, join_side, measured_checkpoint
-
-_COUNTERS = ("id", "match", "count", "total", "peak")
-_VECTORS = ("at", "low", "high")
-_BLOCK = "items binary, summary binary"
-
+from landloom.functions.projection import z_order
+from landloom.kernels.nearness import halved
+from landloom.operators.batches import as_matrix, in_tables
+from landloom.operators.boxes import PLACE_BITS, BoxLevels
+from landloom.operators.lineage import checkpoint
+from landloom.operators.sizing import salted, task_count
 
-@dataclass(frozen=True)
-class BlockSizes:
-    """Items per block, summaries that may be sent to every task, and bytes that may be broadcast."""
+POINTS_PER_BLOCK = 4096
 
-    items: int = 256
-    top: int = 2048
-    broadcast: int = BROADCAST_BYTES // 8
+_POINTS_DIVIDED_AT_ONCE = 1 << 19
 
 
-def _item_type(dims: int) -> np.dtype:
-    vectors = [(name, "f8", dims) for name in _VECTORS]
-    return np.dtype([*((name, "i8") for name in _COUNTERS), ("reach", "f8"), *vectors])
+def _with_box_ids(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
+    """Halve each task's points into blocks that do not overlap, and number these."""
 
+    def divide(batches):
+        next_id = TaskContext.get().partitionId() << PLACE_BITS
+        for table in in_tables(batches, _POINTS_DIVIDED_AT_ONCE):
+            box_id = np.empty(len(table), np.int64)
+            for members in halved(as_matrix(table, axes), size):
+                box_id[members] = next_id
+                next_id += 1
+            yield from table.append_column("box_id", pa.array(box_id)).to_batches()
 
-def _pack(items, size):
-    """Halve items along their widest axis until they fit blocks, each with its heaviest first."""
-    pending, blocks, summaries = [items], [], []
-    while pending:
-        block = pending.pop()
-        if len(block) > size:
-            values = block["at"][:, np.ptp(block["at"], axis=0).argmax()]
-            pending += np.array_split(block[np.argpartition(values, len(block) // 2)], 2)
-            continue
-        block = block[np.lexsort((block["id"], ~block["peak"]))]
-        summary = block[:1].copy()
-        summary["low"], summary["high"] = block["low"].min(axis=0), block["high"].max(axis=0)
-        summary["count"], summary["total"] = block["count"].sum(), block["total"].sum()
-        blocks.append(block.tobytes())
-        summaries.append(summary.tobytes())
-    return np.zeros(len(blocks), int), blocks, summaries
+    schema = StructType([*points.schema, StructField("box_id", LongType())])
+    return points.mapInArrow(divide, schema)
 
 
-def pack_items(rows: DataFrame, dims: int, order: Sequence[Column], sizes=BlockSizes()) -> DataFrame:
-    """Blocks of near rows, to search in or to search with.
+class Blocks:
+    """``points`` with the ``box_id`` of their block, and the ``boxes`` that lead to the blocks.
 
-    Rows have an ``id`` and a position ``at`` of ``dims`` doubles. Optional columns are a box
-    (``low``, ``high``), a search distance ``reach``, and the longs ``count``, ``total`` (both
-    summed per block) and ``peak`` (the row with the greatest, then the lowest id, stands for it).
+    Points have ``id``, ``lon``, ``lat`` and a column for each axis. They are range-partitioned
+    along a space-filling curve, after any columns to ``sort_first``. Each box has ``n_points``
+    and the ``totals`` of its points, given as for ``BoxLevels``.
     """
-    item_type = _item_type(dims)
-
-    def pack(batch):
-        items = np.zeros(len(batch), item_type)
-        for name in batch.schema.names:
-            values = batch[name].flatten() if name in _VECTORS else batch[name]
-            items[name] = values.to_numpy().reshape(items[name].shape)
-        if "low" not in batch.schema.names:
-            items["low"] = items["high"] = items["at"]
-        return _pack(items, sizes.items)
-
-    keyed = rows.select("*", *(key.alias(f"_order{i}") for i, key in enumerate(order)))
-    keys = [*keyed.columns[len(rows.columns) :], "id"]
-    ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return map_batches(ordered.select(*(c for c in rows.columns if c in item_type.names)), pack, _BLOCK, [])
-
-
-def squared_gaps(low, high, other_low, other_high):
-    """The squared distance between each of some boxes (rows) and each of some others (columns)."""
-    total = 0.0
-    for a, b, c, d in zip(low.T, high.T, other_low.T.copy(), other_high.T.copy()):
-        gap = np.maximum(c - b[:, None], a[:, None] - d)
-        total = total + np.square(np.maximum(gap, 0, out=gap), out=gap)
-    return total
-
-
-def squared_distances(points, others):
-    """The squared distance between each of some points (rows) and each of some others (columns)."""
-    total = np.zeros((len(points), len(others)))
-    for a, b in zip(points.T, others.T.copy()):
-        step = a[:, None] - b
-        total += np.square(step, out=step)
-    return total
-
 
-class BlockIndex:
-    """Blocks and the levels of summaries above them, stored once for any number of searches."""
-
-    def __init__(self, rows: DataFrame, dims: int, order: Sequence[Column], sizes=BlockSizes()):
-        self._item_type = item_type = _item_type(dims)
-        self._levels = []
-
-        def summaries(blobs, blocks):
-            items = np.frombuffer(b"".join(blobs), item_type).copy()
-            items["match"] = blocks
-            return items
-
-        def pack_summaries(batch):
-            return _pack(summaries(batch["summary"].to_pylist(), batch["block"]), sizes.items)
-
-        level = pack_items(rows, dims, order, sizes)
-        while True:
-            level = level.withColumn("block", F.monotonically_increasing_id())
-            level, found = measured_checkpoint(level, n=F.count("*"), size=F.sum(F.length("items")))
-            if not self._levels:
-                self.blocks = level
-            self._levels.insert(0, join_side(level.drop("summary"), found["size"], sizes.broadcast))
-            level = level.select("summary", "block")
-            if found["n"] <= sizes.top:
-                break
-            ordered = level.repartitionByRange(found["n"] // 100_000 + 1, "block")
-            level = map_batches(ordered.sortWithinPartitions("block"), pack_summaries, _BLOCK, [])
-        top = level.collect()
-        top = summaries([row.summary for row in top], [row.block for row in top])
-        self._top = top[np.lexsort((top["id"], ~top["peak"]))].tobytes()
-
-    def search(self, queries: DataFrame, visit: Callable, fields: Sequence[str]) -> DataFrame:
-        """Lead blocks of queries down to the items, and return some fields of the answers.
-
-        ``visit(queries, items, at_bottom)`` sees a bundle and the items or summaries of one block
-        that are within its reach. It returns answers, which are records like the queries, and a
-        matrix of the summaries that each query must still look into. It may narrow the queries.
+    def __init__(
+        self,
+        points: DataFrame,
+        axes: Sequence[str],
+        size: int = POINTS_PER_BLOCK,
+        totals: Mapping[str, Callable] | None = None,
+        sort_first: Sequence[Column | str] = (),
+    ):
+        totals, self.size = totals or {}, size
+        placed = points.withColumn("_place", z_order())
+        ordered = placed.repartitionByRange(*sort_first, "_place", "id").drop("_place")
+        self.points = checkpoint(_with_box_ids(ordered, axes, size))
+        leaves = self.points.groupBy("box_id").agg(
+            F.count("*").alias("n_points"),
+            *(F.expr(f"{end}({a}) AS {a}_{end}") for a in axes for end in ("min", "max")),
+            *(add_up(name).alias(name) for name, add_up in totals.items()),
+        )
+        self.boxes = BoxLevels(leaves, axes, {"n_points": F.sum, **totals})
+
+    def visit(self, visits: DataFrame, n_visits: int, answer: Callable, schema: str) -> DataFrame:
+        """Call ``answer(searches, points)`` with each block and the searches that have its id.
+
+        Both are Arrow tables of bounded size: a block that draws many searches is salted.
+        ``visits`` is read twice, so it should come from a checkpoint.
         """
-        item_type, top = self._item_type, self._top
-
-        def step(batch, at_bottom):
-            """(block, bundle) pairs. Answers ride along under negative numbers, which match no block."""
-            joined = "items" in batch.schema.names
-            blobs = batch["items"].to_pylist() if joined else [top] * len(batch)
-            answers = [np.zeros(0, item_type)]
-            for bundle, blob in zip(batch["bundle"].to_pylist(), blobs):
-                asked = np.frombuffer(bundle, item_type).copy()
-                if blob is None:
-                    answers.append(asked)
-                    continue
-                items = np.frombuffer(blob, item_type)
-                box = asked["low"].min(axis=0)[None], asked["high"].max(axis=0)[None]
-                items = items[squared_gaps(*box, items["low"], items["high"])[0] <= asked["reach"].max() ** 2]
-                if len(items):
-                    found, follow = visit(asked, items, at_bottom)
-                    answers.append(found)
-                    for column in () if at_bottom else np.flatnonzero(follow.any(axis=0)):
-                        yield items["match"][column], asked[follow[:, column]]
-            answers = np.frombuffer(b"".join(part.tobytes() for part in answers), item_type)
-            yield -1 - int(answers["id"][:1].sum()) % 2**31, answers
-
-        def descend(batch):
-            blocks, bundles = zip(*((block, part.tobytes()) for block, part in step(batch, False)))
-            return np.zeros(len(blocks), int), blocks, bundles
-
-        def finish(batch):
-            ((_, answers),) = step(batch, True)
-            dims = np.full(len(answers), item_type["at"].shape[0])
-            columns = (
-                pack_lists(dims, pa.array(answers[name].ravel())) if name in _VECTORS else answers[name].copy()
-                for name in fields
-            )
-            return np.zeros(len(answers), int), *columns
-
-        rows = queries.select(F.col("items").alias("bundle"))
-        for level in self._levels:
-            rows = map_batches(rows, descend, "block long, bundle binary", []).join(level, "block", "left")
-        types = {"reach": "double", **dict.fromkeys(_VECTORS, "array<double>")}
-        return map_batches(rows, finish, ", ".join(f"{n} {types.get(n, 'long')}" for n in fields), [])
+        key, tasks = ["box_id", "salt"], task_count(visits.sparkSession, n_visits)
+        searches, points = (
+            # Both sides stem from the same rows; fresh columns keep Spark from confusing them.
+            side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key)
+            for side in salted(visits, self.points, "box_id", 4 * self.size)
+        )
+        return searches.cogroup(points).applyInArrow(answer, schema)

@@ -7,11 +7,10 @@ of the layer, which rules out new crossings and overlaps (Saalfeld, 1999). That
 point-in-polygon join.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import decoded, polygon, polygon_part, position_count, shape_of
+from landloom.functions import geometry as G
 from landloom.kernels.ragged import field_matrix, list_lengths, offsets, owners, pack_lists, ranges
 from landloom.operators.batches import map_batches
 from landloom.operators.cover import cover_join
@@ -25,81 +24,113 @@ _ARC = [*_RING, "arc", "turned"]
 
 def _open_rings(layer: DataFrame, id_column: str) -> DataFrame:
     """The ``points`` of each ring of the valid polygons, without repeats or the closing one."""
-    valid = decoded(without_bad_shapes(layer.select(id_column, "geometry")))
-    polygons = valid.filter(F.col("geometry.kind").isin("Polygon", "MultiPolygon"))
-    shape = F.struct(id_column, "geometry.kind", position_count().alias("positions_in"))
+    valid = G.decoded(without_bad_shapes(layer.select(id_column, "geometry")))
+    shape = F.struct(id_column, "geometry.kind", G.position_count().alias("positions_in"))
+    moves_on = "(p, i) -> p.x != get(path, i + 1).x OR p.y != get(path, i + 1).y"
     return (
-        polygons.select(shape.alias("shape"), "geometry.parts.rings")
+        valid.filter("geometry.kind IN ('Polygon', 'MultiPolygon')")
+        .select(shape.alias("shape"), "geometry.parts.rings")
         .select("shape", F.posexplode("rings").alias("part", "rings"))
         .select("shape", "part", F.posexplode("rings").alias("ring", "path"))
-        .selectExpr(*_RING, "filter(path, (p, i) -> p.x != get(path, i + 1).x OR p.y != get(path, i + 1).y) AS points")
+        .selectExpr(*_RING, f"filter(path, {moves_on}) AS points")
     )
 
 
 def _vertices(rings: DataFrame) -> DataFrame:
-    """Each vertex with a fingerprint of the two positions it is joined to."""
-    before = "concat(slice(points, -1, 1), slice(points, 1, size(points) - 1))"
-    after = "concat(slice(points, 2, size(points)), slice(points, 1, 1))"
-    threes = rings.selectExpr(*_RING, "points", f"{before} AS before", f"{after} AS after")
-    each = threes.selectExpr(*_RING, "posexplode(arrays_zip(points, before, after)) AS (i, v)")
+    """Each vertex, number ``i`` of its ring, with a fingerprint of the two it is ``joined_to``."""
+    before = "concat(slice(points, -1, 1), slice(points, 1, size(points) - 1)) AS before"
+    after = "concat(slice(points, 2, size(points)), slice(points, 1, 1)) AS after"
     joined_to = "xxhash64(v.before) ^ xxhash64(v.after) AS joined_to"
-    return each.selectExpr(*_RING, "i", "v.points.x AS lon", "v.points.y AS lat", joined_to)
+    return (
+        rings.selectExpr(*_RING, "points", before, after)
+        .selectExpr(*_RING, "posexplode(arrays_zip(points, before, after)) AS (i, v)")
+        .selectExpr(*_RING, "i", "v.points.x AS lon", "v.points.y AS lat", joined_to)
+    )
 
 
 def _arcs(rings: DataFrame, junctions: DataFrame) -> DataFrame:
-    """Rings cut at junctions, or at their least position, with how often each arc must be split.
+    """Rings cut at their junctions, or else at their least position.
 
-    A closed arc needs two splits to keep an area, and two different arcs between the same ends
-    need one each so as not to fall together.
+    An arc is ``turned`` if need be so that it starts at its lesser end.
     """
     at_junctions = _vertices(rings).join(junctions, ["lon", "lat"], "left_semi")
     cuts = at_junctions.groupBy(*_RING).agg(F.sort_array(F.collect_list("i")).alias("cuts"))
-    least = "array(int(array_position(points, array_min(points))) - 1)"
-    pieces = "transform(cuts, (cut, k) -> slice(twice, cut + 1, nvl(get(cuts, k + 1), cuts[0] + n) - cut + 1))"
-    turned = "array(points[0], points[1]) > array(element_at(points, -1), element_at(points, -2))"
-    arcs = checkpoint(
+    at_least_position = "array(int(array_position(points, array_min(points))) - 1)"
+    next_cut = "coalesce(get(cuts, k + 1), cuts[0] + size(points))"
+    pieces = f"transform(cuts, (cut, k) -> slice(twice, cut + 1, {next_cut} - cut + 1))"
+    backward = "array(points[0], points[1]) > array(element_at(points, -1), element_at(points, -2))"
+    return (
         rings.join(cuts, _RING, "left")
-        .selectExpr(*_RING, f"nvl(cuts, {least}) AS cuts", "size(points) AS n", "explode(array(concat(points, points))) AS twice")
+        .withColumn("cuts", F.coalesce("cuts", F.expr(at_least_position)))
+        .withColumn("twice", G.once(F.concat("points", "points")))
         .selectExpr(*_RING, f"posexplode({pieces}) AS (arc, points)")
-        .withColumn("turned", F.expr(turned))
+        .withColumn("turned", F.expr(backward))
         .withColumn("points", F.expr("if(turned, reverse(points), points)"))
-        .withColumn("ends", F.expr("xxhash64(points[0], element_at(points, -1))"))
     )
+
+
+def _with_forced_splits(arcs: DataFrame) -> DataFrame:
+    """Add how often each arc must be split whatever the tolerance.
+
+    A closed arc needs two splits to keep an area, and two different arcs between the same ends
+    need one each so as not to fall together.
+    """
+    arcs = checkpoint(arcs.selectExpr("*", "xxhash64(points[0], element_at(points, -1)) AS ends"))
     route = F.xxhash64(F.col("points")[1])
     twins = arcs.groupBy("ends").agg((F.min(route) != F.max(route)).alias("twin")).filter("twin")
     forced = "CASE WHEN points[0] = element_at(points, -1) THEN 2 WHEN twin THEN 1 ELSE 0 END"
-    return arcs.join(twins, "ends", "left").selectExpr(*_ARC, "0 AS start", "points", f"{forced} AS forced")
+    marked = arcs.join(twins, "ends", "left")
+    return marked.selectExpr(*_ARC, "0 AS start", "points", f"{forced} AS forced")
 
 
 def _shortcuts(stretches: DataFrame, tolerance: float) -> DataFrame:
-    """Divide stretches of arcs into those that one straight edge could replace."""
+    """Divide stretches that ``start`` somewhere on an arc into those that one edge can replace."""
 
     def divide(batch):
         counts, points = list_lengths(batch["points"]), batch["points"].flatten()
-        ends, forced = offsets(counts), batch["forced"].to_numpy()
-        start, stop = douglas_peucker(field_matrix(points, "xy"), ends[:-1], ends[1:] - 1, tolerance, forced)
+        ends, xy, forced = offsets(counts), field_matrix(points, "xy"), batch["forced"].to_numpy()
+        start, stop = douglas_peucker(xy, ends[:-1], ends[1:] - 1, tolerance, forced)
         row = owners(counts)[start]
         pieces = pack_lists(stop + 1 - start, points.take(ranges(start, stop + 1)[1]))
         return row, batch["start"].to_numpy()[row] + start - ends[row], pieces
 
-    divided = map_batches(stretches, divide, "start int, points array<struct<x: double, y: double>>", _ARC)
+    divided = map_batches(stretches, divide, f"start int, points {G.POSITIONS_TYPE}", _ARC)
     return checkpoint(divided.withColumn("shortcut", F.monotonically_increasing_id()))
 
 
 def _judged(shortcuts: DataFrame, positions: DataFrame) -> DataFrame:
     """Mark as ``blocked`` the shortcuts that sweep over more positions than their own."""
-    loop = polygon(F.concat("points", F.slice("points", 1, 1))).alias("geometry")
+    loop = G.polygon(F.concat("points", F.slice("points", 1, 1))).alias("geometry")
     swept = shortcuts.select("shortcut", F.size("points").alias("own"), loop).filter("own > 2")
     covered = cover_join(positions, swept).groupBy("shortcut", "own").count()
-    blocked = covered.filter(F.col("count") > F.col("own")).selectExpr("shortcut", "true AS blocked")
+    blocked = covered.filter("count > own").selectExpr("shortcut", "true AS blocked")
     return checkpoint(shortcuts.join(blocked, "shortcut", "left").fillna(False, ["blocked"]))
 
 
-def _in_order(value: Column, *order: str) -> Column:
+def _listed_by(value: Column, *order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
 
 
-def simplify_borders(layer: DataFrame, id_column: str, tolerance: float, retries: int = 1) -> DataFrame:
+def _reassembled(shortcuts: DataFrame) -> DataFrame:
+    """Shapes from the first vertex of each accepted shortcut and all but the last of the others."""
+    kept = "slice(if(turned, reverse(points), points), 1, if(blocked, size(points) - 1, 1)) AS kept"
+    return (
+        shortcuts.selectExpr(*_RING, "arc", "if(turned, -start, start) AS step", kept)
+        .repartition("shape")
+        .groupBy(*_RING)
+        .agg(F.flatten(_listed_by(F.col("kept"), "arc", "step")).alias("path"))
+        .groupBy("shape", "part")
+        .agg(_listed_by(F.concat("path", F.slice("path", 1, 1)), "ring").alias("rings"))
+        .groupBy("shape")
+        .agg(_listed_by(G.part_of(2, F.col("rings")), "part").alias("parts"))
+        .select("shape.*", G.shape_of(F.col("shape.kind"), F.col("parts")).alias("geometry"))
+        .drop("kind")
+    )
+
+
+def simplify_borders(
+    layer: DataFrame, id_column: str, tolerance: float, retries: int = 1
+) -> DataFrame:
     """The id, ``positions_in`` and decoded simplified ``geometry`` of each valid polygon shape.
 
     A blocked shortcut is split and tried again ``retries`` times, and then keeps all its vertices.
@@ -107,23 +138,11 @@ def simplify_borders(layer: DataFrame, id_column: str, tolerance: float, retries
     rings = checkpoint(_open_rings(layer, id_column))
     junction = (F.min("joined_to") != F.max("joined_to")).alias("junction")
     positions = checkpoint(_vertices(rings).groupBy("lon", "lat").agg(junction))
-    judged = _judged(_shortcuts(_arcs(rings, positions.filter("junction")), tolerance), positions)
+    arcs = _with_forced_splits(_arcs(rings, positions.filter("junction")))
+    judged = _judged(_shortcuts(arcs, tolerance), positions)
     accepted = judged.limit(0)
     for _ in range(retries):
         accepted = accepted.union(judged.filter("NOT blocked"))
         again = judged.filter("blocked").withColumn("forced", F.lit(1))
         judged = _judged(_shortcuts(again, tolerance), positions)
-
-    kept = "slice(if(turned, reverse(points), points), 1, if(blocked, size(points) - 1, 1)) AS kept"
-    pieces = accepted.union(judged).selectExpr(*_RING, "arc", "if(turned, -start, start) AS step", kept)
-    return (
-        pieces.repartition("shape")
-        .groupBy(*_RING)
-        .agg(F.flatten(_in_order(F.col("kept"), "arc", "step")).alias("path"))
-        .groupBy("shape", "part")
-        .agg(_in_order(F.concat("path", F.slice("path", 1, 1)), "ring").alias("rings"))
-        .groupBy("shape")
-        .agg(_in_order(polygon_part(F.col("rings")), "part").alias("parts"))
-        .withColumn("geometry", shape_of(F.col("shape.kind"), F.col("parts")))
-        .select(f"shape.{id_column}", "shape.positions_in", "geometry")
-    )
+    return _reassembled(accepted.union(judged))

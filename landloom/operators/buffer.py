@@ -7,10 +7,11 @@ the vertex at concave ones. The zone is where that curve winds positively (Chen
 import numpy as np
 from pyspark.sql import DataFrame
 
-from landloom.kernels.faces import Mesh
+from landloom.kernels.faces import Mesh, even_odd_polygons
 from landloom.kernels.ragged import factorize, odd_rows, offsets, ranges, run_starts
-from landloom.kernels.segments import ascending, ray_crossings
-from landloom.kernels.shapes import gather, stack, to_wkb
+from landloom.kernels.segments import ascending, lengths, ray_crossings
+from landloom.kernels.shapes import stack
+from landloom.kernels.wkb import to_wkb
 from landloom.operators.batches import map_shapes
 from landloom.operators.validity import rebuilt
 
@@ -25,7 +26,7 @@ def _walks(shapes):
     spots = np.tile(shapes.xy[offsets(shapes.position_counts)[dots]], 2)
     ring = np.concatenate([ring, ring[back], dots])
     order = np.argsort(ring, kind="stable")
-    edges = np.vstack([edges, edges[back][:, [2, 3, 0, 1]], spots])
+    edges = np.vstack([edges, np.roll(edges[back], 2, axis=1), spots])
     return shapes.ring_shape[ring[order]], ring[order], edges[order]
 
 
@@ -37,39 +38,42 @@ def _successors(walk):
 
 
 def _offset_curve(shapes, distance, arc_step):
+    """(shape, segment) of the curve, made of a few points for the corner at each edge's end."""
     shape, walk, edges = _walks(shapes)
-    step, following = edges[:, 2:] - edges[:, :2], _successors(walk)
-    outward = np.arctan2(-step[:, 0], step[:, 1])
-    (dx, dy), (nx, ny) = step.T, step[following].T
-    turn = np.arctan2(dx * ny - dy * nx + 0.0, dx * nx + dy * ny)
+    (dx, dy), following = (edges[:, 2:] - edges[:, :2]).T, _successors(walk)
+    next_dx, next_dy = dx[following], dy[following]
+    turn = np.arctan2(dx * next_dy - dy * next_dx + 0.0, dx * next_dx + dy * next_dy)
     turn[following == np.arange(len(walk))] = 2 * np.pi
     # At a concave corner whose edges are long enough, the moved edges just meet in one point.
-    room = np.minimum(np.hypot(dx, dy), np.hypot(nx, ny))
+    room = np.minimum(lengths(edges), lengths(edges)[following])
     mitred = (turn < 0) & (turn > -np.pi / 2) & (distance * np.sin(-turn) <= room / 2)
     pieces = np.where(turn < 0, np.where(mitred, 0, 2), np.ceil(turn / arc_step)).astype(np.int64)
-    corner, k = ranges(np.zeros_like(pieces), pieces + 1)
-    share = np.where(mitred[corner], 0.5, k / np.maximum(pieces[corner], 1))
-    angle = outward[corner] + turn[corner] * share
-    radius = distance / np.where(mitred, np.cos(turn / 2), 1)[corner] * ~((turn[corner] < 0) & (k == 1))
+
+    corner, step = ranges(np.zeros_like(pieces), pieces + 1)
+    share = np.where(mitred[corner], 0.5, step / np.maximum(pieces[corner], 1))
+    angle = np.arctan2(-dx, dy)[corner] + turn[corner] * share
+    radius = distance / np.where(mitred, np.cos(turn / 2), 1)[corner]
+    radius[(turn[corner] < 0) & (step == 1)] = 0
     curve = edges[corner, 2:] + radius[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
     return shape[corner], np.hstack([curve, curve[_successors(walk[corner])]])
 
 
 def _grown(shapes, distance, arc_step):
     mesh = Mesh(*_offset_curve(rebuilt(shapes), distance, arc_step))
-    key, first = factorize(mesh.edge_keys())
-    group, probes, faces = mesh.faces(first[np.bincount(key, np.sign(mesh.head - mesh.tail)) != 0])
+    line, first = factorize(mesh.edge_keys())
+    net_uses = np.bincount(line, np.sign(mesh.head - mesh.tail))
+    group, probes, faces = mesh.faces(first[net_uses != 0])
     curve = mesh.segments(mesh.tail, mesh.head)
     face, edge = ray_crossings(group, probes, mesh.group[mesh.tail], curve)
     covered = np.bincount(face, np.sign(curve[edge, 3] - curve[edge, 1]), len(faces)) > 0
     face, rims = faces.ring_edges()
     shape, rims = group[face[covered[face]]], ascending(rims[covered[face]], 0)
     outer = odd_rows(shape, *rims.T)
-    return gather(len(shapes), Mesh(shape[outer], rims[outer]).fill())
+    return even_odd_polygons(shape[outer], rims[outer], len(shapes))
 
 
 def buffer_shapes(layer: DataFrame, distance: float, arc_error: float = 0.004) -> DataFrame:
-    """Replace each usable shape by the valid WKB zone within ``distance`` of it, with ``area_deg2``.
+    """Replace each usable shape by the valid WKB zone within ``distance``, with ``area_deg2``.
 
     Spikes, lines and points grow too. Arcs fall short by at most ``arc_error`` of the distance.
     """
@@ -78,7 +82,7 @@ def buffer_shapes(layer: DataFrame, distance: float, arc_error: float = 0.004) -
     arc_step = 2 * np.arccos(1 - arc_error)
 
     def grow(shapes):
-        usable = np.flatnonzero(shapes.finite & (shapes.n_positions > 0))
+        usable = np.flatnonzero(shapes.usable)
         steps = np.array_split(usable, len(usable) // _SHAPES_PER_STEP + 1)
         zones = stack([_grown(shapes.take(rows), distance, arc_step) for rows in steps])
         return usable, zones.areas(), to_wkb(zones)

@@ -53,7 +53,7 @@ def lower_quantiles(
 
 
 def with_classes(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Add the group's ``breaks``, ``class_index`` (the breaks at or below the value) and ``color``."""
+    """Add the group's ``breaks``, ``class_index`` (those at or below the value) and ``color``."""
     breaks = lower_quantiles(rows, value, groups)
     if groups:
         group = F.struct(*groups).alias("_group")

@@ -36,7 +36,8 @@ def column_or_null(rows: DataFrame, name: str, data_type: str = "string") -> Col
 
 def with_missing_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     """Add a column of nulls for each name that the rows lack."""
-    return rows.withColumns({name: column_or_null(rows, name, kind) for name, kind in types.items()})
+    columns = {name: column_or_null(rows, name, data_type) for name, data_type in types.items()}
+    return rows.withColumns(columns)
 
 
 def renamed_last(rows: DataFrame, name: str, new_name: str) -> DataFrame:

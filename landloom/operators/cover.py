@@ -1,191 +1,63 @@
 """The point-in-polygon join, written as an equi-join on grid cells.
 
-Each shape is indexed on the grid level that fits its size, and cells crowded with edges are
-divided further. An index row holds only the edges near its cell, so a long coastline is never
-copied to all the points it might cover, and cells deep inside a shape need no test at all.
-Points look up their cell on every level in use. A point lies in one cell of each shape, so a
-pair is found once and needs no ``distinct``. Points never pass through Python.
+Shapes are cut into cells of several sizes, and points look up their cell on every level in use.
+A point lies in one cell of each shape, so a pair is found once and needs no ``distinct``. The
+exact test is part of the join condition, and points never pass through Python.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.kernels.ragged import (
-    group_max,
-    group_min,
-    odd_rows,
-    offsets,
-    pack_lists,
-    pack_structs,
-    ranges,
-)
-from landloom.kernels.segments import SEGMENT_FIELDS, ascending, boxes, in_fill
-from landloom.operators.batches import map_shapes
-from landloom.operators.lineage import BROADCAST_BYTES, join_side, measured_checkpoint
-
-# Cells of level n are 8**n / 2 wide. Powers of two keep the cell arithmetic exact.
-FINEST_LEVEL, COARSEST_GLOBE_LEVEL = -5, 1
-EDGES_PER_CELL = 32
-
-_CELL_BITS = 27
-_CELL_MASK = (1 << _CELL_BITS) - 1
-_INDEX_SCHEMA = """_level int, _cell long, _xmin double, _ymin double, _xmax double, _ymax double,
-    _steps array<double>, _edges array<struct<x1: double, y1: double, x2: double, y2: double>>"""
-_INDEX_COLUMNS = ("_level", "_cell", "_xmin", "_ymin", "_xmax", "_ymax", "_steps", "_edges")
-
-
-def _cell_width(level):
-    return 8.0**level / 2
-
-
-def _fitting_level(group, low, high, size):
-    """(level, lower corner, upper corner) of each group: the finest level it spans thrice."""
-    lower = np.column_stack([group_min(group, values, size) for values in low.T])
-    upper = np.column_stack([group_max(group, values, size) for values in high.T])
-    span = (upper / 2 - lower / 2).max(axis=1)
-    span = np.maximum(span, group_max(group, np.abs(high).max(axis=1), size) * 2.0**-40)
-    level = np.ceil(np.log2(np.maximum(span / 0.8, 8.0**FINEST_LEVEL)) / 3).astype(np.int64)
-    return np.where(span <= 180, np.minimum(level, COARSEST_GLOBE_LEVEL), level), lower, upper
-
-
-def _touched_cells(edges, width, first, count):
-    """(edge, place in its window of cells) for each cell that a rising edge might touch."""
-    x1, y1, x2, y2 = edges.T
-
-    def between(low, high, rows, axis):
-        limits = first[rows, axis], first[rows, axis] + count[rows, axis]
-        ends = np.floor(low / width[rows]), np.floor(high / width[rows]) + 1
-        return ranges(*(np.clip(end, *limits).astype(np.int64) for end in ends))
-
-    edge, row = between(y1, y2, slice(None), 1)
-    x1, y1, x2, y2 = edges[edge].T
-    rise = np.where(y2 > y1, y2 - y1, 1)
-    enter = x1 + (np.maximum(row * width[edge], y1) - y1) / rise * (x2 - x1)
-    leave = x2 - (y2 - np.minimum((row + 1) * width[edge], y2)) / rise * (x2 - x1)
-    slack = 2.0**-48 * (np.abs(x1) + np.abs(x2))
-    west = np.maximum(np.minimum(enter, leave) - slack, np.minimum(x1, x2))
-    east = np.minimum(np.maximum(enter, leave) + slack, np.maximum(x1, x2))
-    strip, column = between(west, east, edge, 0)
-    edge = edge[strip]
-    return edge, (row[strip] - first[edge, 1]) * count[edge, 0] + column - first[edge, 0]
-
-
-def _divide(shape, ring, edges):
-    """Lay cells over the shapes: (shape, level, column and row) per cell, and (cell, edge) pairs."""
-    low, high = boxes(edges)
-    owner, window = np.unique(shape, return_inverse=True)
-    level, lower, upper = _fitting_level(window, low, high, len(owner))
-    ring_level = _fitting_level(ring, low, high, ring.max() + 1)[0][ring]
-    first, last = (np.floor(v / _cell_width(level)[:, None]).astype(np.int64) for v in (lower, upper))
-    count, edge, length = last - first + 1, np.arange(len(edges)), (high - low).max(axis=1)
-    cells, pairs, done = [], [], 0
-    while len(owner):
-        sizes = count.prod(axis=1)
-        parent, place = ranges(np.zeros_like(sizes), sizes)
-        grid = first[parent] + np.column_stack(np.divmod(place, count[parent, 0])[::-1])
-        width = _cell_width(level)[window]
-        touching, place = _touched_cells(edges[edge], width, first[window], count[window])
-        cell, edge = offsets(sizes)[window[touching]] + place, edge[touching]
-        owner, level = owner[parent], level[parent]
-
-        crowded = np.bincount(cell, length[edge] < width[touching], len(owner)) > EDGES_PER_CELL
-        largest_ring = group_max(cell, ring_level[edge], len(owner))
-        islets = np.isfinite(largest_ring) & (largest_ring < level - 1)
-        split = (crowded | islets) & (level > FINEST_LEVEL) & (np.abs(grid).max(axis=1) < 2**48)
-        cells.append((owner[~split], level[~split], grid[~split]))
-        pairs.append((done + (np.cumsum(~split) - 1)[cell[~split[cell]]], edge[~split[cell]]))
-        done += (~split).sum()
-        window, edge = (np.cumsum(split) - 1)[cell[split[cell]]], edge[split[cell]]
-        owner, level, first = owner[split], level[split] - 1, grid[split] * 8
-        count = np.full_like(first, 8)
-    return (*map(np.concatenate, zip(*cells)), *map(np.concatenate, zip(*pairs)))
-
-
-def _index_rows(shapes):
-    """The index rows of a batch.
-
-    The even-odd rule counts the edges east of a point. Edges beyond the cell change that count
-    only at the heights where they connect to a nearby edge. Those heights are the ``steps``; one
-    more at the cell's floor says that the count starts out odd.
-    """
-    ring, segments = shapes.outline()
-    if not len(ring):
-        return (ring,)
-    shape, edges = shapes.ring_shape[ring], ascending(segments, 1)
-    owner, level, grid, cell, edge = _divide(shape, ring, edges)
-    width = _cell_width(level)[:, None]
-    lower, upper, every = grid * width, (grid + 1) * width, np.arange(len(owner))
-
-    corners = np.tile(lower, 2)
-    starts_odd = in_fill(owner, corners, shape, edges) ^ in_fill(every, corners, cell, edges[edge])
-    at, (x, y) = np.repeat(cell, 2), edges[edge].reshape(-1, 2).T
-    east = (x >= upper[at, 0]) & (y > lower[at, 1]) & (y < upper[at, 1])
-    at, y = np.append(at[east], every[starts_odd]), np.append(y[east], lower[starts_odd, 1])
-    step = odd_rows(at, y)
-
-    n_edges, n_steps = (np.bincount(v, minlength=len(owner)) for v in (cell, at[step]))
-    used = starts_odd | (n_edges > 0)
-    _, least, greatest = _fitting_level(shape, *boxes(edges), len(shapes))
-    bounds = np.hstack([np.maximum(lower, least[owner]), np.minimum(upper, greatest[owner])])
-    column, row = (grid & _CELL_MASK).T
-    key = (level << 2 * _CELL_BITS) + (column << _CELL_BITS) + row
-    nearby = pack_structs(edges[edge[np.argsort(cell, kind="stable")]], SEGMENT_FIELDS)
-    return (
-        owner[used],
-        level[used],
-        key[used],
-        *bounds[used].T,
-        pack_lists(n_steps[used], pa.array(y[step])),
-        pack_lists(n_edges[used], nearby),
-    )
-
-
-def _side_sql(x: str, y: str) -> str:
-    """SQL that is positive if (x, y) is left of edge ``e``, and zero if it is on its line.
-
-    Where rounding could decide the sign, the rounding errors of the differences and products
-    are added back (Dekker, 1971), which gives about twice the precision of a double.
-    """
+from landloom.operators.cover_cells import CELL_COLUMNS, cell_key_sql, cover_cells
+from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.sizing import join_side
 
-    def halves(a):
-        high = f"({a} * 134217729d - ({a} * 134217729d - {a}))"
-        return high, f"({a} - {high})"
 
-    def product(first, second):
-        a, b = (f"({p} - {q})" for p, q in (first, second))
-        (a1, a2), (b1, b2) = halves(a), halves(b)
-        a_lost, b_lost = (
-            f"(({p} - ({d} + ({p} - {d}))) + (({p} - {d}) - {q}))"
-            for (p, q), d in ((first, a), (second, b))
-        )
-        lost = f"({a1} * {b1} - {a} * {b} + {a1} * {b2} + {a2} * {b1} + {a2} * {b2})"
-        return f"{a} * {b}", f"({lost} + ({a} * {b_lost} + {b} * {a_lost}))"
+def _difference_sql(p: str, q: str) -> tuple[str, str, str, str]:
+    """p - q as rounded, its upper and lower 26 bits, and what the rounding lost."""
+    value = f"({p} - {q})"
+    high = f"({value} * {2**27 + 1}d - ({value} * {2**27 + 1}d - {value}))"
+    lost = f"(({p} - ({value} + ({p} - {value}))) + (({p} - {value}) - {q}))"
+    return value, high, f"({value} - {high})", lost
 
-    left, left_lost = product(("e.x2", "e.x1"), (y, "e.y1"))
-    right, right_lost = product(("e.y2", "e.y1"), (x, "e.x1"))
-    refined = f"({left} - {right}) + ({left_lost} - {right_lost})"
-    return f"""CASE WHEN abs({left} - {right}) >= 1e-15d * abs({left}) THEN {left} - {right}
-        ELSE rint(({refined}) / abs({left}) * 1e30d) END"""
+
+def _product_sql(first: tuple[str, str], second: tuple[str, str]) -> tuple[str, str]:
+    """The product of two differences as rounded, and what the rounding lost (Dekker, 1971)."""
+    a, a_high, a_low, a_lost = _difference_sql(*first)
+    b, b_high, b_low, b_lost = _difference_sql(*second)
+    cross_terms = f"{a_high} * {b_low} + {a_low} * {b_high} + {a_low} * {b_low}"
+    lost = f"({a_high} * {b_high} - {a} * {b} + {cross_terms}) + ({a} * {b_lost} + {b} * {a_lost})"
+    return f"{a} * {b}", f"({lost})"
 
 
-def _covers_sql(x: str, y: str) -> str:
-    """SQL for whether an index row covers the point. The state is 0 or 1, or 2 on the boundary."""
-    return f"""{x} >= _xmin AND {x} <= _xmax AND {y} >= _ymin AND {y} <= _ymax AND (
-        size(_edges) = 0 OR aggregate(_edges, size(filter(_steps, s -> s <= {y})) % 2, (state, e) ->
-            CASE WHEN {y} < e.y1 OR {y} > e.y2 OR state = 2 OR {x} > greatest(e.x1, e.x2) THEN state
-            WHEN {x} < least(e.x1, e.x2) THEN if({y} < e.y2, 1 - state, state)
-            ELSE array(state, 2, if({y} < e.y2, 1 - state, state))[int(sign({_side_sql(x, y)})) + 1]
-            END) > 0)"""
+def _side_sql() -> str:
+    """1 if (lon, lat) is left of edge ``e``, -1 if it is right of it and 0 if it is on its line.
+
+    Where rounding could decide, what it lost is added back, which doubles the precision.
+    """
+    left, left_lost = _product_sql(("e.x2", "e.x1"), ("lat", "e.y1"))
+    right, right_lost = _product_sql(("e.y2", "e.y1"), ("lon", "e.x1"))
+    refined = f"({left} - {right}) + ({left_lost} - {right_lost})"
+    return f"""int(sign(CASE
+        WHEN abs({left} - {right}) >= 1e-15d * abs({left}) THEN {left} - {right}
+        ELSE rint(({refined}) / abs({left}) * 1e30d) END))"""
 
 
-def _cell_sql(level: int, x: str, y: str) -> str:
-    column, row = (f"(floor({v} / {_cell_width(level)!r}d) & {_CELL_MASK})" for v in (x, y))
-    return f"{level << 2 * _CELL_BITS}L + shiftleft({column}, {_CELL_BITS}) + {row}"
+def _covers_sql() -> str:
+    """Whether a cell's shape covers (lon, lat).
+
+    Going through the edges, the state is 0 outside, 1 inside and 2 once the point is on one.
+    """
+    crossed = "if(lat < e.y2, 1 - state, state)"
+    state = f"""aggregate(_edges, size(filter(_steps, step -> step <= lat)) % 2, (state, e) -> CASE
+        WHEN lat < e.y1 OR lat > e.y2 OR state = 2 OR lon > greatest(e.x1, e.x2) THEN state
+        WHEN lon < least(e.x1, e.x2) THEN {crossed}
+        ELSE array(state, 2, {crossed})[{_side_sql()} + 1] END)"""
+    in_box = "lon >= _xmin AND lon <= _xmax AND lat >= _ymin AND lat <= _ymax"
+    return f"{in_box} AND (size(_edges) = 0 OR {state} > 0)"
 
 
 @dataclass(frozen=True)
@@ -196,15 +68,15 @@ class CoverIndex:
     levels: list[int]
 
     @classmethod
-    def of(cls, layer: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "CoverIndex":
+    def of(cls, layer: DataFrame) -> "CoverIndex":
         """Index the usable shapes of a layer. Its other columns appear in the joined rows."""
-        cells = map_shapes(layer, _index_rows, _INDEX_SCHEMA)
-        attributes = F.to_json(F.struct("_cell", *layer.drop("geometry").columns))
-        row_bytes = 128 + 48 * F.size("_edges") + 8 * F.size("_steps") + F.octet_length(attributes)
+        attributes = [name for name in layer.columns if name != "geometry"]
+        row_bytes = F.expr("128 + 48 * size(_edges) + 8 * size(_steps)")
+        row_bytes += F.octet_length(F.to_json(F.struct(*attributes)))
         cells, found = measured_checkpoint(
-            cells, levels=F.collect_set("_level"), size=F.sum(row_bytes)
+            cover_cells(layer), levels=F.collect_set("_level"), size=F.sum(row_bytes)
         )
-        return cls(join_side(cells, found["size"], broadcast_bytes), sorted(found["levels"]) or [0])
+        return cls(join_side(cells, found["size"]), sorted(found["levels"]) or [0])
 
     def join(self, points: DataFrame, on: Sequence[str] = (), keep_uncovered=False) -> DataFrame:
         """One row for each point (``lon``, ``lat``) and each shape that covers it.
@@ -216,17 +88,17 @@ class CoverIndex:
         Otherwise both sides are shuffled by cell, and adaptive execution splits the crowded
         cells over several tasks.
         """
-        keys = ", ".join(_cell_sql(level, "lon", "lat") for level in self.levels)
+        keys = ", ".join(map(cell_key_sql, self.levels))
         probes = points.selectExpr("*", f"posexplode(array({keys})) AS (_try, _probe)")
         twins = {name: f"_{name}" for name in on}
-        equal = [f"`{a}` = `{b}`" for a, b in {"_probe": "_cell", **twins}.items()]
-        matches = F.expr(" AND ".join([*equal, _covers_sql("lon", "lat")]))
-        cells = self.cells.withColumnsRenamed(twins)
+        equal = [f"`{mine}` = `{theirs}`" for mine, theirs in {"_probe": "_cell", **twins}.items()]
+        matches = F.expr(" AND ".join([*equal, _covers_sql()]))
+        cells = self.cells.withColumnsRenamed(twins) if twins else self.cells
         if keep_uncovered:
             pairs = probes.join(cells, matches, "left").filter("_cell IS NOT NULL OR _try = 0")
         else:
             pairs = probes.join(cells, matches)
-        return pairs.drop("_try", "_probe", *twins.values(), *_INDEX_COLUMNS)
+        return pairs.drop("_try", "_probe", *twins.values(), *CELL_COLUMNS)
 
 
 def cover_join(points: DataFrame, layer: DataFrame, **options) -> DataFrame:

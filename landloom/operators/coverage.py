@@ -1,6 +1,6 @@
 """A polygon layer as a tiling of the land: where it has holes, and how to close the thin ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import BOUNDS
@@ -8,21 +8,45 @@ from landloom.kernels.faces import CONTACT
 from landloom.kernels.segments import SEGMENT_FIELDS
 from landloom.operators.graph import connected_components
 from landloom.operators.lineage import checkpoint, measured_checkpoint
-from landloom.operators.outlines import Outlines
-from landloom.operators.overlay import WIDEST_CELL_DEG, merge_faces, overlay_faces, undirected_edge
+from landloom.operators.outlines import EDGES_TYPE, Outlines
+from landloom.operators.overlay import WIDEST_CELL_DEG, merge_faces, overlay_faces, undirected_edges
 
 _ON_LINE = 8 * CONTACT
+_FRAME_MARGIN_DEG = 1.0
 
 
 def _edge_extent() -> dict[str, Column]:
     """Aggregates for the bounds of a column of edge lists."""
-    xs, ys = F.concat("edges.x1", "edges.x2"), F.concat("edges.y1", "edges.y2")
-    least, greatest = (F.min(F.array_min(v)) for v in (xs, ys)), (F.max(F.array_max(v)) for v in (xs, ys))
-    return dict(zip(BOUNDS, (*least, *greatest)))
+    return {
+        f"{axis}{end}": F.expr(f"{end}(array_{end}(concat(edges.{axis}1, edges.{axis}2)))")
+        for end in ("min", "max")
+        for axis in "xy"
+    }
 
 
-def _edge_length() -> Column:
-    return F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+def _frame(spark: SparkSession, west: float, south: float, east: float, north: float) -> DataFrame:
+    """A rectangle without an owner, as a row for the overlay."""
+    ring = (west, south), (east, south), (east, north), (west, north)
+    corners = [f"{x!r}d, {y!r}d" for x, y in ring]
+    sides = ", ".join(f"struct({a}, {b})" for a, b in zip(corners, corners[1:] + corners[:1]))
+    return spark.sql(f"SELECT NULL AS owner, cast(array({sides}) AS {EDGES_TYPE}) AS edges")
+
+
+def _stretches_on_cell_sides(faces: DataFrame) -> DataFrame:
+    """The edges that lie on a grid ``line``, from ``start`` to ``stop`` along it.
+
+    ``far`` tells whether the line is the cell's upper one on its ``axis``.
+    """
+
+    def stretch(axis, along, far):
+        line = f"((cell_{axis} + {int(far)}) * width)"
+        return f"""WHEN greatest(abs({axis}1 - {line}), abs({axis}2 - {line})) <= {_ON_LINE!r}d
+            THEN struct('{axis}' AS axis, {line} AS line, {far} AS far,
+                least({along}1, {along}2) AS start, greatest({along}1, {along}2) AS stop)"""
+
+    sides = " ".join(stretch(*axes, far) for axes in ("xy", "yx") for far in (False, True))
+    edges = faces.select("*", F.inline("edges")).selectExpr("face", f"CASE {sides} END AS side")
+    return edges.dropna(subset="side").select("face", "side.*")
 
 
 def _links_across_cells(faces: DataFrame) -> DataFrame:
@@ -31,57 +55,51 @@ def _links_across_cells(faces: DataFrame) -> DataFrame:
     The two cells may differ in size and in their vertices, so stretches are matched by overlap:
     walking along a grid line, each one meets the latest that began on the line's other side.
     """
+    widest_cell = F.floor((F.col("start") + F.col("stop")) / 2 / WIDEST_CELL_DEG)
+    walk = (
+        Window.partitionBy("axis", "line", widest_cell)
+        .orderBy("start", "far")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
 
-    def stretch(axis, along, far):
-        line = (F.col(f"cell_{axis}") + int(far)) * F.col("width")
-        off = F.greatest(F.abs(F.col(f"{axis}1") - line), F.abs(F.col(f"{axis}2") - line))
-        ends = F.least(f"{along}1", f"{along}2").alias("start"), F.greatest(f"{along}1", f"{along}2").alias("stop")
-        side = F.struct(F.lit(axis).alias("axis"), line.alias("line"), F.lit(far).alias("far"), *ends)
-        return F.when(off <= _ON_LINE, side)
-
-    sides = [stretch(*axes, far) for axes in ("xy", "yx") for far in (False, True)]
-    stretches = faces.select("*", F.inline("edges")).select("face", F.coalesce(*sides).alias("side"))
-    stretches = stretches.filter(F.isnotnull("side")).select("face", "side.*")
-    walk = Window.partitionBy("axis", "line", F.floor((F.col("start") + F.col("stop")) / 2 / WIDEST_CELL_DEG))
-    walk = walk.orderBy("start", "far").rowsBetween(Window.unboundedPreceding, 0)
-    near, far = (
-        F.last(F.when(F.col("far") == side, F.struct("face", "stop")), ignorenulls=True).over(walk)
-        for side in (False, True)
+    def latest(on_side):
+        return F.last(F.when(on_side, F.struct("face", "stop")), ignorenulls=True).over(walk)
+
+    far = F.col("far")
+    return (
+        _stretches_on_cell_sides(faces)
+        .withColumn("facing", F.when(far, latest(~far)).otherwise(latest(far)))
+        .dropna(subset="facing")
+        .filter(F.least("stop", "facing.stop") - F.col("start") > _ON_LINE)
+        .selectExpr("face AS a", "facing.face AS b")
     )
-    paired = stretches.withColumn("facing", F.when(F.col("far"), near).otherwise(far))
-    met = paired.filter(F.least("stop", "facing.stop") - F.col("start") > _ON_LINE)
-    return met.select(F.col("face").alias("a"), F.col("facing.face").alias("b"))
 
 
 class Coverage:
     """The faces of a layer, divided into land and gaps.
 
-    A frame round the whole layer is overlaid with it, so that ground without an owner forms faces
-    too. Those are joined across cells, and every group but the one along the frame is a gap.
+    A frame around the whole layer is overlaid with it, so that ground without an owner forms
+    faces too. Those are joined across cells, and every group but the one along the frame is a gap.
     """
 
     def __init__(self, layer: DataFrame, id_column: str, **tuning):
         self.id = id_column
         self._outlines = Outlines.of(layer, id_column, fill_only=True)
-        shapes = self._outlines.shapes.select(F.col("shape_id").alias("owner"), "edges")
+        shapes = self._outlines.shapes.selectExpr("shape_id AS owner", "edges")
         shapes, box = measured_checkpoint(shapes, **_edge_extent())
-        west, south = ((box[name] or 0.0) - 1 for name in BOUNDS[:2])
-        east, north = ((box[name] or 0.0) + 1 for name in BOUNDS[2:])
-        corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
-        sides = (zip((*a, *b), SEGMENT_FIELDS) for a, b in zip(corners, corners[1:]))
-        edges = F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in side)) for side in sides))
-        frame = layer.sparkSession.range(1, numPartitions=1).select(F.lit(None), edges)
-
-        faces = overlay_faces(shapes.union(frame), with_edges=True, **tuning)
+        west, south = ((box[name] or 0.0) - _FRAME_MARGIN_DEG for name in BOUNDS[:2])
+        east, north = ((box[name] or 0.0) + _FRAME_MARGIN_DEG for name in BOUNDS[2:])
+        framed = shapes.union(_frame(layer.sparkSession, west, south, east, north))
+
         marks = {"face": F.monotonically_increasing_id(), "owners": F.array_compact("owners")}
-        faces = checkpoint(faces.withColumns(marks))
-        self._land, unowned = faces.filter(F.size("owners") > 0), faces.filter(F.size("owners") == 0)
-        groups = connected_components(_links_across_cells(unowned)).select("node", "component")
-        unowned = unowned.join(groups.toDF("face", "gap"), "face", "left")
-        unowned = checkpoint(unowned.select(F.coalesce("gap", "face").alias("gap"), "area", "edges"))
+        faces = checkpoint(overlay_faces(framed, with_edges=True, **tuning).withColumns(marks))
+        self._land, unowned = faces.filter("size(owners) > 0"), faces.filter("size(owners) = 0")
+        groups = connected_components(_links_across_cells(unowned)).toDF("face", "gap")
+        grouped = unowned.join(groups, "face", "left").withColumn("gap", F.coalesce("gap", "face"))
+        self._unowned = checkpoint(grouped.select("gap", "area", "edges"))
         extent = (value.alias(name) for name, value in _edge_extent().items())
-        summary = unowned.groupBy("gap").agg(*extent, F.sum("area").alias("area"))
-        self._gaps, self._unowned = summary.filter(F.col("xmin") > west + 0.5), unowned
+        summary = self._unowned.groupBy("gap").agg(*extent, F.sum("area").alias("area"))
+        self._gaps = summary.filter(F.col("xmin") > west + _FRAME_MARGIN_DEG / 2)
 
     def gaps(self, least_area: float) -> DataFrame:
         """The bounds, ``area_deg2`` and WKB of each enclosed gap larger than ``least_area``."""
@@ -89,21 +107,6 @@ class Coverage:
         shapes = merge_faces(self._unowned.join(gaps, "gap", "left_semi"), ["gap"])
         return gaps.join(shapes, "gap").select(*BOUNDS, "area_deg2", "geometry")
 
-    def _sliver_faces(self, max_width: float) -> DataFrame:
-        """The faces of thin gaps between shapes, with the ``shape_id`` that borders each most."""
-        faces = self._unowned.join(self._gaps, "gap", "left_semi")
-        rims = faces.select("gap", F.inline("edges")).select("gap", *undirected_edge())
-        shores = self._land.select(F.array_min("owners").alias("shape_id"), F.inline("edges"))
-        contact = rims.join(shores.select("shape_id", *undirected_edge()), list(SEGMENT_FIELDS))
-        lengths = contact.groupBy("gap", "shape_id").agg(F.sum(_edge_length()).alias("length"))
-        rated = lengths.groupBy("gap").agg(
-            F.min_by("shape_id", F.struct(-F.round("length", 9), "shape_id")).alias("shape_id"),
-            F.sum("length").alias("rim"),
-            F.count("*").alias("neighbours"),
-        )
-        thin = (2 * F.col("area") < max_width * F.col("rim")) & (F.col("neighbours") > 1)
-        return faces.join(rated.join(self._gaps, "gap").filter(thin).select("gap", "shape_id"), "gap")
-
     def healed(self, max_width: float) -> DataFrame:
         """Each usable shape with ``gained_deg2``, ``lost_deg2``, ``area_deg2`` and its new WKB.
 
@@ -114,19 +117,43 @@ class Coverage:
         """
         claims = self._land.select("face", "area", F.explode("owners").alias("shape_id"))
         fills = checkpoint(claims.groupBy("shape_id").agg(F.sum("area").alias("fill")))
+        # As floats, areas that differ only by rounding tie, and the id decides.
         smallest = F.min_by("shape_id", F.struct(F.col("fill").cast("float"), "shape_id"))
         winners = claims.join(fills, "shape_id").groupBy("face").agg(smallest.alias("shape_id"))
         kept = self._land.join(winners, "face").selectExpr("shape_id", "edges", "0d AS gained")
         slivers = self._sliver_faces(max_width).select("shape_id", "edges", "area")
         ground = checkpoint(kept.union(slivers).withColumnRenamed("shape_id", self.id))
         gains = ground.groupBy(self.id).agg(F.sum("gained").alias("gained_deg2"))
-        result = (
-            self._outlines.members.join(fills, "shape_id", "left")
+
+        members = self._outlines.members
+        lost = F.col("fill") + F.col("gained_deg2") - F.col("area_deg2")
+        noise = CONTACT * F.coalesce("outline_deg", F.lit(0.0))
+        return (
+            members.join(fills, "shape_id", "left")
             .join(merge_faces(ground, [self.id]).join(gains, self.id), self.id, "left")
             .fillna(0.0, ["fill", "gained_deg2", "area_deg2"])
+            .withColumn("lost_deg2", F.when(lost > noise, lost).otherwise(0.0))
+            .select(
+                *members.drop("shape_id", "copies").columns,
+                "gained_deg2",
+                "lost_deg2",
+                "area_deg2",
+                "geometry",
+            )
         )
-        lost = F.col("fill") + F.col("gained_deg2") - F.col("area_deg2")
-        noise = CONTACT * F.coalesce("outline_deg", F.lit(0.0))
-        attributes = self._outlines.members.drop("shape_id", "copies").columns
-        lost = F.when(lost > noise, lost).otherwise(0.0).alias("lost_deg2")
-        return result.select(*attributes, "gained_deg2", lost, "area_deg2", "geometry")
+
+    def _sliver_faces(self, max_width: float) -> DataFrame:
+        """The faces of thin gaps between shapes, with the ``shape_id`` that borders each most."""
+        faces = self._unowned.join(self._gaps, "gap", "left_semi")
+        land = self._land.withColumn("shape_id", F.array_min("owners"))
+        rims, shores = undirected_edges(faces, ["gap"]), undirected_edges(land, ["shape_id"])
+        contacts = rims.join(shores, list(SEGMENT_FIELDS)).groupBy("gap", "shape_id")
+        lengths = contacts.agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"))
+        rated = lengths.groupBy("gap").agg(
+            F.min_by("shape_id", F.struct(-F.round("length", 9), "shape_id")).alias("shape_id"),
+            F.sum("length").alias("rim"),
+            F.count("*").alias("neighbours"),
+        )
+        thin = (2 * F.col("area") < max_width * F.col("rim")) & (F.col("neighbours") > 1)
+        slivers = rated.join(self._gaps, "gap").filter(thin)
+        return faces.join(slivers.select("gap", "shape_id"), "gap")

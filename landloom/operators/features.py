@@ -1,15 +1,15 @@
 """From raw GeoJSON features to layers: properties become columns, geometry becomes degrees."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geojson import from_geojson
-from landloom.functions.geometry import map_positions, with_geometry
-from landloom.functions.points import is_finite
+from landloom.functions.geometry import map_positions, once, with_geometry
 from landloom.functions.projection import LONLAT, MERCATOR, from_mercator
-from landloom.functions.text import as_column_name
+from landloom.functions.text import as_column_name, column_name, quoted, text_literal
 from landloom.operators.crs import set_crs
 
 MAX_PROPERTY_NAMES = 4096
@@ -17,59 +17,67 @@ MAX_PROPERTY_NAMES = 4096
 # Columns that layers add themselves. A property of such a name gets the prefix 'property_'.
 RESERVED_NAMES = ("", "file_id", "pos", "geometry", "bbox", "repaired", "is_invalid")
 
+# The JSON type of a variant from its Spark type; null for JSON null.
+_JSON_TYPE = """CASE spark_type WHEN 'VOID' THEN NULL WHEN 'ARRAY' THEN 'array'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'STRING' THEN 'string'
+    ELSE 'number' END"""
+# The narrowest column type that holds a variant; lists and objects become JSON text.
+_COLUMN_TYPE = r"""CASE WHEN spark_type = 'VOID' THEN NULL
+    WHEN spark_type = 'BOOLEAN' THEN 'boolean'
+    WHEN spark_type RLIKE r'BIGINT|DECIMAL\((\d|1[0-8]),0\)' THEN 'bigint'
+    WHEN spark_type RLIKE 'DOUBLE|DECIMAL' THEN 'double' ELSE 'string' END"""
 
-def json_type(value: Column) -> Column:
-    """'array', 'boolean', 'number', 'object' or 'string' for a variant; null for JSON null."""
-    kinds = {"VOID": None, "ARRA": "array", "BOOL": "boolean", "OBJE": "object", "STRI": "string"}
-    kind = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.get(F.lit(["number", *kinds.values()]), F.array_position(F.lit(list(kinds)), kind).cast("int"))
 
-
-def typed(value: Column, data_type: str) -> Column:
-    """A variant as a plain column. A 'bigint' is null unless the value is a whole JSON number."""
-    result = F.try_variant_get(value, "$", data_type)
+def typed_sql(variant: str, data_type: str) -> str:
+    """SQL for a variant as a plain value. A 'bigint' is null unless it is a whole JSON number."""
     if data_type != "bigint":
-        return result
-    whole = result.cast("double") == F.try_variant_get(value, "$", "double")
-    return F.when(whole & (json_type(value) == "number"), result)
+        return f"try_variant_get({variant}, '$', '{data_type}')"
+    number = "try_cast(text AS double)"
+    whole = f"try_cast(text AS bigint), if({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
+    return f"transform(array(to_json({variant})), text -> coalesce({whole}))[0]"
 
 
 def with_normalized_properties(features: DataFrame) -> DataFrame:
     """Key the properties map by column names. Of two spellings in a feature, the first counts."""
+    entry = "name -> struct(name, map_values(properties)[array_position(_names, name) - 1])"
+    renamed = F.expr(f"map_from_entries(transform(array_distinct(_names), {entry}))")
+    names = once(F.transform(F.map_keys("properties"), as_column_name))
+    return features.withColumn("_names", names).withColumn("properties", renamed).drop("_names")
 
-    def entry(name):
-        return F.struct(name, F.map_values("properties")[F.array_position("_names", name) - 1])
 
-    names = F.transform(F.map_keys("properties"), as_column_name)
-    renamed = F.map_from_entries(F.transform(F.array_distinct("_names"), entry))
-    listed = features.withColumn("_names", F.explode(F.array(names)))
-    return listed.withColumn("properties", renamed).drop("_names")
+def _entries(features: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The number ``n`` of features per group, property name as spelled and type of value."""
+    entries = features.selectExpr(*groups, "explode(properties) AS (raw_name, value)")
+    spark_type = F.expr("substring_index(schema_of_variant(value), '<', 1) AS spark_type")
+    return entries.groupBy(*groups, "raw_name", spark_type).agg(F.count("*").alias("n"))
 
 
 def property_census(features: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """For each property name as spelled: its column, how often it occurs and with which types."""
-    entries = features.select(*groups, "file_id", F.explode("properties").alias("raw_name", "value"))
-    entries = entries.withColumn("type", json_type(F.col("value")))
-    fraction = (F.col("type") == "number") & typed(F.col("value"), "bigint").isNull()
-    per_file = entries.groupBy(*groups, "raw_name", "file_id", "type").agg(
-        F.count("*").alias("n"), F.bool_or(fraction).alias("fraction")
-    )
-    census = per_file.groupBy(*groups, "raw_name").agg(
-        F.count_distinct("file_id").alias("n_files"),
-        F.sum("n").alias("n_features"),
-        F.sum(F.when(F.isnull("type"), F.col("n")).otherwise(0)).alias("n_null"),
-        F.array_join(F.sort_array(F.collect_set("type")), ",").alias("json_types"),
-        F.bool_or("fraction").alias("has_fractions"),
-    )
     column = as_column_name("raw_name").alias("column_name")
-    return census.select(*groups, "raw_name", column, *census.columns[len(groups) + 1 :])
+    return (
+        _entries(features, [*groups, "file_id"])
+        .groupBy(*groups, "raw_name", column)
+        .agg(
+            F.count_distinct("file_id").alias("n_files"),
+            F.sum("n").alias("n_features"),
+            F.expr("sum(if(spark_type = 'VOID', n, 0)) AS n_null"),
+            F.expr(f"array_join(sort_array(collect_set({_JSON_TYPE})), ',') AS json_types"),
+        )
+    )
+
 
+def _common_type(types: set[str]) -> str:
+    if types == {"bigint", "double"}:
+        return "double"
+    return next(iter(types)) if len(types) == 1 else "string"
 
-def _inferred_type(spellings: list) -> str:
-    kinds = {kind for row in spellings for kind in row.json_types.split(",") if kind}
-    if kinds == {"number"}:
-        return "double" if any(row.has_fractions for row in spellings) else "bigint"
-    return "boolean" if kinds == {"boolean"} else "string"
+
+def _free_name(name: str, names: Collection[str]) -> str:
+    free = name
+    while free in RESERVED_NAMES or free.startswith("_") or (free != name and free in names):
+        free = f"property_{free}"
+    return free
 
 
 def with_property_columns(features: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -79,22 +87,22 @@ def with_property_columns(features: DataFrame, types: Mapping[str, str] | None =
     from ``types``, or else it is the narrowest that holds all values, with JSON text for lists,
     objects and mixed types. The source system moves to ``_crs``, out of the properties' way.
     """
-    census = property_census(features).select("column_name", "raw_name", "json_types", "has_fractions")
-    found = census.orderBy("column_name", "raw_name").head(MAX_PROPERTY_NAMES + 1)
+    names = _entries(features, []).groupBy("raw_name").agg(F.collect_set(F.expr(_COLUMN_TYPE)))
+    found = names.orderBy("raw_name").head(MAX_PROPERTY_NAMES + 1)
     if len(found) > MAX_PROPERTY_NAMES:
         raise ValueError(f"More than {MAX_PROPERTY_NAMES} property names are too many for columns.")
-    spellings = {}
-    for row in found:
-        spellings.setdefault(row.column_name, []).append(row)
-    columns = []
-    for name, rows in spellings.items():
-        data_type = (types or {}).get(name) or _inferred_type(rows)
-        values = (typed(F.col("properties")[row.raw_name], data_type) for row in rows)
-        alias = name
-        while alias in RESERVED_NAMES or alias[0] == "_" or (alias != name and alias in spellings):
-            alias = f"property_{alias}"
-        columns.append(F.coalesce(*values).alias(alias))
-    return features.select("file_id", "pos", *columns, F.col("crs").alias("_crs"), "geometry")
+    lookups, seen_types = defaultdict(list), defaultdict(set)
+    for spelling, its_types in found:
+        lookups[column_name(spelling)].append(f"properties[{text_literal(spelling)}]")
+        seen_types[column_name(spelling)].update(its_types)
+
+    def column(name):
+        data_type = (types or {}).get(name) or _common_type(seen_types[name])
+        value = typed_sql(f"coalesce({', '.join(lookups[name])})", data_type)
+        return f"{value} AS {quoted(_free_name(name, lookups))}"
+
+    columns = map(column, sorted(lookups))
+    return features.selectExpr("file_id", "pos", *columns, "crs AS _crs", "geometry")
 
 
 def _source_crs(features: DataFrame) -> str:
@@ -115,20 +123,16 @@ def as_points(features: DataFrame) -> DataFrame:
     The fault is null for a finite point, and else 'null', 'empty', 'not finite' or 'not a point'.
     """
     crs = _source_crs(features)
-    point = F.from_json("geometry", "type string, coordinates array<double>")
-    parsed = features.select("*", F.explode(F.array(point)).alias("_point"))
-    kind, coordinates = F.col("_point.type"), F.col("_point.coordinates")
-    x, y = F.get(coordinates, 0), F.get(coordinates, 1)
-    fault = (
-        F.when(kind != "Point", "not a point")
-        .when(kind.isNotNull() & (F.size(coordinates) == 0), "empty")
-        .when(kind.isNull() | x.isNull() | y.isNull(), "null")
-        .when(~(is_finite(x) & is_finite(y)), "not finite")
-    )
-    lon, lat = from_mercator(x, y)
+    point = once(F.from_json("geometry", "type string, coordinates array<double>"))
+    x, y = "get(_point.coordinates, 0)", "get(_point.coordinates, 1)"
+    fault = f"""CASE WHEN _point.type != 'Point' THEN 'not a point'
+        WHEN _point.type = 'Point' AND size(_point.coordinates) = 0 THEN 'empty'
+        WHEN _point.type IS NULL OR {x} IS NULL OR {y} IS NULL THEN 'null'
+        WHEN NOT greatest(abs({x}), abs({y})) < double('Infinity') THEN 'not finite' END"""
+    lon, lat = from_mercator(F.expr(x), F.expr(y))
     found = {
-        "_lon": F.when(F.col(crs) == MERCATOR, lon).otherwise(x),
-        "_lat": F.when(F.col(crs) == MERCATOR, lat).otherwise(y),
-        "_fault": fault,
+        "_lon": F.when(F.col(crs) == MERCATOR, lon).otherwise(F.expr(x)),
+        "_lat": F.when(F.col(crs) == MERCATOR, lat).otherwise(F.expr(y)),
+        "_fault": F.expr(fault),
     }
-    return parsed.withColumns(found).drop("_point", "geometry", crs)
+    return features.withColumn("_point", point).withColumns(found).drop("_point", "geometry", crs)

@@ -33,39 +33,69 @@ def _area_polynomial(terms=9):
     return np.polydiv(series[::-1], [1, -_SECOND_E2])[0]
 
 
-def _solve(beta1, beta2, lon_step, nodes):
-    """(length, area down to the equator) of edges between reduced latitudes, in radians."""
-    points, weights = np.polynomial.legendre.leggauss(nodes)
-    sin1, cos1, sin2, cos2 = np.sin(beta1), np.cos(beta1), np.sin(beta2), np.cos(beta2)
-    rise = np.sin(beta2 - beta1)
+class _Arcs:
+    """Great circles between reduced latitudes ``beta1`` and ``beta2`` that are ``omega`` apart.
 
-    def follow(omega):
+    ``height`` holds the sine of the arc from the equator at each quadrature point.
+    """
+
+    def __init__(self, beta1, beta2, nodes):
+        self.points, self.weights = np.polynomial.legendre.leggauss(nodes)
+        self.sin1, self.cos1 = np.sin(beta1), np.cos(beta1)
+        self.sin2, self.cos2 = np.sin(beta2), np.cos(beta2)
+        self.rise = np.sin(beta2 - beta1)
+
+    def aim(self, omega):
+        """Lay the circles, and return by how much the longitude on the ellipsoid falls behind."""
         versine = 2 * np.sin(omega / 2) ** 2
-        east, north = cos2 * np.sin(omega), rise + sin1 * cos2 * versine
-        norm = np.maximum(np.sqrt(east * east + north * north), 1e-300)
-        half = np.arctan2(norm, sin1 * sin2 + cos1 * cos2 * (1 - versine)) / 2
-        sin_node, cos_node2 = cos1 * east / norm, (north / norm) ** 2 + (sin1 * east / norm) ** 2
-        height = np.sin(np.arctan2(sin1, cos1 * north / norm) + np.outer(points + 1, half))
-        stretch = _SECOND_E2 * cos_node2 * height * height
-        drift = weights @ ((2 - FLATTENING) / (1 + (1 - FLATTENING) * np.sqrt(1 + stretch)))
-        return FLATTENING * sin_node * half * drift, half, sin_node * cos_node2**0.5, height, stretch
-
-    omega = lon_step / np.sqrt(1 - _E2 * ((cos1 + cos2) / 2) ** 2)
-    if nodes <= 2:
-        for _ in range(2):
-            omega = lon_step + follow(omega)[0]
-    else:
-        low, high = lon_step, np.copysign(np.pi, lon_step) * (lon_step != 0)
-        for _ in range(58):
-            omega = (low + high) / 2
-            short = np.abs(omega - follow(omega)[0]) < np.abs(lon_step)
-            low, high = np.where(short, omega, low), np.where(short, high, omega)
-    _, half, tilt, height, stretch = follow(omega)
-    tan1, tan2 = sin1 / (1 + cos1), sin2 / (1 + cos2)
-    excess = 2 * np.arctan2(np.sin(omega / 2) * (tan1 + tan2), np.cos(omega / 2) * (1 + tan1 * tan2))
-    bulge = half * (weights @ (np.polyval(_area_polynomial(), stretch) * height)) / 2
-    length = _SEMI_MINOR * half * (weights @ np.sqrt(1 + stretch))
-    return length, _AUTHALIC2 * excess - _E2 * SEMI_MAJOR_M**2 * tilt * bulge
+        east, north = self.cos2 * np.sin(omega), self.rise + self.sin1 * self.cos2 * versine
+        sin_arc = np.maximum(np.sqrt(east * east + north * north), 1e-300)
+        cos_arc = self.sin1 * self.sin2 + self.cos1 * self.cos2 * (1 - versine)
+        east, north = east / sin_arc, north / sin_arc
+        # The sine and the squared cosine of the bearing at which a circle crosses the equator.
+        sin_node, cos_node2 = self.cos1 * east, north**2 + (self.sin1 * east) ** 2
+        start = np.arctan2(self.sin1, self.cos1 * north)
+
+        self.omega, self.tilt = omega, sin_node * cos_node2**0.5
+        self.half = np.arctan2(sin_arc, cos_arc) / 2
+        self.height = np.sin(start + np.outer(self.points + 1, self.half))
+        self.stretch = _SECOND_E2 * cos_node2 * self.height**2
+        rate = (2 - FLATTENING) / (1 + (1 - FLATTENING) * np.sqrt(1 + self.stretch))
+        return FLATTENING * sin_node * self._integral(rate)
+
+    def lengths(self):
+        return _SEMI_MINOR * self._integral(np.sqrt(1 + self.stretch))
+
+    def areas(self):
+        """The area between each edge and the equator: that on a sphere, less a correction."""
+        tan1, tan2 = self.sin1 / (1 + self.cos1), self.sin2 / (1 + self.cos2)
+        across, along = np.sin(self.omega / 2), np.cos(self.omega / 2)
+        excess = 2 * np.arctan2(across * (tan1 + tan2), along * (1 + tan1 * tan2))
+        bulge = self._integral(np.polyval(_area_polynomial(), self.stretch) * self.height) / 2
+        return _AUTHALIC2 * excess - _E2 * SEMI_MAJOR_M**2 * self.tilt * bulge
+
+    def _integral(self, values):
+        return self.half * np.einsum("i,ij->j", self.weights, values)
+
+
+def _short_arcs(beta1, beta2, lon_step):
+    """For short edges, a good first guess needs only two corrections."""
+    arcs = _Arcs(beta1, beta2, nodes=2)
+    omega = lon_step / np.sqrt(1 - _E2 * ((arcs.cos1 + arcs.cos2) / 2) ** 2)
+    for _ in range(3):
+        omega = lon_step + arcs.aim(omega)
+    return arcs
+
+
+def _long_arcs(beta1, beta2, lon_step):
+    """Bisection, unlike repeated correction, also works for nearly antipodal ends."""
+    arcs = _Arcs(beta1, beta2, nodes=12)
+    low, high = lon_step, np.pi * np.sign(lon_step)
+    for _ in range(58):
+        omega = (low + high) / 2
+        falls_short = np.abs(omega - arcs.aim(omega)) < np.abs(lon_step)
+        low, high = np.where(falls_short, omega, low), np.where(falls_short, high, omega)
+    return arcs
 
 
 def _edge_measures(edges):
@@ -79,9 +109,10 @@ def _edge_measures(edges):
     beta2 = np.where(torn, -beta1 + np.copysign(1e-10, beta1), beta2)
     length, area = np.zeros((2, len(edges)))
     short = np.abs(lon_step) + np.abs(beta2 - beta1) < 0.01
-    for rows, nodes in ((short, 2), (~short, 12)):
+    for rows, solve in ((short, _short_arcs), (~short, _long_arcs)):
         if rows.any():
-            length[rows], area[rows] = _solve(beta1[rows], beta2[rows], lon_step[rows], nodes)
+            arcs = solve(beta1[rows], beta2[rows], lon_step[rows])
+            length[rows], area[rows] = arcs.lengths(), arcs.areas()
     return length, area, lon_step / (2 * np.pi)
 
 
@@ -90,8 +121,11 @@ def _ring_sums(shapes):
     measurable = (shapes.kind != MISSING) & shapes.finite & ~beyond
     ring, edges = shapes.edges()
     wanted = (shapes.ring_dim[ring] == 2) & measurable[shapes.ring_shape[ring]]
-    size = len(shapes.ring_part)
-    length, area, turns = (np.bincount(ring[wanted], v, size) for v in _edge_measures(edges[wanted]))
+    length, area, turns = (
+        np.bincount(ring[wanted], values, len(shapes.ring_part))
+        for values in _edge_measures(edges[wanted])
+    )
+    # A ring around a pole was measured from the equator. Of its two sides, the smaller counts.
     area = area + np.round(turns) % 2 * _GLOBE_M2 / 2
     area = np.abs(area - _GLOBE_M2 * np.round(area / _GLOBE_M2)) * np.where(shapes.is_shell, 1, -1)
     totals = (np.bincount(shapes.ring_shape, values, len(shapes)) for values in (area, length))

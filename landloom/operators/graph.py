@@ -1,8 +1,8 @@
-"""Graph algorithms over tables of links (``a``, ``b``) between long ids.
+"""Connected components of a table of links (``a``, ``b``) between long ids.
 
-Map graphs are long and thin, so passing one message per Spark job would take thousands of jobs.
-Instead each task settles its own bounded share of the graph, and a job is needed only where a
-path leaves that share. Every pass ends in a checkpoint.
+Map graphs are long and thin, so passing a label one link per Spark job would take thousands of
+jobs. Instead each task contracts its own bounded share of the links, which leaves a much smaller
+graph for the next pass.
 """
 
 import math
@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.kernels.ragged import component_roots, first_per_group, offsets, ranges, run_starts
-from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.kernels.ragged import component_roots, first_per_group
+from landloom.operators.batches import as_matrix, in_tables
+from landloom.operators.lineage import checkpoint, measured_scratch_table
 
 LINKS_PER_TASK = 1_000_000
-NODES_PER_BLOCK = 200_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -25,172 +25,50 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-def _local_roots(links: DataFrame, seed: int, capacity: int) -> DataFrame:
-    """(node, root) for the components of each ``capacity`` links. Roots are picked by a hash."""
+def _stars(links: DataFrame, seed: int, capacity: int) -> DataFrame:
+    """(node, root) for the components among each ``capacity`` links.
+
+    The root is the node with the lowest hash. Tasks thus tend to agree on roots, and no order of
+    the ids can keep a chain from shrinking.
+    """
 
     def contract(batches):
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        component = component_roots(len(nodes), *ends)
-        luck = (nodes + seed) * 0x5851F42D4C957F2D
-        root = np.empty_like(nodes)
-        winners = first_per_group(component, (luck ^ (luck >> 29)) * 0x2545F4914F6CDD1D)
-        root[component[winners]] = nodes[winners]
-        return pa.record_batch([nodes, root[component]], ["node", "root"])
-
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            if held and size + len(batch) > capacity:
-                yield contract(held)
-                held, size = [], 0
-            held.append(batch)
-            size += len(batch)
-        if size:
-            yield contract(held)
-
-    return links.select("a", "b").mapInArrow(run, "node long, root long")
+        for table in in_tables(batches, capacity):
+            nodes, ends = np.unique(as_matrix(table, ["a", "b"]), return_inverse=True)
+            component, luck = component_roots(len(nodes), *ends), np.empty_like(nodes)
+            luck[ends] = as_matrix(table, ["a_luck", "b_luck"])
+            winners, root = first_per_group(component, luck), np.empty_like(nodes)
+            root[component[winners]] = nodes[winners]
+            yield pa.record_batch([nodes, root[component]], ["node", "root"])
+
+    lucks = (f"xxhash64({seed}, {end}) AS {end}_luck" for end in "ab")
+    return links.selectExpr("a", "b", *lucks).mapInArrow(contract, "node long, root long")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``node``, ``component`` (its lowest node) and ``size`` for every node that has a link.
+    """``node`` and ``component``, its lowest connected node, for every node that has a link.
 
-    Each task contracts the links it holds to random roots. Roots that share a node form the next,
-    much smaller graph, so the passes grow with the logarithm of the graph's size.
+    A node that got different roots in different tasks links those roots in the next pass. The
+    passes grow with the logarithm of the graph's size, and their labels are chained at the end.
     """
-    parents, last_pass = [], False
+    passes, fits_one_task = [], False
     for seed in count():
-        stars = checkpoint(_local_roots(links, seed, 2 * links_per_task))
-        if last_pass:
-            parents.append(stars.toDF("node", "label"))
+        stars = checkpoint(_stars(links, seed, 2 * links_per_task))
+        if fits_one_task:
+            passes.append(stars.toDF("node", "label"))
             break
-        parents.append(stars.groupBy("node").agg(F.min("root").alias("label")))
-        joined = stars.join(parents[-1], "node").filter(F.col("root") != F.col("label"))
-        links = joined.select("root", "label").toDF("a", "b").distinct()
-        links, found = measured_checkpoint(links, n=F.count("*"))
+        passes.append(stars.groupBy("node").agg(F.min("root").alias("label")))
+        clashes = stars.join(passes[-1], "node").filter("root != label")
+        links = clashes.selectExpr("root AS a", "label AS b").distinct()
+        links, found = measured_scratch_table(links, n=F.count("*"))
         if not found["n"]:
             break
         tasks = math.ceil(found["n"] / links_per_task)
-        links, last_pass = both_ways(links).repartition(tasks, "a"), tasks == 1
-
-    labels = parents.pop()
-    for parent in reversed(parents):
-        onward = parent.join(labels.toDF("label", "above"), "label", "left")
-        labels = onward.select("node", F.coalesce("above", "label").alias("label"))
-    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(groups, "label").drop("label")
-
-
-class BlockGraph:
-    """A graph divided into blocks of nodes that are close in the order of their ``place``.
-
-    ``nodes`` has ``node`` and ``place``; ``links`` must list each link in both directions.
-    """
-
-    def __init__(self, nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK):
-        nodes, found = measured_checkpoint(nodes, n=F.count("*"))
-        cores = nodes.sparkSession.sparkContext.defaultParallelism
-        blocks = max(cores, math.ceil(found["n"] / nodes_per_block))
-        ordered = nodes.repartitionByRange(blocks, "place", "node")
-        self.nodes = checkpoint(ordered.withColumn("block", F.spark_partition_id()).drop("place"))
-        for end, name in (("a", "block"), ("b", "b_block")):
-            links = links.join(self.nodes.select("node", "block").toDF(end, name), end)
-        self.links = checkpoint(links)
-
-    def hops_from(self, sources: DataFrame) -> DataFrame:
-        """``node``, ``hops`` and the lowest nearest ``origin``, from rows of (node, origin)."""
-        start = sources.groupBy("node").agg(F.min("origin").alias("origin")).join(self.nodes, "node")
-        state = start.selectExpr("node", "block", "0L AS hops", "origin", "true AS news")
-        while True:
-            state, found = measured_checkpoint(state, news=F.count_if("news"))
-            if not found["news"]:
-                return state.select("node", F.col("hops").cast("int"), "origin")
-            awake = state.filter("news").select("block").distinct()
-            known, links = (
-                side.join(awake, "block", "left_semi").groupBy("block") for side in (state, self.links)
-            )
-            offers = known.cogroup(links).applyInArrow(_relax, _OFFER)
-            offers = offers.unionByName(state.withColumn("news", F.lit(False)))
-            best = F.min(F.struct("hops", "origin", "news")).alias("best")
-            state = offers.groupBy("node", "block").agg(best).select("node", "block", "best.*")
-
-    def greedy_colours(self) -> DataFrame:
-        """``node`` and its ``colours``: as many as its ``copies``, as ascending [first, stop) ranges.
-
-        Each node takes the lowest colours that its neighbours have left. On a link between two
-        blocks, the node in the block with the lower hash chooses first.
-        """
-        first = F.struct(F.hash("b_block"), F.col("b_block").alias("block"))
-        waiting = self.nodes.withColumnRenamed("node", "a").join(self.links, ["a", "block"], "left")
-        waiting = waiting.select(
-            "block", "a", "copies", "b", (first < F.struct(F.hash("block"), "block")).alias("yields")
-        ).withColumn("taken", F.lit(None).cast("array<array<long>>"))
-        coloured = None
-        while True:
-            chosen = waiting.groupBy("block").applyInArrow(_colour, "node long, colours array<array<long>>")
-            chosen, found = measured_checkpoint(chosen, left=F.count_if(F.isnull("colours")))
-            chosen = chosen.filter(F.isnotnull("colours"))
-            coloured = chosen if coloured is None else coloured.union(chosen)
-            if not found["left"]:
-                return coloured
-            waiting = waiting.join(chosen.toDF("a", "colours"), "a", "left_anti")
-            waiting = waiting.join(chosen.toDF("b", "colours"), "b", "left")
-            waiting = checkpoint(waiting.withColumn("taken", F.coalesce("taken", "colours")).drop("colours"))
-
-
-_OFFER = "node long, block int, hops long, origin long, news boolean"
-
-
-def _relax(known: pa.Table, links: pa.Table) -> pa.Table:
-    """Spread distances through one block. Offers to nodes of other blocks are marked as news."""
-    a, b, seeds = links["a"].to_numpy(), links["b"].to_numpy(), known["node"].to_numpy()
-    nodes, index = np.unique(np.concatenate([a, b, seeds]), return_inverse=True)
-    a, b, seeds = np.split(index, [len(a), 2 * len(a)])
-    here = known["block"][0].as_py()
-    block = np.full(len(nodes), here, np.int32)
-    block[b] = links["b_block"].to_numpy()
-    unreached = np.iinfo(np.int64).max
-    hops, origin = np.full((2, len(nodes)), unreached)
-    hops[seeds], origin[seeds] = known["hops"].to_numpy(), known["origin"].to_numpy()
-
-    starts, b = offsets(np.bincount(a, minlength=len(nodes))), b[np.argsort(a)]
-    frontier = seeds[known["news"].to_numpy()]
-    while len(frontier):
-        sender, slot = ranges(starts[frontier], starts[frontier + 1])
-        target, steps, source = b[slot], hops[frontier[sender]] + 1, origin[frontier[sender]]
-        best = first_per_group(target, steps, source)
-        target, steps, source = target[best], steps[best], source[best]
-        better = (steps < hops[target]) | ((steps == hops[target]) & (source < origin[target]))
-        frontier = target[better]
-        hops[frontier], origin[frontier] = steps[better], source[better]
-    offers = {"node": nodes, "block": block, "hops": hops, "origin": origin, "news": block != here}
-    return pa.table(offers).filter(hops < unreached)
-
-
-def _lowest_free(taken: list, wanted: int) -> list:
-    free, colour = [], 0
-    for first, stop in [*sorted(taken), (math.inf, math.inf)]:
-        if wanted and colour < first:
-            length = min(wanted, first - colour)
-            free.append([colour, colour + length])
-            wanted -= length
-        colour = max(colour, stop)
-    return free
-
-
-def _colour(links: pa.Table) -> pa.Table:
-    """Colour the nodes of one block that need not wait, those with most neighbours first."""
-    links = links.sort_by("a")
-    starts = np.flatnonzero(run_starts(links["a"].to_numpy()))
-    degrees = np.diff(starts, append=len(links))
-    a, copies, b, yields, taken = (
-        links[name].to_pylist() for name in ("a", "copies", "b", "yields", "taken")
-    )
-    colours = {}
-    for node in np.argsort(-degrees, kind="stable"):
-        rows = range(starts[node], starts[node] + degrees[node])
-        used = [span for row in rows for span in taken[row] or colours.get(b[row]) or ()]
-        waits = any(yields[row] and taken[row] is None for row in rows)
-        colours[a[rows[0]]] = None if waits else _lowest_free(used, copies[rows[0]])
-    chosen = pa.array(colours.values(), pa.list_(pa.list_(pa.int64())))
-    return pa.table({"node": pa.array(colours.keys(), pa.int64()), "colours": chosen})
+        links, fits_one_task = both_ways(links).repartition(tasks, "a"), tasks == 1
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        onward = earlier.join(labels.toDF("label", "later"), "label", "left")
+        labels = onward.selectExpr("node", "coalesce(later, label) AS label")
+    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(lowest, "label").drop("label")

@@ -1,44 +1,43 @@
-"""Cut shapes along a square grid, and burn them into a raster."""
+"""Cut the outlines of shapes along a square grid, so that huge shapes become small pieces."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.projection import WORLD
 from landloom.kernels.faces import even_odd_polygons
 from landloom.kernels.ragged import factorize, ranges
-from landloom.kernels.segments import ascending, orientation
-from landloom.kernels.shapes import to_wkb
-from landloom.operators.batches import map_batches, map_shapes
+from landloom.kernels.segments import ascending, lengths
+from landloom.kernels.wkb import to_wkb
+from landloom.operators.batches import map_batches
 from landloom.operators.outlines import EDGES_TYPE, edge_sets, pack_edges, unpack_edges
 
-WORLD = (-180.0, -90.0, 180.0, 90.0)
-
-_RASTER_CHUNK = 64
-
 
 def _cut_strips(group, segments, axis, width, lowest, highest):
     """Cut closed outlines along one axis, and close each strip again along its sides.
 
     An outline crosses a grid line an even number of times, and by the even-odd rule every other
     stretch between crossings is inside. A shared edge gets the same cuts in both its shapes.
+    The work is done with the cutting axis as x.
     """
     columns = [axis, 1 - axis, 2 + axis, 3 - axis]
-    a, p, b, q = ascending(segments, axis)[:, columns].T
-    first, last = (np.clip(np.floor(v / width), lowest, highest).astype(np.int64) for v in (a, b))
+    edges = ascending(segments, axis)[:, columns]
+    first, last = np.clip(np.floor(edges[:, ::2].T / width), lowest, highest).astype(np.int64)
     edge, strip = ranges(first, last + 1)
-    group, pieces = group[edge], np.column_stack([a, p, b, q])[edge]
+    group, pieces = group[edge], edges.take(edge, axis=0)
 
     entry = np.flatnonzero(strip > first[edge])
-    line, (a, p, b, q) = strip[entry] * width, pieces[entry].T
-    height = np.clip(p + (line - a) / (b - a) * (q - p), np.minimum(p, q), np.maximum(p, q))
-    pieces[entry, :2] = pieces[entry - 1, 2:] = np.column_stack([line, np.where(line == b, q, height)])
+    line, (x1, y1, x2, y2) = strip[entry] * width, pieces[entry].T
+    height = y1 + (line - x1) / (x2 - x1) * (y2 - y1)
+    height = np.where(line == x2, y2, np.clip(height, np.minimum(y1, y2), np.maximum(y1, y2)))
+    pieces[entry, :2] = pieces[entry - 1, 2:] = np.column_stack([line, height])
 
-    entry = entry[np.lexsort((pieces[entry, 1], strip[entry], group[entry]))]
+    entry = entry[np.lexsort((height, strip[entry], group[entry]))]
     sides, opens = pieces[entry, :2].reshape(-1, 4), entry[::2]
     group = np.concatenate([group, group[opens], group[opens]])
     strip = np.concatenate([strip, strip[opens], strip[opens] - 1])
     pieces = np.vstack([pieces, sides, sides])[:, columns]
-    long = (pieces[:, :2] != pieces[:, 2:]).any(axis=1)
+    long = lengths(pieces) > 0
     return group[long], strip[long], pieces[long]
 
 
@@ -47,7 +46,8 @@ def cut_cells(group, segments, width, lowest, highest):
 
     ``lowest`` and ``highest`` hold each group's first and last cell, which have no outer limit.
     """
-    group, column, segments = _cut_strips(group, segments, 0, width, lowest[group, 0], highest[group, 0])
+    limits = lowest[group, 0], highest[group, 0]
+    group, column, segments = _cut_strips(group, segments, 0, width, *limits)
     band, first = factorize(group, column)
     band, row, segments = _cut_strips(band, segments, 1, width, lowest[group, 1], highest[group, 1])
     piece, sample = factorize(band, row)
@@ -55,29 +55,29 @@ def cut_cells(group, segments, width, lowest, highest):
     return group[source], column[source], row[sample], piece, segments
 
 
-def cut_edges(rows: DataFrame, width: float, lowest, highest) -> DataFrame:
-    """Replace each row's closed ``edges`` by one row per grid cell: ``cell_x``, ``cell_y``, ``edges``.
+def cut_edges(rows: DataFrame, width: float, lowest: Column, highest: Column) -> DataFrame:
+    """Replace each row's closed ``edges`` by a row per cell: ``cell_x``, ``cell_y``, ``edges``.
 
-    ``lowest`` and ``highest`` are columns with the [x, y] of the first and last cell. ``load``
-    counts the piece's short edges, which a finer grid would spread over several cells.
+    ``lowest`` and ``highest`` are the [x, y] of the first and last cell. ``load`` counts the
+    piece's short edges, which a finer grid would spread over several cells.
     """
 
     def cut(batch):
-        limits = (batch[name].flatten().to_numpy().reshape(-1, 2) for name in ("_lowest", "_highest"))
+        limits = np.hsplit(batch["_limits"].flatten().to_numpy().reshape(-1, 4), 2)
         source, x, y, piece, segments = cut_cells(*unpack_edges(batch["edges"]), width, *limits)
-        short = np.abs(segments[:, 2:] - segments[:, :2]).max(axis=1) < width / 4
-        load = np.bincount(piece[short], minlength=len(source))
+        load = np.bincount(piece[lengths(segments) < width / 4], minlength=len(source))
         return source, x, y, load, pack_edges(piece, segments, len(source))
 
     keep = rows.drop("cell_x", "cell_y", "load", "edges").columns
-    limited = rows.withColumns({"_lowest": lowest, "_highest": highest})
-    return map_batches(limited, cut, f"cell_x long, cell_y long, load long, edges {EDGES_TYPE}", keep)
+    adds = f"cell_x long, cell_y long, load long, edges {EDGES_TYPE}"
+    return map_batches(rows.withColumn("_limits", F.concat(lowest, highest)), cut, adds, keep)
 
 
 def cut_world(rows: DataFrame, degrees: float) -> DataFrame:
     """``cut_edges`` over the globe. A border of unlimited cells holds whatever lies beyond it."""
     lowest = F.lit([int(value // degrees) - 1 for value in WORLD[:2]])
-    return cut_edges(rows, degrees, lowest, F.lit([-int(-value // degrees) for value in WORLD[2:]]))
+    highest = F.lit([-int(-value // degrees) for value in WORLD[2:]])
+    return cut_edges(rows, degrees, lowest, highest)
 
 
 def filled(rows: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def filled(rows: DataFrame) -> DataFrame:
     def build(batch):
         shapes = even_odd_polygons(*unpack_edges(batch["edges"]), len(batch))
         shape, edges = shapes.ring_edges()
-        length = np.bincount(shape, np.hypot(*(edges[:, 2:] - edges[:, :2]).T), len(batch))
-        return np.arange(len(batch)), shapes.areas(), length, to_wkb(shapes)
+        outline = np.bincount(shape, lengths(edges), len(batch))
+        return np.arange(len(batch)), shapes.areas(), outline, to_wkb(shapes)
 
     adds = "area_deg2 double, outline_deg double, geometry binary"
     return map_batches(rows, build, adds, rows.drop("edges").columns)
@@ -99,71 +99,3 @@ def clip_to_sheets(layer: DataFrame, degrees: float = 1.0) -> DataFrame:
     west, south = F.col("cell_x") * degrees, F.col("cell_y") * degrees
     on_globe = (west > -180 - degrees) & (west < 180) & (south > -90 - degrees) & (south < 90)
     return filled(pieces.filter(on_globe).drop("load"))
-
-
-def _covered_runs(shapes, per_degree):
-    """(shape, grid row, first column, column after the last) of the cell centres in each shape."""
-
-    def centre(index, origin):
-        return origin + (index + 0.5) / per_degree
-
-    def nearest(value, origin):
-        index = np.floor((np.clip(value, origin, -origin) - origin) * per_degree)
-        return np.minimum(index, -2 * origin * per_degree - 1).astype(np.int64)
-
-    def centres_between(low, high, origin):
-        first, last = nearest(low, origin), nearest(high, origin)
-        return first + (centre(first, origin) < low), last + (centre(last, origin) <= high)
-
-    ring, segments = shapes.outline()
-    edges = ascending(segments, 1)
-    edge, row = ranges(*centres_between(edges[:, 1], edges[:, 3], -90))
-    shape, edges, y = shapes.ring_shape[ring[edge]], edges[edge], centre(row, -90)
-    x1, y1, x2, y2 = edges.T
-    column = nearest(x1 + (y - y1) / np.where(y2 > y1, y2 - y1, 1) * (x2 - x1), -180)
-    side = orientation(edges[:, :2], edges[:, 2:], np.column_stack([centre(column, -180), y]))
-    start, stop = np.where(y1 == y2, centres_between(x1, x2, -180), (column, column + (side == 0)))
-
-    crossing, east = np.flatnonzero(y < y2), column + (side > 0)
-    crossing = crossing[np.lexsort((east[crossing], row[crossing], shape[crossing]))]
-    source = np.append(np.arange(len(row)), crossing[::2])
-    start, stop = np.append(start, east[crossing[::2]]), np.append(stop, east[crossing[1::2]])
-    some = start < stop
-    return shape[source[some]], row[source[some]], start[some], stop[some]
-
-
-def rasterize(layer: DataFrame, id_column: str, per_degree: int) -> DataFrame:
-    """Longest runs of world grid cells whose centres have the same lowest covering id.
-
-    Returns ``grid_row``, ``first_col``, ``last_col`` and the id. Cells are never listed one by
-    one: overlaps are settled among the distinct runs of a short stretch of one grid row.
-    """
-    runs = map_shapes(
-        layer.select(F.col(id_column).alias("id"), "geometry"),
-        lambda shapes: _covered_runs(shapes, per_degree),
-        "grid_row int, start int, stop int",
-    )
-    chunks = f"explode(sequence(start - start % {_RASTER_CHUNK}, stop - 1, {_RASTER_CHUNK})) AS chunk"
-    stretches = (
-        runs.selectExpr("*", chunks)
-        .withColumn("start", F.greatest("start", "chunk"))
-        .withColumn("stop", F.least("stop", F.col("chunk") + _RASTER_CHUNK))
-        .groupBy("grid_row", "chunk", "start", "stop")
-        .agg(F.min("id").alias("id"))
-        .repartition("grid_row")
-        .groupBy("grid_row", "chunk")
-        .agg(F.collect_list(F.struct("start", "stop", "id")).alias("runs"))
-        .withColumn("cuts", F.array_sort(F.array_union("runs.start", "runs.stop")))
-    )
-    winners = """inline(transform(cuts, (cut, i) -> named_struct(
-        'start', cut, 'stop', get(cuts, i + 1),
-        'id', array_min(filter(runs, run -> run.start <= cut AND cut < run.stop).id))))"""
-    settled = stretches.selectExpr("grid_row", winners).filter(F.isnotnull("id"))
-    along = Window.partitionBy("grid_row").orderBy("start")
-    continues = (F.lag("stop").over(along) == F.col("start")) & (F.lag("id").over(along) == F.col("id"))
-    opened = settled.withColumn("opens", F.when(~continues.eqNullSafe(True), F.col("start")))
-    return (
-        opened.withColumn("first_col", F.max("opens").over(along))
-        .groupBy("grid_row", "first_col")
-        .agg((F.max("stop") - 1).alias("last_col"), F.min("id").alias(id_column))
-    )

@@ -9,15 +9,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.sphere import direction, unit_vector
+from landloom.functions.sphere import VECTOR, direction, with_unit_vector
+from landloom.kernels.nearness import squared_distances
 from landloom.kernels.ragged import first_per_group, ranges
-from landloom.operators.blocks import squared_distances
 from landloom.operators.lineage import measured_checkpoint
 
-_AXES = ["x", "y", "z"]
 _HISTOGRAM_BINS = 8192
 _SUMMARY_CELLS = 20_000
-_SUMMARY_SCALES = {f"cells{bits}": 2.0**bits for bits in (4, 6, 8, 10, 12, 16, 20, 24, 32, 40, 60)}
+_SUMMARY_SCALES = {f"cells{bits}": 2.0**bits for bits in (4, 7, 10, 13, 16, 20, 28, 60)}
 
 
 def _best_cuts(weight, mean, classes):
@@ -104,10 +103,10 @@ def _settle(points, weight, k, random):
     while len(picked) < k and gap.any():
         odds = gap * weight / (gap @ weight)
         picked.append(gap.argmax() if random is None else random.choice(len(gap), p=odds))
-        gap = np.minimum(gap, squared_distances(points[picked[-1:]], points)[0])
+        gap = np.minimum(gap, squared_distances(points[picked[-1:]].T, points.T)[0])
     centres, cost = points[picked], np.inf
     while True:
-        gaps = squared_distances(centres, points)
+        gaps = squared_distances(centres.T, points.T)
         zone, before, cost = gaps.argmin(axis=0), cost, gaps.min(axis=0) @ weight
         if cost >= before * 0.999:
             return cost, centres
@@ -116,17 +115,17 @@ def _settle(points, weight, k, random):
 
 
 def _cell(scale: float) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) * scale) for axis in _AXES))
+    return F.xxhash64(*(F.expr(f"floor({axis} * {scale!r}d)") for axis in VECTOR))
 
 
 def _starting_centres(vectors: DataFrame, cells: dict, k: int, restarts: int):
     """The best centres for a summary: the mean vectors on the finest grid with few enough cells."""
     fitting = [scale for name, scale in _SUMMARY_SCALES.items() if cells[name] <= _SUMMARY_CELLS]
-    means = (F.avg(axis).alias(axis) for axis in _AXES)
+    means = (F.avg(axis).alias(axis) for axis in VECTOR)
     grouped = vectors.groupBy(_cell(max(fitting)))
     summary = grouped.agg(F.min("id").alias("id"), F.count("*").alias("n"), *means)
     summary = summary.toArrow().sort_by("id")
-    points, weight = np.column_stack([summary[axis] for axis in _AXES]), summary["n"].to_numpy()
+    points, weight = np.column_stack([summary[axis] for axis in VECTOR]), summary["n"].to_numpy()
     starts = [None, *map(np.random.default_rng, range(restarts))]
     trials = (_settle(_unit(points, points), weight, k, start) for start in starts)
     return min(trials, key=lambda trial: trial[0])[1]
@@ -134,7 +133,7 @@ def _starting_centres(vectors: DataFrame, cells: dict, k: int, restarts: int):
 
 def _served(vectors: DataFrame, centres) -> DataFrame:
     """Add the number of the nearest ``centre`` and the squared distance to it, its ``cost``."""
-    steps = ([f"({axis} - ({at!r}d))" for axis, at in zip(_AXES, c)] for c in centres.tolist())
+    steps = ([f"({axis} - ({at!r}d))" for axis, at in zip(VECTOR, c)] for c in centres.tolist())
     costs = ", ".join(" + ".join(f"{step} * {step}" for step in three) for three in steps)
     return vectors.selectExpr("*", f"array({costs}) AS costs").selectExpr(
         "*", "array_min(costs) AS cost", "int(array_position(costs, cost) - 1) AS centre"
@@ -148,8 +147,8 @@ def _settled_centres(vectors: DataFrame, centres, k: int, settled: float):
         zones = zones.agg(
             F.min("id").alias("id"),
             F.sum("cost").alias("cost"),
-            F.array(*map(F.sum, _AXES)).alias("sum"),
-            F.max(F.struct("cost", *_AXES)).alias("worst"),
+            F.array(*map(F.sum, VECTOR)).alias("sum"),
+            F.max(F.struct("cost", *VECTOR)).alias("worst"),
         )
         zones = sorted(zones.collect(), key=lambda zone: zone.id)
         centres, sums = centres[[zone.centre for zone in zones]], np.array([z.sum for z in zones])
@@ -167,7 +166,7 @@ def kmeans_zones(points: DataFrame, k: int, settled: float = 0.005, restarts: in
     ``settled`` of the cost. A zone that falls empty restarts at the worst-served point. Zones are
     numbered in order of their lowest id.
     """
-    vectors = points.select("id", *(value.alias(axis) for value, axis in zip(unit_vector(), _AXES)))
+    vectors = with_unit_vector(points).select("id", *VECTOR)
     sketches = {name: F.approx_count_distinct(_cell(s), 0.1) for name, s in _SUMMARY_SCALES.items()}
     vectors, cells = measured_checkpoint(vectors, **sketches)
     centres = np.array([[1.0, 0.0, 0.0]])

@@ -5,26 +5,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import GEOMETRY_TYPE
+from landloom.functions.geometry import POSITIONS_TYPE, shape_of
 from landloom.kernels.ragged import (
     factorize,
     field_matrix,
     list_lengths,
-    offsets,
     owners,
     pack_lists,
     pack_structs,
     run_starts,
 )
 from landloom.kernels.segments import orientation
-from landloom.kernels.shapes import single_parts, to_structs
-from landloom.operators.batches import clustered, map_batches
+from landloom.operators.batches import as_matrix, clustered, map_batches
 
 _MERGE_WAYS = 256
 
 
-def hull_corners(group, xy):
-    """(group, position) of the corners of each group's hull, counter-clockwise.
+def corner_lists(group: np.ndarray, xy: np.ndarray) -> pa.Array:
+    """The corners of the hull of each group's positions, counter-clockwise.
 
     Points sorted by x form a chain; dropping those where it fails to turn left, until there are
     none, leaves the lower hull, and the same backwards leaves the upper one.
@@ -33,7 +31,7 @@ def hull_corners(group, xy):
     def convex(chain):
         while True:
             inner = np.flatnonzero(group[chain[:-2]] == group[chain[2:]]) + 1
-            turn = orientation(xy[chain[inner - 1]], xy[chain[inner]], xy[chain[inner + 1]])
+            turn = orientation(*(xy.take(chain[inner + step], axis=0) for step in (-1, 0, 1)))
             if (turn > 0).all():
                 return chain, inner
             chain = np.delete(chain, inner[turn <= 0])
@@ -42,48 +40,41 @@ def hull_corners(group, xy):
     (lower, _), (upper, inner) = convex(distinct), convex(distinct[::-1])
     corners = np.append(lower, upper[inner])
     corners = corners[np.argsort(group[corners], kind="stable")]
-    return group[corners], xy[corners]
+    return pack_lists(np.bincount(group[corners]), pack_structs(xy[corners], "xy"))
 
 
-def hull_shapes(group, xy):
-    """The hull of each group, none of them empty: a point, a line or a polygon."""
-    group, xy = hull_corners(group, xy)
-    counts = np.bincount(group)
-    ends, closed = offsets(counts), counts > 2
-    xy = np.insert(xy, ends[1:][closed], xy[ends[:-1][closed]], axis=0)
-    return single_parts(np.minimum(counts - 1, 2), np.ones_like(counts), counts + closed, xy)
+def hulls_of_corners(rows: DataFrame) -> DataFrame:
+    """Replace ``corners`` by the decoded ``geometry`` they span: a point, line or polygon."""
+    dim = "least(size(corners) - 1, 2)"
+    path = "if(size(corners) > 2, array_append(corners, corners[0]), corners)"
+    kind = F.expr(f"array('Point', 'LineString', 'Polygon')[{dim}]")
+    parts = F.expr(f"array(struct(tinyint({dim}) AS dim, array({path}) AS rings))")
+    return rows.withColumn("geometry", shape_of(kind, parts)).drop("corners")
 
 
-def _corners_of(batch):
-    return owners(list_lengths(batch["corners"])), field_matrix(batch["corners"].flatten(), "xy")
-
-
-def _as_column(group, xy) -> pa.Array:
-    return pack_lists(np.bincount(group), pack_structs(xy, "xy"))
+def _merge_corners(batch):
+    group, positions = owners(list_lengths(batch["corners"])), batch["corners"].flatten()
+    return np.arange(len(batch)), corner_lists(group, field_matrix(positions, "xy"))
 
 
 def convex_hulls(points: DataFrame, key: str) -> DataFrame:
     """``n_points`` and the decoded hull ``geometry`` of the points (lon, lat) of each key.
 
     The hull of hulls is the hull, so each batch is cut down to its corners first and these are
-    merged in two steps. No task sees more than a share of a large group.
+    merged in two steps, the first of them salted. No task sees more than a share of a large group.
     """
-    corners_type = "corners array<struct<x: double, y: double>>"
 
-    def of_points(batch):
+    def batch_corners(batch):
         opens = run_starts(batch[key].to_numpy(zero_copy_only=False))
-        group, xy = np.cumsum(opens) - 1, np.column_stack([batch["lon"], batch["lat"]])
-        return np.flatnonzero(opens), np.bincount(group), _as_column(*hull_corners(group, xy))
-
-    def of_corners(batch):
-        return np.arange(len(batch)), _as_column(*hull_corners(*_corners_of(batch)))
+        group, xy = np.cumsum(opens) - 1, as_matrix(batch, ["lon", "lat"]).T.copy()
+        return np.flatnonzero(opens), np.bincount(group), corner_lists(group, xy)
 
-    def as_shapes(batch):
-        return np.arange(len(batch)), to_structs(hull_shapes(*_corners_of(batch)))
+    def merged(groups):
+        corners = F.flatten(F.collect_list("corners")).alias("corners")
+        pooled = groups.agg(F.sum("n_points").alias("n_points"), corners)
+        return map_batches(pooled, _merge_corners, f"corners {POSITIONS_TYPE}", [key, "n_points"])
 
-    merged = F.sum("n_points").alias("n_points"), F.flatten(F.collect_list("corners")).alias("corners")
     rows = clustered(points.select(key, "lon", "lat"), key)
-    rows = map_batches(rows, of_points, f"n_points long, {corners_type}", [key])
-    rows = rows.groupBy(key, F.pmod(F.hash("corners"), F.lit(_MERGE_WAYS)).alias("way")).agg(*merged)
-    rows = map_batches(rows, of_corners, corners_type, [key, "n_points"]).groupBy(key).agg(*merged)
-    return map_batches(rows, as_shapes, f"geometry {GEOMETRY_TYPE}", [key, "n_points"])
+    hulls = map_batches(rows, batch_corners, f"n_points long, corners {POSITIONS_TYPE}", [key])
+    salt = F.pmod(F.hash("corners"), F.lit(_MERGE_WAYS)).alias("salt")
+    return hulls_of_corners(merged(merged(hulls.groupBy(key, salt)).groupBy(key)))

@@ -1,18 +1,27 @@
 """Points that stand for a shape: its centre of mass, and a spot deep inside it for a label."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.kernels.faces import even_odd_polygons
-from landloom.kernels.ragged import first_per_group, group_max, group_min
-from landloom.kernels.segments import in_fill, outline_distance
+from landloom.kernels.ragged import first_per_group
+from landloom.kernels.segments import boxes, group_boxes, in_fill, outline_distance
 from landloom.operators.batches import map_shapes
 from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint
 
 _QUARTERS = np.array([[-1, -1], [1, -1], [-1, 1], [1, 1]])
-_SQUARES_PER_STEP = 1 << 16
+_SQUARES_PER_STEP = 1 << 12
+
+
+def _fill_edges(shapes):
+    """(shape, corner of its box, edge relative to that corner), with the fill on the left."""
+    shape, edges = even_odd_polygons(*shapes.ring_edges(), len(shapes)).ring_edges()
+    origin = group_boxes(shape, *boxes(edges), len(shapes))[0][shape]
+    return shape, *origin.T, *(edges - np.tile(origin, 2)).T
 
 
 def centroids(layer: DataFrame, id_column: str, least_area: float) -> DataFrame:
@@ -21,49 +30,45 @@ def centroids(layer: DataFrame, id_column: str, least_area: float) -> DataFrame:
     Each edge of the fill forms a signed triangle with a corner of the shape's box. The centre is
     the mean of those triangles' centres, weighted by their areas.
     """
-
-    def fill_edges(shapes):
-        shape, edges = even_odd_polygons(*shapes.ring_edges(), len(shapes)).ring_edges()
-        origin = np.column_stack([group_min(shape, v, len(shapes))[shape] for v in edges.T[:2]])
-        return shape, *origin.T, *(edges - np.tile(origin, 2)).T
-
     layer = layer.select(id_column, "geometry")
-    edges = map_shapes(layer, fill_edges, "x0 double, y0 double, x1 double, y1 double, x2 double, y2 double")
-    area = (F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2
+    adds = "x0 double, y0 double, x1 double, y1 double, x2 double, y2 double"
+    triangles = map_shapes(layer, _fill_edges, adds).selectExpr("*", "(x1 * y2 - x2 * y1) / 2 area")
+    sums = triangles.groupBy(id_column).agg(
+        F.sum("area").alias("fill"),
+        F.expr("min(x0) + try_divide(sum(area * (x1 + x2)), 3 * sum(area)) AS lon"),
+        F.expr("min(y0) + try_divide(sum(area * (y1 + y2)), 3 * sum(area)) AS lat"),
+    )
+    centres = checkpoint(sums.filter(F.col("fill") > least_area).drop("fill"))
+    covered = cover_join(centres, layer, on=[id_column]).selectExpr(id_column, "true is_covered")
+    return centres.join(covered, id_column, "left").fillna(False, ["is_covered"])
 
-    def centre(axis):
-        moment = F.sum(area * (F.col(f"{axis}1") + F.col(f"{axis}2")))
-        return F.min(f"{axis}0") + F.try_divide(moment, 3 * F.sum(area))
 
-    sums = edges.groupBy(id_column).agg(F.sum(area).alias("area"), centre("x").alias("lon"), centre("y").alias("lat"))
-    centres = checkpoint(sums.filter(F.col("area") > least_area).drop("area"))
-    covered = cover_join(centres, layer, on=[id_column]).select(id_column, F.lit(True).alias("is_covered"))
-    return centres.join(covered, id_column, "left").fillna(False, ["is_covered"])
+def _quartered(shape, centre, half):
+    centres = centre[:, None] + _QUARTERS * half[:, None, None] / 2
+    return np.repeat(shape, 4), centres.reshape(-1, 2), np.repeat(half / 2, 4)
 
 
-def _deepest_spots(shapes, least_area, share):
-    """Halve squares over each polygon, giving up those that cannot beat the best spot so far."""
-    fills = even_odd_polygons(*shapes.ring_edges(), len(shapes))
+def _deepest_spots(least_area, share, shapes):
+    """Quarter squares over each polygon, giving up those that cannot beat the best spot so far."""
+    edges = shapes.ring_edges()
+    fills, distance = even_odd_polygons(*edges, len(shapes)), outline_distance(*edges)
     large = fills.areas() > least_area
-    shape, edges = shapes.ring_edges()
-    distance = outline_distance(shape, edges)
-    part, size = fills.ring_part[fills.position_ring], len(fills.dim)
-    low, high = (np.column_stack([f(part, v, size) for v in fills.xy.T]) for f in (group_min, group_max))
-    start = large[fills.part_shape]
-    pending = [(fills.part_shape[start], (low + high)[start] / 2, (high - low)[start].max(axis=1) / 2)]
+    polygon = fills.ring_part[fills.position_ring]
+    low, high = group_boxes(polygon, fills.xy, fills.xy, len(fills.dim))
+    squares = fills.part_shape, (low + high) / 2, (high - low).max(axis=1) / 2
+    pending = [[values[large[fills.part_shape]] for values in squares]]
     depth, spot = np.zeros(len(shapes)), np.zeros((len(shapes), 2))
     while pending:
-        owner, centre, half = pending.pop()
-        clearance = distance(owner, centre)
-        clearance[~in_fill(owner, np.tile(centre, 2), shape, edges)] *= -1
-        best = first_per_group(owner, -clearance)
-        best = best[clearance[best] > depth[owner[best]]]
-        depth[owner[best]], spot[owner[best]] = clearance[best], centre[best]
-        hopeful = np.flatnonzero((clearance + half * 2**0.5) * share > depth[owner])
-        for at in range(0, len(hopeful), _SQUARES_PER_STEP):
-            rows = hopeful[at : at + _SQUARES_PER_STEP]
-            centres = centre[rows, None] + _QUARTERS * half[rows, None, None] / 2
-            pending.append((np.repeat(owner[rows], 4), centres.reshape(-1, 2), np.repeat(half[rows] / 2, 4)))
+        shape, centre, half = pending.pop()
+        clearance = distance(shape, centre)
+        clearance[~in_fill(shape, np.tile(centre, 2), *edges)] *= -1
+        best = first_per_group(shape, -clearance)
+        best = best[clearance[best] > depth[shape[best]]]
+        depth[shape[best]], spot[shape[best]] = clearance[best], centre[best]
+        hopeful = np.flatnonzero((clearance + half * 2**0.5) * share > depth[shape])
+        for start in range(0, len(hopeful), _SQUARES_PER_STEP):
+            rows = hopeful[start : start + _SQUARES_PER_STEP]
+            pending.append(_quartered(shape[rows], centre[rows], half[rows]))
     return np.flatnonzero(large), *spot[large].T, depth[large]
 
 
@@ -73,4 +78,4 @@ def label_points(layer: DataFrame, least_area: float, share: float = 0.92) -> Da
     Its distance to the nearest ring is at least ``share`` of the greatest that the fill allows.
     """
     adds = "lon double, lat double, clearance_deg double"
-    return map_shapes(layer, lambda shapes: _deepest_spots(shapes, least_area, share), adds)
+    return map_shapes(layer, partial(_deepest_spots, least_area, share), adds)

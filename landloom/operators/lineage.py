@@ -1,11 +1,12 @@
 """Keep intermediate results in the shared checkpoint folder, where they outlive any executor."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 
 from landloom.folders import shared_folder
 
-BROADCAST_BYTES = 128 << 20
-
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result."""
@@ -13,16 +14,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for loops: write ``rows`` as Parquet and continue from the files.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates.
+    After a few passes of a loop they have millions of digits and stall the planner. Files start
+    afresh with their real size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``checkpoint``, plus some aggregates of the rows taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return _measured(checkpoint, rows, measures)
 
 
-def join_side(rows: DataFrame, size: int | None, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark rows of a measured size in bytes for a broadcast if small, else for a shuffle.
+def measured_scratch_table(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``scratch_table``, plus some aggregates of the rows taken in the same pass."""
+    return _measured(scratch_table, rows, measures)
 
-    Spark's own estimate is no guide for rows that were computed rather than scanned.
-    """
-    return rows.hint("broadcast" if (size or 0) <= limit else "merge")
+
+def _measured(store: Callable, rows: DataFrame, measures: dict) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return store(rows.observe(observation, *named)), observation.get

@@ -10,10 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from landloom.operators.lineage import checkpoint
+from landloom.operators.lineage import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
 
+# A report of up to this many rows is ranked by merging the sorted rows of each task.
+SHORT_REPORT_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Carry:
@@ -91,12 +94,20 @@ def in_order(rows: DataFrame, order: Order, groups: Sequence[str] = (), **new: C
 def ranked_report(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
     """The rows, or only the first ``limit`` of them, with an integer ``rank`` in front."""
     if limit is None:
-        ranked = in_order(rows, order, rank=row_number())
-        return ranked.select(F.col("rank").cast("int"), *rows.columns)
+        rows, found = measured_checkpoint(rows, n=F.count("*"))
+        if found["n"] > SHORT_REPORT_ROWS:
+            ranked = in_order(rows, order, rank=row_number())
+            return ranked.select(F.col("rank").cast("int"), *rows.columns)
+        limit = found["n"]
     rank = F.row_number().over(Window.orderBy(*order))
     return first_rows(rows, order, limit).select(rank.alias("rank"), "*")
 
 
+def heaviest_first() -> Column:
+    """A struct with the row's ``id`` that sorts by descending ``weight`` and then by id."""
+    return F.struct(F.bitwise_not("weight").alias("lightness"), "id")
+
+
 def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows in a stated order. Each task keeps only its own best ``limit``."""
     return rows.orderBy(*order).limit(limit)

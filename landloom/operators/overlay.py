@@ -7,10 +7,10 @@ ordinary joins and aggregations over that table.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.kernels.faces import Mesh
@@ -18,8 +18,8 @@ from landloom.kernels.ragged import list_lengths, odd_rows, owners, pack_lists,
 from landloom.kernels.segments import SEGMENT_FIELDS, ray_crossings
 from landloom.operators.batches import map_batches
 from landloom.operators.grid import cut_edges, cut_world, filled
-from landloom.operators.lineage import checkpoint, measured_checkpoint
-from landloom.operators.outlines import EDGES_TYPE, Outlines, edge_sets, pack_edges, unpack_edges
+from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.outlines import EDGES_TYPE, pack_edges, unpack_edges
 
 WIDEST_CELL_DEG, NARROWEST_CELL_DEG = 4.0, 2.0**-16
 EDGES_PER_CELL = 200_000
@@ -34,9 +34,10 @@ def _bounded_cells(shapes: DataFrame, edges_per_cell: int) -> DataFrame:
     while True:
         pieces = pieces.withColumn("width", F.lit(width))
         pieces, found = measured_checkpoint(pieces, load=F.sum("load"))
-        crowded = pieces.groupBy(*_CELL).agg(F.sum("load").alias("total"))
-        crowded = crowded.filter(F.col("total") > edges_per_cell)
-        if (found["load"] or 0) <= edges_per_cell or width <= NARROWEST_CELL_DEG or crowded.isEmpty():
+        loads = pieces.groupBy(*_CELL).agg(F.sum("load").alias("total"))
+        crowded = loads.filter(F.col("total") > edges_per_cell)
+        all_fit = (found["load"] or 0) <= edges_per_cell or crowded.isEmpty()
+        if all_fit or width <= NARROWEST_CELL_DEG:
             return reduce(DataFrame.unionByName, settled, pieces)
         settled.append(pieces.join(crowded, _CELL, "left_anti"))
         width /= _DIVISIONS
@@ -47,7 +48,8 @@ def _bounded_cells(shapes: DataFrame, edges_per_cell: int) -> DataFrame:
         pieces = cut_edges(pieces.join(crowded, _CELL, "left_semi"), width, first, last)
 
 
-def _split_cells(batch, with_edges):
+def _split_cells(with_edges, batch):
+    """The faces of each cell. A piece owns a face if it encloses it an odd number of times."""
     pieces = batch["pieces"].flatten()
     piece, segments = unpack_edges(pieces.field("edges"))
     mesh = Mesh(owners(list_lengths(batch["pieces"]))[piece], segments)
@@ -57,9 +59,10 @@ def _split_cells(batch, with_edges):
 
     tail, head = mesh.tail[walls], mesh.head[walls]
     face, wall = ray_crossings(cell, probes, mesh.group[tail], mesh.segments(tail, head))
-    inside = odd_rows(face, piece[walls[wall]])
+    around = piece[walls[wall]]
+    inside = odd_rows(face, around)
     counts = np.bincount(face[inside], minlength=len(faces))
-    owned_by = pack_lists(counts, pieces.field("owner").take(piece[walls[wall[inside]]]))
+    owned_by = pack_lists(counts, pieces.field("owner").take(around[inside]))
     edges = [pack_edges(*faces.ring_edges(), len(faces))] if with_edges else []
     return cell, owned_by, faces.areas(), *edges
 
@@ -77,16 +80,22 @@ def overlay_faces(
     cells = pieces.groupBy(*_CELL).agg(F.collect_list(F.struct("owner", "edges")).alias("pieces"))
     adds = f"owners array<{shapes.schema['owner'].dataType.simpleString()}>, area double"
     adds += f", edges {EDGES_TYPE}" if with_edges else ""
-    faces = map_batches(cells, lambda batch: _split_cells(batch, with_edges), adds, _CELL)
+    faces = map_batches(cells, partial(_split_cells, with_edges), adds, _CELL)
     return faces.filter(F.size("owners") > 0)
 
 
-def undirected_edge() -> list[Column]:
-    """Columns x1, y1, x2, y2 in an order that is the same for both directions of an edge."""
-    x1, y1, x2, y2 = map(F.col, SEGMENT_FIELDS)
-    forward = (x1 < x2) | ((x1 == x2) & (y1 < y2))
-    pairs = zip(SEGMENT_FIELDS, (x2, y2, x1, y1))
-    return [F.when(forward, F.col(name)).otherwise(other).alias(name) for name, other in pairs]
+def fill_areas(faces: DataFrame) -> DataFrame:
+    """The whole area, ``fill``, of each ``owner``."""
+    owned = faces.select(F.explode("owners").alias("owner"), "area")
+    return owned.groupBy("owner").agg(F.sum("area").alias("fill"))
+
+
+def undirected_edges(faces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with each edge's x1, y1, x2 and y2, which are the same for both its directions."""
+    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
+    turned = zip(SEGMENT_FIELDS, ("x2", "y2", "x1", "y1"))
+    ends = (f"if({forward}, {name}, {other}) AS {name}" for name, other in turned)
+    return faces.select(*keys, F.inline("edges")).selectExpr(*keys, *ends)
 
 
 def merge_faces(faces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,106 +104,6 @@ def merge_faces(faces: DataFrame, keys: Sequence[str]) -> DataFrame:
     Inner edges occur twice and cancel in an aggregation, so the task that builds a shape
     receives only its final outline.
     """
-    edges = faces.select(*keys, F.inline("edges")).select(*keys, *undirected_edge())
-    outer = edges.groupBy(*edges.columns).count().filter(F.col("count") % 2 == 1)
-    return filled(outer.groupBy(*keys).agg(F.collect_list(F.struct(*SEGMENT_FIELDS)).alias("edges")))
-
-
-def dissolve(layer: DataFrame, key: str, **tuning) -> DataFrame:
-    """Merge the fills of the usable shapes that share a key. ``n_shapes`` counts them."""
-    sets = checkpoint(edge_sets(layer.select(F.struct(key).alias("scope"), "geometry"), True))
-    distinct = sets.dropDuplicates(["scope", "digest"]).withColumn("owner", F.lit(True))
-    merged = merge_faces(overlay_faces(distinct, with_edges=True, **tuning), ["scope"])
-    counted = sets.groupBy("scope").agg(F.count("*").alias("n_shapes")).join(merged, "scope", "left")
-    empty_polygon = F.unhex(F.lit("010300000000000000"))
-    return counted.fillna(0.0, ["area_deg2", "outline_deg"]).select(
-        "scope.*", "n_shapes", "area_deg2", "outline_deg", F.coalesce("geometry", empty_polygon).alias("geometry")
-    )
-
-
-def _fill_areas(faces: DataFrame) -> DataFrame:
-    owned = faces.select(F.explode("owners").alias("owner"), "area")
-    return owned.groupBy("owner").agg(F.sum("area").alias("fill"))
-
-
-def overlaps(layer: DataFrame, id_column: str, least_area: float, **tuning) -> DataFrame:
-    """Pairs ``id_a`` < ``id_b`` whose fills share more than ``least_area``.
-
-    Also gives the shared ``area`` and both whole areas, ``fill_a`` and ``fill_b``.
-    """
-    outlines = Outlines.of(layer.select(id_column, "geometry"), id_column, fill_only=True)
-    owner = F.struct("shape_id", (F.col("copies") > 1).alias("repeated"))
-    faces = overlay_faces(outlines.shapes.withColumn("owner", owner), **tuning)
-    faces = checkpoint(faces.groupBy(F.sort_array("owners").alias("owners")).agg(F.sum("area").alias("area")))
-    a, b = F.col("a.shape_id"), F.col("b.shape_id")
-    pairs = (
-        faces.withColumn("a", F.explode("owners"))
-        .withColumn("b", F.explode("owners"))
-        .filter((a != b) | F.col("a.repeated"))
-        .groupBy(a.alias("shape_a"), b.alias("shape_b"))
-        .agg(F.sum("area").alias("area"))
-        .filter(F.col("area") > least_area)
-    )
-    members = outlines.members.join(_fill_areas(faces).select("owner.shape_id", "fill"), "shape_id")
-    for side in "ab":
-        renamed = members.select("shape_id", id_column, "fill").toDF(f"shape_{side}", f"id_{side}", f"fill_{side}")
-        pairs = pairs.join(renamed, f"shape_{side}")
-    return pairs.filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b", "area", "fill_a", "fill_b")
-
-
-class Intersection:
-    """The common ground of two layers, each given with the name of its id column.
-
-    Pairs that share no more than ``least_area`` are left out of every result.
-    """
-
-    def __init__(self, left, left_id, right, right_id, least_area, with_geometry=False, **tuning):
-        self.left = Outlines.of(left, left_id, fill_only=True)
-        self.right = Outlines.of(right, right_id, fill_only=True)
-        self.with_geometry = with_geometry
-        nobody = F.lit(None).cast("long")
-        shapes = (
-            side.shapes.select(F.struct(a.alias("left"), b.alias("right")).alias("owner"), "edges")
-            for side, a, b in ((self.left, F.col("shape_id"), nobody), (self.right, nobody, F.col("shape_id")))
-        )
-        faces = checkpoint(overlay_faces(reduce(DataFrame.union, shapes), with_geometry, **tuning)
-                           .withColumn("face", F.monotonically_increasing_id()))
-        self._fills = _fill_areas(faces)
-        self._shared = faces.withColumn("left", F.explode(F.array_compact("owners.left")))
-        self._shared = self._shared.withColumn("right", F.explode(F.array_compact("owners.right")))
-        totals = self._shared.groupBy("left", "right").agg(F.sum("area").alias("area"))
-        self._pairs = totals.filter(F.col("area") > least_area)
-
-    def pairs(self) -> DataFrame:
-        """Both layers' attributes, the common ``area``, ``left_fill``, ``right_fill`` and any WKB."""
-        pairs = self._pairs
-        if self.with_geometry:
-            merged = merge_faces(self._shared, ["left", "right"])
-            pairs = pairs.join(merged.select("left", "right", "geometry"), ["left", "right"])
-        for name, side in (("left", self.left), ("right", self.right)):
-            fills = self._fills.select(f"owner.{name}", F.col("fill").alias(f"{name}_fill"))
-            members = side.members.drop("copies").withColumnRenamed("shape_id", name)
-            pairs = pairs.join(fills, name).join(members, name)
-        return pairs.drop("left", "right")
-
-    def covered_right(self) -> DataFrame:
-        """Each usable right shape with ``covered``: its area under at least one of its partners."""
-        faces = self._shared.join(self._pairs, ["left", "right"], "left_semi")
-        once = faces.select(F.col("right").alias("shape_id"), "face", "area").distinct()
-        covered = once.groupBy("shape_id").agg(F.sum("area").alias("covered"))
-        members = self.right.members.join(covered, "shape_id", "left")
-        return members.fillna(0.0, ["covered"]).drop("shape_id", "copies")
-
-
-def fill_changes(before: DataFrame, after: DataFrame, key: str, **tuning) -> DataFrame:
-    """For each key with a fill in either layer, the area ``gained`` and the area ``lost``."""
-    states = (
-        layer.select(F.col(key).alias("scope"), F.lit(name).alias("owner"), "geometry")
-        for name, layer in (("lost", before), ("gained", after))
-    )
-    faces = overlay_faces(edge_sets(reduce(DataFrame.union, states), fill_only=True), **tuning)
-    alone = (
-        F.sum(F.when(F.col("owners") == F.lit([name]), F.col("area")).otherwise(0.0)).alias(name)
-        for name in ("gained", "lost")
-    )
-    return faces.groupBy(F.col("scope").alias(key)).agg(*alone)
+    uses = undirected_edges(faces, keys).groupBy(*keys, *SEGMENT_FIELDS).count()
+    outline = F.collect_list(F.struct(*SEGMENT_FIELDS)).alias("edges")
+    return filled(uses.filter(F.col("count") % 2 == 1).groupBy(*keys).agg(outline))

@@ -28,7 +28,8 @@ def point_extent(names: Sequence[str] = BOUNDS, x: str = "lon", y: str = "lat")
 
 def fault_counts() -> list[Column]:
     """Aggregates ``null_geom``, ``empty_geom`` and ``invalid_geom`` over quality flags."""
-    return [F.count_if(f"is_{fault}").alias(f"{fault}_geom") for fault in ("null", "empty", "invalid")]
+    faults = ("null", "empty", "invalid")
+    return [F.count_if(f"is_{fault}").alias(f"{fault}_geom") for fault in faults]
 
 
 def null_counts(rows: DataFrame, fields: Sequence[str]) -> list[Column]:

@@ -1,257 +1,218 @@
-"""Exact searches by distance and by window, all built on the block join."""
+"""Exact searches among points by distance on the sphere and by window.
+
+Points that share a position are folded into one *spot* first. Spots are divided into blocks, a
+search is joined to the few blocks that can matter, and a block that lies wholly inside a search
+is answered from its totals. No list of all near pairs is ever built.
+"""
+
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.projection import z_order
-from landloom.functions.sphere import EARTH_RADIUS_M, chord, unit_vector
-from landloom.kernels.ragged import field_matrix, list_lengths, owners, run_starts
-from landloom.kernels.segments import outline_distance, segment_distance
-from landloom.kernels.shapes import read_shapes
-from landloom.operators.batches import bundled, map_batches, map_shapes
-from landloom.operators.blocks import (
-    BlockIndex,
-    BlockSizes,
-    pack_items,
-    squared_distances,
-    squared_gaps,
-)
+from landloom.functions.sphere import EARTH_RADIUS_M, VECTOR, chord, with_unit_vector
+from landloom.kernels.nearness import huddles, squared_distances
+from landloom.kernels.ragged import component_roots
+from landloom.operators.batches import as_matrix
+from landloom.operators.blocks import POINTS_PER_BLOCK, Blocks
+from landloom.operators.columns import existing
 from landloom.operators.graph import connected_components
-from landloom.operators.lineage import checkpoint
-from landloom.operators.ordering import top_per_group
+from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.operators.ordering import heaviest_first, top_per_group
 
 _SPOT = ["lon", "lat"]
-_POINTS_PER_STEP = 1 << 15
-
-
-def _on_sphere(points: DataFrame, *extra_axes: Column) -> DataFrame:
-    return points.withColumn("at", F.array(*unit_vector(), *extra_axes))
+_SUMS = {"count": F.sum, "total": F.sum}
+# Distances are ranked in millimetres, so a point up to two millimetres farther may still tie.
+_TIE = 0.002 / EARTH_RADIUS_M
+# No two unit vectors are this far apart.
+_UNLIMITED = 3.0
+# The halves of a kind as two more axes, with steps that put every other kind out of reach.
+_KIND_AXES = {"kind_high": "4d * shiftright(kind, 32)", "kind_low": f"4d * (kind & {2**32 - 1})"}
 
 
-def _on_plane(points: DataFrame) -> DataFrame:
-    return points.withColumn("at", F.array(*_SPOT))
-
-
-def _spots(points: DataFrame) -> DataFrame:
-    """One row per distinct position of rows of (id, lon, lat, weight), led by its heaviest."""
-    heaviest = F.min(F.struct(F.bitwise_not("weight").alias("lightness"), "id"))
-    return points.groupBy(*_SPOT).agg(
-        heaviest["id"].alias("id"),
-        F.count("*").alias("count"),
-        F.sum("weight").alias("total"),
-        F.max("weight").alias("peak"),
-    )
+def _added_up(rows: DataFrame, keys: list[str], totals: dict) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(add_up(name).alias(name) for name, add_up in totals.items()))
 
 
-def _totals(queries, items, inside):
-    """An answer for each query with the totals and the heaviest of the items inside it."""
-    some = inside.any(axis=1)
-    answers, inside = queries[some], inside[some]
-    heaviest = inside.argmax(axis=1)
-    answers["match"], answers["peak"] = items["id"][heaviest], items["peak"][heaviest]
-    answers["count"], answers["total"] = inside @ items["count"].copy(), inside @ items["total"].copy()
-    return answers
+def _sums_in_reach(limit: float, searches: pa.Table, spots: pa.Table) -> pa.Table:
+    centres, others = as_matrix(searches, VECTOR), as_matrix(spots, VECTOR)
+    values = as_matrix(spots, _SUMS)
+    sums = np.empty((len(_SUMS), len(searches)), np.int64)
+    for members, least, greatest in huddles(centres, others):
+        certain = greatest <= limit
+        doubtful = np.flatnonzero((least <= limit) & ~certain)
+        inside = squared_distances(centres[:, members], others[:, doubtful]) <= limit
+        for row, value in zip(sums, values):
+            row[members] = np.einsum("ij,j->i", inside, value[doubtful]) + value[certain].sum()
+    return pa.table([*searches.select(_SPOT).columns, *sums], [*_SPOT, *_SUMS])
 
 
-def _pairs(queries, query, matches, reach=0.0):
-    answers = queries[query]
-    answers["match"], answers["reach"] = matches, reach
-    return answers
-
-
-def totals_within(points: DataFrame, metres: float, sizes=BlockSizes()) -> DataFrame:
+def totals_within(points: DataFrame, metres: float, block: int = POINTS_PER_BLOCK) -> DataFrame:
     """Add ``near_count`` and ``near_total`` to rows of (id, lon, lat, weight).
 
     They count the points at most ``metres`` away on the sphere and sum their weights, the point
     itself included.
     """
-    limit = chord(metres) ** 2
-
-    def visit(queries, items, at_bottom):
-        at = queries["at"]
-        if at_bottom:
-            return _totals(queries, items, squared_distances(at, items["at"]) <= limit), None
-        inside = squared_gaps(at, at, items["high"], items["low"]) <= limit
-        meets = squared_gaps(at, at, items["low"], items["high"]) <= limit
-        return _totals(queries, items, inside), meets & ~inside
-
-    tally = F.min("id").alias("id"), F.count("*").alias("count"), F.sum("weight").alias("total")
-    spots = checkpoint(points.groupBy(*_SPOT).agg(*tally))
-    index = BlockIndex(_on_sphere(spots).withColumn("reach", F.lit(chord(metres))), 3, [z_order()], sizes)
-    found = index.search(index.blocks, visit, ["id", "count", "total"])
-    sums = found.groupBy("id").agg(F.sum("count").alias("near_count"), F.sum("total").alias("near_total"))
-    return points.join(spots.select("id", *_SPOT).join(sums, "id").drop("id"), _SPOT)
+    reach = chord(metres)
+    units = points.selectExpr("id", *_SPOT, "1L AS count", "weight AS total")
+    spots = _added_up(units, _SPOT, {"id": F.min, **_SUMS})
+    blocks = Blocks(with_unit_vector(spots), VECTOR, block, _SUMS)
+    reached = blocks.boxes.covering(
+        blocks.points.select(*_SPOT, *VECTOR),
+        meets=blocks.boxes.least_distance() <= reach,
+        holds=blocks.boxes.greatest_distance() < reach,
+    )
+    reached, found = measured_checkpoint(reached, visits=F.count("box_id"))
+    counted = blocks.visit(
+        reached.filter("box_id IS NOT NULL").drop("whole"),
+        found["visits"],
+        partial(_sums_in_reach, reach**2),
+        "lon double, lat double, count long, total long",
+    )
+    held = reached.filter("whole IS NOT NULL").select(*_SPOT, "whole.count", "whole.total")
+    sums = _added_up(counted.union(held), _SPOT, _SUMS)
+    return points.join(sums.toDF(*_SPOT, "near_count", "near_total"), _SPOT)
 
 
-def totals_in_windows(windows: DataFrame, points: DataFrame, sizes=BlockSizes()) -> DataFrame:
+def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -> DataFrame:
     """``id``, ``count``, ``total`` and ``top_id`` of the points strictly inside each window.
 
     Windows are rows of (id, xmin, ymin, xmax, ymax); several disjoint ones may share an id.
-    Points are rows of (id, lon, lat, weight). Windows without points are left out.
+    Points are rows of (id, lon, lat, weight), and the top one is the heaviest, ties going to the
+    lowest id. Windows without points are left out.
     """
 
-    def visit(queries, items, at_bottom):
-        def strictly(low, high):
-            (west, south), (east, north) = queries["low"].T[..., None], queries["high"].T[..., None]
-            return (west < low[:, 0]) & (south < low[:, 1]) & (high[:, 0] < east) & (high[:, 1] < north)
-
-        inside = strictly(items["low"], items["high"])
-        follow = None if at_bottom else strictly(items["high"], items["low"]) & ~inside
-        return _totals(queries, items, inside), follow
-
-    low, high = F.array("xmin", "ymin"), F.array("xmax", "ymax")
-    asked = windows.withColumns({"at": low, "low": low, "high": high})
-    index = BlockIndex(_on_plane(_spots(points)), 2, [z_order()], sizes)
-    queries = pack_items(asked, 2, [z_order("xmin", "ymin")], sizes)
-    found = index.search(queries, visit, ["id", "count", "total", "peak", "match"])
-    return found.groupBy("id").agg(
-        F.sum("count").alias("count"),
-        F.sum("total").alias("total"),
-        F.min(F.struct(F.bitwise_not("peak"), "match"))["match"].alias("top_id"),
+    def between(west, south, east, north):
+        return F.expr(f"xmin < {west} AND ymin < {south} AND {east} < xmax AND {north} < ymax")
+
+    totals = {**_SUMS, "top": F.min}
+    units = points.withColumns({"count": F.lit(1), "total": F.col("weight")})
+    spots = _added_up(units.withColumn("top", heaviest_first()), _SPOT, {"id": F.min, **totals})
+    blocks = Blocks(spots, _SPOT, block, totals)
+    reached = blocks.boxes.covering(
+        windows,
+        meets=between("lon_max", "lat_max", "lon_min", "lat_min"),
+        holds=between("lon_min", "lat_min", "lon_max", "lat_max"),
     )
-
-
-def _narrow(queries, distances, k, slack):
-    """Shrink each query's reach to its k-th smallest of some squared distances to real items."""
-    if distances.shape[1] >= k:
-        kth = np.sqrt(np.partition(distances, k - 1, axis=1)[:, k - 1])
-        queries["reach"] = np.minimum(queries["reach"], kth + slack)
-    return queries["reach"][:, None] ** 2
-
-
-def _toward_nearest(queries, summaries, k, slack):
-    at = queries["at"]
-    limit = _narrow(queries, squared_distances(at, summaries["at"]), k, slack)
-    return queries[:0], squared_gaps(at, at, summaries["low"], summaries["high"]) <= limit
-
-
-def nearest_points(origins: DataFrame, targets: DataFrame, k: int, sizes=BlockSizes()) -> DataFrame:
-    """The k nearest targets of each origin on the sphere, however far they are.
-
-    Both are rows of (id, lon, lat). Returns ``id``, ``rank``, ``match`` and ``distance_m``,
-    ranked by the distance rounded to millimetres and then by the target's id.
-    """
-    slack = 0.002 / EARTH_RADIUS_M
-
-    def visit(queries, items, at_bottom):
-        if not at_bottom:
-            return _toward_nearest(queries, items, k, slack)
-        distances = squared_distances(queries["at"], items["at"])
-        query, item = np.nonzero(distances <= _narrow(queries, distances, k, slack))
-        opposite = np.linalg.norm(queries["at"][query] + items["at"][item], axis=1)
-        metres = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(distances[query, item]), opposite)
-        return _pairs(queries, query, items["id"][item], np.round(metres, 3)), None
-
-    contenders = top_per_group(targets, _SPOT, ["id"], k)
-    index = BlockIndex(_on_sphere(contenders), 3, [z_order()], sizes)
-    queries = pack_items(_on_sphere(origins).withColumn("reach", F.lit(3.0)), 3, [z_order()], sizes)
-    found = index.search(queries, visit, ["id", "match", "reach"]).withColumnRenamed("reach", "distance_m")
-    return top_per_group(found, ["id"], ["distance_m", "match"], k)
-
-
-def nearest_shapes(
-    points: DataFrame, layer: DataFrame, reach: float, tie: float = 1e-12, sizes=BlockSizes()
+    held = reached.filter("whole IS NOT NULL").select("id", "whole.*").drop("n_points")
+    inside = reached.join(blocks.points.drop("id"), "box_id").filter(between(*_SPOT, *_SPOT))
+    found = _added_up(inside.select("id", *totals).union(held), ["id"], totals)
+    return found.selectExpr("id", *_SUMS, "top.id AS top_id")
+
+
+def _nearest_in_block(k: int, searches: pa.Table, targets: pa.Table) -> pa.Table:
+    """The k nearest targets of each search and their ties, with the reach that they prove."""
+    origins, others = as_matrix(searches, VECTOR), as_matrix(targets, VECTOR)
+    reach, pairs = searches["reach"].to_numpy().copy(), []
+
+    def kth(squares):
+        if squares.shape[-1] < k:
+            return _UNLIMITED
+        return np.sqrt(np.partition(squares, k - 1)[..., k - 1]) + _TIE
+
+    for members, least, greatest in huddles(origins, others):
+        possible = np.flatnonzero(least <= min(kth(greatest), reach[members].max()) ** 2)
+        squares = squared_distances(origins[:, members], others[:, possible])
+        reach[members] = np.minimum(reach[members], kth(squares))
+        member, other = np.nonzero(squares <= reach[members, None] ** 2)
+        pairs.append((members[member], possible[other]))
+
+    search, target = map(np.concatenate, zip(*pairs))
+    a, b = origins[:, search], others[:, target]
+    angle = 2 * np.arctan2(np.linalg.norm(a - b, axis=0), np.linalg.norm(a + b, axis=0))
+    ids = searches["id"].take(search), targets["id"].take(target)
+    metres = (angle * EARTH_RADIUS_M).round(3)
+    return pa.table([*ids, metres, reach[search]], ["id", "match", "distance_m", "reach"])
+
+
+def nearest_points(
+    origins: DataFrame, targets: DataFrame, k: int, block: int = POINTS_PER_BLOCK
 ) -> DataFrame:
-    """``id``, ``match`` and planar ``distance`` of the nearest boundary within ``reach``.
+    """The k nearest targets of each origin on the sphere, however far they are.
 
-    Points are rows of (id, lon, lat) and the layer has (id, geometry). Among shapes within
-    ``tie`` of the least distance, the lowest id wins.
-    """
+    Both are rows of (id, lon, lat). Returns ``id``, ``match``, ``distance_m`` and ``rank``,
+    ranked by the distance in whole millimetres and then by the target's id.
 
-    def boundary(shapes):
-        ring, segments = shapes.outline()
-        return shapes.ring_shape[ring], *segments.T
-
-    def visit(queries, items, at_bottom):
-        answers, follow = _toward_nearest(queries, items, 1, 2 * tie)
-        if not at_bottom:
-            return answers, follow
-        query, item = np.nonzero(follow)
-        far_end = np.where(items["at"] == items["low"], items["high"], items["low"])
-        distance = segment_distance(queries["at"][query], np.hstack([items["at"], far_end])[item])
-        close = distance <= queries["reach"][query]
-        return _pairs(queries, query[close], items["id"][item[close]], distance[close]), None
-
-    segments = map_shapes(layer, boundary, "lon double, lat double, x2 double, y2 double")
-    box = {
-        name: F.array(pick("lon", "x2"), pick("lat", "y2"))
-        for name, pick in (("low", F.least), ("high", F.greatest))
-    }
-    index = BlockIndex(_on_plane(checkpoint(segments)).withColumns(box), 2, [z_order()], sizes)
-    queries = pack_items(_on_plane(points).withColumn("reach", F.lit(reach + 2 * tie)), 2, [z_order()], sizes)
-    found = checkpoint(index.search(queries, visit, ["id", "match", "reach"]))
-    least = found.groupBy("id").agg(F.min("reach").alias("distance")).filter(F.col("distance") <= reach)
-    tied = found.join(least, "id").filter(F.col("reach") <= F.col("distance") + tie)
-    return tied.groupBy("id", "distance").agg(F.min("match").alias("match"))
-
-
-def boundary_distances(pairs: DataFrame, layer: DataFrame, key: str) -> DataFrame:
-    """Add to points the planar ``distance`` to the boundary of the usable shape named by ``key``.
-
-    Points go to their shape in bounded bundles, so a shape is not copied for each point and a
-    shape with very many points is still shared among tasks.
+    An origin first looks into the blocks whose box it lies in. That usually settles it, and
+    otherwise bounds the second look into the blocks nearby.
     """
-    rows = bundled(pairs, key).join(layer.select(key, "geometry"), key)
+    contenders = top_per_group(targets.select("id", *_SPOT), _SPOT, ["id"], k).drop("rank")
+    blocks = Blocks(with_unit_vector(contenders), VECTOR, block)
+    searches = checkpoint(with_unit_vector(origins).select("id", *VECTOR))
+    inside = blocks.boxes.least_distance() == 0
 
-    def measure(batch):
-        shapes, points = read_shapes(batch["geometry"]), batch["bundle"].flatten()
-        ring, segments = shapes.outline()
-        distance = outline_distance(shapes.ring_shape[ring], segments)
-        row, xy = owners(list_lengths(batch["bundle"])), field_matrix(points, _SPOT)
-        steps = (slice(at, at + _POINTS_PER_STEP) for at in range(0, len(row), _POINTS_PER_STEP))
-        return row, points, np.concatenate([distance(row[step], xy[step]) for step in steps])
+    def look(visits):
+        visits = visits.select("id", *VECTOR, "reach", "box_id")
+        visits, found = measured_checkpoint(visits, n=F.count("*"))
+        schema = "id long, match long, distance_m double, reach double"
+        return blocks.visit(visits, found["n"], partial(_nearest_in_block, k), schema)
 
-    point_type = rows.schema["bundle"].dataType.elementType.simpleString()
-    measured = map_batches(rows, measure, f"point {point_type}, distance double", [key])
-    return measured.select(key, "point.*", "distance")
+    at_home = blocks.boxes.meeting(searches, inside).withColumn("reach", F.lit(_UNLIMITED))
+    first = checkpoint(look(at_home))
+    proven = first.groupBy("id").agg(F.min("reach").alias("reach"))
+    bounded = searches.join(proven, "id", "left").fillna(_UNLIMITED, ["reach"])
+    second = look(blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE).filter(~inside))
+    return top_per_group(first.union(second).drop("reach"), ["id"], ["distance_m", "match"], k)
 
 
-def _chain_links(queries, items, near):
-    """Links that connect the same points as all pairs in ``near``, but far fewer of them.
+def _links_in_reach(axes: list, limit: float, searches: pa.Table, cores: pa.Table) -> pa.Table:
+    """Links that connect the same core spots as all near pairs would, but at most one per spot.
 
-    A core query is linked to its first near item, and that item to the query's other items.
+    A search that is not itself a core spot is linked to every core spot near it.
     """
-    core = near.any(axis=1) & (queries["peak"] > 0)
-    query, item = np.nonzero(near & ~core[:, None])
-    loose = _pairs(queries, query, items["id"][item])
-    if not core.any():
-        return loose
-    first = near[core].argmax(axis=1)
-    order = np.argsort(first)
-    starts = np.flatnonzero(run_starts(first[order]))
-    hub, item = np.nonzero(np.logical_or.reduceat(near[core][order], starts))
-    onward = _pairs(items, first[order[starts[hub]]], items["id"][item])
-    return np.concatenate([loose, _pairs(queries, core, items["id"][first]), onward])
-
-
-def chain_clusters(points: DataFrame, metres: float, sizes=BlockSizes()) -> DataFrame:
-    """Add ``cluster`` to rows of (id, lon, lat, core, kind), as in DBSCAN.
-
-    Core points of one ``kind`` (a long) that are joined by steps of at most ``metres`` form a
-    cluster, named by its lowest id. Any other point takes the lowest cluster within one step,
-    or null; such points must have few core points around them.
+    centres, others = as_matrix(searches, axes), as_matrix(cores, axes)
+    is_core = np.append(searches["core"].to_numpy(), np.ones(len(cores), bool))
+    ids, pairs = np.append(searches["id"].to_numpy(), cores["id"].to_numpy()), []
+    for members, least, greatest in huddles(centres, others):
+        shared = np.flatnonzero(greatest <= limit) if is_core[members].all() else members[:0]
+        least[shared] = np.inf
+        doubtful = np.flatnonzero(least <= limit)
+        near = squared_distances(centres[:, members], others[:, doubtful]) <= limit
+        if len(shared):
+            # A spot near every member ties them all together, with whatever any of them reaches.
+            tied = np.append(members, len(searches) + np.append(shared, doubtful[near.any(axis=0)]))
+            pairs.append((tied, np.full_like(tied, tied[0])))
+        else:
+            member, other = np.nonzero(near)
+            pairs.append((members[member], len(searches) + doubtful[other]))
+
+    a, b = map(np.concatenate, zip(*pairs))
+    chained = is_core[a]
+    spots, node = np.unique(ids, return_inverse=True)
+    roots = spots[component_roots(len(spots), node[a[chained]], node[b[chained]])]
+    joined = roots != spots
+    a, b = np.append(spots[joined], ids[a[~chained]]), np.append(roots[joined], ids[b[~chained]])
+    return pa.table({"a": a, "b": b, "core": np.arange(len(a)) < joined.sum()})
+
+
+def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLOCK) -> DataFrame:
+    """Add ``cluster`` to rows of (id, lon, lat, core), as in DBSCAN.
+
+    Core points that are joined by steps of at most ``metres`` form a cluster, named by its lowest
+    id. Any other point takes the lowest cluster within one step, or null; such points must have
+    few core points around them. Points that differ in an optional long ``kind`` are never joined.
     """
-    limit = chord(metres) ** 2
-
-    def visit(queries, items, at_bottom):
-        at, core = queries["at"], items["peak"] > 0
-        near = (squared_distances(at, items["at"]) <= limit) & core
-        if at_bottom:
-            return _chain_links(queries, items, near), None
-        near &= ((items["high"] - items["low"]) ** 2).sum(axis=1) <= limit
-        meets = squared_gaps(at, at, items["low"], items["high"]) <= limit
-        return _chain_links(queries, items, near), meets & core & ~near
-
-    # Two more axes hold the kind's halves, which puts different kinds out of each other's reach.
-    apart = (4.0 * half for half in (F.shiftright("kind", 32), F.col("kind").bitwiseAND(2**32 - 1)))
-    spot = ["kind", "core", *_SPOT]
+    reach, kinds = chord(metres), existing(points, ["kind"])
+    apart = {axis: F.expr(sql) for axis, sql in _KIND_AXES.items()} if kinds else {}
+    spot, axes = [*kinds, "core", *_SPOT], [*VECTOR, *apart]
     spots = checkpoint(points.groupBy(*spot).agg(F.min("id").alias("id")))
-    marks = {"peak": F.col("core").cast("long"), "reach": F.lit(chord(metres))}
-    index = BlockIndex(_on_sphere(spots, *apart).withColumns(marks), 5, [F.col("kind"), z_order()], sizes)
-    links = checkpoint(index.search(index.blocks, visit, ["id", "match", "peak"]).toDF("a", "b", "core"))
-    cores = connected_components(links.filter("core > 0")).select("node", "component")
-    cores = checkpoint(cores).toDF("b", "cluster")
-    fringe = links.filter("core = 0").join(cores, "b").groupBy("a").agg(F.min("cluster"))
-    clusters = spots.join(cores.union(fringe).toDF("id", "cluster"), "id").drop("id")
+    placed = with_unit_vector(spots).withColumns(apart)
+    blocks = Blocks(placed.filter("core"), axes, block, sort_first=kinds)
+    visits = blocks.boxes.meeting(placed, blocks.boxes.least_distance() <= reach)
+    visits = visits.select("id", "core", *axes, "box_id")
+    visits, found = measured_checkpoint(visits, n=F.count("*"))
+    link = partial(_links_in_reach, axes, reach**2)
+    links = checkpoint(blocks.visit(visits, found["n"], link, "a long, b long, core boolean"))
+
+    chains = connected_components(links.filter("core"))
+    own = spots.filter("core").selectExpr("id AS node", *spot)
+    fringe = spots.join(links.filter("NOT core").selectExpr("a AS id", "b AS node"), "id")
+    clusters = (
+        own.union(fringe.select(*own.columns))
+        .join(chains, "node", "left")
+        .groupBy(*spot)
+        .agg(F.min(F.coalesce("component", "node")).alias("cluster"))
+    )
     return points.join(clusters, spot, "left")

@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import bounds, decoded, is_empty, parts_of_dimension, paths
 from landloom.functions.text import named
+from landloom.operators.batches import map_shapes
 from landloom.operators.columns import existing
 from landloom.operators.ordering import Order, first_rows
 from landloom.operators.validity import with_quality_flags
@@ -23,6 +25,11 @@ def without_empty_shapes(layer: DataFrame) -> DataFrame:
     return decoded(layer).filter(~is_empty())
 
 
+def usable_shapes(layer: DataFrame) -> DataFrame:
+    """Keep the shapes that are readable, not empty and finite, in the form they came in."""
+    return map_shapes(layer, lambda shapes: [np.flatnonzero(shapes.usable)], "", keep_geometry=True)
+
+
 def without_bad_shapes(layer: DataFrame) -> DataFrame:
     """Drop missing, empty and invalid shapes."""
     flagged = with_quality_flags(layer, keep_geometry=True)
@@ -70,13 +77,14 @@ def inside_envelope(layer: DataFrame, envelope: tuple[float, ...]) -> DataFrame:
         upright = (a["x"] == b["x"]) & a["x"].isin(xmin, xmax)
         return ~upright & ~((a["y"] == b["y"]) & a["y"].isin(ymin, ymax))
 
-    def passes_east_of_centre(a, b):
+    def east_of_centre(a, b):
         middle = (ymin + ymax) / 2
         return (a["x"] == xmax) & ((a["y"] > middle) != (b["y"] > middle))
 
     rings = F.flatten(parts_of_dimension(2)["rings"])
-    turns = F.aggregate(rings, F.lit(0), lambda n, ring: n + _edge_count(ring, passes_east_of_centre))
-    reaches = F.exists(paths(), lambda path: _edge_count(path, leaves_sides) > 0) | (turns % 2 == 1)
+    passes = F.aggregate(rings, F.lit(0), lambda n, ring: n + _edge_count(ring, east_of_centre))
+    surrounds = passes % 2 == 1
+    reaches = F.exists(paths(), lambda path: _edge_count(path, leaves_sides) > 0) | surrounds
     if "bbox" in layer.columns:
         layer = layer.filter(fits(F.col("bbox")))
     return decoded(layer).filter(F.exists(F.array(bounds()), fits) & reaches)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from landloom.functions.geometry import GEOMETRY_TYPE
 from landloom.functions.projection import MERCATOR_MAX_LATITUDE, MERCATOR_RADIUS_M
 from landloom.kernels.ragged import offsets, ranges, run_starts
-from landloom.kernels.segments import close_pairs, in_fill, segment_distance
+from landloom.kernels.segments import close_pairs, group_boxes, in_fill, segment_distance
 from landloom.kernels.shapes import to_structs
 from landloom.operators.batches import map_shapes
 from landloom.operators.validity import faults
@@ -41,8 +41,8 @@ def _jumping(shapes, kept, start, stop):
     span, at = ranges(start, stop + 1)
     loops = np.hstack([xy[at], xy[np.where(at == stop[span], start[span], at + 1)]])
     vertex = np.flatnonzero(kept & np.isin(shape, shape[start]))
-    first = offsets(stop + 1 - start)[:-1]
-    low, high = (np.vstack([f.reduceat(xy[at], first), xy[vertex]]) for f in (np.minimum, np.maximum))
+    swept_boxes = group_boxes(span, xy[at], xy[at], len(start))
+    low, high = (np.vstack([corner, xy[vertex]]) for corner in swept_boxes)
     i, j = np.sort(close_pairs(np.append(shape[start], shape[vertex]), low, high), axis=0)
     mixed = (i < len(start)) & (j >= len(start))
     i, spot = i[mixed], xy[vertex[j[mixed] - len(start)]]
@@ -52,19 +52,28 @@ def _jumping(shapes, kept, start, stop):
     return np.bincount(i[swept], minlength=len(start)) > 0
 
 
-def simplified(shapes, metres):
-    """Simplify a batch of valid shapes. Distances are Mercator metres; validity is in degrees."""
-    lon, lat = shapes.xy[:, 0], np.clip(shapes.xy[:, 1], -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE)
-    flat = MERCATOR_RADIUS_M * np.column_stack([np.radians(lon), np.arcsinh(np.tan(np.radians(lat)))])
-    polar = np.unique(shapes.position_shape[lat != shapes.xy[:, 1]])
-    clamped = replace(shapes, xy=np.column_stack([lon, lat]))
+def _on_mercator_map(shapes):
+    """(the shapes with clamped latitudes where that keeps them valid, their Mercator positions)."""
+    lon, lat = shapes.xy.T
+    on_map = np.clip(lat, -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE)
+    flat = np.column_stack([np.radians(lon), np.arcsinh(np.tan(np.radians(on_map)))])
+    polar = np.unique(shapes.position_shape[on_map != lat])
+    clamped = replace(shapes, xy=np.column_stack([lon, on_map]))
     crushed = polar[faults(clamped.take(polar)) != ""]
-    shapes = clamped.put(crushed, shapes.take(crushed))
+    return clamped.put(crushed, shapes.take(crushed)), MERCATOR_RADIUS_M * flat
+
 
+def simplified(shapes, metres):
+    """Simplify a batch of valid shapes. Distances are Mercator metres; validity is in degrees.
+
+    While a result is invalid, the shortcuts to blame are split again, or all of them if no
+    single one is.
+    """
+    shapes, flat = _on_mercator_map(shapes)
     ends = offsets(shapes.position_counts)
     start, stop = ends[:-1], ends[1:] - 1
     closed = (shapes.xy[start] == shapes.xy[stop]).all(axis=1)
-    start, stop = douglas_peucker(flat, start, stop, metres, closed * shapes.ring_dim)
+    start, stop = douglas_peucker(flat, start, stop, metres, forced=closed * shapes.ring_dim)
     kept, suspects = np.zeros(len(flat), bool), np.arange(len(shapes))
     while True:
         kept[start] = kept[stop] = True
@@ -76,7 +85,8 @@ def simplified(shapes, metres):
         start, stop = start[open_spans], stop[open_spans]
         shape, blamed = shapes.position_shape[start], _jumping(shapes, kept, start, stop)
         blamed |= ~np.isin(shape, shape[blamed])
-        finer = douglas_peucker(flat, start[blamed], stop[blamed], metres, np.ones(blamed.sum(), int))
+        forced = np.ones(blamed.sum(), int)
+        finer = douglas_peucker(flat, start[blamed], stop[blamed], metres, forced)
         start, stop = np.append(start[~blamed], finer[0]), np.append(stop[~blamed], finer[1])
 
 

@@ -4,23 +4,32 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.functions.projection import tile_at, z_order
-from landloom.operators.grid import WORLD
+from landloom.functions.projection import WORLD, tile_at
 from landloom.operators.lineage import checkpoint
-from landloom.operators.ordering import top_per_group
+from landloom.operators.ordering import heaviest_first, top_per_group
 
 TILE = ["zoom", "tile_x", "tile_y"]
 
 _ZOOMS_PER_PASS = 5
 
 
-def at_zooms(rows: DataFrame, zooms: Sequence[int], base_zoom: int) -> DataFrame:
-    """Repeat rows that have a tile at ``base_zoom`` for each coarser zoom, with the tile there."""
-    parents = {name: F.expr(f"shiftright({name}, {base_zoom} - zoom)") for name in TILE[1:]}
-    return rows.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(parents)
+def _parent_tile(steps: int | str) -> dict[str, Column]:
+    """``tile_x`` and ``tile_y`` of the tile that is some zooms above a row's own."""
+    return {name: F.expr(f"shiftright({name}, {steps})") for name in TILE[1:]}
+
+
+def _parent_number(steps: int) -> Column:
+    x, y = _parent_tile(steps).values()
+    return F.shiftleft(x.cast("long"), 32) + y
+
+
+def at_zooms(rows: DataFrame, max_zoom: int) -> DataFrame:
+    """Repeat rows that have a tile at ``max_zoom`` for each zoom from 0, with the tile there."""
+    zooms = rows.selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
+    return zooms.withColumns(_parent_tile(f"{max_zoom} - zoom"))
 
 
 def tile_pyramid(points: DataFrame, max_zoom: int) -> DataFrame:
@@ -30,34 +39,36 @@ def tile_pyramid(points: DataFrame, max_zoom: int) -> DataFrame:
     from the finest tiles, not from the points.
     """
     totals = F.sum("count").alias("count"), F.sum("total").alias("total"), F.min("top").alias("top")
-    top = F.struct(F.bitwise_not("weight").alias("lightness"), "id")
-    units = {"count": F.lit(1), "total": F.col("weight"), "top": top}
+    units = {"count": F.lit(1), "total": F.col("weight"), "top": heaviest_first()}
     finest = points.withColumns({**tile_at(max_zoom), **units}).groupBy(*TILE[1:]).agg(*totals)
-    pyramid = at_zooms(finest, range(max_zoom + 1), max_zoom).groupBy(*TILE).agg(*totals)
+    pyramid = at_zooms(finest, max_zoom).groupBy(*TILE).agg(*totals)
     return pyramid.select(*TILE, "count", "total", F.col("top.id").alias("top_id"))
 
 
 def first_zoom_shown(points: DataFrame, max_zoom: int, per_tile: int) -> DataFrame:
-    """Add ``min_zoom`` and the tile there: where a point first is among a tile's heaviest.
+    """The points that are ever among a tile's heaviest, with ``min_zoom`` and the tile there.
 
     Points are rows of (id, lon, lat, weight). One that misses the cut at some zoom misses it at
-    all coarser ones, so each pass ranks only the survivors of the last.
+    all coarser ones. So each pass takes only the survivors of the last, of which a tile five
+    zooms up holds a bounded number. It shuffles them once by that tile and ranks them at the five
+    zooms in between.
     """
-    contenders, settled = points.withColumn("min_zoom", F.lit(None).cast("int")), []
-    for finest in range(max_zoom, -1, -_ZOOMS_PER_PASS):
-        zooms = range(max(finest - _ZOOMS_PER_PASS + 1, 0), finest + 1)
-        placed = at_zooms(contenders.withColumns(tile_at(finest)), zooms, finest)
-        shown = top_per_group(placed, TILE, [F.desc("weight"), "id"], per_tile)
-        offers = contenders.union(shown.select(*points.columns, "zoom"))
-        best = offers.groupBy(*points.columns).agg(F.min("min_zoom").alias("min_zoom"))
-        if zooms[0] == 0:
-            settled.append(best)
-        else:
-            best, goes_on = checkpoint(best), F.col("min_zoom").eqNullSafe(zooms[0])
-            settled.append(best.filter(~goes_on))
-            contenders = best.filter(goes_on)
-    tiles = {name: F.expr(f"shiftright({name}, {max_zoom} - min_zoom)") for name in TILE[1:]}
-    return reduce(DataFrame.union, settled).withColumns(tile_at(max_zoom)).withColumns(tiles)
+    order = [F.desc("weight"), "id"]
+    finest = top_per_group(points.withColumns(tile_at(max_zoom)), TILE[1:], order, per_tile)
+    rows, settled = finest.drop("rank").withColumn("min_zoom", F.lit(max_zoom)), []
+    for reached in range(max_zoom, 0, -_ZOOMS_PER_PASS):
+        coarsest = max(reached - _ZOOMS_PER_PASS, 0)
+        rows = rows.withColumn("_area", _parent_number(max_zoom - coarsest)).repartition("_area")
+        for zoom in range(reached - 1, coarsest - 1, -1):
+            tile = Window.partitionBy(_parent_number(max_zoom - zoom), "_area").orderBy(*order)
+            shown = F.when(F.row_number().over(tile) <= per_tile, zoom)
+            rows = rows.withColumn("min_zoom", F.coalesce(shown, "min_zoom"))
+        if coarsest:
+            rows = checkpoint(rows)
+            settled.append(rows.filter(F.col("min_zoom") > coarsest))
+            rows = rows.filter(F.col("min_zoom") == coarsest)
+    everyone = reduce(DataFrame.union, settled, rows).drop("_area")
+    return everyone.withColumns(_parent_tile(f"{max_zoom} - min_zoom"))
 
 
 def heat_surface(points: DataFrame, per_degree: int, radius: float) -> DataFrame:
@@ -67,17 +78,17 @@ def heat_surface(points: DataFrame, per_degree: int, radius: float) -> DataFrame
     added up inside the task instead of being shuffled.
     """
     span = math.ceil(radius * per_degree - 0.5)
-    local = points.withColumn("near", F.shiftright(z_order(), 44)).hint("rebalance", "near")
+    patch = F.hash(*(F.floor(F.col(axis) / (10 * radius)) for axis in ("lon", "lat")))
+    local = points.withColumn("patch", patch).hint("rebalance", "patch")
     squared = F.lit(0.0)
     for cell, axis in (("cell_x", "lon"), ("cell_y", "lat")):
         own = F.floor(F.col(axis) * per_degree).cast("int")
         local = local.withColumn(cell, F.explode(F.sequence(own - span, own + span)))
         step = ((F.col(cell) + 0.5) / per_degree - F.col(axis)) / radius
         squared = squared + step * step
-    reached = local.withColumn("slack", 1 - squared).filter(F.col("slack") > 0)
-    share = F.col("slack") * F.col("slack")
+    reached = local.withColumn("slack", 1 - squared).filter("slack > 0")
     return reached.groupBy("cell_x", "cell_y").agg(
-        F.sum(share).alias("heat"), F.sum(share * F.col("weight")).alias("weighted_heat")
+        F.expr("sum(slack * slack) AS heat"), F.expr("sum(slack * slack * weight) AS weighted_heat")
     )
 
 
@@ -104,7 +115,7 @@ def balanced_rectangles(points: DataFrame, ways: int) -> DataFrame:
 
     across = _cuts(points.agg(F.percentile_approx("lon", shares)).first()[0], west, east, ways)
     in_strips = points.withColumn("strip", place("lon", across))
-    sketched = dict(in_strips.groupBy("strip").agg(F.percentile_approx("lat", shares)).collect())
+    sketched = dict(in_strips.groupBy("strip").agg(F.percentile_approx("lat", shares)).head(ways))
     upward = F.lit([_cuts(sketched.get(strip), south, north, ways) for strip in range(ways)])
     shard = F.col("strip") * ways + place("lat", upward[F.col("strip")])
     counts = in_strips.groupBy(shard.alias("shard")).count()

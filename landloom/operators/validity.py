@@ -17,6 +17,7 @@ from landloom.kernels.shapes import (
     MULTIPOLYGON,
     POLYGON,
     gather,
+    points,
     single_parts,
     to_structs,
 )
@@ -42,14 +43,19 @@ def _contacts(scope, edges):
     low, high = boxes(edges)
     i, j = close_pairs(scope, low, high)
     line, other = np.concatenate([i, i, j, j]), np.concatenate([j, j, i, i])
-    ends = np.vstack([edges[j, :2], edges[j, 2:], edges[i, :2], edges[i, 2:]])
-    side = orientation(edges[line, :2], edges[line, 2:], ends)
-    a, b, c, d = side.reshape(4, -1)
-    shared = (np.minimum(high[i], high[j]) > np.maximum(low[i], low[j])).any(axis=1)
+    ends = np.vstack([*np.hsplit(edges.take(j, axis=0), 2), *np.hsplit(edges.take(i, axis=0), 2)])
+    side = orientation(*np.hsplit(edges.take(line, axis=0), 2), ends)
+    j_start, j_stop, i_start, i_stop = side.reshape(4, -1)
+    crossing = i[(j_start * j_stop < 0) & (i_start * i_stop < 0)]
+
+    in_line = (j_start == 0) & (j_stop == 0)
+    i, j = i[in_line], j[in_line]
+    overlapping = i[(np.minimum(high[i], high[j]) > np.maximum(low[i], low[j])).any(axis=1)]
+
     on = np.flatnonzero(side == 0)
-    on = on[((ends[on] >= low[line[on]]) & (ends[on] <= high[line[on]])).all(axis=1)]
-    crossing, overlapping = i[(a * b < 0) & (c * d < 0)], i[(a == 0) & (b == 0) & shared]
-    return crossing, overlapping, (line[on], other[on], ends[on])
+    spots, box = ends.take(on, axis=0), (low.take(line[on], axis=0), high.take(line[on], axis=0))
+    within = np.logical_and(*(np.clip(spots, *box) == spots).T)
+    return crossing, overlapping, (line[on[within]], other[on[within]], spots[within])
 
 
 def _misplaced(shapes, ring, scope, edges, touching, spots):
@@ -136,8 +142,8 @@ def rebuilt(shapes):
     dots = dots[~np.isin(ring[dots], ring[mesh.source])]
     walls = mesh.segments(mesh.tail, mesh.head)
     dots = dots[~in_fill(shape[dots], segments[dots], shape[mesh.source], walls)]
-    points = single_parts(0, np.ones_like(dots), np.ones_like(dots), segments[dots, :2])
-    return gather(len(shapes), mesh.fill(), _bare_lines(mesh), (shape[dots], points))
+    bare_points = shape[dots], points(segments[dots, :2])
+    return gather(len(shapes), mesh.fill(), _bare_lines(mesh), bare_points)
 
 
 def repaired(shapes):

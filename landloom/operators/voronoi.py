@@ -1,29 +1,45 @@
 """Voronoi cells: the part of a box that is nearer to one site than to any other.
 
-A site's neighbours may be any distance away. Each site therefore carries its shrinking cell
-down the block join, and looks only into blocks that come nearer to one of the cell's corners
-than the site itself is.
+A *rival* cuts a site's cell only if it is nearer to one of the cell's corners than the site is,
+so finding rivals is a search by distance from each corner. At first a cell is the whole box and
+every site is a rival. Cells are therefore cut by a thin random share of the sites, then by a
+denser one, and finally by all. Each pass leaves cells small enough that the next finds few
+rivals (Clarkson and Shor, 1989).
 """
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.projection import z_order
-from landloom.kernels.ragged import list_lengths, ranges
-from landloom.kernels.shapes import to_wkb
-from landloom.operators.batches import map_batches
-from landloom.operators.blocks import BlockIndex, BlockSizes, pack_items, squared_gaps
-from landloom.operators.grid import WORLD
-from landloom.operators.hulls import hull_shapes
-from landloom.operators.lineage import checkpoint
+from landloom.functions.geometry import POSITIONS_TYPE
+from landloom.functions.projection import WORLD
+from landloom.kernels.nearness import huddles
+from landloom.kernels.ragged import field_matrix, list_lengths, offsets
+from landloom.operators.batches import as_matrix, map_batches
+from landloom.operators.blocks import Blocks
+from landloom.operators.hulls import corner_lists, hulls_of_corners
+from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.operators.sizing import task_count
 
+SITES_PER_BLOCK = 512
+GROWTH_PER_PASS = 64
 
-def _clip(cells, rival):
-    """The half of each convex cell that is nearer to the origin than to its rival.
+_AXES = ["lon", "lat"]
+_FIRST_RIVALS = 160
 
-    Cells are padded to one length by repeating a corner.
-    """
+
+def _padded(lists: pa.Array, origins: np.ndarray) -> np.ndarray:
+    """Non-empty lists of positions relative to their origin, each filled up with its last."""
+    counts = list_lengths(lists)
+    slots = offsets(counts)[:-1, None] + np.minimum(np.arange(counts.max()), counts[:, None] - 1)
+    return field_matrix(lists.flatten(), "xy")[slots] - origins[:, None]
+
+
+def _clip(cells, rival):
+    """The part of each padded convex cell that is nearer to the origin than to its rival."""
     excess = (cells * rival[:, None]).sum(axis=2) - (rival * rival).sum(axis=1)[:, None] / 2
     onward, next_excess = np.roll(cells, -1, axis=1), np.roll(excess, -1, axis=1)
     crosses = np.sign(excess) * np.sign(next_excess) < 0
@@ -37,9 +53,8 @@ def _clip(cells, rival):
     return np.take_along_axis(corners, picked[..., None], axis=1)
 
 
-def _cells(low, high, rivals):
-    """(corners, rivals that cut) for boxes and rivals given relative to each cell's site."""
-    cells = np.hstack([low, high])[:, [[0, 1], [2, 1], [2, 3], [0, 3]]]
+def _cut(cells, rivals):
+    """Cut each cell by its rivals, nearest first: (cells, which rivals were used)."""
     half = (rivals * rivals).sum(axis=2) / 2
     used, rows = np.zeros(half.shape, bool), np.arange(len(cells))
     while True:
@@ -54,52 +69,72 @@ def _cells(low, high, rivals):
         cells[rows] = smaller
 
 
-def _visit(sites, items, at_bottom):
-    at = sites["at"]
-    rivals = items["at"] if at_bottom else np.vstack([items["at"], at])
-    cells, used = _cells(sites["low"] - at, sites["high"] - at, rivals - at[:, None])
-    site, rival = np.nonzero(used)
-    answers = sites[site]
-    answers["at"] = rivals[rival]
-    if at_bottom:
-        return answers, None
-    radii = (cells * cells).sum(axis=2) * (1 + 1e-9)
-    corners = (cells + at[:, None]).reshape(-1, 2)
-    gaps = squared_gaps(corners, corners, items["low"], items["high"]).reshape(*radii.shape, -1)
-    sites["low"], sites["high"] = at + cells.min(axis=1), at + cells.max(axis=1)
-    sites["reach"] = np.sqrt(radii.max(axis=1))
-    return answers, (gaps <= radii[..., None]).any(axis=1)
+def _rivals_in_block(sites: pa.Table, block: pa.Table) -> pa.Table:
+    """(id, x, y) for the sites of a block that it takes to cut each visiting cell."""
+    at, others, found = as_matrix(sites, _AXES).T, as_matrix(block, _AXES).T, []
+    corners = sites["corners"].combine_chunks()
+    for members, least, _ in huddles(at.T, others.T):
+        cells = _padded(corners.take(members), at[members])
+        for rivals in np.split(np.argsort(least), [_FIRST_RIVALS]):
+            # A rival more than twice as far as the farthest corner cannot cut.
+            rivals = rivals[least[rivals] <= 4 * (cells * cells).sum(axis=2).max()]
+            cells, used = _cut(cells, others[rivals] - at[members, None])
+            member, rival = np.nonzero(used)
+            found.append((members[member], rivals[rival]))
+    site, rival = map(np.concatenate, zip(*found))
+    return pa.table({"id": sites["id"].take(site), "x": others[rival, 0], "y": others[rival, 1]})
+
+
+def _corners(box, batch):
+    """The box cut by each site's rivals. Sites with about equally many are padded together."""
+    at, rows, corners = as_matrix(batch, _AXES).T, [], []
+    frame = np.array(box)[[[0, 1], [2, 1], [2, 3], [0, 3]]]
+    size_class = np.ceil(np.log2(list_lengths(batch["rivals"]) + 16))
+    for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
+        cells, _ = _cut(frame - at[alike, None], _padded(batch["rivals"].take(alike), at[alike]))
+        rows.append(np.repeat(alike, cells.shape[1]))
+        corners.append((cells + at[alike, None]).reshape(-1, 2))
+    corners = np.vstack(corners)
+    for side in (box[:2], box[2:]):
+        corners = np.where(np.abs(corners - side) < 1e-12, side, corners)
+    return np.arange(len(batch)), corner_lists(np.concatenate(rows), corners)
 
 
-def voronoi_cells(points: DataFrame, box: tuple[float, ...] = WORLD, sizes=BlockSizes()) -> DataFrame:
-    """``id``, ``area_deg2`` and WKB of the planar cell of each distinct position inside ``box``.
+def _with_more_rivals(cells: DataFrame, blocks: Blocks) -> DataFrame:
+    circles = cells.selectExpr("id", "lon AS site_x", "lat AS site_y", "inline(corners)")
+    radius = "hypot(x - site_x, y - site_y) * (1 + 1e-9d) AS reach"
+    searches = circles.selectExpr("id", "x AS lon", "y AS lat", radius)
+    reached = blocks.boxes.meeting(searches, blocks.boxes.least_distance() <= F.col("reach"))
+    visits = reached.select("id", "box_id").distinct().join(cells.drop("rivals"), "id")
+    visits, counted = measured_checkpoint(visits, n=F.count("*"))
+    found = blocks.visit(visits, counted["n"], _rivals_in_block, "id long, x double, y double")
+    more = found.groupBy("id").agg(F.collect_list(F.struct("x", "y")).alias("more"))
+    rivals = "sort_array(array_union(rivals, coalesce(more, rivals))) AS rivals"
+    return cells.join(more, "id", "left").selectExpr("id", *_AXES, rivals)
+
+
+def voronoi_cells(
+    points: DataFrame, box: tuple[float, ...] = WORLD, block: int = SITES_PER_BLOCK
+) -> DataFrame:
+    """``id`` and the decoded planar cell ``geometry`` of each distinct position inside ``box``.
 
     Points are rows of (id, lon, lat); a position is named by its lowest id.
     """
+    sites = points.groupBy(*_AXES).agg(F.min("id").alias("id"))
+    sites, found = measured_checkpoint(sites, n=F.count("*"))
+    tasks = task_count(points.sparkSession, found["n"], rows_per_task=200_000)
+
+    def with_corners(rows):
+        dealt = rows.repartition(tasks, "id")
+        return map_batches(dealt, partial(_corners, box), f"corners {POSITIONS_TYPE}", rows.columns)
 
-    def build(batch):
-        at, counts = batch["at"].flatten().to_numpy().reshape(-1, 2), list_lengths(batch["rivals"])
-        flat = batch["rivals"].flatten().flatten().to_numpy().reshape(-1, 2)
-        site, slot = ranges(np.zeros_like(counts), counts)
-        widths, groups, corners = 2 ** np.ceil(np.log2(counts + 16)).astype(int), [], []
-        for width in np.unique(widths):
-            rows, listed = np.flatnonzero(widths == width), widths[site] == width
-            rivals = np.zeros((len(rows), width, 2))
-            rivals[np.searchsorted(rows, site[listed]), slot[listed]] = flat[listed] - at[site[listed]]
-            cells, _ = _cells(box[:2] - at[rows], box[2:] - at[rows], rivals)
-            groups.append(np.repeat(rows, cells.shape[1]))
-            corners.append((cells + at[rows, None]).reshape(-1, 2))
-        corners = np.vstack(corners)
-        for side in (box[:2], box[2:]):
-            corners = np.where(np.abs(corners - side) < 1e-12, side, corners)
-        shapes = hull_shapes(np.concatenate(groups), corners)
-        return np.arange(len(batch)), shapes.areas(), to_wkb(shapes)
-
-    sites = checkpoint(points.groupBy("lon", "lat").agg(F.min("id").alias("id")))
-    sites = sites.withColumn("at", F.array("lon", "lat"))
-    whole = {"low": F.lit(list(box[:2])), "high": F.lit(list(box[2:]))}
-    queries = pack_items(sites.withColumns(whole), 2, [z_order()], sizes)
-    found = BlockIndex(sites, 2, [z_order()], sizes).search(queries, _visit, ["id", "at"])
-    rivals = found.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("rivals"))
-    rows = sites.select("id", "at").join(rivals, "id", "left")
-    return map_batches(rows, build, "area_deg2 double, geometry binary", ["id"])
+    shares = [1.0]
+    while found["n"] * shares[0] > 4 * block:
+        shares.insert(0, shares[0] / GROWTH_PER_PASS)
+    luck = F.abs(F.xxhash64("id") / 2.0**63)
+    # A site never cuts its own cell, so listing it only keeps its rivals from being empty.
+    cells = sites.selectExpr("id", *_AXES, "array(struct(lon AS x, lat AS y)) AS rivals")
+    for share in shares:
+        rivals = Blocks(sites.filter(luck <= share), _AXES, block)
+        cells = _with_more_rivals(checkpoint(with_corners(cells)), rivals)
+    return hulls_of_corners(with_corners(cells).select("id", "corners"))

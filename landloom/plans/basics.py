@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.folders import output_folder
-from landloom.functions.geometry import as_wkb, bounds, position_count
+from landloom.functions.geometry import as_wkb, bounds, fields_of, position_count
 from landloom.functions.points import with_lonlat
 from landloom.functions.projection import MERCATOR
 from landloom.functions.text import grouped_digits, name_or
@@ -42,7 +42,7 @@ def delivered_bounds_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame
     """Bring each delivered region into degrees from the CRS of its file, and bound it."""
     features = geojson.sound_features(deliveries(spark, data_dir, "admin1"))
     layer = as_shapes(features.withColumn("source_crs", F.col("crs")))
-    return layer.select("file_id", "pos", "source_crs", F.inline(F.array(bounds())))
+    return layer.select("file_id", "pos", "source_crs", fields_of(bounds()))
 
 
 def _stored(layer: DataFrame, out_dir: str | None, name: str) -> DataFrame:

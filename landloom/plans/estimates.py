@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import decoded, is_usable
-from landloom.functions.sphere import direction, great_circle_m, unit_vector
+from landloom.functions.sphere import VECTOR, direction, great_circle_m, with_unit_vector
 from landloom.operators.classify import BREAK_SHARES
 from landloom.operators.cover import cover_join
 from landloom.operators.groupings import kmeans_zones, natural_classes
 from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.prediction import naive_bayes, shrunken_means
+from landloom.operators.selection import usable_shapes
 from landloom.plans.inputs import located_cities, regions, residents, survey_fixes, whole_layer
 from landloom.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def population_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each country's centre of population and measure how widely its people are spread."""
     pop = F.col("pop_max")
     peopled = located_cities(spark, data_dir).filter(pop > 0)
-    peopled = peopled.withColumn("country", F.struct("adm0_a3"))
-    x, y, z = (F.sum(pop * value) / F.sum(pop) for value in unit_vector())
+    peopled = with_unit_vector(peopled).withColumn("country", F.struct("adm0_a3"))
+    x, y, z = (F.expr(f"sum(pop_max * {axis}) / sum(pop_max)") for axis in VECTOR)
     lon, lat = direction(x, y, z)
     centre = F.struct(lon.alias("lon"), lat.alias("lat"))
     defined = F.sqrt(x * x + y * y + z * z) >= 1e-9
@@ -94,8 +94,7 @@ def approx_region_counts(spark: SparkSession, data_dir: str, doubt_deg: float =
     sums = [F.sum(name).alias(name) for name in units]
     points = located_cities(spark, data_dir).withColumns({**snapped, **units})
     totals = cover_join(points.groupBy(*snapped).agg(*sums), shapes).groupBy("region_id").agg(*sums)
-    usable = decoded(shapes).filter(is_usable()).select("region_id")
-    return usable.join(totals, "region_id", "left").fillna(0)
+    return usable_shapes(shapes).select("region_id").join(totals, "region_id", "left").fillna(0)
 
 
 def city_kmeans(spark: SparkSession, data_dir: str, zones: int = 20) -> DataFrame:

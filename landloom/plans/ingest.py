@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.folders import output_folder
+from landloom.folders import exists, output_folder
 from landloom.functions.geometry import as_wkb
 from landloom.functions.text import trimmed
 from landloom.operators.features import as_shapes, property_census, with_normalized_properties
@@ -11,7 +11,7 @@ from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import last_per_key
 from landloom.operators.selection import without_empty_shapes
 from landloom.plans.inputs import by_layer
-from landloom.sources.geojson import sound_features
+from landloom.sources.geojson import read_deliveries, sound_features
 from landloom.sources.landing import LandingZone
 from landloom.sources.stored import KeyedTable
 from landloom.sources.tables import read_table, spread
@@ -20,8 +20,14 @@ DELIVERY_TABLES = {"admin1": "admin1_files", "cities": "city_files"}
 
 
 def deliveries(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    """The delivered files of the layer 'admin1' or 'cities'."""
-    return spread(read_table(spark, data_dir, DELIVERY_TABLES[layer]))
+    """The delivered files of the layer 'admin1' or 'cities'.
+
+    They are either the rows of a table, or GeoJSON files in a plain folder of the table's name.
+    """
+    name = DELIVERY_TABLES[layer]
+    if exists(spark, f"{data_dir}/{name}"):
+        return read_deliveries(spark, f"{data_dir}/{name}")
+    return spread(read_table(spark, data_dir, name))
 
 
 def land_layer(spark: SparkSession, data_dir: str, out_dir: str, layer: str) -> LandingZone:

@@ -7,13 +7,14 @@ a point on a shared border belongs to every region that it touches.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import as_wkb, decoded, is_usable, planar_area, planar_length
+from landloom.functions.geometry import as_wkb, planar_area, planar_length
 from landloom.functions.points import is_located
 from landloom.operators.cover import cover_join
 from landloom.operators.geodesic import with_geodesic_measures
 from landloom.operators.hulls import convex_hulls
 from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import top_per_group
+from landloom.operators.selection import usable_shapes
 from landloom.plans.inputs import (
     cities,
     city_points,
@@ -51,7 +52,7 @@ def assign_city_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable region its cities, population, ellipsoid area and density."""
-    areas = with_geodesic_measures(decoded(regions(spark, data_dir)).filter(is_usable()))
+    areas = with_geodesic_measures(usable_shapes(regions(spark, data_dir)))
     totals = areas.join(totals_per_region(spark, data_dir), "region_id", "left")
     density = F.when(F.col("area_km2") > 0, F.col("sum_pop_max") / F.col("area_km2"))
     return totals.fillna(0, ["city_count", "sum_pop_max"]).select(
@@ -60,7 +61,7 @@ def region_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total cities and population by group of regions, country and world, each city once per row."""
+    """Total cities and people by group of regions, country and world, each city once per row."""
     points = city_points(spark, data_dir, recorded_population())
     pairs = cover_join(points, regions(spark, data_dir, "admin", "region")).repartition("id")
     levels = """stack(3, 'group', admin, region, 'country', admin, NULL, 'world', NULL, NULL)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import as_wkb, planar_area
 from landloom.functions.text import match_name
 from landloom.operators import proximity
 from landloom.operators.cover import cover_join
+from landloom.operators.distances import boundary_distances, nearest_shapes
 from landloom.operators.lineage import checkpoint
 from landloom.operators.voronoi import voronoi_cells
 from landloom.plans.inputs import city_points, regions, residents, survey_fixes
@@ -21,7 +23,7 @@ def snap_offshore_cities(spark: SparkSession, data_dir: str, reach_deg: float =
     pairs = cover_join(_points(spark, data_dir), shapes, keep_uncovered=True)
     tested = pairs.groupBy("id", "lon", "lat").agg(F.count("region_id").alias("regions"))
     offshore = checkpoint(tested.filter(F.col("regions") == 0))
-    nearest = proximity.nearest_shapes(offshore, shapes.toDF("id", "geometry"), reach_deg)
+    nearest = nearest_shapes(offshore, shapes.toDF("id", "geometry"), reach_deg)
     snapped = offshore.join(nearest, "id", "left").select("id", "match", "distance")
     return snapped.toDF("city_id", "region_id", "distance_deg")
 
@@ -33,7 +35,7 @@ def nearest_cities(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return nearest.selectExpr("id AS point_id", "rank", "match AS city_id", "distance_m")
 
 
-def population_within_radius(spark: SparkSession, data_dir: str, metres: float = 2000) -> DataFrame:
+def population_within_radius(spark: SparkSession, data_dir: str, metres=2000.0) -> DataFrame:
     """Count for every city the other cities, and their people, within a distance."""
     return proximity.totals_within(_points(spark, data_dir), metres).select(
         F.col("id").alias("city_id"),
@@ -46,12 +48,12 @@ def distance_to_border(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each city lies from the border of each region that covers it."""
     shapes = regions(spark, data_dir)
     pairs = cover_join(_points(spark, data_dir).drop("weight"), shapes)
-    measured = proximity.boundary_distances(pairs, shapes, "region_id")
+    measured = boundary_distances(pairs, shapes, "region_id")
     distance = F.when(F.col("distance") < 1e-8, 0.0).otherwise(F.col("distance"))
     return measured.select("id", "region_id", distance).toDF("city_id", "region_id", "distance_deg")
 
 
-def duplicate_cities(spark: SparkSession, data_dir: str, metres: float = 1000) -> DataFrame:
+def duplicate_cities(spark: SparkSession, data_dir: str, metres: float = 1000.0) -> DataFrame:
     """Find cities entered more than once under one name nearby, and keep the most populous."""
     named = city_points(spark, data_dir, F.col("pop_max"), match_name("name").alias("name"))
     named = checkpoint(named).dropna(subset="name")
@@ -66,12 +68,12 @@ def duplicate_cities(spark: SparkSession, data_dir: str, metres: float = 1000) -
 
 
 def city_density_clusters(
-    spark: SparkSession, data_dir: str, metres: float = 500, min_cities: int = 5
+    spark: SparkSession, data_dir: str, metres: float = 500.0, min_cities: int = 5
 ) -> DataFrame:
     """Find agglomerations as dense clusters of cities (DBSCAN), regardless of borders."""
     counted = proximity.totals_within(_points(spark, data_dir), metres)
-    marks = {"core": F.col("near_count") >= min_cities, "kind": F.lit(0).cast("long")}
-    members = proximity.chain_clusters(checkpoint(counted.withColumns(marks)), metres)
+    marked = checkpoint(counted.withColumn("core", F.col("near_count") >= min_cities))
+    members = proximity.chain_clusters(marked, metres)
     role = F.when(F.col("core"), "core").when(F.isnotnull("cluster"), "edge").otherwise("noise")
     described = members.select("id", "near_count", role, "cluster")
     return described.toDF("city_id", "n_near", "role", "cluster_id")
@@ -82,4 +84,5 @@ def city_service_areas(
 ) -> DataFrame:
     """Divide the map among the large cities, giving each the area that is nearest to it."""
     large = _points(spark, data_dir).filter(F.col("weight") >= min_population)
-    return voronoi_cells(large).withColumnRenamed("id", "city_id")
+    cells = voronoi_cells(large).select("id", planar_area(), as_wkb())
+    return cells.toDF("city_id", "area_deg2", "geometry")

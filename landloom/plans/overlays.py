@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from landloom.functions.geometry import as_wkb, position_count
 from landloom.operators.borders import simplify_borders
+from landloom.operators.combine import Intersection, dissolve, overlaps
 from landloom.operators.coverage import Coverage
-from landloom.operators.grid import clip_to_sheets, rasterize
-from landloom.operators.overlay import Intersection, dissolve, overlaps
+from landloom.operators.grid import clip_to_sheets
+from landloom.operators.raster import rasterize
 from landloom.plans.inputs import NEGLIGIBLE_DEG2, regions, residents, urban_areas
 
 

@@ -45,7 +45,7 @@ def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def flip_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the axes of every region, for tools that expect latitude first."""
     layer = G.with_geometry(G.decoded(regions(spark, data_dir)), G.flipped())
-    return layer.select("region_id", F.inline(F.array(G.bounds())), G.as_wkb().alias("geometry"))
+    return layer.select("region_id", G.fields_of(G.bounds()), G.as_wkb().alias("geometry"))
 
 
 def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     described = to_crs(finite, MERCATOR).select(
         "region_id",
         G.position_count().alias("n_positions"),
-        F.inline(F.array(G.bounds())),
+        G.fields_of(G.bounds()),
         G.planar_length().alias("length_m"),
         G.as_wkb().alias("geometry"),
     )
@@ -79,7 +79,7 @@ def geodesic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_geodesic_measures(regions(spark, data_dir))
 
 
-def simplify_layer(spark: SparkSession, data_dir: str, metres: float = 5000) -> DataFrame:
+def simplify_layer(spark: SparkSession, data_dir: str, metres: float = 5000.0) -> DataFrame:
     """Simplify every valid region for small-scale maps without breaking it."""
     usable = G.decoded(regions(spark, data_dir)).filter(G.is_usable())
     sizes = {"n_rings": G.ring_count(), "positions_in": G.position_count()}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.folders import output_folder
-from landloom.functions.geometry import from_wkb, is_empty, planar_area
+from landloom.functions.geometry import from_wkb, is_empty, once, planar_area
 from landloom.functions.projection import LONLAT
 from landloom.operators.columns import column_or_null
 from landloom.operators.crs import points_from_columns, set_crs
@@ -115,7 +115,7 @@ def standardize_polygons(
     store_regions(features, f"{out_dir}/admin1_standardized")
     types = {**REGION_TYPES, "repaired": "boolean"}
     layer = _with_sample(spark, f"{out_dir}/admin1", country.region_sample, types)
-    layer = layer.withColumn("shape", F.explode(F.array(from_wkb("geometry"))))
+    layer = layer.withColumn("shape", once(from_wkb("geometry")))
     area = planar_area("shape").alias("area_deg2")
     return layer.select(*SOURCE_ORDER, *types, area, "in_sample", "geometry")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landloom.folders import output_folder
 from landloom.functions.geojson import from_geojson
-from landloom.functions.geometry import bounds, position_count, ring_count, with_geometry
+from landloom.functions.geometry import bounds, fields_of, position_count, ring_count, with_geometry
 from landloom.functions.points import with_lonlat
 from landloom.operators.columns import existing, keep_attributes
 from landloom.operators.crs import crs_of, points_from_columns, to_crs
@@ -46,7 +46,7 @@ def load_wkb_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             "geometry.kind",
             ring_count().alias("n_rings"),
             position_count().alias("n_positions"),
-            F.inline(F.array(bounds())),
+            fields_of(bounds()),
         )
         for (name, key), table in zip(ID_COLUMNS.items(), tables)
     }
@@ -103,7 +103,7 @@ def _published_features(spark: SparkSession, folder: str, properties: str) -> Da
     """The features of exported files: ``feature`` text, ``id``, typed properties, geometry text."""
     texts = read_deliveries(spark, folder).select(F.explode(feature_texts()).alias("feature"))
     members = F.from_json("feature", f"id long, properties struct<{properties}>, geometry string")
-    parsed = texts.select("feature", F.inline(F.array(members)))
+    parsed = texts.select("feature", fields_of(members))
     return parsed.select("feature", "id", "properties.*", "geometry")
 
 

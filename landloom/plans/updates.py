@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from landloom.folders import output_folder
 from landloom.functions.points import is_located, with_lonlat
 from landloom.operators import changes as C
+from landloom.operators.combine import fill_changes
 from landloom.operators.cover import CoverIndex, cover_join
 from landloom.operators.lineage import checkpoint
-from landloom.operators.overlay import fill_changes
 from landloom.plans.inputs import (
     ID_COLUMNS,
     NEGLIGIBLE_DEG2,

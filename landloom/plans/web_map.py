@@ -31,8 +31,10 @@ def tile_pyramid_counts(spark: SparkSession, data_dir: str, max_zoom: int = 12)
 
 def thin_cities_by_zoom(spark: SparkSession, data_dir: str, max_zoom: int = 14) -> DataFrame:
     """Decide from which zoom each city is drawn, so that no tile shows more than 200."""
-    shown = tiles.first_zoom_shown(_markers(spark, data_dir), max_zoom, CITIES_PER_TILE)
-    return shown.select(F.col("id").alias("city_id"), "min_zoom", "tile_x", "tile_y")
+    markers = _markers(spark, data_dir)
+    shown = tiles.first_zoom_shown(markers, max_zoom, CITIES_PER_TILE)
+    everyone = markers.select("id").join(shown, "id", "left")
+    return everyone.selectExpr("id AS city_id", "min_zoom", "tile_x", "tile_y")
 
 
 def expired_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12) -> DataFrame:

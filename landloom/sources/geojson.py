@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.geojson import as_geojson
+from landloom.functions.geometry import fields_of
 from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
 from landloom.operators.crs import to_crs
@@ -43,39 +44,38 @@ def feature_texts(content: Column | str = "content") -> Column:
     return F.from_json(content, "features array<string>", _STRICT)["features"]
 
 
-def parse_feature(text: Column | str) -> Column:
-    """``struct<properties, geometry>`` from the text of one feature."""
-    return F.from_json(text, _FEATURE, _STRICT)
-
-
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Add ``status`` ('ok', 'unknown_crs' or 'unreadable'), ``crs_name``, ``crs`` and ``features``.
+def _header(text: Column) -> Column:
+    """``struct<type, crs>`` of a document, or null unless it is exactly one well-formed value.
 
     Spark's parser stops after the first complete value and forgives faults in members that it
-    reads. So the document is first parsed inside a wrapper, for its header only: the wrapper's
-    last member is reached only if the content is exactly one well-formed value.
+    reads. So the document is parsed inside a wrapper, whose last member is reached only if
+    nothing is cut short or left over.
     """
-    content = F.col("content")
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     wrapper = "values array<struct<type: string, crs: string>>, complete boolean, _malformed string"
-    features = F.coalesce(
+
+    def only_value(parsed):
+        whole = parsed["complete"] & parsed["_malformed"].isNull() & (F.size(parsed["values"]) == 1)
+        return F.when(whole, parsed["values"][0])
+
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), only_value)[0]
+
+
+def _features(text: Column) -> Column:
+    """A document's features. If one of them is malformed, each is parsed on its own."""
+    return F.coalesce(
         F.from_json(text, f"features array<{_FEATURE}>", _STRICT)["features"],
-        F.transform(feature_texts(text), lambda member: parse_feature(member)),
-    )
-    both = F.struct(F.from_json(wrapped, wrapper, _STRICT).alias("_doc"), features.alias("features"))
-    parsed = deliveries.select("*", F.inline(F.array(both)))
-
-    header = F.get("_doc.values", 0)
-    readable = (
-        F.col("_doc.complete")
-        & F.isnull("_doc._malformed")
-        & (F.size("_doc.values") == 1)
-        & (header["type"] == "FeatureCollection")
-        & F.isnotnull("features")
+        F.transform(feature_texts(text), lambda member: F.from_json(member, _FEATURE, _STRICT)),
     )
-    crs_name = F.get_json_object(header["crs"], "$.properties.name")
-    crs = F.when(header["crs"].isNull(), LONLAT)
+
+
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Add ``status`` ('ok', 'unknown_crs' or 'unreadable'), ``crs_name``, ``crs``, ``features``."""
+    text = F.expr(f"if(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)")
+    both = F.struct(_header(text).alias("_header"), _features(text).alias("features"))
+    readable = F.expr("_header.type = 'FeatureCollection' AND features IS NOT NULL")
+    crs_name = F.get_json_object("_header.crs", "$.properties.name")
+    crs = F.when(F.isnull("_header.crs"), LONLAT)
     for ending, code in CRS_ENDINGS.items():
         crs = crs.when(crs_name.endswith(ending), code)
     status = F.when(readable & crs.isNotNull(), "ok").when(readable, "unknown_crs")
@@ -85,7 +85,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         "crs": F.when(readable, crs),
         "features": F.when(readable, F.col("features")),
     }
-    return parsed.withColumns(found).drop("_doc")
+    return deliveries.select("*", fields_of(both)).withColumns(found).drop("_header")
 
 
 def sound_features(deliveries: DataFrame) -> DataFrame:
@@ -107,6 +107,15 @@ def read_geojson(spark: SparkSession, location: str, types: dict | None = None)
     return as_shapes(with_property_columns(sound_features(deliveries), types))
 
 
+def _feature_text(names: Sequence[str], id_column: str | None) -> Column:
+    members = [F.lit("Feature").alias("type"), F.struct(*map(named, names)).alias("properties")]
+    if id_column:
+        members.insert(1, named(id_column).alias("id"))
+    others = F.substr(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}), F.lit(2))
+    geometry = F.coalesce(as_geojson(), F.lit("null"))
+    return F.concat(F.lit('{"geometry":'), geometry, F.lit(","), others)
+
+
 def write_geojson(
     layer: DataFrame,
     folder: str,
@@ -121,11 +130,7 @@ def write_geojson(
     """
     layer = to_crs(layer, LONLAT)
     names = layer.drop("geometry").columns if properties is None else properties
-    members = [F.lit("Feature").alias("type"), F.struct(*map(named, names)).alias("properties")]
-    if id_column:
-        members.insert(1, named(id_column).alias("id"))
-    rest = F.substr(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}), F.lit(2))
-    feature = F.concat(F.lit('{"geometry":'), F.coalesce(as_geojson(), F.lit("null")), F.lit(","), rest)
+    feature = _feature_text(names, id_column)
     versions = Versions(layer.sparkSession, folder)
     name, path = versions.draft()
 

@@ -13,8 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from landloom.functions.geometry import BOUNDS
 from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
-from landloom.kernels.ragged import group_max, group_min, run_starts
-from landloom.kernels.shapes import read_shapes, to_wkb
+from landloom.kernels.ragged import run_starts
+from landloom.kernels.segments import group_boxes
+from landloom.kernels.wkb import read_shapes, to_wkb
+from landloom.operators.batches import map_in_arrow
 from landloom.operators.crs import crs_of, set_crs
 from landloom.sources.task_files import arrow_location, new_file, part_name
 from landloom.sources.versions import Versions, current_files
@@ -96,15 +98,14 @@ def _encoded(batch: pa.RecordBatch, schema: pa.Schema) -> tuple[pa.RecordBatch,
     """The batch as it is stored, and the boxes of its usable shapes."""
     shapes = read_shapes(batch["geometry"])
     finite = shapes.finite[shapes.position_shape]
-    at, xy, size = shapes.position_shape[finite], shapes.xy[finite], len(shapes)
-    box = [extreme(at, values, size) for extreme in (group_min, group_max) for values in xy.T]
-    usable = np.isfinite(box[0])
+    xy = shapes.xy[finite]
+    box = np.hstack(group_boxes(shapes.position_shape[finite], xy, xy, len(shapes)))
     made = {
         "geometry": to_wkb(shapes),
-        "bbox": pa.StructArray.from_arrays(box, BOUNDS, mask=pa.array(~usable)),
+        "bbox": pa.StructArray.from_arrays(list(box.T), BOUNDS, mask=pa.array(~shapes.usable)),
     }
     columns = [made[name] if name in made else batch[name] for name in schema.names]
-    return pa.record_batch(columns, schema=schema), np.column_stack(box)[usable]
+    return pa.record_batch(columns, schema=schema), box[shapes.usable]
 
 
 def _write_file(folder: str, schema: pa.Schema, batches) -> dict:
@@ -159,7 +160,7 @@ def write_geoparquet(layer: DataFrame, folder: str, divide_by: str | None = None
             yield pa.RecordBatch.from_pylist([{**line, "file": below + line["file"]}])
 
     written = Observation()
-    files = rows.mapInArrow(write, _FILE_LIST).observe(written, F.sum("n_rows").alias("n_rows"))
+    files = map_in_arrow(rows, write, _FILE_LIST).observe(written, F.sum("n_rows").alias("n_rows"))
     files.write.parquet(f"{path}/_files/list")
     n_rows = written.get["n_rows"] or 0
     if not n_rows:
@@ -203,7 +204,7 @@ def _scan_listed(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
 
 
 def read_division(spark: SparkSession, folder: str, value) -> DataFrame:
-    """The rows with one value of the column that a layer was divided by; no other file is opened."""
+    """The rows with one value of the column that divides a layer; no other file is opened."""
     column = Versions(spark, folder).record().get("divide_by")
     if column is None:
         raise ValueError(f"There is no divided layer at {folder}.")

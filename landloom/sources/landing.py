@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landloom.sources.geojson import parse_deliveries
 from landloom.sources.stored import StoredTable
+from landloom.sources.tables import spread
 
 
 class LandingZone:
@@ -27,14 +28,15 @@ class LandingZone:
 
     def land_batch(self, deliveries: DataFrame, batch: int) -> None:
         """Take in one numbered batch of a stream. A batch that comes again replaces itself."""
-        sound = F.col("status") == "ok"
+        sound, without_geometry = F.col("status") == "ok", F.filter("features.geometry", F.isnull)
         files = parse_deliveries(deliveries).withColumns(
             {
                 "n_features": F.array_size("features").cast("long"),
-                "n_null_geometry": F.array_size(F.filter("features.geometry", F.isnull)).cast("long"),
+                "n_null_geometry": F.array_size(without_geometry).cast("long"),
                 "content": F.when(~sound, F.col("content")),
             }
         )
+        # Each file gives a row for the manifest, then one per feature or one for the quarantine.
         blank = F.array(F.lit(None).cast(files.schema["features"].dataType.elementType))
         slots = F.concat(blank, F.when(sound, F.col("features")).otherwise(blank))
         rows = files.select("*", F.posexplode(slots).alias("pos", "feature"))
@@ -44,7 +46,7 @@ class LandingZone:
 
     def features(self, batch: int | None = None) -> DataFrame:
         """Each feature of each sound file, with its file and its position in that file."""
-        rows = self.table.read(["features"], batch)
+        rows = spread(self.table.read(["features"], batch), "file_id", "pos")
         return rows.select("file_id", "pos", "landed_at", "crs", "properties", "geometry")
 
     def manifest(self) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landloom.operators.ordering import last_per_key
 from landloom.folders import list_names
+from landloom.operators.ordering import last_per_key
 from landloom.sources.versions import Versions
 
 
@@ -59,8 +59,11 @@ class StoredTable(Versions):
             written = {"": name}
         else:
             rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-            found = (folder for folder in list_names(self.spark, path) if folder.startswith("part="))
-            written = {folder.removeprefix("part="): f"{name}/{folder}" for folder in found}
+            written = {
+                folder.removeprefix("part="): f"{name}/{folder}"
+                for folder in list_names(self.spark, path)
+                if folder.startswith("part=")
+            }
         added = [{"path": at, "batch": batch, "part": label} for label, at in written.items()]
         if not self._known or kept + added != self._segments(self._known):
             self.publish(segments=kept + added, schema=rows.schema.jsonValue(), **notes)

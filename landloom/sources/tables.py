@@ -10,9 +10,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(require(spark, f"{data_dir}/{name}.parquet", f"the {name} table"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits. A large scan is not shuffled."""
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a small scan out evenly to all cores by a key, by default its first column.
+
+    A scan with no more splits than cores may have all its rows in one of them, since a row group
+    cannot be divided. A larger scan keeps every core busy as it is, and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, scan.columns[0])
+    return scan.repartition(cores, *(key or scan.columns[:1]))

@@ -83,7 +83,7 @@ def polygon_features(layer: DataFrame, max_zoom: int) -> DataFrame:
 def point_features(points: DataFrame, max_zoom: int) -> DataFrame:
     """Place (id, name, weight, lon, lat, min_zoom) on its tile at every zoom from ``min_zoom``."""
     finest = points.withColumns(tile_at(max_zoom + EXTENT_BITS))
-    units = at_zooms(finest, range(max_zoom + 1), max_zoom)
+    units = at_zooms(finest, max_zoom)
     inside = F.struct(*((F.col(f"tile_{axis}") % EXTENT).alias(axis) for axis in "xy"))
     return units.filter(F.col("zoom") >= F.col("min_zoom")).select(
         "id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landloom.folders import output_folder
 from landloom.functions.points import with_lonlat
 from landloom.operators.crs import points_from_columns
-from landloom.operators.features import as_points, typed, with_normalized_properties
+from landloom.operators.features import as_points, typed_sql, with_normalized_properties
 from landloom.operators.profile import point_extent
 from landloom.plans.inputs import city_totals
 from landloom.plans.standardize import CITY_TYPES
@@ -32,9 +32,11 @@ class CityFiles:
         self.zone.land_batch(spread(files), batch)
         points = as_points(self.zone.features(batch)).filter(F.isnull("_fault"))
         layer = points_from_columns(with_normalized_properties(points), "_lon", "_lat")
-        properties = F.col("properties")
-        main = (typed(properties[name], kind).alias(name) for name, kind in CITY_TYPES.items())
-        self.layer.append(layer.select("file_id", "pos", *main, properties, "geometry"), batch)
+        main = (
+            F.expr(typed_sql(f"properties['{name}']", data_type)).alias(name)
+            for name, data_type in CITY_TYPES.items()
+        )
+        self.layer.append(layer.select("file_id", "pos", *main, "properties", "geometry"), batch)
 
 
 def stream_city_files(

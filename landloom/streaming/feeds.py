@@ -1,11 +1,12 @@
 """Running a batch handler over a stream, and replaying a stored feed as one."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom.folders import list_names
+from landloom.folders import list_names, set_modified
 from landloom.sources.versions import Versions
 
 REPLAY_BATCHES = 3
@@ -28,19 +29,21 @@ def replay(feed: DataFrame, arrival: str, folder: str, batches: int = REPLAY_BAT
     """A stored feed as a stream of several batches, for backfills.
 
     The feed is laid out once under ``folder`` as files that each cover a stretch of the
-    ``arrival`` time. The stream reads them with the feed's schema.
+    ``arrival`` time. They are dated in that order, since a stream takes the oldest files first.
     """
     spark = feed.sparkSession
     inbox = Versions(spark, f"{folder}/inbox")
     if not inbox.version:
         name, path = inbox.draft()
-        files = batches * max(feed.rdd.getNumPartitions() // batches, 1)
-        feed.repartitionByRange(files, arrival, feed.columns[0]).write.parquet(path)
-        inbox.publish(files=name)
-    path = f"{inbox.folder}/{inbox.record()['files']}"
-    files = sum(name.startswith("part-") for name in list_names(spark, path))
-    reader = spark.readStream.option("maxFilesPerTrigger", max(files // batches, 1))
-    return reader.schema(feed.schema).parquet(path)
+        n_files = batches * max(feed.rdd.getNumPartitions(), 1)
+        feed.repartitionByRange(n_files, arrival, feed.columns[0]).write.parquet(path)
+        files = [file for file in list_names(spark, path) if file.startswith("part-")]
+        for age, file in enumerate(reversed(files)):
+            set_modified(spark, f"{path}/{file}", time.time() - age)
+        inbox.publish(files=name, per_batch=max(len(files) // batches, 1))
+    record = inbox.record()
+    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", record["per_batch"])
+    return reader.parquet(f"{inbox.folder}/{record['files']}")
 
 
 def backfill(feed: DataFrame, arrival: str, handle: BatchHandler, folder: str, batches: int):
