@@ -159,11 +159,21 @@ class Mesh:
         twice where a hole touches the shell; turning right there instead separates the rings.
         """
         x1, y1, x2, y2 = self.segments(tail, head).T
-        bearing = np.arctan2(np.append(y2 - y1, y1 - y2), np.append(x2 - x1, x1 - x2))
-        junction = np.append(tail, head)
-        walk = _lowest_in_cycle(_successors(junction, bearing, turn=-1))
-        successor = _successors(np.tile(walk, 2) * len(self.xy) + junction, bearing, turn=1)
+        bearing = np.arctan2([y2 - y1, y1 - y2], [x2 - x1, x1 - x2])
+        # An edge and its reverse share a bearing. The arriving one must sort before the leaving
+        # one, or every walk would turn straight back.
+        heading = 2 * np.unique(bearing, return_inverse=True)[1] + [[1], [0]]
+        junction = np.array([tail, head])
+        successor = _successors(junction, heading, turn=-1)
         lowest = _lowest_in_cycle(successor)
+
+        visit = lowest * len(self.xy) + junction
+        visits = np.sort(visit[0])
+        touching = np.flatnonzero(np.isin(lowest, visits[~run_starts(visits)] // len(self.xy)))
+        if len(touching):
+            junction = np.unique(visit[:, touching], return_inverse=True)[1]
+            onward = _successors(junction, heading[:, touching], turn=1)
+            successor[touching], lowest[touching] = touching[[onward, _lowest_in_cycle(onward)]]
         return *np.unique(lowest, return_inverse=True), _steps_to_close(lowest, successor)
 
 
@@ -176,20 +186,18 @@ def _pairs_to_examine(lines, group, changed, margin):
     return np.minimum(i, j)[wanted], np.maximum(i, j)[wanted]
 
 
-def _successors(junction, bearing, turn):
+def _successors(junction, heading, turn):
     """The edge that leaves next to where each one arrives.
 
-    The arrays describe first the start of every edge and then the end of every edge. Where an
-    edge and its reverse share a bearing, the arriving one sorts first, or walks would turn back.
+    Both arrays have a row for the start of every edge and a row for its end.
     """
-    leaves = np.arange(len(junction)) < len(junction) // 2
-    order = np.lexsort((leaves, bearing, junction))
-    opens = run_starts(junction[order])
+    order = np.argsort(junction * (heading.max(initial=0) + 1) + heading, axis=None)
+    opens = run_starts(junction.ravel()[order])
     fan = np.cumsum(opens) - 1
     first, size = np.flatnonzero(opens)[fan], np.bincount(fan)[fan]
     beside = np.empty_like(order)
     beside[order] = order[first + (np.arange(len(order)) - first + turn) % size]
-    return beside[~leaves]
+    return beside[len(order) // 2 :]
 
 
 def _lowest_in_cycle(successor):

@@ -2,7 +2,14 @@
 
 import numpy as np
 
-POINTS_PER_HUDDLE = 96
+# Halving stops paying once a set has this few members, or this few pairs with its candidates.
+FEW_MEMBERS, FEW_PAIRS = 24, 30_000
+
+
+def _halves(members, at):
+    middle = len(members) // 2
+    members = members[np.argpartition(at[np.ptp(at, axis=1).argmax()], middle)]
+    return members[middle:], members[:middle]
 
 
 def halved(points, size):
@@ -11,30 +18,41 @@ def halved(points, size):
     while pending:
         members = pending.pop()
         if len(members) > size:
-            at, middle = points.take(members, axis=1), len(members) // 2
-            members = members[np.argpartition(at[np.ptp(at, axis=1).argmax()], middle)]
-            pending += members[middle:], members[:middle]
+            pending += _halves(members, points.take(members, axis=1))
         elif len(members):
             yield members
 
 
-def huddles(points, others):
-    """Small sets of near points, each with the squared distances from its box to all the others.
-
-    Yields (members, least distance per other point, greatest distance per other point). Only the
-    others that these bounds leave in doubt need to be compared with each member.
-    """
-    for members in halved(points, POINTS_PER_HUDDLE):
-        at = points.take(members, axis=1)
-        below, above = at.min(axis=1)[:, None] - others, others - at.max(axis=1)[:, None]
-        near, far = np.maximum(np.maximum(below, above), 0), np.minimum(below, above)
-        yield members, np.einsum("ij,ij->j", near, near), np.einsum("ij,ij->j", far, far)
+def box_distances(points, others):
+    """The least and the greatest squared distance from the points' box to each of the others."""
+    below, above = points.min(axis=1)[:, None] - others, others - points.max(axis=1)[:, None]
+    near, far = np.maximum(np.maximum(below, above), 0), np.minimum(below, above)
+    return np.einsum("ij,ij->j", near, near), np.einsum("ij,ij->j", far, far)
 
 
 def squared_distances(points, others):
     """The squared distance from each of the points (rows) to each of the others (columns)."""
-    total = np.zeros((points.shape[1], others.shape[1]))
+    total, step = np.zeros((2, points.shape[1], others.shape[1]))
     for mine, theirs in zip(points, np.ascontiguousarray(others)):
-        step = mine[:, None] - theirs
+        np.subtract(mine[:, None], theirs, out=step)
         total += np.square(step, out=step)
     return total
+
+
+def doubtful_distances(points, others, in_doubt):
+    """Yield (members, candidates, their squared distances) for the pairs that boxes can't settle.
+
+    The points are halved again and again. For each set of members, ``in_doubt(members,
+    candidates, least, greatest)`` is shown the ``box_distances`` of the others that its parent
+    set left in doubt. It deals with those that are settled now, and marks the rest.
+    """
+    pending = [(np.arange(points.shape[1]), np.arange(others.shape[1]))] if points.size else []
+    while pending:
+        members, candidates = pending.pop()
+        at = points.take(members, axis=1)
+        limits = box_distances(at, others.take(candidates, axis=1))
+        candidates = candidates[in_doubt(members, candidates, *limits)]
+        if len(members) > FEW_MEMBERS and len(members) * len(candidates) > FEW_PAIRS:
+            pending += ((half, candidates) for half in _halves(members, at))
+        elif len(candidates):
+            yield members, candidates, squared_distances(at, others.take(candidates, axis=1))

@@ -16,9 +16,10 @@ from landloom.operators.boxes import PLACE_BITS, BoxLevels
 from landloom.operators.lineage import checkpoint
 from landloom.operators.sizing import salted, task_count
 
-POINTS_PER_BLOCK = 4096
+POINTS_PER_BLOCK = 1 << 15
 
-_POINTS_DIVIDED_AT_ONCE = 1 << 19
+_POINTS_DIVIDED_AT_ONCE = 1 << 20
+_BLOCKS_PER_TASK = 32
 
 
 def _with_box_ids(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
@@ -64,16 +65,17 @@ class Blocks:
         )
         self.boxes = BoxLevels(leaves, axes, {"n_points": F.sum, **totals})
 
-    def visit(self, visits: DataFrame, n_visits: int, answer: Callable, schema: str) -> DataFrame:
+    def visit(
+        self, visits: DataFrame, answer: Callable, schema: str, by: Column | None = None
+    ) -> DataFrame:
         """Call ``answer(searches, points)`` with each block and the searches that have its id.
 
-        Both are Arrow tables of bounded size: a block that draws many searches is salted.
-        ``visits`` is read twice, so it should come from a checkpoint.
+        Both are Arrow tables of bounded size: where a block draws many searches, they are salted
+        ``by`` some number, or else by a hash of their ``id``.
         """
-        key, tasks = ["box_id", "salt"], task_count(visits.sparkSession, n_visits)
-        searches, points = (
-            # Both sides stem from the same rows; fresh columns keep Spark from confusing them.
-            side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key)
-            for side in salted(visits, self.points, "box_id", 4 * self.size)
-        )
-        return searches.cogroup(points).applyInArrow(answer, schema)
+        key = ["box_id", "salt"]
+        tasks = task_count(visits.sparkSession, self.boxes.n_leaves, _BLOCKS_PER_TASK)
+        sides = salted(visits, self.points, "box_id", F.hash("id") if by is None else by, self.size)
+        # Both sides may stem from the same rows; fresh columns keep Spark from confusing them.
+        searches, points = (side.toDF(*side.columns).repartition(tasks, *key) for side in sides)
+        return searches.groupBy(*key).cogroup(points.groupBy(*key)).applyInArrow(answer, schema)

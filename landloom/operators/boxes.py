@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.operators.lineage import measured_checkpoint
-from landloom.operators.sizing import join_side
+from landloom.operators.sizing import evenly, join_side
 
-CHILDREN_PER_BOX = 32
+CHILDREN_PER_BOX = 64
 # Leaves are numbered like monotonically_increasing_id: the partition, then this many bits.
 PLACE_BITS = 33
 
@@ -37,8 +37,9 @@ class BoxLevels:
         self.axes, self._totals = axes, list(totals)
         place = f"box_id % {1 << PLACE_BITS}"
         leaves, found = measured_checkpoint(
-            leaves, last=F.max("box_id"), longest=F.expr(f"max({place})")
+            leaves, n=F.count("*"), last=F.max("box_id"), longest=F.expr(f"max({place})")
         )
+        self.n_leaves = found["n"]
         stride = 1 << (found["longest"] or 0).bit_length()
         size = (((found["last"] or 0) >> PLACE_BITS) + 1) * stride
         number = f"(shiftright(box_id, {PLACE_BITS}) * {stride} + {place})"
@@ -88,7 +89,7 @@ class BoxLevels:
         def prune(pairs):
             return pairs.filter(in_reach).withColumn("reach", narrowed).filter(in_reach)
 
-        return self._descend(searches, prune)
+        return self._descend(evenly(searches, "id"), prune)
 
     def covering(self, searches: DataFrame, meets: Column, holds: Column) -> DataFrame:
         """For each search, the boxes that it ``holds`` whole and the leaves that it only ``meets``.

@@ -18,7 +18,7 @@ from landloom.operators.lineage import (
     measured_scratch_table,
     scratch_table,
 )
-from landloom.operators.sizing import task_count
+from landloom.operators.sizing import evenly
 
 NODES_PER_DISTRICT = 200_000
 
@@ -35,7 +35,8 @@ class DistrictGraph:
 
     def __init__(self, nodes: DataFrame, links: DataFrame, district_size=NODES_PER_DISTRICT):
         nodes, found = measured_checkpoint(nodes, n=F.count("*"))
-        districts = task_count(nodes.sparkSession, found["n"], district_size)
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        districts = max(cores, math.ceil(found["n"] / district_size))
         ordered = nodes.repartitionByRange(districts, "place", "node").drop("place")
         self.nodes = scratch_table(ordered.withColumn("district", F.spark_partition_id()))
         for end, name in (("a", "district"), ("b", "b_district")):
@@ -82,7 +83,8 @@ class DistrictGraph:
         )
         coloured = None
         while True:
-            chosen = waiting.groupBy("district").applyInArrow(_colour, f"a long, colours {_SPANS}")
+            districts = evenly(waiting, "district").groupBy("district")
+            chosen = districts.applyInArrow(_colour, f"a long, colours {_SPANS}")
             chosen, found = measured_scratch_table(chosen, left=F.count_if(F.isnull("colours")))
             chosen = chosen.dropna()
             coloured = chosen if coloured is None else coloured.union(chosen)

@@ -6,20 +6,25 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.kernels.faces import even_odd_polygons
 from landloom.kernels.ragged import first_per_group
 from landloom.kernels.segments import boxes, group_boxes, in_fill, outline_distance
+from landloom.kernels.shapes import signed_areas
 from landloom.operators.batches import map_shapes
 from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint
+from landloom.operators.validity import fills
 
 _QUARTERS = np.array([[-1, -1], [1, -1], [-1, 1], [1, 1]])
-_SQUARES_PER_STEP = 1 << 12
+_SQUARES_PER_STEP = 1 << 14
 
 
 def _fill_edges(shapes):
     """(shape, corner of its box, edge relative to that corner), with the fill on the left."""
-    shape, edges = even_odd_polygons(*shapes.ring_edges(), len(shapes)).ring_edges()
+    filled = fills(shapes)
+    ring, edges = filled.edges()
+    backward = (signed_areas(ring, edges, len(filled.ring_part)) > 0) != filled.is_shell
+    edges = np.where(backward[ring, None], np.roll(edges, 2, axis=1), edges)
+    shape = filled.ring_shape[ring]
     origin = group_boxes(shape, *boxes(edges), len(shapes))[0][shape]
     return shape, *origin.T, *(edges - np.tile(origin, 2)).T
 
@@ -50,13 +55,11 @@ def _quartered(shape, centre, half):
 
 def _deepest_spots(least_area, share, shapes):
     """Quarter squares over each polygon, giving up those that cannot beat the best spot so far."""
-    edges = shapes.ring_edges()
-    fills, distance = even_odd_polygons(*edges, len(shapes)), outline_distance(*edges)
-    large = fills.areas() > least_area
-    polygon = fills.ring_part[fills.position_ring]
-    low, high = group_boxes(polygon, fills.xy, fills.xy, len(fills.dim))
-    squares = fills.part_shape, (low + high) / 2, (high - low).max(axis=1) / 2
-    pending = [[values[large[fills.part_shape]] for values in squares]]
+    edges, filled = shapes.ring_edges(), fills(shapes)
+    large, distance = filled.areas() > least_area, outline_distance(*edges)
+    low, high = group_boxes(filled.position_ring, filled.xy, filled.xy, len(filled.ring_part))
+    squares = filled.ring_shape, (low + high) / 2, (high - low).max(axis=1) / 2
+    pending = [[values[filled.is_shell & large[filled.ring_shape]] for values in squares]]
     depth, spot = np.zeros(len(shapes)), np.zeros((len(shapes), 2))
     while pending:
         shape, centre, half = pending.pop()

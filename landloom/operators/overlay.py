@@ -20,6 +20,7 @@ from landloom.operators.batches import map_batches
 from landloom.operators.grid import cut_edges, cut_world, filled
 from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.outlines import EDGES_TYPE, pack_edges, unpack_edges
+from landloom.operators.sizing import task_count
 
 WIDEST_CELL_DEG, NARROWEST_CELL_DEG = 4.0, 2.0**-16
 EDGES_PER_CELL = 200_000
@@ -29,16 +30,17 @@ _DIVISIONS = 8
 
 
 def _bounded_cells(shapes: DataFrame, edges_per_cell: int) -> DataFrame:
-    """The shapes cut into cells, each as wide as its number of edges allows."""
-    pieces, width, settled = cut_world(shapes, WIDEST_CELL_DEG), WIDEST_CELL_DEG, []
+    """The shapes cut into cells, each as wide as its number of edges allows, shuffled by cell."""
+    pieces, width, settled, tasks = cut_world(shapes, WIDEST_CELL_DEG), WIDEST_CELL_DEG, [], 0
     while True:
         pieces = pieces.withColumn("width", F.lit(width))
-        pieces, found = measured_checkpoint(pieces, load=F.sum("load"))
+        pieces, found = measured_checkpoint(pieces, load=F.coalesce(F.sum("load"), F.lit(0)))
+        tasks = max(tasks, task_count(shapes.sparkSession, found["load"]))
         loads = pieces.groupBy(*_CELL).agg(F.sum("load").alias("total"))
         crowded = loads.filter(F.col("total") > edges_per_cell)
-        all_fit = (found["load"] or 0) <= edges_per_cell or crowded.isEmpty()
+        all_fit = found["load"] <= edges_per_cell or crowded.isEmpty()
         if all_fit or width <= NARROWEST_CELL_DEG:
-            return reduce(DataFrame.unionByName, settled, pieces)
+            return reduce(DataFrame.unionByName, settled, pieces).repartition(tasks, *_CELL)
         settled.append(pieces.join(crowded, _CELL, "left_anti"))
         width /= _DIVISIONS
         first, last = (

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.sphere import EARTH_RADIUS_M, VECTOR, chord, with_unit_vector
-from landloom.kernels.nearness import huddles, squared_distances
+from landloom.kernels.nearness import doubtful_distances
 from landloom.kernels.ragged import component_roots
 from landloom.operators.batches import as_matrix
 from landloom.operators.blocks import POINTS_PER_BLOCK, Blocks
 from landloom.operators.columns import existing
 from landloom.operators.graph import connected_components
-from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import heaviest_first, top_per_group
+from landloom.operators.sizing import evenly
 
 _SPOT = ["lon", "lat"]
 _SUMS = {"count": F.sum, "total": F.sum}
@@ -37,16 +38,19 @@ def _added_up(rows: DataFrame, keys: list[str], totals: dict) -> DataFrame:
 
 
 def _sums_in_reach(limit: float, searches: pa.Table, spots: pa.Table) -> pa.Table:
-    centres, others = as_matrix(searches, VECTOR), as_matrix(spots, VECTOR)
-    values = as_matrix(spots, _SUMS)
-    sums = np.empty((len(_SUMS), len(searches)), np.int64)
-    for members, least, greatest in huddles(centres, others):
+    values, sums = as_matrix(spots, _SUMS), np.zeros((len(_SUMS), len(searches)), np.int64)
+
+    def in_doubt(members, candidates, least, greatest):
         certain = greatest <= limit
-        doubtful = np.flatnonzero((least <= limit) & ~certain)
-        inside = squared_distances(centres[:, members], others[:, doubtful]) <= limit
-        for row, value in zip(sums, values):
-            row[members] = np.einsum("ij,j->i", inside, value[doubtful]) + value[certain].sum()
-    return pa.table([*searches.select(_SPOT).columns, *sums], [*_SPOT, *_SUMS])
+        if certain.any():
+            sums[:, members] += values.take(candidates[certain], axis=1).sum(axis=1, keepdims=True)
+        return (least <= limit) & ~certain
+
+    sets = doubtful_distances(as_matrix(searches, VECTOR), as_matrix(spots, VECTOR), in_doubt)
+    for members, candidates, squares in sets:
+        inside = (squares <= limit).astype(np.int64)
+        sums[:, members] += np.einsum("ij,kj->ki", inside, values.take(candidates, axis=1))
+    return pa.table([*searches.select(_SPOT).columns, *sums], [*_SPOT, *_SUMS]).filter(sums[0] > 0)
 
 
 def totals_within(points: DataFrame, metres: float, block: int = POINTS_PER_BLOCK) -> DataFrame:
@@ -60,20 +64,19 @@ def totals_within(points: DataFrame, metres: float, block: int = POINTS_PER_BLOC
     spots = _added_up(units, _SPOT, {"id": F.min, **_SUMS})
     blocks = Blocks(with_unit_vector(spots), VECTOR, block, _SUMS)
     reached = blocks.boxes.covering(
-        blocks.points.select(*_SPOT, *VECTOR),
+        blocks.points.selectExpr(*_SPOT, *VECTOR, "box_id AS home"),
         meets=blocks.boxes.least_distance() <= reach,
         holds=blocks.boxes.greatest_distance() < reach,
     )
-    reached, found = measured_checkpoint(reached, visits=F.count("box_id"))
     counted = blocks.visit(
         reached.filter("box_id IS NOT NULL").drop("whole"),
-        found["visits"],
         partial(_sums_in_reach, reach**2),
         "lon double, lat double, count long, total long",
+        by=F.hash("home"),
     )
     held = reached.filter("whole IS NOT NULL").select(*_SPOT, "whole.count", "whole.total")
-    sums = _added_up(counted.union(held), _SPOT, _SUMS)
-    return points.join(sums.toDF(*_SPOT, "near_count", "near_total"), _SPOT)
+    sums = _added_up(counted.union(held), _SPOT, _SUMS).toDF(*_SPOT, "near_count", "near_total")
+    return points.join(sums.hint("merge"), _SPOT)
 
 
 def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -> DataFrame:
@@ -92,34 +95,44 @@ def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -
     spots = _added_up(units.withColumn("top", heaviest_first()), _SPOT, {"id": F.min, **totals})
     blocks = Blocks(spots, _SPOT, block, totals)
     reached = blocks.boxes.covering(
-        windows,
+        evenly(windows, "id"),
         meets=between("lon_max", "lat_max", "lon_min", "lat_min"),
         holds=between("lon_min", "lat_min", "lon_max", "lat_max"),
     )
     held = reached.filter("whole IS NOT NULL").select("id", "whole.*").drop("n_points")
-    inside = reached.join(blocks.points.drop("id"), "box_id").filter(between(*_SPOT, *_SPOT))
+    opened = reached.join(blocks.points.drop("id").hint("merge"), "box_id")
+    inside = opened.filter(between(*_SPOT, *_SPOT))
     found = _added_up(inside.select("id", *totals).union(held), ["id"], totals)
     return found.selectExpr("id", *_SUMS, "top.id AS top_id")
 
 
+def _pairs(sets, is_wanted) -> np.ndarray:
+    """(member, candidate) wherever ``is_wanted(members, squares)`` in some doubtful distances."""
+    pairs = [np.zeros((2, 0), int)]
+    for members, candidates, squares in sets:
+        member, candidate = np.nonzero(is_wanted(members, squares))
+        pairs.append([members[member], candidates[candidate]])
+    return np.hstack(pairs)
+
+
 def _nearest_in_block(k: int, searches: pa.Table, targets: pa.Table) -> pa.Table:
     """The k nearest targets of each search and their ties, with the reach that they prove."""
     origins, others = as_matrix(searches, VECTOR), as_matrix(targets, VECTOR)
-    reach, pairs = searches["reach"].to_numpy().copy(), []
+    reach = searches["reach"].to_numpy().copy()
 
     def kth(squares):
         if squares.shape[-1] < k:
             return _UNLIMITED
         return np.sqrt(np.partition(squares, k - 1)[..., k - 1]) + _TIE
 
-    for members, least, greatest in huddles(origins, others):
-        possible = np.flatnonzero(least <= min(kth(greatest), reach[members].max()) ** 2)
-        squares = squared_distances(origins[:, members], others[:, possible])
+    def in_doubt(members, _, least, greatest):
+        return least <= min(kth(greatest), reach[members].max()) ** 2
+
+    def among_nearest(members, squares):
         reach[members] = np.minimum(reach[members], kth(squares))
-        member, other = np.nonzero(squares <= reach[members, None] ** 2)
-        pairs.append((members[member], possible[other]))
+        return squares <= reach[members, None] ** 2
 
-    search, target = map(np.concatenate, zip(*pairs))
+    search, target = _pairs(doubtful_distances(origins, others, in_doubt), among_nearest)
     a, b = origins[:, search], others[:, target]
     angle = 2 * np.arctan2(np.linalg.norm(a - b, axis=0), np.linalg.norm(a + b, axis=0))
     ids = searches["id"].take(search), targets["id"].take(target)
@@ -144,47 +157,56 @@ def nearest_points(
     inside = blocks.boxes.least_distance() == 0
 
     def look(visits):
-        visits = visits.select("id", *VECTOR, "reach", "box_id")
-        visits, found = measured_checkpoint(visits, n=F.count("*"))
-        schema = "id long, match long, distance_m double, reach double"
-        return blocks.visit(visits, found["n"], partial(_nearest_in_block, k), schema)
+        return blocks.visit(
+            visits.select("id", *VECTOR, "reach", "box_id"),
+            partial(_nearest_in_block, k),
+            "id long, match long, distance_m double, reach double",
+        )
 
     at_home = blocks.boxes.meeting(searches, inside).withColumn("reach", F.lit(_UNLIMITED))
     first = checkpoint(look(at_home))
     proven = first.groupBy("id").agg(F.min("reach").alias("reach"))
-    bounded = searches.join(proven, "id", "left").fillna(_UNLIMITED, ["reach"])
+    bounded = searches.join(proven.hint("merge"), "id", "left").fillna(_UNLIMITED, ["reach"])
     second = look(blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE).filter(~inside))
     return top_per_group(first.union(second).drop("reach"), ["id"], ["distance_m", "match"], k)
 
 
+def _chain_links(axes: list, limit: float, searches: pa.Table, cores: pa.Table) -> np.ndarray:
+    """Links that connect the same spots as all near pairs would, but at most one per spot."""
+    ids, node = np.unique(np.append(searches["id"], cores["id"]), return_inverse=True)
+    mine, theirs = np.split(node, [len(searches)])
+    root = np.arange(len(ids))
+
+    def connect(a, b):
+        root[:] = component_roots(len(root), root[a], root[b])[root]
+
+    def in_doubt(members, candidates, least, greatest):
+        if (greatest <= limit).any():
+            tied = np.append(mine[members], theirs[candidates[greatest <= limit]])
+            connect(tied, np.full_like(tied, tied[0]))
+        roots = root[mine[members]]
+        connected = (roots == roots[0]).all() & (root[theirs[candidates]] == roots[0])
+        return (least <= limit) & ~connected
+
+    sets = doubtful_distances(as_matrix(searches, axes), as_matrix(cores, axes), in_doubt)
+    search, core = _pairs(sets, lambda _, squares: squares <= limit)
+    connect(mine[search], theirs[core])
+    return np.array([ids, ids[root]])[:, ids != ids[root]]
+
+
 def _links_in_reach(axes: list, limit: float, searches: pa.Table, cores: pa.Table) -> pa.Table:
-    """Links that connect the same core spots as all near pairs would, but at most one per spot.
+    """``_chain_links`` for the core searches, and from each other one to every core near it."""
+    is_core = searches["core"].to_numpy()
+    chains = _chain_links(axes, limit, searches.filter(is_core), cores)
 
-    A search that is not itself a core spot is linked to every core spot near it.
-    """
-    centres, others = as_matrix(searches, axes), as_matrix(cores, axes)
-    is_core = np.append(searches["core"].to_numpy(), np.ones(len(cores), bool))
-    ids, pairs = np.append(searches["id"].to_numpy(), cores["id"].to_numpy()), []
-    for members, least, greatest in huddles(centres, others):
-        shared = np.flatnonzero(greatest <= limit) if is_core[members].all() else members[:0]
-        least[shared] = np.inf
-        doubtful = np.flatnonzero(least <= limit)
-        near = squared_distances(centres[:, members], others[:, doubtful]) <= limit
-        if len(shared):
-            # A spot near every member ties them all together, with whatever any of them reaches.
-            tied = np.append(members, len(searches) + np.append(shared, doubtful[near.any(axis=0)]))
-            pairs.append((tied, np.full_like(tied, tied[0])))
-        else:
-            member, other = np.nonzero(near)
-            pairs.append((members[member], len(searches) + doubtful[other]))
-
-    a, b = map(np.concatenate, zip(*pairs))
-    chained = is_core[a]
-    spots, node = np.unique(ids, return_inverse=True)
-    roots = spots[component_roots(len(spots), node[a[chained]], node[b[chained]])]
-    joined = roots != spots
-    a, b = np.append(spots[joined], ids[a[~chained]]), np.append(roots[joined], ids[b[~chained]])
-    return pa.table({"a": a, "b": b, "core": np.arange(len(a)) < joined.sum()})
+    def in_doubt(members, candidates, least, greatest):
+        return least <= limit
+
+    fringe = searches.filter(~is_core)
+    sets = doubtful_distances(as_matrix(fringe, axes), as_matrix(cores, axes), in_doubt)
+    search, core = _pairs(sets, lambda _, squares: squares <= limit)
+    a, b = np.hstack([chains, [fringe["id"].to_numpy()[search], cores["id"].to_numpy()[core]]])
+    return pa.table({"a": a, "b": b, "core": np.arange(len(a)) < chains.shape[1]})
 
 
 def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLOCK) -> DataFrame:
@@ -201,10 +223,12 @@ def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLO
     placed = with_unit_vector(spots).withColumns(apart)
     blocks = Blocks(placed.filter("core"), axes, block, sort_first=kinds)
     visits = blocks.boxes.meeting(placed, blocks.boxes.least_distance() <= reach)
-    visits = visits.select("id", "core", *axes, "box_id")
-    visits, found = measured_checkpoint(visits, n=F.count("*"))
-    link = partial(_links_in_reach, axes, reach**2)
-    links = checkpoint(blocks.visit(visits, found["n"], link, "a long, b long, core boolean"))
+    links = blocks.visit(
+        visits.select("id", "core", *axes, "box_id"),
+        partial(_links_in_reach, axes, reach**2),
+        "a long, b long, core boolean",
+    )
+    links = checkpoint(links)
 
     chains = connected_components(links.filter("core"))
     own = spots.filter("core").selectExpr("id AS node", *spot)
@@ -215,4 +239,4 @@ def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLO
         .groupBy(*spot)
         .agg(F.min(F.coalesce("component", "node")).alias("cluster"))
     )
-    return points.join(clusters, spot, "left")
+    return points.join(clusters.hint("merge"), spot, "left")

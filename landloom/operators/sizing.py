@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.operators.lineage import measured_checkpoint
+
 # The session setting that overrides the largest side of a join to broadcast, in bytes.
 BROADCAST_SETTING = "spark.landloom.broadcastBytes"
 MAX_BROADCAST_BYTES = 256 << 20
@@ -41,23 +43,31 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     """Enough tasks to bound the rows of each and to keep every core busy.
 
     Adaptive execution merges partitions by their bytes, which starves work that is small in
-    bytes but costly to compute.
+    bytes but costly to compute. Middling inputs get a few waves of tasks, to even out their cost.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    cores, full_tasks = spark.sparkContext.defaultParallelism, rows / rows_per_task
+    return math.ceil(max(cores, min(32 * full_tasks, 4 * cores), full_tasks))
+
+
+def evenly(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows of unknown number by a key, into partitions that will not be merged again."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *key)
 
 
 def salted(
-    many: DataFrame, partners: DataFrame, key: str, rows_per_salt: int
+    many: DataFrame, partners: DataFrame, key: str, by: Column, rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` to both sides that cuts each key of ``many`` into groups of bounded size.
 
-    A key gets as many salts as its count calls for, and its partners are repeated for each.
-    The rows of ``many`` must be distinct.
+    A key gets as many salts as its count calls for. Its rows are dealt to them ``by`` some evenly
+    spread number, and its partners are repeated for each.
     """
     salts = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salt"))
-    one = F.pmod(F.xxhash64(*many.columns), "salt")
-    every = F.explode(F.sequence(F.lit(0), F.col("salt") - 1))
+    salts, found = measured_checkpoint(salts, n=F.count("*"))
+    salts = join_side(salts, 64 * found["n"])
     return (
-        many.join(salts, key).withColumn("salt", one),
-        partners.join(salts, key).withColumn("salt", every),
+        many.join(salts, key).withColumn("salt", F.pmod(by, "salt")),
+        partners.join(salts, key).withColumn("salt", F.expr("explode(sequence(0, salt - 1))")),
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landloom.functions.geometry import GEOMETRY_TYPE
-from landloom.kernels.faces import Mesh
+from landloom.kernels.faces import Mesh, even_odd_polygons
 from landloom.kernels.ragged import component_roots, factorize, odd_rows, offsets
 from landloom.kernels.segments import boxes, close_pairs, in_fill, orientation, ray_crossings
 from landloom.kernels.shapes import (
@@ -153,6 +153,13 @@ def repaired(shapes):
     return broken, shapes.put(rows, rebuilt(shapes.take(rows)))
 
 
+def fills(shapes):
+    """The even-odd fill of each shape as valid polygons. Most shapes are that already."""
+    areal = np.isin(shapes.kind, (POLYGON, MULTIPOLYGON))
+    rows = np.flatnonzero(~areal | (faults(shapes) != ""))
+    return shapes.put(rows, even_odd_polygons(*shapes.take(rows).ring_edges(), len(rows)))
+
+
 def with_quality_flags(layer: DataFrame, keep_geometry: bool = False) -> DataFrame:
     """Add ``is_null``, ``is_empty``, ``is_invalid`` and the ``reason`` for the last.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.geometry import POSITIONS_TYPE
 from landloom.functions.projection import WORLD
-from landloom.kernels.nearness import huddles
+from landloom.kernels.nearness import box_distances, halved
 from landloom.kernels.ragged import field_matrix, list_lengths, offsets
 from landloom.operators.batches import as_matrix, map_batches
 from landloom.operators.blocks import Blocks
@@ -24,11 +24,12 @@ from landloom.operators.hulls import corner_lists, hulls_of_corners
 from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.sizing import task_count
 
-SITES_PER_BLOCK = 512
+SITES_PER_BLOCK = 2048
 GROWTH_PER_PASS = 64
 
 _AXES = ["lon", "lat"]
-_FIRST_RIVALS = 160
+_CELLS_PER_STEP = 64
+_RIVAL_STEPS = [128, 512]
 
 
 def _padded(lists: pa.Array, origins: np.ndarray) -> np.ndarray:
@@ -73,11 +74,16 @@ def _rivals_in_block(sites: pa.Table, block: pa.Table) -> pa.Table:
     """(id, x, y) for the sites of a block that it takes to cut each visiting cell."""
     at, others, found = as_matrix(sites, _AXES).T, as_matrix(block, _AXES).T, []
     corners = sites["corners"].combine_chunks()
-    for members, least, _ in huddles(at.T, others.T):
+    for members in halved(at.T, _CELLS_PER_STEP):
         cells = _padded(corners.take(members), at[members])
-        for rivals in np.split(np.argsort(least), [_FIRST_RIVALS]):
+        least, _ = box_distances(at[members].T, others.T)
+        for rivals in np.split(np.argsort(least), _RIVAL_STEPS):
             # A rival more than twice as far as the farthest corner cannot cut.
-            rivals = rivals[least[rivals] <= 4 * (cells * cells).sum(axis=2).max()]
+            reach = 4 * (cells * cells).sum(axis=2).max(axis=1)
+            rivals = rivals[least[rivals] <= reach.max()]
+            if not len(rivals):
+                break
+            members, cells = members[reach >= least[rivals[0]]], cells[reach >= least[rivals[0]]]
             cells, used = _cut(cells, others[rivals] - at[members, None])
             member, rival = np.nonzero(used)
             found.append((members[member], rivals[rival]))
@@ -106,8 +112,7 @@ def _with_more_rivals(cells: DataFrame, blocks: Blocks) -> DataFrame:
     searches = circles.selectExpr("id", "x AS lon", "y AS lat", radius)
     reached = blocks.boxes.meeting(searches, blocks.boxes.least_distance() <= F.col("reach"))
     visits = reached.select("id", "box_id").distinct().join(cells.drop("rivals"), "id")
-    visits, counted = measured_checkpoint(visits, n=F.count("*"))
-    found = blocks.visit(visits, counted["n"], _rivals_in_block, "id long, x double, y double")
+    found = blocks.visit(checkpoint(visits), _rivals_in_block, "id long, x double, y double")
     more = found.groupBy("id").agg(F.collect_list(F.struct("x", "y")).alias("more"))
     rivals = "sort_array(array_union(rivals, coalesce(more, rivals))) AS rivals"
     return cells.join(more, "id", "left").selectExpr("id", *_AXES, rivals)
@@ -129,7 +134,7 @@ def voronoi_cells(
         return map_batches(dealt, partial(_corners, box), f"corners {POSITIONS_TYPE}", rows.columns)
 
     shares = [1.0]
-    while found["n"] * shares[0] > 4 * block:
+    while found["n"] * shares[0] > 2 * block:
         shares.insert(0, shares[0] / GROWTH_PER_PASS)
     luck = F.abs(F.xxhash64("id") / 2.0**63)
     # A site never cuts its own cell, so listing it only keeps its rivals from being empty.

@@ -11,9 +11,10 @@ from landloom.operators import tiles
 from landloom.operators.changes import final_states
 from landloom.operators.lineage import checkpoint
 from landloom.operators.proximity import totals_in_windows
+from landloom.operators.tile_features import point_features, polygon_features
 from landloom.plans.inputs import city_points, recorded_population, regions, residents
 from landloom.sources.tables import read_table
-from landloom.sources.vector_tiles import point_features, polygon_features, write_vector_tiles
+from landloom.sources.vector_tiles import write_vector_tiles
 
 CITIES_PER_TILE = 200
 
@@ -75,8 +76,9 @@ def vector_tile_export(
     shown = tiles.first_zoom_shown(_markers(spark, data_dir, "name"), max_zoom, CITIES_PER_TILE)
     areas = polygon_features(shapes, max_zoom).withColumn("layer", F.lit("admin1"))
     markers = point_features(shown, max_zoom).withColumn("layer", F.lit("cities"))
+    markers = markers.withColumnRenamed("weight", "pop_max")
     features = areas.unionByName(markers, allowMissingColumns=True)
-    return write_vector_tiles(features, f"{output_folder(spark, out_dir)}/tiles", "pop_max")
+    return write_vector_tiles(features, f"{output_folder(spark, out_dir)}/tiles")
 
 
 def viewport_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:

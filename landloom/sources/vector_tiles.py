@@ -1,98 +1,32 @@
-"""A pyramid of vector tiles in the MVT 2.1 format, as ``zoom/x/y.mvt`` files.
-
-A *tile feature* is a row of (zoom, tile_x, tile_y, layer, id, name, weight, rings), with rings
-in whole tile units.
-"""
+"""A pyramid of vector tiles in the MVT 2.1 format, as ``zoom/x/y.mvt`` files."""
 
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.projection import MERCATOR_MAX_LATITUDE, tile_at
-from landloom.kernels.faces import even_odd_polygons
-from landloom.kernels.ragged import offsets, pack_lists, pack_structs
-from landloom.kernels.shapes import stack
-from landloom.operators.batches import map_batches, map_shapes
-from landloom.operators.grid import cut_cells
+from landloom.kernels.ragged import list_lengths, offsets, ranges
+from landloom.operators.batches import map_batches
 from landloom.operators.lineage import checkpoint
-from landloom.operators.simplify import douglas_peucker
-from landloom.operators.tiles import TILE, at_zooms
+from landloom.operators.sizing import evenly
+from landloom.operators.tile_features import EXTENT
+from landloom.operators.tiles import TILE
 from landloom.sources.task_files import new_file
 from landloom.sources.versions import Versions
 
-EXTENT_BITS = 12
-EXTENT = 1 << EXTENT_BITS
 FEATURES_PER_FILE = 50_000
 
-# The drawing commands and geometry types of the format.
+# The format's drawing commands, geometry types and field numbers.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POINT, _POLYGON = 1, 3
-_ROUNDING_PASSES = 6
-
-
-def _on_whole_units(piece, segments, size):
-    """Round outlines to whole units, mending the crossings that the rounding causes."""
-    shapes = even_odd_polygons(piece, np.round(segments), size)
-    for _ in range(_ROUNDING_PASSES):
-        rough = np.unique(shapes.position_shape[(shapes.xy % 1 != 0).any(axis=1)])
-        if not len(rough):
-            break
-        piece, segments = shapes.take(rough).ring_edges()
-        shapes = shapes.put(rough, even_odd_polygons(piece, np.round(segments), len(rough)))
-    return shapes
-
-
-def _tile_polygons(shapes, zoom):
-    """(shape, zoom, tile_x, tile_y, polygons) for the fills left at one zoom's resolution."""
-    lon, lat = np.where(shapes.finite[shapes.position_shape, None], shapes.xy, 0).T
-    lat = np.radians(np.clip(lat, -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE))
-    shares = np.clip(lon, -180, 180) / 360, -np.arcsinh(np.tan(lat)) / (2 * np.pi)
-    xy = (np.column_stack(shares) + 0.5) * (EXTENT << zoom)
-    rings, ends = np.flatnonzero(shapes.ring_dim == 2), offsets(shapes.position_counts)
-    start, stop = douglas_peucker(xy, ends[rings], ends[rings + 1] - 1, 1.0, np.full(len(rings), 2))
-    outline = shapes.position_shape[start], np.round(np.hstack([xy[start], xy[stop]]))
-    first = np.zeros((len(shapes), 2), np.int64)
-    shape, x, y, piece, segments = cut_cells(*outline, EXTENT, first, first + 2**zoom - 1)
-    local = segments - np.tile(np.column_stack([x, y])[piece] * EXTENT, 2)
-    polygons = _on_whole_units(piece, local, len(shape))
-    seen = np.flatnonzero(polygons.part_counts)
-    return shape[seen], np.full(len(seen), zoom), x[seen], y[seen], polygons.take(seen)
-
-
-def polygon_features(layer: DataFrame, max_zoom: int) -> DataFrame:
-    """Simplify and clip the fills of (id, name, geometry) for every zoom.
-
-    A shape is absent from the zooms at which it is smaller than one tile unit.
-    """
-
-    def cut(shapes):
-        *numbers, polygons = zip(*(_tile_polygons(shapes, zoom) for zoom in range(max_zoom + 1)))
-        polygons = stack(polygons)
-        points = pack_structs(np.round(polygons.xy).astype(np.int32), "xy")
-        counts = np.bincount(polygons.ring_shape, minlength=len(polygons))
-        rings = pack_lists(counts, pack_lists(polygons.position_counts, points))
-        return *map(np.concatenate, numbers), rings
-
-    adds = "zoom int, tile_x int, tile_y int, rings array<array<struct<x: int, y: int>>>"
-    return map_shapes(layer, cut, adds)
-
-
-def point_features(points: DataFrame, max_zoom: int) -> DataFrame:
-    """Place (id, name, weight, lon, lat, min_zoom) on its tile at every zoom from ``min_zoom``."""
-    finest = points.withColumns(tile_at(max_zoom + EXTENT_BITS))
-    units = at_zooms(finest, max_zoom)
-    inside = F.struct(*((F.col(f"tile_{axis}") % EXTENT).alias(axis) for axis in "xy"))
-    return units.filter(F.col("zoom") >= F.col("min_zoom")).select(
-        "id",
-        "name",
-        "weight",
-        "zoom",
-        *(F.shiftright(name, EXTENT_BITS).alias(name) for name in TILE[1:]),
-        F.array(F.array(inside)).alias("rings"),
-    )
+_TILE_LAYER = 3
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT = 1, 2, 3, 4, 5
+_LAYER_VERSION = 15
+_FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
+_VALUE_TEXT, _VALUE_INTEGER = 1, 4
 
 
 def _varints(*numbers: int) -> bytes:
@@ -112,69 +46,82 @@ def _field(number: int, value: int | bytes) -> bytes:
     return _varints(number << 3 | 2, len(value)) + value
 
 
-def _commands(rings: list) -> list[int]:
-    commands, x, y = [], 0, 0
-    for ring in rings:
-        steps = []
-        for point in ring[:-1] or ring:
-            steps += (2 * abs(step) - (step < 0) for step in (point["x"] - x, point["y"] - y))
-            x, y = point["x"], point["y"]
-        commands += [_MOVE_TO | 1 << 3, *steps[:2]]
-        if len(ring) > 1:
-            commands += [_LINE_TO | (len(ring) - 2) << 3, *steps[2:], _CLOSE_PATH | 1 << 3]
-    return commands
-
-
-def _encode_layer(name: str, features, attributes: dict[str, str]) -> bytes:
-    values, body = {}, [_field(15, 2), _field(1, name.encode()), _field(5, EXTENT)]
-    for feature in features:
+def _drawings(column: pa.Array) -> pa.Array:
+    """The encoded type and commands of each feature. Positions are steps from the one before."""
+    rings, first_ring = column.flatten(), offsets(list_lengths(column))
+    ends = offsets(list_lengths(rings))
+    _, drawn = ranges(ends[:-1], np.maximum(ends[1:] - 1, ends[:-1] + 1))
+    xy = np.column_stack(rings.flatten().flatten())[drawn]
+    ends = np.searchsorted(drawn, ends)
+    steps, starts = np.diff(xy, axis=0, prepend=0), ends[first_ring[:-1]]
+    steps[starts] = xy[starts]
+    numbers, ends = (2 * np.abs(steps) - (steps < 0)).ravel().tolist(), (2 * ends).tolist()
+
+    def drawing(first, stop):
+        commands = []
+        for start, end in zip(ends[first:stop], ends[first + 1 : stop + 1]):
+            commands += _MOVE_TO | 1 << 3, *numbers[start : start + 2]
+            if others := numbers[start + 2 : end]:
+                commands += _LINE_TO | len(others) // 2 << 3, *others, _CLOSE_PATH | 1 << 3
+        kind = _POLYGON if others else _POINT
+        return _field(_FEATURE_TYPE, kind) + _field(_FEATURE_GEOMETRY, _varints(*commands))
+
+    return pa.array(map(drawing, first_ring[:-1].tolist(), first_ring[1:].tolist()), pa.binary())
+
+
+def _encode_layer(name: str, features, keys: list[str]) -> bytes:
+    """A layer from rows of (layer, id, drawing, one value per key)."""
+    body = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode())]
+    body += [_field(_LAYER_EXTENT, EXTENT), *(_field(_LAYER_KEY, key.encode()) for key in keys)]
+    values = {}
+    for _, feature_id, drawing, *attributes in features:
         tags = []
-        for key, column in enumerate(attributes.values()):
-            if feature[column] is not None:
-                tags += key, values.setdefault(feature[column], len(values))
-        kind = _POLYGON if len(feature["rings"][0]) > 1 else _POINT
-        members = feature["id"], _varints(*tags), kind, _varints(*_commands(feature["rings"]))
-        body.append(_field(2, b"".join(map(_field, (1, 2, 3, 4), members))))
-    body += (_field(3, key.encode()) for key in attributes)
+        for key, value in enumerate(attributes):
+            if value is not None:
+                tags += key, values.setdefault(value, len(values))
+        labels = _field(_FEATURE_ID, feature_id) + _field(_FEATURE_TAGS, _varints(*tags))
+        body.append(_field(_LAYER_FEATURE, labels + drawing))
     for value in values:
-        typed = _field(1, value.encode()) if isinstance(value, str) else _field(4, value)
-        body.append(_field(4, typed))
-    return _field(3, b"".join(body))
+        is_text = isinstance(value, str)
+        typed = _field(_VALUE_TEXT, value.encode()) if is_text else _field(_VALUE_INTEGER, value)
+        body.append(_field(_LAYER_VALUE, typed))
+    return _field(_TILE_LAYER, b"".join(body))
+
+
+def _file_name() -> Column:
+    return F.concat_ws(".", F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt"))
 
 
 def write_vector_tiles(
-    features: DataFrame, folder: str, weight_name: str, features_per_file: int = FEATURES_PER_FILE
+    features: DataFrame, folder: str, features_per_file: int = FEATURES_PER_FILE
 ) -> DataFrame:
     """Publish tile features in place of any earlier pyramid, and list the files.
 
-    A tile with more than ``features_per_file`` is continued in ``y.1.mvt``, ``y.2.mvt`` and so
-    on, so that nothing is dropped and no task has to hold a whole crowded tile.
+    Each feature has a ``layer`` and an ``id``; its other text and integer columns become its
+    attributes. A tile with more than ``features_per_file`` is continued in ``y.1.mvt``,
+    ``y.2.mvt`` and so on, so nothing is dropped and no task has to hold a whole crowded tile.
     """
     versions = Versions(features.sparkSession, folder)
     name, path = versions.draft()
-    attributes = {"name": "name", weight_name: "weight"}
+    keys = features.drop(*TILE, "layer", "id", "rings").columns
 
     def write(batch):
         sizes = []
         for members, below in zip(batch["features"], batch["path"].to_pylist()):
-            layers = groupby(members.as_py(), itemgetter("layer"))
-            tile = b"".join(_encode_layer(*layer, attributes) for layer in layers)
+            rows = zip(*(column.to_pylist() for column in members.values.flatten()))
+            tile = b"".join(_encode_layer(*layer, keys) for layer in groupby(rows, itemgetter(0)))
             with new_file(f"{path}/{below}") as stream:
                 sizes.append(stream.write(tile))
         return np.arange(len(batch)), sizes
 
-    features = checkpoint(features)
-    parts = features.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_file).alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).cast("int").alias("part")
-    members = F.sort_array(F.collect_list(F.struct("layer", "id", "name", "weight", "rings")))
-    file_name = F.concat_ws(".", F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt"))
-    tiles = (
-        features.join(parts.filter(F.col("parts") > 1), TILE, "left")
-        .groupBy(*TILE, part)
-        .agg(F.count("*").alias("n_features"), members.alias("features"))
-        .withColumn("path", file_name)
-    )
-    listing = map_batches(tiles, write, "n_bytes long", [*TILE, "part", "path", "n_features"])
+    drawn = checkpoint(features.withColumn("rings", F.arrow_udf(_drawings, "binary")("rings")))
+    parts = drawn.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_file).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).cast("int")
+    salted = drawn.join(parts.filter("parts > 1"), TILE, "left").withColumn("part", part)
+    members = F.sort_array(F.collect_list(F.struct("layer", "id", "rings", *keys)))
+    files = evenly(salted, *TILE, "part").groupBy(*TILE, "part", _file_name().alias("path"))
+    files = files.agg(F.count("*").alias("n_features"), members.alias("features"))
+    listing = map_batches(files, write, "n_bytes long", [*TILE, "part", "path", "n_features"])
     listing.write.parquet(f"{path}/_files/list")
     versions.publish(files=name)
     return features.sparkSession.read.schema(listing.schema).parquet(f"{path}/_files/list")

@@ -190,7 +190,7 @@ def test_a_long_report_is_ranked_in_slices(spark, as_on_a_cluster):
 
 def test_salting_bounds_a_hot_key_and_loses_no_pair(spark):
     many = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS key")
-    left, right = salted(many, spark.range(-1, 50).toDF("key"), "key", rows_per_salt=100)
+    left, right = salted(many, spark.range(-1, 50).toDF("key"), "key", F.hash("id"), 100)
     groups = collect(left.join(right, ["key", "salt"]).groupBy("key", "salt").count())
     sizes = [group["count"] for group in groups]
     assert sum(sizes) == 3000 and max(sizes) < 150

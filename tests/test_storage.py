@@ -265,6 +265,6 @@ def test_a_crowded_tile_is_continued_in_further_files(spark, tmp_path):
     tile = "0 AS zoom", "0 AS tile_x", "0 AS tile_y", "'cities' AS layer"
     rings = "array(array(struct(int(id) AS x, 1 AS y))) AS rings"
     features = spark.range(50).selectExpr("id", *tile, "'a' AS name", "id AS weight", rings)
-    listing = collect(write_vector_tiles(features, str(tmp_path), "people", features_per_file=20))
+    listing = collect(write_vector_tiles(features, str(tmp_path), features_per_file=20))
     written = [feature for path in tmp_path.rglob("*.mvt") for feature in _tile_features(path)]
     assert len(listing) == 3 and sorted(key for _, key, _ in written) == list(range(50))
