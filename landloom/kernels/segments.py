@@ -153,7 +153,7 @@ def in_fill(probe_group, probes, group, segments):
 
 
 def outline_distance(group, segments, run=8):
-    """A function of (group, points) that gives the distance to the group's nearest segment.
+    """A function of (group, points) that gives (distance, row) of the group's nearest segment.
 
     Segments must be sorted by group. Consecutive ones are boxed in runs, and runs of runs, so a
     point is compared only with the stretches of a long outline that could be nearest: those
@@ -182,6 +182,9 @@ def outline_distance(group, segments, run=8):
                 near = could_be_nearest(point, points.take(point, axis=0), runs.take(node, axis=1))
                 point, node = point[near], node[near]
         distance = segment_distance(points.take(point, axis=0), segments.take(node, axis=0))
-        return group_min(point, distance, len(points))
+        least, nearest = group_min(point, distance, len(points)), np.zeros(len(points), int)
+        wins = distance == least[point]
+        nearest[point[wins]] = node[wins]
+        return least, nearest
 
     return measure

@@ -14,7 +14,7 @@ from landloom.kernels.nearness import halved
 from landloom.operators.batches import as_matrix, in_tables
 from landloom.operators.boxes import PLACE_BITS, BoxLevels
 from landloom.operators.lineage import checkpoint
-from landloom.operators.sizing import salted, task_count
+from landloom.operators.sizing import partition_count, salted, task_count
 
 POINTS_PER_BLOCK = 1 << 15
 
@@ -55,8 +55,8 @@ class Blocks:
         sort_first: Sequence[Column | str] = (),
     ):
         totals, self.size = totals or {}, size
-        placed = points.withColumn("_place", z_order())
-        ordered = placed.repartitionByRange(*sort_first, "_place", "id").drop("_place")
+        placed, tasks = points.withColumn("_place", z_order()), partition_count(points.sparkSession)
+        ordered = placed.repartitionByRange(tasks, *sort_first, "_place", "id").drop("_place")
         self.points = checkpoint(_with_box_ids(ordered, axes, size))
         leaves = self.points.groupBy("box_id").agg(
             F.count("*").alias("n_points"),

@@ -73,7 +73,7 @@ def _measure_bundles(batch):
     distance = outline_distance(shapes.ring_shape[ring], segments)
     row, xy = owners(list_lengths(batch["bundle"])), field_matrix(points, ["lon", "lat"])
     steps = (slice(at, at + _POINTS_PER_STEP) for at in range(0, len(row), _POINTS_PER_STEP))
-    return row, points, np.concatenate([distance(row[step], xy[step]) for step in steps])
+    return row, points, np.concatenate([distance(row[step], xy[step])[0] for step in steps])
 
 
 def boundary_distances(pairs: DataFrame, layer: DataFrame, key: str) -> DataFrame:

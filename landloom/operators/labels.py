@@ -6,16 +6,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.kernels.ragged import first_per_group
-from landloom.kernels.segments import boxes, group_boxes, in_fill, outline_distance
+from landloom.kernels.ragged import first_per_group, ranges
+from landloom.kernels.segments import (
+    ascending,
+    boxes,
+    group_boxes,
+    in_fill,
+    outline_distance,
+    segment_distance,
+)
 from landloom.kernels.shapes import signed_areas
 from landloom.operators.batches import map_shapes
 from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint
 from landloom.operators.validity import fills
 
-_QUARTERS = np.array([[-1, -1], [1, -1], [-1, 1], [1, 1]])
-_SQUARES_PER_STEP = 1 << 14
+_PATCHES_PER_STEP = 1 << 14
+# A fill counts as a sliver if the square on its box is this many times its area.
+_SLIVER_RATIO = 300
 
 
 def _fill_edges(shapes):
@@ -48,30 +56,70 @@ def centroids(layer: DataFrame, id_column: str, least_area: float) -> DataFrame:
     return centres.join(covered, id_column, "left").fillna(False, ["is_covered"])
 
 
-def _quartered(shape, centre, half):
-    centres = centre[:, None] + _QUARTERS * half[:, None, None] / 2
-    return np.repeat(shape, 4), centres.reshape(-1, 2), np.repeat(half / 2, 4)
+def _trapezoids(polygon, edges):
+    """(polygon, four corners) for the pieces between the heights of each polygon's vertices."""
+    x1, y1, x2, y2 = ascending(edges, 1).T
+    levels, ends = np.unique(polygon + 1j * np.array([y1, y2]), return_inverse=True)
+    edge, level = ranges(*ends)
+    y = levels.imag[[level, level + 1]]
+    x = x1[edge] + (y - y1[edge]) / (y2 - y1)[edge] * (x2 - x1)[edge]
+    left, right = np.lexsort((x.sum(axis=0), level)).reshape(-1, 2).T
+    bottom, top = np.stack([x, y], axis=2)
+    return polygon[edge[left]], np.stack([bottom[left], bottom[right], top[right], top[left]], 1)
+
+
+def _starting_patches(filled):
+    """(shape, four corners) of convex patches that cover the fills.
+
+    A polygon starts as one square. Squares would have to become as small as a sliver is narrow,
+    so a sliver starts as its own trapezoids.
+    """
+    (ring, edges), size = filled.edges(), len(filled.dim)
+    polygon = filled.ring_part[ring]
+    low, high = group_boxes(polygon, *boxes(edges), size)
+    enclosed = np.abs(signed_areas(ring, edges, len(filled.ring_part)))
+    area = np.bincount(filled.ring_part, np.where(filled.is_shell, enclosed, -enclosed), size)
+    side = (high - low).max(axis=1)
+    plump = side**2 < _SLIVER_RATIO * area
+    squares = low[plump, None] + side[plump, None, None] * [[0, 0], [1, 0], [1, 1], [0, 1]]
+    sliver, pieces = _trapezoids(polygon[~plump[polygon]], edges[~plump[polygon]])
+    return filled.part_shape[np.append(np.flatnonzero(plump), sliver)], np.vstack([squares, pieces])
+
+
+def _quartered(shape, corners):
+    after = (corners + np.roll(corners, -1, axis=1)) / 2
+    centre = np.broadcast_to(corners.mean(axis=1, keepdims=True), corners.shape)
+    quarters = np.stack([corners, after, centre, np.roll(after, 1, axis=1)], axis=2)
+    return np.repeat(shape, 4), quarters.reshape(-1, 4, 2)
 
 
 def _deepest_spots(least_area, share, shapes):
-    """Quarter squares over each polygon, giving up those that cannot beat the best spot so far."""
-    edges, filled = shapes.ring_edges(), fills(shapes)
-    large, distance = filled.areas() > least_area, outline_distance(*edges)
-    low, high = group_boxes(filled.position_ring, filled.xy, filled.xy, len(filled.ring_part))
-    squares = filled.ring_shape, (low + high) / 2, (high - low).max(axis=1) / 2
-    pending = [[values[filled.is_shell & large[filled.ring_shape]] for values in squares]]
+    """Quarter patches over each fill, giving up those that cannot beat the best spot so far.
+
+    Clearance grows no faster than the distance from a patch's centre, and no point of a patch is
+    farther from the centre's nearest edge than all of its corners are.
+    """
+    (edge_shape, edges), filled = shapes.ring_edges(), fills(shapes)
+    large, nearest_edge = filled.areas() > least_area, outline_distance(edge_shape, edges)
+    shape, corners = _starting_patches(filled)
+    pending = [(shape[large[shape]], corners[large[shape]])]
     depth, spot = np.zeros(len(shapes)), np.zeros((len(shapes), 2))
     while pending:
-        shape, centre, half = pending.pop()
-        clearance = distance(shape, centre)
-        clearance[~in_fill(shape, np.tile(centre, 2), *edges)] *= -1
+        shape, corners = pending.pop()
+        centre = corners.mean(axis=1)
+        clearance, edge = nearest_edge(shape, centre)
+        clearance[~in_fill(shape, np.tile(centre, 2), edge_shape, edges)] *= -1
         best = first_per_group(shape, -clearance)
         best = best[clearance[best] > depth[shape[best]]]
         depth[shape[best]], spot[shape[best]] = clearance[best], centre[best]
-        hopeful = np.flatnonzero((clearance + half * 2**0.5) * share > depth[shape])
-        for start in range(0, len(hopeful), _SQUARES_PER_STEP):
-            rows = hopeful[start : start + _SQUARES_PER_STEP]
-            pending.append(_quartered(shape[rows], centre[rows], half[rows]))
+
+        each_corner = corners.swapaxes(0, 1)
+        by_growth = clearance + np.max([np.hypot(*(at - centre).T) for at in each_corner], axis=0)
+        by_edge = np.max([segment_distance(at, edges[edge]) for at in each_corner], axis=0)
+        hopeful = np.flatnonzero(np.minimum(by_growth, by_edge) * share > depth[shape])
+        for start in range(0, len(hopeful), _PATCHES_PER_STEP):
+            rows = hopeful[start : start + _PATCHES_PER_STEP]
+            pending.append(_quartered(shape[rows], corners[rows]))
     return np.flatnonzero(large), *spot[large].T, depth[large]
 
 

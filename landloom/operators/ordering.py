@@ -14,8 +14,8 @@ from landloom.operators.lineage import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
 
-# A report of up to this many rows is ranked by merging the sorted rows of each task.
-SHORT_REPORT_ROWS = 10_000
+# Up to this many rows are not worth slicing.
+FEW_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,20 @@ def last_before(value: Column) -> Carry:
     )
 
 
-def in_order(rows: DataFrame, order: Order, groups: Sequence[str] = (), **new: Carry) -> DataFrame:
+def in_order(
+    rows: DataFrame, order: Order, groups: Sequence[str] = (), few: int = FEW_ROWS, **new: Carry
+) -> DataFrame:
     """Add columns that depend on the order of rows in their group. ``order`` should not tie."""
     marks = {
         "_group": F.struct(*groups) if groups else F.lit(0),
         "_slice": F.spark_partition_id(),
         "_place": F.monotonically_increasing_id(),
     }
-    sliced = checkpoint(rows.orderBy(*groups, *order).withColumns(marks))
+    rows, found = measured_checkpoint(rows, n=F.count("*"))
+    if found["n"] > few:
+        sliced = checkpoint(rows.orderBy(*groups, *order).withColumns(marks))
+    else:
+        sliced = rows.coalesce(1).sortWithinPartitions(*groups, *order).withColumns(marks)
     across = Window.partitionBy("_group").orderBy("_slice")
     inside = Window.partitionBy("_group", "_slice").orderBy("_place")
     slices = sliced.groupBy("_group", "_slice").agg(*(c.summary.alias(n) for n, c in new.items()))
@@ -92,12 +98,12 @@ def in_order(rows: DataFrame, order: Order, groups: Sequence[str] = (), **new: C
 
 
 def ranked_report(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
-    """The rows, or only the first ``limit`` of them, with an integer ``rank`` in front."""
+    """The rows in order, or only the first ``limit``, with an integer ``rank`` in front."""
     if limit is None:
         rows, found = measured_checkpoint(rows, n=F.count("*"))
-        if found["n"] > SHORT_REPORT_ROWS:
+        if found["n"] > FEW_ROWS:
             ranked = in_order(rows, order, rank=row_number())
-            return ranked.select(F.col("rank").cast("int"), *rows.columns)
+            return ranked.select(F.col("rank").cast("int"), *rows.columns).orderBy("rank")
         limit = found["n"]
     rank = F.row_number().over(Window.orderBy(*order))
     return first_rows(rows, order, limit).select(rank.alias("rank"), "*")

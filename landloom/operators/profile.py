@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from landloom.functions.geometry import BOUNDS
-from landloom.functions.text import named
+from landloom.functions.text import named, quoted
 from landloom.operators.columns import existing
 from landloom.operators.crs import crs_of
 from landloom.operators.validity import with_quality_flags
@@ -21,9 +21,10 @@ def extent_of(box: str = "bbox") -> list[Column]:
     return [pick(f"{box}.{name}").alias(name) for pick, name in zip(picks, BOUNDS)]
 
 
-def point_extent(names: Sequence[str] = BOUNDS, x: str = "lon", y: str = "lat") -> list[Column]:
-    """Aggregates for the least and greatest x and y of points."""
-    return [value.alias(n) for value, n in zip((F.min(x), F.min(y), F.max(x), F.max(y)), names)]
+def point_extent() -> list[Column]:
+    """Aggregates ``xmin``, ``ymin``, ``xmax`` and ``ymax`` over ``lon`` and ``lat``."""
+    extremes = F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")
+    return [value.alias(name) for value, name in zip(extremes, BOUNDS)]
 
 
 def fault_counts() -> list[Column]:
@@ -35,20 +36,21 @@ def fault_counts() -> list[Column]:
 def null_counts(rows: DataFrame, fields: Sequence[str]) -> list[Column]:
     """An aggregate ``nulls_<field>`` for each listed field that exists. NaN counts as null."""
 
-    def missing(name):
+    def count(name):
         floating = isinstance(rows.schema[name].dataType, (FloatType, DoubleType))
-        return named(name).isNull() | F.isnan(named(name)) if floating else named(name).isNull()
+        value = f"nanvl({quoted(name)}, NULL)" if floating else quoted(name)
+        return F.expr(f"count_if({value} IS NULL) AS {quoted('nulls_' + name)}")
 
-    return [F.count_if(missing(name)).alias(f"nulls_{name}") for name in existing(rows, fields)]
+    return [count(name) for name in existing(rows, fields)]
 
 
 def key_name(key: Key) -> str:
     return " / ".join(key)
 
 
-def best_key(rows: DataFrame, candidates: Sequence[Key]) -> Key | None:
-    """The first candidate whose columns all exist, whatever they hold."""
-    return next((key for key in candidates if existing(rows, key) == list(key)), None)
+def best_key(rows: DataFrame, candidates: Sequence[Key]) -> Key:
+    """The first candidate whose columns all exist, whatever they hold; empty if there is none."""
+    return next((key for key in candidates if existing(rows, key) == list(key)), ())
 
 
 def audit_keys(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
@@ -58,45 +60,40 @@ def audit_keys(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """
     values = F.array(*(F.array(*(named(name).cast("string") for name in key)) for key in keys))
     counts = rows.select(F.posexplode(values).alias("key", "value")).groupBy("key", "value").count()
-    no_rows = rows.sparkSession.range(len(keys), numPartitions=1).select(
-        F.col("id").cast("int").alias("key"), F.lit(0).alias("count")
+    zeros = rows.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) key", "0 count")
+    name = F.get(F.lit([key_name(key) for key in keys]), "key")
+    return (
+        counts.unionByName(zeros, allowMissingColumns=True)
+        .groupBy((F.col("key") + 1).alias("preference"), name.alias("key_name"))
+        .agg(
+            F.expr("count_if(count > 0) AS n_values"),
+            F.expr("count_if(count > 1) AS duplicate_values"),
+            F.expr("sum(if(count > 1, count, 0)) AS duplicate_rows"),
+            F.expr("sum(if(exists(value, part -> part IS NULL), count, 0)) AS null_rows"),
+        )
     )
-    count, has_null = F.col("count"), F.exists("value", F.isnull)
-    audit = counts.unionByName(no_rows, allowMissingColumns=True).groupBy("key").agg(
-        F.count_if(count > 0).alias("n_values"),
-        F.count_if(count > 1).alias("duplicate_values"),
-        F.sum(F.when(count > 1, count).otherwise(0)).alias("duplicate_rows"),
-        F.sum(F.when(has_null, count).otherwise(0)).alias("null_rows"),
-    )
-    name = F.get(F.lit([key_name(key) for key in keys]), "key").alias("key_name")
-    return audit.select((F.col("key") + 1).alias("preference"), name, *audit.columns[1:])
 
 
-def layer_profile(layer: DataFrame, fields: Sequence[str] = (), **facts) -> DataFrame:
+def layer_profile(
+    layer: DataFrame, fields: Sequence[str] = (), key: Key = (), **facts
+) -> DataFrame:
     """One row: ``rows``, ``cols``, ``crs``, the geometry faults and the nulls of some fields.
 
-    ``facts`` can state ``cols`` and ``crs`` where the DataFrame's own would mislead.
+    With a ``key``, it also has ``duplicate_rows_on_key``, from the same pass. ``facts`` are
+    further columns, and can state ``cols`` and ``crs`` where the DataFrame's own would mislead.
     """
     facts = {"cols": len(layer.columns), "crs": str(crs_of(layer)), **facts}
-    flagged = with_quality_flags(layer.select(*map(named, existing(layer, fields)), "geometry"))
-    return flagged.agg(
-        F.count("*").alias("rows"),
-        *(F.lit(value).alias(name) for name, value in facts.items()),
-        *fault_counts(),
-        *null_counts(layer, fields),
-    )
-
-
-def layer_checks(layer: DataFrame, fields: Sequence[str], key: Key | None, **facts) -> DataFrame:
-    """The layer's profile and its duplicate rows on ``key``, as rows of (check, value)."""
-    used = F.lit(key_name(key) if key else "None found")
-    profile = layer_profile(layer, fields, **facts).withColumn("unique_key_used", used)
-    as_text = profile.select(*(named(name).cast("string") for name in profile.columns))
-    checks = as_text.unpivot([], None, "check", "value")
-    if not key or best_key(layer, [key]) is None:
-        return checks
-    duplicates = F.lit("duplicate_rows_on_key"), F.col("duplicate_rows").cast("string")
-    return checks.union(audit_keys(layer, [key]).select(*duplicates))
+    needed = dict.fromkeys([*existing(layer, fields), *key, "geometry"])
+    flagged = with_quality_flags(layer.selectExpr(*map(quoted, needed)))
+    counts = F.count("*").alias("rows"), *fault_counts(), *null_counts(layer, fields)
+    profile = flagged.groupBy(*map(named, key)).agg(*counts)
+    if key:
+        names = map(quoted, profile.columns[len(key) :])
+        totals = (f"ifnull(sum({name}), 0) AS {name}" for name in names)
+        repeats = "ifnull(sum(if(rows > 1, rows, 0)), 0) AS duplicate_rows_on_key"
+        profile = profile.selectExpr(*totals, repeats)
+    stated = (F.lit(value).alias(name) for name, value in facts.items())
+    return profile.select("rows", *stated, *map(named, profile.columns[1:]))
 
 
 def compare_layers(
@@ -111,11 +108,16 @@ def compare_layers(
     Both sides use the best key of the standardized layer. Findings never raise an error.
     """
     key = best_key(standardized, keys)
-    known = {*raw.columns, *standardized.columns}
+
+    def checks(layer, side, **facts):
+        facts["unique_key_used"] = key_name(key) or "None found"
+        profile = layer_profile(layer, fields, best_key(layer, [key]), **facts)
+        as_text = (f"string({name}) AS {name}" for name in map(quoted, profile.columns))
+        return profile.selectExpr(*as_text).unpivot([], None, "check", side)
+
     order = ["rows", "cols", "crs", "null_geom", "empty_geom", "invalid_geom", "unique_key_used"]
     order += ["duplicate_rows_on_key"] if key else []
-    order += [f"nulls_{name}" for name in fields if name in known]
-    left = layer_checks(raw, fields, key, **raw_facts).withColumnRenamed("value", "raw")
-    right = layer_checks(standardized, fields, key).withColumnRenamed("value", "standardized")
+    order += [f"nulls_{name}" for name in fields if name in {*raw.columns, *standardized.columns}]
     position = F.array_position(F.lit(order), F.col("check")).cast("int").alias("position")
-    return left.join(right, "check", "full").fillna("n/a").select(position, "*")
+    before, after = checks(raw, "raw", **raw_facts), checks(standardized, "standardized")
+    return before.join(after, "check", "full").fillna("n/a").select(position, "*")

@@ -49,11 +49,15 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     return math.ceil(max(cores, min(32 * full_tasks, 4 * cores), full_tasks))
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def evenly(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows of unknown number by a key, into partitions that will not be merged again."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *key)
+    return rows.repartition(partition_count(rows.sparkSession), *key)
 
 
 def salted(

@@ -109,7 +109,7 @@ def country_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the ranking of countries as a CSV report, and return it as read back."""
     folder = f"{output_folder(spark, out_dir)}/country_report"
     ranking = ranked_countries(spark, data_dir)
-    reports.write_report(ranking, folder, ["rank"])
+    reports.write_report(ranking, folder)
     return reports.read_report(spark, folder, ranking.schema)
 
 
@@ -117,8 +117,8 @@ def country_totals_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Create or replace a SQL table of the country totals, and return it."""
-    folder = f"{output_folder(spark, out_dir)}/tables"
-    return catalog.save_table(country_totals(spark, data_dir), "country_totals", folder)
+    folder = f"{output_folder(spark, out_dir)}/tables/country_totals"
+    return catalog.save_table(country_totals(spark, data_dir), folder)
 
 
 def city_classes_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:

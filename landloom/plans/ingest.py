@@ -1,5 +1,7 @@
 """Taking in delivered GeoJSON files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import last_per_key
 from landloom.operators.selection import without_empty_shapes
 from landloom.plans.inputs import by_layer
+from landloom.session import side_by_side
 from landloom.sources.geojson import read_deliveries, sound_features
 from landloom.sources.landing import LandingZone
 from landloom.sources.stored import KeyedTable
@@ -46,8 +49,9 @@ def ingest_feature_files(
     ``out_dir`` skips the files already landed.
     """
     out_dir = output_folder(spark, out_dir)
-    zones = {layer: land_layer(spark, data_dir, out_dir, layer) for layer in DELIVERY_TABLES}
-    return by_layer({layer: zone.manifest() for layer, zone in zones.items()})
+    landings = (partial(land_layer, spark, data_dir, out_dir, layer) for layer in DELIVERY_TABLES)
+    zones = side_by_side(spark, *landings)
+    return by_layer({layer: zone.manifest() for layer, zone in zip(DELIVERY_TABLES, zones)})
 
 
 def property_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

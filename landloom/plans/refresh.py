@@ -1,7 +1,8 @@
 """The whole run from one entry point: delivered files to layers, tables and reports."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from landloom.operators.columns import with_missing_columns
 from landloom.plans import reports, standardize
 from landloom.plans.ingest import land_layer
 from landloom.plans.inputs import HOME, Country, by_layer
-from landloom.sources.catalog import load_layer, open_table
+from landloom.session import side_by_side
+from landloom.sources.catalog import load_layer, open_table, stored_rows
 from landloom.sources.geoparquet import read_geoparquet
 from landloom.sources.landing import LandingZone
 from landloom.sources.reports import read_report
@@ -20,29 +22,64 @@ from landloom.sources.versions import Versions, current_files
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("admin1", "cities")
+LAYER_TYPES = {"admin1": standardize.REGION_TYPES, "cities": standardize.CITY_TYPES}
 REPORTS = ("qa_report", "area_ranking", "top_regions", "country_breakdown")
 
+# The stages in order. Each names its outputs, and for every output those it is made from.
+STAGES = (
+    {"admin1_raw": [], "cities_raw": []},
+    {"admin1_standardized": ["admin1_raw"], "cities_standardized": ["cities_raw"]},
+    {
+        "admin1_sample": ["admin1_standardized"],
+        "cities_sample": ["cities_standardized"],
+        "qa_report": ["admin1_raw", "admin1_standardized"],
+        "tables/admin1": ["admin1_standardized"],
+        "tables/cities": ["cities_standardized"],
+    },
+    {
+        "area_ranking": ["tables/admin1"],
+        "top_regions": ["tables/admin1", "tables/cities"],
+        "country_breakdown": ["tables/admin1", "tables/cities"],
+    },
+)
+
 
 class Refresh:
-    """One start of the run. Each stage publishes the output of its name under ``out_dir``.
+    """One start of the run. Each output is published under its name in ``out_dir``.
 
-    A finished stage records the versions of its inputs and of its output, and a later start
-    skips it while those still hold. So a stopped run continues where it was, and new deliveries
-    redo only what depends on them.
+    A finished output records the versions of itself and its inputs, and a later start keeps it
+    while those still hold. So a stopped run continues where it was, and new deliveries redo only
+    what depends on them. ``reused`` tells which outputs this start kept.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, country: Country = HOME):
         self.spark, self.data_dir, self.country = spark, data_dir, country
         self.out_dir = output_folder(spark, out_dir)
         self.reused: dict[str, bool] = {}
-        self._tables: dict[str, DataFrame] = {}
+        # Each is called with the rows of the output's inputs and the output's folder.
+        self._writers: dict[str, Callable] = {
+            "admin1_standardized": standardize.store_regions,
+            "cities_standardized": standardize.store_cities,
+            "admin1_sample": partial(standardize.store_sample, country.region_sample),
+            "cities_sample": partial(standardize.store_sample, country.city_sample),
+            "qa_report": standardize.write_qa_report,
+            "tables/admin1": load_layer,
+            "tables/cities": load_layer,
+            "area_ranking": self._write_areas,
+            "top_regions": self._write_busiest,
+            "country_breakdown": self._write_provinces,
+        }
 
     def run(self, stop_after: str | None = None) -> "Refresh":
-        """Run the stages in order. The first failure ends the run."""
-        for finished in self._stages():
-            log.info("%s %s", "Kept" if self.reused[finished] else "Wrote", finished)
-            if finished == stop_after:
+        """Run the stages in order, or only as far as one output. A failure ends the run."""
+        for stage in STAGES:
+            steps = []
+            for output, inputs in stage.items():
+                steps.append(partial(self._bring_up_to_date, output, inputs))
+                if output == stop_after:
+                    break
+            side_by_side(self.spark, *steps)
+            if stop_after in stage:
                 return self
         self._verify()
         return self
@@ -52,60 +89,35 @@ class Refresh:
 
     def read(self, output: str) -> DataFrame:
         """The stored rows of an output."""
+        folder = self.folder(output)
         if output in REPORTS:
-            return read_report(self.spark, self.folder(output))
+            return read_report(self.spark, folder)
         if output.endswith("_raw"):
-            return LandingZone(self.spark, self.folder(output)).features()
+            return LandingZone(self.spark, folder).features()
         if output.startswith("tables/"):
-            return self._table(output.removeprefix("tables/"))
-        return read_geoparquet(self.spark, self.folder(output))
-
-    def _stages(self) -> Iterator[str]:
-        yield from map(self._land, LAYERS)
-        yield self._stage("admin1_standardized", ["admin1_raw"], standardize.store_regions)
-        yield self._sample("admin1", self.country.region_sample)
-        yield self._stage("cities_standardized", ["cities_raw"], standardize.store_cities)
-        yield self._sample("cities", self.country.city_sample)
-        sides = ["admin1_raw", "admin1_standardized"]
-        yield self._stage("qa_report", sides, standardize.write_qa_report)
-        yield from map(self._load, LAYERS)
-        tables = [f"tables/{layer}" for layer in LAYERS]
-        yield self._stage("area_ranking", tables[:1], self._write_areas)
-        yield self._stage("top_regions", tables, self._write_busiest)
-        yield self._stage("country_breakdown", tables, self._write_provinces)
-
-    def _stage(self, output: str, inputs: Sequence[str], make: Callable) -> str:
-        """Call ``make(*input rows, output folder)``, unless the output is up to date."""
+            layer = reports.as_layer(stored_rows(self.spark, folder))
+            return with_missing_columns(layer, LAYER_TYPES[output.removeprefix("tables/")])
+        return read_geoparquet(self.spark, folder)
+
+    def _bring_up_to_date(self, output: str, inputs: list[str]) -> None:
+        before = self._version(output)
+        if inputs:
+            self._write_if_stale(output, inputs)
+        else:
+            land_layer(self.spark, self.data_dir, self.out_dir, output.removesuffix("_raw"))
+        self.reused[output] = before == self._version(output)
+        log.info("%s %s", "Kept" if self.reused[output] else "Wrote", output)
+
+    def _write_if_stale(self, output: str, inputs: list[str]) -> None:
         journal = Versions(self.spark, self.folder(f"stages/{output}"))
 
         def state():
             versions = {name: self._version(name) for name in (*inputs, output)}
             return {"versions": versions, "country": [self.country.name, self.country.code]}
 
-        self.reused[output] = journal.record() == state()
-        if not self.reused[output]:
-            make(*map(self.read, inputs), self.folder(output))
+        if not journal.version or journal.record() != state():
+            self._writers[output](*map(self.read, inputs), self.folder(output))
             journal.publish(**state())
-        return output
-
-    def _land(self, layer: str) -> str:
-        output = f"{layer}_raw"
-        before = self._version(output)
-        land_layer(self.spark, self.data_dir, self.out_dir, layer)
-        self.reused[output] = before == self._version(output)
-        return output
-
-    def _sample(self, layer: str, rule) -> str:
-        def make(rows, folder):
-            standardize.store_sample(rows, rule, folder)
-
-        return self._stage(f"{layer}_sample", [f"{layer}_standardized"], make)
-
-    def _load(self, layer: str) -> str:
-        def make(rows, _):
-            load_layer(rows, layer, self.folder("tables"))
-
-        return self._stage(f"tables/{layer}", [f"{layer}_standardized"], make)
 
     def _write_areas(self, regions: DataFrame, folder: str) -> None:
         identified = regions.withColumn("region_id", F.struct(*standardize.SOURCE_ORDER))
@@ -121,19 +133,13 @@ class Refresh:
     def _version(self, output: str) -> int:
         return Versions(self.spark, self.folder(output)).version
 
-    def _table(self, layer: str) -> DataFrame:
-        if layer not in self._tables:
-            table = reports.as_layer(open_table(self.spark, layer, self.folder("tables")))
-            types = standardize.REGION_TYPES if layer == "admin1" else standardize.CITY_TYPES
-            self._tables[layer] = with_missing_columns(table, types)
-        return self._tables[layer]
-
     def _verify(self) -> None:
+        """Check that every report is there and that each table has the rows of its layer."""
         for report in REPORTS:
             current_files(self.spark, self.folder(report), f"the {report} report")
-        for layer in LAYERS:
+        for layer in LAYER_TYPES:
             stored = Versions(self.spark, self.folder(f"{layer}_standardized")).record()["n_rows"]
-            loaded = self._table(layer).count()
+            loaded = open_table(self.spark, self.folder(f"tables/{layer}")).count()
             if loaded != stored:
                 raise RuntimeError(f"The {layer} table has {loaded} rows, its layer {stored}.")
 

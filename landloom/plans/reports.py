@@ -1,5 +1,7 @@
 """The three headline reports: region areas, the busiest regions and one country's breakdown."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import ranked_report
 from landloom.operators.selection import where_equal
 from landloom.plans.inputs import HOME, ID_COLUMNS, Country, city_totals, whole_layer
+from landloom.session import side_by_side
 from landloom.sources.catalog import load_layer
 from landloom.sources.reports import write_report
 
@@ -24,8 +27,11 @@ def as_layer(table: DataFrame) -> DataFrame:
 
 def loaded_layers(spark: SparkSession, data_dir: str, out_dir: str, *names: str) -> list[DataFrame]:
     """Load input layers into their named tables, and return the tables as layers."""
-    layers = {name: whole_layer(spark, data_dir, name) for name in names}
-    return [as_layer(load_layer(rows, name, f"{out_dir}/tables")) for name, rows in layers.items()]
+
+    def load(name):
+        return as_layer(load_layer(whole_layer(spark, data_dir, name), f"{out_dir}/tables/{name}"))
+
+    return side_by_side(spark, *(partial(load, name) for name in names))
 
 
 def rank_areas(regions: DataFrame, country: Country) -> DataFrame:
@@ -34,7 +40,7 @@ def rank_areas(regions: DataFrame, country: Country) -> DataFrame:
     measured = with_geodesic_measures(chosen.select("region_id", "name", "adm1_code", "geometry"))
     areas = measured.withColumn("area_km2", F.round("area_km2", 2)).drop("perimeter_km")
     order = [F.desc_nulls_last("area_km2"), F.asc_nulls_last("adm1_code"), "region_id"]
-    return ranked_report(checkpoint(areas), order)
+    return ranked_report(areas, order)
 
 
 def _rank_by_cities(regions: DataFrame, cities: DataFrame, labels: dict, limit=None) -> DataFrame:
@@ -63,7 +69,7 @@ def rank_provinces(regions: DataFrame, cities: DataFrame, country: Country) -> D
 def publish_ranking(ranking: DataFrame, folder: str) -> DataFrame:
     """Store a ranking as CSV in rank order, without its rank and row id, and return it."""
     ranking = checkpoint(ranking)
-    write_report(ranking, folder, ["rank"], ranking.drop("rank", "region_id").columns)
+    write_report(ranking, folder, columns=ranking.drop("rank", "region_id").columns)
     return ranking
 
 

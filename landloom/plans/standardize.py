@@ -91,7 +91,7 @@ def store_cities(features: DataFrame, folder: str) -> dict[str, int]:
     return findings.get
 
 
-def store_sample(layer: DataFrame, rule: SampleRule, folder: str) -> int:
+def store_sample(rule: SampleRule, layer: DataFrame, folder: str) -> int:
     """Store the one-country sample of a standardized layer."""
     return write_geoparquet(rule.apply(layer, SOURCE_ORDER), folder)
 
@@ -99,7 +99,7 @@ def store_sample(layer: DataFrame, rule: SampleRule, folder: str) -> int:
 def _with_sample(spark: SparkSession, stem: str, rule: SampleRule, types: dict) -> DataFrame:
     """Sample a stored layer, and return its main columns with ``in_sample``."""
     layer = read_geoparquet(spark, f"{stem}_standardized")
-    store_sample(layer, rule, f"{stem}_sample")
+    store_sample(rule, layer, f"{stem}_sample")
     sample = read_geoparquet(spark, f"{stem}_sample").selectExpr(*SOURCE_ORDER, "true AS in_sample")
     main = (column_or_null(layer, name, kind) for name, kind in types.items())
     layer = layer.select(*SOURCE_ORDER, *main, "geometry", "bbox")
@@ -143,17 +143,19 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_qa_report(features: DataFrame, standardized: DataFrame, folder: str) -> DataFrame:
     """Compare raw region features with their standardized layer, and store the report as CSV."""
     names = features.select("crs", F.explode_outer(F.map_keys("properties")).alias("name"))
-    facts = names.distinct().agg(
-        F.count_distinct("name") + 1,
-        F.array_join(F.sort_array(F.collect_set("crs")), " / "),
+    systems = F.array_distinct(F.flatten(F.collect_set("systems")))
+    facts = names.groupBy("name").agg(F.collect_set("crs").alias("systems")).agg(
+        F.count("name") + 1,
+        F.array_join(F.sort_array(systems), " / "),
         F.collect_set(F.when(F.col("name").isin(*AUDITED_FIELDS), F.col("name"))),
     )
     cols, crs, audited = facts.first()
     fields = (F.col("properties")[name].cast("string").alias(name) for name in audited)
     raw = as_shapes(features.select(*fields, "crs", "geometry"))
     clean = standardized.drop(*(name for name in RESERVED_NAMES if name != "geometry"))
-    report = checkpoint(compare_layers(raw, clean, AUDITED_FIELDS, REGION_KEYS, cols=cols, crs=crs))
-    write_report(report, folder, ["position"], ["check", "raw", "standardized"])
+    report = compare_layers(raw, clean, AUDITED_FIELDS, REGION_KEYS, cols=cols, crs=crs)
+    report = checkpoint(report.orderBy("position"))
+    write_report(report, folder, columns=["check", "raw", "standardized"])
     return report
 
 

@@ -24,6 +24,7 @@ from landloom.plans.inputs import (
     whole_layer,
 )
 from landloom.plans.reports import loaded_layers
+from landloom.session import side_by_side
 from landloom.sources.catalog import as_view
 from landloom.sources.geojson import feature_texts, read_deliveries, write_geojson
 from landloom.sources.geoparquet import read_geoparquet, read_window, write_geoparquet
@@ -119,21 +120,31 @@ def export_geojson_shards(
     return shapes.select("region_id", "name", "adm1_code", "admin", *described, "feature")
 
 
-def export_web_layers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: Country = HOME
-) -> DataFrame:
-    """Publish one country's regions, repaired and simplified, and its city sample as GeoJSON."""
-    regions, cities = (whole_layer(spark, data_dir, name) for name in ID_COLUMNS)
-    folder = f"{output_folder(spark, out_dir)}/web"
-
+def write_web_regions(regions: DataFrame, country: Country, folder: str) -> None:
+    """Publish one country's regions, repaired and simplified, with only the attributes shown."""
     shown = existing(regions, WEB_REGION_ATTRIBUTES)
     chosen = country.region_sample.apply(regions, ["region_id"])
     valid = without_empty_shapes(make_valid(keep_attributes(chosen, ["region_id", *shown])))
-    write_geojson(simplify_shapes(valid, WEB_TOLERANCE_M), f"{folder}/admin1", shown, "region_id")
+    write_geojson(simplify_shapes(valid, WEB_TOLERANCE_M), folder, shown, "region_id")
+
 
+def write_web_cities(cities: DataFrame, country: Country, folder: str) -> None:
+    """Publish the sample of one country's cities, with only the attributes shown."""
     sample = country.city_sample.apply(with_lonlat(cities).dropna(subset="lon"), ["city_id"])
-    write_geojson(sample, f"{folder}/cities", existing(cities, WEB_CITY_ATTRIBUTES), "city_id")
+    write_geojson(sample, folder, existing(cities, WEB_CITY_ATTRIBUTES), "city_id")
 
+
+def export_web_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: Country = HOME
+) -> DataFrame:
+    """Publish one country's regions, repaired and simplified, and its city sample as GeoJSON."""
+    regions, cities = (whole_layer(spark, data_dir, name) for name in ID_COLUMNS)
+    folder = f"{output_folder(spark, out_dir)}/web"
+    side_by_side(
+        spark,
+        lambda: write_web_regions(regions, country, f"{folder}/admin1"),
+        lambda: write_web_cities(cities, country, f"{folder}/cities"),
+    )
     fields = f"{_REGION_PROPERTIES}, pop_max long, adm0_a3 string, adm0name string"
     layers = {name: _published_features(spark, f"{folder}/{name}", fields) for name in ID_COLUMNS}
     return by_layer(layers).drop("feature").withColumnRenamed("id", "feature_id")

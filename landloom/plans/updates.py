@@ -18,6 +18,7 @@ from landloom.plans.inputs import (
     survey_fixes,
     whole_layer,
 )
+from landloom.session import side_by_side
 from landloom.sources.stored import KeyedTable
 from landloom.sources.tables import read_table
 
@@ -44,11 +45,17 @@ def merged_layer(spark: SparkSession, data_dir: str, out_dir: str, layer: str) -
     feed, values = FEEDS[layer]
     changes = read_table(spark, data_dir, feed)
     table = KeyedTable(spark, f"{out_dir}/{layer}_merged", [ID_COLUMNS[layer]])
-    if not table.version:
-        table.upsert(C.initial_states(whole_layer(spark, data_dir, layer)))
-    unknown = changes.filter(~C.has_known_op()).dropDuplicates(["change_id"])
-    KeyedTable(spark, f"{out_dir}/{feed}_unknown", ["change_id"]).upsert(unknown)
-    merge_changes(table, changes, values)
+
+    def merge():
+        if not table.version:
+            table.upsert(C.initial_states(whole_layer(spark, data_dir, layer)))
+        merge_changes(table, changes, values)
+
+    def set_aside():
+        unknown = changes.filter(~C.has_known_op()).dropDuplicates(["change_id"])
+        KeyedTable(spark, f"{out_dir}/{feed}_unknown", ["change_id"]).upsert(unknown)
+
+    side_by_side(spark, merge, set_aside)
     return table
 
 
@@ -73,7 +80,11 @@ def refresh_region_totals(
     state of the cities that changed since then and adds the new one, so nothing counts twice.
     """
     out_dir, shapes = output_folder(spark, out_dir), regions(spark, data_dir)
-    index, table = CoverIndex.of(shapes), merged_layer(spark, data_dir, out_dir, "cities")
+    index, table = side_by_side(
+        spark,
+        lambda: CoverIndex.of(shapes),
+        lambda: merged_layer(spark, data_dir, out_dir, "cities"),
+    )
     totals = KeyedTable(spark, f"{out_dir}/region_totals", ["region_id"])
 
     def entries(states):

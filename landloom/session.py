@@ -1,7 +1,10 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -25,3 +28,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         if master.startswith("local"):
             builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, so that each fills the cores the others leave idle.
+
+    Returns their results in order. The first failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,40 +1,54 @@
-"""Layers as named SQL tables and views."""
+"""Layers as named SQL tables and views. A table takes its name from its folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landloom.functions.geometry import decoded
+from landloom.functions.text import quoted
 from landloom.operators.columns import renamed_last
 from landloom.sources.versions import Versions, current_files
 
 DATABASE = "landloom"
 
 
-def save_table(rows: DataFrame, name: str, folder: str, database: str = DATABASE) -> DataFrame:
-    """Create or replace the table ``database.name``, with its files under ``folder/name``.
+def _files_and_schema(spark: SparkSession, folder: str) -> tuple[str, StructType]:
+    path = current_files(spark, folder, "the table")
+    return path, StructType.fromJson(Versions(spark, folder).record()["schema"])
 
-    The earlier table stays in force until the new files are complete.
-    """
-    versions = Versions(rows.sparkSession, f"{folder}/{name}")
+
+def save_table(rows: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
+    """Create or replace a table. The earlier one stays in force until the new one is complete."""
+    versions = Versions(rows.sparkSession, folder)
     files, path = versions.draft()
     rows.write.parquet(path)
     versions.publish(files=files, schema=rows.schema.jsonValue())
-    return open_table(rows.sparkSession, name, folder, database)
+    return open_table(rows.sparkSession, versions.folder, database)
+
 
+def open_table(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Point the table's name at the files that ``save_table`` last wrote, and return the table.
 
-def open_table(spark: SparkSession, name: str, folder: str, database: str = DATABASE) -> DataFrame:
-    """Point ``database.name`` at the files that ``save_table`` last wrote, and return the table."""
-    versions, table = Versions(spark, f"{folder}/{name}"), f"`{database}`.`{name}`"
-    path = current_files(spark, versions.folder, f"the {name} table")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=folder)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    schema = StructType.fromJson(versions.record()["schema"])
+    The table is external, so replacing it removes no files. A managed one is never replaced.
+    """
+    (path, schema), (parent, name) = _files_and_schema(spark, folder), folder.rsplit("/", 1)
+    table = f"{quoted(database)}.{quoted(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{at}}", at=parent)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table.")
+        spark.sql(f"DROP TABLE {table}")
     return spark.catalog.createTable(table, path, "parquet", schema)
 
 
-def load_layer(layer: DataFrame, name: str, folder: str, database: str = DATABASE) -> DataFrame:
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``save_table`` last wrote, whether or not this session knows the table."""
+    path, schema = _files_and_schema(spark, folder)
+    return spark.read.schema(schema).parquet(path)
+
+
+def load_layer(layer: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
     """``save_table`` for a layer: its geometry is decoded, renamed ``geom`` and placed last."""
-    return save_table(renamed_last(decoded(layer), "geometry", "geom"), name, folder, database)
+    return save_table(renamed_last(decoded(layer), "geometry", "geom"), folder, database)
 
 
 def as_view(rows: DataFrame, name: str) -> str:

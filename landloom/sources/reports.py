@@ -21,12 +21,12 @@ _PLAIN_NUMBER = "0.0" + "#" * 339
 
 
 def write_report(
-    report: DataFrame, folder: str, order: Order, columns: Sequence[str] | None = None
+    report: DataFrame, folder: str, order: Order = (), columns: Sequence[str] | None = None
 ) -> None:
     """Publish a CSV report with a header, in place of any earlier one.
 
     Numbers have no exponents. A small report is one file; a large one is several, whose names
-    sort in row order.
+    sort in row order. Without an ``order``, the rows keep the one they have.
     """
 
     def printed(name):
@@ -38,8 +38,8 @@ def write_report(
 
     versions = Versions(report.sparkSession, folder)
     name, path = versions.draft()
-    rows = report.orderBy(*order).select(*map(printed, columns or report.columns))
-    rows.write.options(**_DIALECT).csv(path)
+    rows = report.orderBy(*order) if order else report
+    rows.select(*map(printed, columns or report.columns)).write.options(**_DIALECT).csv(path)
     versions.publish(files=name)
 
 

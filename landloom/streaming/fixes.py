@@ -14,6 +14,7 @@ from landloom.functions.points import is_finite, is_located
 from landloom.operators.cover import CoverIndex
 from landloom.operators.ordering import in_order, last_before, last_per_key
 from landloom.plans.inputs import regions
+from landloom.session import side_by_side
 from landloom.sources.stored import KeyedTable, StoredTable
 from landloom.sources.tables import read_table
 from landloom.streaming.feeds import REPLAY_BATCHES, backfill
@@ -73,10 +74,15 @@ class DailyCounts:
         self.late = KeyedTable(spark, f"{folder}/late", ["point_id"])
 
     def __call__(self, fixes: DataFrame, batch: int) -> None:
-        self.late.upsert(fixes.filter(is_late()).distinct())
+        side_by_side(
+            fixes.sparkSession,
+            lambda: self.late.upsert(fixes.filter(is_late()).distinct()),
+            lambda: self._count(fixes.filter(~is_late() & is_located()), batch),
+        )
+
+    def _count(self, fixes: DataFrame, batch: int) -> None:
         day = F.date_from_unix_date(_utc_period("observed_at").cast("int")).alias("day")
-        pairs = self._index.join(fixes.filter(~is_late() & is_located()))
-        visits = pairs.select("region_id", day, "device_id", "point_id")
+        visits = self._index.join(fixes).select("region_id", day, "device_id", "point_id")
         days = self._log.append(visits, batch, F.unix_date("day"))
         devices = self._log.read(days).distinct().groupBy("region_id", "day", "device_id").count()
         counts = devices.groupBy("region_id", "day").agg(

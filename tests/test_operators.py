@@ -14,6 +14,7 @@ from landloom.operators import classify, columns, ordering, profile
 from landloom.operators.cover import cover_join
 from landloom.operators.crs import crs_of, set_crs, to_crs
 from landloom.operators.geodesic import with_geodesic_measures
+from landloom.operators.labels import label_points
 from landloom.operators.selection import SampleRule, inside_envelope
 from landloom.operators.sizing import salted
 from landloom.operators.validity import make_valid, with_quality_flags
@@ -58,6 +59,13 @@ def test_known_areas(layer):
     assert found == pytest.approx(expected, abs=0.005)
 
 
+def test_label_points_of_long_slivers(layer):
+    bent = S.wkt("POLYGON((0 0,5 3,9 0,5 3.000002,0 0))")
+    straight, other = label_points(layer(S.box(0, 0, 10, 2e-6), bent), 1e-9).orderBy("id").collect()
+    assert 0.9e-6 <= straight.clearance_deg <= 1e-6
+    assert other.clearance_deg > 0.77e-6 and S.covers(bent, other.lon, other.lat)
+
+
 def test_points_are_decoded_bit_for_bit(spark):
     rng = random.Random(7)
     values = [0.0, -0.0, 5e-324, -1.7976931348623157e308, math.inf, math.nan, 43.6532]
@@ -158,7 +166,8 @@ def test_quantile_classes(spark, as_on_a_cluster):
     assert classify.lower_quantiles(rows.limit(0), "n").first().breaks == [0] * 5
 
 
-def test_ordered_values_carry_across_the_slices_of_a_hot_group(spark, as_on_a_cluster):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_ordered_values_carry_across_the_slices_of_a_hot_group(spark, as_on_a_cluster, few):
     rows = spark.range(600).selectExpr(
         "id", "if(id % 3 > 0, NULL, id % 7) AS kind", "if(id % 250 = 1, id, NULL) AS rare"
     )
@@ -167,6 +176,7 @@ def test_ordered_values_carry_across_the_slices_of_a_hot_group(spark, as_on_a_cl
         rows,
         ["id"],
         ["kind"],
+        few,
         number=ordering.row_number(),
         so_far=ordering.running_sum(key),
         total=ordering.group_sum(key),
@@ -182,7 +192,7 @@ def test_ordered_values_carry_across_the_slices_of_a_hot_group(spark, as_on_a_cl
 
 
 def test_a_long_report_is_ranked_in_slices(spark, as_on_a_cluster):
-    size = 2 * ordering.SHORT_REPORT_ROWS
+    size = 2 * ordering.FEW_ROWS
     ranked = ordering.ranked_report(spark.range(size), [F.desc("id")])
     assert "SinglePartition" not in _plan(ranked)
     assert ranked.filter(f"rank + id = {size}").count() == size
