@@ -86,15 +86,26 @@ def _starting_patches(filled):
     return filled.part_shape[np.append(np.flatnonzero(plump), sliver)], np.vstack([squares, pieces])
 
 
-def _quartered(shape, corners):
-    after = (corners + np.roll(corners, -1, axis=1)) / 2
-    centre = np.broadcast_to(corners.mean(axis=1, keepdims=True), corners.shape)
-    quarters = np.stack([corners, after, centre, np.roll(after, 1, axis=1)], axis=2)
-    return np.repeat(shape, 4), quarters.reshape(-1, 4, 2)
+def _halved(shape, corners):
+    """Cut patches through their first and third side, and turn the halves by one corner."""
+    a, b, c, d = corners.swapaxes(0, 1)
+    near, far = (a + b) / 2, (c + d) / 2
+    return np.tile(shape, 2), np.hstack([[near, far, d, a], [b, c, far, near]]).swapaxes(0, 1)
+
+
+def _divided(shape, corners, promise):
+    """Quarter patches, but only shorten those whose width is nothing to the depth they promise."""
+    sides = np.linalg.norm(corners - np.roll(corners, -1, axis=1), axis=2)
+    first, second = np.maximum(sides[:, :2], sides[:, 2:]).T
+    corners = np.where((first < second)[:, None, None], np.roll(corners, 1, axis=1), corners)
+    needle = np.tile(64 * np.minimum(first, second) < np.minimum(promise, first + second), 2)
+    shape, corners = _halved(shape, corners)
+    quartered, quarters = _halved(shape[~needle], corners[~needle])
+    return np.append(shape[needle], quartered), np.vstack([corners[needle], quarters])
 
 
 def _deepest_spots(least_area, share, shapes):
-    """Quarter patches over each fill, giving up those that cannot beat the best spot so far.
+    """Divide patches over each fill, giving up those that cannot beat the best spot so far.
 
     Clearance grows no faster than the distance from a patch's centre, and no point of a patch is
     farther from the centre's nearest edge than all of its corners are.
@@ -116,10 +127,11 @@ def _deepest_spots(least_area, share, shapes):
         each_corner = corners.swapaxes(0, 1)
         by_growth = clearance + np.max([np.hypot(*(at - centre).T) for at in each_corner], axis=0)
         by_edge = np.max([segment_distance(at, edges[edge]) for at in each_corner], axis=0)
-        hopeful = np.flatnonzero(np.minimum(by_growth, by_edge) * share > depth[shape])
+        promise = np.minimum(by_growth, by_edge)
+        hopeful = np.flatnonzero(promise * share > depth[shape])
         for start in range(0, len(hopeful), _PATCHES_PER_STEP):
             rows = hopeful[start : start + _PATCHES_PER_STEP]
-            pending.append(_quartered(shape[rows], corners[rows]))
+            pending.append(_divided(shape[rows], corners[rows], promise[rows]))
     return np.flatnonzero(large), *spot[large].T, depth[large]
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from landloom.functions.sphere import VECTOR, direction, great_circle_m, with_unit_vector
 from landloom.operators.classify import BREAK_SHARES
 from landloom.operators.cover import cover_join
-from landloom.operators.groupings import kmeans_zones, natural_classes
 from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.natural_breaks import natural_classes
 from landloom.operators.prediction import naive_bayes, shrunken_means
 from landloom.operators.selection import usable_shapes
+from landloom.operators.zones import kmeans_zones
 from landloom.plans.inputs import located_cities, regions, residents, survey_fixes, whole_layer
 from landloom.sources.tables import read_table
 

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from landloom.operators.groupings import kmeans_zones, natural_classes
+from landloom.operators.natural_breaks import natural_classes
 from landloom.operators.prediction import naive_bayes, shrunken_means
+from landloom.operators.zones import kmeans_zones
 from landloom.plain_sql import with_views
 from landloom.plans import estimates, web_map
 from tests.support.compare import close, collect, keyed
