@@ -1,49 +1,48 @@
-"""Points divided into blocks of bounded size, for searches by distance or by window."""
+"""Points packed into blocks of bounded size, for searches by distance or by window."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from landloom.functions.projection import z_order
 from landloom.kernels.nearness import halved
+from landloom.kernels.ragged import pack_lists
 from landloom.operators.batches import as_matrix, in_tables
-from landloom.operators.boxes import PLACE_BITS, BoxLevels
+from landloom.operators.boxes import BoxLevels, greatest_distance_sql, least_distance_sql
 from landloom.operators.lineage import checkpoint
 from landloom.operators.sizing import partition_count, salted, task_count
 
-POINTS_PER_BLOCK = 1 << 15
+POINTS_PER_BLOCK = 1 << 14
 
 _POINTS_DIVIDED_AT_ONCE = 1 << 20
-_BLOCKS_PER_TASK = 32
+_BLOCKS_PER_TASK = 64
 
 
-def _with_box_ids(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
-    """Halve each task's points into blocks that do not overlap, and number these."""
+def _packed(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
+    """Halve each task's points into blocks that do not overlap: one row of ``points`` each."""
 
-    def divide(batches):
-        next_id = TaskContext.get().partitionId() << PLACE_BITS
+    def pack(batches):
         for table in in_tables(batches, _POINTS_DIVIDED_AT_ONCE):
-            box_id = np.empty(len(table), np.int64)
-            for members in halved(as_matrix(table, axes), size):
-                box_id[members] = next_id
-                next_id += 1
-            yield from table.append_column("box_id", pa.array(box_id)).to_batches()
+            blocks = list(halved(as_matrix(table, axes), size))
+            members = table.take(np.concatenate(blocks)).to_struct_array().combine_chunks()
+            yield pa.record_batch([pack_lists(list(map(len, blocks)), members)], ["points"])
 
-    schema = StructType([*points.schema, StructField("box_id", LongType())])
-    return points.mapInArrow(divide, schema)
+    return points.mapInArrow(pack, f"points array<{points.schema.simpleString()}>")
+
+
+def _unpacked(points: pa.ListScalar) -> pa.Table:
+    return pa.Table.from_struct_array(points.values)
 
 
 class Blocks:
-    """``points`` with the ``box_id`` of their block, and the ``boxes`` that lead to the blocks.
+    """``rows`` with the ``box_id`` and the ``points`` of each block, and ``boxes`` to find them.
 
     Points have ``id``, ``lon``, ``lat`` and a column for each axis. They are range-partitioned
     along a space-filling curve, after any columns to ``sort_first``. Each box has ``n_points``
-    and the ``totals`` of its points, given as for ``BoxLevels``.
+    and any other ``totals``, given as (SQL over a block's points, the aggregate that adds it up).
     """
 
     def __init__(
@@ -51,31 +50,78 @@ class Blocks:
         points: DataFrame,
         axes: Sequence[str],
         size: int = POINTS_PER_BLOCK,
-        totals: Mapping[str, Callable] | None = None,
+        totals: Mapping[str, tuple[str, Callable]] | None = None,
         sort_first: Sequence[Column | str] = (),
+        partitions: int | None = None,
     ):
-        totals, self.size = totals or {}, size
-        placed, tasks = points.withColumn("_place", z_order()), partition_count(points.sparkSession)
-        ordered = placed.repartitionByRange(tasks, *sort_first, "_place", "id").drop("_place")
-        self.points = checkpoint(_with_box_ids(ordered, axes, size))
-        leaves = self.points.groupBy("box_id").agg(
-            F.count("*").alias("n_points"),
-            *(F.expr(f"{end}({a}) AS {a}_{end}") for a in axes for end in ("min", "max")),
-            *(add_up(name).alias(name) for name, add_up in totals.items()),
+        spark, self.axes, self.size = points.sparkSession, axes, size
+        totals = {"n_points": ("bigint(size(points))", F.sum), **(totals or {})}
+        ordered = points.withColumn("_place", z_order()).repartitionByRange(
+            partitions or partition_count(spark), *sort_first, "_place", "id"
+        )
+        described = _packed(ordered.drop("_place"), axes, size).selectExpr(
+            "monotonically_increasing_id() AS box_id",
+            "points",
+            *(f"array_{end}(points.{a}) AS {a}_{end}" for a in axes for end in ("min", "max")),
+            *(f"{sql} AS {name}" for name, (sql, _) in totals.items()),
         )
-        self.boxes = BoxLevels(leaves, axes, {"n_points": F.sum, **totals})
+        described = checkpoint(described)
+        adding_up = {name: add_up for name, (_, add_up) in totals.items()}
+        self.rows = described.select("box_id", "points").hint("merge")
+        self.boxes = BoxLevels(described.drop("points"), axes, adding_up)
+        self._tasks = task_count(spark, self.boxes.n_leaves, _BLOCKS_PER_TASK)
 
-    def visit(
-        self, visits: DataFrame, answer: Callable, schema: str, by: Column | None = None
-    ) -> DataFrame:
+    def visit(self, visits: DataFrame, answer: Callable, schema: str) -> DataFrame:
         """Call ``answer(searches, points)`` with each block and the searches that have its id.
 
-        Both are Arrow tables of bounded size: where a block draws many searches, they are salted
-        ``by`` some number, or else by a hash of their ``id``.
+        Both are Arrow tables of bounded size: a block that draws many searches is salted.
         """
+
+        def call(searches, block):
+            return answer(searches, _unpacked(block["points"][0]))
+
         key = ["box_id", "salt"]
-        tasks = task_count(visits.sparkSession, self.boxes.n_leaves, _BLOCKS_PER_TASK)
-        sides = salted(visits, self.points, "box_id", F.hash("id") if by is None else by, self.size)
-        # Both sides may stem from the same rows; fresh columns keep Spark from confusing them.
-        searches, points = (side.toDF(*side.columns).repartition(tasks, *key) for side in sides)
-        return searches.groupBy(*key).cogroup(points.groupBy(*key)).applyInArrow(answer, schema)
+        searches, blocks = (
+            # Both sides may stem from the same rows; fresh columns keep Spark from confusing them.
+            side.toDF(*side.columns).repartition(self._tasks, *key).groupBy(*key)
+            for side in salted(visits, self.rows, "box_id", F.hash("id"), self.size)
+        )
+        return searches.cogroup(blocks).applyInArrow(call, schema)
+
+    def neighbours(self, reach: float, whole_boxes: bool = False) -> DataFrame:
+        """Each block, as ``home_id`` and ``home``, with the ``box_id`` of each block within reach.
+
+        With ``whole_boxes``, a box that is wholly within reach of every point of the home block is
+        listed by its totals instead, as in ``BoxLevels.covering``.
+        """
+        homes = self.boxes.leaves.selectExpr("box_id AS home_id", "struct(*) AS home")
+        meets = F.expr(least_distance_sql(self.axes, "home.{}_min", "home.{}_max")) <= reach
+        holds = F.expr(greatest_distance_sql(self.axes, "home.{}_min", "home.{}_max")) < reach
+        return checkpoint(self.boxes.covering(homes, meets, holds & F.lit(whole_boxes)))
+
+    def compare(
+        self, neighbours: DataFrame, reach: float, answer: Callable, schema: str
+    ) -> DataFrame:
+        """Call ``answer(points, others)`` for each block with itself and with each neighbour.
+
+        A block sends a neighbour only those points that are within reach of the neighbour's box.
+        The pairs are spread over the tasks, so a block with very many needs no salt.
+        """
+
+        def call(batches):
+            for sides in (row for batch in batches for row in batch["sides"]):
+                tables = [_unpacked(side) for side in sides]
+                if all(map(len, tables)):
+                    for points, others in zip(tables, reversed(tables)):
+                        yield from answer(points, others).to_batches()
+
+        gap = least_distance_sql(self.axes, "p.{}", "p.{}", box="home.")
+        sent = f"if(box_id = home_id, points, filter(points, p -> {gap} <= {reach!r}d)) AS side"
+        return (
+            neighbours.join(self.rows, "box_id")
+            .selectExpr("sort_array(array(box_id, home_id)) AS pair", sent)
+            .repartition(self._tasks, "pair")
+            .groupBy("pair")
+            .agg(F.collect_list("side").alias("sides"))
+            .mapInArrow(call, schema)
+        )

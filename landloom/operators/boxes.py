@@ -26,6 +26,25 @@ PLACE_BITS = 33
 _BYTES_PER_BOX = 200
 
 
+def _length_sql(steps) -> str:
+    return f"sqrt({' + '.join(f'pow({step}, 2)' for step in steps)})"
+
+
+def least_distance_sql(axes: Sequence[str], low: str, high: str, box: str = "") -> str:
+    """From a box to the nearest point of another, whose corners are patterns for each axis."""
+    return _length_sql(
+        f"greatest({box}{a}_min - {high.format(a)}, {low.format(a)} - {box}{a}_max, 0d)"
+        for a in axes
+    )
+
+
+def greatest_distance_sql(axes: Sequence[str], low: str, high: str) -> str:
+    """Between the farthest corners of a box and another, given as for the least distance."""
+    return _length_sql(
+        f"greatest({high.format(a)} - {a}_min, {a}_max - {low.format(a)})" for a in axes
+    )
+
+
 class BoxLevels:
     """The boxes of some leaves and of their parents.
 
@@ -39,7 +58,7 @@ class BoxLevels:
         leaves, found = measured_checkpoint(
             leaves, n=F.count("*"), last=F.max("box_id"), longest=F.expr(f"max({place})")
         )
-        self.n_leaves = found["n"]
+        self.leaves, self.n_leaves = leaves, found["n"]
         stride = 1 << (found["longest"] or 0).bit_length()
         size = (((found["last"] or 0) >> PLACE_BITS) + 1) * stride
         number = f"(shiftright(box_id, {PLACE_BITS}) * {stride} + {place})"
@@ -56,14 +75,11 @@ class BoxLevels:
 
     def least_distance(self) -> Column:
         """From a search's point to the nearest point of a box."""
-        return self._length("greatest({0}_min - {0}, {0} - {0}_max, 0d)")
+        return F.expr(least_distance_sql(self.axes, "{}", "{}"))
 
     def greatest_distance(self) -> Column:
         """From a search's point to the farthest corner of a box."""
-        return self._length("greatest({0} - {0}_min, {0}_max - {0})")
-
-    def _length(self, step: str) -> Column:
-        return F.expr(f"sqrt({' + '.join(f'pow({step.format(a)}, 2)' for a in self.axes)})")
+        return F.expr(greatest_distance_sql(self.axes, "{}", "{}"))
 
     def _descend(self, searches: DataFrame, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = searches.selectExpr("*", "explode(array(0L)) AS parent")

@@ -1,5 +1,6 @@
 """From raw GeoJSON features to layers: properties become columns, geometry becomes degrees."""
 
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
@@ -12,7 +13,9 @@ from landloom.functions.projection import LONLAT, MERCATOR, from_mercator
 from landloom.functions.text import as_column_name, column_name, quoted, text_literal
 from landloom.operators.crs import set_crs
 
-MAX_PROPERTY_NAMES = 4096
+PROPERTY_MAP = "map<string, variant>"
+# No more combinations of a property name and a type of value than this are made into columns.
+MAX_PROPERTY_VARIETY = 50_000
 
 # Columns that layers add themselves. A property of such a name gets the prefix 'property_'.
 RESERVED_NAMES = ("", "file_id", "pos", "geometry", "bbox", "repaired", "is_invalid")
@@ -21,11 +24,6 @@ RESERVED_NAMES = ("", "file_id", "pos", "geometry", "bbox", "repaired", "is_inva
 _JSON_TYPE = """CASE spark_type WHEN 'VOID' THEN NULL WHEN 'ARRAY' THEN 'array'
     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'STRING' THEN 'string'
     ELSE 'number' END"""
-# The narrowest column type that holds a variant; lists and objects become JSON text.
-_COLUMN_TYPE = r"""CASE WHEN spark_type = 'VOID' THEN NULL
-    WHEN spark_type = 'BOOLEAN' THEN 'boolean'
-    WHEN spark_type RLIKE r'BIGINT|DECIMAL\((\d|1[0-8]),0\)' THEN 'bigint'
-    WHEN spark_type RLIKE 'DOUBLE|DECIMAL' THEN 'double' ELSE 'string' END"""
 
 
 def typed_sql(variant: str, data_type: str) -> str:
@@ -37,23 +35,27 @@ def typed_sql(variant: str, data_type: str) -> str:
     return f"transform(array(to_json({variant})), text -> coalesce({whole}))[0]"
 
 
-def with_normalized_properties(features: DataFrame) -> DataFrame:
-    """Key the properties map by column names. Of two spellings in a feature, the first counts."""
+def with_property_map(features: DataFrame) -> DataFrame:
+    """Parse the properties into a map by column name. Of two spellings, the first counts."""
     entry = "name -> struct(name, map_values(properties)[array_position(_names, name) - 1])"
-    renamed = F.expr(f"map_from_entries(transform(array_distinct(_names), {entry}))")
-    names = once(F.transform(F.map_keys("properties"), as_column_name))
-    return features.withColumn("_names", names).withColumn("properties", renamed).drop("_names")
+    renamed = f"map_from_entries(transform(array_distinct(_names), {entry}))"
+    return (
+        features.withColumn("properties", once(F.from_json("properties", PROPERTY_MAP)))
+        .withColumn("_names", once(F.transform(F.map_keys("properties"), as_column_name)))
+        .withColumn("properties", F.expr(renamed))
+        .drop("_names")
+    )
 
 
 def _entries(features: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The number ``n`` of features per group, property name as spelled and type of value."""
+    """The number ``n`` of features per group, name in the map of properties and type of value."""
     entries = features.selectExpr(*groups, "explode(properties) AS (raw_name, value)")
     spark_type = F.expr("substring_index(schema_of_variant(value), '<', 1) AS spark_type")
     return entries.groupBy(*groups, "raw_name", spark_type).agg(F.count("*").alias("n"))
 
 
 def property_census(features: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """For each property name as spelled: its column, how often it occurs and with which types."""
+    """For each name in the features' ``PROPERTY_MAP``: its column, its uses and their types."""
     column = as_column_name("raw_name").alias("column_name")
     return (
         _entries(features, [*groups, "file_id"])
@@ -67,6 +69,15 @@ def property_census(features: DataFrame, groups: Sequence[str] = ()) -> DataFram
     )
 
 
+def _narrowest_type(spark_type: str) -> str:
+    """The column type for a variant's type. Lists and objects become JSON text."""
+    if re.fullmatch(r"BIGINT|DECIMAL\((\d|1[0-8]),0\)", spark_type):
+        return "bigint"
+    if spark_type.startswith(("DOUBLE", "DECIMAL")):
+        return "double"
+    return "boolean" if spark_type == "BOOLEAN" else "string"
+
+
 def _common_type(types: set[str]) -> str:
     if types == {"bigint", "double"}:
         return "double"
@@ -81,28 +92,33 @@ def _free_name(name: str, names: Collection[str]) -> str:
 
 
 def with_property_columns(features: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace the properties map by one column for each normalized name.
+    """Replace the properties by one column for each normalized name.
 
     Spellings of one name, such as 'POP_MAX' and ' Pop-Max ', share a column. Its type is taken
     from ``types``, or else it is the narrowest that holds all values, with JSON text for lists,
     objects and mixed types. The source system moves to ``_crs``, out of the properties' way.
     """
-    names = _entries(features, []).groupBy("raw_name").agg(F.collect_set(F.expr(_COLUMN_TYPE)))
-    found = names.orderBy("raw_name").head(MAX_PROPERTY_NAMES + 1)
-    if len(found) > MAX_PROPERTY_NAMES:
-        raise ValueError(f"More than {MAX_PROPERTY_NAMES} property names are too many for columns.")
-    lookups, seen_types = defaultdict(list), defaultdict(set)
-    for spelling, its_types in found:
-        lookups[column_name(spelling)].append(f"properties[{text_literal(spelling)}]")
-        seen_types[column_name(spelling)].update(its_types)
+    # In the text of the properties, Spark has put quotes on each bare NaN.
+    with_numbers = F.replace("properties", F.lit('":"NaN"'), F.lit('":NaN'))
+    maps = features.select(F.from_json(with_numbers, PROPERTY_MAP).alias("properties"))
+    found = _entries(maps, []).orderBy("raw_name").head(MAX_PROPERTY_VARIETY + 1)
+    if len(found) > MAX_PROPERTY_VARIETY:
+        raise ValueError("The features have too many different properties to make columns of.")
+    spellings, seen_types = defaultdict(set), defaultdict(set)
+    for spelling, spark_type, _ in found:
+        spellings[column_name(spelling)].add(spelling)
+        if spark_type != "VOID":
+            seen_types[column_name(spelling)].add(_narrowest_type(spark_type))
 
     def column(name):
         data_type = (types or {}).get(name) or _common_type(seen_types[name])
-        value = typed_sql(f"coalesce({', '.join(lookups[name])})", data_type)
-        return f"{value} AS {quoted(_free_name(name, lookups))}"
+        lookups = (f"properties[{text_literal(spelling)}]" for spelling in sorted(spellings[name]))
+        value = typed_sql(f"coalesce({', '.join(lookups)})", data_type)
+        return f"{value} AS {quoted(_free_name(name, spellings))}"
 
-    columns = map(column, sorted(lookups))
-    return features.selectExpr("file_id", "pos", *columns, "crs AS _crs", "geometry")
+    parsed = features.withColumn("properties", F.from_json("properties", PROPERTY_MAP))
+    columns = map(column, sorted(spellings))
+    return parsed.selectExpr("file_id", "pos", *columns, "crs AS _crs", "geometry")
 
 
 def _source_crs(features: DataFrame) -> str:

@@ -109,11 +109,6 @@ def ranked_report(rows: DataFrame, order: Order, limit: int | None = None) -> Da
     return first_rows(rows, order, limit).select(rank.alias("rank"), "*")
 
 
-def heaviest_first() -> Column:
-    """A struct with the row's ``id`` that sorts by descending ``weight`` and then by id."""
-    return F.struct(F.bitwise_not("weight").alias("lightness"), "id")
-
-
 def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows in a stated order. Each task keeps only its own best ``limit``."""
     return rows.orderBy(*order).limit(limit)

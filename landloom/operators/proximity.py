@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import once
 from landloom.functions.sphere import EARTH_RADIUS_M, VECTOR, chord, with_unit_vector
 from landloom.kernels.nearness import doubtful_distances
 from landloom.kernels.ragged import component_roots
@@ -20,11 +21,11 @@ from landloom.operators.blocks import POINTS_PER_BLOCK, Blocks
 from landloom.operators.columns import existing
 from landloom.operators.graph import connected_components
 from landloom.operators.lineage import checkpoint
-from landloom.operators.ordering import heaviest_first, top_per_group
+from landloom.operators.ordering import top_per_group
 from landloom.operators.sizing import evenly
 
 _SPOT = ["lon", "lat"]
-_SUMS = {"count": F.sum, "total": F.sum}
+_SUMS = ["count", "total"]
 # Distances are ranked in millimetres, so a point up to two millimetres farther may still tie.
 _TIE = 0.002 / EARTH_RADIUS_M
 # No two unit vectors are this far apart.
@@ -33,8 +34,8 @@ _UNLIMITED = 3.0
 _KIND_AXES = {"kind_high": "4d * shiftright(kind, 32)", "kind_low": f"4d * (kind & {2**32 - 1})"}
 
 
-def _added_up(rows: DataFrame, keys: list[str], totals: dict) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(add_up(name).alias(name) for name, add_up in totals.items()))
+def _sum_sql(values: str) -> str:
+    return f"aggregate({values}, 0L, (so_far, value) -> so_far + value)"
 
 
 def _sums_in_reach(limit: float, searches: pa.Table, spots: pa.Table) -> pa.Table:
@@ -59,24 +60,20 @@ def totals_within(points: DataFrame, metres: float, block: int = POINTS_PER_BLOC
     They count the points at most ``metres`` away on the sphere and sum their weights, the point
     itself included.
     """
-    reach = chord(metres)
+    reach, sums = chord(metres), [F.sum(name).alias(name) for name in _SUMS]
     units = points.selectExpr("id", *_SPOT, "1L AS count", "weight AS total")
-    spots = _added_up(units, _SPOT, {"id": F.min, **_SUMS})
-    blocks = Blocks(with_unit_vector(spots), VECTOR, block, _SUMS)
-    reached = blocks.boxes.covering(
-        blocks.points.selectExpr(*_SPOT, *VECTOR, "box_id AS home"),
-        meets=blocks.boxes.least_distance() <= reach,
-        holds=blocks.boxes.greatest_distance() < reach,
-    )
-    counted = blocks.visit(
-        reached.filter("box_id IS NOT NULL").drop("whole"),
-        partial(_sums_in_reach, reach**2),
-        "lon double, lat double, count long, total long",
-        by=F.hash("home"),
-    )
-    held = reached.filter("whole IS NOT NULL").select(*_SPOT, "whole.count", "whole.total")
-    sums = _added_up(counted.union(held), _SPOT, _SUMS).toDF(*_SPOT, "near_count", "near_total")
-    return points.join(sums.hint("merge"), _SPOT)
+    spots = units.groupBy(*_SPOT).agg(F.min("id").alias("id"), *sums)
+    totals = {name: (_sum_sql(f"points.{name}"), F.sum) for name in _SUMS}
+    blocks = Blocks(with_unit_vector(spots), VECTOR, block, totals)
+    neighbours = blocks.neighbours(reach, whole_boxes=True)
+    schema = "lon double, lat double, count long, total long"
+    counted = blocks.compare(neighbours, reach, partial(_sums_in_reach, reach**2), schema)
+
+    whole = neighbours.dropna(subset="whole").select("home_id", "whole.*")
+    held = whole.groupBy(F.col("home_id").alias("box_id")).agg(*sums).join(blocks.rows, "box_id")
+    held = held.select(F.explode("points").alias("p"), *_SUMS).select("p.lon", "p.lat", *_SUMS)
+    found = counted.union(held).groupBy(*_SPOT).agg(*sums).toDF(*_SPOT, "near_count", "near_total")
+    return points.join(found.hint("merge"), _SPOT)
 
 
 def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -> DataFrame:
@@ -84,26 +81,33 @@ def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -
 
     Windows are rows of (id, xmin, ymin, xmax, ymax); several disjoint ones may share an id.
     Points are rows of (id, lon, lat, weight), and the top one is the heaviest, ties going to the
-    lowest id. Windows without points are left out.
+    lowest id. Windows without points may be left out.
     """
 
     def between(west, south, east, north):
-        return F.expr(f"xmin < {west} AND ymin < {south} AND {east} < xmax AND {north} < ymax")
-
-    totals = {**_SUMS, "top": F.min}
-    units = points.withColumns({"count": F.lit(1), "total": F.col("weight")})
-    spots = _added_up(units.withColumn("top", heaviest_first()), _SPOT, {"id": F.min, **totals})
-    blocks = Blocks(spots, _SPOT, block, totals)
+        return f"xmin < {west} AND ymin < {south} AND {east} < xmax AND {north} < ymax"
+
+    totals = {
+        "n_points": ("bigint(size(points))", F.sum),
+        "total": (_sum_sql("points.weight"), F.sum),
+        "top": ("array_min(transform(points, p -> struct(~p.weight AS lightness, p.id)))", F.min),
+    }
+    blocks = Blocks(points.select("id", *_SPOT, "weight"), _SPOT, block, totals)
     reached = blocks.boxes.covering(
         evenly(windows, "id"),
-        meets=between("lon_max", "lat_max", "lon_min", "lat_min"),
-        holds=between("lon_min", "lat_min", "lon_max", "lat_max"),
+        meets=F.expr(between("lon_max", "lat_max", "lon_min", "lat_min")),
+        holds=F.expr(between("lon_min", "lat_min", "lon_max", "lat_max")),
+    )
+    inside = F.expr(f"filter(points, p -> {between('p.lon', 'p.lat', 'p.lon', 'p.lat')})")
+    of_inside = F.struct(*(F.expr(sql).alias(name) for name, (sql, _) in totals.items()))
+    return (
+        reached.join(blocks.rows, "box_id", "left")
+        .withColumn("points", once(inside))
+        .select("id", F.coalesce("whole", of_inside).alias("found"))
+        .groupBy("id")
+        .agg(*(add_up(f"found.{name}").alias(name) for name, (_, add_up) in totals.items()))
+        .selectExpr("id", "n_points AS count", "total", "top.id AS top_id")
     )
-    held = reached.filter("whole IS NOT NULL").select("id", "whole.*").drop("n_points")
-    opened = reached.join(blocks.points.drop("id").hint("merge"), "box_id")
-    inside = opened.filter(between(*_SPOT, *_SPOT))
-    found = _added_up(inside.select("id", *totals).union(held), ["id"], totals)
-    return found.selectExpr("id", *_SUMS, "top.id AS top_id")
 
 
 def _pairs(sets, is_wanted) -> np.ndarray:
@@ -167,7 +171,8 @@ def nearest_points(
     first = checkpoint(look(at_home))
     proven = first.groupBy("id").agg(F.min("reach").alias("reach"))
     bounded = searches.join(proven.hint("merge"), "id", "left").fillna(_UNLIMITED, ["reach"])
-    second = look(blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE).filter(~inside))
+    nearby = blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE).filter(~inside)
+    second = look(checkpoint(nearby))
     return top_per_group(first.union(second).drop("reach"), ["id"], ["distance_m", "match"], k)
 
 
@@ -194,9 +199,9 @@ def _chain_links(axes: list, limit: float, searches: pa.Table, cores: pa.Table)
     return np.array([ids, ids[root]])[:, ids != ids[root]]
 
 
-def _links_in_reach(axes: list, limit: float, searches: pa.Table, cores: pa.Table) -> pa.Table:
+def _links_in_reach(axes: list, limit: float, searches: pa.Table, spots: pa.Table) -> pa.Table:
     """``_chain_links`` for the core searches, and from each other one to every core near it."""
-    is_core = searches["core"].to_numpy()
+    is_core, cores = searches["core"].to_numpy(), spots.filter(spots["core"])
     chains = _chain_links(axes, limit, searches.filter(is_core), cores)
 
     def in_doubt(members, candidates, least, greatest):
@@ -209,6 +214,26 @@ def _links_in_reach(axes: list, limit: float, searches: pa.Table, cores: pa.Tabl
     return pa.table({"a": a, "b": b, "core": np.arange(len(a)) < chains.shape[1]})
 
 
+def with_company(points: DataFrame, kind: str, metres: float) -> DataFrame:
+    """Cheaply drop most of the points (id, lon, lat) that have no other of their kind in reach.
+
+    Each point is counted in the few coarse cells that its reach touches. One that is the only
+    such point of its own cell is certainly alone.
+    """
+    reach = chord(metres)
+
+    def cell(axis, shift=0.0):
+        return F.floor((F.col(axis) + shift) / (16 * reach))
+
+    placed = touching = with_unit_vector(points)
+    for axis in VECTOR:
+        cells = F.sequence(cell(axis, -reach), cell(axis, reach))
+        touching = touching.withColumn(axis, F.explode(cells))
+    shared = touching.groupBy(F.xxhash64(kind, *VECTOR).alias("_cell")).count().filter("count > 1")
+    at_home = placed.withColumn("_cell", F.xxhash64(kind, *map(cell, VECTOR)))
+    return at_home.join(shared, "_cell", "left_semi").select(*points.columns)
+
+
 def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLOCK) -> DataFrame:
     """Add ``cluster`` to rows of (id, lon, lat, core), as in DBSCAN.
 
@@ -220,15 +245,9 @@ def chain_clusters(points: DataFrame, metres: float, block: int = POINTS_PER_BLO
     apart = {axis: F.expr(sql) for axis, sql in _KIND_AXES.items()} if kinds else {}
     spot, axes = [*kinds, "core", *_SPOT], [*VECTOR, *apart]
     spots = checkpoint(points.groupBy(*spot).agg(F.min("id").alias("id")))
-    placed = with_unit_vector(spots).withColumns(apart)
-    blocks = Blocks(placed.filter("core"), axes, block, sort_first=kinds)
-    visits = blocks.boxes.meeting(placed, blocks.boxes.least_distance() <= reach)
-    links = blocks.visit(
-        visits.select("id", "core", *axes, "box_id"),
-        partial(_links_in_reach, axes, reach**2),
-        "a long, b long, core boolean",
-    )
-    links = checkpoint(links)
+    blocks = Blocks(with_unit_vector(spots).withColumns(apart), axes, block, sort_first=kinds)
+    link, schema = partial(_links_in_reach, axes, reach**2), "a long, b long, core boolean"
+    links = checkpoint(blocks.compare(blocks.neighbours(reach), reach, link, schema))
 
     chains = connected_components(links.filter("core"))
     own = spots.filter("core").selectExpr("id AS node", *spot)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.projection import WORLD, tile_at
 from landloom.operators.lineage import checkpoint
-from landloom.operators.ordering import heaviest_first, top_per_group
+from landloom.operators.ordering import top_per_group
 
 TILE = ["zoom", "tile_x", "tile_y"]
 
@@ -39,7 +39,8 @@ def tile_pyramid(points: DataFrame, max_zoom: int) -> DataFrame:
     from the finest tiles, not from the points.
     """
     totals = F.sum("count").alias("count"), F.sum("total").alias("total"), F.min("top").alias("top")
-    units = {"count": F.lit(1), "total": F.col("weight"), "top": heaviest_first()}
+    top = F.expr("struct(~weight AS lightness, id)")
+    units = {"count": F.lit(1), "total": F.col("weight"), "top": top}
     finest = points.withColumns({**tile_at(max_zoom), **units}).groupBy(*TILE[1:]).agg(*totals)
     pyramid = at_zooms(finest, max_zoom).groupBy(*TILE).agg(*totals)
     return pyramid.select(*TILE, "count", "total", F.col("top.id").alias("top_id"))

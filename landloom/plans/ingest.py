@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landloom.folders import exists, output_folder
 from landloom.functions.geometry import as_wkb
 from landloom.functions.text import trimmed
-from landloom.operators.features import as_shapes, property_census, with_normalized_properties
+from landloom.operators.features import PROPERTY_MAP, as_shapes, property_census, with_property_map
 from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import last_per_key
 from landloom.operators.selection import without_empty_shapes
@@ -56,8 +56,11 @@ def ingest_feature_files(
 
 def property_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how property names and types vary across deliveries, and the column each becomes."""
-    layers = {name: sound_features(deliveries(spark, data_dir, name)) for name in DELIVERY_TABLES}
-    return property_census(by_layer(layers), ["layer"]).drop("has_fractions")
+    layers = {
+        name: sound_features(deliveries(spark, data_dir, name), PROPERTY_MAP)
+        for name in DELIVERY_TABLES
+    }
+    return property_census(by_layer(layers), ["layer"])
 
 
 def merge_deliveries(features: DataFrame, out_dir: str) -> KeyedTable:
@@ -70,8 +73,9 @@ def merge_deliveries(features: DataFrame, out_dir: str) -> KeyedTable:
     spark, code = features.sparkSession, "adm1_code"
     labels = {name: F.col("properties")[name].cast("string") for name in (code, "name", "admin")}
     labels[code] = F.nullif(trimmed(labels[code]), F.lit(""))
-    shapes = without_empty_shapes(as_shapes(with_normalized_properties(features)))
-    features = checkpoint(shapes.withColumns({**labels, "geometry": as_wkb()}))
+    shapes = without_empty_shapes(as_shapes(with_property_map(features)))
+    stored_forms = {"properties": F.to_json("properties"), "geometry": as_wkb()}
+    features = checkpoint(shapes.withColumns({**labels, **stored_forms}))
     keyless = features.filter(F.isnull(code)).withColumn("reason", F.lit(f"no {code}"))
     KeyedTable(spark, f"{out_dir}/admin1_keyless", ["file_id", "pos"]).upsert(keyless)
 

@@ -57,9 +57,9 @@ def duplicate_cities(spark: SparkSession, data_dir: str, metres: float = 1000.0)
     """Find cities entered more than once under one name nearby, and keep the most populous."""
     named = city_points(spark, data_dir, F.col("pop_max"), match_name("name").alias("name"))
     named = checkpoint(named).dropna(subset="name")
-    names = named.groupBy("name").agg(F.min("id").alias("kind"), (F.count("*") > 1).alias("core"))
-    suspects = checkpoint(named.join(names.filter("core"), "name").drop("name"))
-    members = proximity.chain_clusters(suspects, metres)
+    suspects = checkpoint(proximity.with_company(named, "name", metres))
+    names = suspects.groupBy("name").agg(F.min("id").alias("kind"), F.lit(True).alias("core"))
+    members = checkpoint(proximity.chain_clusters(suspects.join(names, "name"), metres))
     keeper = F.min_by("id", F.struct(F.isnull("weight"), F.bitwise_not("weight"), "id"))
     groups = members.groupBy("cluster").agg(F.count("*").alias("size"), keeper.alias("keeper"))
     return members.join(groups.filter(F.col("size") > 1), "cluster").selectExpr(

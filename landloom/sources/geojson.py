@@ -1,7 +1,7 @@
 """GeoJSON FeatureCollections, read and written one whole document per row.
 
 A *delivery* is a row with ``file_id``, ``path``, ``landed_at`` and ``content``. A *feature* is a
-row with ``file_id``, ``pos``, ``crs``, a ``properties`` map and its ``geometry`` as text.
+row with ``file_id``, ``pos``, ``crs``, and its ``properties`` and ``geometry`` as JSON text.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,6 @@ CRS_ENDINGS = {"CRS84": LONLAT, ":4326": LONLAT, ":3857": MERCATOR}
 BYTE_ORDER_MARK = chr(0xFEFF)
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
-_FEATURE = "struct<properties: map<string, variant>, geometry: string>"
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
@@ -61,18 +60,22 @@ def _header(text: Column) -> Column:
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), only_value)[0]
 
 
-def _features(text: Column) -> Column:
+def _features(text: Column, properties: str) -> Column:
     """A document's features. If one of them is malformed, each is parsed on its own."""
+    feature = f"struct<properties: {properties}, geometry: string>"
     return F.coalesce(
-        F.from_json(text, f"features array<{_FEATURE}>", _STRICT)["features"],
-        F.transform(feature_texts(text), lambda member: F.from_json(member, _FEATURE, _STRICT)),
+        F.from_json(text, f"features array<{feature}>", _STRICT)["features"],
+        F.transform(feature_texts(text), lambda member: F.from_json(member, feature, _STRICT)),
     )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Add ``status`` ('ok', 'unknown_crs' or 'unreadable'), ``crs_name``, ``crs``, ``features``."""
+def parse_deliveries(deliveries: DataFrame, properties: str = "string") -> DataFrame:
+    """Add ``status`` ('ok', 'unknown_crs' or 'unreadable'), ``crs_name``, ``crs``, ``features``.
+
+    ``properties`` is the type that those of each feature are parsed as.
+    """
     text = F.expr(f"if(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)")
-    both = F.struct(_header(text).alias("_header"), _features(text).alias("features"))
+    both = F.struct(_header(text).alias("_header"), _features(text, properties).alias("features"))
     readable = F.expr("_header.type = 'FeatureCollection' AND features IS NOT NULL")
     crs_name = F.get_json_object("_header.crs", "$.properties.name")
     crs = F.when(F.isnull("_header.crs"), LONLAT)
@@ -88,9 +91,9 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("*", fields_of(both)).withColumns(found).drop("_header")
 
 
-def sound_features(deliveries: DataFrame) -> DataFrame:
+def sound_features(deliveries: DataFrame, properties: str = "string") -> DataFrame:
     """One row for each feature of the files that are complete and in a known CRS."""
-    sound = parse_deliveries(deliveries).filter(F.col("status") == "ok")
+    sound = parse_deliveries(deliveries, properties).filter(F.col("status") == "ok")
     features = sound.select("file_id", "crs", F.posexplode("features").alias("pos", "feature"))
     return features.select("file_id", "pos", "crs", "feature.*")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landloom.folders import output_folder
 from landloom.functions.points import with_lonlat
 from landloom.operators.crs import points_from_columns
-from landloom.operators.features import as_points, typed_sql, with_normalized_properties
+from landloom.operators.features import as_points, typed_sql, with_property_map
 from landloom.operators.profile import point_extent
 from landloom.plans.inputs import city_totals
 from landloom.plans.standardize import CITY_TYPES
@@ -21,7 +21,7 @@ class CityFiles:
     """Handles batches of delivered city files by appending their points to ``layer``.
 
     The layer's schema is fixed: the main attributes are columns, and all properties are also
-    kept in a map under their normalized names. Unsound files go to the landing zone's quarantine.
+    kept as JSON under their normalized names. Unsound files go to the landing zone's quarantine.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,12 +31,13 @@ class CityFiles:
     def __call__(self, files: DataFrame, batch: int) -> None:
         self.zone.land_batch(spread(files), batch)
         points = as_points(self.zone.features(batch)).filter(F.isnull("_fault"))
-        layer = points_from_columns(with_normalized_properties(points), "_lon", "_lat")
+        layer = points_from_columns(with_property_map(points), "_lon", "_lat")
         main = (
             F.expr(typed_sql(f"properties['{name}']", data_type)).alias(name)
             for name, data_type in CITY_TYPES.items()
         )
-        self.layer.append(layer.select("file_id", "pos", *main, "properties", "geometry"), batch)
+        properties = F.to_json("properties").alias("properties")
+        self.layer.append(layer.select("file_id", "pos", *main, properties, "geometry"), batch)
 
 
 def stream_city_files(

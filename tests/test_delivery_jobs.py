@@ -213,6 +213,7 @@ def test_properties_become_typed_columns(run, table):
         row, tidy = rows.pop((feature["file_id"], feature["pos"])), feature["tidy"]
         assert _labels(feature, (*CITY_LABELS, "ok")).items() <= row.items()
         assert row["pop_max"] == _people(feature)
+        assert row["ratio"] == close(tidy.get("ratio"))
         assert all(json.loads(row[name] or "null") == tidy.get(name) for name in ("it's", "x.`y`"))
     assert not rows
 
