@@ -35,6 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
+        command.add_argument("--explain", action="store_true", help="print the plan of those rows")
+        command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, **_option(parameter))
@@ -44,10 +46,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, and either store the rows it returns or print the first of them."""
     options = vars(build_parser().parse_args(arguments))
-    job, result = JOBS[options.pop("job")], options.pop("result")
+    job, result, explain, settings = map(options.pop, ("job", "result", "explain", "conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
-    rows = job(build_session(), **options)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
+    rows = JOBS[job](spark, **options)
+    if explain:
+        rows.explain("formatted")
     if result:
         rows.write.parquet(result)
     else:

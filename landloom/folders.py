@@ -31,15 +31,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def require(spark: SparkSession, location: str, what: str) -> str:
-    """Return ``location``, or say clearly what is absent."""
-    if not exists(spark, location):
-        raise FileNotFoundError(f"Cannot find {what} at {location}.")
-    return location
+def has_name_starting(spark: SparkSession, folder: str, prefix: str) -> bool:
+    system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return bool(system.globStatus(pattern))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
+    """The sorted names inside a small folder; none if it does not exist."""
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []

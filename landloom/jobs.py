@@ -14,6 +14,7 @@ from landloom.plans import (
     nearby,
     neighbours,
     overlays,
+    publish,
     quality,
     refresh,
     reports,
@@ -27,6 +28,7 @@ from landloom.streaming import cities, fixes
 
 JOB_MODULES = (
     refresh,
+    publish,
     ingest,
     standardize,
     reports,

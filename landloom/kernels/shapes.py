@@ -240,7 +240,11 @@ def fold(shapes, rings, leaf, container):
 
 
 def from_structs(column):
-    """Shapes from an Arrow column of decoded structs."""
+    """Shapes from an Arrow column of decoded structs, or of bare positions that are points."""
+    if column.type.num_fields == 2:
+        present = column.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
+        placed = points(field_matrix(column.drop_null(), "xy"))
+        return replace(placed, kind=present * POINT, part_counts=present)
     kinds, parts, nesting = column.flatten()
     kind = pc.index_in(kinds, pa.array(KIND_NAMES)).fill_null(MISSING).to_numpy().astype(np.int64)
     rings = parts.flatten().field("rings")

@@ -92,8 +92,11 @@ def as_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndar
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Bring equal keys next to each other, letting Spark split a very common key over tasks."""
-    return rows.hint("rebalance", key).sortWithinPartitions(key)
+    """Bring equal keys next to each other, letting Spark split a very common key over tasks.
+
+    The other columns break ties, so that a task that is run again cuts the same batches.
+    """
+    return rows.hint("rebalance", key).sortWithinPartitions(key, *rows.drop(key).columns)
 
 
 def bundled(rows: DataFrame, key: str) -> DataFrame:

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.operators.cover_cells import CELL_COLUMNS, cell_key_sql, cover_cells
+from landloom.operators.cover_cells import CELL_COLUMNS, cell_key_sql, cover_cells, vicinity_sql
 from landloom.operators.lineage import measured_checkpoint
-from landloom.operators.sizing import join_side
+from landloom.operators.sizing import broadcast_limit, join_side
 
 
 def _difference_sql(p: str, q: str) -> tuple[str, str, str, str]:
@@ -60,12 +60,26 @@ def _covers_sql() -> str:
     return f"{in_box} AND (size(_edges) = 0 OR {state} > 0)"
 
 
+def _vicinities(cells: DataFrame) -> DataFrame | None:
+    """Roughly where each level has cells, provided that this is small enough to broadcast."""
+    occupied = cells.selectExpr(f"{vicinity_sql('_level', '_xmin', '_ymin')} AS _vicinity")
+    occupied, found = measured_checkpoint(occupied.distinct(), size=48 * F.count("*"))
+    return F.broadcast(occupied) if found["size"] <= broadcast_limit(cells.sparkSession) else None
+
+
 @dataclass(frozen=True)
 class CoverIndex:
-    """A shape layer prepared for any number of joins with point tables."""
+    """A shape layer prepared for any number of joins with point tables.
+
+    An index whose measured size is small is broadcast, and the points stay where they are.
+    Otherwise both sides are shuffled by cell, and adaptive execution splits the crowded cells
+    over several tasks. Such an index also has a coarse map of the ``vicinities`` in which each
+    level has cells, so that a point is shuffled only for the levels that it might match.
+    """
 
     cells: DataFrame
     levels: list[int]
+    vicinities: DataFrame | None
 
     @classmethod
     def of(cls, layer: DataFrame) -> "CoverIndex":
@@ -76,20 +90,17 @@ class CoverIndex:
         cells, found = measured_checkpoint(
             cover_cells(layer), levels=F.collect_set("_level"), size=F.sum(row_bytes)
         )
-        return cls(join_side(cells, found["size"]), sorted(found["levels"]) or [0])
+        size = found["size"] or 0
+        vicinities = _vicinities(cells) if size > broadcast_limit(layer.sparkSession) else None
+        return cls(join_side(cells, size), sorted(found["levels"]) or [0], vicinities)
 
     def join(self, points: DataFrame, on: Sequence[str] = (), keep_uncovered=False) -> DataFrame:
         """One row for each point (``lon``, ``lat``) and each shape that covers it.
 
         ``on`` names columns of both sides that must be equal as well. ``keep_uncovered`` is for
         aggregating per point: every point then has a row, and may have one without a shape.
-
-        An index whose measured size is small is broadcast, and the points stay where they are.
-        Otherwise both sides are shuffled by cell, and adaptive execution splits the crowded
-        cells over several tasks.
         """
-        keys = ", ".join(map(cell_key_sql, self.levels))
-        probes = points.selectExpr("*", f"posexplode(array({keys})) AS (_try, _probe)")
+        probes = self._probes(points, keep_uncovered)
         twins = {name: f"_{name}" for name in on}
         equal = [f"`{mine}` = `{theirs}`" for mine, theirs in {"_probe": "_cell", **twins}.items()]
         matches = F.expr(" AND ".join([*equal, _covers_sql()]))
@@ -100,6 +111,17 @@ class CoverIndex:
             pairs = probes.join(cells, matches)
         return pairs.drop("_try", "_probe", *twins.values(), *CELL_COLUMNS)
 
+    def _probes(self, points: DataFrame, keep_first: bool) -> DataFrame:
+        """The points with their cell, ``_probe``, on each level that is worth a ``_try``."""
+        keys = ", ".join(map(cell_key_sql, self.levels))
+        probes = points.selectExpr("*", f"posexplode(array({keys})) AS (_try, _probe)")
+        if self.vicinities is None:
+            return probes
+        level = f"array({', '.join(map(str, self.levels))})[_try]"
+        occupied = F.expr(f"_vicinity = {vicinity_sql(level, 'lon', 'lat')}")
+        worthwhile = f"_vicinity IS NOT NULL OR ({keep_first} AND _try = 0)"
+        return probes.join(self.vicinities, occupied, "left").filter(worthwhile).drop("_vicinity")
+
 
 def cover_join(points: DataFrame, layer: DataFrame, **options) -> DataFrame:
     """Pair points with each usable shape that has them in its even-odd fill or on its boundary."""

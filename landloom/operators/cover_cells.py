@@ -46,6 +46,12 @@ def cell_key_sql(level: int) -> str:
     return f"{level << 2 * _AXIS_BITS}L + shiftleft({column}, {_AXIS_BITS}) + {row}"
 
 
+def vicinity_sql(level: str, x: str, y: str) -> str:
+    """SQL for a level together with the cell around (x, y), taken no finer than on level 0."""
+    width = f"pow({DIVISIONS}, greatest({level}, 0)) / 2"
+    return f"xxhash64({level}, floor({x} / ({width})), floor({y} / ({width})))"
+
+
 def _fitting_level(lower, upper):
     """The finest level on which each box spans about three cells."""
     half_span = (upper / 2 - lower / 2).max(axis=1)

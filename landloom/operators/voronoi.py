@@ -131,7 +131,7 @@ def voronoi_cells(
     tasks = task_count(points.sparkSession, found["n"], _SITES_PER_TASK)
 
     def with_corners(rows):
-        dealt = rows.repartition(tasks, "id")
+        dealt = rows.repartition(tasks, *_AXES)
         return map_batches(dealt, partial(_corners, box), f"corners {POSITIONS_TYPE}", rows.columns)
 
     shares = [1.0]

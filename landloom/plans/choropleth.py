@@ -31,16 +31,12 @@ def attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select("region_id", "code", "line_id", *FIGURES)
 
 
-def choropleth_table(spark: SparkSession, data_dir: str, country: Country = HOME) -> DataFrame:
-    """Prepare one country's map: its regions with outside figures, classes, colours and labels.
-
-    The extent to open the map at is logged.
-    """
-    chosen = decoded(where_equal(read_table(spark, data_dir, "admin1"), "admin", country.name))
-    boxed = chosen.select("region_id", "name", "adm1_code", bounds().alias("bbox"))
-    mapped = with_figures(spark, data_dir, boxed)
+def map_table(regions: DataFrame, figures: DataFrame) -> DataFrame:
+    """Some regions with their figures, classes, colours and labels. Their extent is logged."""
+    boxed = decoded(regions).select("region_id", "name", "adm1_code", bounds().alias("bbox"))
+    mapped = attach_figures(boxed, figures, "adm1_code", FIGURES, "line_id")
     mapped, found = measured_checkpoint(mapped, extent=F.struct(*extent_of()))
-    log.info("The regions of %s span %s", country.name, found["extent"].asDict())
+    log.info("The mapped regions span %s", found["extent"].asDict())
     return with_classes(mapped, "city_count").select(
         "region_id",
         name_or("name", "Unknown").alias("display_name"),
@@ -52,6 +48,12 @@ def choropleth_table(spark: SparkSession, data_dir: str, country: Country = HOME
     )
 
 
+def choropleth_table(spark: SparkSession, data_dir: str, country: Country = HOME) -> DataFrame:
+    """Prepare one country's map: its regions with outside figures, classes, colours and labels."""
+    regions = where_equal(read_table(spark, data_dir, "admin1"), "admin", country.name)
+    return map_table(regions, read_table(spark, data_dir, "region_metrics"))
+
+
 def classify_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every city a population class from exact quantile breaks, with its colour and labels."""
     valued = read_table(spark, data_dir, "cities").withColumn("value", recorded_population())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.points import is_located, with_lonlat
+from landloom.operators.columns import existing
 from landloom.operators.cover import cover_join
 from landloom.operators.crs import to_crs
 from landloom.operators.selection import SampleRule
@@ -36,6 +37,7 @@ HOME_ENVELOPE = (-141.0, 41.0, -52.0, 84.0)
 NEGLIGIBLE_DEG2 = 1e-7
 
 ID_COLUMNS = {"admin1": "region_id", "cities": "city_id"}
+CITY_ATTRIBUTES = ("name", "adm0name", "adm0_a3", "sov_a3", "featurecla", "scalerank", "pop_max")
 
 
 def whole_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,8 +56,9 @@ def urban_areas(spark: SparkSession, data_dir: str, *attributes: str) -> DataFra
 
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city, with ``lon`` and ``lat`` where it has a finite point."""
-    return with_lonlat(whole_layer(spark, data_dir, "cities")).drop("geometry")
+    """Every city's main attributes, with ``lon`` and ``lat`` where it has a finite point."""
+    layer = with_lonlat(spread(read_table(spark, data_dir, "cities")))
+    return layer.selectExpr("city_id", *existing(layer, CITY_ATTRIBUTES), "lon", "lat")
 
 
 def located_cities(spark: SparkSession, data_dir: str) -> DataFrame:

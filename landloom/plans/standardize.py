@@ -18,7 +18,7 @@ from landloom.operators.validity import make_valid
 from landloom.plans.ingest import deliveries, land_layer
 from landloom.plans.inputs import HOME, Country
 from landloom.sources.geojson import parse_deliveries
-from landloom.sources.geoparquet import read_geoparquet, write_geoparquet
+from landloom.sources.geoparquet import read_geoparquet, write_geoparquet, write_point_layer
 from landloom.sources.reports import write_report
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def store_cities(features: DataFrame, folder: str) -> dict[str, int]:
         F.count_if(fault.isNull()).alias("rows_out"),
     )
     layer = points_from_columns(points.filter(fault.isNull()), "_lon", "_lat")
-    write_geoparquet(layer.drop("_lon", "_lat", "_fault"), folder)
+    write_point_layer(layer.drop("_lon", "_lat", "_fault"), folder)
     log.info("Standardized cities: %s", findings.get)
     return findings.get
 
@@ -140,18 +140,27 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.groupBy("file_id").agg(*_repair_counts(F.isnotnull("pos")))
 
 
-def write_qa_report(features: DataFrame, standardized: DataFrame, folder: str) -> DataFrame:
-    """Compare raw region features with their standardized layer, and store the report as CSV."""
-    names = features.select("crs", F.explode_outer(F.map_keys("properties")).alias("name"))
+def _raw_facts(features: DataFrame) -> tuple[int, str, list[str]]:
+    """The number of columns that raw features have, their systems and their audited fields."""
+    names = features.select("crs", F.explode_outer(F.json_object_keys("properties")).alias("name"))
     systems = F.array_distinct(F.flatten(F.collect_set("systems")))
-    facts = names.groupBy("name").agg(F.collect_set("crs").alias("systems")).agg(
-        F.count("name") + 1,
-        F.array_join(F.sort_array(systems), " / "),
-        F.collect_set(F.when(F.col("name").isin(*AUDITED_FIELDS), F.col("name"))),
+    return (
+        names.groupBy("name")
+        .agg(F.collect_set("crs").alias("systems"))
+        .agg(
+            F.count("name") + 1,
+            F.array_join(F.sort_array(systems), " / "),
+            F.collect_set(F.when(F.col("name").isin(*AUDITED_FIELDS), F.col("name"))),
+        )
+        .first()
     )
-    cols, crs, audited = facts.first()
-    fields = (F.col("properties")[name].cast("string").alias(name) for name in audited)
-    raw = as_shapes(features.select(*fields, "crs", "geometry"))
+
+
+def write_qa_report(features: DataFrame, standardized: DataFrame, folder: str) -> DataFrame:
+    """Compare raw region features with their standardized layer, and store the report as CSV."""
+    cols, crs, audited = _raw_facts(features)
+    fields = F.json_tuple("properties", *AUDITED_FIELDS).alias(*AUDITED_FIELDS)
+    raw = as_shapes(features.select(fields, "crs", "geometry").select(*audited, "crs", "geometry"))
     clean = standardized.drop(*(name for name in RESERVED_NAMES if name != "geometry"))
     report = compare_layers(raw, clean, AUDITED_FIELDS, REGION_KEYS, cols=cols, crs=crs)
     report = checkpoint(report.orderBy("position"))

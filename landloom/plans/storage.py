@@ -27,7 +27,12 @@ from landloom.plans.reports import loaded_layers
 from landloom.session import side_by_side
 from landloom.sources.catalog import as_view
 from landloom.sources.geojson import feature_texts, read_deliveries, write_geojson
-from landloom.sources.geoparquet import read_geoparquet, read_window, write_geoparquet
+from landloom.sources.geoparquet import (
+    read_geoparquet,
+    read_window,
+    write_geoparquet,
+    write_point_layer,
+)
 from landloom.sources.tables import read_table, spread
 
 # The attributes that the web map shows, and the detail that it can do without.
@@ -58,7 +63,7 @@ def point_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the survey feed as a point layer, and report its size and bounds through SQL."""
     folder = f"{output_folder(spark, out_dir)}/survey_layer"
     feed = spread(read_table(spark, data_dir, "survey_points"))
-    write_geoparquet(points_from_columns(feed), folder)
+    write_point_layer(points_from_columns(feed), folder)
     view = as_view(with_lonlat(read_geoparquet(spark, folder)), "survey_layer")
     return spark.sql(
         f"""SELECT count(*) AS n_rows, count(geometry) AS n_points,

@@ -1,6 +1,5 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,9 +24,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("landloom").config(map=DEFAULTS)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
-    return builder.config(map=settings or {}).getOrCreate()
+    spark = builder.config(map=settings or {}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:

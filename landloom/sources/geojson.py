@@ -133,15 +133,17 @@ def write_geojson(
     """
     layer = to_crs(layer, LONLAT)
     names = layer.drop("geometry").columns if properties is None else properties
-    feature = _feature_text(names, id_column)
+    features = layer.select(_feature_text(names, id_column).alias("text"))
+    # Sorted, every attempt of a task puts the same features into the same files.
+    features = features.sortWithinPartitions(F.hash("text"), "text")
     versions = Versions(layer.sparkSession, folder)
     name, path = versions.draft()
 
-    def write_file(number, features):
+    def write_file(number, texts):
         with new_file(f"{path}/{part_name(number, '.geojson')}") as stream:
             stream.write(b'{"type":"FeatureCollection","features":[')
             count = 0
-            for count, text in enumerate(features, 1):
+            for count, text in enumerate(texts, 1):
                 stream.write((b"\n" if count == 1 else b",\n") + text.encode())
             stream.write(b"\n]}\n")
         return count
@@ -152,7 +154,7 @@ def write_geojson(
             count = write_file(number, chain([first], islice(texts, max_features - 1)))
             yield pa.record_batch([[count]], ["n"])
 
-    n_rows = layer.select(feature).mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
+    n_rows = features.mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
     if not n_rows:
         write_file(0, [])
     versions.publish(files=name, n_rows=n_rows)

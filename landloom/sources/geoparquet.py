@@ -169,6 +169,12 @@ def write_geoparquet(layer: DataFrame, folder: str, divide_by: str | None = None
     return n_rows
 
 
+def write_point_layer(layer: DataFrame, folder: str) -> int:
+    """``write_geoparquet`` for decoded points. As bare positions they reach the writer faster."""
+    positions = layer.withColumn("geometry", F.expr("geometry.parts[0].rings[0][0]"))
+    return write_geoparquet(set_crs(positions, crs_of(layer)), folder)
+
+
 def _describe(file_uri: str) -> tuple[str, str | None]:
     """The geometry column and the CRS that a file declares."""
     system, path = arrow_location(file_uri, quoted=True)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.folders import require
+from landloom.sources.versions import current_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table, failing clearly if it is absent."""
-    return spark.read.parquet(require(spark, f"{data_dir}/{name}.parquet", f"the {name} table"))
+    location = f"{data_dir}/{name}.parquet"
+    return spark.read.parquet(current_files(spark, location, f"the {name} table"))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:

@@ -11,7 +11,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from landloom.folders import create_text, exists, list_names, output_folder, read_text
+from landloom.folders import (
+    create_text,
+    exists,
+    has_name_starting,
+    list_names,
+    output_folder,
+    read_text,
+)
 
 
 class Versions:
@@ -49,11 +56,12 @@ class Versions:
 
 
 def current_files(spark: SparkSession, location: str, what: str = "the output") -> str:
-    """The folder with the files now in force. Data written by other tools is taken as it is."""
-    versions = Versions(spark, location)
-    if versions.version:
+    """The folder with the files now in force. Data written by other tools is taken as it is.
+
+    An output whose first draft was never published counts as absent.
+    """
+    if exists(spark, f"{location}/_log") and (versions := Versions(spark, location)).version:
         return f"{versions.folder}/{versions.record()['files']}"
-    names = list_names(spark, location)
-    if not names or any(name.startswith("v000001-") for name in names):
+    if not exists(spark, location) or has_name_starting(spark, location, "v000001-"):
         raise FileNotFoundError(f"Cannot find {what} at {location}.")
-    return versions.folder
+    return location

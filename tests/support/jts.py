@@ -1,7 +1,5 @@
 """A second opinion on planar geometry from the JTS library, which ships with Spark."""
 
-from functools import reduce
-
 from tests.support import shapes as S
 
 
@@ -21,7 +19,8 @@ class Jts:
         return S.is_finite(shape) and self.read(shape).isValid()
 
     def union(self, geometries):
-        return reduce(lambda a, b: a.union(b), geometries, self.read(S.wkt("POLYGON EMPTY")))
+        nothing = self.read(S.wkt("POLYGON EMPTY"))
+        return self._package.operation.union.UnaryUnionOp([nothing, *geometries]).union()
 
     def faces(self, paths: list) -> list:
         """The pieces into which some lines cut the plane, without the unbounded one."""

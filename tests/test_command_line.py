@@ -17,6 +17,6 @@ def test_options_follow_the_parameters_of_each_job():
 
 
 def test_a_job_stores_its_rows(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["largest_cities", data_dir, "--limit", "3", "--result", str(tmp_path / "rows")])
     assert pq.read_table(tmp_path / "rows")["rank"].to_pylist() == [1, 2, 3]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landloom.operators.crs import crs_of
-from landloom.plans import basics, ingest, refresh, standardize
+from landloom.plans import basics, ingest, joins, publish, refresh, standardize
 from landloom.sources.geoparquet import read_geoparquet
 from landloom.sources.landing import LandingZone
 from landloom.sources.reports import read_report
@@ -249,10 +249,17 @@ def busiest(regions, cities):
     return people
 
 
-def test_a_stopped_refresh_resumes(spark, run, table, regions, cities, busiest, tmp_path):
+@pytest.fixture(scope="module")
+def refreshed(run, tmp_path_factory) -> tuple[Path, list[dict]]:
+    """The folder of a run that was stopped and resumed, and the list of its outputs."""
+    out_dir = tmp_path_factory.mktemp("refreshed")
+    return out_dir, run(refresh.resume_full_refresh, out_dir=str(out_dir))
+
+
+def test_a_stopped_refresh_resumes(table, regions, cities, busiest, refreshed):
     home = sum(region["tidy"].get("admin") == "Canada" for region in regions)
     home_cities = sum(city["tidy"].get("adm0_a3") == "CAN" for city in cities)
-    outputs = run(refresh.resume_full_refresh, out_dir=str(tmp_path))
+    _, outputs = refreshed
     assert {row["output"]: (row["n_rows"], row["reused"]) for row in outputs} == {
         "admin1_raw": (len(D.features(table("admin1_files"))), True),
         "cities_raw": (len(D.features(table("city_files"))), True),
@@ -266,6 +273,10 @@ def test_a_stopped_refresh_resumes(spark, run, table, regions, cities, busiest,
         "country_breakdown": (sum(group[1] == "Canada" for group in busiest), False),
     }
 
+
+def test_a_second_refresh_reports_the_same_and_writes_nothing(run, busiest, refreshed):
+    out_dir, _ = refreshed
+
     def order(group):
         labels = [(label is None, label) for label in group]
         return -len(busiest[group]), -sum(busiest[group]), labels
@@ -279,9 +290,33 @@ def test_a_stopped_refresh_resumes(spark, run, table, regions, cities, busiest,
         }
         for rank, group in enumerate(sorted(busiest, key=order)[:50], 1)
     ]
-    published = set(tmp_path.rglob("_log/*.json"))
-    assert_same_rows(run(refresh.full_refresh, out_dir=str(tmp_path)), expected)
-    assert set(tmp_path.rglob("_log/*.json")) == published
+    published = set(out_dir.rglob("_log/*.json"))
+    assert_same_rows(run(refresh.full_refresh, out_dir=str(out_dir)), expected)
+    assert set(out_dir.rglob("_log/*.json")) == published
+
+
+def test_web_map_of_the_deliveries(run, regions, busiest, refreshed):
+    out_dir, _ = refreshed
+    home = [region["tidy"] for region in regions if region["tidy"].get("admin") == "Canada"]
+    lines = sorted(((len(p), sum(p), g[0] or "") for g, p in busiest.items() if g[1] == "Canada"))
+    last_line = {code.strip(): (count, people) for count, people, code in reversed(lines)}
+    classes = keyed(run(publish.publish_web_map, out_dir=str(out_dir)), "region_id")
+    documents = (json.loads(path.read_bytes()) for path in out_dir.glob("web/admin1/*/*.geojson"))
+    drawn = {each["id"]: each["properties"] for file in documents for each in file["features"]}
+    assert len(classes) == len(drawn) == len(home)
+    for key, region in enumerate(home, 1):
+        expected = last_line.get((region.get("adm1_code") or "").strip(), (0, 0))
+        assert (classes[key]["city_count"], classes[key]["sum_pop_max"]) == expected
+        assert drawn[key]["name"] == region.get("name")
+
+
+def test_published_layers_feed_the_other_jobs(spark, run, regions, cities, busiest, refreshed):
+    out_dir, _ = refreshed
+    sizes = keyed(run(publish.publish_layers, out_dir=str(out_dir)), "layer")
+    assert (sizes["admin1"]["n_rows"], sizes["cities"]["n_rows"]) == (len(regions), len(cities))
+    pairs = collect(joins.spatial_join(spark, f"{out_dir}/layers"))
+    assert len(pairs) == sum(map(len, busiest.values()))
+    assert all(row["city_name"] == cities[row["city_id"] - 1]["tidy"].get("name") for row in pairs)
 
 
 def _deliver(folder: Path, name: str, *features: tuple[dict, dict]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landloom.functions import geometry as G
 from landloom.functions.points import with_lonlat
 from landloom.operators import classify, columns, ordering, profile
-from landloom.operators.cover import cover_join
+from landloom.operators.cover import CoverIndex, cover_join
 from landloom.operators.crs import crs_of, set_crs, to_crs
 from landloom.operators.geodesic import with_geodesic_measures
 from landloom.operators.labels import label_points
@@ -90,7 +90,7 @@ def test_projection(layer):
         to_crs(set_crs(degrees, "EPSG:27700"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 30])
+@pytest.mark.parametrize("broadcast_bytes", [-1, 30_000, 1 << 30])
 def test_join_equals_exact_arithmetic_at_every_size(spark, layer, configure, broadcast_bytes):
     configure({"spark.landloom.broadcastBytes": broadcast_bytes})
     rng, shapes, spots = random.Random(11), [], []
@@ -104,7 +104,9 @@ def test_join_equals_exact_arithmetic_at_every_size(spark, layer, configure, bro
             spots += (x1, y1), ((x1 + x2) / 2, (y1 + y2) / 2), (x1 + scale * rng.random(), y2)
     rows = [(key, float(x), float(y)) for key, (x, y) in enumerate(spots)]
     points = spark.createDataFrame(rows, "point long, lon double, lat double")
-    found = cover_join(points, layer(*shapes)).select("point", "id").collect()
+    index = CoverIndex.of(layer(*shapes))
+    assert (index.vicinities is not None) == (broadcast_bytes == 30_000)
+    found = index.join(points).select("point", "id").collect()
     expected = [(p, s) for p, *at in rows for s, shape in enumerate(shapes) if S.covers(shape, *at)]
     assert sorted(map(tuple, found)) == expected
 
@@ -113,11 +115,27 @@ def test_the_join_is_an_equi_join_on_pruned_columns(spark, data_dir, configure):
     small = _plan(joins.spatial_join(spark, data_dir))
     configure({"spark.landloom.broadcastBytes": 1000})
     large = _plan(joins.spatial_join(spark, data_dir))
-    assert "BroadcastHashJoin" in small and "SortMergeJoin" in large and "Broadcast" not in large
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
+    assert "SortMergeJoin" in large and "Broadcast" not in large
     for unwanted in ("Cartesian", "NestedLoop", "Python", "MapInArrow", "featurecla"):
         assert unwanted not in small + large
 
 
+def test_a_crowded_cell_is_split_over_tasks(spark, layer, as_on_a_cluster, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.landloom.broadcastBytes": "200",
+        }
+    )
+    points = spark.range(0, 30_000, 1, 8).selectExpr("id AS point", "id / 1e5 AS lon", "0.1d lat")
+    pairs = cover_join(points, layer(S.box(0, 0, 0.25, 0.25)), keep_uncovered=True)
+    counted = pairs.groupBy("id").count()
+    assert dict(counted.collect()) == {0: 25_001, None: 4_999}
+    assert "skew=true" in _plan(counted)
+
+
 def test_within_needs_the_interior_and_is_pushed_to_the_files(spark, layer, tmp_path):
     inside = S.point(2, 2), S.wkt("LINESTRING(0 0,4 4)"), S.box(0, 0, 4, 4)
     outside = S.point(0, 2), S.wkt("LINESTRING(0 0,4 0,4 4)"), S.box(1, 1, 5, 2)
