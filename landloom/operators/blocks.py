@@ -12,13 +12,24 @@ from landloom.kernels.nearness import halved
 from landloom.kernels.ragged import pack_lists
 from landloom.operators.batches import as_matrix, in_tables
 from landloom.operators.boxes import BoxLevels, greatest_distance_sql, least_distance_sql
-from landloom.operators.lineage import checkpoint
-from landloom.operators.sizing import partition_count, salted, task_count
+from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.operators.sizing import salted, task_count
 
 POINTS_PER_BLOCK = 1 << 14
 
 _POINTS_DIVIDED_AT_ONCE = 1 << 20
-_BLOCKS_PER_TASK = 64
+_BLOCKS_PER_TASK = 4
+
+
+def _near_together(points: DataFrame, sort_first: Sequence, size: int) -> DataFrame:
+    """Range-partition points along a space-filling curve, with enough in each task for a block."""
+    placed, found = measured_checkpoint(points.withColumn("_place", z_order()), n=F.count("*"))
+    order, per_task = [*sort_first, "_place", "id"], _POINTS_DIVIDED_AT_ONCE // 2
+    tasks = min(task_count(points.sparkSession, found["n"], per_task), 2 * found["n"] // size + 1)
+    ranged = placed.repartitionByRange(tasks, *order)
+    if found["n"] > tasks * per_task:
+        ranged = ranged.sortWithinPartitions(*order)
+    return ranged.drop("_place")
 
 
 def _packed(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
@@ -52,14 +63,10 @@ class Blocks:
         size: int = POINTS_PER_BLOCK,
         totals: Mapping[str, tuple[str, Callable]] | None = None,
         sort_first: Sequence[Column | str] = (),
-        partitions: int | None = None,
     ):
         spark, self.axes, self.size = points.sparkSession, axes, size
         totals = {"n_points": ("bigint(size(points))", F.sum), **(totals or {})}
-        ordered = points.withColumn("_place", z_order()).repartitionByRange(
-            partitions or partition_count(spark), *sort_first, "_place", "id"
-        )
-        described = _packed(ordered.drop("_place"), axes, size).selectExpr(
+        described = _packed(_near_together(points, sort_first, size), axes, size).selectExpr(
             "monotonically_increasing_id() AS box_id",
             "points",
             *(f"array_{end}(points.{a}) AS {a}_{end}" for a in axes for end in ("min", "max")),

@@ -24,6 +24,7 @@ CHILDREN_PER_BOX = 64
 PLACE_BITS = 33
 
 _BYTES_PER_BOX = 200
+_SEARCHES_PER_TASK = 200_000
 
 
 def _length_sql(steps) -> str:
@@ -105,7 +106,7 @@ class BoxLevels:
         def prune(pairs):
             return pairs.filter(in_reach).withColumn("reach", narrowed).filter(in_reach)
 
-        return self._descend(evenly(searches, "id"), prune)
+        return self._descend(evenly(searches, ["id"], _SEARCHES_PER_TASK), prune)
 
     def covering(self, searches: DataFrame, meets: Column, holds: Column) -> DataFrame:
         """For each search, the boxes that it ``holds`` whole and the leaves that it only ``meets``.

@@ -18,7 +18,6 @@ from landloom.operators.lineage import (
     measured_scratch_table,
     scratch_table,
 )
-from landloom.operators.sizing import evenly
 
 NODES_PER_DISTRICT = 200_000
 
@@ -36,8 +35,8 @@ class DistrictGraph:
     def __init__(self, nodes: DataFrame, links: DataFrame, district_size=NODES_PER_DISTRICT):
         nodes, found = measured_checkpoint(nodes, n=F.count("*"))
         cores = nodes.sparkSession.sparkContext.defaultParallelism
-        districts = max(cores, math.ceil(found["n"] / district_size))
-        ordered = nodes.repartitionByRange(districts, "place", "node").drop("place")
+        self._n_districts = max(cores, math.ceil(found["n"] / district_size))
+        ordered = nodes.repartitionByRange(self._n_districts, "place", "node").drop("place")
         self.nodes = scratch_table(ordered.withColumn("district", F.spark_partition_id()))
         for end, name in (("a", "district"), ("b", "b_district")):
             links = links.join(self.nodes.select("node", "district").toDF(end, name), end)
@@ -83,7 +82,7 @@ class DistrictGraph:
         )
         coloured = None
         while True:
-            districts = evenly(waiting, "district").groupBy("district")
+            districts = waiting.repartition(self._n_districts, "district").groupBy("district")
             chosen = districts.applyInArrow(_colour, f"a long, colours {_SPANS}")
             chosen, found = measured_scratch_table(chosen, left=F.count_if(F.isnull("colours")))
             chosen = chosen.dropna()

@@ -35,7 +35,7 @@ def _bounded_cells(shapes: DataFrame, edges_per_cell: int) -> DataFrame:
     while True:
         pieces = pieces.withColumn("width", F.lit(width))
         pieces, found = measured_checkpoint(pieces, load=F.coalesce(F.sum("load"), F.lit(0)))
-        tasks = max(tasks, task_count(shapes.sparkSession, found["load"]))
+        tasks = max(tasks, task_count(shapes.sparkSession, found["load"], EDGES_PER_CELL // 2))
         loads = pieces.groupBy(*_CELL).agg(F.sum("load").alias("total"))
         crowded = loads.filter(F.col("total") > edges_per_cell)
         all_fit = found["load"] <= edges_per_cell or crowded.isEmpty()

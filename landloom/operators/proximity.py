@@ -94,7 +94,7 @@ def totals_in_windows(windows: DataFrame, points: DataFrame, block: int = 256) -
     }
     blocks = Blocks(points.select("id", *_SPOT, "weight"), _SPOT, block, totals)
     reached = blocks.boxes.covering(
-        evenly(windows, "id"),
+        evenly(windows, ["id"], rows_per_task=20_000),
         meets=F.expr(between("lon_max", "lat_max", "lon_min", "lat_min")),
         holds=F.expr(between("lon_min", "lat_min", "lon_max", "lat_max")),
     )

@@ -1,6 +1,7 @@
 """Choose broadcasts, task counts and salts from sizes that were measured, not estimated."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from landloom.operators.lineage import measured_checkpoint
 # The session setting that overrides the largest side of a join to broadcast, in bytes.
 BROADCAST_SETTING = "spark.landloom.broadcastBytes"
 MAX_BROADCAST_BYTES = 256 << 20
-ROWS_PER_TASK = 2_000_000
 
 _UNIT_BITS = {"k": 10, "m": 20, "g": 30, "t": 40}
 
@@ -39,25 +39,22 @@ def join_side(rows: DataFrame, size: int | None) -> DataFrame:
     return rows.hint("broadcast" if (size or 0) <= broadcast_limit(rows.sparkSession) else "merge")
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """Enough tasks to bound the rows of each and to keep every core busy.
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """A number of tasks for costly work: at least one per core, and more as the rows call for.
 
-    Adaptive execution merges partitions by their bytes, which starves work that is small in
-    bytes but costly to compute. Middling inputs get a few waves of tasks, to even out their cost.
+    Adaptive execution merges partitions by their bytes, which starves work that is small in bytes
+    but slow to compute. As there, the session's shuffle partitions are the upper limit, unless
+    they are too few to even out the cost of the tasks.
     """
-    cores, full_tasks = spark.sparkContext.defaultParallelism, rows / rows_per_task
-    return math.ceil(max(cores, min(32 * full_tasks, 4 * cores), full_tasks))
+    cores = spark.sparkContext.defaultParallelism
+    most = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(math.ceil(rows / rows_per_task), cores), most)
 
 
-def partition_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, but at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
-
-
-def evenly(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle rows of unknown number by a key, into partitions that will not be merged again."""
-    return rows.repartition(partition_count(rows.sparkSession), *key)
+def evenly(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Checkpoint and count rows, and then shuffle them by a key into a fitting ``task_count``."""
+    rows, found = measured_checkpoint(rows, n=F.count("*"))
+    return rows.repartition(task_count(rows.sparkSession, found["n"], rows_per_task), *key)
 
 
 def salted(

@@ -28,7 +28,7 @@ SITES_PER_BLOCK = 2048
 GROWTH_PER_PASS = 64
 
 _AXES = ["lon", "lat"]
-_SITES_PER_TASK = 200_000
+_SITES_PER_TASK = 20_000
 _CELLS_PER_STEP = 64
 _RIVAL_STEPS = [128, 512]
 
@@ -141,7 +141,6 @@ def voronoi_cells(
     # A site never cuts its own cell, so listing it only keeps its rivals from being empty.
     cells = sites.selectExpr("id", *_AXES, "array(struct(lon AS x, lat AS y)) AS rivals")
     for share in shares:
-        partitions = int(found["n"] * share) // _SITES_PER_TASK + 1
-        rivals = Blocks(sites.filter(luck <= share), _AXES, block, partitions=partitions)
+        rivals = Blocks(sites.filter(luck <= share), _AXES, block)
         cells = _with_more_rivals(checkpoint(with_corners(cells)), rivals)
     return hulls_of_corners(with_corners(cells).select("id", "corners"))

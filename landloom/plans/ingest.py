@@ -17,7 +17,7 @@ from landloom.session import side_by_side
 from landloom.sources.geojson import read_deliveries, sound_features
 from landloom.sources.landing import LandingZone
 from landloom.sources.stored import KeyedTable
-from landloom.sources.tables import read_table, spread
+from landloom.sources.tables import read_table
 
 DELIVERY_TABLES = {"admin1": "admin1_files", "cities": "city_files"}
 
@@ -30,7 +30,7 @@ def deliveries(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     name = DELIVERY_TABLES[layer]
     if exists(spark, f"{data_dir}/{name}"):
         return read_deliveries(spark, f"{data_dir}/{name}")
-    return spread(read_table(spark, data_dir, name))
+    return read_table(spark, data_dir, name)
 
 
 def land_layer(spark: SparkSession, data_dir: str, out_dir: str, layer: str) -> LandingZone:

@@ -17,7 +17,7 @@ from landloom.operators.selection import SampleRule
 from landloom.operators.validity import make_valid
 from landloom.plans.ingest import deliveries, land_layer
 from landloom.plans.inputs import HOME, Country
-from landloom.sources.geojson import parse_deliveries
+from landloom.sources.geojson import sound_features
 from landloom.sources.geoparquet import read_geoparquet, write_geoparquet, write_point_layer
 from landloom.sources.reports import write_report
 
@@ -134,9 +134,8 @@ def standardize_points(
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each sound region file what standardization finds, repairs and drops."""
-    sound = parse_deliveries(deliveries(spark, data_dir, "admin1")).filter(F.col("status") == "ok")
-    members = F.posexplode_outer("features.geometry").alias("pos", "geometry")
-    shapes = make_valid(as_shapes(sound.select("file_id", "crs", members)))
+    features = sound_features(deliveries(spark, data_dir, "admin1"), keep_empty_files=True)
+    shapes = make_valid(as_shapes(features.drop("properties")))
     return shapes.groupBy("file_id").agg(*_repair_counts(F.isnotnull("pos")))
 
 

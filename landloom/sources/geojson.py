@@ -17,6 +17,7 @@ from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
 from landloom.operators.crs import to_crs
 from landloom.operators.features import as_shapes, with_property_columns
+from landloom.sources.tables import spread
 from landloom.sources.task_files import new_file, part_name
 from landloom.sources.versions import Versions, current_files
 
@@ -91,11 +92,18 @@ def parse_deliveries(deliveries: DataFrame, properties: str = "string") -> DataF
     return deliveries.select("*", fields_of(both)).withColumns(found).drop("_header")
 
 
-def sound_features(deliveries: DataFrame, properties: str = "string") -> DataFrame:
-    """One row for each feature of the files that are complete and in a known CRS."""
-    sound = parse_deliveries(deliveries, properties).filter(F.col("status") == "ok")
-    features = sound.select("file_id", "crs", F.posexplode("features").alias("pos", "feature"))
-    return features.select("file_id", "pos", "crs", "feature.*")
+def sound_features(
+    deliveries: DataFrame, properties: str = "string", keep_empty_files: bool = False
+) -> DataFrame:
+    """One row for each feature of the files that are complete and in a known CRS.
+
+    With ``keep_empty_files``, such a file without features has one row with a null ``pos``.
+    """
+    sound = parse_deliveries(spread(deliveries), properties).filter(F.col("status") == "ok")
+    members = (F.posexplode_outer if keep_empty_files else F.posexplode)("features")
+    features = sound.select("file_id", "crs", members.alias("pos", "feature"))
+    features = features.select("file_id", "pos", "crs", "feature.*")
+    return spread(features, "file_id", "pos", scan=deliveries)
 
 
 def read_geojson(spark: SparkSession, location: str, types: dict | None = None) -> DataFrame:

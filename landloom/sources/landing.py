@@ -20,6 +20,7 @@ class LandingZone:
 
     def land(self, deliveries: DataFrame) -> int:
         """Take in the files that are not in the manifest yet, and return their batch number."""
+        deliveries = spread(deliveries)
         if self.table.version:
             deliveries = deliveries.join(self.manifest(), "file_id", "left_anti")
         batch = self.table.version + 1

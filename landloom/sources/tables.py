@@ -11,13 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(current_files(spark, location, f"the {name} table"))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal a small scan out evenly to all cores by a key, by default its first column.
 
     A scan with no more splits than cores may have all its rows in one of them, since a row group
-    cannot be divided. A larger scan keeps every core busy as it is, and is not shuffled.
+    cannot be divided. A larger scan keeps every core busy as it is, and is not shuffled. For rows
+    that are derived from a ``scan``, that decides.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *(key or scan.columns[:1]))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if (rows if scan is None else scan).rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *(key or rows.columns[:1]))

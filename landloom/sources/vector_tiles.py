@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from landloom.kernels.ragged import list_lengths, offsets, ranges
 from landloom.operators.batches import map_batches
-from landloom.operators.lineage import checkpoint
-from landloom.operators.sizing import evenly
+from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.sizing import task_count
 from landloom.operators.tile_features import EXTENT
 from landloom.operators.tiles import TILE
 from landloom.sources.task_files import new_file
@@ -88,8 +88,9 @@ def _encode_layer(name: str, features, keys: list[str]) -> bytes:
     return _field(_TILE_LAYER, b"".join(body))
 
 
-def _file_name() -> Column:
-    return F.concat_ws(".", F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt"))
+def _file_path() -> Column:
+    pieces = F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt")
+    return F.concat_ws(".", *pieces).alias("path")
 
 
 def write_vector_tiles(
@@ -114,12 +115,14 @@ def write_vector_tiles(
                 sizes.append(stream.write(tile))
         return np.arange(len(batch)), sizes
 
-    drawn = checkpoint(features.withColumn("rings", F.arrow_udf(_drawings, "binary")("rings")))
+    drawn = features.withColumn("rings", F.arrow_udf(_drawings, "binary")("rings"))
+    drawn, found = measured_checkpoint(drawn, n=F.count("*"))
+    tasks = task_count(features.sparkSession, found["n"], FEATURES_PER_FILE)
     parts = drawn.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_file).alias("parts"))
     part = F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).cast("int")
     salted = drawn.join(parts.filter("parts > 1"), TILE, "left").withColumn("part", part)
     members = F.sort_array(F.collect_list(F.struct("layer", "id", "rings", *keys)))
-    files = evenly(salted, *TILE, "part").groupBy(*TILE, "part", _file_name().alias("path"))
+    files = salted.repartition(tasks, *TILE, "part").groupBy(*TILE, "part", _file_path())
     files = files.agg(F.count("*").alias("n_features"), members.alias("features"))
     listing = map_batches(files, write, "n_bytes long", [*TILE, "part", "path", "n_features"])
     listing.write.parquet(f"{path}/_files/list")
