@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6371008.8
-VECTOR = ["x", "y", "z"]
+# The columns of a position in degrees, and of the same as a unit vector.
+SPOT, VECTOR = ["lon", "lat"], ["x", "y", "z"]
 
 
 def with_unit_vector(points: DataFrame) -> DataFrame:

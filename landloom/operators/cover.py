@@ -55,6 +55,7 @@ def _covers_sql() -> str:
     state = f"""aggregate(_edges, size(filter(_steps, step -> step <= lat)) % 2, (state, e) -> CASE
         WHEN lat < e.y1 OR lat > e.y2 OR state = 2 OR lon > greatest(e.x1, e.x2) THEN state
         WHEN lon < least(e.x1, e.x2) THEN {crossed}
+        WHEN lat = e.y2 AND lon = e.x2 THEN 2
         ELSE array(state, 2, {crossed})[{_side_sql()} + 1] END)"""
     in_box = "lon >= _xmin AND lon <= _xmax AND lat >= _ymin AND lat <= _ymax"
     return f"{in_box} AND (size(_edges) = 0 OR {state} > 0)"

@@ -32,7 +32,7 @@ def _stars(links: DataFrame, seed: int, capacity: int) -> DataFrame:
     the ids can keep a chain from shrinking.
     """
 
-    def contract(batches):
+    def to_stars(batches):
         for table in in_tables(batches, capacity):
             nodes, ends = np.unique(as_matrix(table, ["a", "b"]), return_inverse=True)
             component, luck = component_roots(len(nodes), *ends), np.empty_like(nodes)
@@ -42,7 +42,7 @@ def _stars(links: DataFrame, seed: int, capacity: int) -> DataFrame:
             yield pa.record_batch([nodes, root[component]], ["node", "root"])
 
     lucks = (f"xxhash64({seed}, {end}) AS {end}_luck" for end in "ab")
-    return links.selectExpr("a", "b", *lucks).mapInArrow(contract, "node long, root long")
+    return links.selectExpr("a", "b", *lucks).mapInArrow(to_stars, "node long, root long")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -13,7 +13,7 @@ from landloom.operators.natural_breaks import natural_classes
 from landloom.operators.prediction import naive_bayes, shrunken_means
 from landloom.operators.selection import usable_shapes
 from landloom.operators.zones import kmeans_zones
-from landloom.plans.inputs import located_cities, regions, residents, survey_fixes, whole_layer
+from landloom.plans.inputs import located_cities, located_fixes, regions, residents, whole_layer
 from landloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def approx_population_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_devices_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different devices seen in each region, and per country by merging sketches."""
-    fixes = survey_fixes(spark, data_dir).dropna(subset="device_id")
+    fixes = located_fixes(spark, data_dir).dropna(subset="device_id")
     pairs = cover_join(fixes, regions(spark, data_dir, "admin"))
     sketch = F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch")
     levels = "stack(2, 'region', region_id, 'country', NULL) AS (level, region_id)"

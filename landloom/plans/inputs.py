@@ -72,8 +72,8 @@ def city_points(spark: SparkSession, data_dir: str, weight: Column, *attributes)
     return located_cities(spark, data_dir).select(*columns)
 
 
-def survey_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the survey feed that lie on the globe, repeats included."""
+def located_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device fixes that lie on the globe, repeats included."""
     return spread(read_table(spark, data_dir, "survey_points")).filter(is_located())
 
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from landloom.functions.geometry import as_wkb, planar_area
 from landloom.functions.text import match_name
-from landloom.operators import proximity
+from landloom.operators.clusters import chain_clusters, with_company
 from landloom.operators.cover import cover_join
 from landloom.operators.distances import boundary_distances, nearest_shapes
 from landloom.operators.lineage import checkpoint
+from landloom.operators.nearest import nearest_points
+from landloom.operators.totals import totals_within
 from landloom.operators.voronoi import voronoi_cells
-from landloom.plans.inputs import city_points, regions, residents, survey_fixes
+from landloom.plans.inputs import city_points, located_fixes, regions, residents
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +31,17 @@ def snap_offshore_cities(spark: SparkSession, data_dir: str, reach_deg: float =
 
 
 def nearest_cities(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Reverse-geocode every survey point to its nearest cities, however far they are."""
-    fixes = survey_fixes(spark, data_dir).selectExpr("point_id AS id", "lon", "lat").distinct()
-    nearest = proximity.nearest_points(fixes, _points(spark, data_dir), k)
+    """Reverse-geocode every device fix to its nearest cities, however far they are."""
+    fixes = located_fixes(spark, data_dir).selectExpr("point_id AS id", "lon", "lat").distinct()
+    nearest = nearest_points(fixes, _points(spark, data_dir), k)
     return nearest.selectExpr("id AS point_id", "rank", "match AS city_id", "distance_m")
 
 
-def population_within_radius(spark: SparkSession, data_dir: str, metres=2000.0) -> DataFrame:
+def population_within_radius(
+    spark: SparkSession, data_dir: str, metres: float = 2000.0
+) -> DataFrame:
     """Count for every city the other cities, and their people, within a distance."""
-    return proximity.totals_within(_points(spark, data_dir), metres).select(
+    return totals_within(_points(spark, data_dir), metres).select(
         F.col("id").alias("city_id"),
         (F.col("near_count") - 1).alias("n_neighbours"),
         (F.col("near_total") - F.col("weight")).alias("neighbour_pop"),
@@ -57,9 +61,9 @@ def duplicate_cities(spark: SparkSession, data_dir: str, metres: float = 1000.0)
     """Find cities entered more than once under one name nearby, and keep the most populous."""
     named = city_points(spark, data_dir, F.col("pop_max"), match_name("name").alias("name"))
     named = checkpoint(named).dropna(subset="name")
-    suspects = checkpoint(proximity.with_company(named, "name", metres))
+    suspects = checkpoint(with_company(named, "name", metres))
     names = suspects.groupBy("name").agg(F.min("id").alias("kind"), F.lit(True).alias("core"))
-    members = checkpoint(proximity.chain_clusters(suspects.join(names, "name"), metres))
+    members = checkpoint(chain_clusters(suspects.join(names, "name"), metres))
     keeper = F.min_by("id", F.struct(F.isnull("weight"), F.bitwise_not("weight"), "id"))
     groups = members.groupBy("cluster").agg(F.count("*").alias("size"), keeper.alias("keeper"))
     return members.join(groups.filter(F.col("size") > 1), "cluster").selectExpr(
@@ -71,9 +75,9 @@ def city_density_clusters(
     spark: SparkSession, data_dir: str, metres: float = 500.0, min_cities: int = 5
 ) -> DataFrame:
     """Find agglomerations as dense clusters of cities (DBSCAN), regardless of borders."""
-    counted = proximity.totals_within(_points(spark, data_dir), metres)
+    counted = totals_within(_points(spark, data_dir), metres)
     marked = checkpoint(counted.withColumn("core", F.col("near_count") >= min_cities))
-    members = proximity.chain_clusters(marked, metres)
+    members = chain_clusters(marked, metres)
     role = F.when(F.col("core"), "core").when(F.isnotnull("cluster"), "edge").otherwise("noise")
     described = members.select("id", "near_count", role, "cluster")
     return described.toDF("city_id", "n_near", "role", "cluster_id")

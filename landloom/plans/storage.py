@@ -60,11 +60,11 @@ def load_wkb_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def point_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the survey feed as a point layer, and report its size and bounds through SQL."""
-    folder = f"{output_folder(spark, out_dir)}/survey_layer"
+    """Store the device fixes as a point layer, and report its size and bounds through SQL."""
+    folder = f"{output_folder(spark, out_dir)}/fix_layer"
     feed = spread(read_table(spark, data_dir, "survey_points"))
     write_point_layer(points_from_columns(feed), folder)
-    view = as_view(with_lonlat(read_geoparquet(spark, folder)), "survey_layer")
+    view = as_view(with_lonlat(read_geoparquet(spark, folder)), "fix_layer")
     return spark.sql(
         f"""SELECT count(*) AS n_rows, count(geometry) AS n_points,
                    min(lon) AS min_lon, min(lat) AS min_lat,

@@ -13,9 +13,9 @@ from landloom.plans.inputs import (
     ID_COLUMNS,
     NEGLIGIBLE_DEG2,
     located_cities,
+    located_fixes,
     recorded_population,
     regions,
-    survey_fixes,
     whole_layer,
 )
 from landloom.session import side_by_side
@@ -71,42 +71,55 @@ def merge_city_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+class RegionTotals:
+    """A stored ``table`` of the ``count`` and ``pop`` of the located cities in each region.
+
+    It notes which version of the city table it reflects. A refresh takes away the old state of
+    the cities that changed since then and adds the new one, so nothing is ever counted twice.
+    """
+
+    def __init__(self, shapes: DataFrame, folder: str):
+        self.table = KeyedTable(shapes.sparkSession, folder, ["region_id"])
+        self._shapes, self._index = shapes, CoverIndex.of(shapes)
+
+    def refresh(self, cities: KeyedTable) -> None:
+        """Catch up with the city table. The first time, its version 1 is counted in full."""
+        if not self.table.version:
+            zeros = self._shapes.selectExpr("region_id", "0 AS count", "0 AS pop")
+            entries = self._entries(cities.rows(version=1).withColumn("count", F.lit(1)))
+            self.table.upsert(self._summed(entries.union(zeros)), cities_version=1)
+        counted = self.table.record()["cities_version"]
+        changed = cities.keys_changed_since(counted)
+        leaving = cities.rows(counted, among=changed).withColumn("count", F.lit(-1))
+        entering = cities.rows(among=changed).withColumn("count", F.lit(1))
+        moves = checkpoint(self._summed(self._entries(leaving.union(entering))))
+        updated = self._summed(self.table.rows(among=moves).union(moves))
+        self.table.upsert(updated, cities_version=cities.version)
+
+    def _entries(self, states: DataFrame) -> DataFrame:
+        pairs = self._index.join(with_lonlat(_alive(states)).filter(is_located()))
+        pop = F.col("count") * recorded_population()
+        return pairs.select("region_id", "count", pop.alias("pop"))
+
+    @staticmethod
+    def _summed(entries: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("count", "pop"))
+        return entries.groupBy("region_id").agg(*sums)
+
+
 def refresh_region_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored city totals of each region up to date from the changed cities alone.
-
-    The totals note which version of the city table they reflect. A refresh takes away the old
-    state of the cities that changed since then and adds the new one, so nothing counts twice.
-    """
-    out_dir, shapes = output_folder(spark, out_dir), regions(spark, data_dir)
-    index, table = side_by_side(
+    """Bring the stored city totals of each region up to date from the changed cities alone."""
+    out_dir = output_folder(spark, out_dir)
+    totals, cities = side_by_side(
         spark,
-        lambda: CoverIndex.of(shapes),
+        lambda: RegionTotals(regions(spark, data_dir), f"{out_dir}/region_totals"),
         lambda: merged_layer(spark, data_dir, out_dir, "cities"),
     )
-    totals = KeyedTable(spark, f"{out_dir}/region_totals", ["region_id"])
-
-    def entries(states):
-        pairs = index.join(with_lonlat(_alive(states)).filter(is_located()))
-        return pairs.select("region_id", "count", F.col("count") * recorded_population())
-
-    def summed(rows):
-        sums = (F.sum(name).alias(name) for name in ("count", "pop"))
-        return rows.toDF("region_id", "count", "pop").groupBy("region_id").agg(*sums)
-
-    if not totals.version:
-        first = entries(table.rows(version=1).withColumn("count", F.lit(1)))
-        zeros = shapes.select("region_id", F.lit(0), F.lit(0))
-        totals.upsert(summed(first.union(zeros)), cities_version=1)
-    counted = totals.record()["cities_version"]
-    changed = table.keys_changed_since(counted)
-    leaving = table.rows(counted, changed).withColumn("count", F.lit(-1))
-    entering = table.rows(among=changed).withColumn("count", F.lit(1))
-    moves = checkpoint(summed(entries(leaving.union(entering))))
-    totals.upsert(summed(totals.rows(among=moves).union(moves)), cities_version=table.version)
-    old = totals.rows(version=1).toDF("region_id", "old_count", "old_pop")
-    return old.join(totals.rows().toDF("region_id", "new_count", "new_pop"), "region_id")
+    totals.refresh(cities)
+    old = totals.table.rows(version=1).toDF("region_id", "old_count", "old_pop")
+    return old.join(totals.table.rows().toDF("region_id", "new_count", "new_pop"), "region_id")
 
 
 def _region_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -159,10 +172,11 @@ def boundary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_in_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each survey point to the region that covered it at the moment it was observed."""
+    """Assign each device fix to the region that covered it at the moment it was observed."""
     stored, changed = _region_states(spark, data_dir)
     versions = C.in_force(C.with_periods(stored.union(changed).drop("admin"), "region_id"))
-    fixes = survey_fixes(spark, data_dir).select("point_id", "observed_at", "lon", "lat").distinct()
+    fixes = located_fixes(spark, data_dir)
+    fixes = fixes.select("point_id", "observed_at", "lon", "lat").distinct()
     pairs = C.cover_join_as_of(fixes, versions, "region_id", "observed_at")
     state = F.struct("region_id", "adm1_code", "name", "change_id").alias("state")
     found = pairs.select("point_id", state).union(fixes.select("point_id", F.lit(None)))

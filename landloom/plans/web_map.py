@@ -10,8 +10,8 @@ from landloom.functions.projection import tile_at
 from landloom.operators import tiles
 from landloom.operators.changes import final_states
 from landloom.operators.lineage import checkpoint
-from landloom.operators.proximity import totals_in_windows
 from landloom.operators.tile_features import point_features, polygon_features
+from landloom.operators.totals import totals_in_windows
 from landloom.plans.inputs import city_points, recorded_population, regions, residents
 from landloom.sources.tables import read_table
 from landloom.sources.vector_tiles import write_vector_tiles

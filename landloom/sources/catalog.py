@@ -1,5 +1,7 @@
 """Layers as named SQL tables and views. A table takes its name from its folder."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +12,8 @@ from landloom.sources.versions import Versions, current_files
 
 DATABASE = "landloom"
 
+_ONE_REPLACEMENT_AT_A_TIME = threading.Lock()
+
 
 def _files_and_schema(spark: SparkSession, folder: str) -> tuple[str, StructType]:
     path = current_files(spark, folder, "the table")
@@ -33,11 +37,12 @@ def open_table(spark: SparkSession, folder: str, database: str = DATABASE) -> Da
     (path, schema), (parent, name) = _files_and_schema(spark, folder), folder.rsplit("/", 1)
     table = f"{quoted(database)}.{quoted(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{at}}", at=parent)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table.")
-        spark.sql(f"DROP TABLE {table}")
-    return spark.catalog.createTable(table, path, "parquet", schema)
+    with _ONE_REPLACEMENT_AT_A_TIME:
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table.")
+            spark.sql(f"DROP TABLE {table}")
+        return spark.catalog.createTable(table, path, "parquet", schema)
 
 
 def stored_rows(spark: SparkSession, folder: str) -> DataFrame:

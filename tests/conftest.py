@@ -1,6 +1,7 @@
 """A Spark session, and a small set of input tables with awkward rows added to each."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from landloom.jobs import JOBS
 from landloom.session import build_session
 from tests.support.compare import collect
 from tests.support.jts import Jts
@@ -35,7 +37,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -114,6 +116,26 @@ def run(spark, data_dir):
     return lambda job, **options: collect(job(spark, data_dir, **options))
 
 
+@pytest.fixture(scope="module")
+def start_jobs(request, spark):
+    """Start the job of each selected test of a module on some tables, a few at a time.
+
+    On small tables a job mostly waits for planning, so this saves much of the running time.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(folder: str) -> dict[str, Future]:
+        def rows_of(job):
+            return collect(JOBS[job](spark, folder))
+
+        selected = (item for item in request.session.items if item.module is request.module)
+        jobs = [item.callspec.params["job"] for item in selected]
+        return {job: pool.submit(rows_of, job) for job in jobs}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sql(data_dir):
     """Run DuckDB SQL on the input tables and collect its rows."""

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from landloom.functions.geometry import as_wkb, planar_area
-from landloom.operators import proximity
+from landloom.operators.clusters import chain_clusters
+from landloom.operators.nearest import nearest_points
+from landloom.operators.totals import totals_in_windows, totals_within
 from landloom.operators.voronoi import voronoi_cells
 from landloom.plans import nearby
 from tests.support import graphs
@@ -100,7 +102,7 @@ def points(spark, positions, as_on_a_cluster):
 
 
 def test_totals_through_several_levels_of_small_blocks(points, positions):
-    found = keyed(collect(proximity.totals_within(points, 1500, block=8)), "id")
+    found = keyed(collect(totals_within(points, 1500, block=8)), "id")
     assert len(found) == len(positions)
     for key, near in _near(positions, 1500).items():
         totals = len(near), sum(other % 7 for other in near)
@@ -114,12 +116,12 @@ def test_nearest_through_small_blocks(points, positions, block):
     for key, at in positions.items():
         ranked = sorted(zip(metres_from(at, spots).round(3).tolist(), targets))[:3]
         expected += [(key, rank, match) for rank, (_, match) in enumerate(ranked, 1)]
-    found = proximity.nearest_points(points, points.filter("id % 3 != 0"), 3, block)
+    found = nearest_points(points, points.filter("id % 3 != 0"), 3, block)
     assert sorted(map(tuple, found.select("id", "rank", "match").collect())) == expected
 
 
 def test_fewer_targets_than_asked_for(points):
-    found = proximity.nearest_points(points.filter("id < 5"), points.filter("id IN (7, 8)"), 3)
+    found = nearest_points(points.filter("id < 5"), points.filter("id IN (7, 8)"), 3)
     pairs = sorted(map(tuple, found.select("id", "match").collect()))
     assert pairs == [(key, match) for key in range(5) for match in (7, 8)]
 
@@ -128,7 +130,7 @@ def test_windows_through_small_blocks(spark, points, positions):
     windows = [(-180.0, -90.0, 180.0, 90.0), (19.99, 39.99, 20.001, 41.0), (0.0, 0.0, 3.0, 3.0)]
     schema = "id long, xmin double, ymin double, xmax double, ymax double"
     asked = spark.createDataFrame([(key, *box) for key, box in enumerate(windows)], schema)
-    found = keyed(collect(proximity.totals_in_windows(asked, points, block=4)), "id")
+    found = keyed(collect(totals_in_windows(asked, points, block=4)), "id")
     for key, (west, south, east, north) in enumerate(windows):
         inside = [i for i, (x, y) in positions.items() if west < x < east and south < y < north]
         total, top = sum(i % 7 for i in inside), max(inside, key=lambda i: (i % 7, -i))
@@ -139,7 +141,7 @@ def test_chains_through_small_blocks_keep_kinds_apart(points, positions):
     everyone = _near(positions, 250)
     near = {key: {other for other in everyone[key] if other % 2 == key % 2} for key in positions}
     marked = points.selectExpr("*", "id % 5 != 0 AS core", f"id % 2 + {2**60} AS kind")
-    found = proximity.chain_clusters(marked, 250, block=8).select("id", "cluster")
+    found = chain_clusters(marked, 250, block=8).select("id", "cluster")
     assert dict(found.collect()) == graphs.density_clusters(near, {k for k in near if k % 5})
 
 

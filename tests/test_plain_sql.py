@@ -1,22 +1,14 @@
 """Every job that can be stated in plain SQL returns exactly what its statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from landloom.jobs import JOBS
 from landloom.plain_sql import stated_jobs, statement
 from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
-def started(request, run):
-    """The selected jobs, started a few at a time. On small tables they mostly wait for planning."""
-    selected = (item for item in request.session.items if item.module is request.module)
-    jobs = [item.callspec.params["job"] for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, JOBS[job]) for job in jobs}
-    pool.shutdown(cancel_futures=True)
+def started(start_jobs, data_dir):
+    return start_jobs(data_dir)
 
 
 @pytest.mark.parametrize("job", stated_jobs())

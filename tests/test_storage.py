@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -184,6 +185,25 @@ def test_a_failed_write_leaves_the_earlier_layer_in_force(spark, tmp_path):
     assert geoparquet.read_geoparquet(spark, str(tmp_path)).count() == 0
 
 
+def test_a_task_that_dies_halfway_loses_and_repeats_no_rows(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
+
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 4 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    rows = spark.range(0, 12_000, 1, 2).mapInArrow(dying_once, "id long")
+    layer = points_from_columns(rows, "id", "id")
+    assert geoparquet.write_geoparquet(layer, f"{tmp_path}/parquet") == 12_000
+    stored = geoparquet.read_geoparquet(spark, f"{tmp_path}/parquet")
+    assert sorted(stored.toArrow()["id"].to_pylist()) == list(range(12_000))
+    geojson.write_geojson(layer, f"{tmp_path}/json", id_column="id")
+    written = [each["id"] for file in _written_features(tmp_path / "json") for each in file]
+    assert sorted(written) == list(range(12_000))
+
+
 def test_upserts_survive_being_folded_in(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"], max_upserts=2)
     for step in range(5):
