@@ -80,6 +80,7 @@ class CoverIndex:
 
     cells: DataFrame
     levels: list[int]
+    extent: tuple[float, ...]
     vicinities: DataFrame | None
 
     @classmethod
@@ -89,11 +90,15 @@ class CoverIndex:
         row_bytes = F.expr("128 + 48 * size(_edges) + 8 * size(_steps)")
         row_bytes += F.octet_length(F.to_json(F.struct(*attributes)))
         cells, found = measured_checkpoint(
-            cover_cells(layer), levels=F.collect_set("_level"), size=F.sum(row_bytes)
+            cover_cells(layer),
+            levels=F.collect_set("_level"),
+            extent=F.expr("array(min(_xmin), min(_ymin), max(_xmax), max(_ymax))"),
+            size=F.sum(row_bytes),
         )
         size = found["size"] or 0
         vicinities = _vicinities(cells) if size > broadcast_limit(layer.sparkSession) else None
-        return cls(join_side(cells, size), sorted(found["levels"]) or [0], vicinities)
+        levels, extent = sorted(found["levels"]) or [0], tuple(found["extent"])
+        return cls(join_side(cells, size), levels, extent, vicinities)
 
     def join(self, points: DataFrame, on: Sequence[str] = (), keep_uncovered=False) -> DataFrame:
         """One row for each point (``lon``, ``lat``) and each shape that covers it.
@@ -114,6 +119,10 @@ class CoverIndex:
 
     def _probes(self, points: DataFrame, keep_first: bool) -> DataFrame:
         """The points with their cell, ``_probe``, on each level that is worth a ``_try``."""
+        if not keep_first:
+            west, south, east, north = self.extent
+            in_extent = F.col("lon").between(west, east) & F.col("lat").between(south, north)
+            points = points.filter(in_extent)
         keys = ", ".join(map(cell_key_sql, self.levels))
         probes = points.selectExpr("*", f"posexplode(array({keys})) AS (_try, _probe)")
         if self.vicinities is None:

@@ -128,7 +128,8 @@ def _deepest_spots(least_area, share, shapes):
         by_growth = clearance + np.max([np.hypot(*(at - centre).T) for at in each_corner], axis=0)
         by_edge = np.max([segment_distance(at, edges[edge]) for at in each_corner], axis=0)
         promise = np.minimum(by_growth, by_edge)
-        hopeful = np.flatnonzero(promise * share > depth[shape])
+        noise = 2.0**-46 * np.abs(corners).max(axis=(1, 2))
+        hopeful = np.flatnonzero(promise * share > depth[shape] + noise)
         for start in range(0, len(hopeful), _PATCHES_PER_STEP):
             rows = hopeful[start : start + _PATCHES_PER_STEP]
             pending.append(_divided(shape[rows], corners[rows], promise[rows]))
