@@ -5,17 +5,18 @@ jobs. Instead each task contracts its own bounded share of the links, which leav
 graph for the next pass.
 """
 
-import math
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.kernels.ragged import component_roots, first_per_group
 from landloom.operators.batches import as_matrix, in_tables
-from landloom.operators.lineage import checkpoint, measured_scratch_table
+from landloom.operators.lineage import measured_checkpoint, measured_scratch_table
 
 LINKS_PER_TASK = 1_000_000
 
@@ -25,48 +26,45 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-def _stars(links: DataFrame, seed: int, capacity: int) -> DataFrame:
-    """(node, root) for the components among each ``capacity`` links.
-
-    The root is the node with the lowest hash. Tasks thus tend to agree on roots, and no order of
-    the ids can keep a chain from shrinking.
-    """
+def _stars(links: DataFrame, capacity: int, rank: Callable[[str], Column]) -> DataFrame:
+    """(node, root) for the components among each ``capacity`` links. Roots have the lowest rank."""
 
     def to_stars(batches):
         for table in in_tables(batches, capacity):
             nodes, ends = np.unique(as_matrix(table, ["a", "b"]), return_inverse=True)
-            component, luck = component_roots(len(nodes), *ends), np.empty_like(nodes)
-            luck[ends] = as_matrix(table, ["a_luck", "b_luck"])
-            winners, root = first_per_group(component, luck), np.empty_like(nodes)
+            component, ranks = component_roots(len(nodes), *ends), np.empty_like(nodes)
+            ranks[ends] = as_matrix(table, ["a_rank", "b_rank"])
+            winners, root = first_per_group(component, ranks), np.empty_like(nodes)
             root[component[winners]] = nodes[winners]
             yield pa.record_batch([nodes, root[component]], ["node", "root"])
 
-    lucks = (f"xxhash64({seed}, {end}) AS {end}_luck" for end in "ab")
-    return links.selectExpr("a", "b", *lucks).mapInArrow(to_stars, "node long, root long")
+    ranked = links.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
+    return ranked.mapInArrow(to_stars, "node long, root long")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for every node that has a link.
 
-    A node that got different roots in different tasks links those roots in the next pass. The
-    passes grow with the logarithm of the graph's size, and their labels are chained at the end.
+    A node that got different roots in different tasks links those roots in the next pass. Roots
+    are picked by a hash, so that tasks tend to agree and no order of the ids can keep a chain
+    from shrinking. The passes grow with the logarithm of the graph's size, and end once what is
+    left is measured to fit one task.
     """
-    passes, fits_one_task = [], False
+    passes, capacity = [], 2 * links_per_task
     for seed in count():
-        stars = checkpoint(_stars(links, seed, 2 * links_per_task))
-        if fits_one_task:
-            passes.append(stars.toDF("node", "label"))
+        stars = _stars(links, capacity, rank=partial(F.xxhash64, F.lit(seed)))
+        stars, found = measured_checkpoint(stars, n=F.count("*"))
+        if found["n"] <= links_per_task:
             break
         passes.append(stars.groupBy("node").agg(F.min("root").alias("label")))
         clashes = stars.join(passes[-1], "node").filter("root != label")
         links = clashes.selectExpr("root AS a", "label AS b").distinct()
         links, found = measured_scratch_table(links, n=F.count("*"))
-        if not found["n"]:
-            break
-        tasks = math.ceil(found["n"] / links_per_task)
-        links, fits_one_task = both_ways(links).repartition(tasks, "a"), tasks == 1
+        links = both_ways(links).repartition(found["n"] // links_per_task + 1, "a")
 
-    labels = passes.pop()
+    labels = _stars(stars.toDF("a", "b").coalesce(1), capacity, rank=F.col)
+    if not passes:
+        return labels.toDF("node", "component")
     for earlier in reversed(passes):
         onward = earlier.join(labels.toDF("label", "later"), "label", "left")
         labels = onward.selectExpr("node", "coalesce(later, label) AS label")

@@ -7,6 +7,7 @@ from landloom.operators.adjacency import Adjacency
 from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.plans.inputs import cities, regions, totals_per_region
+from landloom.session import side_by_side
 
 # The z-score beyond which a neighbourhood is unusual at the 5% level.
 SIGNIFICANT_Z = 1.96
@@ -43,8 +44,13 @@ def hops_to_major_city(
 ) -> DataFrame:
     """Count the borders to cross from each region to one with a city of a million."""
     major = cities(spark, data_dir).filter(F.col("pop_max") >= min_population)
-    hubs = checkpoint(cover_join(major, regions(spark, data_dir)).select("region_id").distinct())
-    reached = _adjacency(spark, data_dir).hops_from(hubs)
+    shapes = regions(spark, data_dir)
+    hubs, adjacency = side_by_side(
+        spark,
+        lambda: checkpoint(cover_join(major, shapes).select("region_id").distinct()),
+        lambda: Adjacency(shapes, "region_id"),
+    )
+    reached = adjacency.hops_from(hubs)
     return reached.select("region_id", "hops", F.col("origin").alias("hub_region_id"))
 
 

@@ -13,8 +13,8 @@ from landloom.plans.standardize import CITY_TYPES
 from landloom.plans.updates import CITY_VALUES, merge_changes
 from landloom.sources.landing import LandingZone
 from landloom.sources.stored import KeyedTable, StoredTable
-from landloom.sources.tables import read_table, spread
-from landloom.streaming.feeds import REPLAY_BATCHES, backfill
+from landloom.sources.tables import spread
+from landloom.streaming.feeds import REPLAY_BATCHES, backfill, stored_feed
 
 
 class CityFiles:
@@ -46,7 +46,7 @@ def stream_city_files(
     """Standardize city files as they land, adding each point once, and total them by country."""
     folder = f"{output_folder(spark, out_dir)}/city_file_stream"
     handler = CityFiles(spark, folder)
-    backfill(read_table(spark, data_dir, "city_files"), "landed_at", handler, folder, batches)
+    backfill(stored_feed(spark, data_dir, "city_files"), "landed_at", handler, folder, batches)
     totals = F.count_distinct("file_id").alias("n_files"), *city_totals(), *point_extent()
     return with_lonlat(handler.layer.read()).groupBy("adm0_a3").agg(*totals)
 
@@ -67,7 +67,7 @@ def stream_city_upserts(
     """Keep each city's latest state current from the feed, despite late and repeated changes."""
     folder = f"{output_folder(spark, out_dir)}/city_change_stream"
     handler = CityStates(spark, folder)
-    backfill(read_table(spark, data_dir, "city_changes"), "received_at", handler, folder, batches)
+    backfill(stored_feed(spark, data_dir, "city_changes"), "received_at", handler, folder, batches)
     return with_lonlat(handler.table.rows()).select(
         "city_id", "change_id", "changed_at", "deleted", "name", "adm0_a3", "pop_max", "lon", "lat"
     )

@@ -3,17 +3,33 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from landloom.folders import list_names, set_modified
+from landloom.sources.tables import read_table
 from landloom.sources.versions import Versions
 
 REPLAY_BATCHES = 3
 
+# What the handlers expect of each feed, whether it is replayed or read from a live source.
+FEED_SCHEMAS = {
+    "city_files": "file_id bigint, path string, landed_at timestamp, content string",
+    "city_changes": """change_id bigint, city_id bigint, op string, changed_at timestamp,
+        received_at timestamp, name string, adm0_a3 string, pop_max bigint, geometry binary""",
+    "survey_points": """point_id bigint, name string, lon double, lat double, device_id bigint,
+        observed_at timestamp, received_at timestamp""",
+}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def stored_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table in the declared schema of its feed."""
+    return read_table(spark, data_dir, name).to(StructType.fromDDL(FEED_SCHEMAS[name]))
+
+
 def follow(stream: DataFrame, handle: BatchHandler, folder: str, **trigger) -> StreamingQuery:
     """Start handing the micro-batches of any streaming DataFrame to ``handle``.
 

@@ -16,8 +16,7 @@ from landloom.operators.ordering import in_order, last_before, last_per_key
 from landloom.plans.inputs import regions
 from landloom.session import side_by_side
 from landloom.sources.stored import KeyedTable, StoredTable
-from landloom.sources.tables import read_table
-from landloom.streaming.feeds import REPLAY_BATCHES, backfill
+from landloom.streaming.feeds import REPLAY_BATCHES, backfill, stored_feed
 
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
@@ -140,7 +139,7 @@ class BorderCrossings:
 
 
 def _replay(spark: SparkSession, data_dir: str, handler, folder: str, batches: int) -> None:
-    backfill(read_table(spark, data_dir, "survey_points"), "received_at", handler, folder, batches)
+    backfill(stored_feed(spark, data_dir, "survey_points"), "received_at", handler, folder, batches)
 
 
 def stream_feed_quality(

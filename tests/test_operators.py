@@ -175,6 +175,12 @@ def test_comparison_without_a_key_or_a_field(layer):
     assert report([["absent"], ["code"]])[1] == (8, "duplicate_rows_on_key", "n/a", "2")
 
 
+def test_figures_without_a_needed_column_fail_clearly(spark):
+    figures = spark.range(3).selectExpr("id AS line", "'X' AS key", "'1' AS count")
+    with pytest.raises(ValueError, match="No people in the figures"):
+        classify.clean_figures(figures, "key", ["count", "people"], "line")
+
+
 def test_quantile_classes(spark, as_on_a_cluster):
     counts = [1, 4, 5, 11, 14, 16, 20, 21, 22, 22, 31, 40, 47]
     rows = spark.createDataFrame(zip(counts), "n long")
