@@ -31,6 +31,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def has_name_starting(spark: SparkSession, folder: str, prefix: str) -> bool:
     system, pattern = _locate(spark, f"{folder}/{prefix}*")
     return bool(system.globStatus(pattern))
