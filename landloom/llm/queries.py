@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.llm.host_rules import judge_by_host
-from landloom.llm.inputs import read_corpus_table
+from landloom.llm.inputs import read_corpus_table, trusted_ids
+from landloom.llm.jaccard_join import near_duplicates
+from landloom.llm.language_id import fit_languages, identify_languages
+from landloom.llm.licences import scan_licences
 from landloom.llm.mixing import plan_mix, repeating_weights
+from landloom.llm.packing import estimated_pieces, pack_pieces
+from landloom.llm.quality import classify_quality
+from landloom.llm.randomness import fit_randomness, labelled_samples
+from landloom.llm.secret_scan import PATTERNS, describe_spans, find_secrets
+from landloom.llm.tokens import token_pieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -37,6 +45,58 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    docs = _documents(spark, data_dir)
+    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, n_pieces=estimated_pieces(docs))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each document, learned from the three quarters that are not ``held_out``."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    identified = identify_languages(docs, fit_languages(docs.filter(~held_out)))
+    shares = F.transform("mixture", lambda x: F.format_string("%s:%.3f", x["lang"], x["share"]))
+    mixture = F.array_join(shares, ",").alias("mixture")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their category, and the sentences that show them."""
+    lists = {name: F.array_join(name, ",") for name in ("licences", "sentence_ids")}
+    return scan_licences(_documents(spark, data_dir)).withColumns(lists)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secret spans of each document, with counts and a digest of those that patterns find."""
+    docs = _documents(spark, data_dir)
+
+    def of_kind(*kinds):
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind):
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(docs, fit_randomness(labelled_samples(docs))).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(describe_spans(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+        count("random"),
+    )
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document, linking those whose 3-word shingles are 90% alike."""
+    return near_duplicates(_documents(spark, data_dir), width=3, percent=90)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    return classify_quality(_documents(spark, data_dir), trusted_ids(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix as large as the corpus.
 
