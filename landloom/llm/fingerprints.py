@@ -8,6 +8,9 @@ r and c from Gamma(2, 1) and an offset from Uniform(0, 1), all from a hash of th
 
 The sample is the (term, level) with the lowest score. Two texts agree on it with a probability of
 sum(min(weights)) / sum(max(weights)), their generalised Jaccard similarity.
+
+The draws come from four uniform numbers, as r = -ln(u1 u2), c = -ln(u3 u4) and offset = -ln(u1) / r,
+which is uniform and independent of r. The score is then c u2 (u1 u2) ** level.
 """
 
 from collections.abc import Sequence
@@ -27,27 +30,26 @@ _LABEL_BITS = 4 * DIGITS
 _SCORE_LIMIT = 20.0
 
 
-def _weighted_terms(hashes: Column) -> Column:
-    """(term, weight, total) for each run of equal values in a sorted array."""
-    places = F.sequence(F.lit(0), F.size(hashes) - 1)
-    run_ends = F.filter(places, lambda at: ~hashes[at].eqNullSafe(F.get(hashes, at + 1)))
-
-    def runs(ends):
-        return F.transform(
-            ends,
-            lambda end, run: F.struct(
-                hashes[end].alias("term"),
-                (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("weight"),
-                F.size(hashes).alias("total"),
-            ),
-        )
-
-    return let(run_ends, runs)
+def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, term, weight, total) for each distinct word, counted by sorting inside the row."""
+    found = let(words(F.lower("text")), lambda x: F.when(F.size(x) > 0, x).otherwise(F.lit([""])))
+    hashes, ends = F.col("hashes"), F.col("ends")
 
+    def ends_run(at):
+        return ~hashes[at].eqNullSafe(F.get(hashes, at + 1))
 
-def _sorted_hashes(text: Column) -> Column:
-    hashes = F.sort_array(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)))
-    return let(hashes, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(0))))
+    runs = F.arrays_zip(
+        F.array_distinct(hashes).alias("term"),
+        ends.alias("end"),
+        F.slice(F.array_prepend(ends, -1), 1, F.size(ends)).alias("end_before"),
+    )
+    return (
+        texts.withColumn("hashes", F.sort_array(F.transform(found, lambda word: F.xxhash64(word))))
+        .withColumn("ends", F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), ends_run))
+        .select(*keys, F.size(hashes).alias("total"), runs.alias("runs"))
+        .select(*keys, "total", F.inline_outer("runs"))
+        .selectExpr(*keys, "term", "end - end_before AS weight", "total")
+    )
 
 
 def _uniform(bits: Column, field: int) -> Column:
@@ -57,20 +59,19 @@ def _uniform(bits: Column, field: int) -> Column:
 
 def _draws(terms: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
     """(keys, sample, draw) for each term that can win a sample. A draw is a score, then a label."""
-    bits = F.xxhash64("term", "sample")
-    # The negative logarithm of a product of two uniform numbers follows Gamma(2, 1).
-    exp_r, exp_c = _uniform(bits, 0) * _uniform(bits, 1), _uniform(bits, 2) * _uniform(bits, 3)
-    # The score is at least (1 - exp_c) * exp_r / weight, which spares most terms the logarithms.
-    can_win = (1 - exp_c) * exp_r * F.col("total") < _SCORE_LIMIT * F.col("weight")
-    log_weight = F.when(F.col("weight") > 1, F.log("weight")).otherwise(0.0)
+    bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
+    u1, u2, u3, u4 = (_uniform(bits, field) for field in range(4))
+    weight = F.col("weight")
+    on_lowest_level = weight * u2 < 1
+    # Since c >= 1 - u3 * u4, most terms are ruled out without a logarithm.
+    least_score = (1 - u3 * u4) * F.when(on_lowest_level, u2).otherwise(u1 * u2 / weight)
+    level = F.when(on_lowest_level, 0).otherwise(F.floor(F.log(u1 / weight) / F.log(u1 * u2)))
     variates = (
         terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .filter(can_win)
-        .withColumns({"r": -F.log(exp_r), "c": -F.log(exp_c)})
-        .withColumn("offset", _uniform(F.xxhash64(bits), 0))
-        .withColumn("level", F.floor(log_weight / F.col("r") + F.col("offset")))
+        .filter(least_score * F.col("total") < _SCORE_LIMIT)
+        .withColumn("level", level)
     )
-    score = F.expr("c * exp(r * (offset - level - 1))")
+    score = -F.log(u3 * u4) * u2 * F.pow(u1 * u2, "level")
     rank = F.least(score * F.col("total") / _SCORE_LIMIT, F.lit(1.0)) * 2.0 ** (62 - _LABEL_BITS)
     label = F.shiftrightunsigned(F.xxhash64("term", "level", "sample"), 64 - _LABEL_BITS)
     draw = F.shiftleft(F.floor(rank), _LABEL_BITS).bitwiseOR(label)
@@ -88,10 +89,7 @@ def fingerprint_texts(
     largest weight; so a repeated row changes nothing.
     """
     slots = [f"key_{place}" for place in range(len(keys))]
-    terms = docs.select(
-        *(F.col(key).alias(slot) for key, slot in zip(keys, slots)),
-        let(_sorted_hashes(F.col("text")), _weighted_terms).alias("terms"),
-    ).select(*slots, F.inline_outer("terms"))
+    terms = _weighted_terms(docs.select(*keys, "text").toDF(*slots, "text"), slots)
     winners = [F.expr(f"min(draw) FILTER (WHERE sample = {sample})") for sample in range(samples)]
     chosen = _draws(terms, slots, samples).groupBy(*slots).agg(F.array(*winners).alias("draws"))
 
