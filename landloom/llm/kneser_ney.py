@@ -260,16 +260,17 @@ def perplexities(
                 yield pa.record_batch({"shard": [shard]} | {n: [pack(v)] for n, v in parcel.items()})
 
     def answer(_, parcels):
-        orders = {}
+        # Shortest first. The bigrams may come in two parts, which share no context.
+        tables = []
         for parcel in parcels:
             if order := parcel["order"]:
-                orders[order] = _Order(*_read_counts(parcel), discounts[order])
+                tables.insert(0, (order, _Order(*_read_counts(parcel), discounts[order])))
                 continue
             keys, asked = np.unique(unpack(parcel["keys"], np.int64), return_inverse=True)
             probability = unigram[keys & _SYMBOL]
-            for order, own_keys in ((2, _bigram_keys(keys)), (3, keys)):
-                if order in orders:
-                    probability = orders[order].interpolate(own_keys, probability)
+            for order, table in tables:
+                own_keys = keys if order == 3 else _bigram_keys(keys)
+                probability = table.interpolate(own_keys, probability)
             probability[keys & _SYMBOL < FIRST_WORD] /= SPELLINGS_PER_CLASS
             surprise = np.rint(-_MILLION * np.log(probability)).astype(np.int64)
             counts, askers = unpack(parcel["counts"], np.int64), unpack(parcel["doc_ids"], np.int64)

@@ -78,7 +78,7 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 
 
 def _identifiers(vocabulary: Column, seed: Column) -> Column:
-    """Four words and a number, spelled in the usual styles of names, paths and numbers."""
+    """Four words and a number, spelled in the usual styles of names, paths, numbers and fillers."""
 
     def word(place):
         return vocabulary[F.pmod(F.hash(seed, F.lit(place)), F.size(vocabulary))]
@@ -99,6 +99,7 @@ def _identifiers(vocabulary: Column, seed: Column) -> Column:
             F.translate(F.concat_ws(" ", phrase, day, word(4)), " ", "-"),
             F.translate(F.concat_ws(" ", F.lit(""), word(4), number, phrase), " ", "/"),
             digits,
+            F.repeat(F.substr(F.lit("-=_/+0xX"), F.pmod(F.hash(seed), F.lit(8)) + 1, F.lit(1)), 20),
         )
 
     return let(F.lower(F.concat_ws(" ", *map(word, range(4)))), styles)
