@@ -11,7 +11,7 @@ sorting brings the n-grams of a context together.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import starts_of, sum_runs, text_blocks, whole_text
-from landloom.llm.parcels import deal, map_shards, pack, runs_of, unpack
+from landloom.llm.blocks import scramble, starts_of, sum_runs, text_blocks, whole_text
+from landloom.llm.parcels import Layout, deal, map_shards, runs_of
 from landloom.llm.vocabulary import (
     FIRST_WORD,
     START,
@@ -40,7 +40,9 @@ SPELLINGS_PER_CLASS = 1000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOL = (1 << SYMBOL_BITS) - 1
-_COUNTS = "shard long, keys binary, counts binary"
+_COUNTS = Layout(gaps=np.int64, counts=np.int64)
+_QUESTIONS = Layout(keys=np.int64, doc_ids=np.int64, n_words=np.int64)
+_ANSWERS = Layout(doc_ids=np.int64, n_words=np.int64, surprise=np.int64)
 # Log-probabilities are summed as whole millionths, so that no sum depends on its order.
 _MILLION = 1e6
 
@@ -124,38 +126,43 @@ def _bigram_keys(trigram_keys: np.ndarray) -> np.ndarray:
 
 
 def _write_counts(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    gaps = np.diff(keys, prepend=0)
-    return pa.record_batch({"shard": [shard], "keys": [pack(gaps)], "counts": [pack(counts)]})
+    return _COUNTS.write(shard, np.diff(keys, prepend=0), counts)
 
 
 def _read_counts(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(unpack(parcel["keys"], np.int64)), unpack(parcel["counts"], np.int64)
+    gaps, counts = _COUNTS.read(parcel)
+    return np.cumsum(gaps), counts
 
 
 def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (_read_counts(parcel) for batch in batches for parcel in batch.to_pylist())
 
 
-def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    keys, sizes = runs_of(keys[order])
-    return keys, sum_runs(counts[order], sizes)
+def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
+    """Sum some (keys, values, ...) by key, folding them as they come so that repeats take no room."""
+
+    def folded(some):
+        keys, *values = map(np.concatenate, zip(*some))
+        order = np.argsort(keys)
+        keys, sizes = runs_of(keys[order])
+        return [keys, *(sum_runs(each[order], sizes) for each in values)]
+
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > keys_at_once:
+            held, waiting = [folded(held)], 0
+    return folded(held) if held else []
 
 
 def _summed(partial_counts: DataFrame, sharding: Sharding) -> DataFrame:
     """Store one row of counts per shard."""
 
     def merge(shard, parcels):
-        parts, waiting = [], 0
-        for parcel in parcels:
-            parts.append(_read_counts(parcel))
-            waiting += len(parts[-1][0])
-            if waiting > sharding.words_per_shard:
-                parts, waiting = [_add_up(parts)], 0
-        yield _write_counts(shard, *_add_up(parts))
+        yield _write_counts(shard, *_add_up(map(_read_counts, parcels), sharding.words_per_shard))
 
-    return scratch_table(map_shards(partial_counts, sharding.shards, merge, _COUNTS))
+    return scratch_table(map_shards(partial_counts, sharding.shards, merge, _COUNTS.schema))
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -215,8 +222,8 @@ def train_model(
     def last_words(batches):
         return (keys & _SYMBOL for keys, _ in _each_shard(batches))
 
-    trigrams = _summed(texts.mapInArrow(count_trigrams, _COUNTS), sharding)
-    bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS), sharding)
+    trigrams = _summed(texts.mapInArrow(count_trigrams, _COUNTS.schema), sharding)
+    bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS.schema), sharding)
     unigram = _unigram_level(_histogram(bigrams, last_words, len(vocabulary)))
     by_order = {2: discounts(bigrams), 3: discounts(trigrams)}
     return KneserNey(vocabulary, sharding, trigrams, bigrams, by_order, unigram)
@@ -234,6 +241,24 @@ def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
     return both.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
 
 
+def _surprises(parcels: Iterator[dict], unigram: np.ndarray, discounts: dict) -> Iterator[tuple]:
+    """Read a shard's counts, then give (doc_ids, n_words, surprise) for each parcel of questions."""
+    # Shortest first. The bigrams may come in two parts, which share no context.
+    tables = []
+    for parcel in parcels:
+        if order := parcel["order"]:
+            tables.insert(0, (order, _Order(*_read_counts(parcel), discounts[order])))
+            continue
+        keys, doc_ids, n_words = _QUESTIONS.read(parcel)
+        keys, asked = np.unique(keys, return_inverse=True)
+        probability = unigram[keys & _SYMBOL]
+        for order, table in tables:
+            probability = table.interpolate(keys if order == 3 else _bigram_keys(keys), probability)
+        probability[keys & _SYMBOL < FIRST_WORD] /= SPELLINGS_PER_CLASS
+        surprise = np.rint(-_MILLION * np.log(probability)).astype(np.int64)
+        yield doc_ids, n_words, sum_runs(surprise[asked], n_words)
+
+
 def perplexities(
     docs: DataFrame, model: KneserNey, bytes_per_task: int = SCORED_BYTES_PER_TASK
 ) -> DataFrame:
@@ -246,7 +271,8 @@ def perplexities(
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     vocabulary, sharding = model.vocabulary, model.sharding
     discounts, unigram = model.discounts, model.unigram
-    salts = math.ceil(size / bytes_per_task / sharding.shards)
+    tasks = math.ceil(size / bytes_per_task)
+    salts = math.ceil(tasks / sharding.shards)
 
     def ask(batches):
         for block in text_blocks(batches):
@@ -255,33 +281,20 @@ def perplexities(
             # Ids that are close tend to be stored together, and sharing a salt keeps parcels large.
             salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
             for shard, own in deal(sharding.of_trigrams(keys) * salts + salt):
-                askers, counts = runs_of(owners[own])
-                parcel = {"keys": keys[own], "counts": counts, "doc_ids": askers}
-                yield pa.record_batch({"shard": [shard]} | {n: [pack(v)] for n, v in parcel.items()})
+                yield _QUESTIONS.write(shard, keys[own], *runs_of(owners[own]))
 
     def answer(_, parcels):
-        # Shortest first. The bigrams may come in two parts, which share no context.
-        tables = []
-        for parcel in parcels:
-            if order := parcel["order"]:
-                tables.insert(0, (order, _Order(*_read_counts(parcel), discounts[order])))
-                continue
-            keys, asked = np.unique(unpack(parcel["keys"], np.int64), return_inverse=True)
-            probability = unigram[keys & _SYMBOL]
-            for order, table in tables:
-                own_keys = keys if order == 3 else _bigram_keys(keys)
-                probability = table.interpolate(own_keys, probability)
-            probability[keys & _SYMBOL < FIRST_WORD] /= SPELLINGS_PER_CLASS
-            surprise = np.rint(-_MILLION * np.log(probability)).astype(np.int64)
-            counts, askers = unpack(parcel["counts"], np.int64), unpack(parcel["doc_ids"], np.int64)
-            sums = sum_runs(surprise[asked], counts)
-            yield pa.record_batch({"doc_id": askers, "n_words": counts, "surprise": sums})
-
-    questions = texts.mapInArrow(ask, f"{_COUNTS}, doc_ids binary").withColumn("order", F.lit(0))
-    both_sides = questions.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
-    schema = "doc_id long, n_words long, surprise long"
-    answers = map_shards(both_sides, sharding.shards * salts, answer, schema, [F.desc("order")])
-    perplexity = F.exp(F.sum("surprise") / F.sum("n_words") / _MILLION)
-    return answers.groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"), perplexity.alias("perplexity")
-    )
+        if sums := _add_up(_surprises(parcels, unigram, discounts)):
+            for home, own in deal(scramble(sums[0]) % tasks):
+                yield _ANSWERS.write(home, *(each[own] for each in sums))
+
+    def gather(_, parcels):
+        doc_ids, n_words, surprise = _add_up(map(_ANSWERS.read, parcels))
+        perplexity = np.exp(surprise / n_words / _MILLION)
+        yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "perplexity": perplexity})
+
+    questions = texts.mapInArrow(ask, _QUESTIONS.schema).withColumn("order", F.lit(0))
+    joined = questions.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
+    counts_first = [F.desc("order")]
+    answers = map_shards(joined, sharding.shards * salts, answer, _ANSWERS.schema, counts_first)
+    return map_shards(answers, tasks, gather, "doc_id long, n_words long, perplexity double")

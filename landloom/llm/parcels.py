@@ -4,7 +4,7 @@ A corpus has about as many n-grams as words. As rows of their own they would tak
 the room of the text, and in parcels they take less than the text.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -32,6 +32,24 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+class Layout:
+    """The arrays that the parcels of one kind hold, by name and type."""
+
+    def __init__(self, **kinds: type):
+        self.kinds = kinds
+        self.schema = ", ".join(["shard long", *(f"{name} binary" for name in kinds)])
+
+    def write(self, shard: int, *arrays: np.ndarray) -> pa.RecordBatch:
+        typed = map(np.asarray, arrays, self.kinds.values())
+        return pa.record_batch([[shard], *([pack(each)] for each in typed)], ["shard", *self.kinds])
+
+    def read(self, parcel: dict) -> list[np.ndarray]:
+        return [unpack(parcel[name], kind) for name, kind in self.kinds.items()]
+
+    def read_all(self, parcels: Iterable[dict]) -> list[np.ndarray]:
+        return [np.concatenate(parts) for parts in zip(*map(self.read, parcels))]
+
+
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value and the length of each run of equal neighbours."""
     is_first = np.ones(len(values), bool)
