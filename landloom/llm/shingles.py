@@ -21,7 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.kernels.ragged import run_starts
 from landloom.llm.blocks import (
+    as_bytes,
     from_bytes,
     scramble,
     split_words,
@@ -31,7 +33,7 @@ from landloom.llm.blocks import (
     whole_text,
 )
 from landloom.llm.joins import attach_groups, join_ids
-from landloom.llm.parcels import deal, map_shards, pack, runs_of, unpack
+from landloom.llm.parcels import Layout, deal, map_shards, runs_of
 from landloom.operators.lineage import measured_scratch_table, scratch_table
 
 SHINGLES_PER_SHARD = 3_000_000
@@ -43,6 +45,9 @@ BITMAP_WORDS = 4
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Added to the level of a broadcast shingle, so that it comes after all that are counted in shards.
 _COMMON_LEVEL = 128
+_OWNERS = {"doc_ids": np.int64, "variants": np.int32, "counts": np.int64}
+_QUESTIONS = Layout(slots=np.uint32, **_OWNERS)
+_ANSWERS = Layout(levels=np.uint8, senders=np.int64, **_OWNERS)
 
 
 class OrderedSets(NamedTuple):
@@ -126,6 +131,10 @@ def _survey(texts: DataFrame, width: int, common_shingles: int):
     return documents, found["total"] or 0, texts.sparkSession.sparkContext.broadcast(common)
 
 
+def _as_strings(levels: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return from_bytes(levels, np.append(starts_of(sizes), len(levels)))
+
+
 def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int) -> DataFrame:
     """For each (doc_id, variant), the ``levels`` of its other shingles and how many are private."""
 
@@ -140,38 +149,38 @@ def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int
             slots = shingles.astype(np.uint32)
             for shard, own in deal((shingles >> 32) * shards >> 32):
                 rows, counts = runs_of(owners[own])
-                parcel = [slots[own], ids[rows], variants[rows], counts]
-                yield pa.record_batch([[shard], *([pack(each)] for each in parcel)], names)
+                yield _QUESTIONS.write(shard, slots[own], ids[rows], variants[rows], counts)
 
     def answer(shard, parcels):
-        kinds = (np.uint32, np.int64, np.int32, np.int64)
-        opened = ([*map(unpack, map(parcel.get, names[1:]), kinds)] for parcel in parcels)
-        slots, ids, variants, counts = map(np.concatenate, zip(*opened))
+        slots, ids, variants, counts = _QUESTIONS.read_all(parcels)
         order, levels = np.argsort(slots), np.empty(len(slots), np.uint8)
         _, totals = runs_of(slots[order])
         levels[order] = np.repeat(_level(totals), totals)
+        levels = _as_strings(levels, counts)
+        for home, own in deal(scramble(ids + variants) % shards):
+            own_levels, senders = as_bytes(levels.take(own))[0], np.full(len(own), shard)
+            yield _ANSWERS.write(home, own_levels, senders, ids[own], variants[own], counts[own])
+
+    def gather(_, parcels):
+        levels, senders, ids, variants, counts = _ANSWERS.read_all(parcels)
+        order = np.lexsort((senders, variants, ids))
+        # A repeated row is answered twice by each shard.
+        order = order[run_starts(senders[order], variants[order], ids[order])]
+        levels, offsets = as_bytes(_as_strings(levels, counts).take(order))
+        firsts = np.flatnonzero(run_starts(variants[order], ids[order]))
+        sizes = np.diff(offsets[firsts], append=len(levels))
         yield pa.record_batch(
             {
-                "doc_id": ids,
-                "variant": variants.astype(np.int64),
-                "shard": np.full(len(ids), shard),
-                "levels": from_bytes(levels, np.append(starts_of(counts), len(levels))),
-                "private": sum_runs(levels == 0, counts),
+                "doc_id": ids[order[firsts]],
+                "variant": variants[order[firsts]].astype(np.int64),
+                "levels": _as_strings(levels, sizes),
+                "private": sum_runs(levels == 0, sizes),
             }
         )
 
-    names = ["shard", "slots", "doc_ids", "variants", "counts"]
-    questions = texts.mapInArrow(ask, "shard long, " + ", ".join(f"{n} binary" for n in names[1:]))
-    schema = "doc_id long, variant long, shard long, levels binary, private long"
-    answers = map_shards(questions, shards, answer, schema).repartition("doc_id", "variant")
-    parts = F.sort_array(F.collect_list(F.struct("shard", "levels", "private"))).alias("parts")
-    gathered = answers.groupBy("doc_id", "variant").agg(parts)
-    # A repeated row is answered twice by each shard.
-    once = F.filter("parts", lambda x, at: ~x["shard"].eqNullSafe(F.get("parts", at - 1)["shard"]))
-    private = F.aggregate("parts.private", F.lit(0).cast("long"), lambda total, n: total + n)
-    return gathered.withColumn("parts", once).select(
-        "doc_id", "variant", "parts.levels", private.alias("private")
-    )
+    answers = map_shards(texts.mapInArrow(ask, _QUESTIONS.schema), shards, answer, _ANSWERS.schema)
+    schema = "doc_id long, variant long, levels binary, private long"
+    return map_shards(answers, shards, gather, schema)
 
 
 def prefix_length(size: Column, percent: int) -> Column:
@@ -188,8 +197,7 @@ def _ordered(wanted: DataFrame, width: int, common: Broadcast) -> DataFrame:
             is_meant = _digests(shingles, sizes)[1] == block["variant"].to_numpy()
             block, shingles = block.filter(is_meant), shingles[np.repeat(is_meant, sizes)]
             sizes, levels = sizes[is_meant], _common_levels(shingles, common)
-            counted = b"".join(block["levels"].flatten().to_pylist())
-            levels[levels == 0] = np.frombuffer(counted, np.uint8)
+            levels[levels == 0] = as_bytes(block["levels"].fill_null(b""))[0]
             owners, is_shared = np.repeat(np.arange(len(sizes)), sizes), levels > 0
             owners, shingles, levels = owners[is_shared], shingles[is_shared], levels[is_shared]
             shared = shingles[np.argsort(owners << 8 | levels, kind="stable")].view(np.int64)
