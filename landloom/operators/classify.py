@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landloom.functions.text import grouped_digits, number_or_zero, trimmed
 from landloom.operators.columns import require_columns
 from landloom.operators.ordering import group_sum, in_order, last_per_key, running_sum
+from landloom.operators.sizing import measured_side
 
 # The shares of rows below each class break, and the colours of the six classes from low to high.
 BREAK_SHARES = (0.2, 0.4, 0.6, 0.8, 0.95)
@@ -25,6 +26,13 @@ def clean_figures(figures: DataFrame, key: str, values: Sequence[str], line: str
     return figures.select(_code(key), line, *numbers)
 
 
+def figures_for(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """The lines of figures whose trimmed key some row has, for when the rows are few of many."""
+    require_columns(figures, [key], "the figures")
+    codes = rows.select(_code(key).alias("_wanted"))
+    return figures.join(codes, _code(key) == F.col("_wanted"), "left_semi")
+
+
 def attach_figures(
     rows: DataFrame, figures: DataFrame, key: str, values: Sequence[str], line: str
 ) -> DataFrame:
@@ -57,7 +65,8 @@ def with_classes(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> Dat
     breaks = lower_quantiles(rows, value, groups)
     if groups:
         group = F.struct(*groups).alias("_group")
-        rows = rows.select("*", group).join(breaks.select(group, "breaks"), "_group").drop("_group")
+        breaks = measured_side(breaks.select(group, "breaks"))
+        rows = rows.select("*", group).join(breaks, "_group").drop("_group")
     else:
         rows = rows.withColumn("breaks", F.lit(breaks.first()[0]).cast(breaks.schema[0].dataType))
     passed = ((F.col("breaks")[i] <= F.col(value)).cast("int") for i in range(len(BREAK_SHARES)))

@@ -14,8 +14,9 @@ from landloom.functions.text import as_column_name, column_name, quoted, text_li
 from landloom.operators.crs import set_crs
 
 PROPERTY_MAP = "map<string, variant>"
-# No more combinations of a property name and a type of value than this are made into columns.
-MAX_PROPERTY_VARIETY = 50_000
+# So many spellings of property names, the most used ones, are made into columns.
+MOST_SPELLINGS = 2000
+OTHER_PROPERTIES = "other_properties"
 
 # Columns that layers add themselves. A property of such a name gets the prefix 'property_'.
 RESERVED_NAMES = ("", "file_id", "pos", "geometry", "bbox", "repaired", "is_invalid")
@@ -97,18 +98,20 @@ def with_property_columns(features: DataFrame, types: Mapping[str, str] | None =
     Spellings of one name, such as 'POP_MAX' and ' Pop-Max ', share a column. Its type is taken
     from ``types``, or else it is the narrowest that holds all values, with JSON text for lists,
     objects and mixed types. The source system moves to ``_crs``, out of the properties' way.
+
+    Should a delivery have names without end, the rarest are kept together as JSON text in
+    ``other_properties``.
     """
     # In the text of the properties, Spark has put quotes on each bare NaN.
     with_numbers = F.replace("properties", F.lit('":"NaN"'), F.lit('":NaN'))
     maps = features.select(F.from_json(with_numbers, PROPERTY_MAP).alias("properties"))
-    found = _entries(maps, []).orderBy("raw_name").head(MAX_PROPERTY_VARIETY + 1)
-    if len(found) > MAX_PROPERTY_VARIETY:
-        raise ValueError("The features have too many different properties to make columns of.")
+    uses = _entries(maps, []).groupBy("raw_name")
+    uses = uses.agg(F.collect_set("spark_type"), F.sum("n").alias("n"))
+    found = uses.orderBy(F.desc("n"), "raw_name").head(MOST_SPELLINGS + 1)
     spellings, seen_types = defaultdict(set), defaultdict(set)
-    for spelling, spark_type, _ in found:
+    for spelling, spark_types, _ in found[:MOST_SPELLINGS]:
         spellings[column_name(spelling)].add(spelling)
-        if spark_type != "VOID":
-            seen_types[column_name(spelling)].add(_narrowest_type(spark_type))
+        seen_types[column_name(spelling)].update(map(_narrowest_type, set(spark_types) - {"VOID"}))
 
     def column(name):
         data_type = (types or {}).get(name) or _common_type(seen_types[name])
@@ -117,7 +120,12 @@ def with_property_columns(features: DataFrame, types: Mapping[str, str] | None =
         return f"{value} AS {quoted(_free_name(name, spellings))}"
 
     parsed = features.withColumn("properties", F.from_json("properties", PROPERTY_MAP))
-    columns = map(column, sorted(spellings))
+    columns = list(map(column, sorted(spellings)))
+    if len(found) > MOST_SPELLINGS:
+        placed = ", ".join(text_literal(row.raw_name) for row in found[:MOST_SPELLINGS])
+        others = f"to_json(map_filter(properties, (name, value) -> name NOT IN ({placed})))"
+        name = OTHER_PROPERTIES + "_" * sum(each.startswith(OTHER_PROPERTIES) for each in spellings)
+        columns.append(f"nullif({others}, '{{}}') AS {name}")
     return parsed.selectExpr("file_id", "pos", *columns, "crs AS _crs", "geometry")
 
 

@@ -13,29 +13,28 @@ from pyspark.sql import functions as F
 from landloom.kernels.ragged import first_per_group, ranges
 from landloom.operators.lineage import measured_checkpoint
 
-FIRST_BINS, MOST_BINS = 8192, 1_000_000
+FIRST_BINS = 8192
+# So many bins are narrowed in one pass, each into so many parts.
+NARROWED_BINS, NARROWING = 4096, 8
 
+_BIN = ["width", "bin"]
 
-def _histogram(counts: DataFrame, width: float) -> pa.Table:
+
+def _histogram(binned: DataFrame) -> pa.Table:
     """The occupied bins of ``log`` in order, with the squared error hidden inside each."""
-    binned = counts.withColumn("bin", F.floor(F.col("log") / width))
     spread = "sum(count * rest * rest) - pow(sum(count * rest), 2) / sum(count)"
+    divisible = "min(value) < max(value) AND width >= 1e-15"
     bins = (
-        binned.withColumn("rest", F.col("log") - F.col("bin") * width)
-        .groupBy("bin")
+        binned.withColumn("rest", F.expr("log - bin * width"))
+        .groupBy(*_BIN)
         .agg(
             F.min("value").alias("low"),
             F.sum("count").alias("weight"),
             F.expr("sum(count * log) / sum(count) AS mean"),
-            F.expr(f"if(min(value) < max(value), greatest({spread}, 0), NULL) AS hidden"),
+            F.expr(f"if({divisible}, greatest({spread}, 0), NULL) AS hidden"),
         )
-        .orderBy("bin")
-        .limit(MOST_BINS + 1)
-        .toArrow()
     )
-    if len(bins) > MOST_BINS:
-        raise ValueError(f"{MOST_BINS} bins cannot prove the classes good; allow more slack.")
-    return bins
+    return bins.toArrow().sort_by("low")
 
 
 def _best_last_class(cost, sums):
@@ -76,20 +75,25 @@ def _best_division(weight, mean, classes):
 def _class_floors(counts: DataFrame, span: float, classes: int, slack: float) -> list:
     """The least value of each class.
 
-    The bins are narrowed until the error hidden inside them proves that no division of the
-    values is better by more than ``slack``.
+    The bins that hide the most error are narrowed, until what is still hidden proves that no
+    division of the values is better by more than ``slack``.
     """
-    width = (span or 1.0) / FIRST_BINS
+    binned = counts.withColumn("width", F.lit((span or 1.0) / FIRST_BINS))
     while True:
-        bins = _histogram(counts, width)
+        binned = binned.withColumn("bin", F.floor(F.col("log") / F.col("width")))
+        bins = _histogram(binned)
         weight, mean = bins["weight"].to_numpy(), bins["mean"].to_numpy()
         error, cuts = _best_division(weight, mean, min(classes, len(bins)))
-        mixed = bins["hidden"].drop_null().to_numpy()
-        least_possible = max(math.sqrt(error) - math.sqrt(mixed.sum()), 0) ** 2
-        proven = len(bins) >= classes and error + mixed.sum() <= (1 + slack) * least_possible
-        if proven or not len(mixed) or width < 1e-15:
+        mixed = bins.drop_null().sort_by([("hidden", "descending")])
+        hidden = mixed["hidden"].to_numpy().sum()
+        least_possible = max(math.sqrt(error) - math.sqrt(hidden), 0) ** 2
+        proven = len(bins) >= classes and error + hidden <= (1 + slack) * least_possible
+        if proven or not len(mixed):
             return bins["low"].take(cuts).to_pylist()
-        width /= 8
+        worst = counts.sparkSession.createDataFrame(mixed.select(_BIN).slice(0, NARROWED_BINS))
+        worst = F.broadcast(worst.withColumn("narrower", F.col("width") / NARROWING))
+        binned = binned.join(worst, _BIN, "left")
+        binned = binned.withColumn("width", F.coalesce("narrower", "width")).drop("narrower")
 
 
 def natural_classes(rows: DataFrame, value: str, classes: int, slack: float = 0.01) -> DataFrame:

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.operators.lineage import checkpoint, measured_checkpoint
+from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.sizing import measured_side
 
 FOLDS = 10
 FEWEST_LABELS = 10
-MOST_CLASSES = 1000
 
 _GROUP = ["level", "group"]
 
@@ -38,7 +38,7 @@ def _groups(levels: Sequence[Sequence[str]]) -> Column:
 
 
 def _scored(rows: DataFrame, model: DataFrame, labels: int | None) -> DataFrame:
-    model = checkpoint(model) if (labels or 0) >= FEWEST_LABELS else model.limit(0)
+    model = measured_side(model) if (labels or 0) >= FEWEST_LABELS else model.limit(0)
     return rows.join(model, "profile", "left").drop("profile")
 
 
@@ -81,11 +81,7 @@ def naive_bayes(
     """
     rows = _with_profile(rows, features)
     tallies = rows.groupBy("profile", F.col(label).alias("label")).agg(F.count(label).alias("n"))
-    tallies, found = measured_checkpoint(
-        tallies, labels=F.sum("n"), classes=F.approx_count_distinct("label")
-    )
-    if found["classes"] > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} values, too many to be classes.")
+    tallies, found = measured_checkpoint(tallies, labels=F.sum("n"))
     levels, n = [[], *([name] for name in features)], F.col("n")
     learned = _seen_by_other_folds(tallies).select("fold", "label", "n", _groups(levels))
     learned = learned.groupBy("fold", *_GROUP, "label").agg(F.sum("n").alias("n"))

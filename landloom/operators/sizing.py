@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.functions.text import named
 from landloom.operators.lineage import measured_checkpoint
 
 # The session setting that overrides the largest side of a join to broadcast, in bytes.
@@ -39,16 +40,28 @@ def join_side(rows: DataFrame, size: int | None) -> DataFrame:
     return rows.hint("broadcast" if (size or 0) <= broadcast_limit(rows.sparkSession) else "merge")
 
 
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Checkpoint the smaller side of a join, and mark it as ``join_side`` does for its size."""
+    as_text = F.struct(*map(named, rows.columns)).cast("string")
+    size = F.sum(F.octet_length(as_text) + 16 * len(rows.columns) + 64)
+    rows, found = measured_checkpoint(rows, size=size)
+    return join_side(rows, found["size"])
+
+
+def most_tasks(spark: SparkSession) -> int:
+    """The session's shuffle partitions, unless they are too few to even out the cost of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """A number of tasks for costly work: at least one per core, and more as the rows call for.
 
     Adaptive execution merges partitions by their bytes, which starves work that is small in bytes
-    but slow to compute. As there, the session's shuffle partitions are the upper limit, unless
-    they are too few to even out the cost of the tasks.
+    but slow to compute.
     """
     cores = spark.sparkContext.defaultParallelism
-    most = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(math.ceil(rows / rows_per_task), cores), most)
+    return min(max(math.ceil(rows / rows_per_task), cores), most_tasks(spark))
 
 
 def evenly(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Compact zones of points on the sphere, by k-means.
 
 Starting centres are searched on a bounded summary that Spark aggregates. They are then settled by
-passes over all points, each of which is one aggregation.
+passes over all points, each of which is one aggregation. Should that cost more than picking centres
+farthest first from all points, those are settled instead.
 """
 
 import numpy as np
@@ -14,6 +15,7 @@ from landloom.operators.batches import as_matrix
 from landloom.operators.lineage import measured_checkpoint
 
 SUMMARY_CELLS = 20_000
+FARTHEST_PER_PASS = 20_000
 
 # The grids that a summary may use, as cells per unit. The coarsest always has few enough cells.
 _GRIDS = {f"cells_{bits}": 2.0**bits for bits in (4, 7, 10, 13, 16, 20, 28, 60)}
@@ -78,8 +80,31 @@ def _served(vectors: DataFrame, centres) -> DataFrame:
     return costs.selectExpr("*", *nearest)
 
 
+def _farthest_first(vectors: DataFrame, k: int):
+    """Up to k vectors: that of the lowest id, then always the farthest from those picked.
+
+    A pass fetches the vectors that are farthest so far. Picking only brings others nearer, so it
+    can go on among the fetched ones for as long as one is farther than all that were left behind.
+    """
+    centres = as_matrix(vectors.orderBy("id").limit(1).toArrow(), VECTOR)
+    while centres.shape[1] < k:
+        served = _served(vectors, centres).select("id", *VECTOR, "cost")
+        fetched = served.orderBy(F.desc("cost"), "id").limit(FARTHEST_PER_PASS)
+        fetched = fetched.toArrow().sort_by("id")
+        points, gap = as_matrix(fetched, VECTOR), fetched["cost"].to_numpy()
+        left_behind = gap.min() if len(gap) == FARTHEST_PER_PASS else 0.0
+        if not gap.any():
+            break
+        for _ in range(centres.shape[1], k):
+            centres = np.column_stack([centres, points[:, gap.argmax()]])
+            gap = np.minimum(gap, ((points - centres[:, -1:]) ** 2).sum(axis=0))
+            if gap.max() <= left_behind:
+                break
+    return centres
+
+
 def _settled_centres(vectors: DataFrame, centres, k: int, settled: float):
-    """Run Lloyd passes over all vectors, and return the centres in order of their lowest id."""
+    """Run Lloyd passes over all vectors, and return their cost and the centres by lowest id."""
     while True:
         zones = (
             _served(vectors, centres)
@@ -97,9 +122,11 @@ def _settled_centres(vectors: DataFrame, centres, k: int, settled: float):
         gain = np.linalg.norm(sums, axis=0) @ ((moved - centres) ** 2).sum(axis=0)
         if len(zones) < k:
             worst = _served(vectors, centres).orderBy(F.desc("cost"), "id").first()
-            cost, moved = worst.cost, np.column_stack([moved, [worst[axis] for axis in VECTOR]])
-        if cost < 1e-24 or (len(zones) == k and gain <= max(settled * cost, 1e-18)):
-            return centres
+            moved = np.column_stack([moved, [worst[axis] for axis in VECTOR]])
+            if worst.cost < 1e-24:
+                return cost, centres
+        elif gain <= max(settled * cost, 1e-18):
+            return cost, centres
         centres = moved
 
 
@@ -115,7 +142,10 @@ def kmeans_zones(points: DataFrame, k: int, settled: float = 0.005, restarts: in
     centres = np.array([[1.0], [0.0], [0.0]])
     if any(cells.values()):
         starting = _starting_centres(vectors, cells, k, restarts)
-        centres = _settled_centres(vectors, starting, k, settled)
+        cost, centres = _settled_centres(vectors, starting, k, settled)
+        spread_out = _farthest_first(vectors, k)
+        if cost > _served(vectors, spread_out).agg(F.sum("cost")).first()[0]:
+            _, centres = _settled_centres(vectors, spread_out, k, settled)
     lon, lat = direction(*(F.lit(values)[F.col("zone")] for values in centres.tolist()))
     centre = lon.alias("centre_lon"), lat.alias("centre_lat")
     return _served(vectors, centres).select("id", "zone", *centre)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.geometry import bounds, decoded
 from landloom.functions.text import grouped_digits, name_or
-from landloom.operators.classify import attach_figures, legend, with_classes
+from landloom.operators.classify import attach_figures, figures_for, legend, with_classes
 from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.profile import extent_of
 from landloom.operators.selection import where_equal
@@ -34,9 +34,10 @@ def attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_table(regions: DataFrame, figures: DataFrame) -> DataFrame:
     """Some regions with their figures, classes, colours and labels. Their extent is logged."""
     boxed = decoded(regions).select("region_id", "name", "adm1_code", bounds().alias("bbox"))
-    mapped = attach_figures(boxed, figures, "adm1_code", FIGURES, "line_id")
-    mapped, found = measured_checkpoint(mapped, extent=F.struct(*extent_of()))
+    boxed, found = measured_checkpoint(boxed, extent=F.struct(*extent_of()))
     log.info("The mapped regions span %s", found["extent"].asDict())
+    figures = figures_for(boxed, figures, "adm1_code")
+    mapped = checkpoint(attach_figures(boxed, figures, "adm1_code", FIGURES, "line_id"))
     return with_classes(mapped, "city_count").select(
         "region_id",
         name_or("name", "Unknown").alias("display_name"),

@@ -12,6 +12,7 @@ from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.natural_breaks import natural_classes
 from landloom.operators.prediction import naive_bayes, shrunken_means
 from landloom.operators.selection import usable_shapes
+from landloom.operators.sizing import measured_side
 from landloom.operators.zones import kmeans_zones
 from landloom.plans.inputs import located_cities, located_fixes, regions, residents, whole_layer
 from landloom.sources.tables import read_table
@@ -33,7 +34,7 @@ def population_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     defined = F.sqrt(x * x + y * y + z * z) >= 1e-9
     centres = peopled.groupBy("country").agg(F.when(defined, centre).alias("centre"))
     km = great_circle_m(*map(F.col, ("lon", "lat", "centre.lon", "centre.lat"))) / 1000
-    centred = peopled.join(centres, "country")
+    centred = peopled.join(measured_side(centres), "country")
     spread = centred.groupBy("country", "centre").agg(
         F.count("*").alias("n_cities"),
         F.sum(pop).alias("population"),
