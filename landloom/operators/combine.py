@@ -45,7 +45,7 @@ def overlaps(layer: DataFrame, id_column: str, least_area: float, **tuning) -> D
     pairs = (
         ground.withColumn("a", F.explode("owners"))
         .withColumn("b", F.explode("owners"))
-        .filter("a.shape_id != b.shape_id OR a.repeated")
+        .filter("a.shape_id < b.shape_id OR (a.shape_id = b.shape_id AND a.repeated)")
         .groupBy(F.col("a.shape_id").alias("shape_a"), F.col("b.shape_id").alias("shape_b"))
         .agg(F.sum("area").alias("area"))
         .filter(F.col("area") > least_area)
@@ -55,7 +55,11 @@ def overlaps(layer: DataFrame, id_column: str, least_area: float, **tuning) -> D
     for side in "ab":
         named = members.toDF(f"shape_{side}", f"id_{side}", f"fill_{side}")
         pairs = pairs.join(named, f"shape_{side}")
-    return pairs.filter("id_a < id_b").select("id_a", "id_b", "area", "fill_a", "fill_b")
+    ends = "sort_array(array(struct(id_a id, fill_a fill), struct(id_b id, fill_b fill))) AS ends"
+    ordered = pairs.filter("shape_a != shape_b OR id_a < id_b").selectExpr(ends, "area")
+    return ordered.selectExpr(
+        "ends[0].id id_a", "ends[1].id id_b", "area", "ends[0].fill fill_a", "ends[1].fill fill_b"
+    )
 
 
 class Intersection:

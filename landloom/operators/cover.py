@@ -8,42 +8,24 @@ exact test is part of the join condition, and points never pass through Python.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.operators.cover_cells import CELL_COLUMNS, cell_key_sql, cover_cells, vicinity_sql
+from landloom.functions.geometry import is_encoded
+from landloom.functions.orientation import side_sql
+from landloom.functions.text import named
+from landloom.operators.cover_cells import (
+    CELL_COLUMNS,
+    FINEST_WIDTH,
+    cell_key_sql,
+    cover_cells,
+    vicinity_sql,
+)
 from landloom.operators.lineage import measured_checkpoint
-from landloom.operators.sizing import broadcast_limit, join_side
+from landloom.operators.sizing import broadcast_limit, join_side, most_tasks
 
-
-def _difference_sql(p: str, q: str) -> tuple[str, str, str, str]:
-    """p - q as rounded, its upper and lower 26 bits, and what the rounding lost."""
-    value = f"({p} - {q})"
-    high = f"({value} * {2**27 + 1}d - ({value} * {2**27 + 1}d - {value}))"
-    lost = f"(({p} - ({value} + ({p} - {value}))) + (({p} - {value}) - {q}))"
-    return value, high, f"({value} - {high})", lost
-
-
-def _product_sql(first: tuple[str, str], second: tuple[str, str]) -> tuple[str, str]:
-    """The product of two differences as rounded, and what the rounding lost (Dekker, 1971)."""
-    a, a_high, a_low, a_lost = _difference_sql(*first)
-    b, b_high, b_low, b_lost = _difference_sql(*second)
-    cross_terms = f"{a_high} * {b_low} + {a_low} * {b_high} + {a_low} * {b_low}"
-    lost = f"({a_high} * {b_high} - {a} * {b} + {cross_terms}) + ({a} * {b_lost} + {b} * {a_lost})"
-    return f"{a} * {b}", f"({lost})"
-
-
-def _side_sql() -> str:
-    """1 if (lon, lat) is left of edge ``e``, -1 if it is right of it and 0 if it is on its line.
-
-    Where rounding could decide, what it lost is added back, which doubles the precision.
-    """
-    left, left_lost = _product_sql(("e.x2", "e.x1"), ("lat", "e.y1"))
-    right, right_lost = _product_sql(("e.y2", "e.y1"), ("lon", "e.x1"))
-    refined = f"({left} - {right}) + ({left_lost} - {right_lost})"
-    return f"""int(sign(CASE
-        WHEN abs({left} - {right}) >= 1e-15d * abs({left}) THEN {left} - {right}
-        ELSE rint(({refined}) / abs({left}) * 1e30d) END))"""
+# A cell of a shuffled join is salted so that no task tests more pairs of point and shape for it.
+PAIRS_PER_TASK = 500_000
 
 
 def _covers_sql() -> str:
@@ -51,12 +33,13 @@ def _covers_sql() -> str:
 
     Going through the edges, the state is 0 outside, 1 inside and 2 once the point is on one.
     """
+    side = side_sql(("e.x1", "e.y1"), ("e.x2", "e.y2"), ("lon", "lat"))
     crossed = "if(lat < e.y2, 1 - state, state)"
     state = f"""aggregate(_edges, size(filter(_steps, step -> step <= lat)) % 2, (state, e) -> CASE
         WHEN lat < e.y1 OR lat > e.y2 OR state = 2 OR lon > greatest(e.x1, e.x2) THEN state
         WHEN lon < least(e.x1, e.x2) THEN {crossed}
         WHEN lat = e.y2 AND lon = e.x2 THEN 2
-        ELSE array(state, 2, {crossed})[{_side_sql()} + 1] END)"""
+        ELSE array(state, 2, {crossed})[{side} + 1] END)"""
     in_box = "lon >= _xmin AND lon <= _xmax AND lat >= _ymin AND lat <= _ymax"
     return f"{in_box} AND (size(_edges) = 0 OR {state} > 0)"
 
@@ -68,19 +51,48 @@ def _vicinities(cells: DataFrame) -> DataFrame | None:
     return F.broadcast(occupied) if found["size"] <= broadcast_limit(cells.sparkSession) else None
 
 
+def _salted_where_crowded(probes: DataFrame, cells: DataFrame, keys: dict[str, str]):
+    """Both sides and their keys, with a salt if some cell has too many pairs for one task.
+
+    Adaptive execution would not notice such a cell, as it goes by bytes. Its points are dealt out
+    by their position and their first column, which should be an id, and its shapes are repeated.
+    """
+    n_points = probes.groupBy(*keys).agg(F.count("*").alias("_points"))
+    n_shapes = cells.groupBy(*keys.values()).count().toDF(*keys, "_shapes")
+    n_pairs = F.col("_points").cast("double") * F.col("_shapes")
+    crowded = n_points.join(n_shapes, list(keys)).filter(n_pairs > PAIRS_PER_TASK)
+    salts = F.least(F.ceil(n_pairs / PAIRS_PER_TASK), "_points").alias("_salts")
+    crowded, found = measured_checkpoint(crowded.select(*keys, salts), n=F.count("*"))
+    if not found["n"]:
+        return probes, cells, keys
+    crowded, salts = join_side(crowded, 128 * found["n"]), F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(named(probes.columns[0]), "lon", "lat"), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_cell_salt")
+
+    def with_salt(rows, names, new):
+        joined = rows.join(crowded.toDF(*names, "_salts"), names, "left")
+        salted = joined.select(*map(named, rows.columns), new)
+        # A stated number of partitions is not merged again for being small.
+        return salted.repartition(most_tasks(rows.sparkSession), *names, salted.columns[-1])
+
+    cells = with_salt(cells, list(keys.values()), every_salt).hint("merge")
+    return with_salt(probes, list(keys), salt), cells, keys | {"_salt": "_cell_salt"}
+
+
 @dataclass(frozen=True)
 class CoverIndex:
     """A shape layer prepared for any number of joins with point tables.
 
     An index whose measured size is small is broadcast, and the points stay where they are.
-    Otherwise both sides are shuffled by cell, and adaptive execution splits the crowded cells
-    over several tasks. Such an index also has a coarse map of the ``vicinities`` in which each
+    Otherwise both sides are shuffled by cell, and crowded cells are salted by their number of
+    pairs. Such an index also has a coarse map of the ``vicinities`` in which each
     level has cells, so that a point is shuffled only for the levels that it might match.
     """
 
     cells: DataFrame
     levels: list[int]
     extent: tuple[float, ...]
+    is_broadcast: bool
     vicinities: DataFrame | None
 
     @classmethod
@@ -96,9 +108,10 @@ class CoverIndex:
             size=F.sum(row_bytes),
         )
         size = found["size"] or 0
-        vicinities = _vicinities(cells) if size > broadcast_limit(layer.sparkSession) else None
+        is_broadcast = size <= broadcast_limit(layer.sparkSession)
+        vicinities = None if is_broadcast else _vicinities(cells)
         levels, extent = sorted(found["levels"]) or [0], tuple(found["extent"])
-        return cls(join_side(cells, size), levels, extent, vicinities)
+        return cls(join_side(cells, size), levels, extent, is_broadcast, vicinities)
 
     def join(self, points: DataFrame, on: Sequence[str] = (), keep_uncovered=False) -> DataFrame:
         """One row for each point (``lon``, ``lat``) and each shape that covers it.
@@ -106,16 +119,43 @@ class CoverIndex:
         ``on`` names columns of both sides that must be equal as well. ``keep_uncovered`` is for
         aggregating per point: every point then has a row, and may have one without a shape.
         """
-        probes = self._probes(points, keep_uncovered)
+        return self._join(self._probes(points, keep_uncovered), _covers_sql(), on, keep_uncovered)
+
+    def join_within(self, points: DataFrame, margin: float) -> DataFrame:
+        """``join`` that also pairs distinct points with the shapes whose boundary is that near.
+
+        The margin is meant for rounding errors and must be less than the finest cell. A point that
+        close to a cell's side also looks into the cells beyond it.
+        """
+        if not 0 <= margin < FINEST_WIDTH / 2:
+            raise ValueError(f"The margin must be less than {FINEST_WIDTH / 2} degrees.")
+        looking = points.withColumn("_at", F.struct("lon", "lat"))
+        for v in ("lon", "lat"):
+            own, other = (f"floor({each} / {FINEST_WIDTH!r}d)" for each in (f"_at.{v}", "v"))
+            beyond = f"v = _at.{v} OR {other} != {own}"
+            sides = f"array({v}, {v} - {margin!r}d, {v} + {margin!r}d)"
+            looking = looking.withColumn(v, F.expr(f"explode(filter({sides}, v -> {beyond}))"))
+        dx, dy, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", "(_at.lon - e.x1)", "(_at.lat - e.y1)"
+        along = f"({px} * {dx} + {py} * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300d)"
+        along = f"least(greatest({along}, 0d), 1d)"
+        distance = f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})"
+        near = f"exists(_edges, e -> {distance} <= {margin!r}d)"
+        test = f"((lon = _at.lon AND lat = _at.lat AND {_covers_sql()}) OR {near})"
+        pairs = self._join(self._probes(looking, keep_first=True), test, (), False)
+        return pairs.selectExpr("* EXCEPT (lon, lat, _at)", "_at.*").distinct()
+
+    def _join(self, probes: DataFrame, test: str, on: Sequence[str], keep_uncovered) -> DataFrame:
         twins = {name: f"_{name}" for name in on}
-        equal = [f"`{mine}` = `{theirs}`" for mine, theirs in {"_probe": "_cell", **twins}.items()]
-        matches = F.expr(" AND ".join([*equal, _covers_sql()]))
-        cells = self.cells.withColumnsRenamed(twins) if twins else self.cells
+        cells, keys = self.cells.withColumnsRenamed(twins), {"_probe": "_cell", **twins}
+        if not self.is_broadcast:
+            probes, cells, keys = _salted_where_crowded(probes, cells, keys)
+        equal = [f"`{mine}` = `{theirs}`" for mine, theirs in keys.items()]
+        matches = F.expr(" AND ".join([*equal, test]))
         if keep_uncovered:
             pairs = probes.join(cells, matches, "left").filter("_cell IS NOT NULL OR _try = 0")
         else:
             pairs = probes.join(cells, matches)
-        return pairs.drop("_try", "_probe", *twins.values(), *CELL_COLUMNS)
+        return pairs.drop("_try", "_probe", "_salt", *keys.values(), *CELL_COLUMNS)
 
     def _probes(self, points: DataFrame, keep_first: bool) -> DataFrame:
         """The points with their cell, ``_probe``, on each level that is worth a ``_try``."""
@@ -136,3 +176,21 @@ class CoverIndex:
 def cover_join(points: DataFrame, layer: DataFrame, **options) -> DataFrame:
     """Pair points with each usable shape that has them in its even-odd fill or on its boundary."""
     return CoverIndex.of(layer).join(points, **options)
+
+
+def cover_totals(points: DataFrame, layer: DataFrame, **amounts: Column) -> DataFrame:
+    """The attributes of each shape that covers a point, with the sums of its points' ``amounts``.
+
+    Copies of a shape are joined once and then each given the result. Before a shuffled join, the
+    points that share a position are added up too.
+    """
+    encoded = is_encoded(layer)
+    digest = F.md5("geometry") if encoded else F.struct(F.xxhash64("geometry"), F.hash("geometry"))
+    shapes = layer.withColumn("_shape", digest)
+    index = CoverIndex.of(shapes.select("_shape", "geometry").dropDuplicates(["_shape"]))
+    sums = [F.sum(name).alias(name) for name in amounts]
+    points = points.select("lon", "lat", *(value.alias(name) for name, value in amounts.items()))
+    if not index.is_broadcast:
+        points = points.groupBy("lon", "lat").agg(*sums)
+    totals = index.join(points).groupBy("_shape").agg(*sums)
+    return shapes.drop("geometry").join(totals, "_shape").drop("_shape")

@@ -17,6 +17,7 @@ from landloom.operators.outlines import EDGES_TYPE, pack_edges
 # Cells of level n are 8**n / 2 wide. Powers of two keep the cell arithmetic exact.
 DIVISIONS = 8
 FINEST_LEVEL, COARSEST_GLOBE_LEVEL = -5, 1
+FINEST_WIDTH = DIVISIONS**FINEST_LEVEL / 2
 EDGES_PER_CELL = 32
 
 CELL_COLUMNS = {

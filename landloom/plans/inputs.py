@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.points import is_located, with_lonlat
 from landloom.operators.columns import existing
-from landloom.operators.cover import cover_join
+from landloom.operators.cover import cover_totals
 from landloom.operators.crs import to_crs
 from landloom.operators.selection import SampleRule
 from landloom.sources.tables import read_table, spread
@@ -98,7 +98,11 @@ def city_totals() -> list[Column]:
     return [F.count("*").alias("city_count"), F.sum(recorded_population()).alias("sum_pop_max")]
 
 
+def totals_per_shape(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``city_totals`` of each shape that covers a city. Border cities count in each shape."""
+    return cover_totals(points, shapes, city_count=F.lit(1), sum_pop_max=recorded_population())
+
+
 def totals_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_totals`` of each region that covers a city. Border cities count in each region."""
-    pairs = cover_join(cities(spark, data_dir), regions(spark, data_dir))
-    return pairs.groupBy("region_id").agg(*city_totals())
+    """``totals_per_shape`` by ``region_id``."""
+    return totals_per_shape(cities(spark, data_dir), regions(spark, data_dir))
