@@ -1,15 +1,28 @@
 """Parquet tables that grow or change batch by batch, with every change published in one step."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landloom.folders import list_names
+from landloom.folders import list_names, stored_bytes
 from landloom.operators.ordering import last_per_key
 from landloom.sources.versions import Versions
 
+# Up to so many values of a key column are looked up one by one, and more by their range.
+FEW_KEYS = 128
+ROWS_PER_PAGE = 2000
+
+
+def _any_of(column: Column, values: list) -> Column:
+    """``isin`` as a tree of equalities, which Parquet can test against each page's statistics."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    return _any_of(column, values[::2]) | _any_of(column, values[1::2])
+
 
 class StoredTable(Versions):
     """A list of Parquet folders, each tagged with the batch that wrote it and a part label.
@@ -55,7 +68,7 @@ class StoredTable(Versions):
     def _write(self, rows, kept, batch, part, notes) -> set[str]:
         name, path = self.draft()
         if part is None:
-            rows.write.parquet(path)
+            rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
             written = {"": name}
         else:
             rows.withColumn("part", part).write.partitionBy("part").parquet(path)
@@ -73,7 +86,9 @@ class StoredTable(Versions):
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that changed.
 
-    Reading lays the upserts over the base rows. After ``max_upserts`` they are folded in.
+    Reading lays the upserts over the base rows. Rows are stored in key order, so a lookup reads
+    only the pages that can hold its keys. Beyond ``max_upserts``, the newest are folded together,
+    and take in older ones only once they have grown as large.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_upserts: int = 16):
@@ -85,7 +100,10 @@ class KeyedTable(StoredTable):
         segments = self._segments(version)
         base, upserts = self._scan(segments[:1]), self._scan(segments[1:])
         if among is not None:
-            base, upserts = (side.join(among, self.key, "left_semi") for side in (base, upserts))
+            near = self._near(among)
+            base, upserts = (
+                side.filter(near).join(among, self.key, "left_semi") for side in (base, upserts)
+            )
         if len(segments) > 1:
             newest = last_per_key(upserts, self.key, ["_version"])
             base = base.join(upserts, self.key, "left_anti").unionByName(newest)
@@ -94,14 +112,41 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert or replace whole rows. They must have distinct keys, none of them null."""
         if len(self._segments()) > self.max_upserts:
-            earlier = {k: v for k, v in self.record().items() if k not in ("segments", "schema")}
-            self.replace(self.rows().withColumn("_version", F.lit(0)), **earlier)
-        version = self.version + 1
-        stamped = rows.withColumn("_version", F.lit(version))
-        self._write(stamped, self._segments(), version, None, notes)
+            self._fold_newest()
+        self._add(rows, self._segments(), notes)
+
+    def reset(self, rows: DataFrame, **notes) -> None:
+        """Let these rows be all that the table holds."""
+        self._add(rows, [], notes)
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys that were upserted after a version, possibly with repeats."""
         later = range(version + 1, self.version + 1)
         upserts = (s for at in later for s in self._segments(at) if s["batch"] == at)
         return self._scan(upserts).select(*self.key)
+
+    def _add(self, rows: DataFrame, kept: list[dict], notes: dict) -> None:
+        version = self.version + 1
+        stamped = rows.withColumn("_version", F.lit(version)).sortWithinPartitions(*self.key)
+        self._write(stamped, kept, version, None, notes)
+
+    def _fold_newest(self) -> None:
+        segments = self._segments()
+        sizes = [stored_bytes(self.spark, f"{self.folder}/{each['path']}") for each in segments]
+        first = len(segments) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folded = last_per_key(self._scan(segments[first:]), self.key, ["_version"])
+        notes = {k: v for k, v in self.record().items() if k not in ("segments", "schema")}
+        self._write(folded.orderBy(*self.key), segments[:first], None, None, notes)
+
+    def _near(self, keys: DataFrame) -> Column:
+        """A test that all the keys pass, and that the scans can skip pages by."""
+        spans = [F.array(F.min(name), F.max(name)) for name in self.key]
+        n_keys, *spans = keys.agg(F.approx_count_distinct(F.xxhash64(*self.key)), *spans).first()
+        if n_keys > FEW_KEYS:
+            tests = [F.col(name).between(*span) for name, span in zip(self.key, spans)]
+        else:
+            values = keys.agg(*map(F.collect_set, self.key)).first()
+            tests = [_any_of(F.col(name), own) for name, own in zip(self.key, values)]
+        return reduce(and_, tests)

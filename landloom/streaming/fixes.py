@@ -1,9 +1,9 @@
 """Streams over the feed of position fixes from field devices.
 
-A watermark would drop rows that come very late, and state without one grows for ever. So each
-handler appends its batch to a log that is divided by day, and then derives its report again for
-just the days that the batch touched. Results are exact in any arrival order, a repeated batch
-changes nothing, and the work per batch does not grow with the length of the history.
+A watermark would drop rows that come very late, and state without one outgrows memory. So each
+handler keeps its state in keyed tables, looks up only the keys of its batch, and upserts only what
+changes. Results are exact in any arrival order. Reports are written before the state that they
+were derived from, so a batch that is handed over again after a stop changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from landloom.folders import output_folder
 from landloom.functions.points import is_finite, is_located
 from landloom.operators.cover import CoverIndex
+from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.ordering import in_order, last_before, last_per_key
 from landloom.plans.inputs import regions
 from landloom.session import side_by_side
-from landloom.sources.stored import KeyedTable, StoredTable
+from landloom.sources.stored import KeyedTable
 from landloom.streaming.feeds import REPLAY_BATCHES, backfill, stored_feed
 
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
-_TRIP_ORDER = ["observed_at", "point_id"]
+_TRIP_ORDER = ["moment", "point_id"]
 
 
 def _utc_period(time: str, length_us: int = _DAY_US) -> Column:
@@ -33,12 +34,30 @@ def is_late() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("observed_at") > _HOUR_US
 
 
+def _unseen(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows whose key is not in the table yet."""
+    if table.version:
+        rows = rows.join(table.rows(among=rows.select(*table.key)), table.key, "left_anti")
+    return checkpoint(rows)
+
+
+def _add_counts(table: KeyedTable, counts: DataFrame, batch: int) -> None:
+    """Add a batch's counts to those stored under the same keys, unless that has been done."""
+    if table.record().get("counted_batch") == batch:
+        return
+    if table.version:
+        counts = checkpoint(counts)
+        counts = counts.unionByName(table.rows(among=counts.select(*table.key)))
+    sums = (F.sum(name).alias(name) for name in counts.drop(*table.key).columns)
+    table.upsert(counts.groupBy(*table.key).agg(*sums), counted_batch=batch)
+
+
 class FeedQuality:
     """Handles batches of fixes by keeping ``report``: the quality counts per hour of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = StoredTable(spark, f"{folder}/log")
-        self.report = StoredTable(spark, f"{folder}/report")
+        self._points = KeyedTable(spark, f"{folder}/points", ["point_id"])
+        self._report = KeyedTable(spark, f"{folder}/report", ["hour"])
 
     def __call__(self, fixes: DataFrame, batch: int) -> None:
         fault = (
@@ -47,20 +66,25 @@ class FeedQuality:
             .when(~is_located(), "out_of_range")
             .when((F.col("lon") == 0) & (F.col("lat") == 0), "zero")
         )
-        hour = F.timestamp_micros(_utc_period("received_at", _HOUR_US) * _HOUR_US)
-        checked = fixes.select(
-            hour.alias("hour_start"), "point_id", fault.alias("fault"), is_late().alias("late")
-        )
-        days = self._log.append(checked, batch, _utc_period("hour_start"))
+        hour = _utc_period("received_at", _HOUR_US).alias("hour")
+        checked = fixes.select("point_id", hour, fault.alias("fault"), is_late().alias("late"))
+        new = _unseen(self._points, checked.distinct())
         faults = ("null", "invalid", "out_of_range", "zero")
-        points = self._log.read(days).groupBy(*checked.columns).count()
-        report = points.groupBy("hour_start").agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.col("count") - 1).alias("n_repeats"),
+        # Every row arrives, and each new point is listed once more with its findings.
+        arrivals = checked.select("hour").unionByName(new, allowMissingColumns=True)
+        n_rows = F.count_if(F.isnull("point_id"))
+        counts = arrivals.groupBy("hour").agg(
+            n_rows.alias("n_rows"),
+            (n_rows - F.count("point_id")).alias("n_repeats"),
             *(F.count_if(F.col("fault") == name).alias(f"n_{name}") for name in faults),
             F.count_if("late").alias("n_late"),
         )
-        self.report.replace(report, _utc_period("hour_start"), days)
+        _add_counts(self._report, counts, batch)
+        self._points.upsert(new.select("point_id"))
+
+    def report(self) -> DataFrame:
+        start = F.timestamp_micros(F.col("hour") * _HOUR_US).alias("hour_start")
+        return self._report.rows().select(start, "*").drop("hour")
 
 
 class DailyCounts:
@@ -68,8 +92,9 @@ class DailyCounts:
 
     def __init__(self, shapes: DataFrame, folder: str):
         spark, self._index = shapes.sparkSession, CoverIndex.of(shapes)
-        self._log = StoredTable(spark, f"{folder}/log")
-        self.counts = StoredTable(spark, f"{folder}/counts")
+        self._points = KeyedTable(spark, f"{folder}/points", ["point_id"])
+        self._visits = KeyedTable(spark, f"{folder}/visits", ["day", "device_id", "region_id"])
+        self._counts = KeyedTable(spark, f"{folder}/counts", ["day", "region_id"])
         self.late = KeyedTable(spark, f"{folder}/late", ["point_id"])
 
     def __call__(self, fixes: DataFrame, batch: int) -> None:
@@ -79,63 +104,77 @@ class DailyCounts:
             lambda: self._count(fixes.filter(~is_late() & is_located()), batch),
         )
 
+    def counts(self) -> DataFrame:
+        return self._counts.rows().select("region_id", "day", "n_points", "n_devices")
+
     def _count(self, fixes: DataFrame, batch: int) -> None:
         day = F.date_from_unix_date(_utc_period("observed_at").cast("int")).alias("day")
-        visits = self._index.join(fixes).select("region_id", day, "device_id", "point_id")
-        days = self._log.append(visits, batch, F.unix_date("day"))
-        devices = self._log.read(days).distinct().groupBy("region_id", "day", "device_id").count()
-        counts = devices.groupBy("region_id", "day").agg(
-            F.sum("count").alias("n_points"), F.count("device_id").alias("n_devices")
-        )
-        self.counts.replace(counts, F.unix_date("day"), days)
+        dated = fixes.select("point_id", "device_id", day, "lon", "lat")
+        new = _unseen(self._points, dated.distinct())
+        visits = checkpoint(self._index.join(new).groupBy(*self._visits.key).count())
+        first_visits = _unseen(self._visits, visits.drop("count").dropna())
+        points = visits.selectExpr("day", "region_id", "count AS n_points", "0L AS n_devices")
+        devices = first_visits.selectExpr("day", "region_id", "0L", "1L")
+        _add_counts(self._counts, points.union(devices), batch)
+        self._visits.upsert(first_visits)
+        self._points.upsert(new.select("point_id"))
 
 
 class BorderCrossings:
     """Handles batches of fixes by keeping ``crossings``: the fixes where a device changed region.
 
-    A fix can alter the crossing after it, however much later, so all days from the batch's first
-    are derived again. They start from a snapshot of each device's last fix before that day.
+    Each fix is stored with the region ``before`` it. A fix can alter that of the next one, so a
+    batch is merged with its devices' stored fixes from its own earliest time on. What came before
+    those is known from the first of them, or else from the device's last fix.
     """
 
     def __init__(self, shapes: DataFrame, folder: str):
         spark, self._index = shapes.sparkSession, CoverIndex.of(shapes)
-        self._log = StoredTable(spark, f"{folder}/log")
-        self._snapshots = StoredTable(spark, f"{folder}/last_fixes")
-        self.crossings = StoredTable(spark, f"{folder}/crossings")
+        self._fixes = KeyedTable(spark, f"{folder}/fixes", _TRIP_ORDER)
+        self._last_fixes = KeyedTable(spark, f"{folder}/last_fixes", ["device_id"])
+        self._crossings = KeyedTable(spark, f"{folder}/crossings", _TRIP_ORDER)
 
     def __call__(self, fixes: DataFrame, batch: int) -> None:
         tracked = fixes.filter(~is_late() & is_located() & F.isnotnull("device_id"))
         pairs = self._index.join(tracked, keep_uncovered=True)
-        placed = pairs.groupBy("device_id", *_TRIP_ORDER).agg(F.min("region_id").alias("region_id"))
-        touched = [int(day) for day in self._log.append(placed, batch, _utc_period("observed_at"))]
-        days = [day for day in map(int, self._log.parts()) if touched and day >= min(touched)]
-        trips = self._log.read(days).distinct()
-        if touched:
-            trips = trips.union(self._last_fixes_before(min(touched)))
-        region = F.struct("region_id")
-        moves = in_order(trips, _TRIP_ORDER, ["device_id"], before=last_before(region))
-        crossings = moves.filter(F.col("before") != region).select(
+        moment = F.unix_micros("observed_at").alias("moment")
+        placed = pairs.groupBy(moment, "point_id", "device_id")
+        placed = placed.agg(F.struct(F.min("region_id").alias("id")).alias("region"))
+        placed, found = measured_checkpoint(placed, since=F.min("moment"))
+        moves = checkpoint(self._with_regions_before(placed, found["since"]))
+        is_or_was_crossing = F.expr("before != region OR stored_before != region")
+        self._crossings.upsert(moves.filter(is_or_was_crossing).drop("stored_before"))
+        self._fixes.upsert(moves.drop("stored_before"))
+        last = last_per_key(moves, ["device_id"], _TRIP_ORDER)
+        self._last_fixes.upsert(last.select("device_id", "region"))
+
+    def crossings(self) -> DataFrame:
+        return self._crossings.rows().filter("before != region").selectExpr(
             "point_id",
             "device_id",
-            "observed_at",
-            F.col("before.region_id").alias("from_region_id"),
-            F.col("region_id").alias("to_region_id"),
+            "timestamp_micros(moment) AS observed_at",
+            "before.id AS from_region_id",
+            "region.id AS to_region_id",
         )
-        self.crossings.replace(crossings, _utc_period("observed_at"), days)
-
-    def _last_fixes_before(self, day: int) -> DataFrame:
-        """Roll the newest snapshot that still holds forward to ``day``, and retire later ones."""
-        taken, logged = (sorted(map(int, table.parts())) for table in (self._snapshots, self._log))
-        if not taken and logged[0] == day:
-            return self._log.read([])
-        if taken[-1:] != [day]:
-            base = [start for start in taken if start <= day][-1:]
-            known = self._log.read([d for d in logged if max(base, default=d) <= d < day])
-            if base:
-                known = known.union(self._snapshots.read(base))
-            last = last_per_key(known, ["device_id"], _TRIP_ORDER)
-            self._snapshots.replace(last, F.lit(day), [start for start in taken if start >= day])
-        return self._snapshots.read([day])
+
+    def _with_regions_before(self, placed: DataFrame, since: int | None) -> DataFrame:
+        devices = placed.select("device_id").distinct()
+        later = placed.limit(0).withColumn("before", F.col("region"))
+        if self._fixes.version:
+            later = self._fixes.rows().filter(F.col("moment") >= since)
+            later = checkpoint(later.join(devices, "device_id", "left_semi"))
+        origins = later.select("device_id", "before", *_TRIP_ORDER)
+        if self._last_fixes.version:
+            last = self._last_fixes.rows(among=devices).withColumnRenamed("region", "before")
+            origins = origins.unionByName(last, allowMissingColumns=True)
+        earliest = F.struct(F.isnull("moment"), *_TRIP_ORDER)
+        origins = origins.groupBy("device_id").agg(F.min_by("before", earliest).alias("origin"))
+
+        trips = placed.unionByName(later, allowMissingColumns=True).groupBy(*placed.columns)
+        trips = trips.agg(F.max("before").alias("stored_before"))
+        moves = in_order(trips, _TRIP_ORDER, ["device_id"], before=last_before(F.col("region")))
+        moves = moves.join(origins, "device_id", "left")
+        return moves.withColumn("before", F.coalesce("before", "origin")).drop("origin")
 
 
 def _replay(spark: SparkSession, data_dir: str, handler, folder: str, batches: int) -> None:
@@ -149,7 +188,7 @@ def stream_feed_quality(
     folder = f"{output_folder(spark, out_dir)}/feed_quality"
     handler = FeedQuality(spark, folder)
     _replay(spark, data_dir, handler, folder, batches)
-    return handler.report.read()
+    return handler.report()
 
 
 def stream_region_daily_counts(
@@ -159,7 +198,7 @@ def stream_region_daily_counts(
     folder = f"{output_folder(spark, out_dir)}/daily_counts"
     handler = DailyCounts(regions(spark, data_dir), folder)
     _replay(spark, data_dir, handler, folder, batches)
-    return handler.counts.read()
+    return handler.counts()
 
 
 def stream_border_crossings(
@@ -169,4 +208,4 @@ def stream_border_crossings(
     folder = f"{output_folder(spark, out_dir)}/border_crossings"
     handler = BorderCrossings(regions(spark, data_dir), folder)
     _replay(spark, data_dir, handler, folder, batches)
-    return handler.crossings.read()
+    return handler.crossings()

@@ -74,7 +74,7 @@ def test_city_states_after_a_stop(spark, data_dir, sql, tmp_path):
 def test_daily_counts_after_a_stop(spark, data_dir, sql, tmp_path):
     feed, folder = read_table(spark, data_dir, "survey_points"), str(tmp_path)
     handler = _stop_and_resume(feed, lambda: DailyCounts(regions(spark, data_dir), folder), folder)
-    assert_same_rows(collect(handler.counts.read()), sql(statement("stream_region_daily_counts")))
+    assert_same_rows(collect(handler.counts()), sql(statement("stream_region_daily_counts")))
     late = "SELECT DISTINCT point_id FROM survey_points WHERE received_at - observed_at > '1 hour'"
     assert_same_rows(collect(handler.late.rows().select("point_id")), sql(late))
 
@@ -84,7 +84,7 @@ def test_feed_quality_when_repeats_come_in_another_batch(spark, data_dir, sql, t
     firsts = feed.dropDuplicates(["point_id"])
     for batch, rows in ((0, feed.exceptAll(firsts)), (1, firsts), (1, firsts), (2, feed.limit(0))):
         handler(rows, batch)
-    assert_same_rows(collect(handler.report.read()), sql(statement("stream_feed_quality")))
+    assert_same_rows(collect(handler.report()), sql(statement("stream_feed_quality")))
 
 
 def test_crossings_when_earlier_days_come_last(spark, data_dir, sql, tmp_path):
@@ -92,4 +92,4 @@ def test_crossings_when_earlier_days_come_last(spark, data_dir, sql, tmp_path):
     handler = BorderCrossings(regions(spark, data_dir), str(tmp_path))
     for batch, days in ((0, "1 AND 9"), (1, "14 AND 31"), (2, "10 AND 13"), (2, "10 AND 13")):
         handler(feed.filter(f"day(observed_at) BETWEEN {days}"), batch)
-    assert_same_rows(collect(handler.crossings.read()), sql(statement("stream_border_crossings")))
+    assert_same_rows(collect(handler.crossings()), sql(statement("stream_border_crossings")))
