@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +10,13 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    It comes from ``spark.checkpoint.dir``. Only a local session may do without that setting.
+    It comes from ``spark.checkpoint.dir``. Only a session whose one executor is this very process
+    may do without that setting.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="landloom-"))
     return context.getCheckpointDir()
@@ -50,6 +52,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def data_files(spark: SparkSession, location: str) -> Iterator[str]:
+    """The files at or under a location that Spark would read, one at a time."""
+    system, path = _locate(spark, location)
+    for status in system.listStatus(path):
+        if not status.getPath().getName().startswith(("_", ".")):
+            found = status.getPath().toString()
+            yield from data_files(spark, found) if status.isDirectory() else [found]
+
+
+def read_tail(spark: SparkSession, location: str, length: int) -> bytes:
+    """The last bytes of a file."""
+    system, path = _locate(spark, location)
+    stream = system.open(path)
+    try:
+        stream.seek(max(system.getFileStatus(path).getLen() - length, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     system, path = _locate(spark, location)
@@ -63,15 +85,21 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     folder, _ = location.rsplit("/", 1)
-    system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    system, path = _locate(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(f"Another job has just written {location}.")
+    rename(spark, draft, location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, path = _locate(spark, target)
+    if system.exists(path) or not system.rename(_locate(spark, source)[1], path):
+        raise FileExistsError(f"Cannot rename {source}: another job has just written {target}.")
 
 
 def set_modified(spark: SparkSession, location: str, seconds: float) -> None:

@@ -1,103 +1,126 @@
-"""GeoJSON geometry text as a column."""
+"""GeoJSON geometry text as a column, parsed and printed by built-in functions.
 
-import json
-import re
-from array import array
+Every type but a collection is a list of parts, each a list of rings, each a list of positions, with
+the levels left out that hold just one element. A collection is a depth-first list of its members.
+"""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from landloom.functions.geometry import GEOMETRY_TYPE
-from landloom.kernels.ragged import offsets
-from landloom.kernels.shapes import (
-    COLLECTION,
-    KIND_NAMES,
-    LINE,
-    MULTIPOINT,
-    POINT,
-    fold,
-    to_structs,
-)
-from landloom.kernels.wkb import read_shapes, wkb_container, wkb_leaf
+from landloom.kernels.shapes import COLLECTION, KIND_NAMES, POLYGON
 
-# Spark quotes these numbers when it hands a JSON member on as text.
-_QUOTED_NUMBER = re.compile(r'"(NaN|-?Infinity)"')
-
-
-def _listed(value) -> list:
-    if not isinstance(value, list):
-        raise TypeError("expected an array")
-    return value
-
-
-def _ring_bytes(ring) -> bytes:
-    return array("d", [value for at in _listed(ring) for value in (at[0], at[1])]).tobytes()
-
-
-def _coordinates_wkb(kind: int, coordinates) -> bytes:
-    rings = _listed(coordinates)
-    if kind >= MULTIPOINT:
-        member_kind = kind - MULTIPOINT + POINT
-        return wkb_container(kind, [_coordinates_wkb(member_kind, member) for member in rings])
-    if rings and kind == POINT:
-        rings = [[coordinates]]
-    elif rings and kind == LINE:
-        rings = [coordinates]
-    return wkb_leaf(kind, [_ring_bytes(ring) for ring in rings])
-
-
-def _geometry_wkb(geometry: dict) -> bytes:
-    kind = KIND_NAMES.index(geometry["type"], POINT)
-    if kind == COLLECTION:
-        members = _listed(geometry["geometries"])
-        return wkb_container(kind, [_geometry_wkb(member) for member in members])
-    return _coordinates_wkb(kind, geometry["coordinates"])
-
-
-def _text_wkb(text: str | None) -> bytes | None:
-    try:
-        return _geometry_wkb(json.loads(_QUOTED_NUMBER.sub(r"\1", text)))
-    except (ValueError, TypeError, LookupError, OverflowError, RecursionError):
-        return None
-
-
-def _parse(texts: pa.Array) -> pa.Array:
-    return to_structs(read_shapes(pa.array(map(_text_wkb, texts.to_pylist()), pa.binary())))
-
-
-def _leaf(kind: int, rings: list) -> dict:
-    coordinates = rings
-    if rings and kind == POINT:
-        coordinates = rings[0][0]
-    elif rings and kind == LINE:
-        coordinates = rings[0]
-    return {"type": KIND_NAMES[kind], "coordinates": coordinates}
-
-
-def _container(kind: int, members: list) -> dict:
-    if kind == COLLECTION:
-        return {"type": KIND_NAMES[kind], "geometries": members}
-    return {"type": KIND_NAMES[kind], "coordinates": [member["coordinates"] for member in members]}
-
-
-def _print(column: pa.Array) -> pa.Array:
-    shapes = read_shapes(column)
-    xy, starts = shapes.xy.tolist(), offsets(shapes.position_counts).tolist()
-    rings = [xy[start:stop] for start, stop in zip(starts, starts[1:])]
-    texts = (
-        json.dumps(shape, separators=(",", ":")) if shape and finite else None
-        for shape, finite in zip(fold(shapes, rings, _leaf, _container), shapes.finite)
-    )
-    return pa.array(texts, pa.string())
-
-
-def from_geojson(text: Column | str) -> Column:
-    """Decode a geometry object. A third coordinate is ignored; anything malformed becomes null."""
-    return F.arrow_udf(_parse, GEOMETRY_TYPE)(text)
-
-
-def as_geojson(geometry: Column | str = "geometry") -> Column:
-    """A shape as text that parses to the same numbers; null if JSON cannot hold one of them."""
-    return F.arrow_udf(_print, StringType())(geometry)
+_KINDS = f"array({', '.join(map(repr, KIND_NAMES[1:]))})"
+_OBJECT = "type string, coordinates string, geometries array<string>"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _raw_parts(shape: str) -> str:
+    """The coordinates of a parsed object as parts, rings, positions and numbers."""
+
+    def members(kind, depth):
+        text, lists = f"{shape}.coordinates", "array<" * depth + "double" + ">" * depth
+        listed = f"if({shape}.type = '{kind}', concat('[', {text}, ']'), {text})"
+        return f"from_json({listed}, '{lists}')"
+
+    lines, points = members("LineString", 3), members("Point", 2)
+    return f"""CASE
+        WHEN {shape}.type IN ('Polygon', 'MultiPolygon') THEN {members("Polygon", 4)}
+        WHEN {shape}.type IN ('LineString', 'MultiLineString')
+            THEN transform({lines}, line -> if(size(line) = 0, array(), array(line)))
+        WHEN {shape}.type IN ('Point', 'MultiPoint')
+            THEN transform({points}, at -> if(size(at) = 0, array(), array(array(at)))) END"""
+
+
+def _node(shape: str) -> str:
+    """(code, count of members, parts) of one parsed object; null if it is malformed."""
+    dim = f"tinyint((code - 1) % {POLYGON})"
+    numbers = "forall(ring, at -> get(at, 0) IS NOT NULL AND get(at, 1) IS NOT NULL)"
+    closed = "slice(ring[0], 1, 2) = slice(element_at(ring, -1), 1, 2)"
+    sound = f"size(ring) >= array(1, 2, 4)[{dim}] AND {numbers} AND ({dim} < 2 OR {closed})"
+    rings = "transform(part, ring -> transform(ring, at -> named_struct('x', at[0], 'y', at[1])))"
+    parts = f"transform(raw, part -> named_struct('dim', {dim}, 'rings', {rings}))"
+    single = f"""CASE WHEN forall(raw, part -> forall(part, ring -> {sound}))
+        THEN named_struct('code', code, 'count', size(raw), 'parts', {parts}) END"""
+    node = f"""CASE WHEN code != {COLLECTION} THEN {_let("raw", _raw_parts(shape), single)}
+        WHEN code = {COLLECTION} AND {shape}.geometries IS NOT NULL
+        THEN named_struct('code', code, 'count', size({shape}.geometries), 'parts', array()) END"""
+    return _let("code", f"int(array_position({_KINDS}, {shape}.type))", node)
+
+
+def _objects(text: str) -> str:
+    """A geometry and all its members, parsed, depth first. Each step opens one more level."""
+
+    def closed(member):
+        return f"named_struct('shape', from_json({member}, '{_OBJECT}'), 'is_open', false)"
+
+    opened = f"""if(entry.is_open OR NOT entry.shape.type <=> 'GeometryCollection', array(entry),
+        array_prepend(transform(entry.shape.geometries, member -> {closed("member")}),
+                      named_struct('shape', entry.shape, 'is_open', true)))"""
+    levels = f"""if(top.shape.geometries IS NULL, 0, regexp_count({text}, 'geometries'))"""
+    entries = f"""aggregate(array_repeat(0, {levels}), array(top),
+        (entries, level) -> flatten(transform(entries, entry -> {opened})))"""
+    return _let("top", closed(text), f"{entries}.shape")
+
+
+def from_geojson(text: str) -> Column:
+    """Decode a column of geometry objects. A third number is ignored; malformed ones are null."""
+    members = "flatten(transform(node.parts, part -> array(part.dim + 1, 0)))"
+    codes = f"""flatten(transform(nodes, node -> if(node.code > {POLYGON},
+        concat(array(node.code, node.count), {members}), array(node.code, 0))))"""
+    counts = f"nodes[0].code > {POLYGON} OR size(part.rings) > 0"
+    shape = f"""CASE WHEN forall(nodes, node -> node IS NOT NULL) THEN named_struct(
+        'kind', element_at({_KINDS}, nodes[0].code),
+        'parts', filter(flatten(nodes.parts), part -> {counts}),
+        'nesting', if(nodes[0].code = {COLLECTION}, {codes}, NULL)) END"""
+    nodes = f"transform({_objects(text)}, shape -> {_node('shape')})"
+    return F.expr(_let("nodes", nodes, shape)).cast(GEOMETRY_TYPE)
+
+
+def _listed(texts: str) -> str:
+    return f"concat('[', array_join({texts}, ','), ']')"
+
+
+def _printed(kind: str, content: str) -> str:
+    member = f"if({kind} = 'GeometryCollection', 'geometries', 'coordinates')"
+    return f"""concat('{{"type":"', {kind}, '","', {member}, '":', {content}, '}}')"""
+
+
+def _container(kind: str, members: str) -> str:
+    """(kind, content) of a shape from those of its members."""
+    objects = f"transform({members}, member -> {_printed('member.kind', 'member.content')})"
+    content = _listed(f"if({kind} = 'GeometryCollection', {objects}, {members}.content)")
+    return f"named_struct('kind', {kind}, 'content', {content})"
+
+
+def _nested(nesting: str, leaves: str) -> str:
+    """Group the leaves of a collection. Read backwards, each container takes the latest results."""
+    code, count = f"{nesting}[place]", f"{nesting}[place + 1]"
+    grouped = _container(f"element_at({_KINDS}, {code})", f"slice(state.done, 1, {count})")
+    others = f"slice(state.done, {count} + 1, size(state.done))"
+    step = f"""if({code} <= {POLYGON},
+        struct(array_prepend(state.done, {leaves}[state.left - 1]) AS done, state.left - 1 AS left),
+        struct(array_prepend({others}, {grouped}) AS done, state.left AS left))"""
+    start = f"struct(slice({leaves}, 1, 0) AS done, size({leaves}) AS left)"
+    places = f"sequence(size({nesting}) - 2, 0, -2)"
+    return f"aggregate({places}, {start}, (state, place) -> {step}).done[0]"
+
+
+def as_geojson(geometry: str = "geometry") -> Column:
+    """A decoded shape as text that parses to the same numbers; null if JSON cannot hold one."""
+    positions = "transform(ring, at -> concat('[', at.x, ',', at.y, ']'))"
+    ring = f"if(part.dim = 0, {positions}[0], {_listed(positions)})"
+    content = f"if(part.dim < 2 AND size(rings) > 0, rings[0], {_listed('rings')})"
+    content = _let("rings", f"transform(part.rings, ring -> {ring})", content)
+    leaf = f"named_struct('kind', {_KINDS}[part.dim], 'content', {content})"
+    kind = f"{geometry}.kind"
+    whole = f"""CASE
+        WHEN {geometry}.nesting IS NOT NULL THEN {_nested(f"{geometry}.nesting", "leaves")}
+        WHEN get(leaves, 0).kind = {kind} THEN leaves[0]
+        ELSE {_container(kind, "leaves")} END"""
+    whole = _let("leaves", f"transform({geometry}.parts, part -> {leaf})", whole)
+    finite = "if(contains(text, 'NaN') OR contains(text, 'Infinity'), NULL, text)"
+    return F.expr(_let("text", _printed(kind, f"{whole}.content"), finite))

@@ -72,3 +72,12 @@ def point_geometry(x: str, y: str) -> Column:
     position = F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     point = shape_of(F.lit("Point"), F.array(part_of(0, F.array(F.array(position)))))
     return F.when(is_finite(x) & is_finite(y), point)
+
+
+def split_points(layer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are finite points, decoded, and all other rows as they are."""
+    rows = with_lonlat(layer.select(F.struct("*").alias("row"), "geometry"))
+    point = F.col("row").withField("geometry", point_geometry("lon", "lat"))
+    points = rows.filter(F.isnotnull("lon")).select(point.alias("row")).select("row.*")
+    others, label = rows.filter(F.isnull("lon")).select("row.*"), layer.schema["geometry"].metadata
+    return points.withMetadata("geometry", label), others.withMetadata("geometry", label)

@@ -22,13 +22,17 @@ from landloom.sources.tables import read_table
 DELIVERY_TABLES = {"admin1": "admin1_files", "cities": "city_files"}
 
 
+def _has_inbox(spark: SparkSession, data_dir: str, layer: str) -> bool:
+    return exists(spark, f"{data_dir}/{DELIVERY_TABLES[layer]}")
+
+
 def deliveries(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     """The delivered files of the layer 'admin1' or 'cities'.
 
     They are either the rows of a table, or GeoJSON files in a plain folder of the table's name.
     """
     name = DELIVERY_TABLES[layer]
-    if exists(spark, f"{data_dir}/{name}"):
+    if _has_inbox(spark, data_dir, layer):
         return read_deliveries(spark, f"{data_dir}/{name}")
     return read_table(spark, data_dir, name)
 
@@ -36,7 +40,8 @@ def deliveries(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 def land_layer(spark: SparkSession, data_dir: str, out_dir: str, layer: str) -> LandingZone:
     """Bring a layer's landing zone up to date with its deliveries."""
     zone = LandingZone(spark, f"{out_dir}/{layer}_raw")
-    zone.land(deliveries(spark, data_dir, layer))
+    take_in = zone.mirror if _has_inbox(spark, data_dir, layer) else zone.land
+    take_in(deliveries(spark, data_dir, layer))
     return zone
 
 
@@ -63,33 +68,35 @@ def property_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_census(by_layer(layers), ["layer"])
 
 
-def merge_deliveries(features: DataFrame, out_dir: str) -> KeyedTable:
+def merge_deliveries(features: DataFrame, out_dir: str, afresh: bool = False) -> KeyedTable:
     """Upsert raw region features into a table with the last delivered feature of each code.
 
     Features with an empty shape are ignored, and those without a code are set aside. A ledger
     of features per code and file keeps the counts right however often a file is merged. Each
-    step can be repeated, so a merge that stopped midway is simply run again.
+    step can be repeated, so a merge that stopped midway is simply run again. ``afresh`` forgets
+    earlier merges, as is needed when the features come from files that may have been corrected.
     """
     spark, code = features.sparkSession, "adm1_code"
+    store = KeyedTable.reset if afresh else KeyedTable.upsert
     labels = {name: F.col("properties")[name].cast("string") for name in (code, "name", "admin")}
     labels[code] = F.nullif(trimmed(labels[code]), F.lit(""))
     shapes = without_empty_shapes(as_shapes(with_property_map(features)))
     stored_forms = {"properties": F.to_json("properties"), "geometry": as_wkb()}
     features = checkpoint(shapes.withColumns({**labels, **stored_forms}))
     keyless = features.filter(F.isnull(code)).withColumn("reason", F.lit(f"no {code}"))
-    KeyedTable(spark, f"{out_dir}/admin1_keyless", ["file_id", "pos"]).upsert(keyless)
+    store(KeyedTable(spark, f"{out_dir}/admin1_keyless", ["file_id", "pos"]), keyless)
 
     rivals = features.filter(F.isnotnull(code))
     codes = rivals.select(code).distinct()
     ledger = KeyedTable(spark, f"{out_dir}/admin1_by_code_ledger", [code, "file_id"])
-    ledger.upsert(rivals.groupBy(code, "file_id").count())
+    store(ledger, rivals.groupBy(code, "file_id").count())
     counts = ledger.rows().join(codes, code, "left_semi")
     counts = counts.groupBy(code).agg(F.sum("count").alias("n_features"))
 
     table = KeyedTable(spark, f"{out_dir}/admin1_by_code", [code])
-    if table.version:
+    if table.version and not afresh:
         rivals = table.rows(among=codes).drop("n_features").unionByName(rivals)
-    table.upsert(last_per_key(rivals, [code], ["landed_at", "file_id", "pos"]).join(counts, code))
+    store(table, last_per_key(rivals, [code], ["landed_at", "file_id", "pos"]).join(counts, code))
     return table
 
 
@@ -98,5 +105,6 @@ def upsert_region_deliveries(
 ) -> DataFrame:
     """Merge the delivered region files by region code, leaving one feature for each code."""
     out_dir = output_folder(spark, out_dir)
-    table = merge_deliveries(land_layer(spark, data_dir, out_dir, "admin1").features(), out_dir)
+    zone = land_layer(spark, data_dir, out_dir, "admin1")
+    table = merge_deliveries(zone.features(), out_dir, afresh=zone.is_mirror)
     return table.rows().select("adm1_code", "file_id", "pos", "name", "admin", "n_features")

@@ -16,9 +16,10 @@ from landloom.session import side_by_side
 from landloom.sources.catalog import load_layer, open_table, stored_rows
 from landloom.sources.geoparquet import read_geoparquet
 from landloom.sources.landing import LandingZone
+from landloom.sources.outputs import Output, required
 from landloom.sources.reports import read_report
 from landloom.sources.stored import StoredTable
-from landloom.sources.versions import Versions, current_files
+from landloom.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ class Refresh:
             "cities_sample": partial(standardize.store_sample, country.city_sample),
             "qa_report": standardize.write_qa_report,
             "tables/admin1": load_layer,
-            "tables/cities": load_layer,
+            "tables/cities": partial(load_layer, mostly_points=True),
             "area_ranking": self._write_areas,
             "top_regions": self._write_busiest,
             "country_breakdown": self._write_provinces,
@@ -131,14 +132,15 @@ class Refresh:
         reports.publish_ranking(reports.rank_provinces(regions, cities, self.country), folder)
 
     def _version(self, output: str) -> int:
-        return Versions(self.spark, self.folder(output)).version
+        kind = Versions if output.endswith("_raw") else Output
+        return kind(self.spark, self.folder(output)).version
 
     def _verify(self) -> None:
         """Check that every report is there and that each table has the rows of its layer."""
         for report in REPORTS:
-            current_files(self.spark, self.folder(report), f"the {report} report")
+            required(self.spark, self.folder(report), f"the {report} report")
         for layer in LAYER_TYPES:
-            stored = Versions(self.spark, self.folder(f"{layer}_standardized")).record()["n_rows"]
+            stored = Output(self.spark, self.folder(f"{layer}_standardized")).record()["n_rows"]
             loaded = open_table(self.spark, self.folder(f"tables/{layer}")).count()
             if loaded != stored:
                 raise RuntimeError(f"The {layer} table has {loaded} rows, its layer {stored}.")

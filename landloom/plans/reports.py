@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from landloom.folders import output_folder
 from landloom.functions.points import with_lonlat
-from landloom.operators.cover import cover_join
 from landloom.operators.geodesic import with_geodesic_measures
 from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import ranked_report
 from landloom.operators.selection import where_equal
-from landloom.plans.inputs import HOME, ID_COLUMNS, Country, city_totals, whole_layer
+from landloom.plans.inputs import HOME, ID_COLUMNS, Country, totals_per_shape, whole_layer
 from landloom.session import side_by_side
 from landloom.sources.catalog import load_layer
 from landloom.sources.reports import write_report
@@ -29,7 +28,8 @@ def loaded_layers(spark: SparkSession, data_dir: str, out_dir: str, *names: str)
     """Load input layers into their named tables, and return the tables as layers."""
 
     def load(name):
-        return as_layer(load_layer(whole_layer(spark, data_dir, name), f"{out_dir}/tables/{name}"))
+        layer, folder = whole_layer(spark, data_dir, name), f"{out_dir}/tables/{name}"
+        return as_layer(load_layer(layer, folder, mostly_points=name == "cities"))
 
     return side_by_side(spark, *(partial(load, name) for name in names))
 
@@ -46,9 +46,9 @@ def rank_areas(regions: DataFrame, country: Country) -> DataFrame:
 def _rank_by_cities(regions: DataFrame, cities: DataFrame, labels: dict, limit=None) -> DataFrame:
     """Regions grouped under ``labels`` and their code, ranked by cities and then by population."""
     named = (F.col(name).alias(label) for label, name in labels.items())
-    points = with_lonlat(cities).select("pop_max", "lon", "lat")
-    pairs = cover_join(points, regions.select(*named, "adm1_code", "geometry"))
-    totals = pairs.groupBy(*labels, "adm1_code").agg(*city_totals())
+    shapes = regions.select(*named, "adm1_code", "geometry")
+    sums = (F.sum(name).alias(name) for name in ("city_count", "sum_pop_max"))
+    totals = totals_per_shape(with_lonlat(cities), shapes).groupBy(*labels, "adm1_code").agg(*sums)
     ties = map(F.asc_nulls_last, ("adm1_code", *labels))
     ranking = ranked_report(totals, [F.desc("city_count"), F.desc("sum_pop_max"), *ties], limit)
     return ranking.withColumn("sum_pop_max", F.col("sum_pop_max").cast("double"))

@@ -26,7 +26,7 @@ from landloom.plans.inputs import (
 from landloom.plans.reports import loaded_layers
 from landloom.session import side_by_side
 from landloom.sources.catalog import as_view
-from landloom.sources.geojson import feature_texts, read_deliveries, write_geojson
+from landloom.sources.geojson import feature_texts, read_files, write_geojson
 from landloom.sources.geoparquet import (
     read_geoparquet,
     read_window,
@@ -107,7 +107,7 @@ def cluster_by_space(
 
 def _published_features(spark: SparkSession, folder: str, properties: str) -> DataFrame:
     """The features of exported files: ``feature`` text, ``id``, typed properties, geometry text."""
-    texts = read_deliveries(spark, folder).select(F.explode(feature_texts()).alias("feature"))
+    texts = read_files(spark, folder).select(F.explode(feature_texts()).alias("feature"))
     members = F.from_json("feature", f"id long, properties struct<{properties}>, geometry string")
     parsed = texts.select("feature", fields_of(members))
     return parsed.select("feature", "id", "properties.*", "geometry")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landloom.functions.geometry import decoded
+from landloom.functions.points import split_points
 from landloom.functions.text import quoted
 from landloom.operators.columns import renamed_last
-from landloom.sources.versions import Versions, current_files
+from landloom.sources.outputs import Output, required
 
 DATABASE = "landloom"
 
@@ -16,17 +17,17 @@ _ONE_REPLACEMENT_AT_A_TIME = threading.Lock()
 
 
 def _files_and_schema(spark: SparkSession, folder: str) -> tuple[str, StructType]:
-    path = current_files(spark, folder, "the table")
-    return path, StructType.fromJson(Versions(spark, folder).record()["schema"])
+    path = required(spark, folder, "the table")
+    return path, StructType.fromJson(Output(spark, folder).record()["schema"])
 
 
 def save_table(rows: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
     """Create or replace a table. The earlier one stays in force until the new one is complete."""
-    versions = Versions(rows.sparkSession, folder)
-    files, path = versions.draft()
+    output = Output(rows.sparkSession, folder)
+    path = output.draft()
     rows.write.parquet(path)
-    versions.publish(files=files, schema=rows.schema.jsonValue())
-    return open_table(rows.sparkSession, versions.folder, database)
+    output.publish(path, schema=rows.schema.jsonValue())
+    return open_table(rows.sparkSession, output.folder, database)
 
 
 def open_table(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
@@ -51,8 +52,16 @@ def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def load_layer(layer: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
-    """``save_table`` for a layer: its geometry is decoded, renamed ``geom`` and placed last."""
+def load_layer(
+    layer: DataFrame, folder: str, database: str = DATABASE, mostly_points: bool = False
+) -> DataFrame:
+    """``save_table`` for a layer: its geometry is decoded, renamed ``geom`` and placed last.
+
+    With ``mostly_points``, only the rows that are not finite points are decoded in Python.
+    """
+    if mostly_points:
+        points, others = split_points(layer)
+        layer = points.union(decoded(others))
     return save_table(renamed_last(decoded(layer), "geometry", "geom"), folder, database)
 
 

@@ -6,20 +6,24 @@ row with ``file_id``, ``pos``, ``crs``, and its ``properties`` and ``geometry``
 
 from collections.abc import Sequence
 from itertools import chain, islice
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.folders import output_folder
 from landloom.functions.geojson import as_geojson
-from landloom.functions.geometry import fields_of
+from landloom.functions.geometry import decoded, fields_of
 from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
 from landloom.operators.crs import to_crs
 from landloom.operators.features import as_shapes, with_property_columns
+from landloom.operators.ordering import ranked_report
+from landloom.operators.sizing import measured_side
+from landloom.sources.outputs import Output, required
 from landloom.sources.tables import spread
 from landloom.sources.task_files import new_file, part_name
-from landloom.sources.versions import Versions, current_files
 
 # How the names of the known coordinate systems end.
 CRS_ENDINGS = {"CRS84": LONLAT, ":4326": LONLAT, ":3857": MERCATOR}
@@ -28,17 +32,32 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """One delivery for each file in a folder. Its ``file_id`` is a hash of its path."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(current_files(spark, location, "GeoJSON files")).select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """``path`` below the folder, ``landed_at`` and ``content`` of each file in it."""
+    folder = output_folder(spark, required(spark, location, "GeoJSON files"))
+    below = F.nullif(F.substr("path", F.lit(len(folder) + 2)), F.lit(""))
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select(
+        F.coalesce(below, F.substring_index("path", "/", -1)).alias("path"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string"),
     )
 
 
+def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """One delivery for each file in a folder. ``file_id`` counts them in order of their paths."""
+    files = read_files(spark, location)
+    folder = unquote(urlparse(quote(output_folder(spark, location), "/:@")).path)
+    # A scan skips files of no bytes, which are in the listing that it has made all the same.
+    listed = (unquote(urlparse(uri).path) for uri in files.inputFiles())
+    below = (path[len(folder) + 1 :] or path.rsplit("/")[-1] for path in listed)
+    paths = pa.array(below, pa.string())
+    ids = ranked_report(spark.createDataFrame(pa.table({"path": paths})), ["path"])
+    ids = measured_side(ids.selectExpr("bigint(rank) AS file_id", "path"))
+    blank = ids.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    filled = files.join(ids, "path").select("file_id", *files.columns)
+    return filled.unionByName(blank, allowMissingColumns=True)
+
+
 def feature_texts(content: Column | str = "content") -> Column:
     """The members of a document's ``features`` array, each as JSON text."""
     return F.from_json(content, "features array<string>", _STRICT)["features"]
@@ -139,13 +158,13 @@ def write_geojson(
     Each task cuts its own rows into files of at most ``max_features``, so nothing is shuffled.
     Returns the number of features.
     """
-    layer = to_crs(layer, LONLAT)
+    layer = decoded(to_crs(layer, LONLAT))
     names = layer.drop("geometry").columns if properties is None else properties
     features = layer.select(_feature_text(names, id_column).alias("text"))
     # Sorted, every attempt of a task puts the same features into the same files.
     features = features.sortWithinPartitions(F.hash("text"), "text")
-    versions = Versions(layer.sparkSession, folder)
-    name, path = versions.draft()
+    output = Output(layer.sparkSession, folder)
+    path = output.draft()
 
     def write_file(number, texts):
         with new_file(f"{path}/{part_name(number, '.geojson')}") as stream:
@@ -165,5 +184,5 @@ def write_geojson(
     n_rows = features.mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
     if not n_rows:
         write_file(0, [])
-    versions.publish(files=name, n_rows=n_rows)
+    output.publish(path, n_rows=n_rows)
     return n_rows

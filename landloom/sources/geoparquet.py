@@ -1,6 +1,7 @@
 """GeoParquet 1.1: Parquet with a WKB column that each file's ``geo`` footer entry describes."""
 
 import json
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -10,18 +11,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landloom.functions.geometry import BOUNDS
+from landloom.functions.geometry import BOUNDS, as_wkb
 from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
 from landloom.kernels.ragged import run_starts
 from landloom.kernels.segments import group_boxes
 from landloom.kernels.wkb import read_shapes, to_wkb
 from landloom.operators.batches import map_in_arrow
-from landloom.operators.crs import crs_of, set_crs
-from landloom.sources.task_files import arrow_location, new_file, part_name
-from landloom.sources.versions import Versions, current_files
+from landloom.operators.crs import crs_of, set_crs, to_crs
+from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.sizing import join_side
+from landloom.sources.footers import Declaration, declarations, file_declarations
+from landloom.sources.outputs import Output, required
+from landloom.sources.task_files import new_file, part_name
 
 ROW_GROUP_BYTES = 32 << 20
+# A read that needs more files than this scans their folder, and skips by Parquet statistics.
+MOST_NAMED_FILES = 10_000
 
 _BBOX = pa.struct([(name, pa.float64()) for name in BOUNDS])
 _FILE_LIST = "file string, n_rows long, xmin double, ymin double, xmax double, ymax double"
@@ -148,8 +154,8 @@ def write_geoparquet(layer: DataFrame, folder: str, divide_by: str | None = None
     its own sub-folder; a very common value is still written by many tasks.
     """
     layer = layer.drop("bbox")
-    versions, schema = Versions(layer.sparkSession, folder), _file_schema(layer)
-    name, path = versions.draft()
+    output, schema = Output(layer.sparkSession, folder), _file_schema(layer)
+    path = output.draft()
     rows = layer.withColumn("_folder", _folder_of(named(divide_by)) if divide_by else F.lit(""))
     if divide_by:
         rows = rows.hint("rebalance", "_folder").sortWithinPartitions("_folder")
@@ -165,7 +171,7 @@ def write_geoparquet(layer: DataFrame, folder: str, divide_by: str | None = None
     n_rows = written.get["n_rows"] or 0
     if not n_rows:
         _write_file(path, schema, [])
-    versions.publish(files=name, n_rows=n_rows, divide_by=divide_by)
+    output.publish(path, n_rows=n_rows, divide_by=divide_by, crs=crs_of(layer))
     return n_rows
 
 
@@ -175,43 +181,82 @@ def write_point_layer(layer: DataFrame, folder: str) -> int:
     return write_geoparquet(set_crs(positions, crs_of(layer)), folder)
 
 
-def _describe(file_uri: str) -> tuple[str, str | None]:
-    """The geometry column and the CRS that a file declares."""
-    system, path = arrow_location(file_uri, quoted=True)
-    footer = pq.read_metadata(path, filesystem=system).metadata or {}
-    if b"geo" not in footer:
-        raise ValueError(f"{file_uri} is not GeoParquet: its footer has no 'geo' entry.")
-    geo = json.loads(footer[b"geo"])
-    column = geo["columns"][geo["primary_column"]]
-    if column["encoding"] != "WKB" or any(" " in kind for kind in column.get("geometry_types", [])):
-        raise ValueError(f"{file_uri} does not hold 2D WKB geometry.")
-    crs = column.get("crs", _WGS84)
-    if isinstance(crs, dict):
-        crs = "{authority}:{code}".format(**crs["id"]) if "id" in crs else crs.get("name")
-    return geo["primary_column"], LONLAT if crs == "OGC:CRS84" else crs
+def _scan(spark: SparkSession, *paths: str, **options) -> DataFrame:
+    return spark.read.options(recursiveFileLookup=True, **options).parquet(*paths)
 
 
-def _scan(spark: SparkSession, *paths: str) -> DataFrame:
-    stored = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-    column, crs = _describe(stored.inputFiles()[0])
-    return set_crs(stored.withColumnRenamed(column, "geometry"), crs)
+def _declared(spark: SparkSession, location: str, what: str) -> set[Declaration]:
+    record = Output(spark, required(spark, location, what)).record()
+    if "crs" in record:
+        return {Declaration("geometry", record["crs"])}
+    if declared := declarations(spark, location):
+        return declared
+    raise FileNotFoundError(f"Cannot find {what}: {location} holds no files.")
 
 
 def read_geoparquet(spark: SparkSession, location: str) -> DataFrame:
-    """Scan a GeoParquet file or folder as a layer with a labelled WKB ``geometry`` column."""
-    return _scan(spark, current_files(spark, location, "the stored layer"))
+    """Scan GeoParquet files of one CRS as a layer with a labelled WKB ``geometry`` column."""
+    declared = _declared(spark, location, "the stored layer")
+    if not all(each.column for each in declared):
+        raise ValueError(f"{location} is not GeoParquet: a footer has no 'geo' entry.")
+    if len(declared) > 1:
+        raise ValueError(f"The files of {location} differ in CRS or column; use read_in_degrees.")
+    ((column, crs),) = declared
+    return set_crs(_scan(spark, location).withColumnRenamed(column, "geometry"), crs)
+
+
+def _in_degrees(rows: DataFrame, declared: Declaration, crs_column: str | None) -> DataFrame:
+    if crs_column:
+        rows = rows.withColumn(crs_column, F.lit(declared.crs or LONLAT))
+    if not declared.column:
+        return rows
+    layer = set_crs(rows.withColumnRenamed(declared.column, "geometry"), declared.crs)
+    if declared.crs not in (None, LONLAT):
+        layer = to_crs(layer.drop("bbox")).withColumn("geometry", as_wkb())
+    return set_crs(layer, LONLAT)
+
+
+def read_in_degrees(
+    spark: SparkSession, location: str, what: str = "the layer", crs_column: str | None = None
+) -> DataFrame:
+    """Scan Parquet files, with the geometry that each declares as WKB ``geometry`` in degrees.
+
+    The files may differ in their CRS and in the name of that column. Plain Parquet is taken as it
+    is, and an unknown CRS is an error. ``crs_column`` names a column for each row's stored CRS.
+    """
+    declared = _declared(spark, location, what)
+    if len(declared) == 1:
+        is_divided = Output(spark, location).record().get("divide_by")
+        stored = _scan(spark, location) if is_divided else spark.read.parquet(location)
+        return _in_degrees(stored, *declared, crs_column)
+
+    stored = _scan(spark, location, mergeSchema=True)
+    stored = stored.selectExpr("*", "_metadata.file_path AS _file")
+    size = F.sum(F.octet_length("file") + 64)
+    files, found = measured_checkpoint(file_declarations(spark, location), size=size)
+    columns = {each.column or "geometry" for each in declared}
+
+    def rows_of(kind):
+        own = files.filter(files["column"].eqNullSafe(kind.column) & files.crs.eqNullSafe(kind.crs))
+        own = join_side(own.selectExpr("file AS _file"), found["size"])
+        others = columns - {kind.column or "geometry"}
+        rows = stored.join(own, "_file", "left_semi").drop("_file", "bbox", *others)
+        return _in_degrees(rows, kind, crs_column)
+
+    return set_crs(reduce(DataFrame.unionByName, map(rows_of, sorted(declared, key=str))), LONLAT)
 
 
 def _scan_listed(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    path = current_files(spark, folder, "the stored layer")
-    files = spark.read.schema(_FILE_LIST).parquet(f"{path}/_files/list").filter(wanted)
-    paths = [f"{path}/{row.file}" for row in files.select("file").collect()]
-    return _scan(spark, *paths) if paths else _scan(spark, path).limit(0)
+    output = Output(spark, required(spark, folder, "the stored layer"))
+    files = spark.read.schema(_FILE_LIST).parquet(f"{output.folder}/_files/list").filter(wanted)
+    paths = [f"{output.folder}/{row.file}" for row in files.head(MOST_NAMED_FILES + 1)]
+    stored = _scan(spark, *(paths if 0 < len(paths) <= MOST_NAMED_FILES else [output.folder]))
+    return set_crs(stored if paths else stored.limit(0), output.record()["crs"])
 
 
 def read_division(spark: SparkSession, folder: str, value) -> DataFrame:
     """The rows with one value of the column that divides a layer; no other file is opened."""
-    column = Versions(spark, folder).record().get("divide_by")
+    column = Output(spark, folder).record().get("divide_by")
     if column is None:
         raise ValueError(f"There is no divided layer at {folder}.")
     layer = _scan_listed(spark, folder, F.col("file").startswith(_folder_of(F.lit(value))))

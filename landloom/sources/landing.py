@@ -3,34 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.operators.lineage import measured_checkpoint
 from landloom.sources.geojson import parse_deliveries
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import spread
 
 
+def _identified(deliveries: DataFrame) -> DataFrame:
+    if "identity" in deliveries.columns:
+        return deliveries
+    return deliveries.withColumn("identity", F.col("file_id").cast("string"))
+
+
 class LandingZone:
     """The files of one layer that have been taken in so far.
 
     The three tables are parts of one stored table. A single pass parses each file once and
     writes all three, and they are published together, so they agree whenever a job stops.
+
+    A file is known by its ``identity``. For the rows of a table that is their ``file_id``. For a
+    folder, which the zone mirrors, it is a digest of the file's path in there and its content.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder)
 
+    @property
+    def is_mirror(self) -> bool:
+        return "inbox" in self.table.parts()
+
     def land(self, deliveries: DataFrame) -> int:
-        """Take in the files that are not in the manifest yet, and return their batch number."""
-        deliveries = spread(deliveries)
+        """Take in the files that are not known yet, and return their batch number."""
+        deliveries = spread(_identified(deliveries))
         if self.table.version:
-            deliveries = deliveries.join(self.manifest(), "file_id", "left_anti")
+            deliveries = deliveries.join(self.table.read(["manifest"]), "identity", "left_anti")
         batch = self.table.version + 1
         self.land_batch(deliveries, batch)
         return batch
 
+    def mirror(self, deliveries: DataFrame) -> DataFrame:
+        """Make the zone show just the files of a folder, parsing only those that changed.
+
+        Returns each ``path`` with its ``change``: 'added', 'corrected', 'removed' or 'unchanged'.
+        """
+        identity = F.sha2(F.concat("path", F.lit("\0"), "content"), 256)
+        deliveries = deliveries.withColumn("identity", identity)
+        self.land(deliveries)
+        before = self.table.read(["inbox"])
+        listed = before.select("path", F.struct("file_id", "identity").alias("before"))
+        both = deliveries.select("path", "file_id", "identity").join(listed, "path", "full")
+        differs = ~F.col("before").eqNullSafe(F.struct("file_id", "identity"))
+        both, found = measured_checkpoint(both, differences=F.count_if(differs))
+        if found["differences"]:
+            # Removed files are listed without an identity, so that the list is never empty.
+            inbox = before.limit(0).unionByName(both.drop("before"), allowMissingColumns=True)
+            self.table.replace(inbox, F.lit("inbox"), ["inbox"])
+        change = """CASE WHEN identity IS NULL THEN 'removed'
+            WHEN before.identity IS NULL THEN 'added'
+            WHEN identity != before.identity THEN 'corrected' ELSE 'unchanged' END AS change"""
+        known = both.filter("coalesce(identity, before.identity) IS NOT NULL")
+        return known.selectExpr("path", change)
+
     def land_batch(self, deliveries: DataFrame, batch: int) -> None:
         """Take in one numbered batch of a stream. A batch that comes again replaces itself."""
         sound, without_geometry = F.col("status") == "ok", F.filter("features.geometry", F.isnull)
-        files = parse_deliveries(deliveries).withColumns(
+        files = parse_deliveries(_identified(deliveries)).withColumns(
             {
                 "n_features": F.array_size("features").cast("long"),
                 "n_null_geometry": F.array_size(without_geometry).cast("long"),
@@ -47,15 +84,22 @@ class LandingZone:
 
     def features(self, batch: int | None = None) -> DataFrame:
         """Each feature of each sound file, with its file and its position in that file."""
-        rows = spread(self.table.read(["features"], batch), "file_id", "pos")
+        rows = self._current(spread(self.table.read(["features"], batch), "file_id", "pos"))
         return rows.select("file_id", "pos", "landed_at", "crs", "properties", "geometry")
 
     def manifest(self) -> DataFrame:
         """One row per file: its status, its declared CRS and its feature counts."""
-        rows, crs = self.table.read(["manifest"]), F.col("crs_name").alias("crs")
+        rows, crs = self._current(self.table.read(["manifest"])), F.col("crs_name").alias("crs")
         return rows.select("file_id", "path", "status", crs, "n_features", "n_null_geometry")
 
     def quarantine(self) -> DataFrame:
         """The files that were not sound, whole, with the reason."""
-        rows, reason = self.table.read(["quarantine"]), F.col("status").alias("reason")
-        return rows.select("file_id", "path", "landed_at", reason, "content")
+        rows = self._current(self.table.read(["quarantine"]))
+        return rows.selectExpr("file_id", "path", "landed_at", "status AS reason", "content")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """In a mirror, the rows of the files that the folder holds now, under their present ids."""
+        if not self.is_mirror:
+            return rows
+        inbox = self.table.read(["inbox"]).select("identity", "file_id")
+        return rows.drop("file_id").join(inbox, "identity")

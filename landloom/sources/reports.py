@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType
 from landloom.functions.points import is_finite
 from landloom.functions.text import named
 from landloom.operators.ordering import Order
-from landloom.sources.versions import Versions, current_files
+from landloom.sources.outputs import Output, required
 
 _DIALECT = {
     "header": True,
@@ -36,14 +36,14 @@ def write_report(
         plain = F.call_function("format_number", value, F.lit(_PLAIN_NUMBER))
         return F.when(is_finite(value), plain).otherwise(value.cast("string")).alias(name)
 
-    versions = Versions(report.sparkSession, folder)
-    name, path = versions.draft()
+    output = Output(report.sparkSession, folder)
+    path = output.draft()
     rows = report.orderBy(*order) if order else report
     rows.select(*map(printed, columns or report.columns)).write.options(**_DIALECT).csv(path)
-    versions.publish(files=name)
+    output.publish(path)
 
 
 def read_report(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """A CSV report. Without a schema, every field is text."""
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0")
-    return reader.csv(current_files(spark, location, "the report"), schema)
+    return reader.csv(required(spark, location, "the report"), schema)

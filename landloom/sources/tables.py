@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.sources.versions import current_files
+from landloom.sources.geoparquet import read_in_degrees
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table, failing clearly if it is absent."""
-    location = f"{data_dir}/{name}.parquet"
-    return spark.read.parquet(current_files(spark, location, f"the {name} table"))
+    """Scan one input table, with any geometry in degrees. Fails clearly if it is absent."""
+    return read_in_degrees(spark, f"{data_dir}/{name}.parquet", f"the {name} table")
 
 
 def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:

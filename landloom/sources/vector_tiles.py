@@ -5,19 +5,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.kernels.ragged import list_lengths, offsets, ranges
 from landloom.operators.batches import map_batches
 from landloom.operators.lineage import measured_checkpoint
-from landloom.operators.sizing import task_count
+from landloom.operators.sizing import join_side, task_count
 from landloom.operators.tile_features import EXTENT
 from landloom.operators.tiles import TILE
+from landloom.sources.outputs import Output
 from landloom.sources.task_files import new_file
-from landloom.sources.versions import Versions
 
-FEATURES_PER_FILE = 50_000
+FEATURES_PER_PART = 50_000
 
 # The format's drawing commands, geometry types and field numbers.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
@@ -28,6 +28,8 @@ _LAYER_VERSION = 15
 _FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
 _VALUE_TEXT, _VALUE_INTEGER = 1, 4
 
+_FILE_LIST = "zoom int, tile_x int, tile_y int, path string, n_features long, n_bytes long"
+
 
 def _varints(*numbers: int) -> bytes:
     encoded = bytearray()
@@ -69,62 +71,89 @@ def _drawings(column: pa.Array) -> pa.Array:
     return pa.array(map(drawing, first_ring[:-1].tolist(), first_ring[1:].tolist()), pa.binary())
 
 
-def _encode_layer(name: str, features, keys: list[str]) -> bytes:
-    """A layer from rows of (layer, id, drawing, one value per key)."""
-    body = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode())]
-    body += [_field(_LAYER_EXTENT, EXTENT), *(_field(_LAYER_KEY, key.encode()) for key in keys)]
-    values = {}
-    for _, feature_id, drawing, *attributes in features:
+def _layer_header(name: str, keys: list[str], part_bytes: int) -> bytes:
+    """What precedes the parts of a layer."""
+    fields = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode())]
+    fields += [_field(_LAYER_EXTENT, EXTENT), *(_field(_LAYER_KEY, key.encode()) for key in keys)]
+    header = b"".join(fields)
+    return _varints(_TILE_LAYER << 3 | 2, len(header) + part_bytes) + header
+
+
+def _encode_part(features, first_value: int) -> bytes:
+    """Rows of (id, drawing, one value per key) and their values, numbered from ``first_value``."""
+    body, values = [], {}
+    for feature_id, drawing, *attributes in features:
         tags = []
         for key, value in enumerate(attributes):
             if value is not None:
-                tags += key, values.setdefault(value, len(values))
+                tags += key, first_value + values.setdefault((key, value), len(values))
         labels = _field(_FEATURE_ID, feature_id) + _field(_FEATURE_TAGS, _varints(*tags))
         body.append(_field(_LAYER_FEATURE, labels + drawing))
-    for value in values:
+    for _, value in values:
         is_text = isinstance(value, str)
         typed = _field(_VALUE_TEXT, value.encode()) if is_text else _field(_VALUE_INTEGER, value)
         body.append(_field(_LAYER_VALUE, typed))
-    return _field(_TILE_LAYER, b"".join(body))
+    return b"".join(body)
+
+
+def _encoded_parts(drawn: DataFrame, keys: list[str], per_part: int, tasks: int) -> DataFrame:
+    """Cut the features of each tile into parts of bounded size, and encode each as ``data``."""
+    crowded = drawn.groupBy(*TILE).agg(F.ceil(F.count("*") / per_part).alias("parts"))
+    crowded, found = measured_checkpoint(crowded.filter("parts > 1"), size=96 * F.count("*"))
+    salted = drawn.join(join_side(crowded, found["size"]), TILE, "left")
+    salted = salted.withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    part = [*TILE, "layer", "part"]
+    parts = salted.repartition(tasks, *part).groupBy(*part)
+
+    # The parts of a layer share one list of values, so each numbers its own after the earlier ones.
+    n_values = sum((F.size(F.collect_set(key)) for key in keys), F.lit(0)).alias("n_values")
+    so_far = F.sum("n_values").over(Window.partitionBy(*TILE, "layer").orderBy("part"))
+    numbering = parts.agg(n_values).withColumn("first_value", so_far - F.col("n_values"))
+    members = F.sort_array(F.collect_list(F.struct("id", "rings", *keys))).alias("features")
+    gathered = parts.agg(F.count("*").alias("n_features"), members).join(numbering, part)
 
+    def encode(batch):
+        rows = (zip(*(c.to_pylist() for c in each.values.flatten())) for each in batch["features"])
+        first_values = batch["first_value"].to_pylist()
+        return np.arange(len(batch)), list(map(_encode_part, rows, first_values))
 
-def _file_path() -> Column:
-    pieces = F.concat_ws("/", *TILE), F.nullif("part", F.lit(0)), F.lit("mvt")
-    return F.concat_ws(".", *pieces).alias("path")
+    return map_batches(gathered, encode, "data binary", [*part, "n_features"])
 
 
 def write_vector_tiles(
-    features: DataFrame, folder: str, features_per_file: int = FEATURES_PER_FILE
+    features: DataFrame, folder: str, features_per_part: int = FEATURES_PER_PART
 ) -> DataFrame:
     """Publish tile features in place of any earlier pyramid, and list the files.
 
     Each feature has a ``layer`` and an ``id``; its other text and integer columns become its
-    attributes. A tile with more than ``features_per_file`` is continued in ``y.1.mvt``,
-    ``y.2.mvt`` and so on, so nothing is dropped and no task has to hold a whole crowded tile.
+    attributes. Every tile is one file with all its features. A crowded tile is encoded in parts
+    by many tasks, and the task that writes it only passes their bytes on.
     """
-    versions = Versions(features.sparkSession, folder)
-    name, path = versions.draft()
-    keys = features.drop(*TILE, "layer", "id", "rings").columns
-
-    def write(batch):
-        sizes = []
-        for members, below in zip(batch["features"], batch["path"].to_pylist()):
-            rows = zip(*(column.to_pylist() for column in members.values.flatten()))
-            tile = b"".join(_encode_layer(*layer, keys) for layer in groupby(rows, itemgetter(0)))
-            with new_file(f"{path}/{below}") as stream:
-                sizes.append(stream.write(tile))
-        return np.arange(len(batch)), sizes
+    spark, output = features.sparkSession, Output(features.sparkSession, folder)
+    draft, keys = output.draft(), features.drop(*TILE, "layer", "id", "rings").columns
+
+    def write(batches):
+        parts = (part for batch in batches for part in batch.to_pylist())
+        for tile, own in groupby(parts, itemgetter(*TILE)):
+            line = {"path": "{}/{}/{}.mvt".format(*tile), "n_features": 0, "n_bytes": 0}
+            with new_file(f"{draft}/{line['path']}") as stream:
+                for (name, size), layer in groupby(own, itemgetter("layer", "layer_bytes")):
+                    line["n_bytes"] += stream.write(_layer_header(name, keys, size))
+                    for part in layer:
+                        line["n_features"] += part["n_features"]
+                        line["n_bytes"] += stream.write(part["data"])
+            yield pa.RecordBatch.from_pylist([dict(zip(TILE, map(np.int32, tile))) | line])
 
     drawn = features.withColumn("rings", F.arrow_udf(_drawings, "binary")("rings"))
     drawn, found = measured_checkpoint(drawn, n=F.count("*"))
-    tasks = task_count(features.sparkSession, found["n"], FEATURES_PER_FILE)
-    parts = drawn.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_file).alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).cast("int")
-    salted = drawn.join(parts.filter("parts > 1"), TILE, "left").withColumn("part", part)
-    members = F.sort_array(F.collect_list(F.struct("layer", "id", "rings", *keys)))
-    files = salted.repartition(tasks, *TILE, "part").groupBy(*TILE, "part", _file_path())
-    files = files.agg(F.count("*").alias("n_features"), members.alias("features"))
-    listing = map_batches(files, write, "n_bytes long", [*TILE, "part", "path", "n_features"])
-    listing.write.parquet(f"{path}/_files/list")
-    versions.publish(files=name)
-    return features.sparkSession.read.schema(listing.schema).parquet(f"{path}/_files/list")
+    tasks = task_count(spark, found["n"], FEATURES_PER_PART)
+    listing = (
+        _encoded_parts(drawn, keys, features_per_part, tasks)
+        .repartition(tasks, *TILE)
+        .withColumn("layer_bytes", F.sum(F.length("data")).over(Window.partitionBy(*TILE, "layer")))
+        .sortWithinPartitions(*TILE, "layer", "part")
+        .mapInArrow(write, _FILE_LIST)
+    )
+    listing.write.parquet(f"{draft}/_files/list")
+    output.publish(draft)
+    return spark.read.schema(_FILE_LIST).parquet(f"{output.folder}/_files/list")

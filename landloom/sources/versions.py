@@ -1,9 +1,8 @@
-"""Outputs that are replaced in one step.
+"""State that jobs keep between runs, with every change published in one step.
 
 A job writes into a new sub-folder and then publishes it by adding one small record to ``_log``.
-Readers follow the newest record, so they never see half an output, and a job that stops midway
-leaves the earlier output in force. Nothing is deleted: superseded sub-folders are left to the
-storage's retention rules. Each output has one writer at a time.
+Readers follow the newest record, so a job that stops midway leaves the earlier state in force.
+Nothing is deleted. Results that other tools open are an ``Output`` instead.
 """
 
 import json
@@ -11,18 +10,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from landloom.folders import (
-    create_text,
-    exists,
-    has_name_starting,
-    list_names,
-    output_folder,
-    read_text,
-)
+from landloom.folders import create_text, exists, list_names, output_folder, read_text
 
 
 class Versions:
-    """The published versions of the output in one folder."""
+    """The published versions of the state in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, output_folder(spark, folder)
@@ -53,15 +45,3 @@ class Versions:
 
     def _record_path(self, version: int) -> str:
         return f"{self.folder}/_log/{version:010d}.json"
-
-
-def current_files(spark: SparkSession, location: str, what: str = "the output") -> str:
-    """The folder with the files now in force. Data written by other tools is taken as it is.
-
-    An output whose first draft was never published counts as absent.
-    """
-    if exists(spark, f"{location}/_log") and (versions := Versions(spark, location)).version:
-        return f"{versions.folder}/{versions.record()['files']}"
-    if not exists(spark, location) or has_name_starting(spark, location, "v000001-"):
-        raise FileNotFoundError(f"Cannot find {what} at {location}.")
-    return location

@@ -1,7 +1,8 @@
-"""Delivered GeoJSON files read with the standard library."""
+"""Delivered GeoJSON files read and written with the standard library."""
 
 import json
 import re
+from pathlib import Path
 
 from tests.support import shapes as S
 from tests.support.earth import from_mercator
@@ -71,3 +72,10 @@ def kept_regions(files: list[dict]) -> list[dict]:
 def kept_cities(files: list[dict]) -> list[dict]:
     usable = (feature for feature in features(files) if S.is_usable(feature["shape"]))
     return [feature for feature in usable if feature["shape"]["type"] == "Point"]
+
+
+def deliver(folder: Path, name: str, *features: tuple[dict, dict]) -> None:
+    members = [{"type": "Feature", "properties": p, "geometry": shape} for p, shape in features]
+    folder.mkdir(parents=True, exist_ok=True)
+    text = json.dumps({"type": "FeatureCollection", "features": members}, indent=2)
+    (folder / name).write_text(text, "utf-8-sig")

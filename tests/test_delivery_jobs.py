@@ -301,7 +301,7 @@ def test_web_map_of_the_deliveries(run, regions, busiest, refreshed):
     lines = sorted(((len(p), sum(p), g[0] or "") for g, p in busiest.items() if g[1] == "Canada"))
     last_line = {code.strip(): (count, people) for count, people, code in reversed(lines)}
     classes = keyed(run(publish.publish_web_map, out_dir=str(out_dir)), "region_id")
-    documents = (json.loads(path.read_bytes()) for path in out_dir.glob("web/admin1/*/*.geojson"))
+    documents = (json.loads(path.read_bytes()) for path in out_dir.glob("web/admin1/*.geojson"))
     drawn = {each["id"]: each["properties"] for file in documents for each in file["features"]}
     assert len(classes) == len(drawn) == len(home)
     for key, region in enumerate(home, 1):
@@ -319,30 +319,23 @@ def test_published_layers_feed_the_other_jobs(spark, run, regions, cities, busie
     assert all(row["city_name"] == cities[row["city_id"] - 1]["tidy"].get("name") for row in pairs)
 
 
-def _deliver(folder: Path, name: str, *features: tuple[dict, dict]) -> None:
-    members = [{"type": "Feature", "properties": p, "geometry": shape} for p, shape in features]
-    folder.mkdir(parents=True, exist_ok=True)
-    text = json.dumps({"type": "FeatureCollection", "features": members}, indent=2)
-    (folder / name).write_text(text, "utf-8-sig")
-
-
 def test_refresh_from_plain_files_redoes_only_what_a_delivery_changes(spark, tmp_path):
     inbox, out = tmp_path / "in box", str(tmp_path / "out put")
     region = {"ADMIN": "Canada", "NAME": "Lakeside", "adm1_code": "L-1"}
-    _deliver(inbox / "admin1_files", "a.geojson", (region, S.box(-79.55, 43.58, -79.15, 43.8)))
-    _deliver(inbox / "city_files", "a.geojson", ({"POP_MAX": 19923152}, S.point(-79.38, 43.65)))
+    D.deliver(inbox / "admin1_files", "a.geojson", (region, S.box(-79.55, 43.58, -79.15, 43.8)))
+    D.deliver(inbox / "city_files", "a.geojson", ({"POP_MAX": 19923152}, S.point(-79.38, 43.65)))
     refresh.Refresh(spark, str(inbox), out).run()
-    _deliver(inbox / "city_files", "b.geojson", ({"POP_MAX": None}, S.point(-79.15, 43.6)))
+    D.deliver(inbox / "city_files", "b.geojson", ({"POP_MAX": None}, S.point(-79.15, 43.6)))
     second = refresh.Refresh(spark, str(inbox), out).run()
 
     redone = {output for output, reused in second.reused.items() if not reused}
     assert {name for name in redone if "cities" not in name} == {"top_regions", "country_breakdown"}
-    (report,) = Path(out, "country_breakdown").glob("v000002-*/*.csv")
+    (report,) = Path(out, "country_breakdown").glob("*.csv")
     header, line = report.read_text().splitlines()
     assert header == "province,adm1_code,city_count,sum_pop_max"
     assert line == "Lakeside,L-1,2,19923152.0"
     assert collect(second.read("area_ranking"))[0]["area_km2"] == "788.27"
-    stored = next(Path(out, "cities_standardized").glob("*/*.parquet"))
+    stored = next(Path(out, "cities_standardized").glob("*.parquet"))
     assert json.loads(pq.read_metadata(stored).metadata[b"geo"])["primary_column"] == "geometry"
 
 

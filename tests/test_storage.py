@@ -33,7 +33,7 @@ def _finite(shape):
 
 
 def _written_features(folder: Path) -> list[list[dict]]:
-    documents = [json.loads(path.read_bytes()) for path in folder.glob("*/*.geojson")]
+    documents = [json.loads(path.read_bytes()) for path in folder.glob("*.geojson")]
     assert {each["type"] for each in documents} == {"FeatureCollection"}
     return [each["features"] for each in documents]
 
@@ -142,7 +142,7 @@ def test_a_window_opens_only_the_files_near_it(spark, tmp_path, as_on_a_cluster)
     grid = spark.range(4000).selectExpr("id", "id % 80 * 4 - 158 lon", "id div 80 * 3 - 73 lat")
     geoparquet.write_geoparquet(in_spatial_order(points_from_columns(grid), "id"), str(tmp_path))
     window = geoparquet.read_window(spark, str(tmp_path), (100, 40, 110, 50))
-    assert len(window.inputFiles()) < len(list(tmp_path.glob("*/*.parquet")))
+    assert len(window.inputFiles()) < len(list(tmp_path.glob("*.parquet")))
     expected = grid.filter("lon BETWEEN 100 AND 110 AND lat BETWEEN 40 AND 50")
     assert window.count() == expected.count()
 
@@ -256,7 +256,7 @@ def _tile_features(path: Path) -> list[tuple[str, int, list]]:
 
 def test_vector_tiles(run, usable_regions, located_cities, jts, tmp_path):
     listing = run(web_map.vector_tile_export, out_dir=str(tmp_path), max_zoom=4)
-    size, (folder,) = 4096 << 4, (tmp_path / "tiles").glob("v*")
+    size, folder = 4096 << 4, tmp_path / "tiles"
 
     def in_units(lon, lat):
         x, y = earth.to_mercator(max(min(lon, 180), -180), lat)
@@ -281,10 +281,20 @@ def test_vector_tiles(run, usable_regions, located_cities, jts, tmp_path):
         assert areas[key] == pytest.approx(fill.getArea(), abs=1.5 * fill.getLength() + 1)
 
 
-def test_a_crowded_tile_is_continued_in_further_files(spark, tmp_path):
-    tile = "0 AS zoom", "0 AS tile_x", "0 AS tile_y", "'cities' AS layer"
-    rings = "array(array(struct(int(id) AS x, 1 AS y))) AS rings"
-    features = spark.range(50).selectExpr("id", *tile, "'a' AS name", "id AS weight", rings)
-    listing = collect(write_vector_tiles(features, str(tmp_path), features_per_file=20))
-    written = [feature for path in tmp_path.rglob("*.mvt") for feature in _tile_features(path)]
-    assert len(listing) == 3 and sorted(key for _, key, _ in written) == list(range(50))
+def test_a_crowded_tile_is_one_file_with_all_its_features(spark, tmp_path):
+    tile = "0 AS zoom", "0 AS tile_x", "0 AS tile_y", "if(id < 9, 'few', 'many') AS layer"
+    rings = "array(array(struct(int(id % 4096) AS x, 1 AS y))) AS rings"
+    attributes = "nullif(string(id % 7), '0') AS name", "id AS weight"
+    features = spark.range(60_000).selectExpr("id", *tile, *attributes, rings)
+    (line,) = collect(write_vector_tiles(features, str(tmp_path)))
+    (file,) = tmp_path.rglob("*.mvt")
+    assert (line["path"], line["n_features"]) == ("0/0/0.mvt", 60_000)
+    found = {}
+    for layer in map(_message, _message(file.read_bytes())[3]):
+        values = [value for each in map(_message, layer[4]) for (value,) in each.values()]
+        for feature in map(_message, layer[2]):
+            stream = iter(feature[2][0])
+            tags = list(iter(lambda: _varint(stream), None))
+            found[feature[1][0]] = {layer[3][k]: values[v] for k, v in zip(tags[::2], tags[1::2])}
+    names = [{}, *({b"name": b"%d" % digit} for digit in range(1, 7))]
+    assert found == {key: {b"weight": key} | names[key % 7] for key in range(60_000)}
