@@ -106,6 +106,11 @@ def _parts_sql(geometry: str, dim: int) -> str:
     return f"filter({geometry}.parts, part -> part.dim = {dim} AND size(part.rings) > 0)"
 
 
+def without_repeats_sql(path: str) -> str:
+    """SQL for a path in which no position equals the one before it."""
+    return f"filter({path}, (at, i) -> NOT at <=> get({path}, i - 1))"
+
+
 def paths(geometry: str = "geometry") -> Column:
     """Every ring, line and point of a shape, each as an array of positions."""
     return F.expr(_paths_sql(geometry))

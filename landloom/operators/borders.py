@@ -1,22 +1,17 @@
 """Simplify a whole polygon layer so that neighbours still meet exactly.
 
 Rings are cut into arcs at junctions, the positions where three or more edges meet. An arc is
-simplified in a fixed direction, so every shape that uses it keeps the same vertices. A shortcut
-is then accepted only if the ground between it and the stretch it replaces holds no other vertex
-of the layer, which rules out new crossings and overlaps (Saalfeld, 1999). That test is a
-point-in-polygon join.
+simplified in a fixed direction and against all positions of the layer, so every shape that uses it
+keeps the same vertices and no new overlap arises.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import geometry as G
-from landloom.kernels.ragged import field_matrix, list_lengths, offsets, owners, pack_lists, ranges
-from landloom.operators.batches import map_batches
-from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint
 from landloom.operators.selection import without_bad_shapes
-from landloom.operators.simplify import douglas_peucker
+from landloom.operators.shortcuts import joined_path, listed_by, simplify_paths
 
 _RING = ["shape", "part", "ring"]
 _ARC = [*_RING, "arc", "turned"]
@@ -24,7 +19,7 @@ _ARC = [*_RING, "arc", "turned"]
 
 def _open_rings(layer: DataFrame, id_column: str) -> DataFrame:
     """The ``points`` of each ring of the valid polygons, without repeats or the closing one."""
-    valid = G.decoded(without_bad_shapes(layer.select(id_column, "geometry")))
+    valid = without_bad_shapes(layer.select(id_column, "geometry"))
     shape = F.struct(id_column, "geometry.kind", G.position_count().alias("positions_in"))
     moves_on = "(p, i) -> p.x != get(path, i + 1).x OR p.y != get(path, i + 1).y"
     return (
@@ -80,69 +75,29 @@ def _with_forced_splits(arcs: DataFrame) -> DataFrame:
     twins = arcs.groupBy("ends").agg((F.min(route) != F.max(route)).alias("twin")).filter("twin")
     forced = "CASE WHEN points[0] = element_at(points, -1) THEN 2 WHEN twin THEN 1 ELSE 0 END"
     marked = arcs.join(twins, "ends", "left")
-    return marked.selectExpr(*_ARC, "0 AS start", "points", f"{forced} AS forced")
+    return marked.selectExpr(*_ARC, "points", f"{forced} AS forced")
 
 
-def _shortcuts(stretches: DataFrame, tolerance: float) -> DataFrame:
-    """Divide stretches that ``start`` somewhere on an arc into those that one edge can replace."""
-
-    def divide(batch):
-        counts, points = list_lengths(batch["points"]), batch["points"].flatten()
-        ends, xy, forced = offsets(counts), field_matrix(points, "xy"), batch["forced"].to_numpy()
-        start, stop = douglas_peucker(xy, ends[:-1], ends[1:] - 1, tolerance, forced)
-        row = owners(counts)[start]
-        pieces = pack_lists(stop + 1 - start, points.take(ranges(start, stop + 1)[1]))
-        return row, batch["start"].to_numpy()[row] + start - ends[row], pieces
-
-    divided = map_batches(stretches, divide, f"start int, points {G.POSITIONS_TYPE}", _ARC)
-    return checkpoint(divided.withColumn("shortcut", F.monotonically_increasing_id()))
-
-
-def _judged(shortcuts: DataFrame, positions: DataFrame) -> DataFrame:
-    """Mark as ``blocked`` the shortcuts that sweep over more positions than their own."""
-    loop = G.polygon(F.concat("points", F.slice("points", 1, 1))).alias("geometry")
-    swept = shortcuts.select("shortcut", F.size("points").alias("own"), loop).filter("own > 2")
-    covered = cover_join(positions, swept).groupBy("shortcut", "own").count()
-    blocked = covered.filter("count > own").selectExpr("shortcut", "true AS blocked")
-    return checkpoint(shortcuts.join(blocked, "shortcut", "left").fillna(False, ["blocked"]))
-
-
-def _listed_by(value: Column, *order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
-
-
-def _reassembled(shortcuts: DataFrame) -> DataFrame:
-    """Shapes from the first vertex of each accepted shortcut and all but the last of the others."""
-    kept = "slice(if(turned, reverse(points), points), 1, if(blocked, size(points) - 1, 1)) AS kept"
+def _reassembled(pieces: DataFrame) -> DataFrame:
+    """Shapes from the simplified pieces of their arcs, each turned back the way it ran."""
+    kept, step = F.expr("if(turned, reverse(kept), kept)"), F.expr("if(turned, -start, start)")
     return (
-        shortcuts.selectExpr(*_RING, "arc", "if(turned, -start, start) AS step", kept)
-        .repartition("shape")
+        pieces.repartition("shape")
         .groupBy(*_RING)
-        .agg(F.flatten(_listed_by(F.col("kept"), "arc", "step")).alias("path"))
+        .agg(joined_path(kept, "arc", step).alias("path"))
         .groupBy("shape", "part")
-        .agg(_listed_by(F.concat("path", F.slice("path", 1, 1)), "ring").alias("rings"))
+        .agg(listed_by(F.col("path"), "ring").alias("rings"))
         .groupBy("shape")
-        .agg(_listed_by(G.part_of(2, F.col("rings")), "part").alias("parts"))
+        .agg(listed_by(G.part_of(2, F.col("rings")), "part").alias("parts"))
         .select("shape.*", G.shape_of(F.col("shape.kind"), F.col("parts")).alias("geometry"))
         .drop("kind")
     )
 
 
-def simplify_borders(
-    layer: DataFrame, id_column: str, tolerance: float, retries: int = 1
-) -> DataFrame:
-    """The id, ``positions_in`` and decoded simplified ``geometry`` of each valid polygon shape.
-
-    A blocked shortcut is split and tried again ``retries`` times, and then keeps all its vertices.
-    """
+def simplify_borders(layer: DataFrame, id_column: str, tolerance: float) -> DataFrame:
+    """The id, ``positions_in`` and decoded simplified ``geometry`` of each valid polygon shape."""
     rings = checkpoint(_open_rings(layer, id_column))
     junction = (F.min("joined_to") != F.max("joined_to")).alias("junction")
     positions = checkpoint(_vertices(rings).groupBy("lon", "lat").agg(junction))
     arcs = _with_forced_splits(_arcs(rings, positions.filter("junction")))
-    judged = _judged(_shortcuts(arcs, tolerance), positions)
-    accepted = judged.limit(0)
-    for _ in range(retries):
-        accepted = accepted.union(judged.filter("NOT blocked"))
-        again = judged.filter("blocked").withColumn("forced", F.lit(1))
-        judged = _judged(_shortcuts(again, tolerance), positions)
-    return _reassembled(accepted.union(judged))
+    return _reassembled(simplify_paths(arcs, positions.drop("junction"), tolerance))

@@ -4,13 +4,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import BOUNDS, as_wkb, rectangle
 from landloom.functions.projection import WORLD
 from landloom.kernels.faces import even_odd_polygons
 from landloom.kernels.ragged import factorize, ranges
 from landloom.kernels.segments import ascending, lengths
 from landloom.kernels.wkb import to_wkb
 from landloom.operators.batches import map_batches
+from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.outlines import EDGES_TYPE, edge_sets, pack_edges, unpack_edges
+from landloom.operators.sizing import task_count
+
+EDGES_PER_TASK = 100_000
 
 
 def _cut_strips(group, segments, axis, width, lowest, highest):
@@ -94,8 +99,26 @@ def filled(rows: DataFrame) -> DataFrame:
 
 
 def clip_to_sheets(layer: DataFrame, degrees: float = 1.0) -> DataFrame:
-    """Each shape's fill on each map sheet of the globe that it reaches, as ``filled`` gives it."""
+    """Each shape's fill on each map sheet of the globe that it reaches, as ``filled`` gives it.
+
+    A sheet that lies wholly inside is just its rectangle. The other pieces are shuffled before they
+    are built, so those of a huge shape are shared among the tasks.
+    """
     pieces = cut_world(edge_sets(layer, fill_only=True).drop("digest"), degrees)
     west, south = F.col("cell_x") * degrees, F.col("cell_y") * degrees
     on_globe = (west > -180 - degrees) & (west < 180) & (south > -90 - degrees) & (south < 90)
-    return filled(pieces.filter(on_globe).drop("load"))
+    pieces = pieces.filter(on_globe).drop("load")
+    pieces, found = measured_checkpoint(pieces, n_edges=F.sum(F.size("edges")))
+
+    east, north = (F.col("cell_x") + 1) * degrees, (F.col("cell_y") + 1) * degrees
+    corners = (west, south, west, north), (west, south, east, south)
+    corners += (west, north, east, north), (east, south, east, north)
+    edge_type = pieces.schema["edges"].dataType.elementType
+    sides = F.array(*(F.struct(*side).cast(edge_type) for side in corners))
+    is_whole = (F.size("edges") == 4) & (F.sort_array("edges") == sides)
+    keys = pieces.drop("edges").columns
+    sheets = pieces.filter(is_whole).withColumns(dict(zip(BOUNDS, (west, south, east, north))))
+    sheets = sheets.withColumn("geometry", rectangle())
+    sheets = sheets.select(*keys, F.lit(degrees**2), F.lit(4 * degrees), as_wkb())
+    tasks = task_count(layer.sparkSession, found["n_edges"] or 0, EDGES_PER_TASK)
+    return filled(pieces.filter(~is_whole).repartition(tasks, *keys)).union(sheets)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.kernels.faces import even_odd_polygons
 from landloom.kernels.ragged import first_per_group, ranges
 from landloom.kernels.segments import (
     ascending,
@@ -19,7 +20,6 @@ from landloom.kernels.shapes import signed_areas
 from landloom.operators.batches import map_shapes
 from landloom.operators.cover import cover_join
 from landloom.operators.lineage import checkpoint
-from landloom.operators.validity import fills
 
 _PATCHES_PER_STEP = 1 << 14
 # A fill counts as a sliver if the square on its box is this many times its area.
@@ -28,7 +28,7 @@ _SLIVER_RATIO = 300
 
 def _fill_edges(shapes):
     """(shape, corner of its box, edge relative to that corner), with the fill on the left."""
-    filled = fills(shapes)
+    filled = even_odd_polygons(*shapes.ring_edges(), len(shapes))
     ring, edges = filled.edges()
     backward = (signed_areas(ring, edges, len(filled.ring_part)) > 0) != filled.is_shell
     edges = np.where(backward[ring, None], np.roll(edges, 2, axis=1), edges)
@@ -110,7 +110,8 @@ def _deepest_spots(least_area, share, shapes):
     Clearance grows no faster than the distance from a patch's centre, and no point of a patch is
     farther from the centre's nearest edge than all of its corners are.
     """
-    (edge_shape, edges), filled = shapes.ring_edges(), fills(shapes)
+    edge_shape, edges = shapes.ring_edges()
+    filled = even_odd_polygons(edge_shape, edges, len(shapes))
     large, nearest_edge = filled.areas() > least_area, outline_distance(edge_shape, edges)
     shape, corners = _starting_patches(filled)
     pending = [(shape[large[shape]], corners[large[shape]])]

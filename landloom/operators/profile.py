@@ -11,6 +11,7 @@ from landloom.functions.text import named, quoted
 from landloom.operators.columns import existing
 from landloom.operators.crs import crs_of
 from landloom.operators.validity import with_quality_flags
+from landloom.session import side_by_side
 
 Key = Sequence[str]
 
@@ -75,7 +76,7 @@ def audit_keys(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
 
 
 def layer_profile(
-    layer: DataFrame, fields: Sequence[str] = (), key: Key = (), **facts
+    layer: DataFrame, fields: Sequence[str] = (), key: Key = (), mostly_points=False, **facts
 ) -> DataFrame:
     """One row: ``rows``, ``cols``, ``crs``, the geometry faults and the nulls of some fields.
 
@@ -84,7 +85,7 @@ def layer_profile(
     """
     facts = {"cols": len(layer.columns), "crs": str(crs_of(layer)), **facts}
     needed = dict.fromkeys([*existing(layer, fields), *key, "geometry"])
-    flagged = with_quality_flags(layer.selectExpr(*map(quoted, needed)))
+    flagged = with_quality_flags(layer.selectExpr(*map(quoted, needed)), mostly_points)
     counts = F.count("*").alias("rows"), *fault_counts(), *null_counts(layer, fields)
     profile = flagged.groupBy(*map(named, key)).agg(*counts)
     if key:
@@ -119,5 +120,9 @@ def compare_layers(
     order += ["duplicate_rows_on_key"] if key else []
     order += [f"nulls_{name}" for name in fields if name in {*raw.columns, *standardized.columns}]
     position = F.array_position(F.lit(order), F.col("check")).cast("int").alias("position")
-    before, after = checks(raw, "raw", **raw_facts), checks(standardized, "standardized")
+    before, after = side_by_side(
+        raw.sparkSession,
+        lambda: checks(raw, "raw", **raw_facts),
+        lambda: checks(standardized, "standardized"),
+    )
     return before.join(after, "check", "full").fillna("n/a").select(position, "*")

@@ -30,9 +30,9 @@ def usable_shapes(layer: DataFrame) -> DataFrame:
     return map_shapes(layer, lambda shapes: [np.flatnonzero(shapes.usable)], "", keep_geometry=True)
 
 
-def without_bad_shapes(layer: DataFrame) -> DataFrame:
-    """Drop missing, empty and invalid shapes."""
-    flagged = with_quality_flags(layer, keep_geometry=True)
+def without_bad_shapes(layer: DataFrame, mostly_points: bool = False) -> DataFrame:
+    """Drop missing, empty and invalid shapes. The others come back decoded."""
+    flagged = with_quality_flags(layer, mostly_points)
     good = flagged.filter(~F.col("is_empty") & ~F.col("is_invalid"))
     return good.select(*map(named, layer.columns))
 
@@ -49,11 +49,16 @@ class SampleRule:
     fallback_rows: int
     cap: int | None = None
 
-    def apply(self, layer: DataFrame, order: Order) -> DataFrame:
+    def matches(self, layer: DataFrame) -> Column:
+        """The rows that the sample is the start of."""
         for column in existing(layer, list(self.candidates)):
-            matches = where_equal(layer, column, self.candidates[column])
-            return matches if self.cap is None else first_rows(matches, order, self.cap)
-        return first_rows(layer, order, self.fallback_rows)
+            return named(column) == self.candidates[column]
+        return F.lit(True)
+
+    def apply(self, layer: DataFrame, order: Order) -> DataFrame:
+        limit = self.cap if existing(layer, list(self.candidates)) else self.fallback_rows
+        matching = layer.filter(self.matches(layer))
+        return matching if limit is None else first_rows(matching, order, limit)
 
 
 def _edge_count(path: Column, test) -> Column:

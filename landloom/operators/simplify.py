@@ -1,106 +1,83 @@
-"""Simplify each shape on its own for small-scale web maps, without making it invalid."""
+"""Simplify each shape on its own for small-scale web maps, without making it invalid.
 
-from dataclasses import replace
+Rings are rows. They are simplified against the other positions of their shape, and grouped again.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.functions.geometry import GEOMETRY_TYPE
+from landloom.functions import geometry as G
 from landloom.functions.projection import MERCATOR_MAX_LATITUDE, MERCATOR_RADIUS_M
-from landloom.kernels.ragged import offsets, ranges, run_starts
-from landloom.kernels.segments import close_pairs, group_boxes, in_fill, segment_distance
-from landloom.kernels.shapes import to_structs
-from landloom.operators.batches import map_shapes
-from landloom.operators.validity import faults
-
-
-def douglas_peucker(xy, start, stop, tolerance, forced):
-    """Split spans of positions at their farthest vertex until each is within the tolerance.
-
-    A span is split at least ``forced`` levels deep. Returns the final (start, stop) in order.
-    """
-    done = [(start[:0], stop[:0])]
-    while len(start):
-        bent = stop - start > 1
-        done.append((start[~bent], stop[~bent]))
-        start, stop, forced = start[bent], stop[bent], forced[bent]
-        span, at = ranges(start + 1, stop)
-        gap = segment_distance(xy[at], np.hstack([xy[start], xy[stop]])[span])
-        widest = np.maximum.reduceat(gap, offsets(stop - start - 1)[:-1])
-        peaks = np.flatnonzero(~(gap < widest[span]))
-        peak, split = at[peaks[run_starts(span[peaks])]], ~(widest <= tolerance) | (forced > 0)
-        done.append((start[~split], stop[~split]))
-        start, stop = np.append(start[split], peak[split]), np.append(peak[split], stop[split])
-        forced = np.tile(forced[split] - 1, 2)
-    return tuple(np.sort(np.concatenate(ends)) for ends in zip(*done))
-
-
-def _jumping(shapes, kept, start, stop):
-    """Which shortcuts leave a kept vertex of their shape on the wrong side (Saalfeld, 1999)."""
-    xy, shape = shapes.xy, shapes.position_shape
-    span, at = ranges(start, stop + 1)
-    loops = np.hstack([xy[at], xy[np.where(at == stop[span], start[span], at + 1)]])
-    vertex = np.flatnonzero(kept & np.isin(shape, shape[start]))
-    swept_boxes = group_boxes(span, xy[at], xy[at], len(start))
-    low, high = (np.vstack([corner, xy[vertex]]) for corner in swept_boxes)
-    i, j = np.sort(close_pairs(np.append(shape[start], shape[vertex]), low, high), axis=0)
-    mixed = (i < len(start)) & (j >= len(start))
-    i, spot = i[mixed], xy[vertex[j[mixed] - len(start)]]
-    other = (spot != xy[start[i]]).any(axis=1) & (spot != xy[stop[i]]).any(axis=1)
-    touches = segment_distance(spot, np.hstack([xy[start[i]], xy[stop[i]]])) < 1e-12
-    swept = other & (touches | in_fill(i, np.tile(spot, 2), span, loops))
-    return np.bincount(i[swept], minlength=len(start)) > 0
-
-
-def _on_mercator_map(shapes):
-    """(the shapes with clamped latitudes where that keeps them valid, their Mercator positions)."""
-    lon, lat = shapes.xy.T
-    on_map = np.clip(lat, -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE)
-    flat = np.column_stack([np.radians(lon), np.arcsinh(np.tan(np.radians(on_map)))])
-    polar = np.unique(shapes.position_shape[on_map != lat])
-    clamped = replace(shapes, xy=np.column_stack([lon, on_map]))
-    crushed = polar[faults(clamped.take(polar)) != ""]
-    return clamped.put(crushed, shapes.take(crushed)), MERCATOR_RADIUS_M * flat
-
-
-def simplified(shapes, metres):
-    """Simplify a batch of valid shapes. Distances are Mercator metres; validity is in degrees.
-
-    While a result is invalid, the shortcuts to blame are split again, or all of them if no
-    single one is.
-    """
-    shapes, flat = _on_mercator_map(shapes)
-    ends = offsets(shapes.position_counts)
-    start, stop = ends[:-1], ends[1:] - 1
-    closed = (shapes.xy[start] == shapes.xy[stop]).all(axis=1)
-    start, stop = douglas_peucker(flat, start, stop, metres, forced=closed * shapes.ring_dim)
-    kept, suspects = np.zeros(len(flat), bool), np.arange(len(shapes))
-    while True:
-        kept[start] = kept[stop] = True
-        result = shapes.keep_positions(kept)
-        suspects = suspects[faults(result.take(suspects)) != ""]
-        open_spans = np.isin(shapes.position_shape[start], suspects) & (stop - start > 1)
-        if not open_spans.any():
-            return result
-        start, stop = start[open_spans], stop[open_spans]
-        shape, blamed = shapes.position_shape[start], _jumping(shapes, kept, start, stop)
-        blamed |= ~np.isin(shape, shape[blamed])
-        forced = np.ones(blamed.sum(), int)
-        finer = douglas_peucker(flat, start[blamed], stop[blamed], metres, forced)
-        start, stop = np.append(start[~blamed], finer[0]), np.append(stop[~blamed], finer[1])
+from landloom.functions.text import named
+from landloom.operators.lineage import checkpoint
+from landloom.operators.shortcuts import joined_path, listed_by, simplify_paths
+from landloom.operators.validity import checked
+
+
+def _in_mercator(xy: np.ndarray) -> np.ndarray:
+    lon, lat = xy[:, 0], np.clip(xy[:, 1], -MERCATOR_MAX_LATITUDE, MERCATOR_MAX_LATITUDE)
+    stretched = np.arcsinh(np.tan(np.radians(lat)))
+    return MERCATOR_RADIUS_M * np.column_stack([np.radians(lon), stretched])
+
+
+def _checked_on_map(layer: DataFrame) -> DataFrame:
+    """``checked``, with the latitudes of valid shapes clamped where that keeps them valid."""
+    rows, limit = checked(layer), MERCATOR_MAX_LATITUDE
+    beyond = F.exists(F.array(G.bounds()), lambda box: F.greatest(box.ymax, -box.ymin) > limit)
+    is_polar = F.isnull("_check.fault") & beyond.eqNullSafe(True)
+    polar = rows.filter(is_polar)
+    if polar.isEmpty():
+        return rows
+    clamped = G.map_positions(lambda x, y: (x, F.greatest(F.least(y, F.lit(limit)), F.lit(-limit))))
+    both = polar.withColumn("_whole", F.struct("geometry", "_check")).drop("_check")
+    check = F.col("_check").withField("shape", F.col("_whole._check.shape"))
+    on_map = F.struct("geometry", check.alias("_check"))
+    chosen = F.when(F.isnull("_check.fault"), on_map).otherwise(F.col("_whole"))
+    moved = checked(G.with_geometry(both, clamped))
+    moved = moved.withColumns({name: chosen[name] for name in ("geometry", "_check")})
+    return rows.filter(~is_polar).unionByName(checkpoint(moved.drop("_whole")))
 
 
 def simplify_shapes(layer: DataFrame, metres: float = 5000) -> DataFrame:
     """Drop the vertices that lie within ``metres`` of the simpler outline in Web Mercator.
 
-    A valid shape stays valid and keeps its type, polygons and holes; a shortcut that would break
-    it is refined until it does not. Latitudes are clamped to the Mercator map, unless that alone
+    A valid shape stays valid and keeps its type, polygons and holes; a shortcut that could break
+    it is refined until it cannot. Latitudes are clamped to the Mercator map, unless that alone
     would crush the shape. Invalid shapes pass unchanged, and neighbours may drift apart.
     """
-
-    def simplify(shapes):
-        valid = np.flatnonzero(faults(shapes) == "")
-        result = shapes.put(valid, simplified(shapes.take(valid), metres))
-        return np.arange(len(shapes)), to_structs(result)
-
-    return map_shapes(layer, simplify, f"geometry {GEOMETRY_TYPE}")
+    rows = _checked_on_map(layer)
+    valid = rows.filter(F.isnull("_check.fault"))
+    ring = ["shape", "part", "ring"]
+    paths = checkpoint(
+        valid.selectExpr("_check.shape", "posexplode(geometry.parts) AS (part, member)")
+        .selectExpr("shape", "part", "member.dim", "posexplode(member.rings) AS (ring, path)")
+        .selectExpr(*ring, "dim", f"{G.without_repeats_sql('path')} AS points")
+    )
+    vertices = paths.filter("dim = 2").selectExpr("shape", "inline(slice(points, 2, size(points)))")
+    positions = vertices.union(valid.selectExpr("_check.shape", "inline(_check.touch)"))
+    forced = "if(points[0] = element_at(points, -1), int(dim), 0) AS forced"
+    pieces = simplify_paths(
+        paths.selectExpr(*ring, "points", forced),
+        positions.toDF("shape", "lon", "lat"),
+        metres,
+        on=["shape"],
+        project=_in_mercator,
+    )
+    simple = (
+        pieces.repartition("shape")
+        .groupBy(*ring)
+        .agg(joined_path(F.col("kept"), "start").alias("path"))
+        .groupBy("shape", "part")
+        .agg(listed_by(F.col("path"), "ring").alias("rings"))
+        .groupBy(F.col("shape").alias("_shape"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "rings"))).alias("_rings"))
+    )
+
+    def with_simple_rings(part, place):
+        return part.withField("rings", F.coalesce(F.col("_rings")[place], part["rings"]))
+
+    parts = F.transform("geometry.parts", with_simple_rings)
+    geometry = F.col("geometry").withField("parts", parts)
+    joined = rows.join(simple, F.col("_check.shape") == F.col("_shape"), "left")
+    return G.with_geometry(joined, geometry).select(*map(named, layer.columns))

@@ -4,6 +4,8 @@ A *tile feature* is a row with ``zoom``, ``tile_x``, ``tile_y`` and ``rings`` of
 tile units, counted from the tile's upper-left corner.
 """
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +16,29 @@ from landloom.kernels.ragged import offsets, pack_lists, pack_structs
 from landloom.kernels.shapes import stack
 from landloom.operators.batches import map_shapes
 from landloom.operators.grid import cut_cells
-from landloom.operators.simplify import douglas_peucker
+from landloom.operators.shortcuts import douglas_peucker
 from landloom.operators.tiles import TILE, at_zooms
 
 EXTENT_BITS = 12
 EXTENT = 1 << EXTENT_BITS
 
-_ROUNDING_PASSES = 6
+_PASSES_PER_STEP = 6
 
 
 def _on_whole_units(piece, segments, size):
-    """Snap outlines to whole units, mending the crossings that this causes."""
+    """Snap outlines to whole units, mending the crossings that this causes until none is left.
+
+    A piece whose edges keep crossing anew is snapped ever more coarsely. That ends at the latest
+    with the corners of its tile, whose diagonals cross on a whole unit.
+    """
     shapes = even_odd_polygons(piece, np.round(segments), size)
-    for _ in range(_ROUNDING_PASSES):
+    for attempt in count():
         rough = np.unique(shapes.position_shape[(shapes.xy % 1 != 0).any(axis=1)])
         if not len(rough):
-            break
-        piece, segments = shapes.take(rough).ring_edges()
-        shapes = shapes.put(rough, even_odd_polygons(piece, np.round(segments), len(rough)))
-    return shapes
+            return shapes
+        (piece, segments), step = shapes.take(rough).ring_edges(), 1 << attempt // _PASSES_PER_STEP
+        snapped = even_odd_polygons(piece, np.round(segments / step) * step, len(rough))
+        shapes = shapes.put(rough, snapped)
 
 
 def _map_shares(shapes):
@@ -68,7 +74,7 @@ def polygon_features(layer: DataFrame, max_zoom: int) -> DataFrame:
         by_zoom = (_tile_polygons(shapes, shares, zoom) for zoom in range(max_zoom + 1))
         *numbers, polygons = zip(*by_zoom)
         polygons = stack(polygons)
-        points = pack_structs(np.round(polygons.xy).astype(np.int32), "xy")
+        points = pack_structs(polygons.xy.astype(np.int32), "xy")
         counts = np.bincount(polygons.ring_shape, minlength=len(polygons))
         rings = pack_lists(counts, pack_lists(polygons.position_counts, points))
         return *map(np.concatenate, numbers), rings

@@ -1,123 +1,65 @@
 """Check shapes against the planar OGC rules, and repair those that break them.
 
-Validity concerns one shape at a time, so both steps run where the rows already are.
+What one row shows by itself is checked by column expressions, and the rest by the joins of
+``ring_checks``. Only the shapes that fail are handed to the array code that rebuilds them.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from landloom.functions.geometry import GEOMETRY_TYPE
-from landloom.kernels.faces import Mesh, even_odd_polygons
-from landloom.kernels.ragged import component_roots, factorize, odd_rows, offsets
-from landloom.kernels.segments import boxes, close_pairs, in_fill, orientation, ray_crossings
-from landloom.kernels.shapes import (
-    COLLECTION,
-    MISSING,
-    MULTIPOLYGON,
-    POLYGON,
-    gather,
-    points,
-    single_parts,
-    to_structs,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landloom.functions.geometry import GEOMETRY_TYPE, decoded, is_empty, is_usable
+from landloom.functions.points import split_points
+from landloom.kernels.faces import Mesh
+from landloom.kernels.segments import in_fill
+from landloom.kernels.shapes import gather, points, single_parts, stack, to_structs
 from landloom.operators.batches import map_shapes
-
-
-def _scopes(shapes):
-    """Which parts are judged together: those of one MultiPolygon, even inside a collection."""
-    first = offsets(shapes.part_counts)
-    alone = shapes.kind[shapes.part_shape] == COLLECTION
-    scope = np.where(alone, np.arange(len(alone)), first[shapes.part_shape])
-    for row, codes in shapes.nesting.items():
-        part = first[row]
-        for kind, count in zip(codes[::2], codes[1::2]):
-            if kind == MULTIPOLYGON:
-                scope[part : part + count] = part
-            part += kind <= POLYGON
-    return scope
-
-
-def _contacts(scope, edges):
-    """Edges that cross, edges that overlap, and (edge, edge, position) where two only touch."""
-    low, high = boxes(edges)
-    i, j = close_pairs(scope, low, high)
-    line, other = np.concatenate([i, i, j, j]), np.concatenate([j, j, i, i])
-    ends = np.vstack([*np.hsplit(edges.take(j, axis=0), 2), *np.hsplit(edges.take(i, axis=0), 2)])
-    side = orientation(*np.hsplit(edges.take(line, axis=0), 2), ends)
-    j_start, j_stop, i_start, i_stop = side.reshape(4, -1)
-    crossing = i[(j_start * j_stop < 0) & (i_start * i_stop < 0)]
-
-    in_line = (j_start == 0) & (j_stop == 0)
-    i, j = i[in_line], j[in_line]
-    overlapping = i[(np.minimum(high[i], high[j]) > np.maximum(low[i], low[j])).any(axis=1)]
-
-    on = np.flatnonzero(side == 0)
-    spots, box = ends.take(on, axis=0), (low.take(line[on], axis=0), high.take(line[on], axis=0))
-    within = np.logical_and(*(np.clip(spots, *box) == spots).T)
-    return crossing, overlapping, (line[on[within]], other[on[within]], spots[within])
-
-
-def _misplaced(shapes, ring, scope, edges, touching, spots):
-    """Rings on the wrong side of another ring, tested at their start and after each touch."""
-    starts = np.unique(ring, return_index=True)[1]
-    starts = starts[np.bincount(scope[starts])[scope[starts]] > 1]
-    onward = (spots != edges[touching, 2:]).any(axis=1)
-    along = np.append(starts, touching[onward])
-    probes = np.hstack([np.vstack([edges[starts, :2], spots[onward]]), edges[along, 2:]])
-    probe, wall = ray_crossings(scope[along], probes, scope, edges)
-    inside = odd_rows(probe, ring[wall])
-    inside = inside[ring[wall[inside]] != ring[along[probe[inside]]]]
-    probe, around, tested = probe[inside], ring[wall[inside]], ring[along]
-
-    own = shapes.ring_part[around] == shapes.ring_part[tested[probe]]
-    held = np.bincount(probe[own & shapes.is_shell[around]], minlength=len(along)) > 0
-    yield "hole outside its shell", tested[~held & ~shapes.is_shell[tested]]
-    yield "ring inside a hole", tested[probe[own & ~shapes.is_shell[around]]]
-    foreign = odd_rows(probe[~own], shapes.ring_part[around[~own]])
-    yield "polygons overlap", tested[probe[~own][foreign]]
-
-
-def _in_touch_loops(ring, part, spots):
-    """Rings of one polygon that touch in a closed chain, which cuts its interior in two."""
-    spot, distinct = factorize(part, *spots.T)
-    rings, node = np.unique(ring, return_inverse=True)
-    link, size = factorize(node, spot)[1], len(rings) + len(distinct)
-    root = component_roots(size, node[link], len(rings) + spot[link])
-    looped = np.bincount(root[node[link]], minlength=size) >= np.bincount(root, minlength=size)
-    return rings[looped[root[: len(rings)]]]
-
-
-def _faulty_rings(shapes):
-    """(fault, rings that have it), the most basic faults first."""
-    ring, edges = shapes.edges()
-    n_edges = np.bincount(ring, minlength=len(shapes.ring_part))
-    yield "too few distinct positions", n_edges < np.array([0, 1, 3])[shapes.ring_dim]
-
-    closed = shapes.ring_dim[ring] == 2
-    ring, edges = ring[closed], edges[closed]
-    part = shapes.ring_part[ring]
-    scope = _scopes(shapes)[part]
-    crossing, overlapping, (edge, other, spots) = _contacts(scope, edges)
-    yield "edges cross", ring[crossing]
-    yield "edges run along each other", ring[overlapping]
-
-    same, apart = ring[edge] == ring[other], np.abs(edge - other)
-    yield "ring touches itself", ring[edge[same & (apart > 1) & (apart < n_edges[ring[edge]] - 1)]]
-
-    touching, spots = np.append(edge[~same], other[~same]), np.tile(spots[~same], (2, 1))
-    yield from _misplaced(shapes, ring, scope, edges, touching, spots)
-    yield "interior is disconnected", _in_touch_loops(ring[touching], part[touching], spots)
-
-
-def faults(shapes):
-    """One fault of each shape in a batch, or '' for a valid one."""
-    found = np.full(len(shapes), "", object)
-    for fault, rings in reversed(list(_faulty_rings(shapes))):
-        found[shapes.ring_shape[rings]] = fault
-    found[~shapes.finite] = "coordinate is not finite"
-    found[shapes.kind == MISSING] = "null or unreadable"
-    return found
+from landloom.operators.lineage import checkpoint
+from landloom.operators.ring_checks import ring_findings
+from landloom.operators.sizing import measured_side
+
+
+def _plain_fault() -> Column:
+    """A fault that shows without comparing edges. A line needs two positions and a ring three."""
+    enough = "size(array_distinct(slice(path, 1, 3))) > part.dim"
+    others = "array(filter(path, at -> at != path[0]))"
+    more = "if(part.dim = 1, size(rest) > 0, exists(rest, at -> at != rest[0]))"
+    sound = f"forall(part.rings, path -> {enough} OR forall({others}, rest -> {more}))"
+    return (
+        F.when(F.isnull("geometry"), "null or unreadable")
+        .when(~is_usable() & ~is_empty(), "coordinate is not finite")
+        .when(~F.expr(f"forall(geometry.parts, part -> {sound})"), "too few distinct positions")
+    )
+
+
+def checked(layer: DataFrame) -> DataFrame:
+    """The decoded layer with ``_check``: a number for the ``shape``, one ``fault`` or null, and
+    the positions at which its rings ``touch``, if any."""
+    marks = {"_shape": F.monotonically_increasing_id(), "_fault": _plain_fault()}
+    numbered = checkpoint(decoded(layer).withColumns(marks))
+    sound = numbered.filter(F.isnull("_fault"))
+    findings = ring_findings(sound.selectExpr("_shape AS shape", "geometry"))
+    findings = measured_side(findings.toDF("_shape", "_ring_fault", "_touch"))
+    check = "struct(_shape AS shape, coalesce(_fault, _ring_fault) AS fault, _touch AS touch)"
+    joined = numbered.join(findings, "_shape", "left").withColumn("_check", F.expr(check))
+    return joined.drop("_shape", "_fault", "_ring_fault", "_touch")
+
+
+def with_quality_flags(layer: DataFrame, mostly_points: bool = False) -> DataFrame:
+    """Decode the geometry and add ``is_null``, ``is_empty``, ``is_invalid`` and its ``reason``.
+
+    A missing shape is both null and invalid. An empty one is valid. So is a finite point, and with
+    ``mostly_points`` those bypass the check.
+    """
+    if mostly_points:
+        finite_points, others = split_points(layer)
+        rows = checked(others).unionByName(finite_points, allowMissingColumns=True)
+    else:
+        rows = checked(layer)
+    reason = F.col("_check.fault")
+    flags = {"is_null": F.isnull("geometry"), "is_empty": is_empty()}
+    flags |= {"is_invalid": reason.isNotNull(), "reason": reason}
+    return rows.withColumns(flags).drop("_check")
 
 
 def _bare_lines(mesh):
@@ -134,10 +76,17 @@ def _bare_lines(mesh):
 
 
 def rebuilt(shapes):
-    """Valid shapes with the same even-odd fill. What the fill misses stays as lines and points."""
+    """Valid shapes with the same even-odd fill. What the fill misses stays as lines and points.
+
+    A shape whose crossings cannot be resolved is returned as it is.
+    """
     ring, segments = shapes.outline()
     shape = shapes.ring_shape[ring]
-    mesh = Mesh(shape, segments)
+    try:
+        mesh = Mesh(shape, segments)
+    except ArithmeticError:
+        halves = np.array_split(np.arange(len(shapes)), 2)
+        return shapes if len(shapes) == 1 else stack([rebuilt(shapes.take(h)) for h in halves])
     dots = np.unique(ring, return_index=True)[1]
     dots = dots[~np.isin(ring[dots], ring[mesh.source])]
     walls = mesh.segments(mesh.tail, mesh.head)
@@ -146,36 +95,6 @@ def rebuilt(shapes):
     return gather(len(shapes), mesh.fill(), _bare_lines(mesh), bare_points)
 
 
-def repaired(shapes):
-    """(which shapes needed repair, the batch with those repaired)."""
-    broken = (faults(shapes) != "") & shapes.finite & (shapes.kind != MISSING)
-    rows = np.flatnonzero(broken)
-    return broken, shapes.put(rows, rebuilt(shapes.take(rows)))
-
-
-def fills(shapes):
-    """The even-odd fill of each shape as valid polygons. Most shapes are that already."""
-    areal = np.isin(shapes.kind, (POLYGON, MULTIPOLYGON))
-    rows = np.flatnonzero(~areal | (faults(shapes) != ""))
-    return shapes.put(rows, even_odd_polygons(*shapes.take(rows).ring_edges(), len(rows)))
-
-
-def with_quality_flags(layer: DataFrame, keep_geometry: bool = False) -> DataFrame:
-    """Add ``is_null``, ``is_empty``, ``is_invalid`` and the ``reason`` for the last.
-
-    A missing shape is both null and invalid. An empty one is valid.
-    """
-
-    def flags(shapes):
-        found, missing = faults(shapes), shapes.kind == MISSING
-        empty = ~missing & (shapes.n_positions == 0)
-        reason = pa.array(found, pa.string(), mask=found == "")
-        return np.arange(len(shapes)), missing, empty, found != "", reason
-
-    adds = "is_null boolean, is_empty boolean, is_invalid boolean, reason string"
-    return map_shapes(layer, flags, adds, keep_geometry)
-
-
 def make_valid(layer: DataFrame) -> DataFrame:
     """Repair the invalid shapes and mark them ``repaired``. The geometry comes back decoded.
 
@@ -184,10 +103,13 @@ def make_valid(layer: DataFrame) -> DataFrame:
     """
 
     def repair(shapes):
-        broken, result = repaired(shapes)
-        invalid = ~shapes.finite | (shapes.kind == MISSING)
-        invalid[broken] = faults(result.take(np.flatnonzero(broken))) != ""
-        return np.arange(len(shapes)), broken, invalid, to_structs(result)
+        return np.arange(len(shapes)), to_structs(rebuilt(shapes))
+
+    def marked(rows, repaired):
+        marks = {"repaired": F.lit(repaired), "is_invalid": F.isnotnull("_check.fault")}
+        return rows.withColumns(marks).selectExpr("* EXCEPT (geometry, _check)", "geometry")
 
-    adds = f"repaired boolean, is_invalid boolean, geometry {GEOMETRY_TYPE}"
-    return map_shapes(layer, repair, adds)
+    rows = checked(layer)
+    broken = F.isnotnull("_check.fault") & is_usable()
+    mended = map_shapes(rows.filter(broken).drop("_check"), repair, f"geometry {GEOMETRY_TYPE}")
+    return marked(rows.filter(~broken), False).union(marked(checked(mended), True))

@@ -1,5 +1,7 @@
 """The single steps that the larger jobs are made of, each as a job of its own for ad hoc use."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from landloom.plans.ingest import deliveries
 from landloom.plans.inputs import HOME, HOME_ENVELOPE, Country, by_layer, whole_layer
 from landloom.plans.standardize import AUDITED_FIELDS, CITY_TYPES, REGION_KEYS, REGION_TYPES
 from landloom.plans.storage import WEB_CITY_ATTRIBUTES, WEB_REGION_ATTRIBUTES
+from landloom.session import side_by_side
 from landloom.sources import catalog, geojson, geoparquet, reports
 from landloom.sources.tables import read_table
 
@@ -170,7 +173,7 @@ def non_empty_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sound_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the cities whose geometry is missing, empty or invalid."""
     layer = whole_layer(spark, data_dir, "cities").select("city_id", "name", "geometry")
-    return with_lonlat(selection.without_bad_shapes(layer)).drop("geometry")
+    return with_lonlat(selection.without_bad_shapes(layer, mostly_points=True)).drop("geometry")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +203,13 @@ def rounded_urban_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geometry_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, the CRS and the geometry faults of each stored layer."""
-    layers = {n: whole_layer(spark, data_dir, n) for n in ("admin1", "cities", "urban_areas")}
-    return by_layer({name: profile.layer_profile(layer) for name, layer in layers.items()})
+    names = ("admin1", "cities", "urban_areas")
+
+    def profile_of(name):
+        layer = whole_layer(spark, data_dir, name)
+        return profile.layer_profile(layer, mostly_points=name == "cities")
+
+    return by_layer(dict(zip(names, side_by_side(spark, *(partial(profile_of, n) for n in names)))))
 
 
 def region_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ PROFILED_CITY_FIELDS = ("name", "adm0name", "sov_a3", "pop_max")
 def flag_geometry_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every region and built-up area as null, empty or invalid, with the reason."""
     layers = {"admin1": regions(spark, data_dir), "urban_areas": urban_areas(spark, data_dir)}
-    return with_quality_flags(by_layer(layers).withColumnRenamed("region_id", "feature_id"))
+    features = by_layer(layers).withColumnRenamed("region_id", "feature_id")
+    return with_quality_flags(features).drop("geometry")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Properties of the array code on random shapes, whose coarse grid makes touches common."""
+"""Properties on random shapes, whose coarse grid makes touches common."""
+
+import json
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landloom.functions.geojson import as_geojson, from_geojson
+from landloom.functions.geometry import as_wkb, decoded
 from landloom.kernels.wkb import read_shapes, to_wkb
-from landloom.operators.simplify import simplified
-from landloom.operators.validity import faults, repaired
+from landloom.operators.simplify import simplify_shapes
+from landloom.operators.validity import make_valid, with_quality_flags
 from tests.support import earth
 from tests.support import shapes as S
 from tests.support.simplified import assert_simplified
@@ -55,31 +60,80 @@ def test_a_cut_short_blob_is_missing(shape, data):
     assert _listed(read_shapes(pa.array([cut, blob]))) == [None, shape]
 
 
-@repeatable
-@given(shapes=st.lists(anything, max_size=4))
-def test_validity_agrees_with_jts(jts, shapes):
-    assert [not fault for fault in faults(_batch(shapes))] == list(map(jts.is_valid, shapes))
+def _drawn(strategy, count: int) -> list:
+    """Examples of a strategy, so that one Spark job can take them all."""
+    examples = []
+    note = given(strategy)(lambda shape: examples.append(shape))
+    settings(repeatable, max_examples=count)(note)()
+    return examples
 
 
-@repeatable
-@given(shapes=st.lists(areal, max_size=3), scale=st.sampled_from([1, 0.1, 1e-4]))
-def test_repair_is_valid_keeps_the_fill_and_settles(jts, shapes, scale):
+def _nearly_valid(count: int) -> list[dict]:
+    """Squares with small triangles as holes and as further parts, which often touch."""
+    chance = random.Random(3)
+
+    def triangle():
+        x, y = chance.randint(0, 4), chance.randint(0, 4)
+        corners = [
+            [float(x + chance.randint(0, 2)), float(y + chance.randint(0, 2))] for _ in "abc"
+        ]
+        return corners + corners[:1]
+
+    def shape():
+        square = S.box(0.0, 0.0, 5.0, 5.0)["coordinates"]
+        hole = S.box(1.0, 1.0, 4.0, 4.0)["coordinates"]
+        triangles = [triangle() for _ in range(chance.randint(1, 3))]
+        apart = [[each] for each in triangles]
+        ways = [square + triangles], [square + hole + triangles], apart, [square + hole, *apart]
+        parts = chance.choice(ways)
+        return {"type": "MultiPolygon", "coordinates": parts}
+
+    return [shape() for _ in range(count)]
+
+
+def _layer(spark, shapes):
+    return spark.createDataFrame([*enumerate(map(S.to_wkb, shapes))], "id long, geometry binary")
+
+
+def _shapes_of(layer) -> list[dict]:
+    return [S.from_wkb(blob) for _, blob in sorted(layer.select("id", as_wkb()).collect())]
+
+
+def test_geojson_round_trip(spark):
+    lines = _typed("MultiLineString", st.lists(ring | st.just([]), max_size=2))
+    points = _typed("MultiPoint", st.lists(position, max_size=2))
+    shapes = _drawn(st.recursive(single | lines | points, _collections), 400)
+    layer = decoded(_layer(spark, shapes)).withColumn("text", as_geojson())
+    for row in layer.withColumn("parsed", from_geojson("text")).collect():
+        assert json.loads(row.text) == shapes[row.id] and row.parsed == row.geometry
+
+
+def test_validity_agrees_with_jts(spark, jts):
+    shapes = _drawn(anything, 600) + _nearly_valid(3000)
+    shapes += [S.collection(S.point(0, 0), *shapes[at : at + 2]) for at in range(600, 900)]
+    flags = with_quality_flags(_layer(spark, shapes)).select("id", "reason").collect()
+    assert [shapes[at] for at, reason in flags if jts.is_valid(shapes[at]) != (not reason)] == []
+    assert len({reason for _, reason in flags}) == 9
+
+
+@pytest.mark.parametrize("scale", [1, 0.1, 1e-4])
+def test_repair_is_valid_and_keeps_the_fill(spark, jts, scale):
     def placed(x, y):
         return x * scale + 100, y * scale - 40
 
-    _, batch = repaired(_batch([S.moved(shape, placed) for shape in shapes]))
-    assert not repaired(batch)[0].any()
+    shapes = _drawn(areal, 150)
+    repaired = make_valid(_layer(spark, [S.moved(shape, placed) for shape in shapes]))
+    assert repaired.filter("is_invalid").isEmpty()
     probes = np.random.default_rng(0).uniform(0, 6, (12, 2))
-    for before, after in zip(shapes, _listed(batch)):
+    for before, after in zip(shapes, _shapes_of(repaired), strict=True):
         assert jts.is_valid(after) and S.is_empty(after) == S.is_empty(before)
         assert all(S.covers(after, *placed(*at)) == S.covers(before, *at) for at in probes)
 
 
 @pytest.mark.parametrize("metres", [30_000, 200_000])
-@repeatable
-@given(shapes=st.lists(areal, max_size=3))
-def test_simplified_shapes_stay_valid(jts, metres, shapes):
-    _, valid = repaired(_batch(shapes))
-    for before, after in zip(_listed(valid), _listed(simplified(valid, metres))):
+def test_simplified_shapes_stay_valid(spark, jts, metres):
+    valid = _shapes_of(make_valid(_layer(spark, _drawn(areal, 450) + _nearly_valid(500))))
+    simple = _shapes_of(simplify_shapes(_layer(spark, valid), metres))
+    for before, after in zip(valid, simple, strict=True):
         assert jts.is_valid(after)
         assert_simplified(*(S.moved(shape, earth.to_mercator) for shape in (before, after)), metres)
