@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from landloom.jobs import JOBS
+from landloom.jobs import COMMANDS
 from landloom.plans.inputs import Country
 from landloom.session import build_session
 
@@ -30,16 +30,18 @@ def _option(parameter: inspect.Parameter) -> dict:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landloom", description="Run one Landloom job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
         command.add_argument("--explain", action="store_true", help="print the plan of those rows")
         command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_option(parameter))
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, help="a folder")
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, default=parameter.default, **_option(parameter))
     return parser
 
 
@@ -50,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
-    rows = JOBS[job](spark, **options)
+    rows = COMMANDS[job](spark, **options)
     if explain:
         rows.explain("formatted")
     if result:

@@ -21,7 +21,9 @@ from landloom.plans import (
     shapes,
     standardize,
     storage,
+    trips,
     updates,
+    upkeep,
     web_map,
 )
 from landloom.streaming import cities, fixes
@@ -42,6 +44,7 @@ JOB_MODULES = (
     overlays,
     web_map,
     updates,
+    trips,
     estimates,
     cities,
     fixes,
@@ -62,3 +65,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
 }
+
+# What the command line offers: the jobs, and the steps that work on folders of the user's choice.
+COMMANDS = JOBS | {
+    step.__name__: step
+    for step in (upkeep.audit_layer, upkeep.reload_inboxes, upkeep.harmonise_layers)
+}

@@ -15,14 +15,18 @@ def _files(pattern: str) -> dict[str, Path]:
     return {path.stem: path for path in sorted(_PACKAGE.glob(pattern))}
 
 
+def _statements() -> dict[str, Path]:
+    return _files("plans/sql/*.sql") | _files("streaming/sql/*.sql")
+
+
 def stated_jobs() -> list[str]:
     """The names of the jobs that have a statement."""
-    return list(_files("*/sql/*.sql"))
+    return list(_statements())
 
 
 def statement(job: str) -> str:
     """A job's result as one self-contained query over the input tables."""
-    return with_views(_files("*/sql/*.sql")[job].read_text("utf-8"))
+    return with_views(_statements()[job].read_text("utf-8"))
 
 
 def with_views(query: str) -> str:

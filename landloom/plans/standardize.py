@@ -19,6 +19,7 @@ from landloom.plans.ingest import deliveries, land_layer
 from landloom.plans.inputs import HOME, Country
 from landloom.sources.geojson import sound_features
 from landloom.sources.geoparquet import read_geoparquet, write_geoparquet, write_point_layer
+from landloom.sources.outputs import Output
 from landloom.sources.reports import write_report
 
 log = logging.getLogger(__name__)
@@ -59,17 +60,23 @@ def _repair_counts(present: Column) -> list[Column]:
     return [F.count_if(present & test).alias(name) for name, test in tests.items()]
 
 
-def store_regions(features: DataFrame, folder: str) -> dict[str, int]:
-    """Store raw region features as a repaired layer, and return what the repair found.
+def standard_regions(features: DataFrame, findings: Observation | None = None) -> DataFrame:
+    """Raw region features as a repaired layer in degrees. ``findings`` observes the repair.
 
-    Empty shapes are dropped. Features whose shape cannot be read or repaired stay, without one.
+    Empty shapes are dropped. Features whose shape is unreadable or not finite stay, without one.
     """
-    findings = Observation()
     layer = make_valid(as_shapes(with_property_columns(features, REGION_TYPES)))
-    layer = layer.observe(findings, *_repair_counts(F.lit(True))).filter(~is_empty())
+    if findings:
+        layer = layer.observe(findings, *_repair_counts(F.lit(True)))
     shape = F.when(F.col("repaired") | ~F.col("is_invalid"), F.col("geometry"))
-    layer = layer.withColumn("geometry", shape).drop("is_invalid")
-    write_geoparquet(set_crs(layer, LONLAT), folder)
+    kept = layer.filter(~is_empty()).withColumn("geometry", shape)
+    return set_crs(kept.drop("is_invalid"), LONLAT)
+
+
+def store_regions(features: DataFrame, folder: str) -> dict[str, int]:
+    """Store the ``standard_regions``, and return what the repair found."""
+    findings = Observation()
+    write_geoparquet(standard_regions(features, findings), folder)
     log.info("Standardized regions: %s", findings.get)
     return findings.get
 
@@ -99,11 +106,15 @@ def store_sample(rule: SampleRule, layer: DataFrame, folder: str) -> int:
 def _with_sample(spark: SparkSession, stem: str, rule: SampleRule, types: dict) -> DataFrame:
     """Sample a stored layer, and return its main columns with ``in_sample``."""
     layer = read_geoparquet(spark, f"{stem}_standardized")
-    store_sample(rule, layer, f"{stem}_sample")
-    sample = read_geoparquet(spark, f"{stem}_sample").selectExpr(*SOURCE_ORDER, "true AS in_sample")
+    sampled, place = Observation(), F.struct(*SOURCE_ORDER)
+    sample = rule.apply(layer, SOURCE_ORDER).observe(sampled, F.max(place).alias("last"))
+    write_geoparquet(sample, f"{stem}_sample")
+    # The sample is the start of the matching rows, so its last row tells which are in it.
+    last = F.struct(*map(F.lit, sampled.get["last"] or (None, None)))
+    last = last.cast("struct<file_id long, pos int>")
+    in_sample = (rule.matches(layer) & (place <= last)).eqNullSafe(True).alias("in_sample")
     main = (column_or_null(layer, name, kind) for name, kind in types.items())
-    layer = layer.select(*SOURCE_ORDER, *main, "geometry", "bbox")
-    return layer.join(sample, SOURCE_ORDER, "left").fillna(False, ["in_sample"])
+    return layer.select(*SOURCE_ORDER, *main, "geometry", "bbox", in_sample)
 
 
 def standardize_polygons(
@@ -168,9 +179,13 @@ def write_qa_report(features: DataFrame, standardized: DataFrame, folder: str) -
 
 
 def qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare raw and standardized regions on size, CRS, faults, duplicate keys and nulls."""
+    """Compare raw and standardized regions on size, CRS, faults, duplicate keys and nulls.
+
+    A standardized layer that ``out_dir`` already holds is audited as it is stored.
+    """
     out_dir = output_folder(spark, out_dir)
     features = land_layer(spark, data_dir, out_dir, "admin1").features()
-    store_regions(features, f"{out_dir}/admin1_standardized")
-    standardized = read_geoparquet(spark, f"{out_dir}/admin1_standardized")
-    return write_qa_report(features, standardized, f"{out_dir}/qa_report")
+    layer = Output(spark, f"{out_dir}/admin1_standardized")
+    if not layer.exists():
+        store_regions(features, layer.folder)
+    return write_qa_report(features, read_geoparquet(spark, layer.folder), f"{out_dir}/qa_report")
