@@ -9,7 +9,7 @@ r and c from Gamma(2, 1) and an offset from Uniform(0, 1), all from a hash of th
 The sample is the (term, level) with the lowest score. Two texts agree on it with a probability of
 sum(min(weights)) / sum(max(weights)), their generalised Jaccard similarity.
 
-The draws come from four uniform numbers, as r = -ln(u1 u2), c = -ln(u3 u4) and offset = -ln(u1) / r,
+The draws come from four uniform numbers: r = -ln(u1 u2), c = -ln(u3 u4) and offset = -ln(u1) / r,
 which is uniform and independent of r. The score is then c u2 (u1 u2) ** level.
 """
 

@@ -139,7 +139,7 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
 
 def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
-    """Sum some (keys, values, ...) by key, folding them as they come so that repeats take no room."""
+    """Sum some (keys, values, ...) by key, folding them as they come to keep repeats small."""
 
     def folded(some):
         keys, *values = map(np.concatenate, zip(*some))
@@ -242,7 +242,7 @@ def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
 
 
 def _surprises(parcels: Iterator[dict], unigram: np.ndarray, discounts: dict) -> Iterator[tuple]:
-    """Read a shard's counts, then give (doc_ids, n_words, surprise) for each parcel of questions."""
+    """Read a shard's counts, then answer each parcel with (doc_ids, n_words, surprise)."""
     # Shortest first. The bigrams may come in two parts, which share no context.
     tables = []
     for parcel in parcels:
@@ -262,7 +262,7 @@ def _surprises(parcels: Iterator[dict], unigram: np.ndarray, discounts: dict) ->
 def perplexities(
     docs: DataFrame, model: KneserNey, bytes_per_task: int = SCORED_BYTES_PER_TASK
 ) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``perplexity`` per word of each document that has an id and words.
+    """``doc_id``, ``n_words`` and ``perplexity`` of each document that has an id and words.
 
     Rows that share an id are scored as one document. A corpus that is much larger than the model
     is spread over copies of each shard.

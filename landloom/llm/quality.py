@@ -29,7 +29,8 @@ def _step(perplexity: Column) -> Column:
 def _limits(scored: DataFrame, trusted_quantile: float, corpus_quantile: float) -> DataFrame:
     """The highest ``step`` to keep in each language; null if it has no held-out trusted text."""
     role, has_words = F.col("role"), F.col("perplexity").isNotNull()
-    steps = scored.groupBy(F.col("lang").alias("key"), _step(F.col("perplexity")).alias("step")).agg(
+    step = _step(F.col("perplexity")).alias("step")
+    steps = scored.groupBy(F.col("lang").alias("key"), step).agg(
         F.count("*").alias("n_rows"),
         F.count_if(has_words & (role == "held_out")).alias("held_out"),
         F.count_if(has_words & (role != "training")).alias("unseen"),
@@ -65,7 +66,7 @@ def classify_quality(
     marked = join_ids(docs.select("doc_id", "lang", "text"), trusted, "left", "trusted")
     marked = marked.withColumn("role", role.otherwise("training"))
     model = train_model(marked.filter("role = 'training'"))
-    scored = marked.select("doc_id", "lang", "role").join(perplexities(docs, model), "doc_id", "left")
+    scored = marked.drop("text", "trusted").join(perplexities(docs, model), "doc_id", "left")
     scored = scratch_table(scored.fillna({"n_words": 0}))
     limits = _limits(scored, trusted_quantile, corpus_quantile)
     within_limit = F.coalesce(_step(F.col("perplexity")) <= F.col("limit.step"), F.lit(True))

@@ -19,10 +19,11 @@ def agreement(one: str, other: str) -> float:
 
 def test_samples_collide_as_often_as_the_weighted_jaccard_similarity(documents):
     kinds = {
-        "same words, other weights": lambda n: (f"a{n} " * 30 + f"b{n}", f"a{n} " * 9 + f"b{n} " * 6),
+        "other weights": lambda n: (f"a{n} " * 30 + f"b{n}", f"a{n} " * 9 + f"b{n} " * 6),
         "scaled": lambda n: (f"a{n} b{n} c{n} ", f"a{n} b{n} c{n} " * 4),
         "half shared": lambda n: [
-            f"{prose(n, 300)} {prose(1000 * side + n, 300)} ".replace(" ", f"{n} ") for side in (1, 2)
+            f"{prose(n, 300)} {prose(1000 * side + n, 300)} ".replace(" ", f"{n} ")
+            for side in (1, 2)
         ],
     }
     trials = 80
@@ -58,4 +59,5 @@ def test_repeated_and_null_keys_give_one_row(documents):
 def test_likeness_is_the_share_of_equal_samples(spark):
     a, b, c = (letter * DIGITS for letter in "abc")
     pairs = spark.createDataFrame([(a + b + c + a, a + c + c + b), (a, a), (a, None)], ["x", "y"])
-    assert [row[0] for row in pairs.select(likeness(F.col("x"), F.col("y"))).collect()] == [0.5, 1, None]
+    found = pairs.select(likeness(F.col("x"), F.col("y"))).collect()
+    assert [row[0] for row in found] == [0.5, 1, None]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.llm.host_rules import fit_prior, judge_by_host
 from landloom.llm.queries import host_quality
-from tests.llm.texts import ODD_TEXTS, by_id, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -15,7 +15,8 @@ COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 def plain_counts(table) -> list[tuple]:
     connection = duckdb.connect()
     connection.register("documents", table)
-    return sorted(connection.sql((files("landloom.llm") / "sql/rule_counts.sql").read_text()).fetchall())
+    statement = (files("landloom.llm") / "sql/rule_counts.sql").read_text()
+    return sorted(connection.sql(statement).fetchall())
 
 
 def test_the_job_agrees_with_plain_sql(spark, corpus_dir):
@@ -40,7 +41,9 @@ def test_counts_of_odd_texts(documents):
 def test_hosts_are_judged_by_their_shrunk_rates(documents, configure, broadcast_bytes):
     configure({"spark.landloom.broadcastBytes": str(broadcast_bytes)})
     # Passing and failing documents per host.
-    hosts = {f"site{n}": (18, 2) for n in range(30)} | {"spam": (4, 36), None: (3, 27), "new": (1, 2)}
+    hosts = {f"site{n}": (18, 2) for n in range(30)} | {
+        "spam": (4, 36), None: (3, 27), "new": (1, 2)
+    }
     rows = [
         {"source": host, "text": prose(n, 80) if n < good else "short"}
         for host, (good, bad) in hosts.items()

@@ -33,12 +33,17 @@ def test_held_out_accuracy(spark, corpus_dir, corpus):
     found = by_id(document_languages(spark, corpus_dir))
     assert found.keys() == corpus.keys()
     assert all(row.held_out == (zlib.crc32(b"%d" % at) % 4 == 2) for at, row in found.items())
-    tested = [row for at, row in corpus.items() if found[at].held_out and row["text"] and row["lang"]]
-    assert sum(found[row["doc_id"]].lang_pred == row["lang"] for row in tested) >= 0.97 * len(tested)
+    tested = [
+        row for at, row in corpus.items() if found[at].held_out and row["text"] and row["lang"]
+    ]
+    right = sum(found[row["doc_id"]].lang_pred == row["lang"] for row in tested)
+    assert right >= 0.97 * len(tested)
 
 
 def test_mixtures_name_the_right_languages_in_the_right_shares(documents, model):
-    mixes = [{"aa": 600}, {"bb": 420, "dd": 180}, {"cc": 3000, "aa": 2000, "bb": 1000}, {"dd": 50_000}]
+    mixes = [
+        {"aa": 600}, {"bb": 420, "dd": 180}, {"cc": 3000, "aa": 2000, "bb": 1000}, {"dd": 50_000}
+    ]
     parts = [{lang: speak(lang, n, 9) for lang, n in mix.items()} for mix in mixes]
     found = by_id(identify_languages(documents([" ".join(each.values()) for each in parts]), model))
     for doc_id, own in enumerate(parts):
@@ -61,11 +66,14 @@ def test_odd_rows(documents, model):
     docs = with_clashing_columns(documents(rows), "mixture", "score")
     found = by_id(identify_languages(docs, model))
     assert {at for at, row in found.items() if row.lang_pred == "und"} == {0, 1, 2, 9}
-    assert all((row.lang_pred == "und") == (row.score == 0) and row.score <= 1 for row in found.values())
+    assert all(
+        (row.lang_pred == "und") == (row.score == 0) and row.score <= 1 for row in found.values()
+    )
     assert found[None].lang_pred == "aa"
     assert identify_languages(docs.union(docs), model).count() == 2 * len(rows)
 
 
 def test_nothing_to_learn_from_or_to_identify(documents, model):
     assert identify_languages(documents([]), model).collect() == []
-    assert identify_languages(documents(["kaki"]), fit_languages(documents([]))).first()[1:] == ("und", 0, [])
+    untrained = fit_languages(documents([]))
+    assert identify_languages(documents(["kaki"]), untrained).first()[1:] == ("und", 0, [])

@@ -43,7 +43,8 @@ CASES = [
 def test_rules_see_the_order_and_completeness_of_sentences(documents):
     docs = with_clashing_columns(documents([text for text, _, _ in CASES]), "licences", "category")
     found = by_id(scan_licences(docs))
-    assert [(found[at].licences, found[at].category) for at in sorted(found)] == [c[1:] for c in CASES]
+    named = [(found[at].licences, found[at].category) for at in sorted(found)]
+    assert named == [case[1:] for case in CASES]
     assert found[4].sentence_ids == ["mit_grant", "unknown", "mit_notice"]
 
 

@@ -31,7 +31,9 @@ def assert_meets_targets(plan, rows):
     assert len(plan) == len(rows)
     for name, target in plain_targets(sizes).items():
         own, rate = sources[name], target / (sizes[name] or 1)
-        assert all((row.source_size, row.target) == pytest.approx((sizes[name], target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == pytest.approx((sizes[name], target)) for row in own
+        )
         assert all(math.floor(rate) <= row.copies <= math.ceil(rate) for row in own if row.size)
         miss = abs(sum(row.copies * row.size for row in own) - target)
         assert miss <= max(row.size for row in own) / 2 + 1e-6
@@ -45,7 +47,11 @@ def test_the_job_meets_its_targets(spark, corpus_dir, corpus):
 
 def test_small_sources_fill_up_and_reruns_agree(documents, as_on_a_cluster):
     counts = {"A": 2, "B": 300, "a": 45, "é": 30, "\U0001f600": 9, "\uff21": 1, None: 50}
-    rows = [{"source": name, "text": "w " * (1 + n % 17)} for name, k in counts.items() for n in range(k)]
+    rows = [
+        {"source": name, "text": "w " * (1 + n % 17)}
+        for name, k in counts.items()
+        for n in range(k)
+    ]
     rows += [{"source": "odd", "text": text} for text in ODD_TEXTS] + [{"source": "", "text": None}]
     weights = repeating_weights((5, 2, 1))
     once, again = (plan_mix(documents(rows, n), weights, fan_in=4).collect() for n in (2, 7))
@@ -67,7 +73,9 @@ def test_the_mix_holds_each_row_as_often_as_planned(documents):
     rows = [{"source": name, "text": "w " * n} for name in ("up", "down", "out") for n in range(20)]
     rows += [{"doc_id": None, "source": "up", "text": "twice"}] * 2
     rows += [{"doc_id": 5, "source": "down", "text": "w " * 50_000}]
-    docs, weights = with_clashing_columns(documents(rows), "plan"), named_weights({"up": 9, "down": 1})
+    docs, weights = with_clashing_columns(documents(rows), "plan"), named_weights(
+        {"up": 9, "down": 1}
+    )
     mixed = mix_documents(docs, weights)
     assert mixed.columns == docs.columns
     planned = Counter()

@@ -6,7 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from landloom.llm.kneser_ney import FALLBACK_DISCOUNTS, SPELLINGS_PER_CLASS, perplexities, train_model
+from landloom.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    SPELLINGS_PER_CLASS,
+    perplexities,
+    train_model,
+)
 from landloom.llm.quality import classify_quality, drop_low_quality
 from landloom.llm.queries import document_quality
 from landloom.llm.vocabulary import ECHO, FIRST_WORD, START, Vocabulary
@@ -45,7 +50,9 @@ class PlainKneserNey:
     def perplexity(self, text):
         grams = self.trigrams(text)
         spellings = sum(gram[-1] < FIRST_WORD for gram in grams) * math.log(SPELLINGS_PER_CLASS)
-        return math.exp((spellings - sum(math.log(self.probability(g)) for g in grams)) / len(grams))
+        return math.exp(
+            (spellings - sum(math.log(self.probability(g)) for g in grams)) / len(grams)
+        )
 
 
 @pytest.mark.parametrize(("words_per_shard", "bytes_per_task"), [(10**6, 10**9), (300, 500)])
@@ -54,7 +61,9 @@ def test_sharded_perplexities_equal_the_textbook_model(documents, words_per_shar
     texts = [*ODD_TEXTS, trusted[0], prose(98, 8000, 900), *(prose(100 + n, 40) for n in range(20))]
     model = train_model(documents(trusted), 300, words_per_shard)
     docs = documents([{"doc_id": 700 * (at - 5), "text": text} for at, text in enumerate(texts)])
-    found = {row.doc_id: row.perplexity for row in perplexities(docs, model, bytes_per_task).collect()}
+    found = {
+        row.doc_id: row.perplexity for row in perplexities(docs, model, bytes_per_task).collect()
+    }
     plain = PlainKneserNey(model.vocabulary, trusted)
     expected = {700 * (at - 5): plain.perplexity(text) for at, text in enumerate(texts) if at > 2}
     assert found == pytest.approx(expected, rel=1e-5)
@@ -77,13 +86,19 @@ def test_the_job_keeps_good_documents_and_rejects_most_bad_ones(spark, corpus_di
     assert found.keys() == corpus.keys()
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
     labels = [row for row in labels if corpus[row["doc_id"]]["text"]]
-    good, bad = ([found[row["doc_id"]].kept for row in labels if row["quality"] == q] for q in (1, 0))
+    good, bad = (
+        [found[row["doc_id"]].kept for row in labels if row["quality"] == q] for q in (1, 0)
+    )
     assert np.mean(good) >= 0.95 and np.mean(bad) <= 0.5
 
 
 def test_each_language_has_its_own_limit(spark, documents):
     varieties = {"plain": 30, "rich": 3000, None: 300}
-    rows = [{"lang": lang, "text": prose(n, 200, size)} for lang, size in varieties.items() for n in range(120)]
+    rows = [
+        {"lang": lang, "text": prose(n, 200, size)}
+        for lang, size in varieties.items()
+        for n in range(120)
+    ]
     # Deliberately corrupted text, made up for the test.
     junk = prose(1, 100).replace(" ", "$$ ")
     odd = {

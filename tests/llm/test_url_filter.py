@@ -4,8 +4,14 @@ from pyspark.sql import functions as F
 from landloom.llm.url_filter import Rule, judge_urls
 from tests.llm.texts import by_id, with_clashing_columns
 
-RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"))
-LISTED = ["https://bad.example.org/page?b=2&a=1", "http://example.com/de/listed", "nonsense", None] * 2
+RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+)
+LISTED = [
+    "https://bad.example.org/page?b=2&a=1", "http://example.com/de/listed", "nonsense", None
+] * 2
 
 # A URL, then its host, path, rule and verdict.
 CASES = [
@@ -15,7 +21,13 @@ CASES = [
     ("http://example.com?to=x://y/en/", "example.com", "", None, "allow"),
     ("http://example.com/de/listed", "example.com", "/de/listed", "com/", "allow"),
     ("http://É.example/", "É.example", "/", None, "allow"),
-    ("x://WWW.bad.example.org:443/page/?a=1&utm_id=7&b=2#top", "www.bad.example.org:443", "/page/", None, "block"),
+    (
+        "x://WWW.bad.example.org:443/page/?a=1&utm_id=7&b=2#top",
+        "www.bad.example.org:443",
+        "/page/",
+        None,
+        "block",
+    ),
     ("https://bad.example.org/page?a=1", "bad.example.org", "/page", None, "allow"),
     ("https://bad.example.org/PAGE?b=2&a=1", "bad.example.org", "/PAGE", None, "allow"),
     ("http://a.example/" + "x" * 100_000, "a.example", "/" + "x" * 100_000, None, "allow"),

@@ -29,7 +29,9 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     """Made-up words, with common and rare ones as in real text."""
     chance = random.Random(seed)
     ranks = (int(vocabulary ** chance.random()) for _ in range(n_words))
-    return " ".join(str(rank * 37).translate(str.maketrans("0123456789", "aeiontsrld")) for rank in ranks)
+    return " ".join(
+        str(rank * 37).translate(str.maketrans("0123456789", "aeiontsrld")) for rank in ranks
+    )
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
