@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,8 @@ from landloom.llm.blocks import as_bytes, from_bytes, starts_of, sum_runs, text_
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
-# A task forgets the chunks that it has encoded once they take this much memory.
-MEMO_BYTES = 32 << 20
+# A worker's memo of encoded chunks is halved whenever it takes more memory than this.
+MEMO_BYTES = 12 << 20
 
 
 def _byte_set(*spans: range | bytes) -> np.ndarray:
@@ -28,20 +29,28 @@ _LETTER = _byte_set(range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1)
 _STOP = _byte_set(b".,")
 # The bytes that some white-space character ends with in UTF-8.
 _SPACE_END = _byte_set(range(0x21), range(0x80, 0x8B), b"\x9f\xa0\xa8\xa9\xaf")
+# The character that stands for each byte in a byte-level vocabulary: itself if it is printable.
+_PRINTABLE = _byte_set(range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
+_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+# A chunk that the tokenizer would hand to its model in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether no token reaches from a word into the space, comma or full stop after it."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+
+    def crosses_words(token):
+        content = token["content"]
+        strips = token["lstrip"] or token["rstrip"]
+        return strips or content.isalpha() or set(content) & set(" \n.,")
+
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
-            for token in definition.get("added_tokens", ())
-        )
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(map(crosses_words, definition.get("added_tokens", ())))
     )
 
 
@@ -51,29 +60,46 @@ class ChunkEncoder:
     Chunks are about a word long where the tokenizer would cut there anyway, and else whole texts.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str):
+        self.by_word = _encodes_words_apart(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
-        self._forget()
-
-    def _forget(self) -> None:
+        self.model_only = Tokenizer(self.tokenizer.model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self.chunks, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        encoded = self.tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        return pa.array([each.ids for each in encoded], self.ids.type)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """``_encode_any`` without the costly splitting, for chunks that need none."""
+        data, offsets = as_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        spelled = [spelled[start:end] for start, end in pairwise(offsets.tolist())]
+        (encoded,) = self.model_only.encode_batch_fast([spelled], is_pretokenized=True)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, "right")
+        return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The place of each chunk in the memo, after encoding those that are not in it yet."""
-        if self.chunks.nbytes + self.ids.nbytes > MEMO_BYTES:
-            self._forget()
+        while self.chunks.nbytes + self.ids.nbytes > MEMO_BYTES:
+            # Common chunks are met early, so it is the earlier half that stays.
+            self.chunks, self.ids = (each[: len(each) // 2] for each in (self.chunks, self.ids))
         places = pc.index_in(distinct, value_set=self.chunks).fill_null(-1).to_numpy().copy()
-        unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self.chunks) + np.arange(len(unseen))
-        encoded = [self.ids]
-        for first in range(0, len(unseen), 1024):
-            some = unseen.slice(first, 1024).to_pylist()
-            some = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in some], self.ids.type))
-        self.chunks, self.ids = pa.concat_arrays([self.chunks, unseen]), pa.concat_arrays(encoded)
+        unseen = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(distinct.take(unseen), _PLAIN_WORD), bool)
+        is_plain &= self.by_word
+        plain, others, encoded = unseen[is_plain], unseen[~is_plain], [self.ids]
+        for own, encode in ((plain, self._encode_plain), (others, self._encode_any)):
+            encoded += (encode(distinct.take(own[at : at + 512])) for at in range(0, len(own), 512))
+        unseen = np.append(plain, others)
+        places[unseen] = len(self.chunks) + np.arange(len(unseen))
+        self.chunks = pa.concat_arrays([self.chunks, distinct.take(unseen)])
+        self.ids = pa.concat_arrays(encoded)
         return pa.array(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +130,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": from_bytes(ids.astype("<u4", copy=False), np.append(starts_of(length), len(ids))),
+            "ids": from_bytes(ids.astype("<u4", copy=False), np.append(0, np.cumsum(length))),
         }
     )
 
@@ -125,15 +151,15 @@ def token_pieces(
     that ``TOKENIZER_DIR`` names. It is read once and broadcast, so executors need no copy of it.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
-    by_word = _encodes_words_apart(json.loads(definition.value))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
+        # A worker keeps a broadcast value from task to task, and with it the encoder's memo.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = ChunkEncoder(shared.value["definition"])
         for block in text_blocks(batches):
-            encoder = encoder or ChunkEncoder(definition.value, by_word)
-            ids, sizes = encoder.encode(block["text"])
+            ids, sizes = shared.value["encoder"].encode(block["text"])
             ended = np.insert(ids, np.cumsum(sizes), end_id)
             yield _pieces(block["doc_id"], ended, sizes + 1, limit)
 

@@ -32,7 +32,7 @@ def encode():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return ChunkEncoder(Path(tokenizer_file()).read_text("utf-8"), by_word=True)
+    return ChunkEncoder(Path(tokenizer_file()).read_text("utf-8"))
 
 
 def assert_gapless(pieces, capacity) -> int:
@@ -51,11 +51,11 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(encoder, encode, tex
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [*map(encode, texts)]
 
 
-def test_a_full_memo_is_forgotten(encoder, encode, monkeypatch):
+def test_a_full_memo_is_cut_down(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 100)
     for text in (prose(1, 200), "fresh start"):
         assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
-    assert len(encoder.chunks) == 2
+    assert encoder.chunks[:-2].nbytes + encoder.ids[:-2].nbytes <= 100
 
 
 @given(st.lists(st.integers(1, 20)), st.integers(1, 4))
@@ -107,7 +107,9 @@ def test_sequences_give_back_the_odd_and_repeated_documents(documents, encode):
 
 
 def test_many_streams_pack_alike_however_the_input_is_partitioned(spark):
-    pieces = spark.range(40_000).selectExpr("id AS doc_id", "0 AS piece", "id * id % 701 + 1 AS length")
+    pieces = spark.range(40_000).selectExpr(
+        "id AS doc_id", "0 AS piece", "id * id % 701 + 1 AS length"
+    )
     pieces = with_clashing_columns(pieces, "stream", "offset")
     once, again = (pack_pieces(pieces.repartition(n)).collect() for n in (2, 5))
     assert sorted(once) == sorted(again) and once[0]["stream"] == once[0]["a.b"] == "mine"
