@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from landloom.jobs import COMMANDS
 from landloom.plans.inputs import Country
@@ -27,12 +27,12 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {"type": type(default), "help": f"default: {default}"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landloom", description="Run one Landloom job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in commands.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
         command.add_argument("--explain", action="store_true", help="print the plan of those rows")
         command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
@@ -45,14 +45,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS
+) -> None:
     """Run the job, and either store the rows it returns or print the first of them."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     job, result, explain, settings = map(options.pop, ("job", "result", "explain", "conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
-    rows = COMMANDS[job](spark, **options)
+    rows = commands[job](spark, **options)
     if explain:
         rows.explain("formatted")
     if result:

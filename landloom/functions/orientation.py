@@ -3,21 +3,20 @@
 Position = tuple[str, str]
 
 
-def _difference_sql(p: str, q: str) -> tuple[str, str, str, str]:
-    """p - q as rounded, its upper and lower 26 bits, and what the rounding lost."""
-    value = f"({p} - {q})"
-    high = f"({value} * {2**27 + 1}d - ({value} * {2**27 + 1}d - {value}))"
-    lost = f"(({p} - ({value} + ({p} - {value}))) + (({p} - {value}) - {q}))"
-    return value, high, f"({value} - {high})", lost
+def _differences_sql(*pairs: tuple[str, str]) -> str:
+    """Each p - q as its rounded ``value``, its ``high`` and ``low`` bits, and what it ``lost``."""
+    rounded = ", ".join(f"named_struct('p', {p}, 'q', {q}, 'value', {p} - {q})" for p, q in pairs)
+    high = f"d.value * {2**27 + 1}d - (d.value * {2**27 + 1}d - d.value)"
+    lost = "d.p - (d.value + (d.p - d.value)) + (d.p - d.value - d.q)"
+    parts = f"'value', d.value, 'high', {high}, 'low', d.value - ({high}), 'lost', {lost}"
+    return f"transform(array({rounded}), d -> named_struct({parts}))"
 
 
-def _product_sql(first: tuple[str, str], second: tuple[str, str]) -> tuple[str, str]:
-    """The product of two differences as rounded, and what the rounding lost (Dekker, 1971)."""
-    a, a_high, a_low, a_lost = _difference_sql(*first)
-    b, b_high, b_low, b_lost = _difference_sql(*second)
-    cross_terms = f"{a_high} * {b_low} + {a_low} * {b_high} + {a_low} * {b_low}"
-    lost = f"({a_high} * {b_high} - {a} * {b} + {cross_terms}) + ({a} * {b_lost} + {b} * {a_lost})"
-    return f"{a} * {b}", f"({lost})"
+def _lost_in_product_sql(a: str, b: str) -> str:
+    """What rounding takes from the product of two such differences (Dekker, 1971)."""
+    halves = f"{a}.high * {b}.low + {a}.low * {b}.high + {a}.low * {b}.low"
+    in_product = f"{a}.high * {b}.high - {a}.value * {b}.value + {halves}"
+    return f"({in_product} + ({a}.value * {b}.lost + {b}.value * {a}.lost))"
 
 
 def side_sql(start: Position, stop: Position, at: Position) -> str:
@@ -25,9 +24,10 @@ def side_sql(start: Position, stop: Position, at: Position) -> str:
 
     Where rounding could decide, what it lost is added back, which doubles the precision.
     """
-    left, left_lost = _product_sql((stop[0], start[0]), (at[1], start[1]))
-    right, right_lost = _product_sql((stop[1], start[1]), (at[0], start[0]))
-    refined = f"({left} - {right}) + ({left_lost} - {right_lost})"
+    pairs = (stop[0], start[0]), (at[1], start[1]), (stop[1], start[1]), (at[0], start[0])
+    left, right = ("({} - {}) * ({} - {})".format(*a, *b) for a, b in (pairs[:2], pairs[2:]))
+    lost = f"{_lost_in_product_sql('f[0]', 'f[1]')} - {_lost_in_product_sql('f[2]', 'f[3]')}"
+    lost = f"transform(array({_differences_sql(*pairs)}), f -> {lost})[0]"
     return f"""int(sign(nanvl(CASE
         WHEN abs({left} - {right}) >= 1e-15d * abs({left}) THEN {left} - {right}
-        ELSE rint(({refined}) / abs({left}) * 1e30d) END, 0d)))"""
+        ELSE rint(({left} - {right} + {lost}) / abs({left}) * 1e30d) END, 0d)))"""

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -59,12 +60,17 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)
 
 # What the command line offers: the jobs, and the steps that work on folders of the user's choice.
 COMMANDS = JOBS | {

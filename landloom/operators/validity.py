@@ -8,13 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import GEOMETRY_TYPE, decoded, is_empty, is_usable
+from landloom.functions.geometry import GEOMETRY_TYPE, POSITIONS_TYPE, decoded, is_empty, is_usable
 from landloom.functions.points import split_points
 from landloom.kernels.faces import Mesh
 from landloom.kernels.segments import in_fill
 from landloom.kernels.shapes import gather, points, single_parts, stack, to_structs
 from landloom.operators.batches import map_shapes
-from landloom.operators.lineage import checkpoint
+from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.ring_checks import ring_findings
 from landloom.operators.sizing import measured_side
 
@@ -33,16 +33,24 @@ def _plain_fault() -> Column:
 
 
 def checked(layer: DataFrame) -> DataFrame:
-    """The decoded layer with ``_check``: a number for the ``shape``, one ``fault`` or null, and
-    the positions at which its rings ``touch``, if any."""
+    """The decoded layer with the struct ``_check``.
+
+    That has a number for the ``shape``, one ``fault`` or null, and any spots where rings ``touch``.
+    """
     marks = {"_shape": F.monotonically_increasing_id(), "_fault": _plain_fault()}
-    numbered = checkpoint(decoded(layer).withColumns(marks))
-    sound = numbered.filter(F.isnull("_fault"))
-    findings = ring_findings(sound.selectExpr("_shape AS shape", "geometry"))
-    findings = measured_side(findings.toDF("_shape", "_ring_fault", "_touch"))
+    has_rings = F.isnull("_fault") & F.array_contains("geometry.parts.dim", 2)
+    numbered, found = measured_checkpoint(
+        decoded(layer).withColumns(marks), n=F.count_if(has_rings)
+    )
+    joined = numbered.withColumns(
+        {"_ring_fault": F.lit(None), "_touch": F.lit(None).cast(POSITIONS_TYPE)}
+    )
+    if found["n"]:
+        findings = ring_findings(numbered.filter(has_rings).selectExpr("_shape shape", "geometry"))
+        findings = measured_side(findings.toDF("_shape", "_ring_fault", "_touch"))
+        joined = numbered.join(findings, "_shape", "left")
     check = "struct(_shape AS shape, coalesce(_fault, _ring_fault) AS fault, _touch AS touch)"
-    joined = numbered.join(findings, "_shape", "left").withColumn("_check", F.expr(check))
-    return joined.drop("_shape", "_fault", "_ring_fault", "_touch")
+    return joined.withColumn("_check", F.expr(check)).drop(*marks, "_ring_fault", "_touch")
 
 
 def with_quality_flags(layer: DataFrame, mostly_points: bool = False) -> DataFrame:

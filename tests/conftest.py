@@ -17,11 +17,12 @@ from tests.support.jts import Jts
 from tests.support.odd_rows import FIRST_ID, odd_rows
 from tests.support.shapes import from_wkb, is_usable
 
+SMALLEST = "sf0.001"
 FEEDS = ("survey_points", "city_changes", "admin1_changes")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
+    parser.addoption("--tables", default=SMALLEST, help="the folder of TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
@@ -73,7 +74,7 @@ def as_on_a_cluster(configure):
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
-    source = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")
+    source = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", SMALLEST)
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in odd_rows().items():
         table = pq.read_table(source / f"{name}.parquet")
