@@ -26,6 +26,8 @@ from landloom.kernels.shapes import gather, signed_areas, single_parts
 # The value is in degrees, about a micrometre, and grows with coordinates beyond that range.
 CONTACT = 2.0**-37
 MAX_NODING_PASSES = 24
+# Coordinates are taken to be no larger than this, so that their products stay finite.
+FARTHEST = 1e100
 
 
 class Mesh:
@@ -39,8 +41,8 @@ class Mesh:
     """
 
     def __init__(self, group, segments):
-        self.xy, self.group = segments.reshape(-1, 2) + 0.0, np.repeat(group, 2)
-        self.source = np.arange(len(segments))
+        self.xy = segments.reshape(-1, 2).clip(-FARTHEST, FARTHEST) + 0.0
+        self.source, self.group = np.arange(len(segments)), np.repeat(group, 2)
         self.tail, self.head = 2 * self.source, 2 * self.source + 1
         extent = group_max(self.group, np.maximum(*np.abs(self.xy).T), group.max(initial=-1) + 1)
         contact = CONTACT * np.maximum(extent / 256, 1)

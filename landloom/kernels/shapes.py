@@ -145,11 +145,6 @@ class Shapes:
         source[rows] = len(self) + np.arange(len(others))
         return stack([self, others]).take(source)
 
-    def keep_positions(self, kept):
-        """The same shapes with only the marked positions."""
-        counts = np.bincount(self.position_ring[kept], minlength=len(self.ring_part))
-        return replace(self, position_counts=counts, xy=self.xy[kept])
-
     def _parts(self, parts):
         rings = _members(self.ring_counts, parts)
         xy = self.xy.take(_members(self.position_counts, rings), axis=0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.geometry import BOUNDS, as_wkb, rectangle
 from landloom.functions.projection import WORLD
-from landloom.kernels.faces import even_odd_polygons
+from landloom.kernels.faces import FARTHEST, even_odd_polygons
 from landloom.kernels.ragged import factorize, ranges
 from landloom.kernels.segments import ascending, lengths
 from landloom.kernels.wkb import to_wkb
@@ -26,7 +26,7 @@ def _cut_strips(group, segments, axis, width, lowest, highest):
     The work is done with the cutting axis as x.
     """
     columns = [axis, 1 - axis, 2 + axis, 3 - axis]
-    edges = ascending(segments, axis)[:, columns]
+    edges = ascending(segments.clip(-FARTHEST, FARTHEST), axis)[:, columns]
     first, last = np.clip(np.floor(edges[:, ::2].T / width), lowest, highest).astype(np.int64)
     edge, strip = ranges(first, last + 1)
     group, pieces = group[edge], edges.take(edge, axis=0)

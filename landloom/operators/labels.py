@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.kernels.faces import even_odd_polygons
+from landloom.kernels.faces import FARTHEST, even_odd_polygons
 from landloom.kernels.ragged import first_per_group, ranges
 from landloom.kernels.segments import (
     ascending,
@@ -111,6 +111,7 @@ def _deepest_spots(least_area, share, shapes):
     farther from the centre's nearest edge than all of its corners are.
     """
     edge_shape, edges = shapes.ring_edges()
+    edges = edges.clip(-FARTHEST, FARTHEST)
     filled = even_odd_polygons(edge_shape, edges, len(shapes))
     large, nearest_edge = filled.areas() > least_area, outline_distance(edge_shape, edges)
     shape, corners = _starting_patches(filled)

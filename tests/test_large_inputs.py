@@ -11,10 +11,13 @@ from landloom.functions.sphere import VECTOR, with_unit_vector
 from landloom.kernels import faces
 from landloom.operators import natural_breaks, zones
 from landloom.operators.borders import simplify_borders
+from landloom.operators.combine import dissolve
 from landloom.operators.cover import PAIRS_PER_TASK, cover_join, cover_totals
 from landloom.operators.features import MOST_SPELLINGS, with_property_columns
+from landloom.operators.labels import label_points
 from landloom.operators.prediction import naive_bayes
 from landloom.operators.ring_checks import ring_findings
+from landloom.operators.simplify import simplify_shapes
 from landloom.operators.validity import make_valid
 from landloom.sources.stored import KeyedTable
 from tests.support import shapes as S
@@ -59,6 +62,24 @@ def test_only_invalid_shapes_reach_the_repair_and_a_failed_one_stays_flagged(spa
     assert flags == [(0, False, False), (1, True, True), (2, True, False)]
 
 
+def test_absurd_coordinates_neither_stall_nor_fail_a_job(spark):
+    rings = [
+        ring
+        for far in (1e15, 1e160, 1e308)
+        for ring in (
+            [[0, 0], [1, 0], [far, far], [0.5, 1], [0, 1], [0, 0]],
+            [[-far, -far], [far, far], [far, -far], [-far, far], [-far, -far]],
+        )
+    ]
+    absurd = ({"type": "Polygon", "coordinates": [ring]} for ring in rings)
+    layer = _layer(spark, S.box(0, 0, 2, 2), *absurd).coalesce(1)
+    assert min(label_points(layer, 1e-9).collect()) == (0, 1, 1, 1)
+    assert min(dissolve(layer, "id").collect())[:4] == (0, 1, 4, 8)
+    repaired = make_valid(layer)
+    assert [row.repaired for row in sorted(repaired.collect())][:3] == [False, False, True]
+    assert len(simplify_shapes(repaired).collect()) == 7
+
+
 def test_a_lookup_reads_no_more_rows_from_a_longer_history(spark, tmp_path):
     rows_read = []
     for size in (100_000, 1_000_000):
