@@ -40,7 +40,7 @@ class Mesh:
     changed are examined again, with a growing tolerance if they do not settle.
     """
 
-    def __init__(self, group, segments):
+    def __init__(self, group, segments, is_split=False):
         self.xy = segments.reshape(-1, 2).clip(-FARTHEST, FARTHEST) + 0.0
         self.source, self.group = np.arange(len(segments)), np.repeat(group, 2)
         self.tail, self.head = 2 * self.source, 2 * self.source + 1
@@ -51,6 +51,8 @@ class Mesh:
             if not fresh.any():
                 return
             fresh = fresh[self._merge_equal_vertices()]
+            if is_split:
+                return
             fresh = self._split(fresh, contact * 2.0 ** max(attempt - 5, 0))
         raise ArithmeticError("segments still cross after being split repeatedly")
 
@@ -232,6 +234,6 @@ def _shells(first, ring, area, group, segments):
     return shell
 
 
-def even_odd_polygons(group, segments, size):
+def even_odd_polygons(group, segments, size, is_split=False):
     """The even-odd fill of each of ``size`` groups, as a valid Polygon or MultiPolygon."""
-    return gather(size, Mesh(group, segments).fill())
+    return gather(size, Mesh(group, segments, is_split).fill())

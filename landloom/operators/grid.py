@@ -85,11 +85,14 @@ def cut_world(rows: DataFrame, degrees: float) -> DataFrame:
     return cut_edges(rows, degrees, lowest, highest)
 
 
-def filled(rows: DataFrame) -> DataFrame:
-    """Replace ``edges`` by their even-odd fill: ``area_deg2``, ``outline_deg`` and valid WKB."""
+def filled(rows: DataFrame, is_split: bool = False) -> DataFrame:
+    """Replace ``edges`` by their even-odd fill: ``area_deg2``, ``outline_deg`` and valid WKB.
+
+    ``is_split`` says that the edges meet only at their ends, so they need just be linked.
+    """
 
     def build(batch):
-        shapes = even_odd_polygons(*unpack_edges(batch["edges"]), len(batch))
+        shapes = even_odd_polygons(*unpack_edges(batch["edges"]), len(batch), is_split)
         shape, edges = shapes.ring_edges()
         outline = np.bincount(shape, lengths(edges), len(batch))
         return np.arange(len(batch)), shapes.areas(), outline, to_wkb(shapes)

@@ -100,12 +100,27 @@ def undirected_edges(faces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return faces.select(*keys, F.inline("edges")).selectExpr(*keys, *ends)
 
 
+def _stitched(batch):
+    """The edges of each row split where they meet, without the stretches that two of them share."""
+    mesh = Mesh(*unpack_edges(batch["edges"]))
+    single = odd_rows(mesh.edge_keys())
+    return mesh.group[mesh.tail[single]], *mesh.segments(mesh.tail[single], mesh.head[single]).T
+
+
 def merge_faces(faces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The union of each key's faces: ``area_deg2``, ``outline_deg`` and a valid WKB ``geometry``.
 
-    Inner edges occur twice and cancel in an aggregation, so the task that builds a shape
-    receives only its final outline.
+    Inner edges occur twice and cancel in an aggregation. Two cells may have divided their common
+    side differently, so the few edges that reach a side are stitched next. All others were split in
+    their own cell, and the task that builds a shape only links its final outline.
     """
-    uses = undirected_edges(faces, keys).groupBy(*keys, *SEGMENT_FIELDS).count()
-    outline = F.collect_list(F.struct(*SEGMENT_FIELDS)).alias("edges")
-    return filled(uses.filter(F.col("count") % 2 == 1).groupBy(*keys).agg(outline))
+    step = f"{NARROWEST_CELL_DEG!r}d"
+    off_grid = ", ".join(f"abs({v} - rint({v} / {step}) * {step})" for v in SEGMENT_FIELDS)
+    uses = undirected_edges(faces, keys).groupBy(*keys, *SEGMENT_FIELDS)
+    uses = uses.agg(F.count("*").alias("n"), F.expr(f"min(least({off_grid})) < 1e-9 AS is_seam"))
+    outline = uses.filter("n % 2 = 1")
+    edges = F.collect_list(F.struct(*SEGMENT_FIELDS)).alias("edges")
+    seams = outline.filter("is_seam").groupBy(*keys).agg(edges)
+    seams = map_batches(seams, _stitched, ", ".join(f"{v} double" for v in SEGMENT_FIELDS), [*keys])
+    whole = outline.filter("NOT is_seam").select(seams.columns).union(seams)
+    return filled(whole.groupBy(*keys).agg(edges), is_split=True)

@@ -12,6 +12,7 @@ from landloom.plans import overlays, updates
 from landloom.plans.inputs import regions
 from tests.support import shapes as S
 from tests.support.compare import assert_same_rows, close, collect, keyed
+from tests.support.exact import union_outline_length
 from tests.support.simplified import assert_simplified, douglas_peucker_budget
 
 NEGLIGIBLE = 1e-7
@@ -107,7 +108,8 @@ def test_dissolve(spark, data_dir, usable_regions, fills, jts, assert_same_groun
         expected = jts.union(parts)
         assert row["n_regions"] == len(parts)
         assert row["area_deg2"] == close(expected.getArea())
-        assert row["outline_deg"] == close(expected.getLength())
+        shapes = [region["shape"] for region in usable_regions.values() if region["admin"] == name]
+        assert row["outline_deg"] == close(union_outline_length(shapes))
         assert_same_ground(row["geometry"], expected)
 
 
