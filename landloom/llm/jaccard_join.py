@@ -12,7 +12,6 @@ which has the links of each of its texts.
 
 import math
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,50 +29,65 @@ CROWDED = 24
 ROWS_PER_SALT = 500
 
 
-def _members(sets: DataFrame, components: DataFrame | None, percent: int) -> DataFrame:
-    """Each set without its shingles, in its ``group``. Groups are split by known ``component``."""
-    members = sets.drop("shared")
-    if components is None:
-        members = members.withColumn("component", F.lit(None).cast("long"))
-    else:
-        members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    private = prefix_length(F.col("size"), percent) - F.size("prefix")
-    return members.withColumns({"group": F.xxhash64("size", "prefix", "component"), "private": private})
+def _members(ordered: OrderedSets) -> DataFrame:
+    """Each set without its shingles, in its ``group``. Its ``component`` is not known yet."""
+    return ordered.sets.drop("shared").withColumns(
+        {
+            "group": F.xxhash64("size", "prefix"),
+            "private": prefix_length(F.col("size"), ordered.percent) - F.size("prefix"),
+            "component": F.lit(None).cast("long"),
+        }
+    )
+
+
+def _groups(members: DataFrame, *facts: str) -> DataFrame:
+    tally = F.count("*").alias("n"), F.min("doc_id").alias("leader")
+    return members.groupBy("group", "component", *facts).agg(*tally)
 
 
-def _postings(members: DataFrame, percent: int, crowded: int) -> tuple[DataFrame, float]:
-    """A row for each group and prefix shingle that may give a new link, with facts of its bucket.
+def _postings(members: DataFrame, percent: int) -> DataFrame:
+    """A row for each group and each shingle of its prefix by which it may find a partner.
 
     ``reach`` is the largest size that a partner can have if this is their first common shingle.
-    Also returns a bound on the pairs in crowded buckets.
     """
-    groups = members.groupBy("group", "component", "size", "private", "prefix").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("leader")
-    )
+    groups = _groups(members, "size", "private", "prefix")
     reach = F.expr(f"(size - private - pos) * {100 + percent} DIV {percent} - size")
     postings = groups.select("*", F.posexplode("prefix").alias("pos", "shingle"))
     postings = postings.withColumn("reach", reach).drop("prefix", "private", "pos")
     # The smaller set of a pair can reach its own size.
-    smallest = postings.filter("reach >= size").groupBy("shingle").agg(F.min("size").alias("least"))
-    postings = scratch_table(postings.join(smallest, "shingle").filter("reach >= least"))
+    smallest = F.expr("min(size) FILTER (WHERE reach >= size) AS least")
+    shared = postings.groupBy("shingle").agg(smallest, F.sum("n").alias("total"))
+    postings = postings.join(shared.filter("total > 1"), "shingle").filter("reach >= least")
+    return scratch_table(postings.drop("least", "total"))
+
+
+def _in_open_buckets(postings: DataFrame, crowded: int) -> tuple[DataFrame, float]:
+    """The postings whose bucket is not all one component, and a bound on the crowded pairs.
 
-    linked = F.when(F.col("component").isNotNull(), F.struct("n", "component"))
+    Adds the bucket's ``total`` of documents, whether it ``is_crowded``, and whether the posting
+    ``is_outside`` the bucket's largest component.
+    """
+    main = F.max(F.when(F.isnotnull("component"), F.struct("n", "component"))).alias("main")
     buckets = postings.groupBy("shingle", "component").agg(F.sum("n").alias("n"))
-    buckets = buckets.groupBy("shingle").agg(F.sum("n").alias("total"), F.max(linked).alias("main"))
-    buckets = buckets.withColumn("outside", F.col("total") - F.coalesce("main.n", F.lit(0)))
-    postings = postings.join(buckets.filter("outside > 0 AND total > 1"), "shingle")
-    is_outside = F.coalesce(F.col("component") != F.col("main.component"), F.lit(True))
-    postings, found = measured_scratch_table(
-        postings.withColumn("is_outside", is_outside).drop("main", "least"),
-        pairs=F.sum(F.when(F.col("outside") > crowded, F.col("n").cast("double") * F.col("outside"))),
-    )
-    return postings, found["pairs"] or 0
+    buckets = buckets.groupBy("shingle").agg(F.sum("n").alias("total"), main)
+    outside = F.col("total") - F.coalesce("main.n", F.lit(0))
+    marks = {
+        "is_crowded": outside > crowded,
+        "is_outside": F.expr("(component = main.component) IS NOT TRUE"),
+    }
+    postings = postings.join(buckets.filter(outside > 0), "shingle").withColumns(marks)
+    pairs = F.sum(F.when(F.col("is_crowded"), F.col("n").cast("double") * outside))
+    postings, found = measured_scratch_table(postings, pairs=pairs)
+    return postings.drop("main"), found["pairs"] or 0
+
+
+def _apart() -> Column:
+    return F.expr("(a.component = b.component) IS NOT TRUE")
 
 
 def _may_link() -> Column:
     """The filters on a pair of postings ``a`` and ``b`` of one shingle."""
-    apart = F.coalesce(F.expr("a.component != b.component"), F.lit(True))
-    return apart & F.expr("a.size <= b.reach AND b.size <= a.reach")
+    return _apart() & F.expr("a.size <= b.reach AND b.size <= a.reach")
 
 
 def _side(rows: DataFrame, name: str, *keys: Column | str) -> DataFrame:
@@ -87,16 +101,15 @@ def _salted_join(a: DataFrame, b: DataFrame, key: str, rows: str, by: str) -> Da
     return a.join(b.withColumn("salt", F.pmod(F.xxhash64(by), salts)), [key, "salt"])
 
 
-def _anchor_pairs(postings: DataFrame, members: DataFrame, crowded: int, turn: int) -> DataFrame:
-    """Pair one document of each crowded bucket with the others there.
+def _anchor_pairs(postings: DataFrame, members: DataFrame, turn: int) -> DataFrame:
+    """Pair one document of each bucket with the others there.
 
     The first anchor is the one that has the fewest rarer shingles, which tends to be the original
     of a family of edited copies. Later ones are drawn by a hash.
     """
-    postings = postings.filter(F.col("outside") > crowded)
-    rank = F.xxhash64("leader", F.lit(turn)) if turn else F.col("reach") / F.col("size")
-    anchors = _side(postings.filter("is_outside"), "b", "shingle", F.struct(rank, "leader").alias("r"))
-    anchors = anchors.groupBy("shingle").agg(F.max_by("b", "r").alias("b"))
+    rank = F.xxhash64("b.leader", F.lit(turn)) if turn else F.expr("b.reach / b.size")
+    anchors = _side(postings.filter("is_outside"), "b", "shingle").groupBy("shingle")
+    anchors = anchors.agg(F.max_by("b", F.struct(rank, "b.leader")).alias("b"))
     groups = _side(postings, "a", "shingle").join(anchors, "shingle").filter(_may_link())
     groups = groups.selectExpr("a.group", "b.leader AS b").distinct()
     return groups.join(members, "group").selectExpr("doc_id AS a", "b").filter("a != b")
@@ -117,60 +130,73 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, percent: int) -> D
     unequal_bits = (f"bit_count(a.bitmap[{at}] ^ b.bitmap[{at}])" for at in range(BITMAP_WORDS))
     differing = F.expr(" + ".join(["a.private", "b.private", *unequal_bits]))
     close = differing * (100 + percent) <= (100 - percent) * F.expr("a.size + b.size")
-    pairs = _salted_join(left, right, "group", "n", "b.doc_id")
+    pairs = _salted_join(left, right, "group", "n", "b.doc_id").filter(close & _apart())
     ends = ["least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b"]
-    return pairs.filter(close & F.expr("a.doc_id != b.doc_id")).selectExpr(*ends).distinct()
+    return pairs.filter("a.doc_id != b.doc_id").selectExpr(*ends).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, ordered: OrderedSets) -> DataFrame:
     """Store the pairs (a, b) whose sets are similar enough, with their ``similarity``."""
-    sets = sets.select("doc_id", "size", "shared")
+    pairs = scratch_table(pairs)
+    sets = ordered.sets.select("doc_id", "size", "shared")
+    sets = join_ids(sets, pairs.selectExpr("explode(array(a, b))"), "left_semi")
     left, right = sets.toDF("a", "a_size", "a_shared"), sets.toDF("b", "b_size", "b_shared")
-    pairs, right = salted(scratch_table(pairs), right, "b", F.xxhash64("a"), ROWS_PER_SALT)
-    common = F.size(F.array_intersect("a_shared", "b_shared")).cast("long").alias("common")
-    compared = pairs.join(left, "a").join(right, ["b", "salt"])
-    compared = scratch_table(compared.select("a", "b", common, F.expr("a_size + b_size AS sizes")))
-    similar = compared.filter(f"100 * common >= {percent} * (sizes - common)")
-    return similar.selectExpr("a", "b", "common / (sizes - common) AS similarity")
+    pairs, right = salted(pairs, right, "b", F.xxhash64("a"), ROWS_PER_SALT)
+    measures = "bigint(size(array_intersect(a_shared, b_shared))) common", "a_size + b_size sizes"
+    compared = pairs.join(left, "a").join(right, ["b", "salt"]).selectExpr("a", "b", *measures)
+    similar = f"100 * common >= {ordered.percent} * (sizes - common)"
+    links = scratch_table(compared).filter(similar)
+    return links.selectExpr("a", "b", "common / (sizes - common) AS similarity")
 
 
-def similar_pairs(ordered: OrderedSets, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def similar_pairs(ordered: OrderedSets) -> DataFrame:
     """Every link (a, b, similarity) between different sets, named by their originals with a < b.
 
     ``ordered.documents`` says which documents each original stands for. A family of n near copies
     has n² links; ``connect_sets`` finds its members without listing them.
     """
-    members = _members(ordered.sets, None, percent)
-    postings, _ = _postings(members, percent, CROWDED)
-    return _verified(_remaining_pairs(postings, members, percent), ordered.sets, percent)
+    members = _members(ordered)
+    postings, _ = _in_open_buckets(_postings(members, ordered.percent), CROWDED)
+    return _verified(_remaining_pairs(postings, members, ordered.percent), ordered)
 
 
-def connect_sets(
-    ordered: OrderedSets, percent: int = SIMILAR_PERCENT, crowded: int = CROWDED
-) -> DataFrame:
-    """One row per document: ``n_shingles``, and ``component_id``, the lowest id linked to it.
+def _spanning_links(ordered: OrderedSets, crowded: int) -> DataFrame:
+    """Enough of the links to connect whatever all of them would.
 
     A pair that is already connected needs no test. So crowded buckets are first tried against one
-    anchor each, for as long as that thins them out. Then all pairs that are still apart are
-    verified, however many there are, which makes the components exact.
+    anchor each, for as long as that thins them out, and their groups are split by the components
+    found. Then all pairs that are still apart are verified, however many there are.
     """
-    links, components, before = [], None, math.inf
-    for turn in count():
-        members = _members(ordered.sets, components, percent)
-        postings, crowded_pairs = _postings(members, percent, crowded)
-        is_last = not 0 < crowded_pairs < 0.9 * before
-        if is_last:
-            pairs = _remaining_pairs(postings, members, percent)
-        else:
-            pairs = _anchor_pairs(postings, members, crowded, turn)
-        links.append(_verified(pairs, ordered.sets, percent))
-        components = scratch_table(connected_components(reduce(DataFrame.union, links)))
-        before = crowded_pairs
-        if is_last:
-            break
-    linked = ordered.documents.groupBy(F.col("original").alias("key")).agg(F.count("*").alias("n_rows"))
-    linked = linked.join(components.withColumnRenamed("node", "key"), "key")
-    return attach_groups(ordered.documents, F.col("original"), linked, "link").selectExpr(
+    members = parts = _members(ordered)
+    postings, n_pairs = _in_open_buckets(_postings(members, ordered.percent), crowded)
+    quiet, busy = postings.filter("NOT is_crowded"), postings.filter("is_crowded")
+    of_whole_groups = busy.selectExpr("group AS whole", "size", "shingle", "reach")
+    links, before = [], math.inf
+    while 0 < n_pairs < 0.9 * before:
+        pairs = _anchor_pairs(busy.filter("is_crowded"), parts, turn=len(links))
+        links.append(_verified(pairs, ordered))
+        known = scratch_table(connected_components(reduce(DataFrame.union, links)))
+        parts = members.drop("component").join(known.toDF("doc_id", "component"), "doc_id", "left")
+        parts = parts.withColumnRenamed("group", "whole")
+        parts = scratch_table(parts.withColumn("group", F.xxhash64("whole", F.lit(0), "component")))
+        split = of_whole_groups.join(_groups(parts, "whole"), "whole").drop("whole")
+        before, (busy, n_pairs) = n_pairs, _in_open_buckets(split, crowded)
+    if links:
+        parts = parts.withColumn("group", F.explode(F.array("whole", "group")))
+    pairs = _remaining_pairs(quiet.unionByName(busy), parts, ordered.percent)
+    return reduce(DataFrame.union, links, _verified(pairs, ordered))
+
+
+def connect_sets(ordered: OrderedSets, crowded: int = CROWDED) -> DataFrame:
+    """One row per document: ``n_shingles``, and ``component_id``, the lowest id linked to it."""
+    documents = ordered.documents
+    # The texts of one id are connected through it.
+    texts = documents.groupBy("doc_id").agg(F.min("original").alias("b"))
+    same_id = documents.join(texts, "doc_id").selectExpr("original AS a", "b").filter("a != b")
+    links = _spanning_links(ordered, crowded).select("a", "b").union(same_id)
+    linked = documents.groupBy(F.col("original").alias("key")).agg(F.count("*").alias("n_rows"))
+    linked = linked.join(connected_components(links).toDF("key", "component"), "key")
+    return attach_groups(documents, F.col("original"), linked, "link").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(link.component, original) AS component_id"
     )
 
@@ -179,7 +205,7 @@ def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
     """``connect_sets`` for shingles of ``width`` words and a similarity of ``percent`` or more."""
-    return connect_sets(ordered_sets(docs, width, percent), percent)
+    return connect_sets(ordered_sets(docs, width, percent))
 
 
 def drop_near_duplicates(

@@ -51,7 +51,7 @@ _ANSWERS = Layout(levels=np.uint8, senders=np.int64, **_OWNERS)
 
 
 class OrderedSets(NamedTuple):
-    """What a prefix join works on.
+    """What a prefix join at a similarity of ``percent`` works on.
 
     ``documents`` has (doc_id, size, original) for each input row, where ``original`` is the lowest
     id with the same set. ``sets`` has one row for each original that may have a partner: doc_id,
@@ -60,6 +60,7 @@ class OrderedSets(NamedTuple):
 
     documents: DataFrame
     sets: DataFrame
+    percent: int
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +115,8 @@ def _survey(texts: DataFrame, width: int, common_shingles: int):
     def look(batches):
         for block in text_blocks(batches):
             shingles, sizes = shingle_sets(block["text"], width)
-            digest, variant = _digests(shingles, sizes)
-            yield rows(len(sizes), doc_id=block["doc_id"], size=sizes, digest=digest, variant=variant)
+            ids, (digest, variant) = block["doc_id"], _digests(shingles, sizes)
+            yield rows(len(sizes), doc_id=ids, size=sizes, digest=digest, variant=variant)
             distinct, counts = runs_of(np.sort(shingles).view(np.int64))
             frequent = np.flatnonzero(counts >= COMMON_IN_BLOCK)
             yield rows(len(frequent), shingle=distinct[frequent], n=counts[frequent])
@@ -244,4 +245,4 @@ def ordered_sets(
     sets = _ordered(wanted.distinct(), width, common)
     private = F.col("size") - F.size("shared")
     sets = sets.withColumn("prefix", F.slice("shared", 1, (in_prefix - private).cast("int")))
-    return OrderedSets(documents.select("doc_id", "size", original), scratch_table(sets))
+    return OrderedSets(documents.select("doc_id", "size", original), scratch_table(sets), percent)

@@ -5,7 +5,12 @@ from itertools import combinations
 import pytest
 
 from landloom.llm import jaccard_join
-from landloom.llm.jaccard_join import connect_sets, drop_near_duplicates, near_duplicates, similar_pairs
+from landloom.llm.jaccard_join import (
+    connect_sets,
+    drop_near_duplicates,
+    near_duplicates,
+    similar_pairs,
+)
 from landloom.llm.queries import duplicate_components
 from landloom.llm.shingles import ordered_sets
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns, words_of
@@ -47,7 +52,9 @@ def edited(text: str, edits: int, chance: random.Random, spellings: int = 10**9)
 def families() -> list[str]:
     """Copies on both sides of the thresholds, chains of edits, and texts that share a passage."""
     chance = random.Random(5)
-    texts = [*ODD_TEXTS, "ONE", "two WORDS", "one two", "Ü", "ü", prose(1, 30_000), prose(1, 29_000)]
+    texts = [
+        *ODD_TEXTS, "ONE", "two WORDS", "one two", "Ü", "ü", prose(1, 30_000), prose(1, 29_000)
+    ]
     for seed, length in enumerate((12, 30, 60, 100, 150)):
         texts += [edited(prose(seed + 2, length), n % 6, chance, 3) for n in range(30)]
     chain = [prose(20, 120)]
@@ -61,19 +68,20 @@ def families() -> list[str]:
 
 def test_the_job_agrees_with_comparing_all_pairs(spark, corpus_dir, corpus):
     texts = {doc_id: row["text"] for doc_id, row in corpus.items()}
-    assert sorted(duplicate_components(spark, corpus_dir).collect()) == plain_components(texts, 3, 90)
+    found = duplicate_components(spark, corpus_dir).collect()
+    assert sorted(found) == plain_components(texts, 3, 90)
 
 
 @pytest.mark.parametrize(("width", "percent", "common_shingles"), [(3, 90, 40), (5, 80, 0)])
 def test_links_and_components_are_exact(documents, families, width, percent, common_shingles):
     ordered = ordered_sets(documents(families), width, percent, 20_000, common_shingles)
     expected = plain_components(dict(enumerate(families)), width, percent)
-    assert sorted(connect_sets(ordered, percent, crowded=12).collect()) == expected
+    assert sorted(connect_sets(ordered, crowded=12).collect()) == expected
 
     originals = {row.original for row in ordered.documents.collect()}
     sets = {doc_id: shingles(families[doc_id], width) for doc_id in originals}
-    pairs = similar_pairs(ordered, percent).collect()
-    assert sorted(pairs) == sorted((*link, share) for link, share in plain_links(sets, percent).items())
+    links = sorted((*link, share) for link, share in plain_links(sets, percent).items())
+    assert sorted(similar_pairs(ordered).collect()) == links
 
 
 def test_a_large_family_is_connected_without_testing_all_its_pairs(documents, monkeypatch):
