@@ -1,16 +1,20 @@
 """Array views of a task's texts, a few megabytes at a time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from landloom.operators.batches import map_in_arrow
 
 # Working arrays are some tens of times larger than the text that they come from.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -18,6 +22,27 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about a block at a time, unless the session names a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+
+
+def map_blocks(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for workers that have little memory beside the executor's heap.
+
+    Batches are small, Arrow shares one allocator with NumPy, and a task gives back what it freed.
+    """
+
+    def frugal(batches):
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from run(batches)
+        pa.system_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return map_in_arrow(rows, frugal, schema)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

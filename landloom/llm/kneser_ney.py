@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import scramble, starts_of, sum_runs, text_blocks, whole_text
+from landloom.llm.blocks import map_blocks, scramble, starts_of, sum_runs, text_blocks, whole_text
 from landloom.llm.parcels import Layout, deal, map_shards, runs_of
 from landloom.llm.vocabulary import (
     FIRST_WORD,
@@ -174,7 +174,7 @@ def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
             counts += np.bincount(numbers[numbers < size], minlength=size)
         yield pa.record_batch({"number": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = rows.mapInArrow(count, "number long, n long").groupBy("number").sum("n").toArrow()
+    totals = map_blocks(rows, count, "number long, n long").groupBy("number").sum("n").toArrow()
     histogram = np.zeros(size, np.int64)
     histogram[totals[0].to_numpy()] = totals[1].to_numpy()
     return histogram
@@ -222,8 +222,8 @@ def train_model(
     def last_words(batches):
         return (keys & _SYMBOL for keys, _ in _each_shard(batches))
 
-    trigrams = _summed(texts.mapInArrow(count_trigrams, _COUNTS.schema), sharding)
-    bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS.schema), sharding)
+    trigrams = _summed(map_blocks(texts, count_trigrams, _COUNTS.schema), sharding)
+    bigrams = _summed(map_blocks(trigrams, count_continuations, _COUNTS.schema), sharding)
     unigram = _unigram_level(_histogram(bigrams, last_words, len(vocabulary)))
     by_order = {2: discounts(bigrams), 3: discounts(trigrams)}
     return KneserNey(vocabulary, sharding, trigrams, bigrams, by_order, unigram)
@@ -293,7 +293,7 @@ def perplexities(
         perplexity = np.exp(surprise / n_words / _MILLION)
         yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "perplexity": perplexity})
 
-    questions = texts.mapInArrow(ask, _QUESTIONS.schema).withColumn("order", F.lit(0))
+    questions = map_blocks(texts, ask, _QUESTIONS.schema).withColumn("order", F.lit(0))
     joined = questions.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
     counts_first = [F.desc("order")]
     answers = map_shards(joined, sharding.shards * salts, answer, _ANSWERS.schema, counts_first)

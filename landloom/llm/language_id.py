@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import as_bytes, starts_of, text_blocks, whole_text
+from landloom.llm.blocks import as_bytes, map_blocks, starts_of, text_blocks, whole_text
 
 UNDETERMINED = "und"
 GRAM_BYTES = (1, 2, 4)
@@ -84,7 +84,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"cell": seen, "n": counts[seen]})
 
-    totals = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    totals = map_blocks(labelled, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(languages), 1 << slot_bits))
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     # Each language gives the same share to unseen n-grams, however little text it was trained on.
@@ -163,9 +163,9 @@ def identify_languages(
             yield block.drop_columns("text").append_column("mixture", mixture)
 
     has_letter = whole_text().rlike(r"\p{L}").alias("has_letter")
-    inferred = docs.select(docs["doc_id"].cast("long"), has_letter, whole_text()).mapInArrow(
-        infer, "doc_id long, has_letter boolean, mixture array<struct<lang string, share double>>"
-    )
+    texts = docs.select(docs["doc_id"].cast("long"), has_letter, whole_text())
+    schema = "doc_id long, has_letter boolean, mixture array<struct<lang string, share double>>"
+    inferred = map_blocks(texts, infer, schema)
     mixture = F.filter("mixture", lambda _: F.col("has_letter"))
     return inferred.select(
         "doc_id",

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landloom.llm.blocks import map_blocks
 from landloom.llm.columns import unused_name
 from landloom.llm.parcels import to_shards
 from landloom.llm.tokens import END_OF_DOCUMENT, SEQUENCE_TOKENS, token_pieces
-from landloom.operators.batches import map_in_arrow
 
 OPEN_BINS = 1024
 # A packer is fed about so many pieces at a time, longest first, so that short ones fill the gaps.
@@ -94,7 +94,7 @@ def pack_pieces(
             yield packed.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return map_in_arrow(fed, pack, schema)
+    return map_blocks(fed, pack, schema)
 
 
 def estimated_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> int:

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.llm.blocks import map_blocks
 from landloom.operators.sizing import task_count
 
 
@@ -86,4 +87,4 @@ def map_shards(
         for shard, own in groupby(rows, itemgetter("shard")):
             yield from handle(shard, own)
 
-    return to_shards(parcels, "shard", shards, order).mapInArrow(run, schema)
+    return map_blocks(to_shards(parcels, "shard", shards, order), run, schema)

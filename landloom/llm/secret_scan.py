@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import whole_text
+from landloom.llm.blocks import limit_batches, whole_text
 from landloom.llm.randomness import CHARACTER, RandomnessModel
 
 # For each kind of secret, a pattern whose group is the secret, and the least length of that.
@@ -78,6 +78,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     are ordered by start and then by kind in that order. A null or empty text has none. Nothing is
     shuffled, and repeated rows are each returned.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
@@ -97,6 +98,7 @@ def redact_secrets(
 
     All other columns stay as they are, and so do null texts and texts without a secret.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -25,6 +25,7 @@ from landloom.kernels.ragged import run_starts
 from landloom.llm.blocks import (
     as_bytes,
     from_bytes,
+    map_blocks,
     scramble,
     split_words,
     starts_of,
@@ -121,7 +122,7 @@ def _survey(texts: DataFrame, width: int, common_shingles: int):
             frequent = np.flatnonzero(counts >= COMMON_IN_BLOCK)
             yield rows(len(frequent), shingle=distinct[frequent], n=counts[frequent])
 
-    surveyed = texts.mapInArrow(look, ", ".join(f"{name} long" for name in names))
+    surveyed = map_blocks(texts, look, ", ".join(f"{name} long" for name in names))
     surveyed, found = measured_scratch_table(surveyed, total=F.sum("size"))
     frequent = surveyed.filter("n IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
     frequent = frequent.orderBy(F.desc("n"), "shingle").limit(common_shingles).toArrow()
@@ -179,7 +180,8 @@ def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int
             }
         )
 
-    answers = map_shards(texts.mapInArrow(ask, _QUESTIONS.schema), shards, answer, _ANSWERS.schema)
+    questions = map_blocks(texts, ask, _QUESTIONS.schema)
+    answers = map_shards(questions, shards, answer, _ANSWERS.schema)
     schema = "doc_id long, variant long, levels binary, private long"
     return map_shards(answers, shards, gather, schema)
 
@@ -216,7 +218,7 @@ def _ordered(wanted: DataFrame, width: int, common: Broadcast) -> DataFrame:
             )
 
     schema = "doc_id long, size long, shared array<long>, bitmap array<long>"
-    return wanted.select("doc_id", "variant", "levels", "text").mapInArrow(order, schema)
+    return map_blocks(wanted.select("doc_id", "variant", "levels", "text"), order, schema)
 
 
 def ordered_sets(

@@ -11,7 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from landloom.llm.blocks import as_bytes, from_bytes, starts_of, sum_runs, text_blocks, whole_text
+from landloom.llm.blocks import (
+    as_bytes,
+    from_bytes,
+    map_blocks,
+    starts_of,
+    sum_runs,
+    text_blocks,
+    whole_text,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -164,4 +172,4 @@ def token_pieces(
             yield _pieces(block["doc_id"], ended, sizes + 1, limit)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(docs["doc_id"].cast("long"), whole_text()).mapInArrow(cut, schema)
+    return map_blocks(docs.select(docs["doc_id"].cast("long"), whole_text()), cut, schema)
