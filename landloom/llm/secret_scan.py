@@ -1,9 +1,8 @@
 """Find and redact secrets: those that a pattern gives away, and strings that look random."""
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
-CANDIDATE = CHARACTER + "{20,}"
+CANDIDATE_LENGTH = 20
+CANDIDATE = f"{CHARACTER}{{{CANDIDATE_LENGTH},}}"
 # A candidate is random if its log-likelihood ratio reaches both, in all and per character.
 MIN_LOG_RATIO = 12.0
 MIN_LOG_RATIO_PER_CHARACTER = 0.5
@@ -42,17 +42,25 @@ def _pattern_spans(text: str) -> Iterator[Span]:
                 yield kind, *match.span(1)
 
 
+def _between(spans: list[Span], length: int) -> Iterator[tuple[int, int]]:
+    """The stretches of a text before, between and after its sorted, possibly overlapping spans."""
+    done = 0
+    for _, start, end in spans:
+        if start >= done:
+            yield done, start
+        done = max(done, end)
+    yield done, length
+
+
 def _text_spans(text: str, model: RandomnessModel) -> list[Span]:
-    known = sorted(_pattern_spans(text), key=lambda span: span[1])
-    reach = [0, *accumulate((end for _, _, end in known), max)]
-    random = []
-    for match in re.finditer(CANDIDATE, text):
-        begun = bisect_left(known, match.end(), key=lambda span: span[1])
-        is_covered = reach[begun] >= match.end() and known[begun - 1][1] - match.start() < 20
-        needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(match[0]))
-        if not is_covered and model.log_ratio(match[0]) >= needed:
-            random.append(("random", *match.span()))
-    return sorted(known + random, key=lambda span: span[1])
+    def is_random(candidate):
+        needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(candidate))
+        return model.log_ratio(candidate) >= needed
+
+    known, search = sorted(_pattern_spans(text), key=itemgetter(1)), re.compile(CANDIDATE).finditer
+    candidates = (match for rest in _between(known, len(text)) for match in search(text, *rest))
+    random = [("random", *match.span()) for match in candidates if is_random(match[0])]
+    return sorted(known + random, key=itemgetter(1))
 
 
 def _suspect_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -61,20 +69,11 @@ def _suspect_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return ((row, texts[row].as_py()) for row in np.flatnonzero(suspect))
 
 
-def _without(text: str, spans: list[Span], placeholder: str) -> str:
-    parts, done = [], 0
-    for _, start, end in spans:
-        if start >= done:
-            parts += [text[done:start], placeholder]
-        done = max(done, end)
-    return "".join(parts) + text[done:]
-
-
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """One row per document with its ``spans``: (kind, start, end) in code points, end excluded.
 
     The kinds are those of ``PATTERNS``, whose matches may overlap each other, and ``random`` for a
-    long run of key characters that the model takes for random and no pattern accounts for. Spans
+    long run of key characters outside those matches that the model takes for random. Spans
     are ordered by start and then by kind in that order. A null or empty text has none. Nothing is
     shuffled, and repeated rows are each returned.
     """
@@ -106,7 +105,7 @@ def redact_secrets(
         redacted = [None] * len(texts)
         for row, text in _suspect_texts(texts):
             if spans := _text_spans(text, shared.value):
-                redacted[row] = _without(text, spans, placeholder)
+                redacted[row] = placeholder.join(text[a:b] for a, b in _between(spans, len(text)))
         return pa.array(redacted, pa.string())
 
     return docs.withColumn("text", F.coalesce(changed(whole_text()), "text"))

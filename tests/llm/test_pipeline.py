@@ -22,6 +22,8 @@ def run_stages(spark, docs, corpus_dir) -> list[list]:
 def stages(spark, corpus_dir, documents):
     """The input and the result of each stage, for the corpus with odd rows and columns added."""
     odd = [{"doc_id": -at, "text": text, "source": None} for at, text in enumerate(ODD_TEXTS, 1)]
+    # A password that is made up for the test, in a language that has no quality limit.
+    odd.append({"doc_id": -99, "text": "log in with password: made-up-value", "lang": "xx"})
     odd = documents([*odd, {"doc_id": None, "text": "no id", "lang": None}])
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     docs = docs.unionByName(odd.withColumn("n_chars", F.length("text")))
