@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, data_dir). All but the last return the columns of ``documents``.
+Each stage takes (spark, docs, data_dir). All but the last return the columns of ``documents``, and
+any further ones untouched. A document without an id or without words goes in the first stage; a
+null language or source is one like any other. An empty table gives an empty result. To run it:
+
+    python corpus_pipeline.py run DATA_DIR --result FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.cli import main
 from landloom.llm.inputs import read_corpus_table, trusted_ids
 from landloom.llm.jaccard_join import drop_near_duplicates
 from landloom.llm.mixing import mix_documents, repeating_weights
@@ -13,7 +18,7 @@ from landloom.llm.packing import pack_documents
 from landloom.llm.quality import drop_low_quality
 from landloom.llm.queries import SOURCE_WEIGHTS
 from landloom.llm.randomness import fit_randomness, labelled_samples
-from landloom.llm.secret_scan import redact_secrets
+from landloom.llm.secret_scan import PLACEHOLDER, redact_secrets
 from landloom.operators.lineage import scratch_table
 
 
@@ -28,9 +33,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder, and count the characters again."""
+    """Replace each secret by a placeholder, and count the characters of such texts again."""
     redacted = redact_secrets(docs, fit_randomness(labelled_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    recounted = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,3 +64,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(commands={"run": run})
