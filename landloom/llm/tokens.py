@@ -32,9 +32,10 @@ def _byte_set(*spans: range | bytes) -> np.ndarray:
     return np.isin(np.arange(256), [value for span in spans for value in span])
 
 
-_SPACE = _byte_set(b" \n")
+_SPACE, _STOP = _byte_set(b" \n"), _byte_set(b".,")
 _LETTER = _byte_set(range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1))
-_STOP = _byte_set(b".,")
+# The first bytes of the two-byte characters among which there is no white space.
+_NO_SPACE_LEAD = _byte_set(range(0xC3, 0xE0))
 # The bytes that some white-space character ends with in UTF-8.
 _SPACE_END = _byte_set(range(0x21), range(0x80, 0x8B), b"\x9f\xa0\xa8\xa9\xaf")
 # The character that stands for each byte in a byte-level vocabulary: itself if it is printable.
@@ -62,6 +63,19 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text that no token spans, for a tokenizer that encodes words apart.
+
+    They are before the first space or line break after a word, after such a line break if a letter
+    follows, and between a letter and a comma or full stop.
+    """
+    at = np.flatnonzero((_SPACE | _STOP)[data[2:-1]]) + 2
+    before, here = data[at - 1], data[at]
+    ends_word = _SPACE[here] & (~_SPACE_END[before] | _NO_SPACE_LEAD[data[at - 2]])
+    starts_line = ends_word & (here == ord("\n")) & _LETTER[data[at + 1]]
+    return np.append(at[ends_word | (_STOP[here] & _LETTER[before])], at[starts_line] + 1)
+
+
 class ChunkEncoder:
     """Gives the ids of ``Tokenizer.encode``, but encodes each distinct chunk of text only once.
 
@@ -115,8 +129,7 @@ class ChunkEncoder:
         data, offsets = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.by_word:
-            before, after = data[:-1], data[1:]
-            is_cut[1:-1] = (_SPACE[after] & ~_SPACE_END[before]) | (_STOP[after] & _LETTER[before])
+            is_cut[_word_cuts(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts, pa.string()).dictionary_encode()

@@ -17,7 +17,8 @@ from landloom.llm.queries import packed_sequences
 from landloom.llm.tokens import TOKENIZER_FILE, ChunkEncoder, token_pieces
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r.,'!a1Zé\u00a0\u2003\u3000\x85\x1f漢à", "'s", "  ", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x1f\x85\u00a0\u1680\u2003\u2029\u205f\u3000"
+FRAGMENTS = [*SPACES, *" \n.,'!a1Zéàß©×漢", "'s", "the", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
