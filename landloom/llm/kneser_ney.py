@@ -11,7 +11,7 @@ sorting brings the n-grams of a context together.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.llm.blocks import map_blocks, scramble, starts_of, sum_runs, text_blocks, whole_text
-from landloom.llm.parcels import Layout, deal, map_shards, runs_of
+from landloom.llm.parcels import Post, bundle, map_shards, runs_of
 from landloom.llm.vocabulary import (
     FIRST_WORD,
     START,
@@ -40,9 +40,10 @@ SPELLINGS_PER_CLASS = 1000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOL = (1 << SYMBOL_BITS) - 1
-_COUNTS = Layout(gaps=np.int64, counts=np.int64)
-_QUESTIONS = Layout(keys=np.int64, doc_ids=np.int64, n_words=np.int64)
-_ANSWERS = Layout(doc_ids=np.int64, n_words=np.int64, surprise=np.int64)
+_COUNT = dict.fromkeys(("keys", "counts"), np.int64)
+# A question holds the trigrams of a document for one shard.
+_QUESTION = dict.fromkeys(("doc_ids", "counts", "items"), np.int64)
+_ANSWER = dict.fromkeys(("doc_ids", "n_words", "surprise"), np.int64)
 # Log-probabilities are summed as whole millionths, so that no sum depends on its order.
 _MILLION = 1e6
 
@@ -61,6 +62,10 @@ class Sharding:
     def shards(self) -> int:
         return int(self.counts.sum()) // self.words_per_shard + 1
 
+    @property
+    def post(self) -> Post:
+        return Post(self.shards, _COUNT)
+
     def at(self, middle: np.ndarray, share: np.ndarray | float) -> np.ndarray:
         """The shard that lies a share of the way through a middle word's stretch."""
         along = (self.counts[middle] * share).astype(np.int64)
@@ -125,19 +130,6 @@ def _bigram_keys(trigram_keys: np.ndarray) -> np.ndarray:
     return trigram_keys >> 2 * SYMBOL_BITS << SYMBOL_BITS | trigram_keys & _SYMBOL
 
 
-def _write_counts(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return _COUNTS.write(shard, np.diff(keys, prepend=0), counts)
-
-
-def _read_counts(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    gaps, counts = _COUNTS.read(parcel)
-    return np.cumsum(gaps), counts
-
-
-def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_read_counts(parcel) for batch in batches for parcel in batch.to_pylist())
-
-
 def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
     """Sum some (keys, values, ...) by key, folding them as they come to keep repeats small."""
 
@@ -156,13 +148,15 @@ def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
     return folded(held) if held else []
 
 
-def _summed(partial_counts: DataFrame, sharding: Sharding) -> DataFrame:
-    """Store one row of counts per shard."""
+def _summed(rows: DataFrame, count: Callable, sharding: Sharding) -> DataFrame:
+    """Store one row per shard with the sums of the counts that ``count(batches)`` sends."""
+    post = sharding.post
 
     def merge(shard, parcels):
-        yield _write_counts(shard, *_add_up(map(_read_counts, parcels), sharding.words_per_shard))
+        yield post.parcel(shard, *_add_up(map(post.read, parcels), sharding.words_per_shard))
 
-    return scratch_table(map_shards(partial_counts, sharding.shards, merge, _COUNTS.schema))
+    delivered = post.delivered(map_blocks(rows, count, post.schema))
+    return scratch_table(map_shards(delivered, post.shards, merge, post.schema))
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -206,24 +200,25 @@ def train_model(
     def count_trigrams(batches):
         for block in text_blocks(batches):
             keys, counts = runs_of(np.sort(_trigram_keys(vocabulary, block["text"])[0]))
-            for shard, own in deal(sharding.of_trigrams(keys)):
-                yield _write_counts(shard, keys[own], counts[own])
+            yield from sharding.post.send(sharding.of_trigrams(keys), keys, counts)
+
+    def each_shard(batches):
+        return (sharding.post.read(parcel) for batch in batches for parcel in batch.to_pylist())
 
     def count_continuations(batches):
-        for longer, _ in _each_shard(batches):
+        for longer, _ in each_shard(batches):
             keys, counts = runs_of(np.sort(_bigram_keys(longer)))
-            for shard, own in deal(sharding.at(keys >> SYMBOL_BITS, 0.0)):
-                yield _write_counts(shard, keys[own], counts[own])
+            yield from sharding.post.send(sharding.at(keys >> SYMBOL_BITS, 0.0), keys, counts)
 
     def discounts(table):
-        counts = _histogram(table, lambda batches: (n for _, n in _each_shard(batches)), 5)
+        counts = _histogram(table, lambda batches: (n for _, n in each_shard(batches)), 5)
         return estimate_discounts(counts)
 
     def last_words(batches):
-        return (keys & _SYMBOL for keys, _ in _each_shard(batches))
+        return (keys & _SYMBOL for keys, _ in each_shard(batches))
 
-    trigrams = _summed(map_blocks(texts, count_trigrams, _COUNTS.schema), sharding)
-    bigrams = _summed(map_blocks(trigrams, count_continuations, _COUNTS.schema), sharding)
+    trigrams = _summed(texts, count_trigrams, sharding)
+    bigrams = _summed(trigrams, count_continuations, sharding)
     unigram = _unigram_level(_histogram(bigrams, last_words, len(vocabulary)))
     by_order = {2: discounts(bigrams), 3: discounts(trigrams)}
     return KneserNey(vocabulary, sharding, trigrams, bigrams, by_order, unigram)
@@ -241,15 +236,17 @@ def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
     return both.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
 
 
-def _surprises(parcels: Iterator[dict], unigram: np.ndarray, discounts: dict) -> Iterator[tuple]:
+def _surprises(
+    parcels: Iterator[dict], counts: Post, questions: Post, unigram: np.ndarray, discounts: dict
+) -> Iterator[tuple]:
     """Read a shard's counts, then answer each parcel with (doc_ids, n_words, surprise)."""
     # Shortest first. The bigrams may come in two parts, which share no context.
     tables = []
     for parcel in parcels:
         if order := parcel["order"]:
-            tables.insert(0, (order, _Order(*_read_counts(parcel), discounts[order])))
+            tables.insert(0, (order, _Order(*counts.read(parcel), discounts[order])))
             continue
-        keys, doc_ids, n_words = _QUESTIONS.read(parcel)
+        doc_ids, n_words, keys = questions.read(parcel)
         keys, asked = np.unique(keys, return_inverse=True)
         probability = unigram[keys & _SYMBOL]
         for order, table in tables:
@@ -273,6 +270,7 @@ def perplexities(
     discounts, unigram = model.discounts, model.unigram
     tasks = math.ceil(size / bytes_per_task)
     salts = math.ceil(tasks / sharding.shards)
+    questions, answers = Post(sharding.shards * salts, _QUESTION), Post(tasks, _ANSWER)
 
     def ask(batches):
         for block in text_blocks(batches):
@@ -280,21 +278,21 @@ def perplexities(
             ids = block["doc_id"].to_numpy()
             # Ids that are close tend to be stored together, and sharing a salt keeps parcels large.
             salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
-            for shard, own in deal(sharding.of_trigrams(keys) * salts + salt):
-                yield _QUESTIONS.write(shard, keys[own], *runs_of(owners[own]))
+            places = sharding.of_trigrams(keys) * salts + salt
+            yield from questions.send(*bundle(places, owners, keys))
 
     def answer(_, parcels):
-        if sums := _add_up(_surprises(parcels, unigram, discounts)):
-            for home, own in deal(scramble(sums[0]) % tasks):
-                yield _ANSWERS.write(home, *(each[own] for each in sums))
+        if sums := _add_up(_surprises(parcels, sharding.post, questions, unigram, discounts)):
+            yield from answers.send(scramble(sums[0]) % tasks, *sums)
 
     def gather(_, parcels):
-        doc_ids, n_words, surprise = _add_up(map(_ANSWERS.read, parcels))
+        doc_ids, n_words, surprise = _add_up(map(answers.read, parcels))
         perplexity = np.exp(surprise / n_words / _MILLION)
         yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "perplexity": perplexity})
 
-    questions = map_blocks(texts, ask, _QUESTIONS.schema).withColumn("order", F.lit(0))
-    joined = questions.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
-    counts_first = [F.desc("order")]
-    answers = map_shards(joined, sharding.shards * salts, answer, _ANSWERS.schema, counts_first)
-    return map_shards(answers, tasks, gather, "doc_id long, n_words long, perplexity double")
+    asked = questions.delivered(map_blocks(texts, ask, questions.schema))
+    joined = asked.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
+    counts_first = [F.desc_nulls_last("order")]
+    answered = map_shards(joined, questions.shards, answer, answers.schema, counts_first)
+    schema = "doc_id long, n_words long, perplexity double"
+    return map_shards(answers.delivered(answered), tasks, gather, schema)

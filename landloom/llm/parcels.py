@@ -1,24 +1,33 @@
-"""Shuffle n-grams as compressed arrays, one row for each block of text and shard.
+"""Shuffle n-grams as compressed arrays, one row for many of them.
 
-A corpus has about as many n-grams as words. As rows of their own they would take several times
-the room of the text, and in parcels they take less than the text.
+A corpus has about as many n-grams as words. As rows of their own they would take several times the
+room of the text. A sender therefore bundles what it has for a shard into a *parcel*. With very many
+shards such parcels would be tiny, so a sender addresses a bounded number of ranges of shards, and
+further shuffles bundle again for ever narrower ranges, as in a radix sort.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.kernels.ragged import offsets, ranges, run_starts
 from landloom.llm.blocks import map_blocks
 from landloom.operators.sizing import task_count
 
+FAN_OUT = 512
+# A relay sends on what it holds once that is so many records.
+RELAYED_RECORDS = 1_000_000
 
-def pack(values: np.ndarray) -> bytes:
+
+def _pack(values: np.ndarray) -> bytes:
     """Compress numbers byte position by byte position, since each has its own distribution."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
@@ -28,42 +37,27 @@ def pack(values: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(packed: bytes, kind: type) -> np.ndarray:
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-class Layout:
-    """The arrays that the parcels of one kind hold, by name and type."""
-
-    def __init__(self, **kinds: type):
-        self.kinds = kinds
-        self.schema = ", ".join(["shard long", *(f"{name} binary" for name in kinds)])
-
-    def write(self, shard: int, *arrays: np.ndarray) -> pa.RecordBatch:
-        typed = map(np.asarray, arrays, self.kinds.values())
-        return pa.record_batch([[shard], *([pack(each)] for each in typed)], ["shard", *self.kinds])
-
-    def read(self, parcel: dict) -> list[np.ndarray]:
-        return [unpack(parcel[name], kind) for name, kind in self.kinds.items()]
-
-    def read_all(self, parcels: Iterable[dict]) -> list[np.ndarray]:
-        return [np.concatenate(parts) for parts in zip(*map(self.read, parcels))]
-
-
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value and the length of each run of equal neighbours."""
-    is_first = np.ones(len(values), bool)
-    is_first[1:] = values[1:] != values[:-1]
-    starts = np.flatnonzero(is_first)
+    starts = np.flatnonzero(run_starts(values))
     return values[starts], np.diff(starts, append=len(values))
 
 
-def deal(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the places where it does in ascending order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    numbers, sizes = runs_of(shards[order])
-    return zip(numbers.tolist(), np.split(order, np.cumsum(sizes)))
+def _by_shard(shards: np.ndarray) -> np.ndarray:
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
+def bundle(shards: np.ndarray, owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(shard, owner, count) of the records that some items form, and the items in that order."""
+    order = _by_shard(shards)
+    shards, owners = shards[order], owners[order]
+    starts = np.flatnonzero(run_starts(shards, owners))
+    return shards[starts], owners[starts], np.diff(starts, append=len(order)), items[order]
 
 
 def to_shards(rows: DataFrame, shard: str, shards: int, order: Sequence = ()) -> DataFrame:
@@ -78,7 +72,7 @@ def map_shards(
     shards: int,
     handle: Callable[[int, Iterator[dict]], Iterator[pa.RecordBatch]],
     schema: str,
-    order: Sequence[str] = (),
+    order: Sequence = (),
 ) -> DataFrame:
     """Stream the parcels of each ``shard`` through ``handle(shard, parcels)``."""
 
@@ -88,3 +82,87 @@ def map_shards(
             yield from handle(shard, own)
 
     return map_blocks(to_shards(parcels, "shard", shards, order), run, schema)
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records to one of ``shards`` each, as arrays of the named ``kinds``.
+
+    An array named ``items`` holds ``counts`` entries per record. One named ``keys`` is expected to
+    ascend, and travels as its gaps.
+    """
+
+    shards: int
+    kinds: dict[str, type]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["shard long", *(f"{name} binary" for name in ("to", *self.kinds))])
+
+    def send(self, to: np.ndarray, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The parcels for records that go ``to`` the given shards. ``delivered`` comes next."""
+        return self._hop(TaskContext.get().partitionId(), self._spans()[0], to, arrays)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """Relay parcels until each holds only records for its ``shard``."""
+
+        def relay_for(span):
+            def relay(shard, parcels):
+                for to, *arrays in self._in_loads(parcels):
+                    yield from self._hop(shard, span, to, arrays)
+
+            return relay
+
+        for span in self._spans()[1:]:
+            sent = map_shards(sent, self.shards, relay_for(span), self.schema)
+        return sent
+
+    def parcel(self, shard: int, *arrays: np.ndarray, to=None) -> pa.RecordBatch:
+        """One parcel that lies at a shard. Without ``to``, its records have arrived."""
+        columns = {"shard": [shard], "to": [b"" if to is None else _pack(to)]}
+        for (name, kind), values in zip(self.kinds.items(), arrays):
+            values = np.asarray(values, kind)
+            columns[name] = [_pack(np.diff(values, prepend=kind(0)) if name == "keys" else values)]
+        return pa.record_batch(columns)
+
+    def read(self, parcel: dict) -> list[np.ndarray]:
+        arrays = {name: _unpack(parcel[name], kind) for name, kind in self.kinds.items()}
+        return [np.cumsum(values) if name == "keys" else values for name, values in arrays.items()]
+
+    def read_all(self, parcels: Iterable[dict]) -> list[np.ndarray]:
+        return [np.concatenate(parts) for parts in zip(*map(self.read, parcels))]
+
+    def _spans(self) -> list[int]:
+        """How many shards an address stands for in each shuffle."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.shards:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
+    def _in_loads(self, parcels: Iterator[dict]) -> Iterator[Iterator[np.ndarray]]:
+        held, waiting = [], 0
+        for parcel in parcels:
+            held.append([_unpack(parcel["to"], np.int64), *self.read(parcel)])
+            waiting += len(held[-1][0])
+            if waiting >= RELAYED_RECORDS:
+                yield map(np.concatenate, zip(*held))
+                held, waiting = [], 0
+        if held:
+            yield map(np.concatenate, zip(*held))
+
+    def _hop(self, sender: int, span: int, to: np.ndarray, arrays: Sequence[np.ndarray]):
+        """A parcel for each range of ``span`` shards. Senders spread evenly over its relays."""
+        order, given = _by_shard(to), dict(zip(self.kinds, arrays))
+        to, items = to[order].astype(np.int64), given.pop("items", None)
+        records = {name: values[order] for name, values in given.items()}
+        if items is not None:
+            starts, ends = offsets(given["counts"])[order], offsets(records["counts"])
+            items = items[ranges(starts, starts + records["counts"])[1]]
+        for first, stop in pairwise([*np.flatnonzero(run_starts(to // span)), len(to)]):
+            lowest = int(to[first]) // span * span
+            relay = lowest + sender % min(span, self.shards - lowest)
+            own = (
+                items[ends[first] : ends[stop]] if name == "items" else records[name][first:stop]
+                for name in self.kinds
+            )
+            yield self.parcel(relay, *own, to=to[first:stop] if span > 1 else None)

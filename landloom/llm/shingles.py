@@ -11,6 +11,7 @@ so only their number is kept, and a document whose prefix is all private needs n
 """
 
 import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from landloom.llm.blocks import (
     whole_text,
 )
 from landloom.llm.joins import attach_groups, join_ids
-from landloom.llm.parcels import Layout, deal, map_shards, runs_of
+from landloom.llm.parcels import Post, bundle, map_shards, runs_of
 from landloom.operators.lineage import measured_scratch_table, scratch_table
 
 SHINGLES_PER_SHARD = 3_000_000
@@ -46,9 +47,10 @@ BITMAP_WORDS = 4
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Added to the level of a broadcast shingle, so that it comes after all that are counted in shards.
 _COMMON_LEVEL = 128
-_OWNERS = {"doc_ids": np.int64, "variants": np.int32, "counts": np.int64}
-_QUESTIONS = Layout(slots=np.uint32, **_OWNERS)
-_ANSWERS = Layout(levels=np.uint8, senders=np.int64, **_OWNERS)
+# A question holds a document's shingles for one shard, and its answer a level for each of them.
+_OWNER = {"doc_ids": np.int64, "variants": np.int32, "counts": np.int64}
+_QUESTION = _OWNER | {"items": np.uint32}
+_ANSWER = _OWNER | {"items": np.uint8, "senders": np.int64}
 
 
 class OrderedSets(NamedTuple):
@@ -105,6 +107,18 @@ def _common_levels(shingles: np.ndarray, common: Broadcast) -> np.ndarray:
     return levels[places] * (known[places] == shingles)
 
 
+def _commonest(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the highest levels, at ``most`` so many, sorted and with their levels."""
+    levels = scratch_table(counts.groupBy("shingle").agg(F.expr("ceil(2 * log2(sum(n))) AS level")))
+    sizes = sorted(levels.groupBy("level").count().collect(), reverse=True)
+    running = accumulate(size for _, size in sizes)
+    fitting = [level for (level, _), total in zip(sizes, running) if total <= most]
+    chosen = levels.filter(F.col("level").isin(fitting)).toArrow()
+    shingles = chosen["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], _COMMON_LEVEL + chosen["level"].to_numpy()[order].astype(np.uint8)
+
+
 def _survey(texts: DataFrame, width: int, common_shingles: int):
     """The size and digest of each set, their total size, and the broadcast of common shingles."""
     names = ("doc_id", "size", "digest", "variant", "shingle", "n")
@@ -124,11 +138,7 @@ def _survey(texts: DataFrame, width: int, common_shingles: int):
 
     surveyed = map_blocks(texts, look, ", ".join(f"{name} long" for name in names))
     surveyed, found = measured_scratch_table(surveyed, total=F.sum("size"))
-    frequent = surveyed.filter("n IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = frequent.orderBy(F.desc("n"), "shingle").limit(common_shingles).toArrow()
-    known = frequent["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    common = (known[order], _COMMON_LEVEL + _level(frequent["n"].to_numpy()[order]))
+    common = _commonest(surveyed.filter("n IS NOT NULL"), common_shingles)
     documents = surveyed.filter("size IS NOT NULL").drop("shingle", "n")
     return documents, found["total"] or 0, texts.sparkSession.sparkContext.broadcast(common)
 
@@ -139,6 +149,7 @@ def _as_strings(levels: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int) -> DataFrame:
     """For each (doc_id, variant), the ``levels`` of its other shingles and how many are private."""
+    questions, answers = Post(shards, _QUESTION), Post(shards, _ANSWER)
 
     def ask(batches):
         for block in text_blocks(batches):
@@ -148,23 +159,20 @@ def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int
             owners, shingles = np.repeat(np.arange(len(sizes)), sizes)[is_rare], shingles[is_rare]
             # The high half of a hash picks the shard, and the low half stands for it there.
             # Two shingles that thereby share a count only seem commoner than they are.
-            slots = shingles.astype(np.uint32)
-            for shard, own in deal((shingles >> 32) * shards >> 32):
-                rows, counts = runs_of(owners[own])
-                yield _QUESTIONS.write(shard, slots[own], ids[rows], variants[rows], counts)
+            places = (shingles >> 32) * shards >> 32
+            to, rows, counts, slots = bundle(places, owners, shingles.astype(np.uint32))
+            yield from questions.send(to, ids[rows], variants[rows], counts, slots)
 
     def answer(shard, parcels):
-        slots, ids, variants, counts = _QUESTIONS.read_all(parcels)
+        ids, variants, counts, slots = questions.read_all(parcels)
         order, levels = np.argsort(slots), np.empty(len(slots), np.uint8)
         _, totals = runs_of(slots[order])
         levels[order] = np.repeat(_level(totals), totals)
-        levels = _as_strings(levels, counts)
-        for home, own in deal(scramble(ids + variants) % shards):
-            own_levels, senders = as_bytes(levels.take(own))[0], np.full(len(own), shard)
-            yield _ANSWERS.write(home, own_levels, senders, ids[own], variants[own], counts[own])
+        homes = scramble(ids + variants) % shards
+        return answers.send(homes, ids, variants, counts, levels, np.full(len(ids), shard))
 
     def gather(_, parcels):
-        levels, senders, ids, variants, counts = _ANSWERS.read_all(parcels)
+        ids, variants, counts, levels, senders = answers.read_all(parcels)
         order = np.lexsort((senders, variants, ids))
         # A repeated row is answered twice by each shard.
         order = order[run_starts(senders[order], variants[order], ids[order])]
@@ -180,10 +188,10 @@ def _counted_levels(texts: DataFrame, width: int, common: Broadcast, shards: int
             }
         )
 
-    questions = map_blocks(texts, ask, _QUESTIONS.schema)
-    answers = map_shards(questions, shards, answer, _ANSWERS.schema)
+    asked = questions.delivered(map_blocks(texts, ask, questions.schema))
+    answered = answers.delivered(map_shards(asked, shards, answer, answers.schema))
     schema = "doc_id long, variant long, levels binary, private long"
-    return map_shards(answers, shards, gather, schema)
+    return map_shards(answered, shards, gather, schema)
 
 
 def prefix_length(size: Column, percent: int) -> Column:

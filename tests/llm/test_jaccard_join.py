@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from landloom.llm import jaccard_join
+from landloom.llm import jaccard_join, parcels
 from landloom.llm.jaccard_join import (
     connect_sets,
     drop_near_duplicates,
@@ -73,7 +73,10 @@ def test_the_job_agrees_with_comparing_all_pairs(spark, corpus_dir, corpus):
 
 
 @pytest.mark.parametrize(("width", "percent", "common_shingles"), [(3, 90, 40), (5, 80, 0)])
-def test_links_and_components_are_exact(documents, families, width, percent, common_shingles):
+def test_links_and_components_are_exact(
+    documents, families, monkeypatch, width, percent, common_shingles
+):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
     ordered = ordered_sets(documents(families), width, percent, 20_000, common_shingles)
     expected = plain_components(dict(enumerate(families)), width, percent)
     assert sorted(connect_sets(ordered, crowded=12).collect()) == expected

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from landloom.llm import parcels
 from landloom.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     SPELLINGS_PER_CLASS,
@@ -56,7 +57,10 @@ class PlainKneserNey:
 
 
 @pytest.mark.parametrize(("words_per_shard", "bytes_per_task"), [(10**6, 10**9), (300, 500)])
-def test_sharded_perplexities_equal_the_textbook_model(documents, words_per_shard, bytes_per_task):
+def test_sharded_perplexities_equal_the_textbook_model(
+    documents, monkeypatch, words_per_shard, bytes_per_task
+):
+    monkeypatch.setattr(parcels, "FAN_OUT", 12)
     trusted = [prose(seed, 150, 400) for seed in range(40)] + ODD_TEXTS
     texts = [*ODD_TEXTS, trusted[0], prose(98, 8000, 900), *(prose(100 + n, 40) for n in range(20))]
     model = train_model(documents(trusted), 300, words_per_shard)
