@@ -43,6 +43,15 @@ def map_blocks(rows: DataFrame, run: Callable, schema: StructType | str) -> Data
     return map_in_arrow(rows, frugal, schema)
 
 
+def share(spark: SparkSession, model) -> Callable:
+    """Broadcast a dataclass, and return a function that gives it to a task.
+
+    Only the fields are broadcast. The class travels with the job, since executors may lack it.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(vars(model))
+    return lambda: kind(**fields.value)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

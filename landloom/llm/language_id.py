@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import as_bytes, map_blocks, starts_of, text_blocks, whole_text
+from landloom.llm.blocks import as_bytes, map_blocks, share, starts_of, text_blocks, whole_text
 
 UNDETERMINED = "und"
 GRAM_BYTES = (1, 2, 4)
@@ -143,10 +143,10 @@ def identify_languages(
     at, and nothing is shuffled. If the text is null or has no letter, or the model knows no
     language, the mixture is empty, ``lang_pred`` is ``und`` and the score is 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def infer(batches):
-        known = shared.value
+        known = shared()
         names = pa.array(known.languages, pa.string())
         for block in text_blocks(batches, _BLOCK_CELLS // max(len(names), 1)):
             shares = np.zeros((len(block), 0))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import limit_batches, whole_text
+from landloom.llm.blocks import limit_batches, share, whole_text
 from landloom.llm.randomness import CHARACTER, RandomnessModel
 
 # For each kind of secret, a pattern whose group is the secret, and the least length of that.
@@ -78,13 +78,13 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     shuffled, and repeated rows are each returned.
     """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def spans_of(texts: pa.Array) -> pa.Array:
         spans = [()] * len(texts)
         for row, text in _suspect_texts(texts):
-            spans[row] = _text_spans(text, shared.value)
+            spans[row] = _text_spans(text, shared())
         return pa.array(spans, pa.list_(_SPAN))
 
     return docs.select("doc_id", spans_of(whole_text()).alias("spans"))
@@ -98,13 +98,13 @@ def redact_secrets(
     All other columns stay as they are, and so do null texts and texts without a secret.
     """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         redacted = [None] * len(texts)
         for row, text in _suspect_texts(texts):
-            if spans := _text_spans(text, shared.value):
+            if spans := _text_spans(text, shared()):
                 redacted[row] = placeholder.join(text[a:b] for a, b in _between(spans, len(text)))
         return pa.array(redacted, pa.string())
 

@@ -1,6 +1,7 @@
 """The stored corpus, and small tables of documents that a test spells out."""
 
 import os
+import pickle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,3 +31,15 @@ def documents(spark):
         return spark.createDataFrame(rows, COLUMNS).repartition(partitions)
 
     return build
+
+
+@pytest.fixture(autouse=True)
+def plain_broadcasts(spark, monkeypatch):
+    """Executors may lack this package, so no broadcast value may refer to one of its classes."""
+    broadcast = spark.sparkContext.broadcast
+
+    def checked(value):
+        assert b"landloom" not in pickle.dumps(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", checked)
