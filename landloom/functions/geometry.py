@@ -116,6 +116,14 @@ def paths(geometry: str = "geometry") -> Column:
     return F.expr(_paths_sql(geometry))
 
 
+def shape_digest(layer: DataFrame) -> Column:
+    """A value of 96 bits or more that the copies of a shape share, and no other shape has."""
+    if is_encoded(layer):
+        return F.md5("geometry")
+    whole = F.col("geometry"), F.transform(paths(), F.size)
+    return F.struct(F.xxhash64(*whole).alias("long"), F.hash(*whole).alias("short"))
+
+
 def parts_of_dimension(dim: int, geometry: str = "geometry") -> Column:
     """The non-empty points (0), lines (1) or polygons (2) of a shape."""
     return F.expr(_parts_sql(geometry, dim))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import is_encoded
+from landloom.functions.geometry import shape_digest
 from landloom.functions.orientation import side_sql
 from landloom.functions.text import named
 from landloom.operators.cover_cells import (
@@ -184,9 +184,7 @@ def cover_totals(points: DataFrame, layer: DataFrame, **amounts: Column) -> Data
     Copies of a shape are joined once and then each given the result. Before a shuffled join, the
     points that share a position are added up too.
     """
-    encoded = is_encoded(layer)
-    digest = F.md5("geometry") if encoded else F.struct(F.xxhash64("geometry"), F.hash("geometry"))
-    shapes = layer.withColumn("_shape", digest)
+    shapes = layer.withColumn("_shape", shape_digest(layer))
     index = CoverIndex.of(shapes.select("_shape", "geometry").dropDuplicates(["_shape"]))
     sums = [F.sum(name).alias(name) for name in amounts]
     points = points.select("lon", "lat", *(value.alias(name) for name, value in amounts.items()))

@@ -39,16 +39,15 @@ def checked(layer: DataFrame) -> DataFrame:
     """
     marks = {"_shape": F.monotonically_increasing_id(), "_fault": _plain_fault()}
     has_rings = F.isnull("_fault") & F.array_contains("geometry.parts.dim", 2)
-    numbered, found = measured_checkpoint(
-        decoded(layer).withColumns(marks), n=F.count_if(has_rings)
-    )
-    joined = numbered.withColumns(
-        {"_ring_fault": F.lit(None), "_touch": F.lit(None).cast(POSITIONS_TYPE)}
-    )
-    if found["n"]:
+    numbered = decoded(layer).withColumns(marks)
+    numbered, found = measured_checkpoint(numbered, with_rings=F.count_if(has_rings))
+    if found["with_rings"]:
         findings = ring_findings(numbered.filter(has_rings).selectExpr("_shape shape", "geometry"))
         findings = measured_side(findings.toDF("_shape", "_ring_fault", "_touch"))
         joined = numbered.join(findings, "_shape", "left")
+    else:
+        no_findings = "NULL AS _ring_fault", f"cast(NULL AS {POSITIONS_TYPE}) AS _touch"
+        joined = numbered.selectExpr("*", *no_findings)
     check = "struct(_shape AS shape, coalesce(_fault, _ring_fault) AS fault, _touch AS touch)"
     return joined.withColumn("_check", F.expr(check)).drop(*marks, "_ring_fault", "_touch")
 
@@ -84,17 +83,10 @@ def _bare_lines(mesh):
 
 
 def rebuilt(shapes):
-    """Valid shapes with the same even-odd fill. What the fill misses stays as lines and points.
-
-    A shape whose crossings cannot be resolved is returned as it is.
-    """
+    """Valid shapes with the same even-odd fill. What the fill misses stays as lines and points."""
     ring, segments = shapes.outline()
     shape = shapes.ring_shape[ring]
-    try:
-        mesh = Mesh(shape, segments)
-    except ArithmeticError:
-        halves = np.array_split(np.arange(len(shapes)), 2)
-        return shapes if len(shapes) == 1 else stack([rebuilt(shapes.take(h)) for h in halves])
+    mesh = Mesh(shape, segments)
     dots = np.unique(ring, return_index=True)[1]
     dots = dots[~np.isin(ring[dots], ring[mesh.source])]
     walls = mesh.segments(mesh.tail, mesh.head)
@@ -103,21 +95,33 @@ def rebuilt(shapes):
     return gather(len(shapes), mesh.fill(), _bare_lines(mesh), bare_points)
 
 
+def _rebuilt_where_possible(shapes):
+    """(which shapes kept crossings that could not be resolved, the batch with the rest rebuilt)."""
+    try:
+        return np.zeros(len(shapes), bool), rebuilt(shapes)
+    except ArithmeticError:
+        if len(shapes) == 1:
+            return np.ones(1, bool), shapes
+    halves = map(shapes.take, np.array_split(np.arange(len(shapes)), 2))
+    failed, results = zip(*map(_rebuilt_where_possible, halves))
+    return np.concatenate(failed), stack(results)
+
+
 def make_valid(layer: DataFrame) -> DataFrame:
     """Repair the invalid shapes and mark them ``repaired``. The geometry comes back decoded.
 
-    Valid shapes keep their type and positions. Missing and non-finite ones cannot be repaired
-    and stay as they are. Repairs are checked again, and ``is_invalid`` describes the result.
+    Valid shapes keep their type and positions. A repair ends only when a search finds no crossing
+    left. A shape for which that fails stays as it is and keeps ``is_invalid``, as do missing and
+    non-finite ones.
     """
 
     def repair(shapes):
-        return np.arange(len(shapes)), to_structs(rebuilt(shapes))
-
-    def marked(rows, repaired):
-        marks = {"repaired": F.lit(repaired), "is_invalid": F.isnotnull("_check.fault")}
-        return rows.withColumns(marks).selectExpr("* EXCEPT (geometry, _check)", "geometry")
-
-    rows = checked(layer)
-    broken = F.isnotnull("_check.fault") & is_usable()
-    mended = map_shapes(rows.filter(broken).drop("_check"), repair, f"geometry {GEOMETRY_TYPE}")
-    return marked(rows.filter(~broken), False).union(marked(checked(mended), True))
+        failed, results = _rebuilt_where_possible(shapes)
+        return np.arange(len(shapes)), np.ones(len(shapes), bool), failed, to_structs(results)
+
+    rows, invalid = checked(layer), F.isnotnull("_check.fault")
+    broken = invalid & is_usable()
+    untouched = rows.filter(~broken).withColumns({"repaired": F.lit(False), "is_invalid": invalid})
+    adds = f"repaired boolean, is_invalid boolean, geometry {GEOMETRY_TYPE}"
+    mended = map_shapes(rows.filter(broken).drop("_check"), repair, adds)
+    return untouched.selectExpr("* EXCEPT (geometry, _check)", "geometry").union(mended)

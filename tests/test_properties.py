@@ -117,13 +117,14 @@ def test_validity_agrees_with_jts(spark, jts):
 
 
 @pytest.mark.parametrize("scale", [1, 0.1, 1e-4])
-def test_repair_is_valid_and_keeps_the_fill(spark, jts, scale):
+def test_repair_is_valid_keeps_the_fill_and_settles(spark, jts, scale):
     def placed(x, y):
         return x * scale + 100, y * scale - 40
 
     shapes = _drawn(areal, 150)
     repaired = make_valid(_layer(spark, [S.moved(shape, placed) for shape in shapes]))
     assert repaired.filter("is_invalid").isEmpty()
+    assert make_valid(repaired.select("id", "geometry")).filter("repaired").isEmpty()
     probes = np.random.default_rng(0).uniform(0, 6, (12, 2))
     for before, after in zip(shapes, _shapes_of(repaired), strict=True):
         assert jts.is_valid(after) and S.is_empty(after) == S.is_empty(before)
