@@ -1,6 +1,6 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), kept in shards.
 
-The counts are tables that grow with the training text; no task or driver holds them all. A trigram
+The counts are tables that grow with the training text; no single process holds them all. A trigram
 (u, v, w) is sharded by its middle word v, so one shard has all that P(w | u, v) needs: the counts
 of the context (u, v) and the continuation counts of the context v. Scoring joins the trigrams of
 the documents to those shards. Only the discounts and the unigram level, whose size the vocabulary

@@ -119,7 +119,7 @@ def _commonest(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], _COMMON_LEVEL + chosen["level"].to_numpy()[order].astype(np.uint8)
 
 
-def _survey(texts: DataFrame, width: int, common_shingles: int):
+def _measure(texts: DataFrame, width: int, common_shingles: int):
     """The size and digest of each set, their total size, and the broadcast of common shingles."""
     names = ("doc_id", "size", "digest", "variant", "shingle", "n")
 
@@ -136,10 +136,10 @@ def _survey(texts: DataFrame, width: int, common_shingles: int):
             frequent = np.flatnonzero(counts >= COMMON_IN_BLOCK)
             yield rows(len(frequent), shingle=distinct[frequent], n=counts[frequent])
 
-    surveyed = map_blocks(texts, look, ", ".join(f"{name} long" for name in names))
-    surveyed, found = measured_scratch_table(surveyed, total=F.sum("size"))
-    common = _commonest(surveyed.filter("n IS NOT NULL"), common_shingles)
-    documents = surveyed.filter("size IS NOT NULL").drop("shingle", "n")
+    measured = map_blocks(texts, look, ", ".join(f"{name} long" for name in names))
+    measured, found = measured_scratch_table(measured, total=F.sum("size"))
+    common = _commonest(measured.filter("n IS NOT NULL"), common_shingles)
+    documents = measured.filter("size IS NOT NULL").drop("shingle", "n")
     return documents, found["total"] or 0, texts.sparkSession.sparkContext.broadcast(common)
 
 
@@ -238,7 +238,7 @@ def ordered_sets(
 ) -> OrderedSets:
     """The sets of ``width``-word shingles, prepared for a join at ``percent`` similarity."""
     texts = docs.select(docs["doc_id"].cast("long"), whole_text())
-    documents, total, common = _survey(texts, width, common_shingles)
+    documents, total, common = _measure(texts, width, common_shingles)
     texts = texts.dropna()
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     same_set = F.when(linkable, F.struct("size", "digest", "variant"))
