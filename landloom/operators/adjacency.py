@@ -8,6 +8,7 @@ from landloom.functions.sphere import great_circle_m
 from landloom.kernels.segments import SEGMENT_FIELDS
 from landloom.operators.districts import DistrictGraph
 from landloom.operators.graph import both_ways, connected_components
+from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import in_order, row_number
 from landloom.operators.outlines import Outlines
 
@@ -53,7 +54,7 @@ class Adjacency:
         The copy of a source, unless it is a source itself, is one hop from it.
         """
         starts = self._members.join(sources, self.id, "left_semi").select("shape_id", self.id)
-        reached = self._graph(**tuning).hops_from(starts.toDF("node", "origin"))
+        reached = self._routes(**tuning).hops_from(starts.toDF("node", "origin"))
         marks = sources.selectExpr(self.id, "true AS _source").distinct()
         return self._per_member(
             self._members.join(marks, self.id, "left"),
@@ -76,7 +77,7 @@ class Adjacency:
 
         Copies border each other, so the nth copy of an outline takes the nth of its colours.
         """
-        graph = self._graph(**tuning)
+        graph = DistrictGraph(self._nodes(), self._links(), **tuning)
         neighbours = graph.links.join(graph.nodes.selectExpr("node AS b", "copies"), "b")
         degrees = neighbours.groupBy("a").agg(F.sum("copies")).toDF("node", "n_neighbours")
         nth_colour = """aggregate(colours, struct(_copy - 1 AS colour, 0L AS seen), (at, span) ->
@@ -99,10 +100,25 @@ class Adjacency:
     def _links(self) -> DataFrame:
         return both_ways(self._borders().filter("a != b"))
 
-    def _graph(self, **tuning) -> DistrictGraph:
+    def _nodes(self) -> DataFrame:
         place = z_order("get(edges, 0).x1", "get(edges, 0).y1").alias("place")
-        nodes = self._shapes.select(F.col("shape_id").alias("node"), "copies", place)
-        return DistrictGraph(nodes, self._links(), **tuning)
+        return self._shapes.select(F.col("shape_id").alias("node"), "copies", place)
+
+    def _routes(self, **tuning) -> DistrictGraph:
+        """A graph with the same distances as all pairs of neighbours, but linear in size.
+
+        More than two users of an edge meet in a *hub*, which costs a hop to enter and none to
+        leave. Its id is a hash of those users, so a whole common border has one hub.
+        """
+        users = map(F.expr, ["min(shape_id) AS a", "max(shape_id) AS b", "count(*) AS n"])
+        hub = F.bit_xor(F.xxhash64("shape_id")).alias("hub")
+        shared = checkpoint(self._edges.groupBy(*_EDGE).agg(*users, hub).filter("n > 1"))
+        direct, crowded = both_ways(shared.filter("n = 2")), shared.filter("n > 2")
+        in_and_out = "stack(2, shape_id, hub, 1, hub, shape_id, 0) AS (a, b, cost)"
+        spokes = self._edges.join(crowded, _EDGE).selectExpr(in_and_out)
+        links = direct.withColumn("cost", F.lit(1)).union(spokes).distinct()
+        hubs = crowded.groupBy("hub").agg(F.min(z_order("x1", "y1")))
+        return DistrictGraph(self._nodes().drop("copies").union(hubs), links, **tuning)
 
     @staticmethod
     def _per_member(members: DataFrame, by_node: DataFrame, **finish: str) -> DataFrame:

@@ -29,7 +29,7 @@ class DistrictGraph:
     """``nodes`` with their ``district``, and ``links`` with the districts of both ends.
 
     The given nodes have ``node`` and a ``place`` that sorts near ones together. The given links
-    must list each link in both directions.
+    must list each link in both directions. Each counts as one hop, unless they have a ``cost``.
     """
 
     def __init__(self, nodes: DataFrame, links: DataFrame, district_size=NODES_PER_DISTRICT):
@@ -40,6 +40,8 @@ class DistrictGraph:
         self.nodes = scratch_table(ordered.withColumn("district", F.spark_partition_id()))
         for end, name in (("a", "district"), ("b", "b_district")):
             links = links.join(self.nodes.select("node", "district").toDF(end, name), end)
+        if "cost" not in links.columns:
+            links = links.withColumn("cost", F.lit(1))
         self.links = checkpoint(links)
 
     def hops_from(self, sources: DataFrame) -> DataFrame:
@@ -109,11 +111,13 @@ def _spread_distances(known: pa.Table, links: pa.Table) -> pa.Table:
     hops, origin = np.full((2, len(nodes)), unreached)
     hops[seeds], origin[seeds] = known["hops"].to_numpy(), known["origin"].to_numpy()
 
-    starts, b = offsets(np.bincount(a, minlength=len(nodes))), b[np.argsort(a)]
+    starts, order = offsets(np.bincount(a, minlength=len(nodes))), np.argsort(a)
+    b, cost = b[order], links["cost"].to_numpy()[order]
     frontier = seeds[known["news"].to_numpy()]
     while len(frontier):
         sender, slot = ranges(starts[frontier], starts[frontier + 1])
-        target, steps, source = b[slot], hops[frontier[sender]] + 1, origin[frontier[sender]]
+        sender = frontier[sender]
+        target, steps, source = b[slot], hops[sender] + cost[slot], origin[sender]
         best = first_per_group(target, steps, source)
         target, steps, source = target[best], steps[best], source[best]
         better = (steps < hops[target]) | ((steps == hops[target]) & (source < origin[target]))

@@ -10,6 +10,7 @@ from landloom.functions import geometry as G
 from landloom.functions.sphere import VECTOR, with_unit_vector
 from landloom.kernels import faces
 from landloom.operators import natural_breaks, zones
+from landloom.operators.adjacency import Adjacency
 from landloom.operators.borders import simplify_borders
 from landloom.operators.combine import dissolve
 from landloom.operators.cover import PAIRS_PER_TASK, cover_join, cover_totals
@@ -39,6 +40,17 @@ def test_a_hot_cell_under_many_copies_is_split_over_tasks(spark, configure):
     assert sorted(totals.collect()) == [(key, 4000, sum(range(4000))) for key in range(1000)]
 
 
+def test_hops_over_a_crowded_edge_need_no_pairs_of_its_users(spark):
+    # A row of three squares. Triangles fan out from the edge between the first two.
+    squares = [S.box(x, 0, x + 1, 1) for x in range(3)]
+    fan = [S.wkt(f"POLYGON((1 0,1 1,-1 {2 + n / 100},1 0))") for n in range(3000)]
+    adjacency = Adjacency(_layer(spark, *squares, *fan), "id")
+    assert adjacency._routes().links.count() == 2 * 3002 + 2
+    found = adjacency.hops_from(spark.range(2, 3)).select("id", "hops", "origin")
+    expected = [(0, 2, 2), (1, 1, 2), (2, 0, 2), *((key, 2, 2) for key in range(3, 3003))]
+    assert sorted(found.collect()) == expected
+
+
 def test_a_shape_with_a_million_vertices_is_checked_by_many_tasks(spark):
     # A circle in which one vertex is pulled out through the opposite side.
     angle, radius = "i % 1000000 * 2e-6 * pi()", "if(i = 123456, -2, 1)"
