@@ -15,6 +15,9 @@ from landloom.session import side_by_side
 
 Key = Sequence[str]
 
+# Each count of geometry faults, with the quality flag that it counts.
+FAULT_COUNTS = {"null_geom": "is_null", "empty_geom": "is_empty", "invalid_geom": "is_invalid"}
+
 
 def extent_of(box: str = "bbox") -> list[Column]:
     """Aggregates ``xmin``, ``ymin``, ``xmax`` and ``ymax`` over a column of boxes."""
@@ -30,8 +33,7 @@ def point_extent() -> list[Column]:
 
 def fault_counts() -> list[Column]:
     """Aggregates ``null_geom``, ``empty_geom`` and ``invalid_geom`` over quality flags."""
-    faults = ("null", "empty", "invalid")
-    return [F.count_if(f"is_{fault}").alias(f"{fault}_geom") for fault in faults]
+    return [F.count_if(flag).alias(name) for name, flag in FAULT_COUNTS.items()]
 
 
 def null_counts(rows: DataFrame, fields: Sequence[str]) -> list[Column]:
@@ -82,12 +84,15 @@ def layer_profile(
 
     With a ``key``, it also has ``duplicate_rows_on_key``, from the same pass. ``facts`` are
     further columns, and can state ``cols`` and ``crs`` where the DataFrame's own would mislead.
+    If they state all the ``FAULT_COUNTS``, the shapes are not checked again.
     """
     facts = {"cols": len(layer.columns), "crs": str(crs_of(layer)), **facts}
     needed = dict.fromkeys([*existing(layer, fields), *key, "geometry"])
-    flagged = with_quality_flags(layer.selectExpr(*map(quoted, needed)), mostly_points)
-    counts = F.count("*").alias("rows"), *fault_counts(), *null_counts(layer, fields)
-    profile = flagged.groupBy(*map(named, key)).agg(*counts)
+    rows, faults = layer.selectExpr(*map(quoted, needed)), []
+    if FAULT_COUNTS.keys() - facts.keys():
+        rows, faults = with_quality_flags(rows, mostly_points), fault_counts()
+    counts = F.count("*").alias("rows"), *faults, *null_counts(layer, fields)
+    profile = rows.groupBy(*map(named, key)).agg(*counts)
     if key:
         names = map(quoted, profile.columns[len(key) :])
         totals = (f"ifnull(sum({name}), 0) AS {name}" for name in names)

@@ -57,13 +57,14 @@ class Refresh:
         self.spark, self.data_dir, self.country = spark, data_dir, country
         self.out_dir = output_folder(spark, out_dir)
         self.reused: dict[str, bool] = {}
+        self._repair: dict[str, int] | None = None
         # Each is called with the rows of the output's inputs and the output's folder.
         self._writers: dict[str, Callable] = {
-            "admin1_standardized": standardize.store_regions,
+            "admin1_standardized": self._write_regions,
             "cities_standardized": standardize.store_cities,
             "admin1_sample": partial(standardize.store_sample, country.region_sample),
             "cities_sample": partial(standardize.store_sample, country.city_sample),
-            "qa_report": standardize.write_qa_report,
+            "qa_report": self._write_checks,
             "tables/admin1": load_layer,
             "tables/cities": partial(load_layer, mostly_points=True),
             "area_ranking": self._write_areas,
@@ -120,6 +121,12 @@ class Refresh:
             self._writers[output](*map(self.read, inputs), self.folder(output))
             journal.publish(**state())
 
+    def _write_regions(self, features: DataFrame, folder: str) -> None:
+        self._repair = standardize.store_regions(features, folder)
+
+    def _write_checks(self, features: DataFrame, regions: DataFrame, folder: str) -> None:
+        standardize.write_qa_report(features, regions, folder, self._repair)
+
     def _write_areas(self, regions: DataFrame, folder: str) -> None:
         identified = regions.withColumn("region_id", F.struct(*standardize.SOURCE_ORDER))
         reports.publish_ranking(reports.rank_areas(identified, self.country), folder)

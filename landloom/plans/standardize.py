@@ -166,13 +166,25 @@ def _raw_facts(features: DataFrame) -> tuple[int, str, list[str]]:
     )
 
 
-def write_qa_report(features: DataFrame, standardized: DataFrame, folder: str) -> DataFrame:
-    """Compare raw region features with their standardized layer, and store the report as CSV."""
+def write_qa_report(
+    features: DataFrame, standardized: DataFrame, folder: str, repair: dict[str, int] | None = None
+) -> DataFrame:
+    """Compare raw region features with their standardized layer, and store the report as CSV.
+
+    ``repair`` is what ``store_regions`` found in these very features. With it, their shapes are not
+    parsed and checked a second time. The standardized layer is always checked.
+    """
     cols, crs, audited = _raw_facts(features)
     fields = F.json_tuple("properties", *AUDITED_FIELDS).alias(*AUDITED_FIELDS)
-    raw = as_shapes(features.select(fields, "crs", "geometry").select(*audited, "crs", "geometry"))
+    raw = features.select(fields, "crs", "geometry").select(*audited, "crs", "geometry")
+    facts = {"cols": cols, "crs": crs}
+    if repair:
+        facts["null_geom"], facts["empty_geom"] = repair["null_geom"], repair["empty_dropped"]
+        facts["invalid_geom"] = repair["invalid_before"]
+    else:
+        raw = as_shapes(raw)
     clean = standardized.drop(*(name for name in RESERVED_NAMES if name != "geometry"))
-    report = compare_layers(raw, clean, AUDITED_FIELDS, REGION_KEYS, cols=cols, crs=crs)
+    report = compare_layers(raw, clean, AUDITED_FIELDS, REGION_KEYS, **facts)
     report = checkpoint(report.orderBy("position"))
     write_report(report, folder, columns=["check", "raw", "standardized"])
     return report
@@ -186,6 +198,6 @@ def qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     out_dir = output_folder(spark, out_dir)
     features = land_layer(spark, data_dir, out_dir, "admin1").features()
     layer = Output(spark, f"{out_dir}/admin1_standardized")
-    if not layer.exists():
-        store_regions(features, layer.folder)
-    return write_qa_report(features, read_geoparquet(spark, layer.folder), f"{out_dir}/qa_report")
+    repair = None if layer.exists() else store_regions(features, layer.folder)
+    stored = read_geoparquet(spark, layer.folder)
+    return write_qa_report(features, stored, f"{out_dir}/qa_report", repair)
