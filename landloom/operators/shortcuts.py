@@ -7,6 +7,7 @@ and the few shortcuts that have foreign ones there are split until they are clea
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,11 @@ STRETCH_EDGES = 20_000
 _TOUCHING = 1e-12
 
 
-def douglas_peucker(xy, start, stop, tolerance, forced):
+def douglas_peucker(xy, start, stop, tolerance, forced, is_barred=lambda start, stop: False):
     """Split spans of positions at their farthest vertex until each is within the tolerance.
 
-    A span is split at least ``forced`` levels deep. Returns the final (start, stop) in order.
+    A span is split at least ``forced`` levels deep, and for as long as it ``is_barred``. Returns
+    the final (start, stop) in order.
     """
     done = [(start[:0], stop[:0])]
     while len(start):
@@ -50,12 +52,23 @@ def douglas_peucker(xy, start, stop, tolerance, forced):
         widest = np.maximum.reduceat(gap, offsets(stop - start - 1)[:-1])
         peaks = np.flatnonzero(~(gap < widest[span]))
         peak, split = at[peaks[run_starts(span[peaks])]], ~(widest <= tolerance) | (forced > 0)
+        split |= is_barred(start, stop)
         done.append((start[~split], stop[~split]))
         start, stop = np.append(start[split], peak[split]), np.append(peak[split], stop[split])
         forced = np.tile(forced[split] - 1, 2)
     return tuple(np.sort(np.concatenate(ends)) for ends in zip(*done))
 
 
+def _passes_centre(rays, start, stop):
+    """Which shortcuts do not clearly turn around the centre as their first edge does.
+
+    ``rays`` lead from the centre to each position, and are NaN on a path without one.
+    """
+    (x, y), (next_x, next_y), (last_x, last_y) = (rays[at].T for at in (start, start + 1, stop))
+    way, left, right = np.sign(x * next_y - y * next_x), x * last_y, y * last_x
+    return way * (left - right) <= 1e-14 * (np.abs(left) + np.abs(right))
+
+
 def _packed(counts, xy):
     return pack_lists(counts, pack_structs(xy, "xy"))
 
@@ -104,8 +117,14 @@ def simplify_paths(
     Each row's last point is the first of the next. A path is split at least ``forced`` levels deep.
     ``positions`` are the (lon, lat) to keep clear of, the paths' own among them; ``on`` names the
     columns in which they must agree with a path. The tolerance holds after ``project``.
+
+    A ring with nothing else near it may name a ``centre`` around which it is star-shaped. It is
+    then kept so, and takes no part in the join.
     """
-    keys = paths.drop("points", "forced").columns
+    keys = paths.drop("points", "forced", "centre").columns
+    centre = F.expr("struct(double('NaN') AS x, double('NaN') AS y)")
+    if "centre" in paths.columns:
+        centre = F.coalesce("centre", centre)
 
     def unpacked(column):
         counts = list_lengths(column)
@@ -113,8 +132,12 @@ def simplify_paths(
 
     def propose(batch):
         (xy, ends, row), forced = unpacked(batch["points"]), batch["forced"].to_numpy()
-        start, stop = douglas_peucker(project(xy), ends[:-1], ends[1:] - 1, tolerance, forced)
-        pieces = _packed(stop + 1 - start, xy[ranges(start, stop + 1)[1]])
+        rays = xy - field_matrix(batch["centre"], "xy")[row]
+        whole, is_barred = (ends[:-1], ends[1:] - 1), partial(_passes_centre, rays)
+        start, stop = douglas_peucker(project(xy), *whole, tolerance, forced, is_barred)
+        span, at = ranges(start, stop + 1)
+        needed = np.isnan(rays[at, 0]) | (at == start[span]) | (at == stop[span])
+        pieces = _packed(np.bincount(span[needed]), xy[at[needed]])
         along = batch["start"].to_numpy()[row[start]] + start - ends[row[start]]
         return row[start], along, pieces, _corridors(xy, start, stop)
 
@@ -132,7 +155,7 @@ def simplify_paths(
     starts = F.expr(f"explode(sequence(0, greatest(size(points) - 2, 0), {STRETCH_EDGES}))")
     stretches = paths.withColumn("start", starts)
     own_points = F.slice("points", F.col("start") + 1, STRETCH_EDGES + 1)
-    stretches = stretches.withColumn("points", own_points)
+    stretches = stretches.withColumns({"points": own_points, "centre": centre})
     adds = f"start int, points {POSITIONS_TYPE}, corridor {POSITIONS_TYPE}"
     shortcuts = map_batches(stretches.repartition(*keys, "start"), propose, adds, keys)
     shortcuts = checkpoint(shortcuts.withColumn("shortcut", F.monotonically_increasing_id()))

@@ -1,6 +1,7 @@
 """Simplify each shape on its own for small-scale web maps, without making it invalid.
 
 Rings are rows. They are simplified against the other positions of their shape, and grouped again.
+A plainly valid shape needs no such search, as long as its rings stay star-shaped.
 """
 
 import numpy as np
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from landloom.functions import geometry as G
 from landloom.functions.projection import MERCATOR_MAX_LATITUDE, MERCATOR_RADIUS_M
+from landloom.functions.rings import box_centre_sql
 from landloom.functions.text import named
 from landloom.operators.lineage import checkpoint
 from landloom.operators.shortcuts import joined_path, listed_by, simplify_paths
-from landloom.operators.validity import checked
+from landloom.operators.validity import checked, checked_and_repaired
 
 
 def _in_mercator(xy: np.ndarray) -> np.ndarray:
@@ -21,44 +23,51 @@ def _in_mercator(xy: np.ndarray) -> np.ndarray:
     return MERCATOR_RADIUS_M * np.column_stack([np.radians(lon), stretched])
 
 
-def _checked_on_map(layer: DataFrame) -> DataFrame:
+def _checked_on_map(layer: DataFrame, repair: bool) -> DataFrame:
     """``checked``, with the latitudes of valid shapes clamped where that keeps them valid."""
-    rows, limit = checked(layer), MERCATOR_MAX_LATITUDE
+    limit = MERCATOR_MAX_LATITUDE
     beyond = F.exists(F.array(G.bounds()), lambda box: F.greatest(box.ymax, -box.ymin) > limit)
-    is_polar = F.isnull("_check.fault") & beyond.eqNullSafe(True)
-    polar = rows.filter(is_polar)
-    if polar.isEmpty():
-        return rows
     clamped = G.map_positions(lambda x, y: (x, F.greatest(F.least(y, F.lit(limit)), F.lit(-limit))))
-    both = polar.withColumn("_whole", F.struct("geometry", "_check")).drop("_check")
-    check = F.col("_check").withField("shape", F.col("_whole._check.shape"))
-    on_map = F.struct("geometry", check.alias("_check"))
-    chosen = F.when(F.isnull("_check.fault"), on_map).otherwise(F.col("_whole"))
-    moved = checked(G.with_geometry(both, clamped))
-    moved = moved.withColumns({name: chosen[name] for name in ("geometry", "_check")})
-    return rows.filter(~is_polar).unionByName(checkpoint(moved.drop("_whole")))
+    rows = checked_and_repaired(layer) if repair else G.decoded(layer)
+    rows = rows.withColumn("_clamped", G.once(F.when(beyond, clamped)))
+    rows = checked(rows, _on_map="_clamped", **({} if repair else {"_check": "geometry"}))
 
+    def chosen(on_map, whole):
+        return F.expr(f"if(_check.fault IS NULL AND _on_map.fault IS NULL, {on_map}, {whole})")
 
-def simplify_shapes(layer: DataFrame, metres: float = 5000) -> DataFrame:
+    rows = G.with_geometry(rows, chosen("_clamped", "geometry"))
+    # Each check numbers the shapes afresh, so all numbers must come from the same one.
+    check = chosen("_on_map", "_check").withField("shape", F.col("_on_map.shape"))
+    return rows.withColumn("_check", check).drop("_clamped", "_on_map")
+
+
+def simplify_shapes(layer: DataFrame, metres: float = 5000, repair: bool = False) -> DataFrame:
     """Drop the vertices that lie within ``metres`` of the simpler outline in Web Mercator.
 
     A valid shape stays valid and keeps its type, polygons and holes; a shortcut that could break
     it is refined until it cannot. Latitudes are clamped to the Mercator map, unless that alone
-    would crush the shape. Invalid shapes pass unchanged, and neighbours may drift apart.
+    would crush the shape. Neighbours may drift apart. Invalid shapes pass unchanged, or with
+    ``repair`` are made valid first, which takes one check less than calling ``make_valid``.
     """
-    rows = _checked_on_map(layer)
+    rows = _checked_on_map(layer, repair)
     valid = rows.filter(F.isnull("_check.fault"))
     ring = ["shape", "part", "ring"]
+    centre = f"if(dim = 2 AND NOT intricate, {box_centre_sql('path')}, NULL) AS centre"
+    # The first ring of a shape carries the spots where its rings touch.
+    touch = "if(ring = 0 AND part = first_part, touch, NULL) AS touch"
+    filled = "transform(geometry.parts, part -> size(part.rings) > 0)"
     paths = checkpoint(
-        valid.selectExpr("_check.shape", "posexplode(geometry.parts) AS (part, member)")
-        .selectExpr("shape", "part", "member.dim", "posexplode(member.rings) AS (ring, path)")
-        .selectExpr(*ring, "dim", f"{G.without_repeats_sql('path')} AS points")
+        valid.selectExpr("_check.*", "geometry", f"array_position({filled}, true) - 1 first_part")
+        .selectExpr("*", "posexplode(geometry.parts) AS (part, member)")
+        .selectExpr("*", "member.dim", "posexplode(member.rings) AS (ring, path)")
+        .selectExpr(*ring, "dim", centre, touch, f"{G.without_repeats_sql('path')} AS points")
     )
-    vertices = paths.filter("dim = 2").selectExpr("shape", "inline(slice(points, 2, size(points)))")
-    positions = vertices.union(valid.selectExpr("_check.shape", "inline(_check.touch)"))
+    vertices = "if(dim = 2, slice(points, 2, size(points)), array())"
+    spots = f"inline(concat({vertices}, coalesce(touch, array())))"
+    positions = paths.filter("centre IS NULL").selectExpr("shape", spots)
     forced = "if(points[0] = element_at(points, -1), int(dim), 0) AS forced"
     pieces = simplify_paths(
-        paths.selectExpr(*ring, "points", forced),
+        paths.selectExpr(*ring, "points", "centre", forced),
         positions.toDF("shape", "lon", "lat"),
         metres,
         on=["shape"],

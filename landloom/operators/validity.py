@@ -1,15 +1,18 @@
 """Check shapes against the planar OGC rules, and repair those that break them.
 
-What one row shows by itself is checked by column expressions, and the rest by the joins of
-``ring_checks``. Only the shapes that fail are handed to the array code that rebuilds them.
+Column expressions settle the shapes that are plainly faulty or plainly valid, and the joins of
+``ring_checks`` the rest. Only the shapes that fail are handed to the array code that rebuilds them.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import GEOMETRY_TYPE, POSITIONS_TYPE, decoded, is_empty, is_usable
 from landloom.functions.points import split_points
+from landloom.functions.rings import is_plainly_valid
 from landloom.kernels.faces import Mesh
 from landloom.kernels.segments import in_fill
 from landloom.kernels.shapes import gather, points, single_parts, stack, to_structs
@@ -19,37 +22,57 @@ from landloom.operators.ring_checks import ring_findings
 from landloom.operators.sizing import measured_side
 
 
-def _plain_fault() -> Column:
+def _plain_fault(geometry: str) -> Column:
     """A fault that shows without comparing edges. A line needs two positions and a ring three."""
     enough = "size(array_distinct(slice(path, 1, 3))) > part.dim"
     others = "array(filter(path, at -> at != path[0]))"
     more = "if(part.dim = 1, size(rest) > 0, exists(rest, at -> at != rest[0]))"
     sound = f"forall(part.rings, path -> {enough} OR forall({others}, rest -> {more}))"
     return (
-        F.when(F.isnull("geometry"), "null or unreadable")
-        .when(~is_usable() & ~is_empty(), "coordinate is not finite")
-        .when(~F.expr(f"forall(geometry.parts, part -> {sound})"), "too few distinct positions")
+        F.when(F.isnull(geometry), "null or unreadable")
+        .when(~is_usable(geometry) & ~is_empty(geometry), "coordinate is not finite")
+        .when(~F.expr(f"forall({geometry}.parts, part -> {sound})"), "too few distinct positions")
     )
 
 
-def checked(layer: DataFrame) -> DataFrame:
+def _first_look(geometry: str, number: Column) -> Column:
+    has_rings = F.array_contains(f"{geometry}.parts.dim", 2)
+    return F.struct(
+        number.alias("shape"),
+        _plain_fault(geometry).alias("fault"),
+        F.lit(None).cast(POSITIONS_TYPE).alias("touch"),
+        (has_rings & ~is_plainly_valid(geometry)).alias("intricate"),
+    )
+
+
+def checked(layer: DataFrame, **columns: str) -> DataFrame:
     """The decoded layer with the struct ``_check``.
 
-    That has a number for the ``shape``, one ``fault`` or null, and any spots where rings ``touch``.
+    That has a number for the ``shape``, one ``fault`` or null, any spots where rings ``touch``, and
+    whether the rings are too ``intricate`` to be plainly valid. ``columns`` asks for other structs
+    instead, each for the decoded column that it names. They all share one set of joins.
     """
-    marks = {"_shape": F.monotonically_increasing_id(), "_fault": _plain_fault()}
-    has_rings = F.isnull("_fault") & F.array_contains("geometry.parts.dim", 2)
-    numbered = decoded(layer).withColumns(marks)
-    numbered, found = measured_checkpoint(numbered, with_rings=F.count_if(has_rings))
-    if found["with_rings"]:
-        findings = ring_findings(numbered.filter(has_rings).selectExpr("_shape shape", "geometry"))
-        findings = measured_side(findings.toDF("_shape", "_ring_fault", "_touch"))
-        joined = numbered.join(findings, "_shape", "left")
-    else:
-        no_findings = "NULL AS _ring_fault", f"cast(NULL AS {POSITIONS_TYPE}) AS _touch"
-        joined = numbered.selectExpr("*", *no_findings)
-    check = "struct(_shape AS shape, coalesce(_fault, _ring_fault) AS fault, _touch AS touch)"
-    return joined.withColumn("_check", F.expr(check)).drop(*marks, "_ring_fault", "_touch")
+    columns = columns or {"_check": "geometry"}
+    first = F.monotonically_increasing_id() * len(columns)
+    looks = {check: _first_look(columns[check], first + at) for at, check in enumerate(columns)}
+    is_open = {check: F.expr(f"{check}.fault IS NULL AND {check}.intricate") for check in columns}
+    counts = {check: F.count_if(is_open[check]) for check in columns}
+    rows, n_open = measured_checkpoint(decoded(layer).withColumns(looks), **counts)
+    unsettled = {
+        check: rows.filter(is_open[check]).selectExpr(f"{check}.shape", f"{column} AS geometry")
+        for check, column in columns.items()
+        if n_open[check]
+    }
+    if not unsettled:
+        return rows
+    findings = ring_findings(reduce(DataFrame.union, unsettled.values()))
+    findings = measured_side(findings.toDF("_shape", "_fault", "_touch"))
+    for check in unsettled:
+        found = F.col(check).withField("fault", F.coalesce(f"{check}.fault", "_fault"))
+        rows = rows.join(findings, F.expr(f"{check}.shape = _shape"), "left")
+        rows = rows.withColumn(check, found.withField("touch", F.col("_touch")))
+        rows = rows.drop(*findings.columns)
+    return rows
 
 
 def with_quality_flags(layer: DataFrame, mostly_points: bool = False) -> DataFrame:
@@ -107,12 +130,10 @@ def _rebuilt_where_possible(shapes):
     return np.concatenate(failed), stack(results)
 
 
-def make_valid(layer: DataFrame) -> DataFrame:
-    """Repair the invalid shapes and mark them ``repaired``. The geometry comes back decoded.
+def checked_and_repaired(layer: DataFrame) -> DataFrame:
+    """``make_valid``, with the ``_check`` of each shape as it is afterwards.
 
-    Valid shapes keep their type and positions. A repair ends only when a search finds no crossing
-    left. A shape for which that fails stays as it is and keeps ``is_invalid``, as do missing and
-    non-finite ones.
+    Rebuilt rings touch only at vertices that they share, so no further spots are listed for them.
     """
 
     def repair(shapes):
@@ -123,5 +144,17 @@ def make_valid(layer: DataFrame) -> DataFrame:
     broken = invalid & is_usable()
     untouched = rows.filter(~broken).withColumns({"repaired": F.lit(False), "is_invalid": invalid})
     adds = f"repaired boolean, is_invalid boolean, geometry {GEOMETRY_TYPE}"
-    mended = map_shapes(rows.filter(broken).drop("_check"), repair, adds)
-    return untouched.selectExpr("* EXCEPT (geometry, _check)", "geometry").union(mended)
+    check = f"""struct(_check.shape, if(is_invalid, _check.fault, NULL) AS fault,
+        cast(NULL AS {POSITIONS_TYPE}) AS touch, true AS intricate)"""
+    mended = map_shapes(rows.filter(broken), repair, adds).withColumn("_check", F.expr(check))
+    return untouched.selectExpr("* EXCEPT (geometry)", "geometry").union(mended)
+
+
+def make_valid(layer: DataFrame) -> DataFrame:
+    """Repair the invalid shapes and mark them ``repaired``. The geometry comes back decoded.
+
+    Valid shapes keep their type and positions. A repair ends only when a search finds no crossing
+    left. A shape for which that fails stays as it is and keeps ``is_invalid``, as do missing and
+    non-finite ones.
+    """
+    return checked_and_repaired(layer).drop("_check")

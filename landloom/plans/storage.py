@@ -13,7 +13,6 @@ from landloom.operators.layout import in_spatial_order
 from landloom.operators.profile import point_extent
 from landloom.operators.selection import without_empty_shapes
 from landloom.operators.simplify import simplify_shapes
-from landloom.operators.validity import make_valid
 from landloom.plans.inputs import (
     HOME,
     HOME_ENVELOPE,
@@ -129,8 +128,8 @@ def write_web_regions(regions: DataFrame, country: Country, folder: str) -> None
     """Publish one country's regions, repaired and simplified, with only the attributes shown."""
     shown = existing(regions, WEB_REGION_ATTRIBUTES)
     chosen = country.region_sample.apply(regions, ["region_id"])
-    valid = without_empty_shapes(make_valid(keep_attributes(chosen, ["region_id", *shown])))
-    write_geojson(simplify_shapes(valid, WEB_TOLERANCE_M), folder, shown, "region_id")
+    layer = without_empty_shapes(keep_attributes(chosen, ["region_id", *shown]))
+    write_geojson(simplify_shapes(layer, WEB_TOLERANCE_M, repair=True), folder, shown, "region_id")
 
 
 def write_web_cities(cities: DataFrame, country: Country, folder: str) -> None:
