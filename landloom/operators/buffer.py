@@ -1,33 +1,49 @@
 """Grow shapes by a fixed planar distance.
 
-Every edge is moved outwards and the moved edges are joined by arcs at convex corners and through
-the vertex at concave ones. The zone is where that curve winds positively (Chen and McMains, 2005).
+Rings and lines are cut into short stretches, which are rows and are dealt out to all tasks. The
+zone of a shape is the union of its fill and the zones of its stretches, taken by the grid overlay.
+
+A stretch is walked there and back. Its edges are moved outwards and joined by arcs at convex
+corners and through the vertex at concave ones. Its zone is where that curve winds positively (Chen
+and McMains, 2005).
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.kernels.faces import Mesh, even_odd_polygons
-from landloom.kernels.ragged import factorize, odd_rows, offsets, ranges, run_starts
+from landloom.functions import geometry as G
+from landloom.kernels.faces import Mesh
+from landloom.kernels.ragged import factorize, odd_rows, ranges, run_starts
 from landloom.kernels.segments import ascending, lengths, ray_crossings
-from landloom.kernels.shapes import stack
-from landloom.kernels.wkb import to_wkb
-from landloom.operators.batches import map_shapes
-from landloom.operators.validity import rebuilt
-
-_SHAPES_PER_STEP = 256
-
-
-def _walks(shapes):
-    """(shape, walk, edge) for closed walks with the fill on their left; lines go there and back."""
-    ring, edges = shapes.edges()
-    back = np.flatnonzero(shapes.ring_dim[ring] == 1)[::-1]
-    dots = np.flatnonzero(shapes.ring_dim == 0)
-    spots = np.tile(shapes.xy[offsets(shapes.position_counts)[dots]], 2)
-    ring = np.concatenate([ring, ring[back], dots])
-    order = np.argsort(ring, kind="stable")
-    edges = np.vstack([edges, np.roll(edges[back], 2, axis=1), spots])
-    return shapes.ring_shape[ring[order]], ring[order], edges[order]
+from landloom.operators.batches import map_batches
+from landloom.operators.outlines import EDGES_TYPE, edge_sets, pack_edges, unpack_edges
+from landloom.operators.overlay import merge_faces, overlay_faces
+from landloom.operators.sizing import evenly
+
+STRETCH_EDGES = 256
+
+_STRETCHES_PER_STEP = 128
+_STRETCHES_PER_TASK = 5000
+
+
+def _walks(layer: DataFrame, stretch_edges: int) -> DataFrame:
+    """The ``edges`` along each stretch and back. A lone position has one edge without length."""
+    starts = f"explode(sequence(0, greatest(size(path) - 2, 0), {stretch_edges})) AS start"
+    edge = "struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2)"
+    n_edges = "greatest(size(walk) - 1, 1)"
+    ends = f"slice(walk, 1, {n_edges}), slice(walk, -{n_edges}, {n_edges})"
+    return (
+        G.decoded(layer)
+        .filter(G.is_usable())
+        .select("scope", F.posexplode(G.paths()).alias("ring", "path"))
+        .withColumn("path", G.once(F.expr(G.without_repeats_sql("path"))))
+        .selectExpr("*", starts)
+        .withColumn("path", F.slice("path", F.col("start") + 1, stretch_edges + 1))
+        .withColumn("walk", F.expr("concat(path, slice(reverse(path), 2, size(path)))"))
+        .withColumn("edges", F.expr(f"zip_with({ends}, (a, b) -> {edge})"))
+        .selectExpr("scope", "shiftleft(bigint(ring), 32) + start AS owner", "edges")
+    )
 
 
 def _successors(walk):
@@ -37,9 +53,8 @@ def _successors(walk):
     return following
 
 
-def _offset_curve(shapes, distance, arc_step):
-    """(shape, segment) of the curve, made of a few points for the corner at each edge's end."""
-    shape, walk, edges = _walks(shapes)
+def _offset_curve(walk, edges, distance, arc_step):
+    """(walk, segment) of the curve, made of a few points for the corner at each edge's end."""
     (dx, dy), following = (edges[:, 2:] - edges[:, :2]).T, _successors(walk)
     next_dx, next_dy = dx[following], dy[following]
     turn = np.arctan2(dx * next_dy - dy * next_dx + 0.0, dx * next_dx + dy * next_dy)
@@ -55,11 +70,12 @@ def _offset_curve(shapes, distance, arc_step):
     radius = distance / np.where(mitred, np.cos(turn / 2), 1)[corner]
     radius[(turn[corner] < 0) & (step == 1)] = 0
     curve = edges[corner, 2:] + radius[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
-    return shape[corner], np.hstack([curve, curve[_successors(walk[corner])]])
+    return walk[corner], np.hstack([curve, curve[_successors(walk[corner])]])
 
 
-def _grown(shapes, distance, arc_step):
-    mesh = Mesh(*_offset_curve(rebuilt(shapes), distance, arc_step))
+def _zones(walk, edges, distance, arc_step):
+    """(walk, edge) for the outline of the ground that each offset curve winds around."""
+    mesh = Mesh(*_offset_curve(walk, edges, distance, arc_step))
     line, first = factorize(mesh.edge_keys())
     net_uses = np.bincount(line, np.sign(mesh.head - mesh.tail))
     group, probes, faces = mesh.faces(first[net_uses != 0])
@@ -67,13 +83,19 @@ def _grown(shapes, distance, arc_step):
     face, edge = ray_crossings(group, probes, mesh.group[mesh.tail], curve)
     covered = np.bincount(face, np.sign(curve[edge, 3] - curve[edge, 1]), len(faces)) > 0
     face, rims = faces.ring_edges()
-    shape, rims = group[face[covered[face]]], ascending(rims[covered[face]], 0)
-    outer = odd_rows(shape, *rims.T)
-    return even_odd_polygons(shape[outer], rims[outer], len(shapes))
+    walk, rims = group[face[covered[face]]], ascending(rims[covered[face]], 0)
+    outer = odd_rows(walk, *rims.T)
+    return walk[outer], rims[outer]
 
 
-def buffer_shapes(layer: DataFrame, distance: float, arc_error: float = 0.004) -> DataFrame:
-    """Replace each usable shape by the valid WKB zone within ``distance``, with ``area_deg2``.
+def buffer_shapes(
+    layer: DataFrame,
+    id_column: str,
+    distance: float,
+    arc_error: float = 0.004,
+    stretch_edges: int = STRETCH_EDGES,
+) -> DataFrame:
+    """The id, ``area_deg2`` and valid WKB zone within ``distance`` of each usable shape.
 
     Spikes, lines and points grow too. Arcs fall short by at most ``arc_error`` of the distance.
     """
@@ -81,10 +103,17 @@ def buffer_shapes(layer: DataFrame, distance: float, arc_error: float = 0.004) -
         raise ValueError("The distance must be positive.")
     arc_step = 2 * np.arccos(1 - arc_error)
 
-    def grow(shapes):
-        usable = np.flatnonzero(shapes.usable)
-        steps = np.array_split(usable, len(usable) // _SHAPES_PER_STEP + 1)
-        zones = stack([_grown(shapes.take(rows), distance, arc_step) for rows in steps])
-        return usable, zones.areas(), to_wkb(zones)
-
-    return map_shapes(layer, grow, "area_deg2 double, geometry binary")
+    def grow(batch):
+        walk, edges = unpack_edges(batch["edges"])
+        cuts = np.flatnonzero(run_starts(walk // _STRETCHES_PER_STEP))[1:]
+        steps = zip(np.split(walk, cuts), np.split(edges, cuts))
+        zones = zip(*(_zones(*step, distance, arc_step) for step in steps))
+        return np.arange(len(batch)), pack_edges(*map(np.concatenate, zones), len(batch))
+
+    shapes = layer.select(F.col(id_column).alias("scope"), "geometry")
+    walks = evenly(_walks(shapes, stretch_edges), ["scope", "owner"], _STRETCHES_PER_TASK)
+    margins = map_batches(walks, grow, f"edges {EDGES_TYPE}", ["scope", "owner"])
+    fills = edge_sets(shapes, fill_only=True).selectExpr("scope", "-1L AS owner", "edges")
+    zones = merge_faces(overlay_faces(margins.union(fills), with_edges=True), ["scope"])
+    geometry = F.col("geometry").alias("geometry", metadata=layer.schema["geometry"].metadata)
+    return zones.select(F.col("scope").alias(id_column), "area_deg2", geometry)

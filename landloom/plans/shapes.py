@@ -102,4 +102,4 @@ def region_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buffer_urban_areas(spark: SparkSession, data_dir: str, degrees: float = 0.01) -> DataFrame:
     """Grow every built-up area by a fixed margin to make its planning zone."""
-    return buffer_shapes(urban_areas(spark, data_dir), degrees)
+    return buffer_shapes(urban_areas(spark, data_dir), "urban_id", degrees)

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from landloom.functions.geojson import as_geojson, from_geojson
 from landloom.functions.geometry import as_wkb, decoded
+from landloom.functions.rings import is_plainly_valid
 from landloom.kernels.wkb import read_shapes, to_wkb
+from landloom.operators.buffer import buffer_shapes
 from landloom.operators.simplify import simplify_shapes
 from landloom.operators.validity import make_valid, with_quality_flags
 from tests.support import earth
@@ -91,6 +93,22 @@ def _nearly_valid(count: int) -> list[dict]:
     return [shape() for _ in range(count)]
 
 
+def _stars(count: int) -> list[dict]:
+    """Spiky rings of either winding. Some go round twice, step back or come near a second one."""
+    chance = np.random.default_rng(5)
+
+    def star(x):
+        n, rounds = chance.integers(5, 40), chance.choice([1, 1, -1, -1, 2])
+        jitter = chance.uniform(0, chance.choice([1, 1, 1.5]), n)
+        angles = (np.arange(n) + jitter) * 2 * np.pi * rounds / n + chance.uniform(0, 7)
+        at = x + chance.uniform(chance.choice([0.1, 1.5]), 2, n) * np.exp(1j * angles)
+        path = np.column_stack([at.real, at.imag]).round(2).tolist()
+        return [path + path[:1]]
+
+    places = ([0, chance.uniform(2, 6)][: chance.integers(1, 3)] for _ in range(count))
+    return [{"type": "MultiPolygon", "coordinates": [*map(star, each)]} for each in places]
+
+
 def _layer(spark, shapes):
     return spark.createDataFrame([*enumerate(map(S.to_wkb, shapes))], "id long, geometry binary")
 
@@ -116,6 +134,16 @@ def test_validity_agrees_with_jts(spark, jts):
     assert len({reason for _, reason in flags}) == 9
 
 
+def test_plainly_valid_shapes_are_valid(spark, jts):
+    far = 1e308
+    overflowing = [[-far, -far], [far, far], [far, -far], [-far, far], [-far, -far]]
+    shapes = [*_stars(1000), {"type": "Polygon", "coordinates": [overflowing]}]
+    flagged = with_quality_flags(_layer(spark, shapes))
+    flags = flagged.select("id", "is_invalid", is_plainly_valid()).collect()
+    assert [shapes[at] for at, invalid, _ in flags if jts.is_valid(shapes[at]) == invalid] == []
+    assert sum(plain for _, _, plain in flags) > 200
+
+
 @pytest.mark.parametrize("scale", [1, 0.1, 1e-4])
 def test_repair_is_valid_keeps_the_fill_and_settles(spark, jts, scale):
     def placed(x, y):
@@ -138,3 +166,27 @@ def test_simplified_shapes_stay_valid(spark, jts, metres):
     for before, after in zip(valid, simple, strict=True):
         assert jts.is_valid(after)
         assert_simplified(*(S.moved(shape, earth.to_mercator) for shape in (before, after)), metres)
+
+
+@pytest.mark.parametrize("metres", [100_000, 1_000_000])
+def test_repairing_while_simplifying_equals_the_two_steps(spark, jts, metres):
+    def polar(x, y):
+        return x, y + 82
+
+    shapes = _drawn(areal, 200) + _nearly_valid(200) + _stars(300)
+    layer = _layer(spark, shapes + [S.moved(shape, polar) for shape in shapes[::7]])
+    simple = _shapes_of(simplify_shapes(layer, metres, repair=True))
+    assert all(map(jts.is_valid, simple))
+    assert simple == _shapes_of(simplify_shapes(make_valid(layer), metres))
+
+
+@pytest.mark.parametrize("stretch_edges", [3, 256])
+def test_a_zone_is_whole_however_its_shape_is_cut(spark, jts, stretch_edges):
+    shapes = [*filter(S.is_usable, _drawn(anything, 40)), *_stars(15), S.box(179, 89, 180, 90)]
+    zones = buffer_shapes(_layer(spark, shapes), "id", 0.25, stretch_edges=stretch_edges)
+    for shape, row in zip(shapes, sorted(zones.collect()), strict=True):
+        edges = S.edges([path + path[-1:] for path in S.paths(shape)])
+        outline = jts.read({"type": "MultiLineString", "coordinates": edges})
+        least, most = (outline.buffer(by, 32).union(jts.fill(shape)) for by in (0.2475, 0.2525))
+        zone = jts.read(row.geometry)
+        assert zone.isValid() and zone.covers(least) and most.covers(zone)
