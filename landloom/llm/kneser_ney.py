@@ -3,54 +3,74 @@
 The counts are tables that grow with the training text; no single process holds them all. A trigram
 (u, v, w) is sharded by its middle word v, so one shard has all that P(w | u, v) needs: the counts
 of the context (u, v) and the continuation counts of the context v. Scoring joins the trigrams of
-the documents to those shards. Only the discounts and the unigram level, whose size the vocabulary
-bounds, are broadcast.
+the documents to those shards. Words and n-grams are told apart by 64-bit hashes, and none is left
+out. Below the unigram level lies a model of spelling, which alone prices a word that was never
+seen. Only that model, the discounts and the layout of the shards, all of fixed size, are broadcast.
 
-An n-gram is one number, made of the symbols v, u, w for a trigram and v, w for a bigram, so that
-sorting brings the n-grams of a context together.
+The surprise of a word is a sum of three terms, each taken where its facts lie: that of its
+spelling, beside the text; the change by its unigram count, where it is the middle word; and the
+change by its context. For the last, every bigram is stored with the surprise of its last word.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import map_blocks, scramble, starts_of, sum_runs, text_blocks, whole_text
+from landloom.llm.blocks import (
+    map_blocks,
+    scramble,
+    split_words,
+    starts_of,
+    sum_runs,
+    text_blocks,
+    whole_text,
+)
 from landloom.llm.parcels import Post, bundle, map_shards, runs_of
 from landloom.llm.vocabulary import (
-    FIRST_WORD,
+    BYTE_PAIRS,
+    ECHO,
+    MILLION,
     START,
-    SYMBOL_BITS,
-    VOCABULARY_WORDS,
-    Vocabulary,
+    byte_pairs,
+    encode,
+    fit_spelling,
     fit_vocabulary,
+    hash_words,
     preceding,
+    spell,
+    surprise_of,
 )
 from landloom.operators.lineage import scratch_table
 
 TRAINING_WORDS_PER_SHARD = 2_000_000
 SCORED_BYTES_PER_TASK = 64 << 20
-# The probability of a class of unknown words is shared among so many spellings.
-SPELLINGS_PER_CLASS = 1000
 # The discounts for counts of 1, 2 and more, where too few n-grams are there to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_SYMBOL = (1 << SYMBOL_BITS) - 1
-_COUNT = dict.fromkeys(("keys", "counts"), np.int64)
-# A question holds the trigrams of a document for one shard.
-_QUESTION = dict.fromkeys(("doc_ids", "counts", "items"), np.int64)
+# Words are dealt to shards in so many buckets. Within a bucket each keeps its own counts.
+_BUCKETS = 1 << 16
+# An n-gram is a row (u, v, w) of symbols. A bigram has START for u, and a single word also for w.
+_GRAM = np.dtype((np.int64, 3))
+_COUNT = {"grams": _GRAM, "counts": np.int64, "surprise": np.int64}
+# A question holds the trigrams of a document for one shard, and the cost of spelling their words.
+_QUESTION = dict.fromkeys(("doc_ids", "surprise", "counts"), np.int64) | {"items": _GRAM}
 _ANSWER = dict.fromkeys(("doc_ids", "n_words", "surprise"), np.int64)
-# Log-probabilities are summed as whole millionths, so that no sum depends on its order.
-_MILLION = 1e6
+
+
+def _bucket(symbols: np.ndarray) -> np.ndarray:
+    return symbols & (_BUCKETS - 1)
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """Lays the symbols along a line, each as long as its count, and cuts that into equal shards.
+    """Lays the buckets along a line, each as long as its count, and cuts that into equal shards.
 
     A common middle word thus spreads over several shards, by a hash of the word before it.
     """
@@ -68,24 +88,27 @@ class Sharding:
 
     def at(self, middle: np.ndarray, share: np.ndarray | float) -> np.ndarray:
         """The shard that lies a share of the way through a middle word's stretch."""
-        along = (self.counts[middle] * share).astype(np.int64)
-        return (starts_of(self.counts)[middle] + along) // self.words_per_shard
+        bucket = _bucket(middle)
+        along = (self.counts[bucket] * share).astype(np.int64)
+        return (starts_of(self.counts)[bucket] + along) // self.words_per_shard
 
-    def of_trigrams(self, keys: np.ndarray) -> np.ndarray:
-        golden = (keys >> SYMBOL_BITS & _SYMBOL) * 40503 & _SYMBOL
-        return self.at(keys >> 2 * SYMBOL_BITS, golden / (_SYMBOL + 1))
+    def of_trigrams(self, grams: np.ndarray) -> np.ndarray:
+        return self.at(grams[:, 1], _bucket(grams[:, 0]) / _BUCKETS)
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``trigrams`` holds counts and ``bigrams`` continuation counts."""
+    """A trained model. ``trigrams`` holds counts, and ``bigrams`` continuation counts and words.
+
+    ``left_over`` is the share that the unigram level leaves to the ``spelling``.
+    """
 
-    vocabulary: Vocabulary
+    spelling: np.ndarray
     sharding: Sharding
     trigrams: DataFrame
     bigrams: DataFrame
     discounts: dict[int, np.ndarray]
-    unigram: np.ndarray
+    left_over: float
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -100,44 +123,66 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    found = np.full(len(wanted), default, values.dtype)
+    if len(keys):
+        order = np.argsort(wanted)
+        wanted = wanted[order]
+        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found[order] = np.where(keys[places] == wanted, values[places], default)
+    return found
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One hash for each row of symbols."""
+    keys = grams[:, 0]
+    for symbols in grams.T[1:]:
+        keys = scramble(~keys).view(np.int64) + symbols
+    return keys
 
 
 class _Order:
-    """The n-grams of one length: their discounted probabilities, and what each context has left."""
+    """The n-grams of one length: their discounted probabilities, and what each context has left.
+
+    Probabilities are in multiples of ``unit``, which may differ by n-gram.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self.keys = keys
-        self.contexts, sizes = runs_of(keys >> SYMBOL_BITS)
-        starts, taken = starts_of(sizes), discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, starts)
-        self.discounted = (counts - taken) / np.repeat(totals, sizes)
-        self.left_over = np.add.reduceat(taken, starts) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, unit):
+        taken = discounts[np.minimum(counts, 3)]
+        self.contexts, context = np.unique(_keys(grams[:, :-1]), return_inverse=True)
+        totals = np.bincount(context, counts)
+        self.left_over = np.bincount(context, taken) / totals
+        self.keys = _keys(grams)
+        self.discounted = ((counts - taken) / totals[context] / unit)[np.argsort(self.keys)]
+        self.keys.sort()
 
-    def interpolate(self, keys: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
-        weight = _look_up(self.contexts, self.left_over, keys >> SYMBOL_BITS, 1.0)
-        return _look_up(self.keys, self.discounted, keys, 0.0) + weight * shorter
+    def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        weight = _look_up(self.contexts, self.left_over, _keys(grams[:, :-1]), 1.0)
+        return _look_up(self.keys, self.discounted, _keys(grams), 0.0) + weight * shorter
 
 
-def _trigram_keys(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    w, sizes = vocabulary.encode(texts)
-    v = preceding(w, sizes, START)
-    return v << 2 * SYMBOL_BITS | preceding(v, sizes, START) << SYMBOL_BITS | w, sizes
+def _grams(u, v, w) -> np.ndarray:
+    return np.column_stack(np.broadcast_arrays(u, v, w))
 
 
-def _bigram_keys(trigram_keys: np.ndarray) -> np.ndarray:
-    return trigram_keys >> 2 * SYMBOL_BITS << SYMBOL_BITS | trigram_keys & _SYMBOL
+def _trigrams(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    before = preceding(symbols, sizes, START)
+    return _grams(preceding(before, sizes, START), before, symbols)
 
 
 def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
-    """Sum some (keys, values, ...) by key, folding them as they come to keep repeats small."""
+    """Sum some (keys, values, ...) by key, folding them as they come to keep repeats small.
+
+    A key is a number or an n-gram.
+    """
 
     def folded(some):
         keys, *values = map(np.concatenate, zip(*some))
-        order = np.argsort(keys)
-        keys, sizes = runs_of(keys[order])
-        return [keys, *(sum_runs(each[order], sizes) for each in values)]
+        some.clear()
+        numbers = _keys(keys) if keys.ndim > 1 else keys
+        order = np.argsort(numbers)
+        sizes = runs_of(numbers[order])[1]
+        values = [sum_runs(each[order], sizes) for each in values]
+        return [keys[order[starts_of(sizes)]], *values]
 
     held, waiting = [], 0
     for part in parts:
@@ -148,15 +193,14 @@ def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
     return folded(held) if held else []
 
 
-def _summed(rows: DataFrame, count: Callable, sharding: Sharding) -> DataFrame:
-    """Store one row per shard with the sums of the counts that ``count(batches)`` sends."""
+def _summed(sent: DataFrame, sharding: Sharding) -> DataFrame:
+    """Store one row per shard with the sums of the counts that were sent to it."""
     post = sharding.post
 
     def merge(shard, parcels):
         yield post.parcel(shard, *_add_up(map(post.read, parcels), sharding.words_per_shard))
 
-    delivered = post.delivered(map_blocks(rows, count, post.schema))
-    return scratch_table(map_shards(delivered, post.shards, merge, post.schema))
+    return scratch_table(map_shards(post.delivered(sent), post.shards, merge, post.schema))
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -174,59 +218,91 @@ def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
     return histogram
 
 
-def _unigram_level(continuations: np.ndarray) -> np.ndarray:
-    symbols, uniform = np.arange(len(continuations)), 1 / len(continuations)
-    seen = np.flatnonzero(continuations)
-    if not len(seen):
-        return np.full(len(symbols), uniform)
-    discounts = estimate_discounts(np.bincount(continuations, minlength=5))
-    return _Order(seen, continuations[seen], discounts).interpolate(symbols, uniform)
+def _count_grams(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
+    """The trigram counts by middle word, and the bigrams' continuation counts by last word."""
+    post = sharding.post
 
+    def counted(grams):
+        grams, counts = _add_up([(grams, np.ones(len(grams), np.int64))])
+        return grams, counts, np.zeros_like(counts)
 
-def train_model(
-    trusted: DataFrame,
-    vocabulary_words: int = VOCABULARY_WORDS,
-    words_per_shard: int = TRAINING_WORDS_PER_SHARD,
-) -> KneserNey:
-    """Count every trigram of every ``text``, pruning none. Without text the model is uniform."""
-    texts = trusted.select(whole_text())
-    vocabulary = fit_vocabulary(texts, vocabulary_words)
+    def count_trigrams(batches):
+        for block in text_blocks(batches):
+            words = split_words(block["text"])
+            grams, *values = counted(_trigrams(encode(words), words.per_text))
+            yield from post.send(sharding.of_trigrams(grams), grams, *values)
 
-    def symbols(batches):
-        return (vocabulary.encode(block["text"])[0] for block in text_blocks(batches))
+    def count_continuations(batches):
+        for grams, _, _ in _each_shard(batches, post):
+            grams[:, 0] = START
+            grams, *values = counted(grams)
+            yield from post.send(grams[:, 2] % post.shards, grams, *values)
 
-    sharding = Sharding(_histogram(texts, symbols, len(vocabulary)), words_per_shard)
+    trigrams = _summed(map_blocks(texts, count_trigrams, post.schema), sharding)
+    return trigrams, _summed(map_blocks(trigrams, count_continuations, post.schema), sharding)
 
-    def count_trigrams(batches):
-        for block in text_blocks(batches):
-            keys, counts = runs_of(np.sort(_trigram_keys(vocabulary, block["text"])[0]))
-            yield from sharding.post.send(sharding.of_trigrams(keys), keys, counts)
 
-    def each_shard(batches):
-        return (sharding.post.read(parcel) for batch in batches for parcel in batch.to_pylist())
+def _each_shard(batches: Iterable[pa.RecordBatch], post: Post) -> Iterator[list[np.ndarray]]:
+    return (post.read(parcel) for batch in batches for parcel in batch.to_pylist())
 
-    def count_continuations(batches):
-        for longer, _ in each_shard(batches):
-            keys, counts = runs_of(np.sort(_bigram_keys(longer)))
-            yield from sharding.post.send(sharding.at(keys >> SYMBOL_BITS, 0.0), keys, counts)
 
-    def discounts(table):
-        counts = _histogram(table, lambda batches: (n for _, n in each_shard(batches)), 5)
-        return estimate_discounts(counts)
+def train_model(trusted: DataFrame, words_per_shard: int = TRAINING_WORDS_PER_SHARD) -> KneserNey:
+    """Count every word and trigram of every ``text``. Without text, all bytes are as likely."""
+    texts = trusted.select(whole_text())
+    vocabulary = fit_vocabulary(texts)
+
+    def pairs(batches):
+        return (byte_pairs(batch["word"])[0] for batch in batches)
 
-    def last_words(batches):
-        return (keys & _SYMBOL for keys, _ in each_shard(batches))
+    def buckets(batches):
+        for block in text_blocks(batches):
+            words = split_words(block["text"])
+            yield _bucket(preceding(encode(words), words.per_text, START))
 
-    trigrams = _summed(texts, count_trigrams, sharding)
-    bigrams = _summed(trigrams, count_continuations, sharding)
-    unigram = _unigram_level(_histogram(bigrams, last_words, len(vocabulary)))
-    by_order = {2: discounts(bigrams), 3: discounts(trigrams)}
-    return KneserNey(vocabulary, sharding, trigrams, bigrams, by_order, unigram)
+    spelling = fit_spelling(_histogram(vocabulary, pairs, BYTE_PAIRS))
+    sharding = Sharding(_histogram(texts, buckets, _BUCKETS), words_per_shard)
+    post = sharding.post
+    trigrams, by_last_word = _count_grams(texts, sharding)
+
+    def own_counts(batches):
+        return (np.minimum(counts, 5) for _, counts, _ in _each_shard(batches, post))
+
+    def last_word_counts(batches):
+        for grams, _, _ in _each_shard(batches, post):
+            yield np.minimum(runs_of(np.sort(grams[:, 2]))[1], 5)
+
+    with_count = {
+        1: _histogram(by_last_word, last_word_counts, 6),
+        2: _histogram(by_last_word, own_counts, 6),
+        3: _histogram(trigrams, own_counts, 6),
+    }
+    discounts = {order: estimate_discounts(n) for order, n in with_count.items()}
+    taken, n_bigrams = discounts[1][np.minimum(np.arange(6), 3)], with_count[2].sum()
+    left_over = float(taken @ with_count[1] / n_bigrams) if n_bigrams else 1.0
+
+    def spell_words(batches):
+        for batch in batches:
+            symbols, spelled = hash_words(batch["word"]), spell(batch["word"], spelling)
+            records = _grams(START, symbols, START), np.zeros_like(spelled), spelled
+            yield from post.send(symbols % post.shards, *records)
+
+    def add_unigrams(_, parcels):
+        grams, counts, spelled = post.read_all(parcels)
+        is_word = grams[:, 2] == START
+        word = np.unique(np.where(is_word, grams[:, 1], grams[:, 2]), return_inverse=True)[1]
+        n = np.bincount(word, ~is_word).astype(np.int64)
+        by_spelling = np.exp(-np.bincount(word, spelled) / MILLION)
+        surprise = surprise_of((n - taken[np.minimum(n, 3)]) / n_bigrams + left_over * by_spelling)
+        yield from post.send(sharding.at(grams[:, 1], 0.0), grams, counts, surprise[word] - spelled)
+
+    both = post.delivered(map_blocks(vocabulary, spell_words, post.schema)).union(by_last_word)
+    bigrams = _summed(map_shards(both, post.shards, add_unigrams, post.schema), sharding)
+    return KneserNey(spelling, sharding, trigrams, bigrams, discounts, left_over)
 
 
 def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
     """The counts that each salted shard needs. Bigrams go to all shards of their middle words."""
-    middles, sharding = np.arange(len(model.vocabulary)), model.sharding
+    middles, sharding = np.arange(_BUCKETS), model.sharding
     last_shard = np.arange(sharding.shards)
     np.maximum.at(last_shard, sharding.at(middles, 0.0), sharding.at(middles, 1.0))
     last = F.from_json(F.lit(str(last_shard.tolist())), "array<long>")[F.col("shard")]
@@ -236,24 +312,58 @@ def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
     return both.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
 
 
+class _Shard:
+    """The counts of some middle words. The bigrams are added before the trigrams."""
+
+    def __init__(self, discounts: dict, left_over: float):
+        self.discounts, self.unseen, self.orders = discounts, surprise_of(left_over), {}
+        self.middle_words = self.last_words = np.zeros((2, 0), np.int64)
+
+    def add(self, order: int, grams: np.ndarray, counts: np.ndarray, surprise: np.ndarray) -> None:
+        def by_word(rows, column):
+            symbols, first = np.unique(grams[rows, column], return_index=True)
+            return symbols, surprise[rows][first]
+
+        if order == 2:
+            is_word = grams[:, 2] == START
+            self.middle_words, self.last_words = by_word(is_word, 1), by_word(~is_word, 2)
+            grams, counts = grams[~is_word], counts[~is_word]
+        unigram = np.exp(-_look_up(*self.last_words, grams[:, 2], 0) / MILLION)
+        self.orders[order] = _Order(grams[:, -order:], counts, self.discounts[order], unigram)
+
+    def changes(self, grams: np.ndarray) -> np.ndarray:
+        """What the unigram count adds to the surprise of each v, and the context to that of w."""
+        ratio = np.ones(len(grams))
+        for order, table in self.orders.items():
+            ratio = table.interpolate(grams[:, -order:], ratio)
+        by_count = _look_up(*self.middle_words, grams[:, 1], self.unseen)
+        return by_count * (grams[:, 1] != START) + surprise_of(ratio) * (grams[:, 2] != START)
+
+
 def _surprises(
-    parcels: Iterator[dict], counts: Post, questions: Post, unigram: np.ndarray, discounts: dict
+    parcels: Iterator[dict], counts: Post, questions: Post, shard: _Shard
 ) -> Iterator[tuple]:
     """Read a shard's counts, then answer each parcel with (doc_ids, n_words, surprise)."""
-    # Shortest first. The bigrams may come in two parts, which share no context.
-    tables = []
-    for parcel in parcels:
-        if order := parcel["order"]:
-            tables.insert(0, (order, _Order(*counts.read(parcel), discounts[order])))
+    for order, own in groupby(parcels, itemgetter("order")):
+        if order:
+            shard.add(order, *counts.read_all(own))
             continue
-        doc_ids, n_words, keys = questions.read(parcel)
-        keys, asked = np.unique(keys, return_inverse=True)
-        probability = unigram[keys & _SYMBOL]
-        for order, table in tables:
-            probability = table.interpolate(keys if order == 3 else _bigram_keys(keys), probability)
-        probability[keys & _SYMBOL < FIRST_WORD] /= SPELLINGS_PER_CLASS
-        surprise = np.rint(-_MILLION * np.log(probability)).astype(np.int64)
-        yield doc_ids, n_words, sum_runs(surprise[asked], n_words)
+        for doc_ids, spelled, sizes, grams in map(questions.read, own):
+            n_words = sum_runs(grams[:, 2] != START, sizes)
+            yield doc_ids, n_words, spelled + sum_runs(shard.changes(grams), sizes)
+
+
+def _spelled_trigrams(texts: pa.Array, spelling: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The trigrams of the texts, the cost of spelling their last words, and how many each text has.
+
+    One more trigram closes each text, so that its last word is a middle word too.
+    """
+    words = split_words(texts)
+    symbols, spelled = encode(words), spell(words.distinct, spelling)[words.codes]
+    spelled[symbols == ECHO] += spell(pa.array([""]), spelling)
+    has_words = words.per_text > 0
+    ends, sizes = np.cumsum(words.per_text)[has_words], words.per_text + has_words
+    return _trigrams(np.insert(symbols, ends, START), sizes), np.insert(spelled, ends, 0), sizes
 
 
 def perplexities(
@@ -261,38 +371,43 @@ def perplexities(
 ) -> DataFrame:
     """``doc_id``, ``n_words`` and ``perplexity`` of each document that has an id and words.
 
+    ``log_perplexity`` stays finite where very long unseen words make the perplexity overflow.
     Rows that share an id are scored as one document. A corpus that is much larger than the model
     is spread over copies of each shard.
     """
     texts = docs.select(docs["doc_id"].cast("long"), whole_text()).dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    vocabulary, sharding = model.vocabulary, model.sharding
-    discounts, unigram = model.discounts, model.unigram
+    spelling, sharding = docs.sparkSession.sparkContext.broadcast(model.spelling), model.sharding
+    discounts, left_over = model.discounts, model.left_over
     tasks = math.ceil(size / bytes_per_task)
     salts = math.ceil(tasks / sharding.shards)
     questions, answers = Post(sharding.shards * salts, _QUESTION), Post(tasks, _ANSWER)
 
     def ask(batches):
         for block in text_blocks(batches):
-            keys, sizes = _trigram_keys(vocabulary, block["text"])
+            grams, spelled, sizes = _spelled_trigrams(block["text"], spelling.value)
             ids = block["doc_id"].to_numpy()
             # Ids that are close tend to be stored together, and sharing a salt keeps parcels large.
             salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
-            places = sharding.of_trigrams(keys) * salts + salt
-            yield from questions.send(*bundle(places, owners, keys))
+            places = sharding.of_trigrams(grams) * salts + salt
+            places, owners, counts, order = bundle(places, owners, np.arange(len(grams)))
+            spelled = sum_runs(spelled[order], counts)
+            yield from questions.send(places, owners, spelled, counts, grams[order])
 
     def answer(_, parcels):
-        if sums := _add_up(_surprises(parcels, sharding.post, questions, unigram, discounts)):
+        shard = _Shard(discounts, left_over)
+        if sums := _add_up(_surprises(parcels, sharding.post, questions, shard)):
             yield from answers.send(scramble(sums[0]) % tasks, *sums)
 
     def gather(_, parcels):
         doc_ids, n_words, surprise = _add_up(map(answers.read, parcels))
-        perplexity = np.exp(surprise / n_words / _MILLION)
-        yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "perplexity": perplexity})
+        mean = surprise / n_words / MILLION
+        yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "log_perplexity": mean})
 
     asked = questions.delivered(map_blocks(texts, ask, questions.schema))
     joined = asked.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
-    counts_first = [F.desc_nulls_last("order")]
+    counts_first = [F.asc_nulls_last("order")]
     answered = map_shards(joined, questions.shards, answer, answers.schema, counts_first)
-    schema = "doc_id long, n_words long, perplexity double"
-    return map_shards(answers.delivered(answered), tasks, gather, schema)
+    schema = "doc_id long, n_words long, log_perplexity double"
+    gathered = map_shards(answers.delivered(answered), tasks, gather, schema)
+    return gathered.withColumn("perplexity", F.exp("log_perplexity"))

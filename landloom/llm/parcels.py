@@ -29,6 +29,8 @@ RELAYED_RECORDS = 1_000_000
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress numbers byte position by byte position, since each has its own distribution."""
+    if values.ndim > 1:
+        return _pack_rows(values)
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(values.nbytes)
@@ -37,7 +39,25 @@ def _pack(values: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
+def _pack_rows(rows: np.ndarray) -> bytes:
+    """Compress rows of hashes, which only repeats make smaller: each is listed once, then named."""
+    encoded = pa.array(rows.T.ravel()).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    listed = np.append(len(encoded.dictionary), encoded.dictionary.to_numpy())
+    return listed.tobytes() + _pack(np.where(is_new, 0, codes + 1))
+
+
+def _unpack_rows(packed: bytes, width: int) -> np.ndarray:
+    listed = np.frombuffer(packed, np.int64, np.frombuffer(packed, np.int64, 1)[0] + 1)
+    codes = _unpack(packed[listed.nbytes :], np.int32)
+    codes[codes == 0] = np.arange(1, len(listed))
+    return listed[codes].reshape(width, -1).T
+
+
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    if shape := np.dtype(kind).shape:
+        return _unpack_rows(packed, *shape)
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
@@ -89,7 +109,7 @@ class Post:
     """Carries records to one of ``shards`` each, as arrays of the named ``kinds``.
 
     An array named ``items`` holds ``counts`` entries per record. One named ``keys`` is expected to
-    ascend, and travels as its gaps.
+    ascend, and travels as its gaps. A kind with a shape stands for rows of so many 64-bit hashes.
     """
 
     shards: int
@@ -121,7 +141,7 @@ class Post:
         """One parcel that lies at a shard. Without ``to``, its records have arrived."""
         columns = {"shard": [shard], "to": [b"" if to is None else _pack(to)]}
         for (name, kind), values in zip(self.kinds.items(), arrays):
-            values = np.asarray(values, kind)
+            values = np.asarray(values, np.dtype(kind).base)
             columns[name] = [_pack(np.diff(values, prepend=kind(0)) if name == "keys" else values)]
         return pa.record_batch(columns)
 

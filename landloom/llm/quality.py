@@ -22,14 +22,14 @@ HELD_OUT_ONE_IN = 8
 _STEP = 0.01
 
 
-def _step(perplexity: Column) -> Column:
-    return F.ceil(F.log(perplexity) / _STEP)
+def _step() -> Column:
+    return F.ceil(F.col("log_perplexity") / _STEP)
 
 
 def _limits(scored: DataFrame, trusted_quantile: float, corpus_quantile: float) -> DataFrame:
     """The highest ``step`` to keep in each language; null if it has no held-out trusted text."""
     role, has_words = F.col("role"), F.col("perplexity").isNotNull()
-    step = _step(F.col("perplexity")).alias("step")
+    step = _step().alias("step")
     steps = scored.groupBy(F.col("lang").alias("key"), step).agg(
         F.count("*").alias("n_rows"),
         F.count_if(has_words & (role == "held_out")).alias("held_out"),
@@ -69,9 +69,9 @@ def classify_quality(
     scored = marked.drop("text", "trusted").join(perplexities(docs, model), "doc_id", "left")
     scored = scratch_table(scored.fillna({"n_words": 0}))
     limits = _limits(scored, trusted_quantile, corpus_quantile)
-    within_limit = F.coalesce(_step(F.col("perplexity")) <= F.col("limit.step"), F.lit(True))
+    within_limit = F.coalesce(_step() <= F.col("limit.step"), F.lit(True))
     return attach_groups(scored, F.col("lang"), limits, "limit").select(
-        *scored.columns,
+        *scored.drop("log_perplexity").columns,
         F.exp(F.col("limit.step") * _STEP).alias("max_perplexity"),
         (F.col("perplexity").isNotNull() & within_limit).alias("kept"),
     )

@@ -1,41 +1,33 @@
-"""The symbols of an n-gram model: its commonest words, and classes of shape for all others."""
-
-from dataclasses import dataclass
+"""The symbols of an n-gram model, a 64-bit hash for every word, and what it costs to spell one."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from landloom.llm.blocks import split_words, starts_of
-from landloom.llm.columns import words
-
-VOCABULARY_WORDS = 16_000
-SYMBOL_BITS = 16
-LONGEST_WORD = 32
 
-# The symbol before the start of a text, and that of a word which repeats the two before it. An
-# n-gram model cannot see a loop of common words, so such a word is read as an unknown one.
-START, ECHO = 0, 1
-_STEMS, _ENDINGS = 6, 4
-FIRST_WORD = ECHO + 1 + _STEMS * _ENDINGS
+from landloom.kernels.ragged import ranges
+from landloom.llm.blocks import (
+    Words,
+    as_bytes,
+    map_blocks,
+    scramble,
+    split_words,
+    starts_of,
+    sum_runs,
+    text_blocks,
+)
+from landloom.operators.lineage import scratch_table
 
+# The symbol of a word which repeats the two before it, and that of the edges of a text. An n-gram
+# model cannot see a loop of common words, so such a word is read as the empty one and spelled out.
+ECHO, START = 0, 1
+BYTE_PAIRS = 1 << 16
+# Log-probabilities are summed as whole millionths, so that no sum depends on its order.
+MILLION = 1e6
 
-def _shapes(unknown: pa.Array) -> np.ndarray:
-    """Class words by their case or digits, and by the punctuation that ends them."""
 
-    def holds(test, values, *options):
-        return test(values, *options).to_numpy(zero_copy_only=False)
-
-    stem = pc.ascii_rtrim(unknown, ".,;:!?")
-    letters = holds(pc.utf8_is_alpha, stem) & (holds(pc.utf8_length, stem) <= LONGEST_WORD)
-    cases = [holds(test, stem) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)]
-    stems = [*(letters & case for case in cases), letters, holds(pc.utf8_is_digit, stem)]
-    marks = holds(pc.binary_length, unknown) - holds(pc.binary_length, stem)
-    endings = [marks == 0, marks > 1, holds(pc.ends_with, unknown, ",")]
-    stem_class = np.select(stems, range(len(stems)), len(stems))
-    return ECHO + 1 + stem_class * _ENDINGS + np.select(endings, range(len(endings)), len(endings))
+def surprise_of(probability: np.ndarray) -> np.ndarray:
+    return np.rint(-MILLION * np.log(probability)).astype(np.int64)
 
 
 def preceding(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarray:
@@ -45,30 +37,51 @@ def preceding(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarra
     return before
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Words with their case and punctuation, commonest first."""
+def hash_words(words: pa.Array) -> np.ndarray:
+    """The symbol of each word, with its case and punctuation. The empty word gets ``ECHO``."""
+    data, offsets = as_bytes(words)
+    sizes = np.diff(offsets)
+    terms = scramble(ranges(np.ones_like(sizes), sizes + 1)[1] << 8 | data)
+    return scramble(sum_runs(terms.view(np.int64), sizes)).view(np.int64)
+
+
+def encode(words: Words) -> np.ndarray:
+    """The symbol of every word of some texts."""
+    symbols = hash_words(words.distinct)[words.codes]
+    repeats = words.codes == preceding(words.codes, words.per_text, -1)
+    symbols[repeats & preceding(repeats, words.per_text, False)] = ECHO
+    return symbols
+
+
+def byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring bytes of each word between two spaces, and how many each has."""
+    data, offsets = as_bytes(pc.binary_join_element_wise(words.cast(pa.string()), " ", ""))
+    return np.roll(data, 1).astype(np.int32) << 8 | data, np.diff(offsets)
+
+
+def fit_spelling(pair_counts: np.ndarray) -> np.ndarray:
+    """The surprise of each pair's second byte after its first, smoothed as by Witten and Bell."""
+    counts = pair_counts.reshape(256, 256)
+    alone = (counts.sum(axis=0) + 1) / (counts.sum() + 256)
+    kinds = np.maximum(np.count_nonzero(counts, axis=1, keepdims=True), 1)
+    totals = counts.sum(axis=1, keepdims=True)
+    return surprise_of((counts + kinds * alone) / (totals + kinds)).ravel()
+
 
-    known: pa.Array
+def spell(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
+    """The surprise of each word when it is written byte by byte."""
+    pairs, sizes = byte_pairs(words)
+    return sum_runs(spelling[pairs], sizes)
 
-    def __len__(self) -> int:
-        return FIRST_WORD + len(self.known)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of every word of the texts, and the number of words in each."""
-        distinct, codes, sizes = split_words(texts)
-        rank = pc.index_in(distinct, value_set=self.known).fill_null(-1).to_numpy()
-        symbols = np.where(rank >= 0, FIRST_WORD + rank, _shapes(distinct))[codes]
-        repeats = codes == preceding(codes, sizes, -1)
-        symbols[repeats & preceding(repeats, sizes, False)] = ECHO
-        return symbols.astype(np.int64, copy=False), sizes
+def fit_vocabulary(texts: DataFrame) -> DataFrame:
+    """A stored table of every distinct ``word``, with the empty one if any text has an echo."""
 
+    def distinct(batches):
+        for block in text_blocks(batches):
+            words = split_words(block["text"])
+            yield pa.record_batch({"word": words.distinct})
+            if (encode(words) == ECHO).any():
+                yield pa.record_batch({"word": pa.array([""], words.distinct.type)})
 
-def fit_vocabulary(docs: DataFrame, size: int = VOCABULARY_WORDS) -> Vocabulary:
-    """The commonest words of all texts. Words seen once stay out, and so train the classes."""
-    if FIRST_WORD + size > 1 << SYMBOL_BITS:
-        raise ValueError(f"A vocabulary holds at most {(1 << SYMBOL_BITS) - FIRST_WORD} words.")
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
-    counts = counts.filter((F.col("count") > 1) & (F.length("word") <= LONGEST_WORD))
-    commonest = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    return Vocabulary(pa.array([row["word"] for row in commonest], pa.string()))
+    return scratch_table(map_blocks(texts, distinct, "word string").distinct())

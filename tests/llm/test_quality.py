@@ -1,5 +1,8 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,24 +10,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from landloom.llm import parcels
-from landloom.llm.kneser_ney import (
-    FALLBACK_DISCOUNTS,
-    SPELLINGS_PER_CLASS,
-    perplexities,
-    train_model,
-)
+from landloom.llm.blocks import split_words
+from landloom.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_model
 from landloom.llm.quality import classify_quality, drop_low_quality
 from landloom.llm.queries import document_quality
-from landloom.llm.vocabulary import ECHO, FIRST_WORD, START, Vocabulary
-from tests.llm.texts import ODD_TEXTS, by_id, prose, with_clashing_columns
+from landloom.llm.vocabulary import ECHO, START, encode
+from tests.llm.texts import ODD_TEXTS, by_id, prose, with_clashing_columns, words_of
 
 
 class PlainKneserNey:
-    """The textbook recursion over dictionaries."""
+    """The textbook recursion over dictionaries of words. An echo is the empty word."""
 
-    def __init__(self, vocabulary, texts):
-        self.vocabulary = vocabulary
+    def __init__(self, texts):
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
+        self.vocabulary = {gram[-1] for gram in counts}
+        self.next_bytes = defaultdict(Counter)
+        for word in self.vocabulary:
+            for first, second in pairwise(f" {word} ".encode()):
+                self.next_bytes[first][second] += 1
+        self.bytes = sum(self.next_bytes.values(), Counter())
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
             for gram, count in counts.items():
@@ -37,11 +41,21 @@ class PlainKneserNey:
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
-        symbols = [START, START, *self.vocabulary.encode(pa.array([text or ""]))[0].tolist()]
+        words, symbols = [START, START, *words_of(text)], [START, START]
+        symbols += ("" if u == v == w else w for u, v, w in zip(words, words[1:], words[2:]))
         return list(zip(symbols, symbols[1:], symbols[2:]))
 
-    def probability(self, gram):
-        shorter = self.probability(gram[1:]) if gram[1:] else 1 / len(self.vocabulary)
+    def spelling(self, word):
+        probability = 1
+        for first, second in pairwise(f" {word} ".encode()):
+            seen = self.next_bytes[first]
+            kinds, alone = len(seen) or 1, (self.bytes[second] + 1) / (self.bytes.total() + 256)
+            probability *= (seen[second] + kinds * alone) / (seen.total() + kinds)
+        return probability
+
+    def probability(self, gram, base=None):
+        base = self.spelling(gram[-1]) if base is None else base
+        shorter = self.probability(gram[1:], base) if gram[1:] else base
         seen, discounts = self.followers.get(gram[:-1]), self.discounts[len(gram)]
         if not seen:
             return shorter
@@ -50,7 +64,8 @@ class PlainKneserNey:
 
     def perplexity(self, text):
         grams = self.trigrams(text)
-        spellings = sum(gram[-1] < FIRST_WORD for gram in grams) * math.log(SPELLINGS_PER_CLASS)
+        echoes = [word for word, gram in zip(words_of(text), grams) if not gram[-1]]
+        spellings = -sum(math.log(self.spelling(word)) for word in echoes)
         return math.exp(
             (spellings - sum(math.log(self.probability(g)) for g in grams)) / len(grams)
         )
@@ -63,26 +78,48 @@ def test_sharded_perplexities_equal_the_textbook_model(
     monkeypatch.setattr(parcels, "FAN_OUT", 12)
     trusted = [prose(seed, 150, 400) for seed in range(40)] + ODD_TEXTS
     texts = [*ODD_TEXTS, trusted[0], prose(98, 8000, 900), *(prose(100 + n, 40) for n in range(20))]
-    model = train_model(documents(trusted), 300, words_per_shard)
+    model = train_model(documents(trusted), words_per_shard)
     docs = documents([{"doc_id": 700 * (at - 5), "text": text} for at, text in enumerate(texts)])
     found = {
         row.doc_id: row.perplexity for row in perplexities(docs, model, bytes_per_task).collect()
     }
-    plain = PlainKneserNey(model.vocabulary, trusted)
+    plain = PlainKneserNey(trusted)
     expected = {700 * (at - 5): plain.perplexity(text) for at, text in enumerate(texts) if at > 2}
     assert found == pytest.approx(expected, rel=1e-5)
     assert plain.discounts[3][1:] != list(FALLBACK_DISCOUNTS)
     context = plain.trigrams(trusted[0])[5][:2]
-    total = sum(plain.probability((*context, symbol)) for symbol in range(len(model.vocabulary)))
-    assert total == pytest.approx(1)
+    total = sum(plain.probability((*context, word)) for word in plain.vocabulary)
+    all_unseen = 1 - sum(map(plain.spelling, plain.vocabulary))
+    assert total + plain.probability((*context, None), all_unseen) == pytest.approx(1)
 
 
-def test_unknown_words_are_classed_by_shape():
-    texts = pa.array(["the the the the", "the cat dog Cat cat. dog! 12 #x"])
-    symbols, sizes = Vocabulary(pa.array(["the"])).encode(texts)
-    assert symbols[:5].tolist() == [FIRST_WORD, FIRST_WORD, ECHO, ECHO, FIRST_WORD]
-    assert sizes.tolist() == [4, 8] and symbols[5:].max() < FIRST_WORD
-    assert symbols[5] == symbols[6] and symbols[8] == symbols[9] and len(set(symbols[5:])) == 5
+def test_every_word_but_an_echo_has_its_own_symbol():
+    words = split_words(pa.array(["the the the the", "the cat act Cat cat. dog! 12 #x"]))
+    symbols = encode(words).tolist()
+    assert symbols[:5] == [symbols[0], symbols[0], ECHO, ECHO, symbols[0]]
+    assert words.per_text.tolist() == [4, 8] and len(set(symbols[4:]) - {ECHO, START}) == 8
+
+
+def test_rare_words_are_known_however_many_there_are(documents):
+    words = [f"w{n:06}" for n in range(140_000)]
+    seen, unseen = words[::2], words[1::2]
+    model = train_model(documents([" ".join(seen[at::70]) for at in range(70)]))
+    texts = [seen[0], seen[-1], unseen[0], unseen[-1]]
+    found = by_id(perplexities(documents(texts), model))
+    assert 10 * max(found[at].perplexity for at in (0, 1)) < found[2].perplexity
+    assert 10 * found[1].perplexity < found[3].perplexity
+
+
+def test_unseen_words_are_priced_by_their_spelling(documents):
+    trusted = [prose(seed, 200) for seed in range(40)]
+    likely = sorted(set(words_of(prose(99, 2000))) - set(words_of(" ".join(trusted))))
+    # Deliberately corrupted text, made up for the test.
+    chance = random.Random(1)
+    garbage = ["".join(chance.choices(string.ascii_lowercase, k=len(word))) for word in likely]
+    docs = documents([" ".join(likely), " ".join(garbage), "x" * 5000])
+    found = by_id(perplexities(docs, train_model(documents(trusted))))
+    assert 100 * found[0].perplexity < found[1].perplexity
+    assert found[1].log_perplexity < found[2].log_perplexity < math.inf
 
 
 def test_the_job_keeps_good_documents_and_rejects_most_bad_ones(spark, corpus_dir, corpus):
