@@ -1,9 +1,8 @@
 """Classify documents by their perplexity under an n-gram model of trusted text.
 
-Perplexities differ by language, so each language gets its own limit from two quantiles. A document
-is rejected only if it is more surprising than nearly all trusted text that the model has not seen,
-and also among the worst of all unseen documents. The first keeps a clean corpus nearly whole, and
-the second protects a language with little trusted text.
+Perplexities differ by language, so each language gets its own limit. A document is rejected if it
+is more surprising than nearly all trusted text that the model has not seen. Only trusted text sets
+a limit, so no amount of junk can move it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,8 @@ from landloom.llm.kneser_ney import perplexities, train_model
 from landloom.operators.lineage import scratch_table
 
 TRUSTED_QUANTILE = 0.995
-CORPUS_QUANTILE = 0.8
+# A language with fewer distinct held-out texts also gets the benefit of all languages' quantile.
+MIN_HELD_OUT = 10
 # One in so many trusted texts is kept out of the model. Copies of a text stay together.
 HELD_OUT_ONE_IN = 8
 
@@ -26,40 +26,42 @@ def _step() -> Column:
     return F.ceil(F.col("log_perplexity") / _STEP)
 
 
-def _limits(scored: DataFrame, trusted_quantile: float, corpus_quantile: float) -> DataFrame:
-    """The highest ``step`` to keep in each language; null if it has no held-out trusted text."""
-    role, has_words = F.col("role"), F.col("perplexity").isNotNull()
-    step = _step().alias("step")
-    steps = scored.groupBy(F.col("lang").alias("key"), step).agg(
+def _limits(scored: DataFrame, quantile: float) -> DataFrame:
+    """The highest ``step`` to keep in each language; null if no trusted text can set it."""
+    role, score = F.col("role"), F.col("log_perplexity")
+    steps = scored.groupBy(F.col("lang").alias("key"), _step().alias("step")).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(has_words & (role == "held_out")).alias("held_out"),
-        F.count_if(has_words & (role != "training")).alias("unseen"),
+        F.count(F.when(role != "unlabelled", score)).alias("trusted"),
+        # Copies of a text have the same score, and count once.
+        F.count_distinct(F.when(role == "held_out", score)).alias("held_out"),
     )
-    language = Window.partitionBy("key")
 
-    def reached(count, quantile):
-        so_far, total = F.sum(count).over(language.orderBy("step")), F.sum(count).over(language)
-        return F.when((total > 0) & (so_far >= quantile * total), F.col("step"))
+    def reached(counts):
+        group, held_out = Window.partitionBy("key"), F.sum("held_out")
+        so_far, total = held_out.over(group.orderBy("step")), held_out.over(group)
+        enough = (total > 0) & (so_far >= quantile * total)
+        return counts.withColumn("reached", F.when(enough, F.col("step")))
 
-    steps = steps.withColumns(
-        {"own": reached("held_out", trusted_quantile), "all": reached("unseen", corpus_quantile)}
-    )
-    limit = F.when(F.min("own").isNotNull(), F.greatest(F.min("own"), F.min("all")))
-    return steps.groupBy("key").agg(F.sum("n_rows").alias("n_rows"), limit.alias("step"))
+    pooled = steps.filter("held_out > 0").groupBy("step").agg(F.sum("held_out").alias("held_out"))
+    pooled = reached(pooled.withColumn("key", F.lit(0))).agg(F.min("reached").alias("pooled"))
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "trusted", "held_out"))
+    languages = reached(steps).groupBy("key").agg(F.min("reached").alias("own"), *sums)
+    limit = F.when(F.col("held_out") >= MIN_HELD_OUT, F.col("own"))
+    limit = limit.when(F.col("trusted") > 0, F.greatest("own", "pooled"))
+    return languages.crossJoin(F.broadcast(pooled)).select("key", "n_rows", limit.alias("step"))
 
 
 def classify_quality(
-    docs: DataFrame,
-    trusted: DataFrame,
-    trusted_quantile: float = TRUSTED_QUANTILE,
-    corpus_quantile: float = CORPUS_QUANTILE,
+    docs: DataFrame, trusted: DataFrame, trusted_quantile: float = TRUSTED_QUANTILE
 ) -> DataFrame:
     """One row per document: its ``perplexity``, its language's ``max_perplexity``, and ``kept``.
 
     ``trusted`` lists the ids of good documents; ``role`` says whether each served for ``training``,
     was ``held_out``, or is ``unlabelled``. A null ``lang`` is a language of its own. A language
-    without held-out text has no limit, and keeps its documents. A document without words or id has
-    no perplexity and is rejected. Rows that share an id share one perplexity.
+    with little held-out text gets the higher of its own limit and that of all languages together.
+    One without any trusted text is unknown to the model: it has no limit, and keeps its documents.
+    A document without words or id has no perplexity and is rejected. Rows that share an id share
+    one perplexity.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
     role = F.when(F.col("trusted").isNull(), "unlabelled").when(held_out, "held_out")
@@ -68,7 +70,7 @@ def classify_quality(
     model = train_model(marked.filter("role = 'training'"))
     scored = marked.drop("text", "trusted").join(perplexities(docs, model), "doc_id", "left")
     scored = scratch_table(scored.fillna({"n_words": 0}))
-    limits = _limits(scored, trusted_quantile, corpus_quantile)
+    limits = _limits(scored, trusted_quantile)
     within_limit = F.coalesce(_step() <= F.col("limit.step"), F.lit(True))
     return attach_groups(scored, F.col("lang"), limits, "limit").select(
         *scored.drop("log_perplexity").columns,

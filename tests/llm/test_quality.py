@@ -160,6 +160,17 @@ def test_each_language_has_its_own_limit(spark, documents):
     assert kept[1001] == 2 and all(kept[at] == 1 for at in range(360))
 
 
+def test_junk_moves_no_limit_and_scarce_languages_share_one(spark, documents):
+    rows = [prose(n, 200, 300) for n in range(160)] + [{"lang": "scarce", "text": prose(7, 99, 99)}]
+    # Deliberately corrupted text, made up for the test.
+    copied, other = prose(1, 100).replace(" ", "$$ "), prose(2, 100).replace(" ", "# ")
+    junk = [*[copied] * 80, other, {"lang": "scarce", "text": other}]
+    found = by_id(classify_quality(documents(rows + junk), spark.range(len(rows))))
+    assert [found[at].kept for at in sorted(found)] == [True] * len(rows) + [False] * len(junk)
+    worst = max(row.perplexity for row in found.values() if row.role == "held_out")
+    assert all(row.max_perplexity == pytest.approx(worst, rel=0.011) for row in found.values())
+
+
 def test_nothing_trusted_or_nothing_to_classify(spark, documents):
     found = by_id(classify_quality(documents(ODD_TEXTS), spark.range(0)))
     assert [found[at].kept for at in sorted(found)] == [False] * 3 + [True] * 6
