@@ -18,7 +18,6 @@ from landloom.llm.blocks import as_bytes, map_blocks, share, starts_of, text_blo
 UNDETERMINED = "und"
 GRAM_BYTES = (1, 2, 4)
 SEGMENT_BYTES = 48
-MAX_LANGUAGES = 3
 # What a further language must gain in log-likelihood, besides the Bayesian information criterion.
 LANGUAGE_PENALTY = 12.0
 EM_STEPS = 12
@@ -116,26 +115,30 @@ def _maximise(likelihoods: np.ndarray, counts: np.ndarray, shares: np.ndarray, s
     return shares, np.add.reduceat(np.log(mixed), starts)
 
 
-def _infer_mixtures(
-    likelihoods: np.ndarray, counts: np.ndarray, max_languages: int, penalty: float
-) -> np.ndarray:
+def _infer_mixtures(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The shares of each text's best set among its one, two or more leading languages."""
     even = np.ones((len(counts), likelihoods.shape[1]))
     shares, _ = _maximise(likelihoods, counts, even, EM_STEPS)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_fit = _maximise(likelihoods, counts, rank == 0, steps=0)
-    for size in range(2, min(max_languages, likelihoods.shape[1]) + 1):
-        trial, fit = _maximise(likelihoods, counts, shares * (rank < size), EM_STEPS // 4)
-        fit -= (size - 1) * (penalty + np.log(counts) / 2)
-        best, best_fit = np.where((fit > best_fit)[:, None], trial, best), np.maximum(fit, best_fit)
+    cost, texts = penalty + np.log(counts) / 2, np.arange(len(counts))
+    for size in range(2, likelihoods.shape[1] + 1):
+        # No log-likelihood is above 0, so a text is settled once the penalty alone would lose.
+        hopeful = -(size - 1) * cost[texts] > best_fit[texts]
+        if not hopeful.any():
+            break
+        likelihoods = likelihoods[np.repeat(hopeful, counts)]
+        texts, counts = texts[hopeful], counts[hopeful]
+        leading = shares[texts] * (rank[texts] < size)
+        trial, fit = _maximise(likelihoods, counts, leading, EM_STEPS // 4)
+        fit -= (size - 1) * cost[texts]
+        better = fit > best_fit[texts]
+        best[texts[better]], best_fit[texts[better]] = trial[better], fit[better]
     return best
 
 
 def identify_languages(
-    docs: DataFrame,
-    model: LanguageModel,
-    max_languages: int = MAX_LANGUAGES,
-    penalty: float = LANGUAGE_PENALTY,
+    docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY
 ) -> DataFrame:
     """One row per document: ``lang_pred``, its share as ``score``, and the whole ``mixture``.
 
@@ -152,7 +155,7 @@ def identify_languages(
             shares = np.zeros((len(block), 0))
             if len(names):
                 segments = _segment_likelihoods(block["text"], known)
-                shares = _infer_mixtures(*segments, max_languages, penalty)
+                shares = _infer_mixtures(*segments, penalty)
             doc, language = np.nonzero(shares)
             language = language[np.lexsort((-shares[doc, language], doc))]
             parts = [names.take(language), pa.array(shares[doc, language])]

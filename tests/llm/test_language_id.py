@@ -54,6 +54,16 @@ def test_mixtures_name_the_right_languages_in_the_right_shares(documents, model)
         assert found[doc_id].lang_pred == max(sizes, key=sizes.get)
 
 
+def test_a_mixture_may_hold_every_learned_language(documents, model):
+    parts = {lang: speak(lang, 300 + 100 * at, 9) for at, lang in enumerate(SYLLABLES)}
+    text = " ".join(parts.values())
+    expected = {lang: len(part.encode()) / len(text.encode()) for lang, part in parts.items()}
+    found = identify_languages(documents([speak("aa", 50), text, speak("bb", 50)], 1), model)
+    found = by_id(found)
+    assert dict(found[1].mixture) == pytest.approx(expected, abs=0.03)
+    assert [dict(found[at].mixture) for at in (0, 2)] == [{"aa": 1}, {"bb": 1}]
+
+
 def test_the_penalty_decides_how_many_languages_are_named(documents, model):
     docs = documents([f"{speak('aa', 500)} {speak('bb', 20)}"])
     sizes = [len(identify_languages(docs, model, penalty=p).first().mixture) for p in (12, 1e6)]
