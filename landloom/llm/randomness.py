@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.llm.blocks import starts_of
 from landloom.llm.columns import let
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
@@ -59,6 +60,20 @@ class RandomnessModel:
         codes = _encode(2 * _START + candidate)
         return float(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]].sum())
 
+    def runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and ``log_ratio`` of every run of key characters in some bytes."""
+        codes = _CODES.astype(np.uint8)[data]
+        inside = codes < len(ALPHABET)
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        codes, firsts = codes[inside].astype(np.int32), starts_of(ends - starts)
+        cells = codes.copy()
+        for stride in (_SYMBOLS, _SYMBOLS**2):
+            codes = np.roll(codes, 1)
+            codes[firsts] = len(ALPHABET)
+            cells += codes * stride
+        return starts, ends - starts, np.add.reduceat(self.log_ratios.take(cells), firsts)
+
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
     """Train both models on (``sample``, ``is_random``) rows.

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import limit_batches, share, whole_text
+from landloom.llm.blocks import as_bytes, limit_batches, share, whole_text
 from landloom.llm.randomness import CHARACTER, RandomnessModel
 
 # For each kind of secret, a pattern whose group is the secret, and the least length of that.
@@ -22,7 +22,8 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
-CANDIDATE_LENGTH = 20
+# In shorter strings, one rare letter is enough to make an ordinary word look random.
+CANDIDATE_LENGTH = 12
 CANDIDATE = f"{CHARACTER}{{{CANDIDATE_LENGTH},}}"
 # A candidate is random if its log-likelihood ratio reaches both, in all and per character.
 MIN_LOG_RATIO = 12.0
@@ -30,7 +31,7 @@ MIN_LOG_RATIO_PER_CHARACTER = 0.5
 PLACEHOLDER = "[SECRET]"
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_ANY_SIGN = "|".join(f"(?:{pattern})" for pattern, _ in [*PATTERNS.values(), (CANDIDATE, 0)])
+_ANY_SIGN = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
 
 Span = tuple[str, int, int]
 
@@ -52,10 +53,13 @@ def _between(spans: list[Span], length: int) -> Iterator[tuple[int, int]]:
     yield done, length
 
 
+def _needed_ratio(length: np.ndarray | int) -> np.ndarray | float:
+    return np.maximum(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * length)
+
+
 def _text_spans(text: str, model: RandomnessModel) -> list[Span]:
     def is_random(candidate):
-        needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(candidate))
-        return model.log_ratio(candidate) >= needed
+        return model.log_ratio(candidate) >= _needed_ratio(len(candidate))
 
     known, search = sorted(_pattern_spans(text), key=itemgetter(1)), re.compile(CANDIDATE).finditer
     candidates = (match for rest in _between(known, len(text)) for match in search(text, *rest))
@@ -63,9 +67,14 @@ def _text_spans(text: str, model: RandomnessModel) -> list[Span]:
     return sorted(known + random, key=itemgetter(1))
 
 
-def _suspect_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The texts in which any pattern matches, found in one linear pass over the batch."""
+def _suspect_texts(texts: pa.Array, model: RandomnessModel) -> Iterator[tuple[int, str]]:
+    """The texts with a match or a run that may be random, found in linear passes over the batch."""
     suspect = pc.match_substring_regex(texts, _ANY_SIGN).to_numpy(zero_copy_only=False)
+    data, offsets = as_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), " ", ""))
+    starts, lengths, ratios = model.runs(data)
+    # The margin covers sums that round differently when a candidate is scored by itself.
+    likely = (lengths >= CANDIDATE_LENGTH) & (ratios >= 0.99 * _needed_ratio(lengths))
+    suspect[np.searchsorted(offsets, starts[likely], "right") - 1] = True
     return ((row, texts[row].as_py()) for row in np.flatnonzero(suspect))
 
 
@@ -73,7 +82,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """One row per document with its ``spans``: (kind, start, end) in code points, end excluded.
 
     The kinds are those of ``PATTERNS``, whose matches may overlap each other, and ``random`` for a
-    long run of key characters outside those matches that the model takes for random. Spans
+    run of 12 or more key characters outside those matches that the model takes for random. Spans
     are ordered by start and then by kind in that order. A null or empty text has none. Nothing is
     shuffled, and repeated rows are each returned.
     """
@@ -83,7 +92,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def spans_of(texts: pa.Array) -> pa.Array:
         spans = [()] * len(texts)
-        for row, text in _suspect_texts(texts):
+        for row, text in _suspect_texts(texts, shared()):
             spans[row] = _text_spans(text, shared())
         return pa.array(spans, pa.list_(_SPAN))
 
@@ -103,7 +112,7 @@ def redact_secrets(
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         redacted = [None] * len(texts)
-        for row, text in _suspect_texts(texts):
+        for row, text in _suspect_texts(texts, shared()):
             if spans := _text_spans(text, shared()):
                 redacted[row] = placeholder.join(text[a:b] for a, b in _between(spans, len(text)))
         return pa.array(redacted, pa.string())
