@@ -69,7 +69,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secret spans of each document, with counts and a digest of those that patterns find."""
+    """The secret spans of each document, with counts and a digest of those that patterns find.
+
+    Such a span is the whole match, so that of an assignment includes the name.
+    """
     docs = _documents(spark, data_dir)
 
     def of_kind(*kinds):
@@ -78,7 +81,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind):
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(docs, fit_randomness(labelled_samples(docs))).select(
+    return find_secrets(docs, fit_randomness(labelled_samples(docs)), whole_matches=True).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(describe_spans(of_kind(*PATTERNS)), 256).alias("base_sha256"),

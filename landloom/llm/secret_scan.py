@@ -36,11 +36,11 @@ _ANY_SIGN = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
 Span = tuple[str, int, int]
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, whole_matches: bool = False) -> Iterator[Span]:
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= least:
-                yield kind, *match.span(1)
+                yield kind, *match.span(0 if whole_matches else 1)
 
 
 def _between(spans: list[Span], length: int) -> Iterator[tuple[int, int]]:
@@ -57,14 +57,15 @@ def _needed_ratio(length: np.ndarray | int) -> np.ndarray | float:
     return np.maximum(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * length)
 
 
-def _text_spans(text: str, model: RandomnessModel) -> list[Span]:
+def _text_spans(text: str, model: RandomnessModel, whole_matches: bool = False) -> list[Span]:
     def is_random(candidate):
         return model.log_ratio(candidate) >= _needed_ratio(len(candidate))
 
     known, search = sorted(_pattern_spans(text), key=itemgetter(1)), re.compile(CANDIDATE).finditer
     candidates = (match for rest in _between(known, len(text)) for match in search(text, *rest))
     random = [("random", *match.span()) for match in candidates if is_random(match[0])]
-    return sorted(known + random, key=itemgetter(1))
+    matches = list(_pattern_spans(text, whole_matches)) if whole_matches else known
+    return sorted(matches + random, key=itemgetter(1))
 
 
 def _suspect_texts(texts: pa.Array, model: RandomnessModel) -> Iterator[tuple[int, str]]:
@@ -78,13 +79,15 @@ def _suspect_texts(texts: pa.Array, model: RandomnessModel) -> Iterator[tuple[in
     return ((row, texts[row].as_py()) for row in np.flatnonzero(suspect))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """One row per document with its ``spans``: (kind, start, end) in code points, end excluded.
 
     The kinds are those of ``PATTERNS``, whose matches may overlap each other, and ``random`` for a
     run of 12 or more key characters outside those matches that the model takes for random. Spans
     are ordered by start and then by kind in that order. A null or empty text has none. Nothing is
     shuffled, and repeated rows are each returned.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the assigned name.
     """
     limit_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
@@ -93,7 +96,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     def spans_of(texts: pa.Array) -> pa.Array:
         spans = [()] * len(texts)
         for row, text in _suspect_texts(texts, shared()):
-            spans[row] = _text_spans(text, shared())
+            spans[row] = _text_spans(text, shared(), whole_matches)
         return pa.array(spans, pa.list_(_SPAN))
 
     return docs.select("doc_id", spans_of(whole_text()).alias("spans"))
