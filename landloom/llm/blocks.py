@@ -14,7 +14,6 @@ from landloom.operators.batches import map_in_arrow
 
 # Working arrays are some tens of times larger than the text that they come from.
 BLOCK_BYTES = 2 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -22,25 +21,9 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand over about a block at a time, unless the session names a size of its own."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
-
-
 def map_blocks(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for workers that have little memory beside the executor's heap.
-
-    Batches are small, Arrow shares one allocator with NumPy, and a task gives back what it freed.
-    """
-
-    def frugal(batches):
-        pa.set_memory_pool(pa.system_memory_pool())
-        yield from run(batches)
-        pa.system_memory_pool().release_unused()
-
-    limit_batches(rows.sparkSession)
-    return map_in_arrow(rows, frugal, schema)
+    """Stream each task's rows through ``run(batches)``, about a block at a time."""
+    return map_in_arrow(rows, run, schema)
 
 
 def share(spark: SparkSession, model) -> Callable:

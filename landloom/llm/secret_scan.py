@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.blocks import as_bytes, limit_batches, share, whole_text
+from landloom.llm.blocks import as_bytes, share, whole_text
 from landloom.llm.randomness import CHARACTER, RandomnessModel
+from landloom.operators.batches import limit_batches
 
 # For each kind of secret, a pattern whose group is the secret, and the least length of that.
 PATTERNS = {

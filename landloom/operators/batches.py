@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,13 @@ from landloom.kernels.wkb import read_shapes
 
 # Working arrays are some tens of times larger than their input, so batches are cut to this size.
 BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over small batches, unless the session names a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -29,14 +36,21 @@ def _as_arrow(values, field: pa.Field) -> pa.Array:
 
 
 def map_in_arrow(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for any column names. By itself it takes a dot in a name for a field."""
+    """``mapInArrow`` for any column names, and for workers that have little memory.
+
+    By itself it takes a dot in a name for a field, and a worker keeps the memory of its largest
+    task. Here batches are small, Arrow shares NumPy's allocator, and a task returns what it freed.
+    """
+    limit_batches(rows.sparkSession)
     names = rows.columns
     numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
 
-    def with_names(batches):
-        return run(batch.rename_columns(names) for batch in batches)
+    def frugal(batches):
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from run(batch.rename_columns(names) for batch in batches)
+        pa.system_memory_pool().release_unused()
 
-    return numbered.mapInArrow(with_names, schema)
+    return numbered.mapInArrow(frugal, schema)
 
 
 def map_batches(rows: DataFrame, compute: Callable, adds: str, keep: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import AccumulatorParam
 
 from landloom.jobs import JOBS
 from landloom.session import build_session
@@ -150,3 +151,30 @@ def sql(data_dir):
 @pytest.fixture(scope="session")
 def jts(spark) -> Jts:
     return Jts(spark)
+
+
+@pytest.fixture
+def largest_batch(spark, monkeypatch):
+    """The bytes of the largest batch into or out of ``mapInArrow``, from Spark's defaults on."""
+
+    class Greatest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, first, second):
+            return max(first, second)
+
+    largest, frame = spark.sparkContext.accumulator(0, Greatest()), type(spark.range(0))
+    plain = frame.mapInArrow
+
+    def noted(batches):
+        for batch in batches:
+            largest.add(batch.nbytes)
+            yield batch
+
+    def watched(rows, run, schema):
+        return plain(rows, lambda batches: noted(run(noted(batches))), schema)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return largest
