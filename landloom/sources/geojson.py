@@ -17,6 +17,7 @@ from landloom.functions.geojson import as_geojson
 from landloom.functions.geometry import decoded, fields_of
 from landloom.functions.projection import LONLAT, MERCATOR
 from landloom.functions.text import named
+from landloom.operators.batches import map_in_arrow
 from landloom.operators.crs import to_crs
 from landloom.operators.features import as_shapes, with_property_columns
 from landloom.operators.ordering import ranked_report
@@ -181,7 +182,7 @@ def write_geojson(
             count = write_file(number, chain([first], islice(texts, max_features - 1)))
             yield pa.record_batch([[count]], ["n"])
 
-    n_rows = features.mapInArrow(write, "n long").agg(F.sum("n")).first()[0] or 0
+    n_rows = map_in_arrow(features, write, "n long").agg(F.sum("n")).first()[0] or 0
     if not n_rows:
         write_file(0, [])
     output.publish(path, n_rows=n_rows)
