@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType
 
 from landloom.kernels.shapes import to_structs
 from landloom.kernels.wkb import read_shapes, to_wkb
+from landloom.operators.batches import limit_batches
 
 POSITIONS_TYPE = "array<struct<x: double, y: double>>"
 GEOMETRY_TYPE = f"""struct<
@@ -27,10 +28,12 @@ BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
 
 def _decode(column: pa.Array) -> pa.Array:
+    pa.set_memory_pool(pa.system_memory_pool())
     return to_structs(read_shapes(column))
 
 
 def _encode(column: pa.Array) -> pa.Array:
+    pa.set_memory_pool(pa.system_memory_pool())
     return to_wkb(read_shapes(column))
 
 
@@ -72,6 +75,7 @@ def is_encoded(layer: DataFrame) -> bool:
 
 def decoded(layer: DataFrame) -> DataFrame:
     """The layer with its ``geometry`` decoded, whichever form it came in."""
+    limit_batches(layer.sparkSession)
     return with_geometry(layer, from_wkb("geometry")) if is_encoded(layer) else layer
 
 
