@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.operators.lineage import measured_checkpoint
-from landloom.operators.sizing import evenly, join_side
+from landloom.operators.sizing import broadcast_limit, evenly, join_side
 
 CHILDREN_PER_BOX = 64
 # Leaves are numbered like monotonically_increasing_id: the partition, then this many bits.
@@ -67,12 +67,14 @@ class BoxLevels:
         merged += [add_up(name).alias(name) for name, add_up in totals.items()]
 
         level = leaves.selectExpr("*", f"{number} div {CHILDREN_PER_BOX} AS parent")
-        self._levels = [join_side(level, size * _BYTES_PER_BOX)]
+        sized = [(level, size * _BYTES_PER_BOX)]
         while size > CHILDREN_PER_BOX:
             size = math.ceil(size / CHILDREN_PER_BOX)
             level = level.groupBy(F.col("parent").alias("box_id")).agg(*merged)
             level = level.selectExpr("*", f"box_id div {CHILDREN_PER_BOX} AS parent")
-            self._levels.insert(0, join_side(level, size * _BYTES_PER_BOX))
+            sized.insert(0, (level, size * _BYTES_PER_BOX))
+        self._levels = [join_side(*each) for each in sized]
+        self._n_broadcast = sum(size <= broadcast_limit(leaves.sparkSession) for _, size in sized)
 
     def least_distance(self) -> Column:
         """From a search's point to the nearest point of a box."""
@@ -82,31 +84,52 @@ class BoxLevels:
         """From a search's point to the farthest corner of a box."""
         return F.expr(greatest_distance_sql(self.axes, "{}", "{}"))
 
-    def _descend(self, searches: DataFrame, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _descend(self, searches: DataFrame, steps: Sequence[Callable]) -> DataFrame:
         rows = searches.selectExpr("*", "explode(array(0L)) AS parent")
-        for level in self._levels:
-            found = prune(rows.join(level, "parent"))
+        for level, step in zip(self._levels, steps):
+            found = step(rows, level)
             rows = found.selectExpr(*searches.columns, "box_id AS parent")
         return found
 
     def meeting(self, searches: DataFrame, meets: Column) -> DataFrame:
         """Each search with each leaf for which ``meets`` holds, as it must for the parents too."""
-        return self._descend(searches, lambda pairs: pairs.filter(meets))
+
+        def step(rows, level):
+            return rows.join(level, "parent").filter(meets)
+
+        return self._descend(searches, [step] * len(self._levels))
 
     def near(self, searches: DataFrame, enough: Column, slack: float) -> DataFrame:
         """Each search (``id``, point, ``reach``) with the leaves that may hold its nearest things.
 
         A box with ``enough`` things shows that they are no farther than its farthest corner, so
-        the reach shrinks on every level and even an unlimited search opens few leaves.
+        the reach shrinks on every level and even an unlimited search opens few leaves. A level
+        that is too large to broadcast is joined twice, first only to shrink the reach, so that the
+        many pairs of a search and a child box are never shuffled.
         """
-        proven = F.min(F.when(enough, self.greatest_distance())).over(Window.partitionBy("id"))
+        bound = F.when(enough, self.greatest_distance())
         in_reach = self.least_distance() <= F.col("reach")
-        narrowed = F.least("reach", proven + slack)
 
-        def prune(pairs):
-            return pairs.filter(in_reach).withColumn("reach", narrowed).filter(in_reach)
+        def pairs(rows, level):
+            return rows.join(level, "parent").filter(in_reach)
+
+        def narrowed(rows, by):
+            proven = F.min(by).over(Window.partitionBy("id"))
+            return rows.withColumn("reach", F.least("reach", proven + slack))
+
+        def in_place(rows, level):
+            return narrowed(pairs(rows, level), bound).filter(in_reach)
+
+        def shuffled(rows, level):
+            numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+            limits = F.min(bound).alias("_bound"), F.min(self.least_distance()).alias("_least")
+            parents = pairs(numbered, level).groupBy(*numbered.columns).agg(*limits)
+            parents = narrowed(parents, "_bound").filter("_least <= reach")
+            return pairs(parents.select(*rows.columns), level)
 
-        return self._descend(evenly(searches, ["id"], _SEARCHES_PER_TASK), prune)
+        steps = [in_place] * self._n_broadcast
+        steps += [shuffled] * (len(self._levels) - self._n_broadcast)
+        return self._descend(evenly(searches, ["id"], _SEARCHES_PER_TASK), steps)
 
     def covering(self, searches: DataFrame, meets: Column, holds: Column) -> DataFrame:
         """For each search, the boxes that it ``holds`` whole and the leaves that it only ``meets``.

@@ -21,12 +21,14 @@ from landloom.operators.cover_cells import (
     cover_cells,
     vicinity_sql,
 )
-from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.sizing import broadcast_limit, join_side, most_tasks
 
 # A cell of a shuffled join is salted so that no task tests more pairs of point and shape for it.
 PAIRS_PER_TASK = 500_000
 
+_CELL_BYTES = "128 + 48 * size(_edges) + 8 * size(_steps)"
+
 
 def _covers_sql() -> str:
     """Whether a cell's shape covers (lon, lat).
@@ -99,7 +101,7 @@ class CoverIndex:
     def of(cls, layer: DataFrame) -> "CoverIndex":
         """Index the usable shapes of a layer. Its other columns appear in the joined rows."""
         attributes = [name for name in layer.columns if name != "geometry"]
-        row_bytes = F.expr("128 + 48 * size(_edges) + 8 * size(_steps)")
+        row_bytes = F.expr(_CELL_BYTES)
         row_bytes += F.octet_length(F.to_json(F.struct(*attributes)))
         cells, found = measured_checkpoint(
             cover_cells(layer),
@@ -178,6 +180,35 @@ def cover_join(points: DataFrame, layer: DataFrame, **options) -> DataFrame:
     return CoverIndex.of(layer).join(points, **options)
 
 
+def uncovered_points(points: DataFrame, layer: DataFrame) -> DataFrame:
+    """The points that ``cover_join`` pairs with no shape.
+
+    There is one anti-join per level, so a covered point goes no further. As many small levels as
+    fit into one broadcast come first. The others shuffle the points that are left, coarsest first.
+    """
+    cells = checkpoint(cover_cells(layer.select("geometry")))
+    sizes = cells.groupBy("_level").agg(F.sum(F.expr(_CELL_BYTES)).alias("size")).collect()
+    small, large, room = [], [], broadcast_limit(layer.sparkSession)
+    for level, size in sorted(sizes, key=lambda row: row.size):
+        room -= size
+        (small if room >= 0 else large).append(level)
+
+    def sides(rows, level):
+        probes = rows.withColumn("_probe", F.expr(cell_key_sql(level)))
+        return probes, cells.filter(F.col("_level") == level), {"_probe": "_cell"}
+
+    def outside(probes, own, keys, hint):
+        equal = [f"{mine} = {theirs}" for mine, theirs in keys.items()]
+        matches = F.expr(" AND ".join([*equal, _covers_sql()]))
+        return probes.join(own.hint(hint), matches, "left_anti").drop(*keys)
+
+    for level in small:
+        points = outside(*sides(points, level), "broadcast")
+    for level in sorted(large, reverse=True):
+        points = checkpoint(outside(*_salted_where_crowded(*sides(points, level)), "merge"))
+    return points
+
+
 def cover_totals(points: DataFrame, layer: DataFrame, **amounts: Column) -> DataFrame:
     """The attributes of each shape that covers a point, with the sums of its points' ``amounts``.
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import shape_digest
 from landloom.functions.projection import z_order
 from landloom.kernels.ragged import field_matrix, list_lengths, owners, places_in_runs
 from landloom.kernels.segments import boxes, outline_distance
@@ -12,6 +13,7 @@ from landloom.operators.batches import bundled, map_batches, map_shapes
 from landloom.operators.boxes import BoxLevels
 from landloom.operators.lineage import checkpoint
 from landloom.operators.outlines import EDGES_TYPE, pack_edges
+from landloom.operators.sizing import measured_side
 
 EDGES_PER_STRETCH = 32
 
@@ -19,13 +21,14 @@ _POINTS_PER_STEP = 1 << 13
 
 
 def _stretches(shapes):
-    """(shape, box, edges) for each short stretch of consecutive boundary edges."""
+    """(shape, number in it, box, edges) for each short stretch of consecutive boundary edges."""
     ring, segments = shapes.outline()
     opens = places_in_runs(ring) % EDGES_PER_STRETCH == 0
     starts, (low, high) = np.flatnonzero(opens), boxes(segments)
     box = *np.minimum.reduceat(low, starts).T, *np.maximum.reduceat(high, starts).T
     edges = pack_edges(np.cumsum(opens) - 1, segments, len(starts))
-    return shapes.ring_shape[ring[starts]], *box, edges
+    shape = shapes.ring_shape[ring[starts]]
+    return shape, places_in_runs(shape), *box, edges
 
 
 def _distance_to_edge() -> Column:
@@ -43,20 +46,31 @@ def nearest_shapes(
 
     Points are rows of (id, lon, lat) and the layer has (id, geometry). Among shapes within
     ``tie`` of the least distance, the lowest id wins.
+
+    Copies are folded and stretches are ordered as bare boxes. Only the stretches that some point
+    must measure are shuffled with their edges.
     """
-    distinct = layer.groupBy("geometry").agg(F.min("id").alias("match"))
-    adds = f"lon_min double, lat_min double, lon_max double, lat_max double, edges {EDGES_TYPE}"
+    box = ["lon_min", "lat_min", "lon_max", "lat_max"]
+    adds = ", ".join(["number long", *(f"{side} double" for side in box), f"edges {EDGES_TYPE}"])
+    shapes = layer.select("id", shape_digest(layer).alias("digest"), "geometry")
     stretches = checkpoint(
-        map_shapes(distinct, _stretches, adds)
-        .withColumn("place", z_order("lon_min", "lat_min"))
+        map_shapes(shapes, _stretches, adds).withColumn("stretch", F.monotonically_increasing_id())
+    )
+    leaves = (
+        stretches.groupBy("digest", "number", *box)
+        .agg(F.min("id").alias("match"), F.min("stretch").alias("stretch"))
+        .select(*box, "match", "stretch", z_order("lon_min", "lat_min").alias("place"))
         .orderBy("place", "match")
         .withColumn("box_id", F.monotonically_increasing_id())
     )
-    levels = BoxLevels(stretches.drop("match", "place", "edges"), ["lon", "lat"], {})
+    levels = BoxLevels(leaves.drop("place"), ["lon", "lat"], {})
     searches = points.select("id", "lon", "lat", F.lit(reach + 2 * tie).alias("reach"))
-    visits = levels.near(searches, F.lit(True), 2 * tie).select("id", "lon", "lat", "box_id")
+    visits = levels.near(searches, F.lit(True), 2 * tie)
+    visits = checkpoint(visits.select("id", "lon", "lat", "match", "stretch"))
+    visited = measured_side(visits.select("stretch").distinct())
+    edges = stretches.select("stretch", "edges").join(visited, "stretch", "left_semi")
     return (
-        visits.join(stretches, "box_id")
+        visits.join(edges.hint("merge"), "stretch")
         .select("id", "lon", "lat", "match", F.inline("edges"))
         .groupBy("id", "match")
         .agg(F.min(_distance_to_edge()).alias("gap"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landloom.functions.geometry import as_wkb, planar_area
 from landloom.functions.text import match_name
 from landloom.operators.clusters import chain_clusters, with_company
-from landloom.operators.cover import cover_join
+from landloom.operators.cover import cover_join, uncovered_points
 from landloom.operators.distances import boundary_distances, nearest_shapes
 from landloom.operators.lineage import checkpoint
 from landloom.operators.nearest import nearest_points
@@ -22,9 +22,8 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_offshore_cities(spark: SparkSession, data_dir: str, reach_deg: float = 0.25) -> DataFrame:
     """Rescue the cities that fall in no region by finding the nearest region within reach."""
     shapes = regions(spark, data_dir)
-    pairs = cover_join(_points(spark, data_dir), shapes, keep_uncovered=True)
-    tested = pairs.groupBy("id", "lon", "lat").agg(F.count("region_id").alias("regions"))
-    offshore = checkpoint(tested.filter(F.col("regions") == 0))
+    points = _points(spark, data_dir).drop("weight")
+    offshore = checkpoint(uncovered_points(points, shapes.dropna(subset="region_id")).distinct())
     nearest = nearest_shapes(offshore, shapes.toDF("id", "geometry"), reach_deg)
     snapped = offshore.join(nearest, "id", "left").select("id", "match", "distance")
     return snapped.toDF("city_id", "region_id", "distance_deg")
