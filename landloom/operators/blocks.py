@@ -1,6 +1,7 @@
 """Points packed into blocks of bounded size, for searches by distance or by window."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from landloom.functions.projection import z_order
 from landloom.kernels.nearness import halved
 from landloom.kernels.ragged import pack_lists
-from landloom.operators.batches import as_matrix, in_tables
+from landloom.operators.batches import as_matrix, in_tables, map_in_arrow
 from landloom.operators.boxes import BoxLevels, greatest_distance_sql, least_distance_sql
 from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.sizing import salted, task_count
@@ -18,6 +19,7 @@ from landloom.operators.sizing import salted, task_count
 POINTS_PER_BLOCK = 1 << 14
 
 _POINTS_DIVIDED_AT_ONCE = 1 << 20
+_POINTS_SENT_AT_ONCE = 1 << 15
 _BLOCKS_PER_TASK = 4
 
 
@@ -37,11 +39,12 @@ def _packed(points: DataFrame, axes: Sequence[str], size: int) -> DataFrame:
 
     def pack(batches):
         for table in in_tables(batches, _POINTS_DIVIDED_AT_ONCE):
-            blocks = list(halved(as_matrix(table, axes), size))
-            members = table.take(np.concatenate(blocks)).to_struct_array().combine_chunks()
-            yield pa.record_batch([pack_lists(list(map(len, blocks)), members)], ["points"])
+            blocks = iter(list(halved(as_matrix(table, axes), size)))
+            while some := list(islice(blocks, max(_POINTS_SENT_AT_ONCE // size, 1))):
+                members = table.take(np.concatenate(some)).to_struct_array().combine_chunks()
+                yield pa.record_batch([pack_lists(list(map(len, some)), members)], ["points"])
 
-    return points.mapInArrow(pack, f"points array<{points.schema.simpleString()}>")
+    return map_in_arrow(points, pack, f"points array<{points.schema.simpleString()}>")
 
 
 def _unpacked(points: pa.ListScalar) -> pa.Table:
@@ -124,11 +127,11 @@ class Blocks:
 
         gap = least_distance_sql(self.axes, "p.{}", "p.{}", box="home.")
         sent = f"if(box_id = home_id, points, filter(points, p -> {gap} <= {reach!r}d)) AS side"
-        return (
+        pairs = (
             neighbours.join(self.rows, "box_id")
             .selectExpr("sort_array(array(box_id, home_id)) AS pair", sent)
             .repartition(self._tasks, "pair")
             .groupBy("pair")
             .agg(F.collect_list("side").alias("sides"))
-            .mapInArrow(call, schema)
         )
+        return map_in_arrow(pairs, call, schema)
