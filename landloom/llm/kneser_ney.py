@@ -15,6 +15,7 @@ change by its context. For the last, every bigram is stored with the surprise of
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -47,10 +48,12 @@ from landloom.llm.vocabulary import (
     spell,
     surprise_of,
 )
-from landloom.operators.lineage import scratch_table
+from landloom.operators.lineage import tidy_scratch_table
 
 TRAINING_WORDS_PER_SHARD = 2_000_000
 SCORED_BYTES_PER_TASK = 64 << 20
+# Trigrams take several times the room of their text, so the shards are asked in so many passes.
+SCORING_PASSES = 4
 # The discounts for counts of 1, 2 and more, where too few n-grams are there to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -200,7 +203,7 @@ def _summed(sent: DataFrame, sharding: Sharding) -> DataFrame:
     def merge(shard, parcels):
         yield post.parcel(shard, *_add_up(map(post.read, parcels), sharding.words_per_shard))
 
-    return scratch_table(map_shards(post.delivered(sent), post.shards, merge, post.schema))
+    return tidy_scratch_table(map_shards(post.delivered(sent), post.shards, merge, post.schema))
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -373,7 +376,8 @@ def perplexities(
 
     ``log_perplexity`` stays finite where very long unseen words make the perplexity overflow.
     Rows that share an id are scored as one document. A corpus that is much larger than the model
-    is spread over copies of each shard.
+    is spread over copies of each shard. One that needs several tasks is read in several passes,
+    each for a share of the shards, and only the shuffle of one pass lies on disk at a time.
     """
     texts = docs.select(docs["doc_id"].cast("long"), whole_text()).dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -381,33 +385,43 @@ def perplexities(
     discounts, left_over = model.discounts, model.left_over
     tasks = math.ceil(size / bytes_per_task)
     salts = math.ceil(tasks / sharding.shards)
-    questions, answers = Post(sharding.shards * salts, _QUESTION), Post(tasks, _ANSWER)
-
-    def ask(batches):
-        for block in text_blocks(batches):
-            grams, spelled, sizes = _spelled_trigrams(block["text"], spelling.value)
-            ids = block["doc_id"].to_numpy()
-            # Ids that are close tend to be stored together, and sharing a salt keeps parcels large.
-            salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
-            places = sharding.of_trigrams(grams) * salts + salt
-            places, owners, counts, order = bundle(places, owners, np.arange(len(grams)))
-            spelled = sum_runs(spelled[order], counts)
-            yield from questions.send(places, owners, spelled, counts, grams[order])
-
-    def answer(_, parcels):
-        shard = _Shard(discounts, left_over)
-        if sums := _add_up(_surprises(parcels, sharding.post, questions, shard)):
-            yield from answers.send(scramble(sums[0]) % tasks, *sums)
+    n_places, answers = sharding.shards * salts, Post(tasks, _ANSWER)
+    passes = min(SCORING_PASSES, tasks)
+
+    def answers_of(turn):
+        questions = Post(len(range(turn, n_places, passes)), _QUESTION)
+
+        def ask(batches):
+            for block in text_blocks(batches):
+                grams, spelled, sizes = _spelled_trigrams(block["text"], spelling.value)
+                ids = block["doc_id"].to_numpy()
+                # Close ids tend to be stored together, and sharing a salt keeps parcels large.
+                salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
+                places = sharding.of_trigrams(grams) * salts + salt
+                due = np.flatnonzero(places % passes == turn)
+                places, owners, counts, order = bundle(places[due] // passes, owners[due], due)
+                spelled = sum_runs(spelled[order], counts)
+                yield from questions.send(places, owners, spelled, counts, grams[order])
+
+        def answer(_, parcels):
+            shard = _Shard(discounts, left_over)
+            if sums := _add_up(_surprises(parcels, sharding.post, questions, shard)):
+                yield from answers.send(scramble(sums[0]) % tasks, *sums)
+
+        asked = questions.delivered(map_blocks(texts, ask, questions.schema))
+        counts = _counts_for_join(model, salts).filter(F.col("shard") % passes == turn)
+        counts = counts.withColumn("shard", F.expr(f"shard div {passes}"))
+        joined = asked.unionByName(counts, allowMissingColumns=True)
+        counts_first = [F.asc_nulls_last("order")]
+        answered = map_shards(joined, questions.shards, answer, answers.schema, counts_first)
+        return tidy_scratch_table(answered) if passes > 1 else answered
 
     def gather(_, parcels):
         doc_ids, n_words, surprise = _add_up(map(answers.read, parcels))
         mean = surprise / n_words / MILLION
         yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "log_perplexity": mean})
 
-    asked = questions.delivered(map_blocks(texts, ask, questions.schema))
-    joined = asked.unionByName(_counts_for_join(model, salts), allowMissingColumns=True)
-    counts_first = [F.asc_nulls_last("order")]
-    answered = map_shards(joined, questions.shards, answer, answers.schema, counts_first)
+    answered = reduce(DataFrame.union, map(answers_of, range(passes)))
     schema = "doc_id long, n_words long, log_perplexity double"
     gathered = map_shards(answers.delivered(answered), tasks, gather, schema)
     return gathered.withColumn("perplexity", F.exp("log_perplexity"))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation
 
 from landloom.folders import shared_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result."""
@@ -27,6 +29,18 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy_scratch_table(rows: DataFrame) -> DataFrame:
+    """``scratch_table``, with Spark freeing its shuffles at once, not at a garbage collection."""
+    conf = rows.sparkSession.conf
+    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return scratch_table(rows)
+    conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return scratch_table(rows)
+    finally:
+        conf.unset(_SHUFFLE_CLEANUP)
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``checkpoint``, plus some aggregates of the rows taken in the same pass."""
     return _measured(checkpoint, rows, measures)

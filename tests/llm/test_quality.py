@@ -1,6 +1,7 @@
 import math
 import random
 import string
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ from landloom.llm.quality import classify_quality, drop_low_quality
 from landloom.llm.queries import document_quality
 from landloom.llm.vocabulary import ECHO, START, encode
 from tests.llm.texts import ODD_TEXTS, by_id, prose, with_clashing_columns, words_of
+from tests.support.plans import shuffle_files
 
 
 class PlainKneserNey:
@@ -93,6 +95,23 @@ def test_sharded_perplexities_equal_the_textbook_model(
     assert total + plain.probability((*context, None), all_unseen) == pytest.approx(1)
 
 
+def test_scoring_in_passes_gives_the_same_scores_and_frees_its_shuffles(spark, documents):
+    texts = [prose(seed, 5000, 900) for seed in range(8)]
+    docs, size = documents(texts), len("".join(texts))
+    model = train_model(documents(texts[:2]), 3000)
+    at_once, earlier = sorted(perplexities(docs, model).collect()), shuffle_files(spark)
+    scores = perplexities(docs, model, size // 4)
+    assert sorted(scores.collect()) == at_once
+
+    def left_on_disk():
+        return sum(size for name, size in shuffle_files(spark).items() if name not in earlier)
+
+    deadline = time.monotonic() + 5
+    while left_on_disk() >= size / 10 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_on_disk() < size / 10
+
+
 def test_every_word_but_an_echo_has_its_own_symbol():
     words = split_words(pa.array(["the the the the", "the cat act Cat cat. dog! 12 #x"]))
     symbols = encode(words).tolist()

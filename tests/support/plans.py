@@ -1,6 +1,9 @@
 """What Spark measured while it collected a DataFrame."""
 
-from pyspark.sql import DataFrame
+from contextlib import suppress
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _nodes(plan):
@@ -19,3 +22,13 @@ def metric_totals(collected: DataFrame, node_name: str, metric: str) -> list[int
     """A metric of each node of the final plan whose name starts so."""
     nodes = _nodes(collected._jdf.queryExecution().executedPlan())
     return [n.metrics().apply(metric).value() for n in nodes if n.nodeName().startswith(node_name)]
+
+
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes
