@@ -4,6 +4,7 @@ Column expressions settle the shapes that are plainly faulty or plainly valid, a
 ``ring_checks`` the rest. Only the shapes that fail are handed to the array code that rebuilds them.
 """
 
+from contextlib import suppress
 from functools import reduce
 
 import numpy as np
@@ -17,10 +18,13 @@ from landloom.kernels.faces import Mesh
 from landloom.kernels.segments import in_fill
 from landloom.kernels.shapes import gather, points, single_parts, stack, to_structs
 from landloom.operators.batches import map_shapes
-from landloom.operators.lineage import measured_checkpoint
+from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.operators.ring_checks import ring_findings
 from landloom.operators.sizing import measured_side
 
+# Rebuilding takes hundreds of bytes a position, so shapes share a call only up to so many.
+REBUILT_POSITIONS = 1 << 14
+
 
 def _plain_fault(geometry: str) -> Column:
     """A fault that shows without comparing edges. A line needs two positions and a ring three."""
@@ -120,11 +124,11 @@ def rebuilt(shapes):
 
 def _rebuilt_where_possible(shapes):
     """(which shapes kept crossings that could not be resolved, the batch with the rest rebuilt)."""
-    try:
-        return np.zeros(len(shapes), bool), rebuilt(shapes)
-    except ArithmeticError:
-        if len(shapes) == 1:
-            return np.ones(1, bool), shapes
+    if len(shapes) == 1 or len(shapes.xy) <= REBUILT_POSITIONS:
+        with suppress(ArithmeticError):
+            return np.zeros(len(shapes), bool), rebuilt(shapes)
+    if len(shapes) == 1:
+        return np.ones(1, bool), shapes
     halves = map(shapes.take, np.array_split(np.arange(len(shapes)), 2))
     failed, results = zip(*map(_rebuilt_where_possible, halves))
     return np.concatenate(failed), stack(results)
@@ -147,7 +151,8 @@ def checked_and_repaired(layer: DataFrame) -> DataFrame:
     check = f"""struct(_check.shape, if(is_invalid, _check.fault, NULL) AS fault,
         cast(NULL AS {POSITIONS_TYPE}) AS touch, true AS intricate)"""
     mended = map_shapes(rows.filter(broken), repair, adds).withColumn("_check", F.expr(check))
-    return untouched.selectExpr("* EXCEPT (geometry)", "geometry").union(mended)
+    # Unless they are stored, a task that writes the mended shapes holds a second Python worker.
+    return untouched.selectExpr("* EXCEPT (geometry)", "geometry").union(checkpoint(mended))
 
 
 def make_valid(layer: DataFrame) -> DataFrame:

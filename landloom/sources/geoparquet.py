@@ -25,7 +25,8 @@ from landloom.sources.footers import Declaration, declarations, file_declaration
 from landloom.sources.outputs import Output, required
 from landloom.sources.task_files import new_file, part_name
 
-ROW_GROUP_BYTES = 32 << 20
+# A row group is built in memory, where it takes several times its size until it is written.
+ROW_GROUP_BYTES = 4 << 20
 # A read that needs more files than this scans their folder, and skips by Parquet statistics.
 MOST_NAMED_FILES = 10_000
 

@@ -1,9 +1,15 @@
 """Storing a layer takes a Python worker a few megabytes at a time, however large its task is."""
 
+import pyarrow.parquet as pq
+
 from landloom.functions import geometry as G
+from landloom.kernels.shapes import to_structs
+from landloom.kernels.wkb import read_shapes
+from landloom.operators import validity
 from landloom.operators.batches import BATCH_BYTES
 from landloom.sources.geoparquet import read_geoparquet, write_geoparquet
 from tests.support.large import circles
+from tests.support.plans import metric_totals
 
 
 def test_large_shapes_reach_the_writer_in_small_batches(spark, largest_batch, tmp_path):
@@ -11,3 +17,26 @@ def test_large_shapes_reach_the_writer_in_small_batches(spark, largest_batch, tm
     assert 0 < largest_batch.value < 1.5 * BATCH_BYTES
     stored = G.decoded(read_geoparquet(spark, str(tmp_path / "layer")))
     assert stored.filter(G.position_count() == 5001).count() == 100
+
+
+def test_the_writer_holds_only_a_few_batches_back(spark, tmp_path):
+    assert write_geoparquet(circles(spark, 200, 5000), str(tmp_path / "layer")) == 200
+    (footer,) = map(pq.read_metadata, (tmp_path / "layer").glob("*.parquet"))
+    groups = [footer.row_group(at) for at in range(footer.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 200
+    assert max(group.total_byte_size for group in groups) < 4 * BATCH_BYTES
+
+
+def test_shapes_are_rebuilt_a_few_at_a_time(spark, monkeypatch):
+    shapes = read_shapes(circles(spark, 12, 5000).toArrow()["geometry"].combine_chunks())
+    at_once, sizes = validity.rebuilt, []
+    monkeypatch.setattr(validity, "rebuilt", lambda some: sizes.append(len(some)) or at_once(some))
+    failed, results = validity._rebuilt_where_possible(shapes)
+    assert not failed.any() and to_structs(results) == to_structs(at_once(shapes))
+    assert sizes == [3, 3, 3, 3]
+
+
+def test_reading_repaired_shapes_takes_no_python_worker(spark):
+    repaired = validity.make_valid(circles(spark, 3, 2))
+    assert [row.repaired for row in repaired.collect()] == [True] * 3
+    assert metric_totals(repaired, "MapInArrow", "pythonNumRowsReceived") == []
