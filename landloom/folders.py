@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,18 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return system.makeQualified(path).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again when the block ends."""
+    folder = f"{shared_folder(spark)}/temporary-{uuid.uuid4().hex}"
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.exists(path)

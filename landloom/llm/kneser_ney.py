@@ -13,17 +13,20 @@ change by its context. For the last, every bigram is stored with the surprise of
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise, product, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.folders import temporary_folder
+from landloom.kernels.ragged import run_starts
 from landloom.llm.blocks import (
     map_blocks,
     scramble,
@@ -33,14 +36,14 @@ from landloom.llm.blocks import (
     text_blocks,
     whole_text,
 )
-from landloom.llm.parcels import Post, bundle, map_shards, runs_of
+from landloom.llm.parcels import Post, bundle, in_loads, map_shards, runs_of
 from landloom.llm.vocabulary import (
     BYTE_PAIRS,
     ECHO,
     MILLION,
     START,
     byte_pairs,
-    encode,
+    encode_texts,
     fit_spelling,
     fit_vocabulary,
     hash_words,
@@ -52,8 +55,14 @@ from landloom.operators.lineage import tidy_scratch_table
 
 TRAINING_WORDS_PER_SHARD = 2_000_000
 SCORED_BYTES_PER_TASK = 64 << 20
-# Trigrams take several times the room of their text, so the shards are asked in so many passes.
+# Trigrams take several times the room of their text. So the documents are scored in so many
+# portions, and each portion asks the shards in so many passes.
+SCORED_PORTIONS = 3
 SCORING_PASSES = 4
+# A shard is summed, stored and unpacked in so many pieces, which keeps working arrays small.
+PIECES = 4
+# A task gathers so many trigrams before it sends them, since larger parcels repeat more words.
+SENT_TRIGRAMS = 400_000
 # The discounts for counts of 1, 2 and more, where too few n-grams are there to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -89,14 +98,20 @@ class Sharding:
     def post(self) -> Post:
         return Post(self.shards, _COUNT)
 
-    def at(self, middle: np.ndarray, share: np.ndarray | float) -> np.ndarray:
-        """The shard that lies a share of the way through a middle word's stretch."""
+    def piece_at(self, middle: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+        """The piece that lies a share of the way through a middle word's stretch."""
         bucket = _bucket(middle)
         along = (self.counts[bucket] * share).astype(np.int64)
-        return (starts_of(self.counts)[bucket] + along) // self.words_per_shard
+        return (starts_of(self.counts)[bucket] + along) * PIECES // self.words_per_shard
+
+    def at(self, middle: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+        return self.piece_at(middle, share) // PIECES
+
+    def piece_of_trigrams(self, grams: np.ndarray) -> np.ndarray:
+        return self.piece_at(grams[:, 1], _bucket(grams[:, 0]) / _BUCKETS)
 
     def of_trigrams(self, grams: np.ndarray) -> np.ndarray:
-        return self.at(grams[:, 1], _bucket(grams[:, 0]) / _BUCKETS)
+        return self.piece_of_trigrams(grams) // PIECES
 
 
 @dataclass(frozen=True)
@@ -125,14 +140,31 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *FALLBACK_DISCOUNTS])
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    found = np.full(len(wanted), default, values.dtype)
-    if len(keys):
-        order = np.argsort(wanted)
-        wanted = wanted[order]
-        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found[order] = np.where(keys[places] == wanted, values[places], default)
-    return found
+class _Table:
+    """Values by hash. Hashes are evenly spread, so their top bits tell where to start looking."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]], default: float):
+        """Take over some (hashes, values), and leave their list empty."""
+        parts.append(([np.iinfo(np.int64).max], [default]))
+        self.keys, self.values = map(np.concatenate, zip(*parts))
+        parts.clear()
+        self.values = self.values[np.argsort(self.keys)]
+        self.keys.sort()
+        self.default, self.bits = default, len(self.keys).bit_length()
+        sizes = np.bincount(self._slots(self.keys))
+        self.starts = starts_of(sizes).astype(np.min_scalar_type(len(self.keys)))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> (64 - self.bits)) + (1 << (self.bits - 1))
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        places = self.starts[self._slots(wanted)].astype(np.int64)
+        behind = np.flatnonzero(self.keys[places] < wanted)
+        for _ in range(3):
+            places[behind] += 1
+            behind = behind[self.keys[places[behind]] < wanted[behind]]
+        places[behind] = np.searchsorted(self.keys, wanted[behind])
+        return np.where(self.keys[places] == wanted, self.values[places], self.default)
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -146,25 +178,31 @@ def _keys(grams: np.ndarray) -> np.ndarray:
 class _Order:
     """The n-grams of one length: their discounted probabilities, and what each context has left.
 
-    Probabilities are in multiples of ``unit``, which may differ by n-gram.
+    Each piece is (n-grams, counts, unit), and holds whole contexts. Probabilities are in multiples
+    of ``unit``, which may differ by n-gram.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, unit):
-        taken = discounts[np.minimum(counts, 3)]
-        self.contexts, context = np.unique(_keys(grams[:, :-1]), return_inverse=True)
-        totals = np.bincount(context, counts)
-        self.left_over = np.bincount(context, taken) / totals
-        self.keys = _keys(grams)
-        self.discounted = ((counts - taken) / totals[context] / unit)[np.argsort(self.keys)]
-        self.keys.sort()
+    def __init__(self, pieces: Iterable[Sequence[np.ndarray]], discounts: np.ndarray):
+        left_over, discounted = [], []
+
+        def add(grams, counts, unit):
+            taken = discounts[np.minimum(counts, 3)]
+            contexts, context = np.unique(_keys(grams[:, :-1]), return_inverse=True)
+            totals = np.bincount(context, counts)
+            left_over.append((contexts, np.bincount(context, taken) / totals))
+            discounted.append((_keys(grams), (counts - taken) / totals[context] / unit))
+
+        for piece in pieces:
+            add(*piece)
+        self.left_over, self.discounted = _Table(left_over, 1.0), _Table(discounted, 0.0)
 
     def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        weight = _look_up(self.contexts, self.left_over, _keys(grams[:, :-1]), 1.0)
-        return _look_up(self.keys, self.discounted, _keys(grams), 0.0) + weight * shorter
+        weight = self.left_over.look_up(_keys(grams[:, :-1]))
+        return self.discounted.look_up(_keys(grams)) + weight * shorter
 
 
 def _grams(u, v, w) -> np.ndarray:
-    return np.column_stack(np.broadcast_arrays(u, v, w))
+    return np.stack(np.broadcast_arrays(u, v, w)).T
 
 
 def _trigrams(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -172,38 +210,72 @@ def _trigrams(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return _grams(preceding(before, sizes, START), before, symbols)
 
 
-def _add_up(parts: Iterable, keys_at_once: int = 1_000_000) -> list[np.ndarray]:
-    """Sum some (keys, values, ...) by key, folding them as they come to keep repeats small.
+class _Sums:
+    """Sums some (keys, values, ...) by key, folding them as they come to keep repeats small.
 
     A key is a number or an n-gram.
     """
 
-    def folded(some):
-        keys, *values = map(np.concatenate, zip(*some))
-        some.clear()
+    def __init__(self, keys_at_once: int = 1_000_000):
+        self.keys_at_once, self.held, self.waiting = keys_at_once, [], 0
+
+    def add(self, part: Sequence[np.ndarray]) -> None:
+        if self.waiting > self.keys_at_once:
+            self.held = [self.take()]
+        self.held.append(part)
+        self.waiting += len(part[0])
+
+    def take(self) -> list[np.ndarray]:
+        """Hand over the sums so far, and start afresh."""
+        if not self.held:
+            return []
+        keys, *values = map(np.concatenate, zip(*self.held))
+        self.held, self.waiting = [], 0
         numbers = _keys(keys) if keys.ndim > 1 else keys
         order = np.argsort(numbers)
         sizes = runs_of(numbers[order])[1]
         values = [sum_runs(each[order], sizes) for each in values]
         return [keys[order[starts_of(sizes)]], *values]
 
-    held, waiting = [], 0
+
+def _add_up(parts: Iterable) -> list[np.ndarray]:
+    sums = _Sums()
     for part in parts:
-        held.append(part)
-        waiting += len(part[0])
-        if waiting > keys_at_once:
-            held, waiting = [folded(held)], 0
-    return folded(held) if held else []
+        sums.add(part)
+    return sums.take()
+
+
+def _by_context(grams: np.ndarray) -> np.ndarray:
+    return np.argsort(grams[:, 1] << 32 | grams[:, 0] & 0xFFFFFFFF)
 
 
-def _summed(sent: DataFrame, sharding: Sharding) -> DataFrame:
-    """Store one row per shard with the sums of the counts that were sent to it."""
+def _by_last_word(grams: np.ndarray) -> np.ndarray:
+    return np.argsort(grams[:, 2])
+
+
+def _summed(sent: DataFrame, sharding: Sharding, piece_of: Callable, order: Callable) -> DataFrame:
+    """One row per piece of a shard, with the sums of the counts that were sent to it.
+
+    ``order(grams)`` brings equal words together, to save room. ``reach`` is the last shard that
+    any middle word of the piece spreads to.
+    """
     post = sharding.post
 
+    def packed(shard, grams, *values):
+        rows, reach = order(grams), sharding.at(grams[:, 1], 1.0).max()
+        parcel = post.parcel(shard, *(each[rows] for each in (grams, *values)))
+        return parcel.append_column("reach", pa.array([reach]))
+
     def merge(shard, parcels):
-        yield post.parcel(shard, *_add_up(map(post.read, parcels), sharding.words_per_shard))
+        sums = defaultdict(lambda: _Sums(sharding.words_per_shard // PIECES))
+        for arrays in map(post.read, parcels):
+            pieces = piece_of(arrays[0]) % PIECES
+            for piece in range(PIECES):
+                if len(rows := np.flatnonzero(pieces == piece)):
+                    sums[piece].add([each[rows] for each in arrays])
+        return (packed(shard, *piece.take()) for piece in sums.values())
 
-    return tidy_scratch_table(map_shards(post.delivered(sent), post.shards, merge, post.schema))
+    return map_shards(post.delivered(sent), post.shards, merge, f"{post.schema}, reach long")
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -221,8 +293,8 @@ def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
     return histogram
 
 
-def _count_grams(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
-    """The trigram counts by middle word, and the bigrams' continuation counts by last word."""
+def _count_grams(texts: DataFrame, sharding: Sharding, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The trigram counts by middle word, and in ``folder`` the continuation counts by last word."""
     post = sharding.post
 
     def counted(grams):
@@ -230,19 +302,22 @@ def _count_grams(texts: DataFrame, sharding: Sharding) -> tuple[DataFrame, DataF
         return grams, counts, np.zeros_like(counts)
 
     def count_trigrams(batches):
-        for block in text_blocks(batches):
-            words = split_words(block["text"])
-            grams, *values = counted(_trigrams(encode(words), words.per_text))
+        found = ([_trigrams(*encode_texts(block["text"]))] for block in text_blocks(batches))
+        for grams, *values in starmap(counted, in_loads(found, SENT_TRIGRAMS)):
             yield from post.send(sharding.of_trigrams(grams), grams, *values)
 
     def count_continuations(batches):
         for grams, _, _ in _each_shard(batches, post):
             grams[:, 0] = START
-            grams, *values = counted(grams)
-            yield from post.send(grams[:, 2] % post.shards, grams, *values)
+            grams, counts, blank = counted(grams)
+            rows = _by_last_word(grams)
+            yield from post.send(grams[rows, 2] % post.shards, grams[rows], counts[rows], blank)
 
-    trigrams = _summed(map_blocks(texts, count_trigrams, post.schema), sharding)
-    return trigrams, _summed(map_blocks(trigrams, count_continuations, post.schema), sharding)
+    sent = map_blocks(texts, count_trigrams, post.schema)
+    trigrams = tidy_scratch_table(_summed(sent, sharding, sharding.piece_of_trigrams, _by_context))
+    sent = map_blocks(trigrams, count_continuations, post.schema)
+    bigrams = _summed(sent, sharding, lambda grams: grams[:, 2] // post.shards, _by_last_word)
+    return trigrams, tidy_scratch_table(bigrams.drop("reach"), folder)
 
 
 def _each_shard(batches: Iterable[pa.RecordBatch], post: Post) -> Iterator[list[np.ndarray]]:
@@ -250,22 +325,39 @@ def _each_shard(batches: Iterable[pa.RecordBatch], post: Post) -> Iterator[list[
 
 
 def train_model(trusted: DataFrame, words_per_shard: int = TRAINING_WORDS_PER_SHARD) -> KneserNey:
-    """Count every word and trigram of every ``text``. Without text, all bytes are as likely."""
-    texts = trusted.select(whole_text())
-    vocabulary = fit_vocabulary(texts)
+    """Count every word and trigram of every ``text``. Without text, all bytes are as likely.
+
+    Only the model's two tables stay on disk. Those that lead to them go once they have served.
+    """
+    spark = trusted.sparkSession
+    with temporary_folder(spark) as for_parcels:
+        with temporary_folder(spark) as for_words:
+            model = _fit(trusted.select(whole_text()), words_per_shard, for_words)
+            sent = tidy_scratch_table(model.bigrams, for_parcels)
+        sharding = model.sharding
+
+        def piece_of(grams):
+            return sharding.piece_at(grams[:, 1], 0.0)
+
+        bigrams = tidy_scratch_table(_summed(sent, sharding, piece_of, _by_last_word))
+    return replace(model, bigrams=bigrams)
+
+
+def _fit(texts: DataFrame, words_per_shard: int, folder: str) -> KneserNey:
+    """A model whose bigrams are still on the way to their shards, from tables in ``folder``."""
+    vocabulary = fit_vocabulary(texts, folder)
 
     def pairs(batches):
         return (byte_pairs(batch["word"])[0] for batch in batches)
 
     def buckets(batches):
         for block in text_blocks(batches):
-            words = split_words(block["text"])
-            yield _bucket(preceding(encode(words), words.per_text, START))
+            yield _bucket(preceding(*encode_texts(block["text"]), START))
 
     spelling = fit_spelling(_histogram(vocabulary, pairs, BYTE_PAIRS))
     sharding = Sharding(_histogram(texts, buckets, _BUCKETS), words_per_shard)
     post = sharding.post
-    trigrams, by_last_word = _count_grams(texts, sharding)
+    trigrams, by_last_word = _count_grams(texts, sharding, folder)
 
     def own_counts(batches):
         return (np.minimum(counts, 5) for _, counts, _ in _each_shard(batches, post))
@@ -299,20 +391,17 @@ def train_model(trusted: DataFrame, words_per_shard: int = TRAINING_WORDS_PER_SH
         yield from post.send(sharding.at(grams[:, 1], 0.0), grams, counts, surprise[word] - spelled)
 
     both = post.delivered(map_blocks(vocabulary, spell_words, post.schema)).union(by_last_word)
-    bigrams = _summed(map_shards(both, post.shards, add_unigrams, post.schema), sharding)
+    bigrams = map_shards(both, post.shards, add_unigrams, post.schema)
     return KneserNey(spelling, sharding, trigrams, bigrams, discounts, left_over)
 
 
-def _counts_for_join(model: KneserNey, salts: int) -> DataFrame:
-    """The counts that each salted shard needs. Bigrams go to all shards of their middle words."""
-    middles, sharding = np.arange(_BUCKETS), model.sharding
-    last_shard = np.arange(sharding.shards)
-    np.maximum.at(last_shard, sharding.at(middles, 0.0), sharding.at(middles, 1.0))
-    last = F.from_json(F.lit(str(last_shard.tolist())), "array<long>")[F.col("shard")]
-    bigrams = model.bigrams.withColumn("shard", F.explode(F.sequence("shard", last)))
+def _counts_for_join(model: KneserNey, turn: int, passes: int, salts: int) -> DataFrame:
+    """The counts for the salted shards of a pass. Bigrams go wherever their middle words are."""
+    bigrams = model.bigrams.withColumn("shard", F.explode(F.sequence("shard", "reach")))
     both = bigrams.withColumn("order", F.lit(2)).union(model.trigrams.withColumn("order", F.lit(3)))
-    first = F.col("shard") * salts
-    return both.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
+    due = both.filter(F.col("shard") % passes == turn).drop("reach")
+    first = F.expr(f"shard div {passes}") * salts
+    return due.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
 
 
 class _Shard:
@@ -320,26 +409,35 @@ class _Shard:
 
     def __init__(self, discounts: dict, left_over: float):
         self.discounts, self.unseen, self.orders = discounts, surprise_of(left_over), {}
-        self.middle_words = self.last_words = np.zeros((2, 0), np.int64)
+        self.middle_words, self.last_words = _Table([], self.unseen), _Table([], 0)
 
-    def add(self, order: int, grams: np.ndarray, counts: np.ndarray, surprise: np.ndarray) -> None:
-        def by_word(rows, column):
-            symbols, first = np.unique(grams[rows, column], return_index=True)
-            return symbols, surprise[rows][first]
+    def add(self, order: int, pieces: Iterable[Sequence[np.ndarray]]) -> None:
+        with_unigrams = self._bigrams if order == 2 else self._trigrams
+        self.orders[order] = _Order(with_unigrams(pieces), self.discounts[order])
 
-        if order == 2:
+    def _bigrams(self, pieces: Iterable) -> Iterator[tuple]:
+        """The pieces without their single words, which are set aside as they pass."""
+        middle_words, last_words = [], []
+        for grams, counts, surprise in pieces:
             is_word = grams[:, 2] == START
-            self.middle_words, self.last_words = by_word(is_word, 1), by_word(~is_word, 2)
-            grams, counts = grams[~is_word], counts[~is_word]
-        unigram = np.exp(-_look_up(*self.last_words, grams[:, 2], 0) / MILLION)
-        self.orders[order] = _Order(grams[:, -order:], counts, self.discounts[order], unigram)
+            middle_words.append((grams[is_word, 1], surprise[is_word]))
+            grams, counts, surprise = grams[~is_word, 1:], counts[~is_word], surprise[~is_word]
+            first = run_starts(grams[:, 1])
+            last_words.append((grams[first, 1], surprise[first]))
+            yield grams, counts, np.exp(-surprise / MILLION)
+        self.middle_words = _Table(middle_words, self.unseen)
+        self.last_words = _Table(last_words, 0)
+
+    def _trigrams(self, pieces: Iterable) -> Iterator[tuple]:
+        for grams, counts, _ in pieces:
+            yield grams, counts, np.exp(-self.last_words.look_up(grams[:, 2]) / MILLION)
 
     def changes(self, grams: np.ndarray) -> np.ndarray:
         """What the unigram count adds to the surprise of each v, and the context to that of w."""
         ratio = np.ones(len(grams))
         for order, table in self.orders.items():
             ratio = table.interpolate(grams[:, -order:], ratio)
-        by_count = _look_up(*self.middle_words, grams[:, 1], self.unseen)
+        by_count = self.middle_words.look_up(grams[:, 1])
         return by_count * (grams[:, 1] != START) + surprise_of(ratio) * (grams[:, 2] != START)
 
 
@@ -349,24 +447,45 @@ def _surprises(
     """Read a shard's counts, then answer each parcel with (doc_ids, n_words, surprise)."""
     for order, own in groupby(parcels, itemgetter("order")):
         if order:
-            shard.add(order, *counts.read_all(own))
+            shard.add(order, map(counts.read, own))
             continue
         for doc_ids, spelled, sizes, grams in map(questions.read, own):
             n_words = sum_runs(grams[:, 2] != START, sizes)
             yield doc_ids, n_words, spelled + sum_runs(shard.changes(grams), sizes)
 
 
-def _spelled_trigrams(texts: pa.Array, spelling: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The trigrams of the texts, the cost of spelling their last words, and how many each text has.
+def _due_trigrams(block: pa.RecordBatch, spelling: np.ndarray, is_due: Callable) -> tuple:
+    """(document, trigram, cost of spelling) for the trigrams of a block that ``is_due`` selects.
 
-    One more trigram closes each text, so that its last word is a middle word too.
+    One more trigram closes each text, so that its last word is a middle word too. The first one
+    bears the cost of spelling the whole text, so only the pass that it is due in works that out.
+    """
+    symbols, per_text = encode_texts(block["text"])
+    has_words = per_text > 0
+    ends, sizes = np.cumsum(per_text)[has_words], per_text + has_words
+    grams = _trigrams(np.insert(symbols, ends, START), sizes)
+    due, firsts = np.flatnonzero(is_due(grams)), starts_of(sizes)[has_words]
+    costs = np.zeros(len(grams), np.int64)
+    if is_due(grams[firsts]).any():
+        words = split_words(block["text"])
+        spelled = spell(words.distinct, spelling)[words.codes]
+        spelled[symbols == ECHO] += spell(pa.array([""]), spelling)
+        costs[firsts] = sum_runs(spelled, per_text)[has_words]
+    return np.repeat(block["doc_id"].to_numpy(), sizes)[due], grams[due], costs[due]
+
+
+def _portions(docs: DataFrame) -> tuple[int, list[Column]]:
+    """The bytes of all texts, and tests for ranges of ``doc_id`` that hold about as many each.
+
+    Unlike a hash of the id, a range lets a scan skip the row groups that lie outside it.
     """
-    words = split_words(texts)
-    symbols, spelled = encode(words), spell(words.distinct, spelling)[words.codes]
-    spelled[symbols == ECHO] += spell(pa.array([""]), spelling)
-    has_words = words.per_text > 0
-    ends, sizes = np.cumsum(words.per_text)[has_words], words.per_text + has_words
-    return _trigrams(np.insert(symbols, ends, START), sizes), np.insert(spelled, ends, 0), sizes
+    sizes = docs.select(docs["doc_id"].cast("long"), F.octet_length("text").alias("size"))
+    kilobytes = sizes.withColumn("kilobyte", F.expr("explode(sequence(0, size div 1024))"))
+    shares = [portion / SCORED_PORTIONS for portion in range(1, SCORED_PORTIONS)]
+    total = F.sum(F.when(F.col("kilobyte") == 0, F.col("size")))
+    size, cuts = kilobytes.agg(total, F.percentile_approx("doc_id", shares)).first()
+    up_to = [F.lit(False), *(F.col("doc_id") <= cut for cut in cuts or []), F.lit(True)]
+    return size or 1, [~earlier & own for earlier, own in pairwise(up_to)]
 
 
 def perplexities(
@@ -377,29 +496,31 @@ def perplexities(
     ``log_perplexity`` stays finite where very long unseen words make the perplexity overflow.
     Rows that share an id are scored as one document. A corpus that is much larger than the model
     is spread over copies of each shard. One that needs several tasks is read in several passes,
-    each for a share of the shards, and only the shuffle of one pass lies on disk at a time.
+    each for a portion of the documents and a share of the shards, and only the shuffle of one pass
+    lies on disk at a time.
     """
     texts = docs.select(docs["doc_id"].cast("long"), whole_text()).dropna()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    size, portions = _portions(docs)
     spelling, sharding = docs.sparkSession.sparkContext.broadcast(model.spelling), model.sharding
     discounts, left_over = model.discounts, model.left_over
     tasks = math.ceil(size / bytes_per_task)
-    salts = math.ceil(tasks / sharding.shards)
-    n_places, answers = sharding.shards * salts, Post(tasks, _ANSWER)
-    passes = min(SCORING_PASSES, tasks)
+    passes = min(SCORING_PASSES, tasks, sharding.shards)
+    portions = portions if tasks > 1 else [F.lit(True)]
+    salts, answers = math.ceil(tasks / len(portions) / sharding.shards), Post(tasks, _ANSWER)
+
+    def answers_of(portion, turn):
+        questions = Post(len(range(turn, sharding.shards, passes)) * salts, _QUESTION)
+        in_turn = np.arange(sharding.shards) % passes == turn
 
-    def answers_of(turn):
-        questions = Post(len(range(turn, n_places, passes)), _QUESTION)
+        def is_due(grams):
+            return in_turn[sharding.of_trigrams(grams)]
 
         def ask(batches):
-            for block in text_blocks(batches):
-                grams, spelled, sizes = _spelled_trigrams(block["text"], spelling.value)
-                ids = block["doc_id"].to_numpy()
+            due = (_due_trigrams(block, spelling.value, is_due) for block in text_blocks(batches))
+            for owners, grams, spelled in in_loads(due, SENT_TRIGRAMS):
                 # Close ids tend to be stored together, and sharing a salt keeps parcels large.
-                salt, owners = np.repeat((ids // 1021) % salts, sizes), np.repeat(ids, sizes)
-                places = sharding.of_trigrams(grams) * salts + salt
-                due = np.flatnonzero(places % passes == turn)
-                places, owners, counts, order = bundle(places[due] // passes, owners[due], due)
+                places = sharding.of_trigrams(grams) // passes * salts + (owners // 1021) % salts
+                places, owners, counts, order = bundle(places, owners, np.arange(len(grams)))
                 spelled = sum_runs(spelled[order], counts)
                 yield from questions.send(places, owners, spelled, counts, grams[order])
 
@@ -408,20 +529,19 @@ def perplexities(
             if sums := _add_up(_surprises(parcels, sharding.post, questions, shard)):
                 yield from answers.send(scramble(sums[0]) % tasks, *sums)
 
-        asked = questions.delivered(map_blocks(texts, ask, questions.schema))
-        counts = _counts_for_join(model, salts).filter(F.col("shard") % passes == turn)
-        counts = counts.withColumn("shard", F.expr(f"shard div {passes}"))
+        asked = questions.delivered(map_blocks(texts.filter(portion), ask, questions.schema))
+        counts = _counts_for_join(model, turn, passes, salts)
         joined = asked.unionByName(counts, allowMissingColumns=True)
         counts_first = [F.asc_nulls_last("order")]
         answered = map_shards(joined, questions.shards, answer, answers.schema, counts_first)
-        return tidy_scratch_table(answered) if passes > 1 else answered
+        return tidy_scratch_table(answered) if tasks > 1 else answered
 
     def gather(_, parcels):
         doc_ids, n_words, surprise = _add_up(map(answers.read, parcels))
         mean = surprise / n_words / MILLION
         yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "log_perplexity": mean})
 
-    answered = reduce(DataFrame.union, map(answers_of, range(passes)))
+    answered = reduce(DataFrame.union, starmap(answers_of, product(portions, range(passes))))
     schema = "doc_id long, n_words long, log_perplexity double"
     gathered = map_shards(answers.delivered(answered), tasks, gather, schema)
     return gathered.withColumn("perplexity", F.exp("log_perplexity"))

@@ -12,6 +12,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -31,7 +32,7 @@ def _pack(values: np.ndarray) -> bytes:
     """Compress numbers byte position by byte position, since each has its own distribution."""
     if values.ndim > 1:
         return _pack_rows(values)
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(values.nbytes)
     end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
@@ -40,19 +41,29 @@ def _pack(values: np.ndarray) -> bytes:
 
 
 def _pack_rows(rows: np.ndarray) -> bytes:
-    """Compress rows of hashes, which only repeats make smaller: each is listed once, then named."""
-    encoded = pa.array(rows.T.ravel()).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    listed = np.append(len(encoded.dictionary), encoded.dictionary.to_numpy())
-    return listed.tobytes() + _pack(np.where(is_new, 0, codes + 1))
+    """Compress rows of hashes, which only repeats make smaller: each is listed once, then named.
+
+    One that repeats the hash above it needs no name, so sorted rows take less room.
+    """
+    hashes = rows.T.ravel()
+    differs = run_starts(hashes)
+    codes, listed = pd.factorize(hashes[differs])
+    is_new = run_starts(np.maximum.accumulate(codes))
+    flags = _pack(np.packbits(np.append(differs, is_new)))
+    head = np.append([len(hashes), len(listed), len(flags)], listed)
+    return b"".join([head.tobytes(), flags, _pack(codes.astype(np.int32).compress(~is_new))])
 
 
 def _unpack_rows(packed: bytes, width: int) -> np.ndarray:
-    listed = np.frombuffer(packed, np.int64, np.frombuffer(packed, np.int64, 1)[0] + 1)
-    codes = _unpack(packed[listed.nbytes :], np.int32)
-    codes[codes == 0] = np.arange(1, len(listed))
-    return listed[codes].reshape(width, -1).T
+    n_hashes, n_listed, flag_bytes = sizes = np.frombuffer(packed, np.int64, 3)
+    listed = np.frombuffer(packed, np.int64, n_listed, sizes.nbytes)
+    rest = packed[sizes.nbytes + listed.nbytes :]
+    flags = np.unpackbits(_unpack(rest[:flag_bytes], np.uint8)).view(bool)
+    differs = flags[:n_hashes]
+    is_new = flags[n_hashes:][: np.count_nonzero(differs)]
+    codes = np.cumsum(is_new, dtype=np.int32) - 1
+    codes[np.flatnonzero(~is_new)] = _unpack(rest[flag_bytes:], np.int32)
+    return listed.take(codes.take(np.cumsum(differs) - 1)).reshape(width, -1).T
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
@@ -80,6 +91,25 @@ def bundle(shards: np.ndarray, owners: np.ndarray, items: np.ndarray) -> tuple[n
     return shards[starts], owners[starts], np.diff(starts, append=len(order)), items[order]
 
 
+def in_loads(parts: Iterable[Sequence[np.ndarray]], records: int) -> Iterator[list[np.ndarray]]:
+    """Join the arrays of consecutive parts until the first of them has so many records."""
+
+    def joined():
+        load = list(map(np.concatenate, zip(*held)))
+        held.clear()
+        return load
+
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting >= records:
+            yield joined()
+            waiting = 0
+    if waiting:
+        yield joined()
+
+
 def to_shards(rows: DataFrame, shard: str, shards: int, order: Sequence = ()) -> DataFrame:
     """Deal shards numbered from 0 out evenly to the tasks, each shard's rows together in order."""
     tasks = task_count(rows.sparkSession, shards, 1)
@@ -159,16 +189,9 @@ class Post:
             spans.insert(0, spans[0] * FAN_OUT)
         return spans
 
-    def _in_loads(self, parcels: Iterator[dict]) -> Iterator[Iterator[np.ndarray]]:
-        held, waiting = [], 0
-        for parcel in parcels:
-            held.append([_unpack(parcel["to"], np.int64), *self.read(parcel)])
-            waiting += len(held[-1][0])
-            if waiting >= RELAYED_RECORDS:
-                yield map(np.concatenate, zip(*held))
-                held, waiting = [], 0
-        if held:
-            yield map(np.concatenate, zip(*held))
+    def _in_loads(self, parcels: Iterator[dict]) -> Iterator[list[np.ndarray]]:
+        parts = ([_unpack(parcel["to"], np.int64), *self.read(parcel)] for parcel in parcels)
+        return in_loads(parts, RELAYED_RECORDS)
 
     def _hop(self, sender: int, span: int, to: np.ndarray, arrays: Sequence[np.ndarray]):
         """A parcel for each range of ``span`` shards. Senders spread evenly over its relays."""

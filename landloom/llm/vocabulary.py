@@ -16,7 +16,7 @@ from landloom.llm.blocks import (
     sum_runs,
     text_blocks,
 )
-from landloom.operators.lineage import scratch_table
+from landloom.operators.lineage import tidy_scratch_table
 
 # The symbol of a word which repeats the two before it, and that of the edges of a text. An n-gram
 # model cannot see a loop of common words, so such a word is read as the empty one and spelled out.
@@ -25,6 +25,8 @@ BYTE_PAIRS = 1 << 16
 # Log-probabilities are summed as whole millionths, so that no sum depends on its order.
 MILLION = 1e6
 
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 def surprise_of(probability: np.ndarray) -> np.ndarray:
     return np.rint(-MILLION * np.log(probability)).astype(np.int64)
@@ -37,25 +39,55 @@ def preceding(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarra
     return before
 
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each span, which are read eight at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def read(at, left):
+        return eight_from[at] & _FIRST_BYTES[np.minimum(left, 8)]
+
+    hashes, longer = scramble(read(starts, sizes)).view(np.int64) + sizes, np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    span, step = ranges(np.ones_like(further), further + 1)
+    rest = read(starts[longer][span] + 8 * step, sizes[longer][span] - 8 * step)
+    hashes[longer] += sum_runs(scramble(rest + scramble(step)).view(np.int64), further)
+    return scramble(hashes).view(np.int64)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """The symbol of each word, with its case and punctuation. The empty word gets ``ECHO``."""
     data, offsets = as_bytes(words)
-    sizes = np.diff(offsets)
-    terms = scramble(ranges(np.ones_like(sizes), sizes + 1)[1] << 8 | data)
-    return scramble(sum_runs(terms.view(np.int64), sizes)).view(np.int64)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def _with_echoes(symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    repeats = symbols == preceding(symbols, per_text, START)
+    symbols[repeats & preceding(repeats, per_text, False)] = ECHO
+    return symbols
 
 
 def encode(words: Words) -> np.ndarray:
     """The symbol of every word of some texts."""
-    symbols = hash_words(words.distinct)[words.codes]
-    repeats = words.codes == preceding(words.codes, words.per_text, -1)
-    symbols[repeats & preceding(repeats, words.per_text, False)] = ECHO
-    return symbols
+    return _with_echoes(hash_words(words.distinct)[words.codes], words.per_text)
+
+
+def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return as_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), " ", ""))
+
+
+def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``encode`` straight from the bytes, which is far cheaper, and the words of each text."""
+    data, offsets = _spaced(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    per_text = np.diff(np.searchsorted(starts, offsets))
+    return _with_echoes(_hash_spans(data, starts, ends - starts), per_text), per_text
 
 
 def byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of neighbouring bytes of each word between two spaces, and how many each has."""
-    data, offsets = as_bytes(pc.binary_join_element_wise(words.cast(pa.string()), " ", ""))
+    data, offsets = _spaced(words)
     return np.roll(data, 1).astype(np.int32) << 8 | data, np.diff(offsets)
 
 
@@ -74,7 +106,7 @@ def spell(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
     return sum_runs(spelling[pairs], sizes)
 
 
-def fit_vocabulary(texts: DataFrame) -> DataFrame:
+def fit_vocabulary(texts: DataFrame, folder: str | None = None) -> DataFrame:
     """A stored table of every distinct ``word``, with the empty one if any text has an echo."""
 
     def distinct(batches):
@@ -84,4 +116,4 @@ def fit_vocabulary(texts: DataFrame) -> DataFrame:
             if (encode(words) == ECHO).any():
                 yield pa.record_batch({"word": pa.array([""], words.distinct.type)})
 
-    return scratch_table(map_blocks(texts, distinct, "word string").distinct())
+    return tidy_scratch_table(map_blocks(texts, distinct, "word string").distinct(), folder)

@@ -16,27 +16,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``checkpoint`` for loops: write ``rows`` as Parquet and continue from the files.
 
     A checkpoint inherits the size estimate of its plan, and every join multiplies estimates.
     After a few passes of a loop they have millions of digits and stall the planner. Files start
-    afresh with their real size.
+    afresh with their real size. They lie below ``folder``, by default the shared one.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def tidy_scratch_table(rows: DataFrame) -> DataFrame:
+def tidy_scratch_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``scratch_table``, with Spark freeing its shuffles at once, not at a garbage collection."""
     conf = rows.sparkSession.conf
     if conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        return scratch_table(rows)
+        return scratch_table(rows, folder)
     conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        return scratch_table(rows)
+        return scratch_table(rows, folder)
     finally:
         conf.unset(_SHUFFLE_CLEANUP)
 

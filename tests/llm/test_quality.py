@@ -10,12 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from landloom.llm import parcels
+from landloom.folders import list_names, shared_folder
+from landloom.llm import kneser_ney, parcels
 from landloom.llm.blocks import split_words
 from landloom.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_model
 from landloom.llm.quality import classify_quality, drop_low_quality
 from landloom.llm.queries import document_quality
-from landloom.llm.vocabulary import ECHO, START, encode
+from landloom.llm.vocabulary import ECHO, START, encode, encode_texts
 from tests.llm.texts import ODD_TEXTS, by_id, prose, with_clashing_columns, words_of
 from tests.support.plans import shuffle_files
 
@@ -112,6 +113,40 @@ def test_scoring_in_passes_gives_the_same_scores_and_frees_its_shuffles(spark, d
     assert left_on_disk() < size / 10
 
 
+def test_training_leaves_only_the_model_on_disk(spark, documents):
+    earlier = set(list_names(spark, shared_folder(spark)))
+    model = train_model(documents([prose(seed, 200) for seed in range(5)]))
+    files = model.trigrams.inputFiles() + model.bigrams.inputFiles()
+    added = set(list_names(spark, shared_folder(spark))) - earlier
+    assert added == {file.split("/")[-2] for file in files}
+
+
+def test_a_pass_scores_only_a_portion_of_the_documents(documents, monkeypatch):
+    model = train_model(documents([prose(0, 200)]))
+    store, answered = kneser_ney.tidy_scratch_table, []
+
+    def noted(rows):
+        stored = store(rows)
+        post = parcels.Post(1, {"doc_ids": np.int64})
+        answered.append([at for parcel in stored.collect() for at in post.read(parcel)[0]])
+        return stored
+
+    monkeypatch.setattr(kneser_ney, "tidy_scratch_table", noted)
+    perplexities(documents([prose(1, 500)] * 9), model, 5000)
+    assert list(map(sorted, answered)) == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+def test_symbols_from_bytes_equal_those_of_the_words():
+    alike = ["x" * 40, *("x" * n + "y" + "x" * (39 - n) for n in range(40)), "x", "x\0", "\0"]
+    alike += ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, "b" * 8 + "a" * 8 + "c" * 8]
+    assert len(set(encode_texts(pa.array(alike))[0]) - {ECHO, START}) == len(alike)
+    texts = [text or "" for text in ODD_TEXTS] + ["a".join(map(chr, range(300))), "b b", "b b b"]
+    for some in (pa.array(texts + alike), pa.array(texts)[2:], pa.array(["", " "])):
+        words, (symbols, per_text) = split_words(some), encode_texts(some)
+        assert symbols.tolist() == encode(words).tolist()
+        assert per_text.tolist() == words.per_text.tolist()
+
+
 def test_every_word_but_an_echo_has_its_own_symbol():
     words = split_words(pa.array(["the the the the", "the cat act Cat cat. dog! 12 #x"]))
     symbols = encode(words).tolist()
