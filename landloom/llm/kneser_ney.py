@@ -59,7 +59,7 @@ SCORED_BYTES_PER_TASK = 64 << 20
 # portions, and each portion asks the shards in so many passes.
 SCORED_PORTIONS = 3
 SCORING_PASSES = 4
-# A shard is summed, stored and unpacked in so many pieces, which keeps working arrays small.
+# A shard is summed, stored and asked in so many pieces, which keeps working arrays small.
 PIECES = 4
 # A task gathers so many trigrams before it sends them, since larger parcels repeat more words.
 SENT_TRIGRAMS = 400_000
@@ -94,6 +94,10 @@ class Sharding:
     def shards(self) -> int:
         return int(self.counts.sum()) // self.words_per_shard + 1
 
+    @property
+    def pieces(self) -> int:
+        return int(self.counts.sum()) * PIECES // self.words_per_shard + 1
+
     @property
     def post(self) -> Post:
         return Post(self.shards, _COUNT)
@@ -253,18 +257,27 @@ def _by_last_word(grams: np.ndarray) -> np.ndarray:
     return np.argsort(grams[:, 2])
 
 
-def _summed(sent: DataFrame, sharding: Sharding, piece_of: Callable, order: Callable) -> DataFrame:
-    """One row per piece of a shard, with the sums of the counts that were sent to it.
+def _summed(
+    sent: DataFrame,
+    sharding: Sharding,
+    piece_of: Callable,
+    order: Callable,
+    reach_of: Callable | None = None,
+) -> DataFrame:
+    """The sums of the counts that were sent to each shard, in parcels of one ``piece`` each.
 
-    ``order(grams)`` brings equal words together, to save room. ``reach`` is the last shard that
-    any middle word of the piece spreads to.
+    ``order(grams)`` brings equal words together, to save room. ``reach_of(grams)`` tells how many
+    further pieces need each, and those of one ``reach`` get a parcel of their own.
     """
     post = sharding.post
 
     def packed(shard, grams, *values):
-        rows, reach = order(grams), sharding.at(grams[:, 1], 1.0).max()
-        parcel = post.parcel(shard, *(each[rows] for each in (grams, *values)))
-        return parcel.append_column("reach", pa.array([reach]))
+        rows, piece = order(grams), pa.array(piece_of(grams[:1]))
+        reaches = reach_of(grams)[rows] if reach_of else np.zeros_like(rows)
+        for reach in np.flatnonzero(np.bincount(reaches)):
+            own = rows[reaches == reach]
+            parcel = post.parcel(shard, *(each[own] for each in (grams, *values)))
+            yield parcel.append_column("piece", piece).append_column("reach", pa.array([reach]))
 
     def merge(shard, parcels):
         sums = defaultdict(lambda: _Sums(sharding.words_per_shard // PIECES))
@@ -273,9 +286,11 @@ def _summed(sent: DataFrame, sharding: Sharding, piece_of: Callable, order: Call
             for piece in range(PIECES):
                 if len(rows := np.flatnonzero(pieces == piece)):
                     sums[piece].add([each[rows] for each in arrays])
-        return (packed(shard, *piece.take()) for piece in sums.values())
+        for piece in sums.values():
+            yield from packed(shard, *piece.take())
 
-    return map_shards(post.delivered(sent), post.shards, merge, f"{post.schema}, reach long")
+    schema = f"{post.schema}, piece long, reach long"
+    return map_shards(post.delivered(sent), post.shards, merge, schema)
 
 
 def _histogram(rows: DataFrame, numbers_of, size: int) -> np.ndarray:
@@ -317,7 +332,7 @@ def _count_grams(texts: DataFrame, sharding: Sharding, folder: str) -> tuple[Dat
     trigrams = tidy_scratch_table(_summed(sent, sharding, sharding.piece_of_trigrams, _by_context))
     sent = map_blocks(trigrams, count_continuations, post.schema)
     bigrams = _summed(sent, sharding, lambda grams: grams[:, 2] // post.shards, _by_last_word)
-    return trigrams, tidy_scratch_table(bigrams.drop("reach"), folder)
+    return trigrams, tidy_scratch_table(bigrams.drop("piece", "reach"), folder)
 
 
 def _each_shard(batches: Iterable[pa.RecordBatch], post: Post) -> Iterator[list[np.ndarray]]:
@@ -339,7 +354,10 @@ def train_model(trusted: DataFrame, words_per_shard: int = TRAINING_WORDS_PER_SH
         def piece_of(grams):
             return sharding.piece_at(grams[:, 1], 0.0)
 
-        bigrams = tidy_scratch_table(_summed(sent, sharding, piece_of, _by_last_word))
+        def reach_of(grams):
+            return sharding.piece_at(grams[:, 1], 1.0) - piece_of(grams)
+
+        bigrams = tidy_scratch_table(_summed(sent, sharding, piece_of, _by_last_word, reach_of))
     return replace(model, bigrams=bigrams)
 
 
@@ -381,14 +399,19 @@ def _fit(texts: DataFrame, words_per_shard: int, folder: str) -> KneserNey:
             records = _grams(START, symbols, START), np.zeros_like(spelled), spelled
             yield from post.send(symbols % post.shards, *records)
 
-    def add_unigrams(_, parcels):
-        grams, counts, spelled = post.read_all(parcels)
+    def priced(grams, counts, spelled):
         is_word = grams[:, 2] == START
         word = np.unique(np.where(is_word, grams[:, 1], grams[:, 2]), return_inverse=True)[1]
         n = np.bincount(word, ~is_word).astype(np.int64)
         by_spelling = np.exp(-np.bincount(word, spelled) / MILLION)
         surprise = surprise_of((n - taken[np.minimum(n, 3)]) / n_bigrams + left_over * by_spelling)
-        yield from post.send(sharding.at(grams[:, 1], 0.0), grams, counts, surprise[word] - spelled)
+        return sharding.at(grams[:, 1], 0.0), grams, counts, surprise[word] - spelled
+
+    def add_unigrams(_, parcels):
+        addressed = priced(*post.read_all(parcels))
+        for turn in range(PIECES):
+            rows = np.flatnonzero(addressed[0] % PIECES == turn)
+            yield from post.send(*(each[rows] for each in addressed))
 
     both = post.delivered(map_blocks(vocabulary, spell_words, post.schema)).union(by_last_word)
     bigrams = map_shards(both, post.shards, add_unigrams, post.schema)
@@ -396,12 +419,14 @@ def _fit(texts: DataFrame, words_per_shard: int, folder: str) -> KneserNey:
 
 
 def _counts_for_join(model: KneserNey, turn: int, passes: int, salts: int) -> DataFrame:
-    """The counts for the salted shards of a pass. Bigrams go wherever their middle words are."""
-    bigrams = model.bigrams.withColumn("shard", F.explode(F.sequence("shard", "reach")))
-    both = bigrams.withColumn("order", F.lit(2)).union(model.trigrams.withColumn("order", F.lit(3)))
-    due = both.filter(F.col("shard") % passes == turn).drop("reach")
-    first = F.expr(f"shard div {passes}") * salts
-    return due.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
+    """The counts for the salted pieces of a pass. Bigrams go wherever their middle words are."""
+    bigrams = model.bigrams.withColumn("order", F.lit(2))
+    both = bigrams.union(model.trigrams.withColumn("order", F.lit(3)))
+    both = both.withColumn("piece", F.expr("explode(sequence(piece, piece + reach))"))
+    due = both.filter(F.col("piece") % passes == turn)
+    first = F.expr(f"piece div {passes}") * salts
+    salted = due.withColumn("shard", F.explode(F.sequence(first, first + (salts - 1))))
+    return salted.drop("piece", "reach")
 
 
 class _Shard:
@@ -497,29 +522,30 @@ def perplexities(
     Rows that share an id are scored as one document. A corpus that is much larger than the model
     is spread over copies of each shard. One that needs several tasks is read in several passes,
     each for a portion of the documents and a share of the shards, and only the shuffle of one pass
-    lies on disk at a time.
+    lies on disk at a time. A task holds one piece of a shard at a time.
     """
     texts = docs.select(docs["doc_id"].cast("long"), whole_text()).dropna()
     size, portions = _portions(docs)
     spelling, sharding = docs.sparkSession.sparkContext.broadcast(model.spelling), model.sharding
     discounts, left_over = model.discounts, model.left_over
     tasks = math.ceil(size / bytes_per_task)
-    passes = min(SCORING_PASSES, tasks, sharding.shards)
+    passes = min(SCORING_PASSES, tasks, sharding.pieces)
     portions = portions if tasks > 1 else [F.lit(True)]
-    salts, answers = math.ceil(tasks / len(portions) / sharding.shards), Post(tasks, _ANSWER)
+    salts, answers = math.ceil(tasks / len(portions) / sharding.pieces), Post(tasks, _ANSWER)
 
     def answers_of(portion, turn):
-        questions = Post(len(range(turn, sharding.shards, passes)) * salts, _QUESTION)
-        in_turn = np.arange(sharding.shards) % passes == turn
+        questions = Post(len(range(turn, sharding.pieces, passes)) * salts, _QUESTION)
+        in_turn = np.arange(sharding.pieces) % passes == turn
 
         def is_due(grams):
-            return in_turn[sharding.of_trigrams(grams)]
+            return in_turn[sharding.piece_of_trigrams(grams)]
 
         def ask(batches):
             due = (_due_trigrams(block, spelling.value, is_due) for block in text_blocks(batches))
             for owners, grams, spelled in in_loads(due, SENT_TRIGRAMS):
                 # Close ids tend to be stored together, and sharing a salt keeps parcels large.
-                places = sharding.of_trigrams(grams) // passes * salts + (owners // 1021) % salts
+                salt = (owners // 1021) % salts
+                places = sharding.piece_of_trigrams(grams) // passes * salts + salt
                 places, owners, counts, order = bundle(places, owners, np.arange(len(grams)))
                 spelled = sum_runs(spelled[order], counts)
                 yield from questions.send(places, owners, spelled, counts, grams[order])

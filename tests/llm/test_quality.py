@@ -136,6 +136,14 @@ def test_a_pass_scores_only_a_portion_of_the_documents(documents, monkeypatch):
     assert list(map(sorted, answered)) == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
 
 
+def test_a_scoring_task_holds_only_a_piece_of_a_shard(documents):
+    model = train_model(documents([" ".join(f"w{n}" for n in range(3000))]), 2000)
+    held = Counter()
+    for parcel in kneser_ney._counts_for_join(model, 0, 1, 1).filter("order = 3").collect():
+        held[parcel.shard] += len(model.sharding.post.read(parcel)[0])
+    assert held.total() == 3000 and max(held.values()) < 600
+
+
 def test_symbols_from_bytes_equal_those_of_the_words():
     alike = ["x" * 40, *("x" * n + "y" + "x" * (39 - n) for n in range(40)), "x", "x\0", "\0"]
     alike += ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, "b" * 8 + "a" * 8 + "c" * 8]
