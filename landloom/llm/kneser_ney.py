@@ -508,7 +508,8 @@ def _portions(docs: DataFrame) -> tuple[int, list[Column]]:
     kilobytes = sizes.withColumn("kilobyte", F.expr("explode(sequence(0, size div 1024))"))
     shares = [portion / SCORED_PORTIONS for portion in range(1, SCORED_PORTIONS)]
     total = F.sum(F.when(F.col("kilobyte") == 0, F.col("size")))
-    size, cuts = kilobytes.agg(total, F.percentile_approx("doc_id", shares)).first()
+    found = kilobytes.agg(total.alias("size"), F.percentile_approx("doc_id", shares).alias("cuts"))
+    size, cuts = tidy_scratch_table(found).first()
     up_to = [F.lit(False), *(F.col("doc_id") <= cut for cut in cuts or []), F.lit(True)]
     return size or 1, [~earlier & own for earlier, own in pairwise(up_to)]
 

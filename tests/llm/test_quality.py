@@ -128,7 +128,8 @@ def test_a_pass_scores_only_a_portion_of_the_documents(documents, monkeypatch):
     def noted(rows):
         stored = store(rows)
         post = parcels.Post(1, {"doc_ids": np.int64})
-        answered.append([at for parcel in stored.collect() for at in post.read(parcel)[0]])
+        if "doc_ids" in stored.columns:
+            answered.append([at for parcel in stored.collect() for at in post.read(parcel)[0]])
         return stored
 
     monkeypatch.setattr(kneser_ney, "tidy_scratch_table", noted)
