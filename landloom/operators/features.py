reload_corrected_files: land each inbox in one pass

Symptom: Every load read each delivery twice, ran thousands of tiny tasks and parsed all properties three times to find their columns; on 25 MB of tables it was stopped at 1500 MB of driver memory.
Evidence: Until that stop: 20 inbox scans, 553 MB of input, 144 stages, 24,304 tasks, 259 CPU seconds and 170 MB of shuffle. On a tenth of the data: 154,898 rows read in 50 scanning stages, 11 MB of shuffle.
Fix: The list of files now comes from the pass that lands them. Small files share a task, landed features are shuffled only if they lie unevenly, and the search for columns parses properties once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3546 -> 1380 s, shuffle 0.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 3.58 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 10587 -> 4633 s, shuffle 6.25 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 35.07 -> 21.37 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 488 -> 268 MB; with hot keys, at 1 GB of input CPU 3010 -> 1511 s, shuffle 0.70 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 3.58 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -50,7 +50,9 @@ def with_property_map(features: DataFrame) -> DataFrame:
 
 def _entries(features: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The number ``n`` of features per group, name in the map of properties and type of value."""
-    entries = features.selectExpr(*groups, "explode(properties) AS (raw_name, value)")
+    # Ahead of a plain explode, Spark would parse each map twice more to test that it has entries.
+    entries = features.selectExpr(*groups, "explode_outer(properties) AS (raw_name, value)")
+    entries = entries.filter(F.isnotnull("raw_name"))
     spark_type = F.expr("substring_index(schema_of_variant(value), '<', 1) AS spark_type")
     return entries.groupBy(*groups, "raw_name", spark_type).agg(F.count("*").alias("n"))
 

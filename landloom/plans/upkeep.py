@@ -17,10 +17,10 @@ from landloom.plans import standardize
 from landloom.plans.ingest import DELIVERY_TABLES, deliveries
 from landloom.plans.inputs import by_layer, city_totals
 from landloom.plans.standardize import REGION_TYPES, SOURCE_ORDER
-from landloom.session import side_by_side
+from landloom.session import default_settings, side_by_side
 from landloom.sources.geojson import read_deliveries, sound_features
 from landloom.sources.geoparquet import read_geoparquet, read_in_degrees, write_geoparquet
-from landloom.sources.landing import LandingZone
+from landloom.sources.landing import INBOX_SPLITS, LandingZone
 from landloom.sources.reports import write_report
 from landloom.sources.tables import spread
 
@@ -74,11 +74,13 @@ def reload_inboxes(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFra
     """
     out_dir = output_folder(spark, out_dir)
     writers = {"admin1": standardize.store_regions, "cities": standardize.store_cities}
+    zones = {layer: LandingZone(spark, f"{out_dir}/{layer}_raw") for layer in writers}
 
-    def reload(layer):
-        zone = LandingZone(spark, f"{out_dir}/{layer}_raw")
-        folder = f"{out_dir}/{layer}_standardized"
-        changes = zone.mirror(read_deliveries(spark, f"{inbox_dir}/{DELIVERY_TABLES[layer]}"))
+    def mirror(layer):
+        return zones[layer].mirror(read_deliveries(spark, f"{inbox_dir}/{DELIVERY_TABLES[layer]}"))
+
+    def reload(layer, changes):
+        zone, folder = zones[layer], f"{out_dir}/{layer}_standardized"
         writers[layer](zone.features(), folder)
         stored = read_geoparquet(spark, folder).groupBy("file_id")
         stored = stored.agg(F.count("*").alias("n_rows"), *extent_of())
@@ -86,7 +88,10 @@ def reload_inboxes(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFra
         counted = files.withColumn("sound", F.col("status") == "ok").fillna(0, ["n_rows"])
         return counted.select("path", "change", "sound", "n_rows", *BOUNDS)
 
-    return by_layer(dict(zip(writers, side_by_side(spark, *(partial(reload, x) for x in writers)))))
+    with default_settings(spark, INBOX_SPLITS):
+        changed = side_by_side(spark, *(partial(mirror, layer) for layer in writers))
+    reports = side_by_side(spark, *(partial(reload, *each) for each in zip(writers, changed)))
+    return by_layer(dict(zip(writers, reports)))
 
 
 def harmonise_layers(

@@ -1,7 +1,8 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,6 +32,19 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply some settings until the block ends, except those that the session has set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at the same time, so that each fills the cores the others leave idle.
 

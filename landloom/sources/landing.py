@@ -1,13 +1,23 @@
 """The landing zone: delivered GeoJSON files as raw features, a manifest and a quarantine."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.operators.lineage import measured_checkpoint
+from landloom.folders import stored_bytes
+from landloom.operators.lineage import checkpoint, measured_checkpoint
 from landloom.sources.geojson import parse_deliveries
 from landloom.sources.stored import StoredTable
 from landloom.sources.tables import spread
 
+# By default Spark counts any file as at least 4 MB, so a task gets a few small deliveries and lands
+# them in tiny files of its own. With these settings it gets up to 512 files or 16 MB.
+INBOX_SPLITS = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 def _identified(deliveries: DataFrame) -> DataFrame:
     if "identity" in deliveries.columns:
@@ -15,6 +25,16 @@ def _identified(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("identity", F.col("file_id").cast("string"))
 
 
+def _is_even(scan: DataFrame) -> bool:
+    """Whether a scan has more splits than cores, or no file of over twice a core's share."""
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores:
+        return True
+    sizes = [stored_bytes(spark, unquote(file)) for file in scan.inputFiles()]
+    return max(sizes, default=0) <= 2 * sum(sizes) / cores
+
+
 class LandingZone:
     """The files of one layer that have been taken in so far.
 
@@ -32,9 +52,14 @@ class LandingZone:
     def is_mirror(self) -> bool:
         return "inbox" in self.table.parts()
 
-    def land(self, deliveries: DataFrame) -> int:
-        """Take in the files that are not known yet, and return their batch number."""
-        deliveries = spread(_identified(deliveries))
+    def land(self, deliveries: DataFrame, is_spread: bool = False) -> int:
+        """Take in the files that are not known yet, and return their batch number.
+
+        They are first dealt out to the cores, unless their scan ``is_spread`` already.
+        """
+        deliveries = _identified(deliveries)
+        if not is_spread:
+            deliveries = spread(deliveries)
         if self.table.version:
             deliveries = deliveries.join(self.table.read(["manifest"]), "identity", "left_anti")
         batch = self.table.version + 1
@@ -45,13 +70,18 @@ class LandingZone:
         """Make the zone show just the files of a folder, parsing only those that changed.
 
         Returns each ``path`` with its ``change``: 'added', 'corrected', 'removed' or 'unchanged'.
+        Each file is read once: the list of files comes from the pass that lands them.
         """
         identity = F.sha2(F.concat("path", F.lit("\0"), "content"), 256)
         deliveries = deliveries.withColumn("identity", identity)
-        self.land(deliveries)
+        if self.table.version:
+            files = self._land_changed(deliveries)
+        else:
+            self.land(deliveries, is_spread=True)
+            files = self.table.read(["manifest"])
         before = self.table.read(["inbox"])
         listed = before.select("path", F.struct("file_id", "identity").alias("before"))
-        both = deliveries.select("path", "file_id", "identity").join(listed, "path", "full")
+        both = files.select("path", "file_id", "identity").join(listed, "path", "full")
         differs = ~F.col("before").eqNullSafe(F.struct("file_id", "identity"))
         both, found = measured_checkpoint(both, differences=F.count_if(differs))
         if found["differences"]:
@@ -84,7 +114,8 @@ class LandingZone:
 
     def features(self, batch: int | None = None) -> DataFrame:
         """Each feature of each sound file, with its file and its position in that file."""
-        rows = self._current(spread(self.table.read(["features"], batch), "file_id", "pos"))
+        rows = self.table.read(["features"], batch)
+        rows = self._current(rows if _is_even(rows) else spread(rows, "file_id", "pos"))
         return rows.select("file_id", "pos", "landed_at", "crs", "properties", "geometry")
 
     def manifest(self) -> DataFrame:
@@ -97,6 +128,14 @@ class LandingZone:
         rows = self._current(self.table.read(["quarantine"]))
         return rows.selectExpr("file_id", "path", "landed_at", "status AS reason", "content")
 
+    def _land_changed(self, deliveries: DataFrame) -> DataFrame:
+        """Take in the unknown files, and return all files with the content of those alone."""
+        known = self.table.read(["manifest"]).selectExpr("identity", "true AS known").distinct()
+        files, is_new = deliveries.join(known, "identity", "left"), F.isnull("known")
+        files = checkpoint(files.withColumn("content", F.when(is_new, F.col("content"))))
+        self.land_batch(spread(files.filter(is_new).drop("known")), self.table.version + 1)
+        return files
+
     def _current(self, rows: DataFrame) -> DataFrame:
         """In a mirror, the rows of the files that the folder holds now, under their present ids."""
         if not self.is_mirror:

@@ -1,6 +1,9 @@
 """What Spark measured while it collected a DataFrame."""
 
-from contextlib import suppress
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,25 @@ def metric_totals(collected: DataFrame, node_name: str, metric: str) -> list[int
     return [n.metrics().apply(metric).value() for n in nodes if n.nodeName().startswith(node_name)]
 
 
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """What the stages started within the block read and shuffled, filled in when it ends."""
+    context, tag, totals = spark._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds()}:
+        if tracker.getStageInfo(stage).isDefined():
+            measured = context.statusStore().lastStageAttempt(stage)
+            for name in ("inputBytes", "inputRecords", "shuffleWriteBytes"):
+                totals[name] += getattr(measured, name)()
+
+
 def shuffle_files(spark: SparkSession) -> dict[str, int]:
     """The size of each shuffle file that a local session has on disk."""
     sizes = {}
