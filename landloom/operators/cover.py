@@ -220,6 +220,9 @@ def cover_totals(points: DataFrame, layer: DataFrame, **amounts: Column) -> Data
     sums = [F.sum(name).alias(name) for name in amounts]
     points = points.select("lon", "lat", *(value.alias(name) for name, value in amounts.items()))
     if not index.is_broadcast:
-        points = points.groupBy("lon", "lat").agg(*sums)
+        west, south, east, north = index.extent
+        in_extent = F.col("lon").between(west, east) & F.col("lat").between(south, north)
+        # Such a join goes through its points twice, first to find the crowded cells.
+        points = checkpoint(points.filter(in_extent).groupBy("lon", "lat").agg(*sums))
     totals = index.join(points).groupBy("_shape").agg(*sums)
     return shapes.drop("geometry").join(totals, "_shape").drop("_shape")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom.folders import output_folder
 from landloom.operators.columns import with_missing_columns
+from landloom.operators.lineage import checkpoint
 from landloom.plans import reports, standardize
 from landloom.plans.ingest import land_layer
 from landloom.plans.inputs import HOME, Country, by_layer
@@ -37,11 +38,8 @@ STAGES = (
         "tables/admin1": ["admin1_standardized"],
         "tables/cities": ["cities_standardized"],
     },
-    {
-        "area_ranking": ["tables/admin1"],
-        "top_regions": ["tables/admin1", "tables/cities"],
-        "country_breakdown": ["tables/admin1", "tables/cities"],
-    },
+    {"area_ranking": ["tables/admin1"], "top_regions": ["tables/admin1", "tables/cities"]},
+    {"country_breakdown": ["tables/admin1", "tables/cities"]},
 )
 
 
@@ -57,16 +55,17 @@ class Refresh:
         self.spark, self.data_dir, self.country = spark, data_dir, country
         self.out_dir = output_folder(spark, out_dir)
         self.reused: dict[str, bool] = {}
-        self._repair: dict[str, int] | None = None
+        self._counted_regions: DataFrame | None = None
         # Each is called with the rows of the output's inputs and the output's folder.
+        # Counts that it returns in a dict are recorded with the output, as its findings.
         self._writers: dict[str, Callable] = {
-            "admin1_standardized": self._write_regions,
+            "admin1_standardized": standardize.store_regions,
             "cities_standardized": standardize.store_cities,
             "admin1_sample": partial(standardize.store_sample, country.region_sample),
             "cities_sample": partial(standardize.store_sample, country.city_sample),
             "qa_report": self._write_checks,
             "tables/admin1": load_layer,
-            "tables/cities": partial(load_layer, mostly_points=True),
+            "tables/cities": partial(load_layer, mostly_points=True, cleaned=True),
             "area_ranking": self._write_areas,
             "top_regions": self._write_busiest,
             "country_breakdown": self._write_provinces,
@@ -111,31 +110,36 @@ class Refresh:
         log.info("%s %s", "Kept" if self.reused[output] else "Wrote", output)
 
     def _write_if_stale(self, output: str, inputs: list[str]) -> None:
-        journal = Versions(self.spark, self.folder(f"stages/{output}"))
+        journal = self._journal(output)
 
         def state():
             versions = {name: self._version(name) for name in (*inputs, output)}
             return {"versions": versions, "country": [self.country.name, self.country.code]}
 
-        if not journal.version or journal.record() != state():
-            self._writers[output](*map(self.read, inputs), self.folder(output))
-            journal.publish(**state())
+        recorded = journal.record()
+        if any(recorded.get(name) != value for name, value in state().items()):
+            result = self._writers[output](*map(self.read, inputs), self.folder(output))
+            journal.publish(**state(), findings=result if isinstance(result, dict) else None)
 
-    def _write_regions(self, features: DataFrame, folder: str) -> None:
-        self._repair = standardize.store_regions(features, folder)
+    def _journal(self, output: str) -> Versions:
+        return Versions(self.spark, self.folder(f"stages/{output}"))
 
     def _write_checks(self, features: DataFrame, regions: DataFrame, folder: str) -> None:
-        standardize.write_qa_report(features, regions, folder, self._repair)
+        repair = self._journal("admin1_standardized").record().get("findings")
+        standardize.write_qa_report(features, regions, folder, repair)
 
     def _write_areas(self, regions: DataFrame, folder: str) -> None:
         identified = regions.withColumn("region_id", F.struct(*standardize.SOURCE_ORDER))
         reports.publish_ranking(reports.rank_areas(identified, self.country), folder)
 
     def _write_busiest(self, regions: DataFrame, cities: DataFrame, folder: str) -> None:
-        ranking = reports.publish_ranking(reports.rank_busiest(regions, cities), folder)
+        self._counted_regions = checkpoint(reports.counted_regions(regions, cities))
+        ranking = reports.publish_ranking(reports.rank_busiest(self._counted_regions, None), folder)
         StoredTable(self.spark, self.folder("tables/top_regions")).replace(ranking)
 
     def _write_provinces(self, regions: DataFrame, cities: DataFrame, folder: str) -> None:
+        if self._counted_regions is not None:
+            regions, cities = self._counted_regions, None
         reports.publish_ranking(reports.rank_provinces(regions, cities, self.country), folder)
 
     def _version(self, output: str) -> int:

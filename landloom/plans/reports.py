@@ -43,24 +43,37 @@ def rank_areas(regions: DataFrame, country: Country) -> DataFrame:
     return ranked_report(areas, order)
 
 
-def _rank_by_cities(regions: DataFrame, cities: DataFrame, labels: dict, limit=None) -> DataFrame:
+def counted_regions(regions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The labels of each region that covers a city, with its ``city_count`` and ``sum_pop_max``.
+
+    Rankings that share one join take these rows as their regions, and None as their cities.
+    """
+    shapes = regions.select("admin", "name", "adm1_code", "geometry")
+    return totals_per_shape(with_lonlat(cities), shapes)
+
+
+def _rank_by_cities(
+    regions: DataFrame, cities: DataFrame | None, labels: dict, limit=None
+) -> DataFrame:
     """Regions grouped under ``labels`` and their code, ranked by cities and then by population."""
+    counted = regions if cities is None else counted_regions(regions, cities)
     named = (F.col(name).alias(label) for label, name in labels.items())
-    shapes = regions.select(*named, "adm1_code", "geometry")
     sums = (F.sum(name).alias(name) for name in ("city_count", "sum_pop_max"))
-    totals = totals_per_shape(with_lonlat(cities), shapes).groupBy(*labels, "adm1_code").agg(*sums)
+    totals = counted.groupBy(*named, "adm1_code").agg(*sums)
     ties = map(F.asc_nulls_last, ("adm1_code", *labels))
     ranking = ranked_report(totals, [F.desc("city_count"), F.desc("sum_pop_max"), *ties], limit)
     return ranking.withColumn("sum_pop_max", F.col("sum_pop_max").cast("double"))
 
 
-def rank_busiest(regions: DataFrame, cities: DataFrame, limit: int = TOP_REGIONS) -> DataFrame:
+def rank_busiest(
+    regions: DataFrame, cities: DataFrame | None, limit: int = TOP_REGIONS
+) -> DataFrame:
     """The regions of the world that cover the most cities."""
     labels = {"admin_country": "admin", "admin1_name": "name"}
     return _rank_by_cities(regions, cities, labels, limit)
 
 
-def rank_provinces(regions: DataFrame, cities: DataFrame, country: Country) -> DataFrame:
+def rank_provinces(regions: DataFrame, cities: DataFrame | None, country: Country) -> DataFrame:
     """All regions of one country that cover a city, whichever country the city claims."""
     chosen = where_equal(regions, "admin", country.name)
     return _rank_by_cities(chosen, cities, {"province": "name"})

@@ -1,8 +1,10 @@
 """Layers as named SQL tables and views. A table takes its name from its folder."""
 
 import threading
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.functions.geometry import decoded
@@ -21,11 +23,18 @@ def _files_and_schema(spark: SparkSession, folder: str) -> tuple[str, StructType
     return path, StructType.fromJson(Output(spark, folder).record()["schema"])
 
 
-def save_table(rows: DataFrame, folder: str, database: str = DATABASE) -> DataFrame:
-    """Create or replace a table. The earlier one stays in force until the new one is complete."""
+def save_table(
+    rows: DataFrame, folder: str, database: str = DATABASE, more: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """Create or replace a table. The earlier one stays in force until the new one is complete.
+
+    Any ``more`` rows are asked for only once the first are written.
+    """
     output = Output(rows.sparkSession, folder)
     path = output.draft()
     rows.write.parquet(path)
+    for others in more:
+        others.write.parquet(path, mode="append")
     output.publish(path, schema=rows.schema.jsonValue())
     return open_table(rows.sparkSession, output.folder, database)
 
@@ -53,16 +62,35 @@ def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_layer(
-    layer: DataFrame, folder: str, database: str = DATABASE, mostly_points: bool = False
+    layer: DataFrame,
+    folder: str,
+    database: str = DATABASE,
+    mostly_points: bool = False,
+    cleaned: bool = False,
 ) -> DataFrame:
     """``save_table`` for a layer: its geometry is decoded, renamed ``geom`` and placed last.
 
-    With ``mostly_points``, only the rows that are not finite points are decoded in Python.
+    With ``mostly_points``, only the rows that are not finite points are decoded in Python. A
+    ``cleaned`` layer should have none, so it is read again for them only if some were seen.
     """
+
+    def as_table(rows):
+        return renamed_last(decoded(rows), "geometry", "geom")
+
+    if mostly_points and cleaned:
+        seen, stored = Observation(), Observation()
+        points, _ = split_points(layer.observe(seen, F.count("*").alias("n")))
+        points = points.observe(stored, F.count("*").alias("n"))
+
+        def left_out():
+            if seen.get != stored.get:
+                yield as_table(split_points(layer)[1])
+
+        return save_table(as_table(points), folder, database, left_out())
     if mostly_points:
         points, others = split_points(layer)
         layer = points.union(decoded(others))
-    return save_table(renamed_last(decoded(layer), "geometry", "geom"), folder, database)
+    return save_table(as_table(layer), folder, database)
 
 
 def as_view(rows: DataFrame, name: str) -> str:

@@ -60,9 +60,12 @@ class LandingZone:
         deliveries = _identified(deliveries)
         if not is_spread:
             deliveries = spread(deliveries)
+        batch = self.table.version + 1
         if self.table.version:
             deliveries = deliveries.join(self.table.read(["manifest"]), "identity", "left_anti")
-        batch = self.table.version + 1
+            # This test needs only the ids, so a restart without new files reads no content.
+            if deliveries.isEmpty():
+                return batch
         self.land_batch(deliveries, batch)
         return batch
 
