nearest_cities: shuffle degrees instead of unit vectors

Symptom: The search shuffled more than five times its input.
Evidence: 275 MB written and read for 50 MB of tables, 33 MB for a tenth of them. Cities crossed three shuffles with degrees and unit vector, and survey points were shuffled by id twice in a row.
Fix: Positions cross a shuffle as degrees only, blocks as plain columns, and vectors are computed afterwards. One shuffle by id both bounds each search and prepares its second look. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 987 s, shuffle 3.05 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 134 MB; at 6 GB of input CPU 4283 -> 4201 s, shuffle 18.21 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 942 -> 856 s, shuffle 3.05 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 134 MB.

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6371008.8
 # The columns of a position in degrees, and of the same as a unit vector.
 SPOT, VECTOR = ["lon", "lat"], ["x", "y", "z"]
+VECTOR_SQL = {
+    "x": "cos(radians(lat)) * cos(radians(lon))",
+    "y": "cos(radians(lat)) * sin(radians(lon))",
+    "z": "sin(radians(lat))",
+}
 
 
 def with_unit_vector(points: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z``: the direction of (lon, lat) from the centre of the Earth."""
-    return points.selectExpr(
-        "*",
-        "cos(radians(lat)) * cos(radians(lon)) AS x",
-        "cos(radians(lat)) * sin(radians(lon)) AS y",
-        "sin(radians(lat)) AS z",
-    )
+    return points.selectExpr("*", *(f"{sql} AS {axis}" for axis, sql in VECTOR_SQL.items()))
 
 
 def direction(x: Column, y: Column, z: Column) -> tuple[Column, Column]:

@@ -57,6 +57,9 @@ class Blocks:
     Points have ``id``, ``lon``, ``lat`` and a column for each axis. They are range-partitioned
     along a space-filling curve, after any columns to ``sort_first``. Each box has ``n_points``
     and any other ``totals``, given as (SQL over a block's points, the aggregate that adds it up).
+
+    Axes that follow from ``lon`` and ``lat`` can be given as SQL in ``derived``, in place of
+    columns. They are then computed after the shuffles that build and ``visit`` the blocks.
     """
 
     def __init__(
@@ -66,10 +69,14 @@ class Blocks:
         size: int = POINTS_PER_BLOCK,
         totals: Mapping[str, tuple[str, Callable]] | None = None,
         sort_first: Sequence[Column | str] = (),
+        derived: Mapping[str, str] | None = None,
     ):
         spark, self.axes, self.size = points.sparkSession, axes, size
         totals = {"n_points": ("bigint(size(points))", F.sum), **(totals or {})}
-        described = _packed(_near_together(points, sort_first, size), axes, size).selectExpr(
+        self._given, self._derived = points.columns, derived or {}
+        new_axes = (f"{sql} AS {axis}" for axis, sql in self._derived.items())
+        ranged = _near_together(points, sort_first, size).selectExpr("*", *new_axes)
+        described = _packed(ranged, axes, size).selectExpr(
             "monotonically_increasing_id() AS box_id",
             "points",
             *(f"array_{end}(points.{a}) AS {a}_{end}" for a in axes for end in ("min", "max")),
@@ -85,18 +92,26 @@ class Blocks:
         """Call ``answer(searches, points)`` with each block and the searches that have its id.
 
         Both are Arrow tables of bounded size: a block that draws many searches is salted.
+        Any ``derived`` axes take the place of ``lon`` and ``lat`` in both.
         """
 
         def call(searches, block):
             return answer(searches, _unpacked(block["points"][0]))
 
         key = ["box_id", "salt"]
+        lists = self.rows.select("box_id", *(f"points.{name}" for name in self._given))
         searches, blocks = (
             # Both sides may stem from the same rows; fresh columns keep Spark from confusing them.
-            side.toDF(*side.columns).repartition(self._tasks, *key).groupBy(*key)
-            for side in salted(visits, self.rows, "box_id", F.hash("id"), self.size)
+            side.toDF(*side.columns).repartition(self._tasks, *key)
+            for side in salted(visits, lists, "box_id", F.hash("id"), self.size)
         )
-        return searches.cogroup(blocks).applyInArrow(call, schema)
+        for axis, sql in self._derived.items():
+            searches = searches.withColumn(axis, F.expr(sql))
+            blocks = blocks.withColumn(axis, F.expr(f"zip_with(lon, lat, (lon, lat) -> {sql})"))
+        if self._derived:
+            searches, blocks = searches.drop("lon", "lat"), blocks.drop("lon", "lat")
+        blocks = blocks.select(*key, F.arrays_zip(*blocks.drop(*key).columns).alias("points"))
+        return searches.groupBy(*key).cogroup(blocks.groupBy(*key)).applyInArrow(call, schema)
 
     def neighbours(self, reach: float, whole_boxes: bool = False) -> DataFrame:
         """Each block, as ``home_id`` and ``home``, with the ``box_id`` of each block within reach.

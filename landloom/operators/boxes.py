@@ -20,11 +20,11 @@ from landloom.operators.lineage import measured_checkpoint
 from landloom.operators.sizing import broadcast_limit, evenly, join_side
 
 CHILDREN_PER_BOX = 64
+SEARCHES_PER_TASK = 200_000
 # Leaves are numbered like monotonically_increasing_id: the partition, then this many bits.
 PLACE_BITS = 33
 
 _BYTES_PER_BOX = 200
-_SEARCHES_PER_TASK = 200_000
 
 
 def _length_sql(steps) -> str:
@@ -99,13 +99,17 @@ class BoxLevels:
 
         return self._descend(searches, [step] * len(self._levels))
 
-    def near(self, searches: DataFrame, enough: Column, slack: float) -> DataFrame:
+    def near(
+        self, searches: DataFrame, enough: Column, slack: float, is_dealt: bool = False
+    ) -> DataFrame:
         """Each search (``id``, point, ``reach``) with the leaves that may hold its nearest things.
 
         A box with ``enough`` things shows that they are no farther than its farthest corner, so
         the reach shrinks on every level and even an unlimited search opens few leaves. A level
         that is too large to broadcast is joined twice, first only to shrink the reach, so that the
         many pairs of a search and a child box are never shuffled.
+
+        The searches are first dealt out by ``id``, unless ``is_dealt`` says that they already are.
         """
         bound = F.when(enough, self.greatest_distance())
         in_reach = self.least_distance() <= F.col("reach")
@@ -129,7 +133,9 @@ class BoxLevels:
 
         steps = [in_place] * self._n_broadcast
         steps += [shuffled] * (len(self._levels) - self._n_broadcast)
-        return self._descend(evenly(searches, ["id"], _SEARCHES_PER_TASK), steps)
+        if not is_dealt:
+            searches = evenly(searches, ["id"], SEARCHES_PER_TASK)
+        return self._descend(searches, steps)
 
     def covering(self, searches: DataFrame, meets: Column, holds: Column) -> DataFrame:
         """For each search, the boxes that it ``holds`` whole and the leaves that it only ``meets``.

@@ -4,15 +4,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.functions.sphere import EARTH_RADIUS_M, SPOT, VECTOR, with_unit_vector
+from landloom.functions.sphere import EARTH_RADIUS_M, SPOT, VECTOR, VECTOR_SQL, with_unit_vector
 from landloom.kernels.nearness import doubtful_distances, wanted_pairs
+from landloom.kernels.ragged import run_starts
 from landloom.operators.batches import as_matrix
 from landloom.operators.blocks import POINTS_PER_BLOCK, Blocks
+from landloom.operators.boxes import SEARCHES_PER_TASK
 from landloom.operators.lineage import checkpoint
 from landloom.operators.ordering import top_per_group
+from landloom.operators.sizing import evenly
 from landloom.session import side_by_side
 
 # Distances are ranked in millimetres, so a point up to two millimetres farther may still tie.
@@ -22,7 +25,7 @@ _UNLIMITED = 3.0
 
 
 def _nearest_in_block(k: int, searches: pa.Table, targets: pa.Table) -> pa.Table:
-    """The k nearest targets of each search and their ties, with the reach that they prove."""
+    """The k nearest targets of each search and their ties. The first has the reach they prove."""
     origins, others = as_matrix(searches, VECTOR), as_matrix(targets, VECTOR)
     reach = searches["reach"].to_numpy().copy()
 
@@ -43,7 +46,16 @@ def _nearest_in_block(k: int, searches: pa.Table, targets: pa.Table) -> pa.Table
     angle = 2 * np.arctan2(np.linalg.norm(a - b, axis=0), np.linalg.norm(a + b, axis=0))
     ids = searches["id"].take(search), targets["id"].take(target)
     metres = (angle * EARTH_RADIUS_M).round(3)
-    return pa.table([*ids, metres, reach[search]], ["id", "match", "distance_m", "reach"])
+    proven = pa.array(reach[search], mask=~run_starts(search))
+    return pa.table([*ids, metres, proven], ["id", "match", "distance_m", "reach"])
+
+
+def _with_proven_reach(searches: DataFrame, found: DataFrame) -> DataFrame:
+    """Each search with the least ``reach`` found for its id, dealt out by id in one shuffle."""
+    proven = found.select("id", "reach").dropna(subset="reach")
+    both = evenly(searches.unionByName(proven, allowMissingColumns=True), ["id"], SEARCHES_PER_TASK)
+    least = F.min("reach").over(Window.partitionBy("id"))
+    return both.withColumn("reach", least).dropna(subset=SPOT)
 
 
 def nearest_points(
@@ -56,27 +68,25 @@ def nearest_points(
 
     Of the targets on one spot only the k lowest can win. An origin first looks into the blocks
     whose box it lies in. That usually settles it, and otherwise bounds the second look into the
-    blocks nearby.
+    blocks nearby. Positions cross the shuffles in degrees, and become vectors afterwards.
     """
     contenders = top_per_group(targets.select("id", *SPOT), SPOT, ["id"], k).drop("rank")
     blocks, searches = side_by_side(
         origins.sparkSession,
-        lambda: Blocks(with_unit_vector(contenders), VECTOR, block),
-        lambda: checkpoint(with_unit_vector(origins).select("id", *VECTOR)),
+        lambda: Blocks(contenders, VECTOR, block, derived=VECTOR_SQL),
+        lambda: checkpoint(origins.select("id", *SPOT)).withColumn("reach", F.lit(_UNLIMITED)),
     )
     inside = blocks.boxes.least_distance() == 0
 
     def look(visits):
         return blocks.visit(
-            visits.select("id", *VECTOR, "reach", "box_id"),
+            visits.select("id", *SPOT, "reach", "box_id"),
             partial(_nearest_in_block, k),
             "id long, match long, distance_m double, reach double",
         )
 
-    at_home = blocks.boxes.meeting(searches, inside).withColumn("reach", F.lit(_UNLIMITED))
-    first = checkpoint(look(at_home))
-    proven = first.groupBy("id").agg(F.min("reach").alias("reach"))
-    bounded = searches.join(proven.hint("merge"), "id", "left").fillna(_UNLIMITED, ["reach"])
-    nearby = blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE).filter(~inside)
-    second = look(checkpoint(nearby))
+    first = checkpoint(look(blocks.boxes.meeting(with_unit_vector(searches), inside)))
+    bounded = with_unit_vector(_with_proven_reach(searches, first))
+    nearby = blocks.boxes.near(bounded, F.col("n_points") >= k, _TIE, is_dealt=True)
+    second = look(checkpoint(nearby.filter(~inside)))
     return top_per_group(first.union(second).drop("reach"), ["id"], ["distance_m", "match"], k)
